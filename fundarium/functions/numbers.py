@@ -96,10 +96,5 @@ def round_half_away(value: Column | str, places: int = 2) -> Column:
     return _without_negative_zero(F.signum(value) * whole / factor)
 
 
-def two_decimals(value: Column | str) -> Column:
-    """A measure as text with exactly two decimals, without grouping or exponent."""
-    return F.format_string("%.2f", round_half_away(value))
-
-
 def _without_negative_zero(value: Column) -> Column:
     return value + 0.0

@@ -19,8 +19,11 @@ def column_named(*names: str) -> Column:
     return (F.least(*places) if len(places) > 1 else places[0]).cast("int")
 
 
-def column_where(matches: Callable[[Column], Column]) -> Column:
-    """The place, from 1, of the leftmost header that ``matches``; 0 without one."""
+def column_where(matches: Callable[..., Column]) -> Column:
+    """The place, from 1, of the leftmost header that ``matches``; 0 without one.
+
+    ``matches`` takes a header, and may take its index from 0 as well.
+    """
     return F.array_position(F.transform("headers", matches), True).cast("int")
 
 

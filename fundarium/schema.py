@@ -91,6 +91,11 @@ class TableSpec:
     def natural_key(self) -> list[str]:
         return next(iter(self.unique.values()))
 
+    @property
+    def clustering(self) -> list[str]:
+        """The columns by which readers look rows up."""
+        return [name for name in ("company_id", "year", "price_date") if name in self.types] or [self.id_column]
+
     @property
     def measures(self) -> list[str]:
         return [column.name for column in self.fields if column.type == "double" or column.name == "volume"]
@@ -258,6 +263,12 @@ STOCK_PRICES = TableSpec(
     },
 )
 
+# Sheets name a company by its ticker and a sector by its name, where the tables hold ids.
+PRICE_SHEET_FIELDS = (COMPANIES["ticker"], *STOCK_PRICES.fields[1:])
+COMPANY_SHEET_FIELDS = tuple(
+    Field("sector_name", "string", ("Sector",)) if column.name == "sector_id" else column for column in COMPANIES.fields
+)
+
 STATEMENTS = (PROFIT_AND_LOSS, BALANCE_SHEET, CASH_FLOW)
 CHILD_TABLES = (*STATEMENTS, STOCK_PRICES, ANALYSIS, FILINGS, PROS_AND_CONS, FINANCIAL_RATIOS)
 

@@ -37,3 +37,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs side by side and return their results in order."""
+    return side_by_side(spark, lambda job: job(), jobs)

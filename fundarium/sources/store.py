@@ -8,6 +8,7 @@ overwritten or deleted. One process writes to a folder at a time.
 A folder without commits is read as it stands, with one ``<name>.parquet`` per table.
 """
 
+import errno
 import json
 import threading
 from dataclasses import dataclass
@@ -42,7 +43,7 @@ class Batch:
 
     table: str
     folders: tuple[str, ...]
-    replaces: bool
+    replaces: bool = False
 
 
 def _format_of(table: str) -> tuple[str, dict[str, str]]:
@@ -67,31 +68,39 @@ class Store:
         if version:
             return json.loads(self._files.read_text(self._commit_file(version)))
         plain = self._files.names(f"{self.root}/*.parquet")
-        return {"tables": {name.removesuffix(".parquet"): [name] for name in plain}, "labels": []}
+        return {"tables": {name.removesuffix(".parquet"): [name] for name in plain}, "labels": {}}
 
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def folders(self, table: str) -> list[str]:
-        """Where the table's current files are; empty if there is no such table."""
-        if version := self._version():
-            return [self._locate(folder) for folder in self._state(version)["tables"].get(table, [])]
-        plain = f"{self.root}/{table}.parquet"
-        return [plain] if self._files.exists(plain) else []
-
-    def read(self, table: str, schema: StructType | str | None = None, pending: Batch | None = None) -> DataFrame:
-        """The table's current rows, plus those of a ``pending`` batch that will be appended to it."""
-        folders = self.folders(table) + [self._locate(folder) for folder in (pending.folders if pending else ())]
-        if not folders:
-            raise FileNotFoundError(f"There is no '{table}' in {self.root}")
-        file_format, options = _format_of(table)
-        return self.spark.read.load(folders, file_format, schema, **options)
+    def folders(self, table: str, label: str | None = None) -> list[str] | None:
+        """Where the table's current files are, or those committed under ``label``. None without such a table."""
+        if not (version := self._version()):
+            plain = f"{self.root}/{table}.parquet"
+            return [plain] if self._files.exists(plain) else None
+        state = self._state(version)
+        tables = state["labels"][label] if label else state["tables"]
+        return [self._locate(folder) for folder in tables[table]] if table in tables else None
+
+    def __contains__(self, table: str) -> bool:
+        return self.folders(table) is not None
+
+    def read(self, table: str, schema: StructType | str | None = None, label: str | None = None) -> DataFrame:
+        """The table's current rows, or only those committed under ``label``. A missing table is an error."""
+        folders = self.folders(table, label)
+        if folders is None:
+            raise FileNotFoundError(errno.ENOENT, "No such table or report", f"{self.root}/{table}")
+        return self.read_batch(Batch(table, tuple(folders)), schema)
+
+    def read_batch(self, batch: Batch, schema: StructType | str | None = None) -> DataFrame:
+        file_format, options = _format_of(batch.table)
+        return self.spark.read.load([self._locate(folder) for folder in batch.folders], file_format, schema, **options)
 
     def stage(self, table: str, rows: DataFrame, replace: bool = False) -> Batch:
         """Write rows for a table without showing them to readers."""
         folder = f"{table}/{self._version() + 1:010d}-{uuid4().hex[:12]}"
         file_format, options = _format_of(table)
-        rows.write.save(self._locate(folder), file_format, **options)
+        rows.write.options(**options).save(self._locate(folder), file_format)
         return Batch(table, (folder,), replace)
 
     def commit(self, *batches: Batch, label: str | None = None) -> None:
@@ -103,7 +112,7 @@ class Store:
                 kept = [] if batch.replaces else state["tables"].get(batch.table, [])
                 state["tables"][batch.table] = [*kept, *batch.folders]
             if label:
-                state["labels"].append(label)
+                state["labels"][label] = {batch.table: batch.folders for batch in batches}
             self._files.create_text(self._commit_file(version + 1), json.dumps(state, indent=1))
 
     def has_committed(self, label: str) -> bool:

@@ -1,15 +1,15 @@
 """The stored tables and the deliveries, read by name with their declared schemas."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundarium.schema import TABLES
+from fundarium.schema import TABLES, TableSpec
 from fundarium.sources.scratch import new_folder
-from fundarium.sources.store import Store
+from fundarium.sources.store import Batch, Store
 
 SCHEMAS = {
     **{name: spec.ddl for name, spec in TABLES.items()},
@@ -29,7 +29,15 @@ class Warehouse(Store):
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, without rows if nothing has been loaded into it yet."""
-        return self[table] if self.folders(table) else no_rows(self.spark, SCHEMAS[table])
+        return self[table] if table in self else no_rows(self.spark, SCHEMAS[table])
+
+    def stage_table(self, spec: TableSpec, rows: DataFrame, replace: bool = False, extra: Sequence[str] = ()) -> Batch:
+        """Write rows in the table's declared schema, for a later commit.
+
+        Each file is sorted by company, so that Parquet statistics can stand in for an index.
+        """
+        clustered = spec.conform(rows, *extra).sortWithinPartitions(*spec.clustering)
+        return self.stage(spec.name, clustered, replace)
 
 
 Tables = Warehouse | Mapping[str, DataFrame]

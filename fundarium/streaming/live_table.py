@@ -1,0 +1,53 @@
+"""Tables that a stream keeps current, with each batch applied exactly once."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundarium.operators.dedup import last_rows
+from fundarium.sources.store import Batch, Store
+
+# A table that has grown by this many batches is rewritten in one piece.
+MAX_PIECES = 16
+
+
+def once_per_batch(store: Store, stream: str, stage: Callable[[DataFrame, int], Sequence[Batch]]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that commits what ``stage`` writes, unless that batch is already in.
+
+    Spark hands a batch over again if it stopped before noting the batch as done.
+    """
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        label = f"{stream}/{batch_id}"
+        if store.has_committed(label):
+            # A stateful stream saves its state only while its output is read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            store.commit(*stage(rows, batch_id), label=label)
+
+    return apply
+
+
+def is_fragmented(store: Store, table: str) -> bool:
+    return len(store.folders(table) or ()) >= MAX_PIECES
+
+
+class LiveTable:
+    """A table with one row per ``key``. A batch writes only the rows that it changes, and the newest row counts."""
+
+    def __init__(self, store: Store, name: str, key: Sequence[str], ddl: str):
+        self.store, self.name, self.key = store, name, key
+        self._ddl = f"{ddl}, batch_id bigint"
+
+    def read(self) -> DataFrame:
+        return self._newest(self.store.read(self.name, self._ddl)).drop("batch_id")
+
+    def stage(self, changed: DataFrame, batch_id: int) -> Batch:
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if not is_fragmented(self.store, self.name):
+            return self.store.stage(self.name, rows)
+        return self.store.stage(self.name, self._newest(rows.unionByName(self.store.read(self.name, self._ddl))), replace=True)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return last_rows(rows, self.key, "batch_id", rows.drop(*self.key, "batch_id").columns)

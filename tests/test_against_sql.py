@@ -2,13 +2,79 @@
 
 import pytest
 
+from fundarium.plans import refresh
 from fundarium.plans.analytics import identity, prices, sectors, statements
 from fundarium.plans.analytics import sql as analytics_sql
+from fundarium.plans.cleaning import cells
+from fundarium.plans.cleaning import sql as cleaning_sql
+from fundarium.plans.loading import jobs as loads
+from fundarium.plans.loading import sql as loading_sql
+from fundarium.plans.maintenance import cascades, integrity, merges, writes
+from fundarium.plans.maintenance import sql as maintenance_sql
+from fundarium.plans.quality import checks, report
+from fundarium.plans.quality import sql as quality_sql
 from fundarium.plans.screens import publish, standard
 from fundarium.plans.screens import sql as screens_sql
 from tests.support import assert_matches_sql
 
 JOBS = {
+    cells.stripped_cells: cleaning_sql.STRIPPED_CELLS,
+    cells.header_years: cleaning_sql.HEADER_YEARS,
+    cells.tickers: cleaning_sql.TICKERS,
+    cells.company_names: cleaning_sql.COMPANY_NAMES,
+    cells.percentages: cleaning_sql.PERCENTAGES,
+    cells.amounts: cleaning_sql.AMOUNTS,
+    cells.note_texts: cleaning_sql.NOTE_TEXTS,
+    cells.web_addresses: cleaning_sql.WEB_ADDRESSES,
+    cells.price_dates: cleaning_sql.PRICE_DATES,
+    cells.price_numbers: cleaning_sql.PRICE_NUMBERS,
+    cells.unpivot_statements: cleaning_sql.STATEMENT_CELLS,
+    loads.load_sectors: loading_sql.SECTOR_OUTCOMES,
+    loads.load_companies: loading_sql.INSERTED_COMPANIES,
+    loads.load_profit_loss: loading_sql.INSERTED_PROFIT_AND_LOSS,
+    loads.load_balance_sheet: loading_sql.INSERTED_BALANCE_SHEETS,
+    loads.load_cash_flow: loading_sql.INSERTED_CASH_FLOWS,
+    loads.load_stock_prices: loading_sql.INSERTED_PRICES,
+    loads.load_analysis: loading_sql.INSERTED_ANALYSIS,
+    loads.load_financial_ratios: loading_sql.INSERTED_RATIOS,
+    loads.load_filings: loading_sql.INSERTED_FILINGS,
+    loads.load_pros_and_cons: loading_sql.INSERTED_NOTES,
+    loads.load_prices_all_or_nothing: loading_sql.ALL_OR_NOTHING_AUDIT,
+    loads.explain_price_rows: loading_sql.PRICE_ROW_OUTCOMES,
+    loads.load_full: loading_sql.FULL_LOAD_AUDIT,
+    loads.report_load_audit: loading_sql.AUDIT_SUMMARY,
+    loads.rehearse_restart: loading_sql.RESTART_RECONCILIATION,
+    checks.repeated_primary_keys: quality_sql.REPEATED_PRIMARY_KEYS,
+    checks.repeated_company_years: quality_sql.REPEATED_COMPANY_YEARS,
+    checks.orphan_rows: quality_sql.ORPHAN_ROWS,
+    checks.unbalanced_sheets: quality_sql.UNBALANCED_SHEETS,
+    checks.misstated_margins: quality_sql.MISSTATED_MARGINS,
+    checks.non_positive_sales: quality_sql.NON_POSITIVE_SALES,
+    checks.unreconciled_cash_flows: quality_sql.UNRECONCILED_CASH_FLOWS,
+    checks.implausible_tax_rates: quality_sql.IMPLAUSIBLE_TAX_RATES,
+    checks.negative_dividends: quality_sql.NEGATIVE_DIVIDENDS,
+    checks.malformed_urls: quality_sql.MALFORMED_URLS,
+    checks.contrary_eps: quality_sql.CONTRARY_EPS,
+    checks.short_histories: quality_sql.SHORT_HISTORIES,
+    checks.contradictory_prices: quality_sql.CONTRADICTORY_PRICES,
+    checks.missing_values: quality_sql.MISSING_VALUES,
+    checks.repeated_natural_keys: quality_sql.REPEATED_NATURAL_KEYS,
+    checks.table_sizes: quality_sql.TABLE_SIZES,
+    checks.company_quality_scorecard: quality_sql.COMPANY_SCORECARD,
+    report.validate_all: quality_sql.ALL_FAILURES,
+    report.report_validation: quality_sql.FAILURE_SUMMARY,
+    report.rehearse_report_writes: quality_sql.LINK_AND_PRICE_FAILURES,
+    refresh.load_validate_publish: quality_sql.FAILURES_BEFORE_AND_AFTER,
+    integrity.enforce_row_constraints: maintenance_sql.ROW_RULE_BREACHES,
+    integrity.enforce_keys: maintenance_sql.KEY_BREACHES,
+    integrity.first_price_rows: maintenance_sql.FIRST_PRICE_ROWS,
+    integrity.assign_ids_and_stamps: maintenance_sql.NEW_IDS_AND_STAMPS,
+    cascades.cascade_delete: maintenance_sql.COUNTS_AFTER_DELETE,
+    cascades.cascade_rekey: maintenance_sql.REFERENCES_AFTER_REKEY,
+    merges.update_companies: maintenance_sql.UPDATED_COMPANIES,
+    merges.merge_price_corrections: maintenance_sql.MERGED_PRICES,
+    merges.merge_restated_profit_loss: maintenance_sql.MERGED_PROFIT_AND_LOSS,
+    writes.rehearse_table_writes: maintenance_sql.TABLE_AFTER_EACH_WRITE,
     standard.top_revenue: screens_sql.TOP_REVENUE,
     standard.top_roe: screens_sql.TOP_ROE,
     standard.top_margin: screens_sql.TOP_MARGIN,
