@@ -10,7 +10,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 
     Spark copies an expression into every conditional branch that mentions it. A cleaner that
-    tests its input and then uses it would run each earlier regular expression several times,
+    tests a step's result and then uses it would run each earlier regular expression several times,
     and a sheet's worth of such cleaners generates a method too large for the JVM to compile.
+
+    Both arguments are interpreted rather than compiled. Cleaners therefore take the usual form of
+    a cell on a short compiled path, and come here only for the rest.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]

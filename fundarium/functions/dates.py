@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundarium.functions.binding import let
-from fundarium.functions.numbers import to_number
+from fundarium.functions.numbers import NUMBER
 from fundarium.functions.text import SPACE
 
 FIRST_YEAR = 2000
@@ -24,27 +24,26 @@ def to_date(cell: Column) -> Column:
     # leaves only the two dashes of any other text.
     either_form = rf"(?s)\A(?:{SPACE}*+(?:{_ISO_DATE}|{_MONTH_FIRST_DATE}){SPACE}*+\z|.*+)"
     iso = F.regexp_replace(cell, either_form, "$1$6-$2$4-$3$5")
-    return let(iso, lambda text: F.when(text != "--", text.try_cast("date")))
+    rewritten = let(iso, lambda text: F.when(text != "--", text))
+    return F.when(cell.rlike(rf"\A{_YEAR}-\d\d-\d\d\z"), cell.cast("string")).otherwise(rewritten).try_cast("date")
 
 
 def clean_fiscal_year(cell: Column) -> Column:
     """The year in which a fiscal year ends: 'FY24', '2023-24', 'Mar 2024' and 2024.0 give 2024."""
-
-    def plausible(number: Column) -> Column:
-        return let(number, lambda year: F.when((year >= FIRST_YEAR) & (year < LAST_YEAR + 1), year.cast("int")))
-
-    def read(label: Column) -> Column:
-        def captured(pattern: str) -> Column:
-            return let(F.regexp_extract(label, pattern, 1), lambda digits: F.when(digits != "", digits.cast("int")))
-
-        ending = captured(rf"\A{SPACE}*+(?:[Ff][Yy]|\d{{4}}{SPACE}*+[-/]){SPACE}*+(\d{{2,4}}){SPACE}*+\z")
-        return F.coalesce(
-            plausible(let(ending, lambda year: F.when(year < 100, year + 2000).otherwise(year))),
-            F.when(F.upper(label).rlike("[A-Z]"), plausible(captured(r"(\d{4})"))),
-            plausible(to_number(label)),
-        )
-
-    return let(cell, lambda label: F.when(label.rlike(r"\d"), read(label)))
+    forms = (
+        rf"{SPACE}*+(?:FY|\d{{4}}{SPACE}*+[-/]){SPACE}*+(\d{{2,4}}){SPACE}*+\z",
+        rf"(?=[^A-Z]*+[A-Z])(?>.*?(?=\d{{4}}))(20\d\d|{LAST_YEAR}).*+",
+        rf"{SPACE}*+({NUMBER}){SPACE}*+\z",
+    )
+    # One pass leaves the digits of the first form that matches: before the space if they are a
+    # fiscal year's ending, which may lack its century, and otherwise after it.
+    digits = F.regexp_replace(F.upper(cell), rf"(?s)\A(?:{'|'.join(forms)}|.*+)", "$1 $2$3")
+
+    def with_century(text: Column) -> Column:
+        number = text.cast("double")
+        return F.when(text == " ", None).when(text.endswith(" ") & (number < 100), number + 2000).otherwise(number)
+
+    return let(let(digits, with_century), lambda year: F.when((year >= FIRST_YEAR) & (year < LAST_YEAR + 1), year.cast("int")))
 
 
 def year_earlier(day: Column | str) -> Column:

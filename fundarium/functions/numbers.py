@@ -9,9 +9,9 @@ from fundarium.functions.binding import let
 from fundarium.functions.text import SPACE
 
 # Spark's own cast also reads '12d', '0x1p3', 'inf' and 'nan', so text is matched first.
-_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 # Most cells look like this and can be cast at once.
-_PLAIN_NUMBER = r"\A-?+\d{1,18}+\.?+\d*+\z"
+_PLAIN_NUMBER = r"\A-?+\d{1,18}+(?:\.\d*+)?+\z"
 _PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+\z"
 
 # Symbols and units that decorate delivered amounts. A unit is dropped and never scales the amount.
@@ -24,7 +24,7 @@ _WHOLE_DOUBLES = 2.0**52
 
 def _number_text(cell: Column) -> Column:
     """The stripped cell if it spells a decimal number, else ''."""
-    return F.regexp_extract(cell, rf"\A{SPACE}*+({_NUMBER}){SPACE}*+\z", 1)
+    return F.regexp_extract(cell, rf"\A{SPACE}*+({NUMBER}){SPACE}*+\z", 1)
 
 
 def _finite_number(cell: Column) -> Column:
@@ -34,7 +34,7 @@ def _finite_number(cell: Column) -> Column:
 
 def to_number(cell: Column) -> Column:
     """A finite decimal number such as '12.', '.5' or '1E3'; anything else, '1,000' too, is null."""
-    return let(cell, lambda text: F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).otherwise(_finite_number(text)))
+    return F.when(cell.rlike(_PLAIN_NUMBER), cell.cast("double")).otherwise(_finite_number(cell))
 
 
 def to_whole_number(cell: Column) -> Column:
@@ -51,15 +51,12 @@ def to_whole_number(cell: Column) -> Column:
         unchanged = significant_digits(text) == significant_digits(nearest.cast("string"))
         return F.when((text != "") & unchanged, nearest)
 
-    def read(text: Column) -> Column:
-        return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text.cast("bigint")).otherwise(let(_number_text(text), exactly))
-
-    return let(cell, read)
+    return F.when(cell.rlike(_PLAIN_WHOLE_NUMBER), cell.cast("bigint")).otherwise(let(_number_text(cell), exactly))
 
 
 def clean_percentage(cell: Column) -> Column:
     """A percentage on the scale it was written in: '23.5 %' gives 23.5 and '0.235' gives 0.235."""
-    return to_number(F.translate(cell, ",%", ""))
+    return to_number(F.replace(F.replace(cell, F.lit(",")), F.lit("%")))
 
 
 def clean_currency(cell: Column, scale: float = 1.0) -> Column:
@@ -67,22 +64,20 @@ def clean_currency(cell: Column, scale: float = 1.0) -> Column:
 
     Brackets around the whole cell and a leading minus each flip the sign.
     """
-    brackets = rf"(?s)\A{SPACE}*+\((.*)\){SPACE}*+\z"
-    unit_or_comma = rf"(?iu:{'|'.join(CURRENCY_UNITS)}){SPACE}*+\z|,"
-    minus = rf"\A{SPACE}*+-"
+    symbol, unit = f"[{CURRENCY_SYMBOLS}]", f"(?iu:{'|'.join(CURRENCY_UNITS)})"
+    brackets, minus = rf"(?s)\A{SPACE}*+\((.*)\){SPACE}*+\z", rf"\A{SPACE}*+-"
 
     def sign(text: Column, negation: str) -> Column:
         return F.when(text.rlike(negation), -1.0).otherwise(1.0)
 
-    def read(text: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_replace(text, brackets, "$1"), f"[{CURRENCY_SYMBOLS}]", "")
-        amount = let(
-            F.regexp_replace(inner, unit_or_comma, ""),
-            lambda bare: sign(bare, minus) * _finite_number(F.regexp_replace(bare, minus, "")),
-        )
-        return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).otherwise(sign(text, brackets) * amount)
-
-    return _without_negative_zero(let(cell, read) * scale)
+    inner = F.regexp_replace(F.regexp_replace(cell, brackets, "$1"), symbol, "")
+    any_form = sign(cell, brackets) * let(
+        F.regexp_replace(inner, rf"{unit}{SPACE}*+\z|,", ""),
+        lambda bare: sign(bare, minus) * _finite_number(F.regexp_replace(bare, minus, "")),
+    )
+    is_usual = cell.rlike(rf"\A-?+{symbol}?+ ?+\d[\d,]{{0,30}}+(?:\.\d*+)?+ ?+{unit}?\z")
+    usual_form = F.regexp_replace(cell, r"[^-.\d]++", "").cast("double")
+    return _without_negative_zero(F.when(is_usual, usual_form).otherwise(any_form) * scale)
 
 
 def round_half_away(value: Column | str, places: int = 2) -> Column:

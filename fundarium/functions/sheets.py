@@ -12,29 +12,28 @@ from pyspark.sql import functions as F
 # Texts that spreadsheet and CSV exports write for a cell without a value.
 NULL_TOKENS = ("", "N/A", "n/a", "#N/A", "NA", "NULL", "null", "NaN", "nan", "None")
 
+_NO_COLUMN = 2**31 - 1
 
-def column_named(*names: str) -> Column:
-    """The place, from 1, of the leftmost header that equals one of ``names``; null without one."""
-    places = [F.when(F.array_contains("headers", name), F.array_position("headers", name)) for name in names]
-    return (F.least(*places) if len(places) > 1 else places[0]).cast("int")
 
+def _index(position: Column) -> Column:
+    """An ``array_position`` as an index from 0. 'Not found' becomes an index beyond any row's cells."""
+    return (position - 1).bitwiseAND(_NO_COLUMN).cast("int")
 
-def column_where(matches: Callable[..., Column]) -> Column:
-    """The place, from 1, of the leftmost header that ``matches``; 0 without one.
 
-    ``matches`` takes a header, and may take its index from 0 as well.
-    """
-    return F.array_position(F.transform("headers", matches), True).cast("int")
+def column_named(*names: str) -> Column:
+    """The index, from 0, of the leftmost header that equals one of ``names``."""
+    indexes = [_index(F.array_position("headers", name)) for name in names]
+    return F.least(*indexes) if len(indexes) > 1 else indexes[0]
 
 
-def cell_at(place: Column) -> Column:
-    """The cell at a place counted from 1; null if the row has no such cell."""
-    return F.get("cells", place - 1)
+def cell_under(*names: str) -> Column:
+    """The cell under the leftmost header that equals one of ``names``; null without such a header or cell."""
+    return F.get("cells", column_named(*names))
 
 
-def cell_under(*names: str) -> Column:
-    """The cell under the leftmost header that equals one of ``names``."""
-    return cell_at(column_named(*names))
+def cell_where(matches: Callable[..., Column]) -> Column:
+    """The cell under the leftmost header that ``matches``, which may take the header's index as well."""
+    return F.get("cells", _index(F.array_position(F.transform("headers", matches), True)))
 
 
 def names_ticker(header: Column) -> Column:

@@ -48,7 +48,8 @@ def clean_ticker(cell: Column) -> Column:
     """A ticker in canonical form: ``' q&z.ns '`` gives ``'Q&Z'``."""
     noise = rf"\.(?:{'|'.join(EXCHANGE_SUFFIXES)})\z|[^A-Z0-9&-]"
     symbol = F.regexp_replace(F.upper(strip(_as_text(cell))), noise, "")
-    return non_empty(F.substring(symbol, 1, MAX_TICKER_LENGTH))
+    already_canonical = cell.rlike(rf"\A[A-Z0-9&-]{{1,{MAX_TICKER_LENGTH}}}+\z")
+    return F.when(already_canonical, cell.cast("string")).otherwise(non_empty(F.substring(symbol, 1, MAX_TICKER_LENGTH)))
 
 
 def clean_company_name(cell: Column) -> Column:
@@ -80,15 +81,11 @@ def clean_text(cell: Column, max_length: int | None = None) -> Column:
 
     ``max_length`` cuts the result to that many code points, as the last step.
     """
-
-    def tidy(text: Column) -> Column:
-        printable = F.regexp_replace(text, r"[\x00-\x1f\x7f&&[^\t\n\r]]", "")
-        single_spaced = F.regexp_replace(printable, r"[ \t]++", " ")
-        tidied = non_empty(strip(F.regexp_replace(single_spaced, _PADDED_LINE_END, "\n")))
-        already_tidy = text.rlike(r"\A[!-~]++(?: [!-~]++)*+\z")
-        return F.when(already_tidy, text).otherwise(tidied)
-
-    cleaned = let(_as_text(cell), tidy)
+    printable = F.regexp_replace(_as_text(cell), r"[\x00-\x1f\x7f&&[^\t\n\r]]", "")
+    single_spaced = F.regexp_replace(printable, r"[ \t]{2,}+|\t", " ")
+    tidied = non_empty(strip(F.regexp_replace(single_spaced, _PADDED_LINE_END, "\n")))
+    already_tidy = _as_text(cell).rlike(r"\A[!-~]++(?: [!-~]++)*+\z")
+    cleaned = F.when(already_tidy, cell.cast("string")).otherwise(tidied)
     return cleaned if max_length is None else F.substring(cleaned, 1, max_length)
 
 

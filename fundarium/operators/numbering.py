@@ -32,7 +32,7 @@ def _total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column
     spans = blocks.groupBy(*within, "_span").agg(F.sum(total).alias("_total"))
     spans = spans.select(*within, "_span", before(total, [], "_span").alias("_offset"))
     offset = F.col("_offset") + before(total, ["_span"], "_block")
-    offsets = blocks.join(spans, [*within, "_span"]).select(*within, "_block", offset.alias("_offset"))
+    offsets = blocks.join(spans, [*within, "_span"], "left").select(*within, "_block", offset.alias("_offset"))
     shifted = rows.join(offsets, [*within, "_block"])
     return shifted.withColumn(into, F.col("_offset") + before(weight, ["_block"], *order)).drop("_block", "_offset")
 

@@ -1,4 +1,4 @@
-"""From wide statement sheets, with a column per fiscal year, to one record per company and year."""
+"""From sheet rows to table rows: picking fields by header, and unpivoting wide statements."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fundarium.functions.dates import clean_fiscal_year
 from fundarium.functions.numbers import clean_currency, clean_percentage
-from fundarium.functions.sheets import cell_at, cell_under, column_where, names_ticker
+from fundarium.functions.sheets import cell_under, cell_where, names_ticker
 from fundarium.functions.text import clean_ticker
-from fundarium.schema import STATEMENTS, TableSpec
+from fundarium.schema import STATEMENTS, Field, TableSpec
 
 # The header of the column that says which measure a row holds.
 METRIC_HEADER = "Metric"
@@ -17,6 +17,21 @@ METRIC_HEADER = "Metric"
 SOLE_MEASURE = {"profitandloss": "sales"}
 
 
+def raw_fields(sheet_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Replace ``headers`` and ``cells`` by one text column per field, whatever each sheet's layout."""
+    return sheet_rows.withColumns({field.name: field.raw() for field in fields}).drop("headers", "cells")
+
+
+def cleaned_fields(sheet_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Like ``raw_fields``, with every field cleaned and typed."""
+    return raw_fields(sheet_rows, fields).withColumns({field.name: field.clean(F.col(field.name)) for field in fields})
+
+
+def header_years() -> Column:
+    """For each header of a sheet row, the fiscal year that it names, or null."""
+    return F.transform("headers", clean_fiscal_year)
+
+
 def _measure(spec: TableSpec) -> Column:
     """The measure that a row of this statement holds; null for other rows and unknown labels."""
     pairs = ", ".join(f"'{header}', '{name}'" for name in spec.measures for header in spec[name].headers)
@@ -32,20 +47,18 @@ def statement_cells(sheet_rows: DataFrame, statements: Sequence[TableSpec] = STA
     """
     kept = sheet_rows.drop("headers", "cells").columns
     rows = sheet_rows.where(F.col("table_name").isin([spec.name for spec in statements]))
-    rows = rows.withColumn("years", F.transform("headers", lambda header: clean_fiscal_year(header)))
-    ticker_column = column_where(lambda header, place: F.col("years")[place].isNull() & names_ticker(header))
-    rows = rows.withColumns(
-        {"ticker": clean_ticker(cell_at(ticker_column)), "measure": F.coalesce(*map(_measure, statements))}
-    )
-    cells = rows.where("measure IS NOT NULL").select("*", F.posexplode_outer("years").alias("place", "year"))
+    rows = rows.withColumn("years", header_years())
+    raw_ticker = cell_where(lambda header, place: F.col("years")[place].isNull() & names_ticker(header))
+    rows = rows.withColumns({"ticker": raw_ticker, "measure": F.coalesce(*map(_measure, statements))})
+    rows = rows.withColumn("ticker", clean_ticker(F.col("ticker"))).where("measure IS NOT NULL")
+    cells = rows.select("*", F.posexplode_outer("years").alias("place", "year")).where("year IS NOT NULL")
+    cells = cells.selectExpr(*kept, "place + 1 AS column_no", "ticker", "measure", "year", "get(cells, place) AS amount")
 
     percentages = [field.name for spec in statements for field in spec.fields if field.cleaner is clean_percentage]
-    cell = F.get("cells", "place")
-    amount = clean_currency(cell)
+    amount = clean_currency(F.col("amount"))
     if percentages:
-        amount = F.when(F.col("measure").isin(percentages), clean_percentage(cell)).otherwise(amount)
-    column_no = (F.col("place") + 1).alias("column_no")
-    return cells.where("year IS NOT NULL").select(*kept, column_no, "ticker", "measure", "year", amount.alias("amount"))
+        amount = F.when(F.col("measure").isin(percentages), clean_percentage(F.col("amount"))).otherwise(amount)
+    return cells.withColumn("amount", amount)
 
 
 def pivot_measures(cells: DataFrame, spec: TableSpec, key: Sequence[str], precedence: Column) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fundarium.functions.dates import clean_fiscal_year
 from fundarium.functions.numbers import clean_currency, clean_percentage
-from fundarium.functions.sheets import cell_at, cell_under, column_named, column_where, names_ticker
+from fundarium.functions.sheets import cell_under, cell_where, column_named, names_ticker
 from fundarium.functions.text import clean_missing, clean_ticker, clean_url
 from fundarium.operators.partitioning import spread
-from fundarium.operators.reshape import METRIC_HEADER, statement_cells
+from fundarium.operators.reshape import METRIC_HEADER, cleaned_fields, statement_cells
 from fundarium.schema import COMPANIES, FILINGS, PROS_AND_CONS, STOCK_PRICES, TableSpec
 from fundarium.sources.warehouse import Source, open_tables
 
@@ -29,7 +29,7 @@ def _cells(rows: DataFrame, *kept: str) -> DataFrame:
 
 def _metric_cells(rows: DataFrame, wanted: Column) -> DataFrame:
     """The cells to the right of the measure's label, in the ``wanted`` statement rows."""
-    labelled = rows.where(wanted).withColumn("label_no", column_named(METRIC_HEADER))
+    labelled = rows.where(wanted).withColumn("label_no", column_named(METRIC_HEADER) + 1)
     return _cells(labelled, "label_no").where("column_no > label_no").drop("label_no")
 
 
@@ -49,14 +49,15 @@ def header_years(spark: SparkSession, source: Source) -> DataFrame:
 def tickers(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered and the canonical ticker of every row whose sheet has a ticker column."""
     rows = _sheet_rows(spark, source).where(F.exists("headers", names_ticker))
-    raw = rows.select("row_id", cell_at(column_where(names_ticker)).alias("raw_ticker"))
+    raw = rows.select("row_id", cell_where(names_ticker).alias("raw_ticker"))
     return raw.withColumn("ticker", clean_ticker(F.col("raw_ticker")))
 
 
 def company_names(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered and the tidied name of every row in the company sheets."""
     name = COMPANIES["company_name"]
-    return _sheet_rows(spark, source, COMPANIES).select("row_id", name.raw().alias("raw_name"), name.cleaned())
+    raw = _sheet_rows(spark, source, COMPANIES).select("row_id", name.raw().alias("raw_name"))
+    return raw.withColumn(name.name, name.clean(F.col("raw_name")))
 
 
 def percentages(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,9 +74,9 @@ def amounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def note_texts(spark: SparkSession, source: Source, preview_length: int = 200) -> DataFrame:
     """Every delivered note's whole tidied text, next to a shortened form for listings."""
-    text = PROS_AND_CONS["description"].cleaned().alias("cleaned")
-    notes = _sheet_rows(spark, source, PROS_AND_CONS).select("row_id", text)
-    return notes.withColumn("shortened", F.substring("cleaned", 1, preview_length))
+    notes = cleaned_fields(_sheet_rows(spark, source, PROS_AND_CONS), [PROS_AND_CONS["description"]])
+    text = F.col("description")
+    return notes.select("row_id", text.alias("cleaned"), F.substring(text, 1, preview_length).alias("shortened"))
 
 
 def web_addresses(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,13 +89,14 @@ def web_addresses(spark: SparkSession, source: Source) -> DataFrame:
 def price_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered text and the trading date of every price row."""
     day = STOCK_PRICES["price_date"]
-    return _sheet_rows(spark, source, STOCK_PRICES).select("row_id", day.raw().alias("raw_date"), day.cleaned())
+    raw = _sheet_rows(spark, source, STOCK_PRICES).select("row_id", day.raw().alias("raw_date"))
+    return raw.withColumn(day.name, day.clean(F.col("raw_date")))
 
 
 def price_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """The five prices and the volume of every price row, read strictly as numbers."""
-    measures = [STOCK_PRICES[name].cleaned() for name in STOCK_PRICES.measures]
-    return _sheet_rows(spark, source, STOCK_PRICES).select("row_id", *measures)
+    fields = [STOCK_PRICES[name] for name in STOCK_PRICES.measures]
+    return cleaned_fields(_sheet_rows(spark, source, STOCK_PRICES), fields).select("row_id", *STOCK_PRICES.measures)
 
 
 def unpivot_statements(spark: SparkSession, source: Source) -> DataFrame:

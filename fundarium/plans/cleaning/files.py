@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundarium.operators.partitioning import spread
+from fundarium.operators.reshape import raw_fields
 from fundarium.schema import PRICE_SHEET_FIELDS
 from fundarium.sources.deliveries import list_files
 from fundarium.sources.files import csv_rows, is_csv, workbook_rows
-from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, Warehouse, open_tables
 
 _STATUS = "if(error IS NULL, 'OK', 'FAILED') AS status"
@@ -19,7 +19,7 @@ _STATUS = "if(error IS NULL, 'OK', 'FAILED') AS status"
 def _delivered_files(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     if isinstance(tables, Warehouse) and "source_files" not in tables:
-        return list_files(spark, {"": tables.root}, Scratch(spark))
+        return list_files(spark, tables.root)
     return spread(tables["source_files"])
 
 
@@ -41,5 +41,4 @@ def read_csv_files(spark: SparkSession, source: Source) -> DataFrame:
     A file without any record gives one row with status 'FAILED'.
     """
     rows = csv_rows(_delivered_files(spark, source).where(is_csv()).select("file_id", "content"))
-    fields = [field.raw().alias(field.name) for field in PRICE_SHEET_FIELDS]
-    return rows.select("file_id", "row_no", *fields, F.expr(_STATUS))
+    return raw_fields(rows, PRICE_SHEET_FIELDS).selectExpr("*", _STATUS).drop("error")

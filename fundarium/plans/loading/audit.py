@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.functions.dates import clean_fiscal_year
 from fundarium.operators.joins import union_all
+from fundarium.operators.reshape import header_years
 from fundarium.operators.totals import with_total
 from fundarium.plans.loading.verdicts import outcome
 from fundarium.schema import STATEMENTS, TableSpec
@@ -22,19 +22,22 @@ AUDIT_SCHEMA = (
 )
 
 
-def _without_year_columns(sheet_rows: DataFrame) -> DataFrame:
-    """Statement files in which no header is a fiscal year. They give no records, so their sheet rows fail."""
+def _statement_files(sheet_rows: DataFrame) -> DataFrame:
+    """Every statement file, even one that gives no records. If no header is a fiscal year, its sheet rows fail."""
     layouts = sheet_rows.groupBy(*FILE, "headers").count()
-    has_year = F.exists("headers", lambda header: clean_fiscal_year(header).isNotNull())
-    files = layouts.groupBy(*FILE).agg(F.sum("count").alias("rows"), F.bool_or(has_year).alias("has_year"))
-    return files.where("NOT has_year").selectExpr(*FILE, "rows", "'failed' AS outcome", "'No year columns' AS file_error")
+    has_year = F.bool_or(F.exists(header_years(), F.isnotnull))
+    return layouts.groupBy(*FILE).agg(
+        F.lit("failed").alias("outcome"),
+        F.when(has_year, 0).otherwise(F.sum("count")).alias("rows"),
+        F.when(~has_year, "No year columns").alias("file_error"),
+    )
 
 
 def audit_entries(judged: DataFrame, delivery: Delivery, spec: TableSpec, load_id: str, load_time: datetime) -> DataFrame:
     """One entry per file in a table's delivery, counting its judged rows by outcome."""
     tallies = [judged.withColumns({"outcome": outcome(), "rows": F.lit(1)})]
     if spec in STATEMENTS:
-        tallies.append(_without_year_columns(delivery.rows))
+        tallies.append(_statement_files(delivery.rows))
     if delivery.files is not None:
         tallies.append(delivery.files.select(*FILE, F.col("error").alias("file_error")))
     return _entries(union_all(tallies), spec, load_id, load_time)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.operators.joins import flag_present, resolve_id
-from fundarium.operators.reshape import pivot_measures, statement_cells
+from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
 from fundarium.schema import (
     COMPANIES,
     COMPANY_SHEET_FIELDS,
@@ -38,7 +38,7 @@ def candidates_for(spec: TableSpec, sheet_rows: DataFrame, parents: DataFrame |
 
 
 def _cleaned(sheet_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return sheet_rows.select("row_id", *FILE, *(field.cleaned() for field in fields))
+    return cleaned_fields(sheet_rows.select("row_id", *FILE, "headers", "cells"), fields)
 
 
 def _requiring(rows: DataFrame, **reason_if_null: str) -> DataFrame:

@@ -26,7 +26,7 @@ from fundarium.plans.loading.audit import AUDIT_LOG, AUDIT_SCHEMA, AUDIT_TABLE,
 from fundarium.plans.loading.candidates import candidates_for
 from fundarium.plans.loading.verdicts import judge, judge_whole_files, outcome
 from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, STATEMENTS, TABLES, TableSpec
-from fundarium.session import all_at_once, side_by_side
+from fundarium.session import Background, all_at_once, side_by_side
 from fundarium.sources.deliveries import Delivery, DeliverySource
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.store import Batch, Store
@@ -83,9 +83,12 @@ class Load:
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
         self.restart_audit()
-        for generation in ((SECTORS,), (COMPANIES,), CHILD_TABLES):
-            due = [spec for spec in generation if spec.name in tables]
-            self._load_together([spec for spec in due if not self.audit.has_committed(self._label("account", spec))], source)
+        due = [spec for spec in map(TABLES.get, tables) if not self.audit.has_committed(self._label("account", spec))]
+        generations = [[spec for spec in specs if spec in due] for specs in ([SECTORS], [COMPANIES], CHILD_TABLES)]
+        with Scratch(self.spark) as scratch, Background(self.spark) as accounting:
+            for specs in generations:
+                deliveries = side_by_side(self.spark, lambda spec: self._open(spec, source, scratch), specs)
+                side_by_side(self.spark, lambda pair: self._load_table(*pair, accounting), zip(specs, deliveries, strict=True))
         return self.audit.read(AUDIT_TABLE, AUDIT_SCHEMA)
 
     def restart_audit(self) -> None:
@@ -151,11 +154,6 @@ class Load:
     def _label(self, step: str, spec: TableSpec) -> str:
         return f"{self.load_id}/{step}/{spec.name}"
 
-    def _load_together(self, specs: list[TableSpec], source: DeliverySource) -> None:
-        with Scratch(self.spark) as scratch:
-            deliveries = side_by_side(self.spark, lambda spec: self._open(spec, source, scratch), specs)
-            side_by_side(self.spark, lambda pair: self._load_table(*pair), zip(specs, deliveries, strict=True))
-
     def _open(self, spec: TableSpec, source: DeliverySource, scratch: Scratch) -> Delivery:
         try:
             return source(spec.name, scratch)
@@ -165,7 +163,8 @@ class Load:
             self.audit.commit(*self._stage_entries(entry))
             raise
 
-    def _load_table(self, spec: TableSpec, delivery: Delivery) -> None:
+    def _load_table(self, spec: TableSpec, delivery: Delivery, accounting: Background) -> None:
+        """Return as soon as the rows are in: child tables need those, but need not wait for the audit."""
         self.judge(spec, delivery)
         write_error = None
         try:
@@ -173,7 +172,7 @@ class Load:
         except _IO_ERRORS as error:
             write_error = _describe(error)
             logger.error("Could not write %s: %s", spec.name, write_error)
-        self.account(spec, delivery, write_error)
+        accounting.start(self.account, spec, delivery, write_error)
 
     def _stage_entries(self, entries: DataFrame) -> list[Batch]:
         table = self.audit.stage(AUDIT_TABLE, entries)

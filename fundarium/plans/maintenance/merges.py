@@ -15,7 +15,7 @@ from fundarium.operators.dedup import last_rows, standing_rows
 from fundarium.operators.joins import resolve_id, union_all
 from fundarium.operators.merge import apply_updates
 from fundarium.operators.numbering import assign_ids, stamp
-from fundarium.operators.reshape import pivot_measures, statement_cells
+from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
 from fundarium.plans.loading.candidates import candidates_for
 from fundarium.schema import COMPANIES, COMPANY_DATE, PROFIT_AND_LOSS, STAMPS, STOCK_PRICES, TableSpec
 from fundarium.sources.deliveries import delivered_rows
@@ -75,8 +75,8 @@ def update_companies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     warehouse = working_copy(spark, data_dir, out_dir)
     companies, changeable = warehouse[COMPANIES.name], ["company_name", "market_cap", "website"]
-    fields = [COMPANIES[name].cleaned() for name in ("ticker", *changeable)]
-    latest = last_rows(delivered_rows(warehouse, COMPANIES.name).select("row_id", *fields), ["ticker"], "row_id", changeable)
+    fields = [COMPANIES[name] for name in ("ticker", *changeable)]
+    latest = last_rows(cleaned_fields(delivered_rows(warehouse, COMPANIES.name), fields), ["ticker"], "row_id", changeable)
     changes = (
         resolve_id(latest, companies, "ticker", "company_id")
         .where("company_id IS NOT NULL")

@@ -38,9 +38,9 @@ def _centres(scores: DataFrame, groups: int) -> list[list[float]]:
     cells = scores.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
     points = cells.select(array_to_vector("cell").alias("features"), "count").persist()
     try:
-        if points.isEmpty():
-            return []
-        model = KMeans(k=groups, seed=_SEED, weightCol="count", tol=1e-3).fit(points)
+        if len(few := points.take(groups + 1)) <= groups:
+            return [point.features.toArray().tolist() for point in few]
+        model = KMeans(k=groups, seed=_SEED, weightCol="count", tol=1e-3, solver="row").fit(points)
     finally:
         points.unpersist()
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -55,9 +55,9 @@ class Field:
         """This field's cell in a sheet row, as delivered."""
         return cell_under(*self.headers)
 
-    def cleaned(self) -> Column:
-        """This field's value in a sheet row. Whole numbers stay 64 bits wide until they are checked."""
-        return (self.cleaner or _CLEANER_BY_TYPE[self.type])(self.raw()).alias(self.name)
+    def clean(self, cell: Column) -> Column:
+        """The value of a delivered cell. Whole numbers stay 64 bits wide until they are checked."""
+        return (self.cleaner or _CLEANER_BY_TYPE[self.type])(cell)
 
 
 @dataclass(frozen=True)

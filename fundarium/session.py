@@ -1,8 +1,8 @@
 """Starting a session, and running independent Spark jobs side by side in it."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_THREADS = 16
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A full load compiles several hundred classes, many of them for more than one table.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column costs more than running a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,15 +32,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+class Background:
+    """Runs Spark jobs in threads. Leaving the block waits for all of them, then raises the first error."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._threads = ThreadPoolExecutor(_MAX_THREADS)
+        self._started: list[Future] = []
+
+    def start(self, job: Callable[..., Result], *arguments: object) -> Future[Result]:
+        started = self._threads.submit(inheritable_thread_target(self._spark)(job), *arguments)
+        self._started.append(started)
+        return started
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type: type | None, *details: object) -> None:
+        self._threads.shutdown()
+        if error_type is None:
+            for job in self._started:
+                job.result()
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for all items at once, so that small tables do not leave the cluster idle.
-
-    Results keep the order of ``items``. An error is raised once every job has ended.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]
+    """Run ``job`` for all items at once, so that small tables do not leave the cluster idle. Results keep their order."""
+    with Background(spark) as background:
+        started = [background.start(job, item) for item in items]
+    return [finished.result() for finished in started]
 
 
 def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.operators.numbering import number_by_position, weight_before
+from fundarium.operators.numbering import number_by_position
 from fundarium.operators.partitioning import spread
 from fundarium.schema import PRICE_SHEET_FIELDS
 from fundarium.sources.files import file_rows
@@ -39,14 +39,14 @@ def sheet_rows_in(spark: SparkSession, source: Source) -> DeliverySource:
     return lambda table, _: Delivery(delivered_rows(open_tables(spark, source), table))
 
 
-def source_files_in(spark: SparkSession, source: Source) -> DeliverySource:
+def source_files_in(spark: SparkSession, source: Source, sheet: int | str = 0, header_row: int = 1) -> DeliverySource:
     """The deliveries in the ``source_files`` table of ``source``."""
-    return lambda table, scratch: from_files(_meant_for(table, open_tables(spark, source)["source_files"]), scratch)
+    return lambda table, scratch: from_files(spread(_meant_for(table, open_tables(spark, source)["source_files"])), scratch, sheet, header_row)
 
 
 def files_at(spark: SparkSession, paths: Mapping[str, str], sheet: int | str = 0, header_row: int = 1) -> DeliverySource:
     """The deliveries in CSV files and workbooks, given a file, folder or glob pattern for each table name."""
-    return lambda table, scratch: from_files(list_files(spark, paths[table], scratch, table), scratch, sheet, header_row)
+    return lambda table, scratch: from_files(list_files(spark, str(paths[table]), table), scratch, sheet, header_row)
 
 
 def _meant_for(table: str, deliveries: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _meant_for(table: str, deliveries: DataFrame) -> DataFrame:
 
 def delivered_rows(tables: Tables, table: str) -> DataFrame:
     """The rows of ``sheet_rows`` that are meant for one table."""
-    return spread(_meant_for(table, tables["sheet_rows"])).withColumn("file_id", F.lit(None).cast("bigint"))
+    return _meant_for(table, tables["sheet_rows"]).withColumn("file_id", F.lit(None).cast("bigint"))
 
 
 def from_files(files: DataFrame, scratch: Scratch, sheet: int | str = 0, header_row: int = 1) -> Delivery:
@@ -65,8 +65,8 @@ def from_files(files: DataFrame, scratch: Scratch, sheet: int | str = 0, header_
     not stay with one task.
     """
     numbers = number_by_position(files.select("file_id"), ["file_id"], "file_no")
-    decoded = file_rows(spread(files.drop("received_at")).join(numbers, "file_id"), sheet, header_row)
-    decoded = scratch.keep(decoded.hint("rebalance"))
+    numbered = files.drop("received_at").join(numbers, "file_id", "left")
+    decoded = scratch.keep(file_rows(numbered, sheet, header_row).hint("rebalance"))
 
     price_cells = F.array(*(field.raw() for field in PRICE_SHEET_FIELDS))
     meaningful_cells = F.when(F.col("table_name") == "stock_prices", price_cells).otherwise(F.col("cells"))
@@ -80,16 +80,13 @@ def from_files(files: DataFrame, scratch: Scratch, sheet: int | str = 0, header_
     )
 
 
-def list_files(spark: SparkSession, path: str, scratch: Scratch, table: str = "") -> DataFrame:
+def list_files(spark: SparkSession, path: str, table: str = "") -> DataFrame:
     """The files at ``path`` as a table like ``source_files``, numbered in order of their paths."""
     if not FileSystem(spark, path).count(path):
         raise FileNotFoundError(errno.ENOENT, "No such file or folder", path)
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    numbers = weight_before(found.select("path"), ["path"], F.lit(1), "files_before", scratch)
-    return found.join(numbers, "path").select(
-        (F.col("files_before") + 1).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(table).alias("table_name"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
+    # The scan skips files of zero bytes, which must be audited too. Spark's own listing has them.
+    listing = spark.createDataFrame(enumerate(sorted(found.inputFiles()), 1), "file_id bigint, uri string")
+    files = listing.join(found.select(F.input_file_name().alias("uri"), "content"), "uri", "left")
+    name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))")
+    return files.select("file_id", name.alias("file_name"), F.lit(table).alias("table_name"), "content")

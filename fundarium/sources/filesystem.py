@@ -35,13 +35,17 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new small file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+        self.put_in_place(draft, path)
+
+    def put_in_place(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        if self.exists(path) or not self._files.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"Another writer has made {path}")
 
     def remove(self, path: str) -> None:

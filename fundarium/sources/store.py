@@ -26,6 +26,7 @@ _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "lineSep": "\n",
     "multiLine": "true",

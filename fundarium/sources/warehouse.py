@@ -31,6 +31,12 @@ class Warehouse(Store):
         """The table, without rows if nothing has been loaded into it yet."""
         return self[table] if table in self else no_rows(self.spark, SCHEMAS[table])
 
+    def create_tables(self) -> None:
+        """Add those of the ten tables that do not exist yet, without rows."""
+        missing = [spec for name, spec in TABLES.items() if name not in self]
+        if missing:
+            self.commit(*(self.stage_table(spec, self.or_empty(spec.name)) for spec in missing))
+
     def stage_table(self, spec: TableSpec, rows: DataFrame, replace: bool = False, extra: Sequence[str] = ()) -> Batch:
         """Write rows in the table's declared schema, for a later commit.
 

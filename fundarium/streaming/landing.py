@@ -1,18 +1,19 @@
 """Streams over a landing folder, into which Parquet files arrive."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from fundarium.session import side_by_side
 from fundarium.sources.filesystem import FileSystem
-from fundarium.sources.warehouse import SCHEMAS
 
 
-def arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The rows that arrive in ``landing_dir`` or below it, as a stream with the table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(landing_dir)
+def arrivals(spark: SparkSession, landing_dir: str, schema: StructType | str) -> DataFrame:
+    """The rows that arrive in ``landing_dir`` or below it. Names that start with '_' are not ready yet."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing_dir)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
@@ -20,26 +21,26 @@ def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    rows: DataFrame,
-    table: str,
-    order: str,
-    stream: Callable[[DataFrame], DataStreamWriter],
-    folder: str,
-    deliveries: int = 3,
-) -> None:
+def replay(rows: DataFrame, order: str, stream: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3) -> None:
     """Backfill a ``stream`` from stored rows, in ``deliveries`` of about equal size that follow ``order``.
 
     The stream is stopped after each delivery and restarted from its checkpoint for the next, just as
     when it runs on a schedule. Landing folder and checkpoint are made in ``folder``.
     """
     spark, landing = rows.sparkSession, f"{folder}/landing"
-    if FileSystem(spark, landing).exists(landing):
+    files = FileSystem(spark, landing)
+    if files.exists(landing):
         raise FileExistsError(f"{folder} already holds a replay")
-    cuts = rows.approxQuantile(order, [number / deliveries for number in range(1, deliveries)], 0.01)
-    bounds = [None, *map(int, cuts), None]
-    for number, (after, up_to) in enumerate(pairwise(bounds)):
-        delivery = rows if after is None else rows.where(f"{order} > {after}")
-        delivery = delivery if up_to is None else delivery.where(f"{order} <= {up_to}")
-        delivery.write.parquet(f"{landing}/{number}")
-        catch_up(stream(arrivals(spark, landing, table)), f"{folder}/checkpoint")
+    starts = rows.approxQuantile(order, [number / deliveries for number in range(deliveries)], 0.01)
+    cuts = sorted(set(starts[1:]))
+
+    def prepare(number: int) -> None:
+        delivery = rows.where(F.col(order) > cuts[number - 1]) if number else rows
+        delivery = delivery.where(F.col(order) <= cuts[number]) if number < len(cuts) else delivery
+        delivery.write.parquet(f"{landing}/_{number}")
+
+    numbers = range(len(cuts) + 1)
+    side_by_side(spark, prepare, numbers)
+    for number in numbers:
+        files.put_in_place(f"{landing}/_{number}", f"{landing}/{number}")
+        catch_up(stream(arrivals(spark, landing, rows.schema)), f"{folder}/checkpoint")

@@ -12,6 +12,8 @@ from fundarium.sources.warehouse import Source, open_tables
 from fundarium.streaming.landing import replay
 from fundarium.streaming.live_table import LiveTable, once_per_batch
 
+_DAY = ("id", "open_price", "high_price", "low_price", "close_price", "volume")
+
 
 def bars_table(store: Store) -> LiveTable:
     ddl = (
@@ -28,7 +30,7 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
     standing rows and rolling them up is a single aggregation: it combines before the shuffle, needs
     no watermark, and its state per key has a fixed size however many rows a day receives.
     """
-    day = "struct(id, open_price, high_price, low_price, close_price, volume)"
+    day = f"struct({', '.join(_DAY)})"
     slots = ", ".join(f"min(day) FILTER (WHERE day_no = {number})" for number in range(1, 32))
     rows = with_whole_key(prices, COMPANY_DATE).selectExpr(
         "company_id", "trunc(price_date, 'month') AS month_start", "day(price_date) AS day_no", f"{day} AS day"
@@ -56,6 +58,6 @@ def keep_monthly_bars(prices: DataFrame, store: Store) -> DataStreamWriter:
 def stream_monthly_bars(spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Replay the price history through the stream, and return the bars as finally written."""
     store = Store(spark, out_dir or new_folder(spark, "monthly-bars"))
-    prices = open_tables(spark, source)[STOCK_PRICES.name]
-    replay(prices, STOCK_PRICES.name, "id", lambda arriving: keep_monthly_bars(arriving, store), store.root, deliveries)
+    prices = open_tables(spark, source)[STOCK_PRICES.name].select(*COMPANY_DATE, *_DAY)
+    replay(prices, "id", lambda arriving: keep_monthly_bars(arriving, store), store.root, deliveries)
     return bars_table(store).read()

@@ -53,5 +53,6 @@ def stream_price_quality(spark: SparkSession, source: Source, out_dir: str | Non
     """Replay the price history through the stream, and return the daily counts as finally written."""
     store, tables = Store(spark, out_dir or new_folder(spark, "price-quality")), open_tables(spark, source)
     stream = partial(keep_price_quality, companies=tables[COMPANIES.name], store=store)
-    replay(tables[STOCK_PRICES.name], STOCK_PRICES.name, "id", stream, store.root, deliveries)
+    prices = tables[STOCK_PRICES.name].drop("volume", "adjusted_close", "updated_at")
+    replay(prices, "id", stream, store.root, deliveries)
     return store.read(DAILY_COUNTS, _SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fundarium.operators.dedup import standing_rows
 from fundarium.operators.series import trailing_year_days, trailing_year_ranges
-from fundarium.schema import STOCK_PRICES
+from fundarium.schema import COMPANY_DATE, STOCK_PRICES
 from fundarium.sources.scratch import new_folder
 from fundarium.sources.store import Batch, Store
 from fundarium.sources.warehouse import Source, open_tables
@@ -19,6 +19,7 @@ from fundarium.streaming.landing import replay
 from fundarium.streaming.live_table import LiveTable, is_fragmented, once_per_batch
 
 WINDOW_DAYS = "window_days"
+_PRICES = ("high_price", "low_price", "close_price")
 
 
 def ranges_table(store: Store) -> LiveTable:
@@ -34,7 +35,7 @@ def keep_year_ranges(prices: DataFrame, store: Store) -> DataStreamWriter:
     table = ranges_table(store)
 
     def stage(arrived: DataFrame, batch_id: int) -> list[Batch]:
-        reduced = standing_rows(arrived, "price_date", "high_price", "low_price", "close_price")
+        reduced = standing_rows(arrived, "price_date", *_PRICES)
         state = store.stage(WINDOW_DAYS, reduced)
         days = new_days = store.read_batch(state, reduced.schema)
         if WINDOW_DAYS in store:
@@ -50,6 +51,6 @@ def keep_year_ranges(prices: DataFrame, store: Store) -> DataStreamWriter:
 def stream_year_ranges(spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Replay the price history through the stream, and return the ranges as finally written."""
     store = Store(spark, out_dir or new_folder(spark, "year-ranges"))
-    prices = open_tables(spark, source)[STOCK_PRICES.name]
-    replay(prices, STOCK_PRICES.name, "id", lambda arriving: keep_year_ranges(arriving, store), store.root, deliveries)
+    prices = open_tables(spark, source)[STOCK_PRICES.name].select("id", *COMPANY_DATE, *_PRICES)
+    replay(prices, "id", lambda arriving: keep_year_ranges(arriving, store), store.root, deliveries)
     return ranges_table(store).read()

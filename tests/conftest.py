@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from fundarium.session import build_session
+from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
@@ -30,6 +31,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A folder of small tables in which nulls, copies, ties and boundary values are the rule."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
 @pytest.fixture
 def folder_with(tmp_path_factory):
     """Write tables, given as lists of dicts, to a new folder. Tables that are not given are empty."""

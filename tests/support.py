@@ -107,4 +107,5 @@ def settings(spark, values: dict[str, str]):
 def executed_plan(frame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()

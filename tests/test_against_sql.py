@@ -15,6 +15,8 @@ from fundarium.plans.quality import checks, report
 from fundarium.plans.quality import sql as quality_sql
 from fundarium.plans.screens import publish, standard
 from fundarium.plans.screens import sql as screens_sql
+from fundarium.streaming import monthly_bars, price_load, price_quality, year_ranges
+from fundarium.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
 
 JOBS = {
@@ -101,11 +103,21 @@ JOBS = {
     prices.price_trends: analytics_sql.PRICE_TRENDS,
     prices.price_52_week_breakouts: analytics_sql.PRICE_BREAKOUTS,
     identity.company_identity_groups: analytics_sql.COMPANY_IDENTITY_GROUPS,
+    price_load.stream_price_load: loading_sql.INSERTED_PRICES,
+    price_quality.stream_price_quality: streaming_sql.DAILY_PRICE_QUALITY,
+    year_ranges.stream_year_ranges: analytics_sql.TRAILING_YEAR_RANGE,
+    monthly_bars.stream_monthly_bars: streaming_sql.MONTHLY_BARS,
 }
 
-every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+# The jobs that between them use every cleaner, loader, rule and screen.
+END_TO_END = (loads.load_full, report.validate_all, publish.publish_screens, cells.unpivot_statements, prices.price_trends)
 
 
-@every_job
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_on_tables_full_of_odd_rows(spark, odd_dir, job):
+    assert assert_matches_sql(job(spark, odd_dir), JOBS[job], odd_dir) > 0
+
+
+@pytest.mark.parametrize("job", END_TO_END, ids=lambda job: job.__name__)
 def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), JOBS[job], sample_dir)
+    assert assert_matches_sql(job(spark, sample_dir), JOBS[job], sample_dir) > 0
