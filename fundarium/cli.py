@@ -15,7 +15,7 @@ from fundarium.plans.refresh import refresh
 from fundarium.plans.screens.publish import SCREENS, publish_screens
 from fundarium.schema import TABLES
 from fundarium.session import build_session
-from fundarium.sources.deliveries import DeliverySource, files_at, sheet_rows_in, source_files_in
+from fundarium.sources.deliveries import DeliverySource, files_at, holding_only, sheet_rows_in, source_files_in, with_aliases
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse
 
@@ -37,11 +37,17 @@ def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Loa
     warehouse.create_tables()
     load = Load(warehouse, Store(spark, options.audit), options.load_id, whole_files=options.whole_files)
     print(f"Starting load {load.load_id}. If it stops, run it again with --load-id {load.load_id}")
-    if paths := dict(options.file or ()):
-        return load, files_at(spark, paths, options.sheet, options.header_row), [name for name in options.only if name in paths]
-    if options.source_files:
-        return load, source_files_in(spark, options.source_files, options.sheet, options.header_row), options.only
-    return load, sheet_rows_in(spark, options.sheet_rows), options.only
+
+    tables = options.only
+    if paths := dict(options.file):
+        source, tables = files_at(spark, paths, options.sheet, options.header_row), [*filter(paths.get, tables)]
+    elif options.source_files:
+        source = source_files_in(spark, options.source_files, options.sheet, options.header_row)
+    else:
+        source = sheet_rows_in(spark, options.sheet_rows)
+    if options.alias:
+        source = with_aliases(source, dict(options.alias))
+    return load, holding_only(source, options.measure) if options.measure else source, tables
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,30 +86,61 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(spark, options)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"'{text}' lacks its '=' part")
+    return name, value
+
+
 def _table_and_path(text: str) -> tuple[str, str]:
-    table, _, path = text.partition("=")
-    if table not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of the tables {', '.join(TABLES)}")
+    table, path = _pair(text)
+    if table not in TABLES:
+        raise argparse.ArgumentTypeError(f"'{table}' is none of the tables {', '.join(TABLES)}")
     return table, path
 
 
-def _parser() -> argparse.ArgumentParser:
-    tables, audit, results, loading, limits = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    tables.add_argument("--tables", required=True, metavar="DIR", help="folder of the stored tables")
-    audit.add_argument("--audit", required=True, metavar="DIR", help="folder of the audit, quarantines and failure report")
-    results.add_argument("--results", required=True, metavar="DIR", help="folder of the published screens")
-
-    source = loading.add_mutually_exclusive_group(required=True)
-    source.add_argument("--file", action="append", type=_table_and_path, metavar="TABLE=PATH", help="file, folder or glob for a table")
-    source.add_argument("--sheet-rows", metavar="DIR", help="folder with a sheet_rows table")
-    source.add_argument("--source-files", metavar="DIR", help="folder with a source_files table")
-    loading.add_argument("--only", nargs="+", choices=TABLES, default=list(TABLES), metavar="TABLE", help="tables to load")
-    loading.add_argument("--sheet", type=lambda text: int(text) if text.isdigit() else text, default=0, help="tab name or place from 0")
-    loading.add_argument("--header-row", type=int, default=1, help="row of a workbook that holds the headers")
-    loading.add_argument("--whole-files", action="store_true", help="reject a file if one row violates its table")
-    loading.add_argument("--load-id", help="id of a stopped load to finish")
+def _name_or_place(text: str) -> int | str:
+    return int(text) if text.isdigit() else text
+
+
+def _folder_option(name: str, holds: str) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(f"--{name}", required=True, metavar="DIR", help=f"folder of the {holds}")
+    return options
+
+
+def _load_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    repeatable = {"action": "append", "default": []}
+    add = options.add_mutually_exclusive_group(required=True).add_argument
+    add("--file", type=_table_and_path, metavar="TABLE=PATH", help="file, folder or glob for a table", **repeatable)
+    add("--sheet-rows", metavar="DIR", help="folder with a sheet_rows table")
+    add("--source-files", metavar="DIR", help="folder with a source_files table")
+    add = options.add_argument
+    add("--only", nargs="+", choices=TABLES, default=list(TABLES), metavar="TABLE", help="tables to load")
+    add("--sheet", type=_name_or_place, default=0, help="a workbook's tab, by name or by place from 0")
+    add("--header-row", type=int, default=1, help="row of a workbook that holds the headers")
+    add("--alias", type=_pair, metavar="HEADER=FIELD", help="read a header as a field", **repeatable)
+    add("--measure", help="what statement sheets without a Metric column hold")
+    add("--whole-files", action="store_true", help="reject a file if one row violates its table")
+    add("--load-id", help="id of a stopped load to finish")
+    return options
+
+
+def _threshold_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     for limit in _NUMERIC_THRESHOLDS:
-        limits.add_argument(f"--{limit.name.replace('_', '-')}", type=limit.type, default=limit.default, help="default %(default)s")
+        flag = f"--{limit.name.replace('_', '-')}"
+        options.add_argument(flag, type=limit.type, default=limit.default, help="default: %(default)s")
+    return options
+
+
+def _parser() -> argparse.ArgumentParser:
+    tables = _folder_option("tables", "stored tables")
+    audit = _folder_option("audit", "audit, quarantines and failure report")
+    results = _folder_option("results", "published screens")
+    loading, limits = _load_options(), _threshold_options()
 
     parser = argparse.ArgumentParser(prog="fundarium", description="Load, check and screen company financials.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -12,7 +12,7 @@ from fundarium.functions.text import SPACE
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 # Most cells look like this and can be cast at once.
 _PLAIN_NUMBER = r"\A-?+\d{1,18}+(?:\.\d*+)?+\z"
-_PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+\z"
+_PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+(?:\.0*+)?+\z"
 
 # Symbols and units that decorate delivered amounts. A unit is dropped and never scales the amount.
 CURRENCY_SYMBOLS = "₹$€£¥"
@@ -51,7 +51,8 @@ def to_whole_number(cell: Column) -> Column:
         unchanged = significant_digits(text) == significant_digits(nearest.cast("string"))
         return F.when((text != "") & unchanged, nearest)
 
-    return F.when(cell.rlike(_PLAIN_WHOLE_NUMBER), cell.cast("bigint")).otherwise(let(_number_text(cell), exactly))
+    digits = F.substring_index(cell, ".", 1).cast("bigint")
+    return F.when(cell.rlike(_PLAIN_WHOLE_NUMBER), digits).otherwise(let(_number_text(cell), exactly))
 
 
 def clean_percentage(cell: Column) -> Column:
@@ -91,5 +92,13 @@ def round_half_away(value: Column | str, places: int = 2) -> Column:
     return _without_negative_zero(F.signum(value) * whole / factor)
 
 
+def signed_log(value: Column) -> Column:
+    """A scale that is linear near zero and logarithmic far from it, on both sides.
+
+    This is ``asinh``, which Spark evaluates to minus infinity for large negative values.
+    """
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
 def _without_negative_zero(value: Column) -> Column:
     return value + 0.0

@@ -15,15 +15,15 @@ NULL_TOKENS = ("", "N/A", "n/a", "#N/A", "NA", "NULL", "null", "NaN", "nan", "No
 _NO_COLUMN = 2**31 - 1
 
 
-def _index(position: Column) -> Column:
-    """An ``array_position`` as an index from 0. 'Not found' becomes an index beyond any row's cells."""
-    return (position - 1).bitwiseAND(_NO_COLUMN).cast("int")
+def _leftmost(*positions: Column) -> Column:
+    """The least of some positions from 1, as an index from 0. 'Not found', 0, wraps to beyond any row's cells."""
+    indexes = [(position - 1).bitwiseAND(_NO_COLUMN) for position in positions]
+    return (F.least(*indexes) if len(indexes) > 1 else indexes[0]).cast("int")
 
 
 def column_named(*names: str) -> Column:
     """The index, from 0, of the leftmost header that equals one of ``names``."""
-    indexes = [_index(F.array_position("headers", name)) for name in names]
-    return F.least(*indexes) if len(indexes) > 1 else indexes[0]
+    return _leftmost(*(F.array_position("headers", name) for name in names))
 
 
 def cell_under(*names: str) -> Column:
@@ -33,7 +33,7 @@ def cell_under(*names: str) -> Column:
 
 def cell_where(matches: Callable[..., Column]) -> Column:
     """The cell under the leftmost header that ``matches``, which may take the header's index as well."""
-    return F.get("cells", _index(F.array_position(F.transform("headers", matches), True)))
+    return F.get("cells", _leftmost(F.array_position(F.transform("headers", matches), True)))
 
 
 def names_ticker(header: Column) -> Column:

@@ -26,15 +26,16 @@ def _total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column
         earlier = Window.partitionBy(*within, *group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    total = F.col("_total")
+    total, offset = F.col("_total"), F.col("_offset")
     blocks = rows.groupBy(*within, "_block").agg(F.sum(weight).alias("_total"))
     blocks = blocks.withColumn("_span", F.shiftright("_block", _SPAN_BITS))
     spans = blocks.groupBy(*within, "_span").agg(F.sum(total).alias("_total"))
+
     spans = spans.select(*within, "_span", before(total, [], "_span").alias("_offset"))
-    offset = F.col("_offset") + before(total, ["_span"], "_block")
-    offsets = blocks.join(spans, [*within, "_span"], "left").select(*within, "_block", offset.alias("_offset"))
-    shifted = rows.join(offsets, [*within, "_block"])
-    return shifted.withColumn(into, F.col("_offset") + before(weight, ["_block"], *order)).drop("_block", "_offset")
+    blocks = blocks.withColumn("_inside", before(total, ["_span"], "_block")).join(spans, [*within, "_span"], "left")
+    blocks = blocks.select(*within, "_block", (offset + F.col("_inside")).alias("_offset"))
+    rows = rows.withColumn(into, before(weight, ["_block"], *order)).join(blocks, [*within, "_block"], "left")
+    return rows.withColumn(into, offset + F.col(into)).drop("_block", "_offset")
 
 
 def number_by_position(rows: DataFrame, order: Sequence[str], into: str, within: Sequence[str] = ()) -> DataFrame:

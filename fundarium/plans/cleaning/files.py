@@ -19,7 +19,7 @@ _STATUS = "if(error IS NULL, 'OK', 'FAILED') AS status"
 def _delivered_files(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     if isinstance(tables, Warehouse) and "source_files" not in tables:
-        return list_files(spark, tables.root)
+        return list_files(spark, {"any table": tables.root})
     return spread(tables["source_files"])
 
 

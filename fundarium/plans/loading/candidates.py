@@ -4,73 +4,44 @@ A candidate keeps its ``row_id`` and file. Its ``reason`` is set if it is too in
 for a key at all; every other verdict needs the other rows and comes later.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.operators.joins import flag_present, resolve_id
 from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
-from fundarium.schema import (
-    COMPANIES,
-    COMPANY_SHEET_FIELDS,
-    PRICE_SHEET_FIELDS,
-    SECTORS,
-    STATEMENTS,
-    STOCK_PRICES,
-    Field,
-    TableSpec,
-)
+from fundarium.schema import COMPANIES, SECTORS, SHEET_FIELDS, STATEMENTS, STOCK_PRICES, TableSpec
 from fundarium.sources.deliveries import FILE
 
+_NO_COMPANY = {"ticker": "no_ticker", "company_id": "unknown_ticker"}
+
 
 def candidates_for(spec: TableSpec, sheet_rows: DataFrame, parents: DataFrame | None) -> DataFrame:
     """The candidates among the sheet rows meant for one table, given the rows of its parent table."""
+    if spec in STATEMENTS:
+        records = resolve_id(_statement_records(spec, sheet_rows), parents, "ticker", "company_id")
+        return _requiring(records, **_NO_COMPANY)
+
+    rows = cleaned_fields(sheet_rows.select("row_id", *FILE, "headers", "cells"), SHEET_FIELDS[spec.name])
     if spec is SECTORS:
-        return _sectors(sheet_rows)
+        return _requiring(rows, sector_id="no_id", sector_name="no_name")
     if spec is COMPANIES:
-        return _companies(sheet_rows, parents)
+        rows = resolve_id(rows, parents, "sector_name", "sector_id")
+        return _requiring(rows, ticker="no_ticker", company_name="no_name")
     if spec is STOCK_PRICES:
-        return _prices(sheet_rows, parents)
-    if spec in STATEMENTS:
-        return _statement_records(spec, sheet_rows, parents)
-    return _flat_rows(spec, sheet_rows, parents)
+        rows = resolve_id(rows, parents, "ticker", "company_id")
+        return _requiring(rows, **_NO_COMPANY, price_date="no_date", close_price="no_close")
 
+    reason = F.when(F.isnull("company_id"), "no_company").when(~F.col("_known"), "unknown_company")
+    return flag_present(rows, parents, ["company_id"], "_known").withColumn("reason", reason).drop("_known")
 
-def _cleaned(sheet_rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return cleaned_fields(sheet_rows.select("row_id", *FILE, "headers", "cells"), fields)
+
+def _statement_records(spec: TableSpec, sheet_rows: DataFrame) -> DataFrame:
+    """One record per file, ticker and year. The leftmost cell for a measure counts, then the topmost."""
+    cells = statement_cells(sheet_rows, [spec])
+    return pivot_measures(cells, spec, ["ticker", "year", *FILE], precedence=F.struct("column_no", "row_id"))
 
 
 def _requiring(rows: DataFrame, **reason_if_null: str) -> DataFrame:
     """Give each row the reason that goes with the first of these columns that it lacks."""
     reasons = (F.when(F.isnull(column), reason) for column, reason in reason_if_null.items())
     return rows.withColumn("reason", F.coalesce(*reasons))
-
-
-def _sectors(sheet_rows: DataFrame) -> DataFrame:
-    rows = _cleaned(sheet_rows, (Field(SECTORS.id_column, "bigint"), *SECTORS.fields))
-    return _requiring(rows, sector_id="no_id", sector_name="no_name")
-
-
-def _companies(sheet_rows: DataFrame, sectors: DataFrame) -> DataFrame:
-    rows = resolve_id(_cleaned(sheet_rows, COMPANY_SHEET_FIELDS), sectors, "sector_name", "sector_id")
-    return _requiring(rows, ticker="no_ticker", company_name="no_name")
-
-
-def _prices(sheet_rows: DataFrame, companies: DataFrame) -> DataFrame:
-    rows = resolve_id(_cleaned(sheet_rows, PRICE_SHEET_FIELDS), companies, "ticker", "company_id")
-    return _requiring(rows, ticker="no_ticker", company_id="unknown_ticker", price_date="no_date", close_price="no_close")
-
-
-def _statement_records(spec: TableSpec, sheet_rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """One record per file, ticker and year. The leftmost cell for a measure counts, then the topmost."""
-    cells = statement_cells(sheet_rows, [spec])
-    records = pivot_measures(cells, spec, ["ticker", "year", *FILE], precedence=F.struct("column_no", "row_id"))
-    return _requiring(resolve_id(records, companies, "ticker", "company_id"), ticker="no_ticker", company_id="unknown_ticker")
-
-
-def _flat_rows(spec: TableSpec, sheet_rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Sheets that already use the table's column names and company ids."""
-    rows = flag_present(_cleaned(sheet_rows, spec.fields), companies, ["company_id"], "_known")
-    reason = F.when(F.isnull("company_id"), "no_company").when(~F.col("_known"), "unknown_company")
-    return rows.withColumn("reason", reason).drop("_known")

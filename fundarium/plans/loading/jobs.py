@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from fundarium.operators.joins import union_all
 from fundarium.operators.totals import for_each_of
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
-from fundarium.plans.loading.candidates import candidates_for
 from fundarium.plans.loading.load import Load
-from fundarium.plans.loading.verdicts import judge, outcome, reason_code
+from fundarium.plans.loading.verdicts import outcome
 from fundarium.schema import (
     ANALYSIS,
     BALANCE_SHEET,
@@ -29,10 +28,9 @@ from fundarium.schema import (
     TABLES,
     TableSpec,
 )
-from fundarium.sources.deliveries import sheet_rows_in, source_files_in
-from fundarium.sources.scratch import Scratch
+from fundarium.sources.deliveries import Delivery, delivered_rows, sheet_rows_in, source_files_in
 from fundarium.sources.store import Store
-from fundarium.sources.warehouse import Source, Warehouse, open_tables, working_copy
+from fundarium.sources.warehouse import Warehouse, working_copy
 
 _COUNTS = ("rows_attempted", "rows_inserted", "rows_failed", "rows_duplicate")
 
@@ -150,15 +148,6 @@ def load_prices_all_or_nothing(spark: SparkSession, data_dir: str, out_dir: str
     return load.run(sheet_rows_in(spark, data_dir), [STOCK_PRICES.name]).select("source_file", *_COUNTS, "status")
 
 
-def explain_price_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """A dry run of the price load: every delivered row's company, and whether it would load or why not."""
-    tables, scratch = open_tables(spark, source), Scratch(spark)
-    delivery = sheet_rows_in(spark, tables)(STOCK_PRICES.name, scratch)
-    candidates = scratch.keep(candidates_for(STOCK_PRICES, delivery.rows, tables[COMPANIES.name]))
-    judged = judge(candidates, tables[STOCK_PRICES.name], STOCK_PRICES)
-    return judged.select("row_id", "source_file", "ticker", "company_id", "price_date", reason_code().alias("outcome"))
-
-
 def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A recovery drill: abandon the full load at its worst moment, start it twice more, and reconcile the result.
 
@@ -168,7 +157,7 @@ def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = N
     load = new_load(spark, data_dir, out_dir)
     names = list(TABLES)
     load.run(source, names[: names.index(STOCK_PRICES.name)])
-    load.judge(STOCK_PRICES, source(STOCK_PRICES.name, Scratch(spark)))
+    load.judge(STOCK_PRICES, Delivery(delivered_rows(load.warehouse["sheet_rows"], STOCK_PRICES.name)))
     load.insert(STOCK_PRICES)
 
     for _ in range(2):

@@ -27,7 +27,7 @@ from fundarium.plans.loading.candidates import candidates_for
 from fundarium.plans.loading.verdicts import judge, judge_whole_files, outcome
 from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, STATEMENTS, TABLES, TableSpec
 from fundarium.session import Background, all_at_once, side_by_side
-from fundarium.sources.deliveries import Delivery, DeliverySource
+from fundarium.sources.deliveries import Delivery, DeliverySource, MissingSource
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.store import Batch, Store
 from fundarium.sources.warehouse import Warehouse
@@ -77,18 +77,19 @@ class Load:
     def run(self, source: DeliverySource, tables: Collection[str] = tuple(TABLES)) -> DataFrame:
         """Load ``tables``, parents first, and return this load's audit.
 
-        A source that cannot be read is audited and stops the load. A table that cannot be written
-        is audited, and the load goes on.
+        A source that cannot be read is audited and stops the load before anything changes. A table
+        that cannot be written is audited, and the load goes on.
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
         self.restart_audit()
-        due = [spec for spec in map(TABLES.get, tables) if not self.audit.has_committed(self._label("account", spec))]
-        generations = [[spec for spec in specs if spec in due] for specs in ([SECTORS], [COMPANIES], CHILD_TABLES)]
-        with Scratch(self.spark) as scratch, Background(self.spark) as accounting:
-            for specs in generations:
-                deliveries = side_by_side(self.spark, lambda spec: self._open(spec, source, scratch), specs)
-                side_by_side(self.spark, lambda pair: self._load_table(*pair, accounting), zip(specs, deliveries, strict=True))
+        asked = [spec for name, spec in TABLES.items() if name in tables]
+        if due := [spec for spec in asked if not self.audit.has_committed(self._label("account", spec))]:
+            with Scratch(self.spark) as scratch, Background(self.spark) as accounting:
+                deliveries = self._open(source, due, scratch)
+                for generation in ([SECTORS], [COMPANIES], CHILD_TABLES):
+                    specs = [spec for spec in generation if spec in due]
+                    side_by_side(self.spark, lambda spec: self._load(spec, deliveries[spec.name], accounting), specs)
         return self.audit.read(AUDIT_TABLE, AUDIT_SCHEMA)
 
     def restart_audit(self) -> None:
@@ -154,16 +155,17 @@ class Load:
     def _label(self, step: str, spec: TableSpec) -> str:
         return f"{self.load_id}/{step}/{spec.name}"
 
-    def _open(self, spec: TableSpec, source: DeliverySource, scratch: Scratch) -> Delivery:
+    def _open(self, source: DeliverySource, due: list[TableSpec], scratch: Scratch) -> dict[str, Delivery]:
         try:
-            return source(spec.name, scratch)
+            return source([spec.name for spec in due], scratch)
         except _IO_ERRORS as error:
+            spec = TABLES[error.table] if isinstance(error, MissingSource) else due[0]
             path = getattr(error, "filename", None) or ""
             entry = unread_source_entry(self.spark, spec, path, _describe(error), self.load_id, self.load_time)
             self.audit.commit(*self._stage_entries(entry))
             raise
 
-    def _load_table(self, spec: TableSpec, delivery: Delivery, accounting: Background) -> None:
+    def _load(self, spec: TableSpec, delivery: Delivery, accounting: Background) -> None:
         """Return as soon as the rows are in: child tables need those, but need not wait for the audit."""
         self.judge(spec, delivery)
         write_error = None

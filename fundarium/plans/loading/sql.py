@@ -7,6 +7,7 @@ from fundarium.plans.cleaning.sql import (
     PRICE_DATES,
     PRICE_NUMBERS,
     STATEMENT_CELLS,
+    TICKERS,
     company_name,
     currency,
     date,
@@ -19,7 +20,7 @@ from fundarium.plans.cleaning.sql import (
     whole_number,
 )
 from fundarium.plans.sql import union_all
-from fundarium.schema import TABLES
+from fundarium.schema import SHEET_FIELDS, TABLES
 
 _STATEMENTS = ("profitandloss", "balancesheet", "cashflow")
 _FLAT_KEYS = {"analysis": "company_id, year", "financial_ratios": "company_id, year", "filings": "url", "prosandcons": None}
@@ -238,3 +239,33 @@ RESTART_RECONCILIATION = f"""
 SELECT table_name, rows_before, rows_before + ifnull(rows_inserted, 0) AS rows_after, ifnull(rows_inserted, 0) AS new_ids,
     ifnull(files, 0) AS audit_rows, ifnull(rows_inserted, 0) AS audited_inserts
 FROM ({_SIZES}) LEFT JOIN ({AUDIT_SUMMARY}) USING (table_name)"""
+
+UNKNOWN_TICKERS = f"""
+SELECT ticker, count(*) AS sheet_rows, count(DISTINCT source_file) AS files, min(received_at) AS first_received_at,
+    ticker IN (SELECT ticker FROM ({_companies()}) WHERE ticker IS NOT NULL) AS announced
+FROM (
+    SELECT row_id, ticker FROM ({complete_prices()})
+    UNION ALL
+    SELECT row_id, ticker FROM ({TICKERS}) JOIN sheet_rows USING (row_id) WHERE table_name IN {_STATEMENTS})
+JOIN sheet_rows USING (row_id) ANTI JOIN companies USING (ticker)
+WHERE ticker IS NOT NULL GROUP BY ticker"""
+
+_KNOWN_HEADERS = ", ".join(
+    f"('{table}', '{header}', '{column.name}')"
+    for table, columns in SHEET_FIELDS.items()
+    for column in columns
+    for header in column.headers
+)
+
+UNRECOGNIZED_HEADERS = f"""
+WITH known(table_name, header, field) AS (VALUES {_KNOWN_HEADERS}),
+ignored AS (
+    SELECT table_name, header, count(DISTINCT source_file) AS files, count(DISTINCT row_id) AS sheet_rows
+    FROM (SELECT *, unnest(headers) AS header FROM sheet_rows) ANTI JOIN known USING (table_name, header)
+    WHERE header IS NOT NULL AND NOT (
+        table_name IN {_STATEMENTS} AND (header = 'Metric' OR header ILIKE '%ticker%' OR {fiscal_year("header")} IS NOT NULL))
+    GROUP BY ALL)
+SELECT *, (
+    SELECT min(field) FROM known k WHERE k.table_name = i.table_name
+    AND regexp_replace(lower(k.header), '[^a-z]', '', 'g') = regexp_replace(lower(i.header), '[^a-z]', '', 'g')) AS resembles
+FROM ignored i"""

@@ -58,7 +58,8 @@ def _with_claims(rows: DataFrame, stored: DataFrame, keys: dict[str, list[str]],
         first, is_stored = f"_first_{name}", f"_stored_{name}"
         claims = claimants.groupBy(*scope, *key).agg(F.min("row_id").alias(first), F.count("*").alias("_claims"))
         held = stored.select(*key).distinct().join(delivered, key, "left_semi").withColumn(is_stored, F.lit(True))
-        contested = claims.join(held, key, "left").where(f"_claims > 1 OR {is_stored}").drop("_claims")
+        claims = attach(claims, held, key) if scope else claims.join(held, key, "left")
+        contested = claims.where(f"_claims > 1 OR {is_stored}").drop("_claims")
         rows = attach(rows, contested, [*scope, *key])
     return rows
 

@@ -27,6 +27,10 @@ from fundarium.sources.warehouse import Warehouse, working_copy
 PERIOD_CLOSE = datetime(2025, 7, 1, tzinfo=UTC)
 
 
+def _delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return delivered_rows(Warehouse(spark, data_dir)["sheet_rows"], spec.name)
+
+
 def _replace(warehouse: Warehouse, spec: TableSpec, merged: DataFrame) -> DataFrame:
     warehouse.commit(warehouse.stage_table(spec, merged, replace=True, extra=["outcome"]))
     return warehouse.read(spec.name, f"{spec.ddl}, outcome string")
@@ -53,7 +57,7 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
 def merge_price_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE) -> DataFrame:
     """Upsert delivered prices. The last valid row for a company and day replaces all six measures."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    delivered = candidates_for(STOCK_PRICES, delivered_rows(warehouse, STOCK_PRICES.name), warehouse[COMPANIES.name])
+    delivered = candidates_for(STOCK_PRICES, _delivered(spark, data_dir, STOCK_PRICES), warehouse[COMPANIES.name])
     valid = split_by_row_rules(delivered, STOCK_PRICES).accepted
     changes = last_rows(valid, COMPANY_DATE, "row_id", STOCK_PRICES.measures)
     return upsert(warehouse, STOCK_PRICES, changes, run_time, nulls_overwrite=True)
@@ -62,7 +66,7 @@ def merge_price_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
 def merge_restated_profit_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE) -> DataFrame:
     """Upsert delivered income statements figure by figure. The last delivered value of a measure counts."""
     warehouse, spec = working_copy(spark, data_dir, out_dir), PROFIT_AND_LOSS
-    cells = statement_cells(delivered_rows(warehouse, spec.name), [spec]).where("amount IS NOT NULL")
+    cells = statement_cells(_delivered(spark, data_dir, spec), [spec]).where("amount IS NOT NULL")
     latest_first = F.struct(F.bitwise_not("row_id"), F.bitwise_not("column_no"))
     restated = resolve_id(pivot_measures(cells, spec, ["ticker", "year"], latest_first), warehouse[COMPANIES.name], "ticker", "company_id")
     return upsert(warehouse, spec, restated.where("company_id IS NOT NULL"), run_time, only_if_different=True)
@@ -76,7 +80,7 @@ def update_companies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     warehouse = working_copy(spark, data_dir, out_dir)
     companies, changeable = warehouse[COMPANIES.name], ["company_name", "market_cap", "website"]
     fields = [COMPANIES[name] for name in ("ticker", *changeable)]
-    latest = last_rows(cleaned_fields(delivered_rows(warehouse, COMPANIES.name), fields), ["ticker"], "row_id", changeable)
+    latest = last_rows(cleaned_fields(_delivered(spark, data_dir, COMPANIES), fields), ["ticker"], "row_id", changeable)
     changes = (
         resolve_id(latest, companies, "ticker", "company_id")
         .where("company_id IS NOT NULL")

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundarium.functions.numbers import signed_log
 from fundarium.operators.constraints import breaks_any, row_rules
 from fundarium.operators.dedup import standing_rows
 from fundarium.operators.joins import attach
@@ -52,6 +53,9 @@ _DERIVED = {
     "reserves": "total_liabilities - equity_capital - borrowings - other_liabilities",
 }
 
+_FIGURES = (*_STEADY, *_DERIVED)
+_IDENTITY = ("company_id", "ticker", "sector_id", "year")
+
 # Differences below this share of a company's size hardly count, however small the figure is.
 _IMMATERIAL_SHARE = 0.005
 # A surprise is normal up to this quantile, and always up to this size.
@@ -75,8 +79,8 @@ def _passing_company_years(tables: Tables) -> DataFrame:
     return passing.join(companies, "company_id")
 
 
-def _surprises(years: DataFrame) -> DataFrame:
-    """One row per company year and figure, with the log-like distance between reported and expected value."""
+def _with_expectations(years: DataFrame) -> DataFrame:
+    """Each company year's figures, each next to an ``expected_<figure>``, and the company's usual size."""
 
     def nearby_median(figure: str) -> str:
         middle = "(get(known, (size(known) - 1) DIV 2) + get(known, size(known) DIV 2)) / 2"
@@ -85,16 +89,19 @@ def _surprises(years: DataFrame) -> DataFrame:
     surrounding = Window.partitionBy("company_id").orderBy("year").rowsBetween(-2, 2)
     years = years.withColumns({name: F.expr(formula) for name, formula in _HELPER_FIGURES.items()})
     years = years.withColumn("nearby", F.collect_list(F.struct(*_STEADY, "size")).over(surrounding))
+    expected = {**{figure: nearby_median(figure) for figure in (*_STEADY, "size")}, **_DERIVED}
+    return years.selectExpr(*_IDENTITY, *_FIGURES, *(f"{value} AS expected_{figure}" for figure, value in expected.items()))
 
-    expectations = {**{figure: nearby_median(figure) for figure in _STEADY}, **_DERIVED}
-    triples = ", ".join(f"'{figure}', {figure}, {expected}" for figure, expected in expectations.items())
-    figures = years.withColumn("unit", F.expr(f"greatest({nearby_median('size')} * {_IMMATERIAL_SHARE}, 0.01)")).selectExpr(
-        *COMPANY_YEAR, "ticker", "sector_id", "unit", f"stack({len(expectations)}, {triples}) AS (figure, reported, expected)"
-    )
+
+def _surprises(years: DataFrame) -> DataFrame:
+    """One row per company year and figure, with the log-like distance between reported and expected value."""
+    triples = ", ".join(f"'{figure}', {figure}, expected_{figure}" for figure in _FIGURES)
+    figures = years.selectExpr(*_IDENTITY, "expected_size", f"stack({len(_FIGURES)}, {triples}) AS (figure, reported, expected)")
     # A number of shares is not money, so the company's size says nothing about what is material for it.
-    unit = F.when(F.col("figure") == "implied_shares", 0.01).otherwise(F.col("unit"))
-    surprise = F.abs(F.asinh(F.col("reported") / unit) - F.asinh(F.col("expected") / unit))
-    return figures.where("reported IS NOT NULL AND expected IS NOT NULL").withColumn("surprise", surprise).drop("unit")
+    material = F.when(F.col("figure") != "implied_shares", F.col("expected_size") * _IMMATERIAL_SHARE)
+    unit = F.greatest(material, F.lit(0.01))
+    surprise = F.abs(signed_log(F.col("reported") / unit) - signed_log(F.col("expected") / unit))
+    return figures.where("reported IS NOT NULL AND expected IS NOT NULL").withColumn("surprise", surprise)
 
 
 def _normal_surprises(surprises: DataFrame) -> DataFrame:
@@ -116,11 +123,10 @@ def score_statement_anomalies(spark: SparkSession, source: Source, suspect_above
     ``figure`` with its ``reported`` and ``expected`` value, so that it can be checked against the filing.
     """
     scratch = Scratch(spark)
-    surprises = _surprises(scratch.keep(_passing_company_years(open_tables(spark, source))))
-    scored = attach(surprises, _normal_surprises(surprises), ["sector_id", "figure"])
+    surprises = _surprises(scratch.keep(_with_expectations(_passing_company_years(open_tables(spark, source)))))
+    scored = attach(surprises, scratch.keep(_normal_surprises(surprises)), ["sector_id", "figure"])
     finding = F.struct(F.expr("surprise / normal AS anomaly_score"), "figure", "reported", "expected")
-    identity = ["company_id", "ticker", "sector_id", "year"]
-    worst = scored.groupBy(*identity).agg(F.max(finding).alias("worst")).select(*identity, "worst.*")
+    worst = scored.groupBy(*_IDENTITY).agg(F.max(finding).alias("worst")).select(*_IDENTITY, "worst.*")
     ranked = weight_before(worst, [F.desc("anomaly_score"), *COMPANY_YEAR], F.lit(1), "ahead", scratch)
     suspect = (F.col("anomaly_score") > suspect_above).alias("suspect")
     return ranked.select((F.col("ahead") + 1).alias("anomaly_rank"), *worst.columns, suspect)

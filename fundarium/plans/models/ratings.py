@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundarium.functions.numbers import signed_log
 from fundarium.operators.dedup import standing_rows
 from fundarium.plans.models.classifier import classify
 from fundarium.schema import COMPANY_YEAR, RATINGS
@@ -15,8 +16,9 @@ RATIOS = ("roe", "roce", "debt_to_equity", "current_ratio", "quick_ratio", "inte
 
 def _features() -> Column:
     """Each ratio on two logarithm-like scales, which tame outliers of either sign, and whether it is missing."""
-    terms = (f"nvl(asinh({name}), 0), nvl(asinh({name} / 20), 0), double({name} IS NULL)" for name in RATIOS)
-    return array_to_vector(F.expr(f"array({', '.join(terms)})"))
+    scaled = [signed_log(F.coalesce(name, F.lit(0.0)) / unit) for name in RATIOS for unit in (1, 20)]
+    missing = [F.isnull(name).cast("double") for name in RATIOS]
+    return array_to_vector(F.array(*scaled, *missing))
 
 
 def predict_analyst_rating(spark: SparkSession, source: Source, last_training_year: int = 2021) -> DataFrame:

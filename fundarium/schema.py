@@ -263,14 +263,19 @@ STOCK_PRICES = TableSpec(
     },
 )
 
-# Sheets name a company by its ticker and a sector by its name, where the tables hold ids.
-PRICE_SHEET_FIELDS = (COMPANIES["ticker"], *STOCK_PRICES.fields[1:])
-COMPANY_SHEET_FIELDS = tuple(
-    Field("sector_name", "string", ("Sector",)) if column.name == "sector_id" else column for column in COMPANIES.fields
-)
-
 STATEMENTS = (PROFIT_AND_LOSS, BALANCE_SHEET, CASH_FLOW)
 CHILD_TABLES = (*STATEMENTS, STOCK_PRICES, ANALYSIS, FILINGS, PROS_AND_CONS, FINANCIAL_RATIOS)
 
 # All tables by name, parents before their children.
 TABLES = {spec.name: spec for spec in (SECTORS, COMPANIES, *CHILD_TABLES)}
+
+# The fields of each table's sheets; the three statements come in a wide layout instead. Sheets name
+# a company by its ticker in prices, and a sector by its name, where the tables hold ids.
+PRICE_SHEET_FIELDS = (COMPANIES["ticker"], *STOCK_PRICES.fields[1:])
+_SECTOR_NAME = Field("sector_name", "string", ("Sector",))
+SHEET_FIELDS = {
+    SECTORS.name: (Field("sector_id", "bigint"), *SECTORS.fields),
+    COMPANIES.name: tuple(_SECTOR_NAME if column.name == "sector_id" else column for column in COMPANIES.fields),
+    STOCK_PRICES.name: PRICE_SHEET_FIELDS,
+    **{spec.name: spec.fields for spec in (ANALYSIS, FILINGS, PROS_AND_CONS, FINANCIAL_RATIOS)},
+}

@@ -1,27 +1,37 @@
 """Deliveries: the sheet rows that wait to be loaded, whether they come as a table or as files."""
 
 import errno
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundarium.operators.joins import union_all
 from fundarium.operators.numbering import number_by_position
 from fundarium.operators.partitioning import spread
-from fundarium.schema import PRICE_SHEET_FIELDS
+from fundarium.operators.reshape import METRIC_HEADER
+from fundarium.schema import PRICE_SHEET_FIELDS, STOCK_PRICES
 from fundarium.sources.files import file_rows
 from fundarium.sources.filesystem import FileSystem
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.warehouse import Source, Tables, open_tables
+from fundarium.sources.warehouse import Source, open_tables
 
-# What tells one delivered file from another. Only files that are still files have an id.
+# What tells one delivered file from another. Rows that came already split have no file id.
 FILE = ["file_id", "source_file"]
 
 
+class MissingSource(FileNotFoundError):
+    """The path that should hold a table's delivery matches nothing."""
+
+    def __init__(self, table: str, path: str):
+        super().__init__(errno.ENOENT, "No such file or folder", path)
+        self.table = table
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """Sheet ``rows`` in ``row_id`` order and, if known, the ``files`` that they were read from.
+    """One table's sheet ``rows``, ordered by ``row_id``, and if known the ``files`` that they were read from.
 
     ``files`` also lists those without data rows, and gives each unreadable one an ``error``.
     """
@@ -30,63 +40,117 @@ class Delivery:
     files: DataFrame | None = None
 
 
-# Opens the delivery for a table name, or raises FileNotFoundError.
-DeliverySource = Callable[[str, Scratch], Delivery]
+# Opens the deliveries for some table names. What it keeps in the scratch folder lasts as long as the load.
+DeliverySource = Callable[[Sequence[str], Scratch], dict[str, Delivery]]
+
+
+def _meant_for(*tables: str) -> Column:
+    return F.col("table_name").isin(*tables)
+
+
+def delivered_rows(sheet_rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a ``sheet_rows`` table that are meant for one stored table."""
+    return sheet_rows.where(_meant_for(table)).withColumn("file_id", F.lit(None).cast("bigint"))
 
 
 def sheet_rows_in(spark: SparkSession, source: Source) -> DeliverySource:
     """The deliveries in the ``sheet_rows`` table of ``source``."""
-    return lambda table, _: Delivery(delivered_rows(open_tables(spark, source), table))
+
+    def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
+        sheet_rows = open_tables(spark, source)["sheet_rows"]
+        read_from = dict.fromkeys(tables, sheet_rows)
+        # Prices are the bulk and are read in place. The rest is sorted out once, not scanned once per table.
+        if len(others := [table for table in tables if table != STOCK_PRICES.name]) > 2:
+            read_from |= dict.fromkeys(others, scratch.keep(sheet_rows.where(_meant_for(*others)), by="table_name"))
+        return {table: Delivery(delivered_rows(rows, table)) for table, rows in read_from.items()}
+
+    return open_deliveries
 
 
 def source_files_in(spark: SparkSession, source: Source, sheet: int | str = 0, header_row: int = 1) -> DeliverySource:
     """The deliveries in the ``source_files`` table of ``source``."""
-    return lambda table, scratch: from_files(spread(_meant_for(table, open_tables(spark, source)["source_files"])), scratch, sheet, header_row)
+
+    def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
+        files = spread(open_tables(spark, source)["source_files"].where(_meant_for(*tables)))
+        return _decode(files.drop("received_at"), tables, scratch, sheet, header_row)
+
+    return open_deliveries
 
 
 def files_at(spark: SparkSession, paths: Mapping[str, str], sheet: int | str = 0, header_row: int = 1) -> DeliverySource:
     """The deliveries in CSV files and workbooks, given a file, folder or glob pattern for each table name."""
-    return lambda table, scratch: from_files(list_files(spark, str(paths[table]), table), scratch, sheet, header_row)
 
+    def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
+        files = list_files(spark, {table: str(paths[table]) for table in tables})
+        return _decode(files, tables, scratch, sheet, header_row)
+
+    return open_deliveries
+
+
+def with_aliases(source: DeliverySource, aliases: Mapping[str, str]) -> DeliverySource:
+    """The same deliveries with some headers renamed, for vendors who use labels of their own."""
+    renamed = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
+    headers = F.transform("headers", lambda header: F.coalesce(F.try_element_at(renamed, header), header))
+    return _with_columns(source, {"headers": headers})
 
-def _meant_for(table: str, deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(F.col("table_name") == table)
 
+def holding_only(source: DeliverySource, measure: str) -> DeliverySource:
+    """The same deliveries, with every statement sheet that names no measures taken to hold ``measure``."""
+    labelled = F.array_contains("headers", METRIC_HEADER)
+    added = {"headers": METRIC_HEADER, "cells": measure}
+    columns = {name: F.when(labelled, F.col(name)).otherwise(F.array_prepend(name, added[name])) for name in added}
+    return _with_columns(source, columns)
 
-def delivered_rows(tables: Tables, table: str) -> DataFrame:
-    """The rows of ``sheet_rows`` that are meant for one table."""
-    return _meant_for(table, tables["sheet_rows"]).withColumn("file_id", F.lit(None).cast("bigint"))
 
+def _with_columns(source: DeliverySource, columns: dict[str, Column]) -> DeliverySource:
+    def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
+        opened = source(tables, scratch)
+        return {table: replace(each, rows=each.rows.withColumns(columns)) for table, each in opened.items()}
 
-def from_files(files: DataFrame, scratch: Scratch, sheet: int | str = 0, header_row: int = 1) -> Delivery:
-    """A delivery of CSV files and workbooks, in order of ``file_id`` and row. Blank rows are left out.
+    return open_deliveries
+
+
+def _decode(files: DataFrame, tables: Sequence[str], scratch: Scratch, sheet: int | str, header_row: int) -> dict[str, Delivery]:
+    """Sheet rows in order of ``file_id`` and row, without the blank ones.
 
     Files are decoded once. Their rows are then dealt out evenly, so that one very large file does
     not stay with one task.
     """
     numbers = number_by_position(files.select("file_id"), ["file_id"], "file_no")
-    numbered = files.drop("received_at").join(numbers, "file_id", "left")
-    decoded = scratch.keep(file_rows(numbered, sheet, header_row).hint("rebalance"))
+    decoded = file_rows(files.join(numbers, "file_id", "left"), sheet, header_row)
+    decoded = scratch.keep(decoded.hint("rebalance"), by="table_name" if len(tables) > 1 else None)
 
-    price_cells = F.array(*(field.raw() for field in PRICE_SHEET_FIELDS))
-    meaningful_cells = F.when(F.col("table_name") == "stock_prices", price_cells).otherwise(F.col("cells"))
-    rows = decoded.where(F.exists(meaningful_cells, F.isnotnull))
     row_id = (F.shiftleft("file_no", 31) + F.col("row_no")).alias("row_id")
     source_file = F.col("file_name").alias("source_file")
-    errors = decoded.where("error IS NOT NULL").select("file_id", "error")
-    return Delivery(
-        rows.select(row_id, "file_id", source_file, "table_name", "headers", "cells"),
-        files.select("file_id", source_file).join(errors, "file_id", "left"),
+    any_price_field = F.coalesce(*(field.raw() for field in PRICE_SHEET_FIELDS))
+
+    def delivery(table: str) -> Delivery:
+        rows = decoded.where(_meant_for(table))
+        any_value = any_price_field if table == STOCK_PRICES.name else F.array_max("cells")
+        errors = rows.where("error IS NOT NULL").select("file_id", "error")
+        return Delivery(
+            rows.where(any_value.isNotNull()).select(row_id, "file_id", source_file, "table_name", "headers", "cells"),
+            files.where(_meant_for(table)).select("file_id", source_file).join(errors, "file_id", "left"),
+        )
+
+    return {table: delivery(table) for table in tables}
+
+
+def list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The files at each table's path, in the shape of ``source_files`` and numbered in order of their paths."""
+    scans = {}
+    for table, path in paths.items():
+        if not FileSystem(spark, path).count(path):
+            raise MissingSource(table, path)
+        scans[table] = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+    # A scan skips files of zero bytes, which must be audited too. The listing that Spark made for it has them.
+    listed = sorted((uri, table) for table, scan in scans.items() for uri in scan.inputFiles())
+    numbered = [(file_id, *file) for file_id, file in enumerate(listed, 1)]
+    listing = spark.createDataFrame(numbered, "file_id bigint, uri string, table_name string")
+    contents = union_all(
+        scan.select(F.input_file_name().alias("uri"), F.lit(table).alias("table_name"), "content")
+        for table, scan in scans.items()
     )
-
-
-def list_files(spark: SparkSession, path: str, table: str = "") -> DataFrame:
-    """The files at ``path`` as a table like ``source_files``, numbered in order of their paths."""
-    if not FileSystem(spark, path).count(path):
-        raise FileNotFoundError(errno.ENOENT, "No such file or folder", path)
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    # The scan skips files of zero bytes, which must be audited too. Spark's own listing has them.
-    listing = spark.createDataFrame(enumerate(sorted(found.inputFiles()), 1), "file_id bigint, uri string")
-    files = listing.join(found.select(F.input_file_name().alias("uri"), "content"), "uri", "left")
-    name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))")
-    return files.select("file_id", name.alias("file_name"), F.lit(table).alias("table_name"), "content")
+    name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))").alias("file_name")
+    return listing.join(contents, ["uri", "table_name"], "left").select("file_id", name, "table_name", "content")

@@ -9,25 +9,25 @@ class FileSystem:
     """The file system that holds ``path``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.hadoop = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
-        return self._files.makeQualified(self._path(path)).toString()
+        return self.hadoop.makeQualified(self.path(path)).toString()
 
     def exists(self, path: str) -> bool:
-        return self._files.exists(self._path(path))
+        return self.hadoop.exists(self.path(path))
 
     def count(self, pattern: str) -> int:
         """How many paths match a glob pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
+        return len(self.hadoop.globStatus(self.path(pattern)) or ())
 
     def names(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob pattern."""
-        return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or ()]
+        return [status.getPath().getName() for status in self.hadoop.globStatus(self.path(pattern)) or ()]
 
     def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
+        stream = self.hadoop.open(self.path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,7 +36,7 @@ class FileSystem:
     def create_text(self, path: str, text: str) -> None:
         """Make a new small file that appears whole or not at all."""
         draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._files.create(self._path(draft), False)
+        stream = self.hadoop.create(self.path(draft), False)
         try:
             stream.write(text.encode())
         finally:
@@ -45,8 +45,5 @@ class FileSystem:
 
     def put_in_place(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
-        if self.exists(path) or not self._files.rename(self._path(draft), self._path(path)):
+        if self.exists(path) or not self.hadoop.rename(self.path(draft), self.path(path)):
             raise FileExistsError(f"Another writer has made {path}")
-
-    def remove(self, path: str) -> None:
-        self._files.delete(self._path(path), True)

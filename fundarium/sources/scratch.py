@@ -38,14 +38,18 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back: computed once, lineage cut, size known to the planner."""
+    def keep(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Write ``rows`` and read them back: computed once, lineage cut, size known to the planner.
+
+        With ``by``, each value of that column gets its own subfolder and can be read alone.
+        """
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        FileSystem(self._spark, self._folder).remove(self._folder)
+        files = FileSystem(self._spark, self._folder)
+        files.hadoop.delete(files.path(self._folder), True)

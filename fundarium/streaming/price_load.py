@@ -28,7 +28,7 @@ def keep_loading_prices(sheet_rows: DataFrame, warehouse: Warehouse, audit: Stor
 
     def load_batch(arrived: DataFrame, batch_id: int) -> None:
         load = Load(warehouse, audit, load_id=f"{name}-{batch_id}")
-        delivery = Delivery(delivered_rows({"sheet_rows": arrived}, STOCK_PRICES.name))
+        delivery = Delivery(delivered_rows(arrived, STOCK_PRICES.name))
         first_rows = audit.read(_LEDGER).where(F.isnull("reason") | violates_table()) if _LEDGER in audit else None
         load.judge(STOCK_PRICES, delivery, earlier=first_rows)
         load.insert(STOCK_PRICES)

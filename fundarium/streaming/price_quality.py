@@ -21,26 +21,26 @@ _COUNTS = ("price_rows", "order_failures", "null_closes", "null_dates", "orphan_
 _SCHEMA = "arrival_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS)
 
 
-def _company_day_counts(prices: DataFrame, companies: DataFrame, late_after_days: int) -> DataFrame:
-    """The counts per company and day of arrival. Counting first keeps a busy company's rows out of the join."""
-    dated = prices.withColumn("arrival_date", utc_date("created_at"))
-    counts = dated.groupBy("company_id", "arrival_date").agg(
-        F.count("*").alias("price_rows"),
-        F.count_if(prices_contradict()).alias("order_failures"),
-        F.count_if(F.isnull("close_price")).alias("null_closes"),
-        F.count_if(F.isnull("price_date")).alias("null_dates"),
-        F.count_if(F.datediff("arrival_date", "price_date") > late_after_days).alias("late_rows"),
-    )
-    flagged = flag_present(counts, companies, ["company_id"], "known")
-    orphans = F.expr("if(company_id IS NULL OR known, 0, price_rows)")
-    return flagged.withColumn("orphan_rows", orphans).select("arrival_date", *_COUNTS)
+def _faults(prices: DataFrame, companies: DataFrame, late_after_days: int) -> DataFrame:
+    """Each row's day of arrival, and a 1 or a 0 for each count."""
+    arrival_date = utc_date("created_at")
+    counted = {
+        "price_rows": F.lit(True),
+        "order_failures": prices_contradict(),
+        "null_closes": F.isnull("close_price"),
+        "null_dates": F.isnull("price_date"),
+        "late_rows": F.datediff(arrival_date, "price_date") > late_after_days,
+    }
+    ones = (F.when(condition, 1).otherwise(0).alias(name) for name, condition in counted.items())
+    rows = flag_present(prices.select("company_id", arrival_date.alias("arrival_date"), *ones), companies, ["company_id"], "known")
+    return rows.withColumn("orphan_rows", F.expr("if(company_id IS NULL OR known, 0, 1)")).drop("company_id", "known")
 
 
 def keep_price_quality(prices: DataFrame, companies: DataFrame, store: Store, late_after_days: int = 7) -> DataStreamWriter:
     """A stream that adds each batch's counts to the table of one row per day of arrival."""
 
     def stage(arrived: DataFrame, batch_id: int) -> list[Batch]:
-        counts = _company_day_counts(arrived, companies, late_after_days)
+        counts = _faults(arrived, companies, late_after_days)
         if DAILY_COUNTS in store:
             counts = counts.unionByName(store.read(DAILY_COUNTS, _SCHEMA))
         totals = counts.groupBy("arrival_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -6,11 +6,9 @@ from datetime import UTC, date, datetime, timedelta
 from fundarium.schema import (
     CHILD_TABLES,
     COMPANIES,
-    COMPANY_SHEET_FIELDS,
     DOCUMENT_TYPES,
-    PRICE_SHEET_FIELDS,
     RATINGS,
-    SECTORS,
+    SHEET_FIELDS,
     STATEMENTS,
     STOCK_PRICES,
     TABLES,
@@ -98,8 +96,7 @@ def _layout(draw: random.Random, table: str) -> list[tuple[str | None, list]]:
         columns = [(draw.choice(["Ticker", "NSE TICKER"]), DELIVERED_CELLS["ticker"]), ("Metric", [*labels, "Growth %"])]
         columns += [(header, MONEY_CELLS) for header in draw.choices(YEAR_HEADERS, k=draw.choice([0, 2, 4, 4]))]
     else:
-        sheet_fields = {"companies": COMPANY_SHEET_FIELDS, "stock_prices": PRICE_SHEET_FIELDS}
-        fields = (Field("sector_id"), *spec.fields) if spec is SECTORS else sheet_fields.get(spec.name, spec.fields)
+        fields = SHEET_FIELDS[spec.name]
         columns = [(draw.choice(field.headers), DELIVERED_CELLS.get(field.name, NUMBER_CELLS)) for field in (*fields, fields[-1])]
     columns = [column for column in columns if draw.random() > 0.08] + [(draw.choice(OTHER_HEADERS), MONEY_CELLS)]
     return draw.sample(columns, len(columns))

@@ -7,6 +7,7 @@ from fundarium.plans.analytics import identity, prices, sectors, statements
 from fundarium.plans.analytics import sql as analytics_sql
 from fundarium.plans.cleaning import cells
 from fundarium.plans.cleaning import sql as cleaning_sql
+from fundarium.plans.loading import diagnostics
 from fundarium.plans.loading import jobs as loads
 from fundarium.plans.loading import sql as loading_sql
 from fundarium.plans.maintenance import cascades, integrity, merges, writes
@@ -42,7 +43,9 @@ JOBS = {
     loads.load_filings: loading_sql.INSERTED_FILINGS,
     loads.load_pros_and_cons: loading_sql.INSERTED_NOTES,
     loads.load_prices_all_or_nothing: loading_sql.ALL_OR_NOTHING_AUDIT,
-    loads.explain_price_rows: loading_sql.PRICE_ROW_OUTCOMES,
+    diagnostics.explain_price_rows: loading_sql.PRICE_ROW_OUTCOMES,
+    diagnostics.unknown_tickers: loading_sql.UNKNOWN_TICKERS,
+    diagnostics.unrecognized_headers: loading_sql.UNRECOGNIZED_HEADERS,
     loads.load_full: loading_sql.FULL_LOAD_AUDIT,
     loads.report_load_audit: loading_sql.AUDIT_SUMMARY,
     loads.rehearse_restart: loading_sql.RESTART_RECONCILIATION,

@@ -8,7 +8,7 @@ from fundarium.plans.loading import jobs
 from fundarium.plans.loading.audit import AUDIT_SCHEMA, AUDIT_TABLE, read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load, quarantine_of
 from fundarium.schema import COMPANIES, PROS_AND_CONS, STOCK_PRICES, TABLES
-from fundarium.sources.deliveries import files_at, sheet_rows_in
+from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in, with_aliases
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse
 from tests.support import STORED_AT, listed, records, sheet, values, write_tables
@@ -193,6 +193,18 @@ def test_workbooks_of_several_tables_load_together(spark, folder_with):
     assert values(audit, "file_name", "rows_inserted", "status") == [("cash.xlsx", 2, "SUCCESS"), ("firms.xlsx", 1, "SUCCESS")]
 
 
+def test_vendor_labels_and_sheets_of_one_measure(spark, folder_with):
+    rows = [
+        *sheet("balancesheet", "debt.xlsx", ["Symbol", "FY24"], ["A", "5"]),
+        *sheet("balancesheet", "full.xlsx", ["Symbol", "Line", "FY25"], ["A", "CWIP", "6"]),
+    ]
+    data = folder_with(companies=listed("A"), sheet_rows=rows)
+    source = with_aliases(sheet_rows_in(spark, data), {"Symbol": "Ticker", "Line": "Metric"})
+    load = jobs.new_load(spark, data)
+    load.run(holding_only(source, "borrowings"), ["balancesheet"])
+    assert values(load.warehouse["balancesheet"], "year", "borrowings", "cwip") == [(2024, 5.0, None), (2025, None, 6.0)]
+
+
 def test_an_empty_audit_has_a_total_and_a_missing_one_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_audit_log(spark, tmp_path)
