@@ -15,7 +15,14 @@ from fundarium.plans.refresh import refresh
 from fundarium.plans.screens.publish import SCREENS, publish_screens
 from fundarium.schema import TABLES
 from fundarium.session import build_session
-from fundarium.sources.deliveries import DeliverySource, files_at, holding_only, sheet_rows_in, source_files_in, with_aliases
+from fundarium.sources.deliveries import (
+    DeliverySource,
+    files_at,
+    holding_only,
+    sheet_rows_in,
+    source_files_in,
+    with_aliases,
+)
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse
 

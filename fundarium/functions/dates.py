@@ -30,6 +30,7 @@ def to_date(cell: Column) -> Column:
 
 def clean_fiscal_year(cell: Column) -> Column:
     """The year in which a fiscal year ends: 'FY24', '2023-24', 'Mar 2024' and 2024.0 give 2024."""
+    # 'FY24' or '2023-24'; a year among words; a plain number.
     forms = (
         rf"{SPACE}*+(?:FY|\d{{4}}{SPACE}*+[-/]){SPACE}*+(\d{{2,4}}){SPACE}*+\z",
         rf"(?=[^A-Z]*+[A-Z])(?>.*?(?=\d{{4}}))(20\d\d|{LAST_YEAR}).*+",
@@ -43,7 +44,10 @@ def clean_fiscal_year(cell: Column) -> Column:
         number = text.cast("double")
         return F.when(text == " ", None).when(text.endswith(" ") & (number < 100), number + 2000).otherwise(number)
 
-    return let(let(digits, with_century), lambda year: F.when((year >= FIRST_YEAR) & (year < LAST_YEAR + 1), year.cast("int")))
+    def plausible(year: Column) -> Column:
+        return F.when((year >= FIRST_YEAR) & (year < LAST_YEAR + 1), year.cast("int"))
+
+    return let(let(digits, with_century), plausible)
 
 
 def year_earlier(day: Column | str) -> Column:

@@ -48,8 +48,9 @@ def clean_ticker(cell: Column) -> Column:
     """A ticker in canonical form: ``' q&z.ns '`` gives ``'Q&Z'``."""
     noise = rf"\.(?:{'|'.join(EXCHANGE_SUFFIXES)})\z|[^A-Z0-9&-]"
     symbol = F.regexp_replace(F.upper(strip(_as_text(cell))), noise, "")
+    canonical = non_empty(F.substring(symbol, 1, MAX_TICKER_LENGTH))
     already_canonical = cell.rlike(rf"\A[A-Z0-9&-]{{1,{MAX_TICKER_LENGTH}}}+\z")
-    return F.when(already_canonical, cell.cast("string")).otherwise(non_empty(F.substring(symbol, 1, MAX_TICKER_LENGTH)))
+    return F.when(already_canonical, cell.cast("string")).otherwise(canonical)
 
 
 def clean_company_name(cell: Column) -> Column:

@@ -16,7 +16,10 @@ def delete_companies(tables: Tables, company_ids: DataFrame) -> dict[str, DataFr
     """Remove companies with all their rows. Ids that no company has are ignored, so orphans stay."""
     known = tables[COMPANIES.name].select("company_id").distinct()
     removed = known.join(company_ids.select("company_id").distinct(), "company_id", "left_semi")
-    return {spec.name: attach(tables[spec.name], removed, ["company_id"], "left_anti") for spec in (COMPANIES, *CHILD_TABLES)}
+    return {
+        spec.name: attach(tables[spec.name], removed, ["company_id"], "left_anti")
+        for spec in (COMPANIES, *CHILD_TABLES)
+    }
 
 
 def delete_sectors(sectors: DataFrame, companies: DataFrame, sector_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +31,7 @@ def delete_sectors(sectors: DataFrame, companies: DataFrame, sector_ids: DataFra
 
 
 def replace_ids(rows: DataFrame, column: str, new_ids: DataFrame) -> DataFrame:
-    """Replace ``column`` by pairs of ``old_id`` and ``new_id``, all at once, and flag the rows in ``<column>_replaced``."""
+    """Replace ``column`` by pairs of ``old_id`` and ``new_id``, all at once. ``<column>_replaced`` tells where."""
     pairs = with_whole_key(new_ids, ["old_id"]).select(F.col("old_id").alias(column), "new_id")
     replaced = {column: F.coalesce("new_id", column), f"{column}_replaced": F.isnotnull("new_id")}
     return attach(rows, pairs, [column]).withColumns(replaced).drop("new_id")

@@ -1,6 +1,6 @@
 """Joins to lookups, and the two lookups that most jobs need."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from fundarium.operators.dedup import with_whole_key
 
+# DataFrames by table name.
+Frames = Mapping[str, DataFrame]
+
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with one row per key.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,10 +24,12 @@ def apply_updates(
     columns = [name for name in changes.columns if name not in key]
     joined = stored.join(changes.select(*key, F.struct(*columns).alias("_change")), list(key), "left")
     matched = F.isnotnull("_change")
-    values = {
-        name: F.when(matched if nulls_overwrite else F.isnotnull(f"_change.{name}"), F.col(f"_change.{name}")).otherwise(F.col(name))
-        for name in columns
-    }
+
+    def new_value(name: str) -> Column:
+        given = F.col("_change")[name]
+        return F.when(matched, given).otherwise(F.col(name)) if nulls_overwrite else F.coalesce(given, name)
+
+    values = {name: new_value(name) for name in columns}
     updated = matched
     if only_if_different:
         updated &= F.struct(*(value.alias(name) for name, value in values.items())) != F.struct(*columns)

@@ -19,7 +19,9 @@ _BLOCK_BITS = 16
 _SPAN_BITS = 24
 
 
-def _total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column, into: str, within: Sequence[str]) -> DataFrame:
+def _total_before(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column, into: str, within: Sequence[str]
+) -> DataFrame:
     """Add ``into``: the summed ``weight`` of all earlier rows. The column ``_block`` must follow ``order``."""
 
     def before(value: Column, group: Sequence[str], *by: Column | str) -> Column:

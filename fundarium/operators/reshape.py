@@ -52,7 +52,8 @@ def statement_cells(sheet_rows: DataFrame, statements: Sequence[TableSpec] = STA
     rows = rows.withColumns({"ticker": raw_ticker, "measure": F.coalesce(*map(_measure, statements))})
     rows = rows.withColumn("ticker", clean_ticker(F.col("ticker"))).where("measure IS NOT NULL")
     cells = rows.select("*", F.posexplode_outer("years").alias("place", "year")).where("year IS NOT NULL")
-    cells = cells.selectExpr(*kept, "place + 1 AS column_no", "ticker", "measure", "year", "get(cells, place) AS amount")
+    column_no, cell = (F.col("place") + 1).alias("column_no"), F.get("cells", "place").alias("amount")
+    cells = cells.select(*kept, column_no, "ticker", "measure", "year", cell)
 
     percentages = [field.name for spec in statements for field in spec.fields if field.cleaner is clean_percentage]
     amount = clean_currency(F.col("amount"))

@@ -1,10 +1,12 @@
-"""Summaries whose expected lines are always there."""
+"""Counts for summaries and reconciliations."""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundarium.operators.joins import Frames, union_all
+
 TOTAL = "TOTAL"
 
 
@@ -23,3 +25,14 @@ def for_each_of(names: Iterable[str], counts: DataFrame) -> DataFrame:
     by = counts.columns[0]
     every_name = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(by))
     return every_name.join(counts, by, "left").fillna(0)
+
+
+def counts_before_and_after(before: Frames, after: Frames, keys: Mapping[str, str]) -> DataFrame:
+    """Per ``table_name`` and ``key``, how many rows the table ``had`` before a change and ``has`` after it."""
+    rows = union_all(
+        tables[name].selectExpr(f"'{name}' AS table_name", f"{key} AS key", f"{is_after} AS is_after")
+        for name, key in keys.items()
+        for tables, is_after in ((before, False), (after, True))
+    )
+    is_after = F.col("is_after")
+    return rows.groupBy("key", "table_name").agg(F.count_if(~is_after).alias("had"), F.count_if(is_after).alias("has"))

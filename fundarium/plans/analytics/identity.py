@@ -16,7 +16,9 @@ def company_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     codes = companies.unpivot("company_id", list(COMPANIES.unique), "kind", "code").where("code <> ''")
 
     # Linking each holder of a code to its first holder connects them all with one edge apiece.
-    first_holders = codes.groupBy("kind", "code").agg(F.min("company_id").alias("first_holder"), F.max("company_id").alias("last_holder"))
+    first_holders = codes.groupBy("kind", "code").agg(
+        F.min("company_id").alias("first_holder"), F.max("company_id").alias("last_holder")
+    )
     shared = first_holders.where("first_holder < last_holder")
     edges = attach(codes, shared, ["kind", "code"], "inner").select("company_id", "first_holder")
     members = connected_components(edges, Scratch(spark)).toDF("company_id", "group_id")

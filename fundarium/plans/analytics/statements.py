@@ -69,7 +69,8 @@ def fiscal_year_end_valuation(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     days = standing_rows(tables["stock_prices"], "price_date", "close_price").where("close_price > 0")
-    closes = last_rows(days.withColumn("year", fiscal_year_of("price_date")), COMPANY_YEAR, "price_date", ["close_price"])
+    days = days.withColumn("year", fiscal_year_of("price_date"))
+    closes = last_rows(days, COMPANY_YEAR, "price_date", ["close_price"])
     earnings = standing_rows(tables["profitandloss"], "year", "eps")
     ratios = standing_rows(tables["financial_ratios"], "year", "pe_ratio")
     priced = earnings.join(closes, COMPANY_YEAR, "left").join(ratios, COMPANY_YEAR, "left")

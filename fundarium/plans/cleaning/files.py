@@ -29,9 +29,15 @@ def read_workbooks(spark: SparkSession, source: Source, sheet: int | str = 0, he
     An unreadable workbook gives one row with status 'FAILED'.
     """
     workbooks = _delivered_files(spark, source).where(~is_csv()).select("file_id", "content")
-    cells = workbook_rows(workbooks, sheet, header_row).select("*", F.posexplode_outer("cells").alias("place", "cell_text"))
+    rows = workbook_rows(workbooks, sheet, header_row)
+    cells = rows.select("*", F.posexplode_outer("cells").alias("place", "cell_text"))
     return cells.where("cell_text IS NOT NULL OR error IS NOT NULL").selectExpr(
-        "file_id", "row_no", "coalesce(place + 1, 0) AS column_no", "get(headers, place) AS header", "cell_text", _STATUS
+        "file_id",
+        "row_no",
+        "coalesce(place + 1, 0) AS column_no",
+        "get(headers, place) AS header",
+        "cell_text",
+        _STATUS,
     )
 
 

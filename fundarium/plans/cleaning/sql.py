@@ -59,13 +59,15 @@ def company_name(text: str) -> str:
     printable = _delete(text, r"[\x00-\x1f\x7f]")
     spaced = f"nullif(trim(regexp_replace({printable}, '{SPACE}+', ' ', 'g')), '')"
     shouted = r"len(regexp_extract_all(s, '\p{Lu}')) * 10 > len(regexp_extract_all(s, '\pL')) * 7"
-    letters = r"list_transform(range(1, length(s) + 1), lambda i: if(regexp_matches(s[i - 1], '\pL'), lower(s[i]), upper(s[i])))"
+    letter = r"if(regexp_matches(s[i - 1], '\pL'), lower(s[i]), upper(s[i]))"
+    letters = f"list_transform(range(1, length(s) + 1), lambda i: {letter})"
     return _let("s", spaced, f"if({shouted}, array_to_string({letters}, ''), s)")
 
 
 def free_text(text: str) -> str:
     printable = _delete(strip(text), r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
-    lines = rf"regexp_split_to_array(regexp_replace({printable}, '[ \t]+', ' ', 'g'), '\r\n|[\r\n\x85\p{{Zl}}\p{{Zp}}]')"
+    single_spaced = rf"regexp_replace({printable}, '[ \t]+', ' ', 'g')"
+    lines = rf"regexp_split_to_array({single_spaced}, '\r\n|[\r\n\x85\p{{Zl}}\p{{Zp}}]')"
     joined = f"array_to_string(list_transform({lines}, lambda line: {strip('line')}), chr(10))"
     return f"nullif({strip(joined)}, '')"
 
@@ -79,7 +81,8 @@ def url(text: str) -> str:
 
 def date(text: str) -> str:
     parsed = r"""CASE
-        WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') THEN try_strptime(t[:10], '%Y-%m-%d')
+        WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+            THEN try_strptime(t[:10], '%Y-%m-%d')
         WHEN regexp_full_match(t, '\d\d?/\d\d?/\d{4}') THEN try_strptime(t, '%m/%d/%Y') END::DATE"""
     return _let("t", strip(text), f"if(contains(t, '0000'), NULL, {parsed})")
 
@@ -87,7 +90,8 @@ def date(text: str) -> str:
 def fiscal_year(text: str) -> str:
     ending, first_four = r"try_cast(regexp_extract(f, '\d+$') AS INT)", r"try_cast(regexp_extract(f, '\d{4}') AS INT)"
     year = rf"""CASE
-        WHEN regexp_full_match(f, '(FY|\d{{4}}{SPACE}*[-/]){SPACE}*\d{{2,4}}') THEN {ending} + if({ending} < 100, 2000, 0)
+        WHEN regexp_full_match(f, '(FY|\d{{4}}{SPACE}*[-/]){SPACE}*\d{{2,4}}')
+            THEN {ending} + if({ending} < 100, 2000, 0)
         WHEN regexp_matches(f, '[A-Z]') AND {first_four} BETWEEN 2000 AND 2100 THEN {first_four}
         ELSE trunc({number("f")}) END"""
     return _let("f", f"upper({strip(text)})", _let("y", year, "if(y BETWEEN 2000 AND 2100, try_cast(y AS INT), NULL)"))
@@ -109,7 +113,9 @@ FROM (SELECT row_id, cells[{_TICKER_PLACE}] AS raw_ticker FROM sheet_rows WHERE
 
 COMPANY_NAMES = f"""
 SELECT *, {company_name("raw_name")} AS company_name
-FROM (SELECT row_id, {field("company_name", "Company Name")} AS raw_name FROM sheet_rows WHERE table_name = 'companies')"""
+FROM (
+    SELECT row_id, {field("company_name", "Company Name")} AS raw_name
+    FROM sheet_rows WHERE table_name = 'companies')"""
 
 PERCENTAGES = f"""
 SELECT row_id, column_no, raw_cell, {percentage("raw_cell")} AS pct
@@ -136,11 +142,14 @@ FROM (SELECT row_id, {field("price_date", "Date")} AS raw_date FROM sheet_rows W
 PRICE_NUMBERS = f"""
 SELECT row_id, {number(field("open_price", "Open"))} AS open_price, {number(field("high_price", "High"))} AS high_price,
     {number(field("low_price", "Low"))} AS low_price, {number(field("close_price", "Close"))} AS close_price,
-    {whole_number(field("volume", "Volume"))} AS volume, {number(field("adjusted_close", "Adj Close"))} AS adjusted_close
+    {whole_number(field("volume", "Volume"))} AS volume,
+    {number(field("adjusted_close", "Adj Close"))} AS adjusted_close
 FROM sheet_rows WHERE table_name = 'stock_prices'"""
 
 _LABELS = ", ".join(
-    f"('{spec.name}', '{header}', '{name}')" for spec in STATEMENTS for name in spec.measures for header in spec[name].headers
+    f"('{spec.name}', '{header}', '{name}')" for spec in STATEMENTS for name in spec.measures for header in spec[
+        name
+    ].headers
 )
 
 STATEMENT_CELLS = f"""

@@ -33,7 +33,9 @@ def _statement_files(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def audit_entries(judged: DataFrame, delivery: Delivery, spec: TableSpec, load_id: str, load_time: datetime) -> DataFrame:
+def audit_entries(
+    judged: DataFrame, delivery: Delivery, spec: TableSpec, load_id: str, load_time: datetime
+) -> DataFrame:
     """One entry per file in a table's delivery, counting its judged rows by outcome."""
     tallies = [judged.withColumns({"outcome": outcome(), "rows": F.lit(1)})]
     if spec in STATEMENTS:
@@ -43,7 +45,9 @@ def audit_entries(judged: DataFrame, delivery: Delivery, spec: TableSpec, load_i
     return _entries(union_all(tallies), spec, load_id, load_time)
 
 
-def unread_source_entry(spark: SparkSession, spec: TableSpec, source: str, error: str, load_id: str, load_time: datetime) -> DataFrame:
+def unread_source_entry(
+    spark: SparkSession, spec: TableSpec, source: str, error: str, load_id: str, load_time: datetime
+) -> DataFrame:
     """The entry for a table whose source could not be read at all."""
     tally = spark.range(1).select(
         F.lit(None).cast("bigint").alias("file_id"),
@@ -57,9 +61,11 @@ def unread_source_entry(spark: SparkSession, spec: TableSpec, source: str, error
 
 def _entries(tallies: DataFrame, spec: TableSpec, load_id: str, load_time: datetime) -> DataFrame:
     """A file is FAILED if it has an error of its own, PARTIAL if some rows failed, and otherwise SUCCESS."""
-    counts = [F.expr(f"sum(if(outcome = '{kind}', rows, 0)) AS rows_{kind}") for kind in ("inserted", "failed", "duplicate")]
+    outcomes = ("inserted", "failed", "duplicate")
+    counts = [F.expr(f"sum(if(outcome = '{kind}', rows, 0)) AS rows_{kind}") for kind in outcomes]
     error = F.max("file_error") if "file_error" in tallies.columns else F.lit(None).cast("string")
     files = tallies.groupBy(*FILE).agg(*counts, error.alias("error"))
+    status = F.when(F.isnotnull("error"), "FAILED").when(F.col("rows_failed") > 0, "PARTIAL").otherwise("SUCCESS")
     return files.select(
         F.lit(spec.name).alias("table_name"),
         "source_file",
@@ -69,7 +75,7 @@ def _entries(tallies: DataFrame, spec: TableSpec, load_id: str, load_time: datet
         "rows_failed",
         "rows_duplicate",
         F.lit(load_time).alias("load_timestamp"),
-        F.expr("CASE WHEN error IS NOT NULL THEN 'FAILED' WHEN rows_failed > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status"),
+        status.alias("status"),
         F.expr("coalesce(error, '') AS error_message"),
         "file_id",
         F.lit(load_id).alias("load_id"),
@@ -83,6 +89,8 @@ def read_audit_log(spark: SparkSession, audit_dir: str) -> DataFrame:
 
 def summarize_audit(entries: DataFrame) -> DataFrame:
     """Files, inserted and failed rows, and loads per status, for each table and in total."""
-    loads = {f"{status.lower()}_loads": F.count_if(F.col("status") == status) for status in ("SUCCESS", "PARTIAL", "FAILED")}
+    loads = {
+        f"{status.lower()}_loads": F.count_if(F.col("status") == status) for status in ("SUCCESS", "PARTIAL", "FAILED")
+    }
     counts = {"files": F.count("*"), "rows_inserted": F.sum("rows_inserted"), "rows_failed": F.sum("rows_failed")}
     return with_total(entries, "table_name", {**counts, **loads})

@@ -9,8 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.operators.joins import union_all
-from fundarium.operators.totals import for_each_of
+from fundarium.operators.totals import counts_before_and_after, for_each_of
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
 from fundarium.plans.loading.verdicts import outcome
@@ -115,7 +114,9 @@ def load_pros_and_cons(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _load_listed(spark, data_dir, out_dir, PROS_AND_CONS)
 
 
-def load_full(spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Collection[str] = tuple(TABLES)) -> DataFrame:
+def load_full(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Collection[str] = tuple(TABLES)
+) -> DataFrame:
     """Load all delivered sheets into ``tables``, parents first, and return the audit entry of every file."""
     audit = new_load(spark, data_dir, out_dir).run(sheet_rows_in(spark, data_dir), tables)
     return audit.drop("load_timestamp", "file_id", "load_id")
@@ -129,7 +130,7 @@ def report_load_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load prices straight from CSV files and workbooks, and return the audit entry of every file, unreadable ones too."""
+    """Load prices straight from CSV files and workbooks, and return every file's audit, unreadable ones too."""
     audit = new_load(spark, data_dir, out_dir).run(source_files_in(spark, data_dir), [STOCK_PRICES.name])
     return audit.select("file_id", F.col("source_file").alias("file_name"), *_COUNTS, "status")
 
@@ -139,7 +140,9 @@ def load_delivered_files(spark: SparkSession, data_dir: str, out_dir: str | None
     known = Warehouse(spark, data_dir)["source_files"].where(F.col("table_name").isin(*TABLES))
     tables = [row.table_name for row in known.select("table_name").distinct().collect()]
     audit = new_load(spark, data_dir, out_dir).run(source_files_in(spark, data_dir), tables)
-    return audit.select("file_id", F.col("source_file").alias("file_name"), "table_name", *_COUNTS, "status", "error_message")
+    return audit.select(
+        "file_id", F.col("source_file").alias("file_name"), "table_name", *_COUNTS, "status", "error_message"
+    )
 
 
 def load_prices_all_or_nothing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,16 +170,13 @@ def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def reconcile(before: Warehouse, after: Warehouse, audit: DataFrame) -> DataFrame:
     """For each table, its growth in rows and ids next to what the audit claims was inserted."""
-    ids = union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", f"{spec.id_column} AS id", f"{is_old} AS is_old")
-        for name, spec in TABLES.items()
-        for tables, is_old in ((before, True), (after, False))
+    ids = counts_before_and_after(before, after, {name: spec.id_column for name, spec in TABLES.items()})
+    growth = ids.groupBy("table_name").agg(
+        F.sum("had").alias("rows_before"),
+        F.sum("has").alias("rows_after"),
+        F.count_if(F.col("had") == 0).alias("new_ids"),
     )
-    per_id = ids.groupBy("table_name", "id").agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
-    growth = per_id.groupBy("table_name").agg(
-        F.sum("old").alias("rows_before"),
-        F.sum("new").alias("rows_after"),
-        F.count_if(F.col("old") == 0).alias("new_ids"),
+    claims = audit.groupBy("table_name").agg(
+        F.count("*").alias("audit_rows"), F.sum("rows_inserted").alias("audited_inserts")
     )
-    claims = audit.groupBy("table_name").agg(F.count("*").alias("audit_rows"), F.sum("rows_inserted").alias("audited_inserts"))
     return for_each_of(TABLES, growth.join(claims, "table_name", "full"))

@@ -11,7 +11,7 @@ steps read only the ledger, so they still know which rows were new after those a
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -134,7 +134,7 @@ class Load:
             return
         judged = self.ledger(spec)
         if write_error:
-            judged = judged.withColumns({"reason": F.coalesce("reason", F.lit("write_failed")), "file_error": F.lit(write_error)})
+            judged = judged.fillna({"reason": "write_failed"}).withColumn("file_error", F.lit(write_error))
         failed = judged.where(outcome() == "failed").drop("file_error").withColumn("load_id", F.lit(self.load_id))
         quarantined, entries = all_at_once(
             self.spark,

@@ -23,12 +23,18 @@ from fundarium.plans.sql import union_all
 from fundarium.schema import SHEET_FIELDS, TABLES
 
 _STATEMENTS = ("profitandloss", "balancesheet", "cashflow")
-_FLAT_KEYS = {"analysis": "company_id, year", "financial_ratios": "company_id, year", "filings": "url", "prosandcons": None}
+_FLAT_KEYS = {
+    "analysis": "company_id, year",
+    "financial_ratios": "company_id, year",
+    "filings": "url",
+    "prosandcons": None,
+}
 
 BROKEN_RULE = {
     "profitandloss": """least(sales, interest, depreciation, dividend_payout) < 0
         OR abs(opm_percent) > 100 OR tax_percent < -10 OR tax_percent > 100""",
-    "balancesheet": "least(equity_capital, borrowings, total_liabilities, fixed_assets, cwip, investments, total_assets) < 0",
+    "balancesheet": """least(equity_capital, borrowings, total_liabilities) < 0
+        OR least(fixed_assets, cwip, investments, total_assets) < 0""",
     "cashflow": "false",
     "stock_prices": """least(open_price, high_price, low_price, close_price, adjusted_close) <= 0 OR volume < 0
         OR high_price < greatest(low_price, open_price, close_price) OR low_price > least(open_price, close_price)""",
@@ -38,7 +44,8 @@ BROKEN_RULE = {
     "financial_ratios": """ifnull(year, 0) NOT BETWEEN 2000 AND 2100
         OR least(pe_ratio, pb_ratio, price_to_sales) <= 0 OR least(dividend_yield, book_value_per_share) < 0""",
     "filings": """title IS NULL OR url IS NULL OR year NOT BETWEEN 2000 AND 2100 OR file_size_kb < 0
-        OR ifnull(doc_type, '') NOT IN ('ANNUAL_REPORT', 'CONCALL', 'INVESTOR_PRES', 'BSE_FILING', 'NSE_FILING', 'OTHER')""",
+        OR ifnull(doc_type, '')
+            NOT IN ('ANNUAL_REPORT', 'CONCALL', 'INVESTOR_PRES', 'BSE_FILING', 'NSE_FILING', 'OTHER')""",
     "prosandcons": "ifnull(type, '') NOT IN ('PRO', 'CON') OR description IS NULL OR year NOT BETWEEN 2000 AND 2100",
 }
 
@@ -49,7 +56,8 @@ def _measures(table: str) -> str:
 
 def _step(rows: str, verdict: str, condition: str) -> str:
     """Give ``verdict`` to the rows, called r, that are still to be inserted and meet ``condition``."""
-    return f"SELECT * REPLACE (if(outcome = 'inserted' AND ({condition}), '{verdict}', outcome) AS outcome) FROM ({rows}) r"
+    outcome = f"if(outcome = 'inserted' AND ({condition}), '{verdict}', outcome)"
+    return f"SELECT * REPLACE ({outcome} AS outcome) FROM ({rows}) r"
 
 
 def _steps(rows: str, *steps: tuple[str, str]) -> str:
@@ -98,7 +106,10 @@ def _companies(sectors: str = "sectors") -> str:
         listing_date=date(field("listing_date", "Listing Date")),
     )
     ids = f"SELECT sector_name, min(sector_id) AS sector_id FROM {sectors} GROUP BY ALL"
-    taken = (f"{code} IS NOT NULL AND {_repeats(code)} OR {_stored('companies', code)}" for code in ("isin", "bse_code", "nse_code"))
+    taken = (
+        f"{code} IS NOT NULL AND {_repeats(code)} OR {_stored('companies', code)}"
+        for code in ("isin", "bse_code", "nse_code")
+    )
     judged = _steps(
         f"SELECT * FROM ({rows}) LEFT JOIN ({ids}) USING (sector_name)",
         ("failed", "ticker IS NULL OR company_name IS NULL"),
@@ -106,13 +117,15 @@ def _companies(sectors: str = "sectors") -> str:
         ("failed", f"sector_id IS NULL OR market_cap < 0 OR {_stored('companies', 'ticker')}"),
         ("failed", " OR ".join(taken)),
     )
-    new_id = "(SELECT ifnull(max(company_id), 0) FROM companies) + row_number() OVER (PARTITION BY outcome ORDER BY row_id)"
-    return f"SELECT *, {new_id} AS company_id FROM ({judged})"
+    place = "row_number() OVER (PARTITION BY outcome ORDER BY row_id)"
+    return f"SELECT *, (SELECT ifnull(max(company_id), 0) FROM companies) + {place} AS company_id FROM ({judged})"
 
 
 def _statement(table: str, companies: str = "companies") -> str:
     amounts = ", ".join(
-        f"first(amount ORDER BY column_no, row_id) FILTER (measure = '{name}') AS {name}" for name in TABLES[table].measures
+        f"first(amount ORDER BY column_no, row_id) FILTER (measure = '{name}') AS {name}" for name in TABLES[
+            table
+        ].measures
     )
     records = f"""SELECT source_file, ticker, year, min(row_id) AS row_id, {amounts}
         FROM ({STATEMENT_CELLS}) WHERE table_name = '{table}' GROUP BY source_file, ticker, year"""
@@ -183,7 +196,9 @@ _DROPPED = """count(*) FILTER (outcome NOT IN ('inserted', 'duplicate')) AS rows
     count(*) FILTER (outcome = 'duplicate') AS rows_duplicate"""
 _VIOLATES = "bool_or(outcome IN ('broken_rule', 'already_stored'))"
 
-_FILES_ALONE = _step(_prices(key="source_file, company_id, price_date"), "failed", f"{_VIOLATES} OVER (PARTITION BY source_file)")
+_FILES_ALONE = _step(
+    _prices(key="source_file, company_id, price_date"), "failed", f"{_VIOLATES} OVER (PARTITION BY source_file)"
+)
 
 ALL_OR_NOTHING_AUDIT = f"""
 SELECT source_file, {_ATTEMPTED}, {_DROPPED},
@@ -201,14 +216,16 @@ _JUDGED = {
 
 def _grown(table: str) -> str:
     spec = TABLES[table]
-    new_id = f"(SELECT ifnull(max(id), 0) FROM {table}) + row_number() OVER ()" if spec.id_column == "id" else spec.id_column
+    fresh_id = f"(SELECT ifnull(max(id), 0) FROM {table}) + row_number() OVER ()"
+    new_id = fresh_id if spec.id_column == "id" else spec.id_column
     columns = f"{new_id} AS {spec.id_column}, {', '.join(column.name for column in spec.fields)}"
     return f"FROM {table} UNION ALL BY NAME {_inserted(columns, f'FROM judged_{table}')}"
 
 
 # Defines judged_<table>, the verdicts of a full load, and grown_<table>, the tables after it.
 WITH_FULL_LOAD = "WITH " + ",\n".join(
-    f"judged_{table} AS MATERIALIZED ({judged}), grown_{table} AS ({_grown(table)})" for table, judged in _JUDGED.items()
+    f"judged_{table} AS MATERIALIZED ({judged}), grown_{table} AS ({_grown(table)})"
+    for table, judged in _JUDGED.items()
 )
 
 _OUTCOMES = union_all(f"SELECT '{table}' AS table_name, source_file, outcome FROM judged_{table}" for table in _JUDGED)
@@ -222,7 +239,8 @@ files AS (
             'no_years', NULL) AS outcome
     FROM sheet_rows WHERE table_name IN {tuple(TABLES)})
 SELECT table_name, source_file, {_ATTEMPTED}, 0::BIGINT AS rows_updated, {_DROPPED},
-    CASE WHEN bool_or(outcome = 'no_years') THEN 'FAILED' WHEN rows_failed > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status,
+    CASE WHEN bool_or(outcome = 'no_years') THEN 'FAILED'
+        WHEN rows_failed > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status,
     if(status = 'FAILED', 'No year columns', '') AS error_message
 FROM ({_OUTCOMES} UNION ALL FROM files) GROUP BY table_name, source_file"""
 
@@ -236,8 +254,8 @@ FROM ({FULL_LOAD_AUDIT}) GROUP BY ROLLUP (table_name)"""
 _SIZES = union_all(f"SELECT '{table}' AS table_name, count(*) AS rows_before FROM {table}" for table in TABLES)
 
 RESTART_RECONCILIATION = f"""
-SELECT table_name, rows_before, rows_before + ifnull(rows_inserted, 0) AS rows_after, ifnull(rows_inserted, 0) AS new_ids,
-    ifnull(files, 0) AS audit_rows, ifnull(rows_inserted, 0) AS audited_inserts
+SELECT table_name, rows_before, rows_before + ifnull(rows_inserted, 0) AS rows_after,
+    ifnull(rows_inserted, 0) AS new_ids, ifnull(files, 0) AS audit_rows, ifnull(rows_inserted, 0) AS audited_inserts
 FROM ({_SIZES}) LEFT JOIN ({AUDIT_SUMMARY}) USING (table_name)"""
 
 UNKNOWN_TICKERS = f"""
@@ -263,9 +281,11 @@ ignored AS (
     SELECT table_name, header, count(DISTINCT source_file) AS files, count(DISTINCT row_id) AS sheet_rows
     FROM (SELECT *, unnest(headers) AS header FROM sheet_rows) ANTI JOIN known USING (table_name, header)
     WHERE header IS NOT NULL AND NOT (
-        table_name IN {_STATEMENTS} AND (header = 'Metric' OR header ILIKE '%ticker%' OR {fiscal_year("header")} IS NOT NULL))
+        table_name IN {_STATEMENTS}
+        AND (header = 'Metric' OR header ILIKE '%ticker%' OR {fiscal_year("header")} IS NOT NULL))
     GROUP BY ALL)
 SELECT *, (
     SELECT min(field) FROM known k WHERE k.table_name = i.table_name
-    AND regexp_replace(lower(k.header), '[^a-z]', '', 'g') = regexp_replace(lower(i.header), '[^a-z]', '', 'g')) AS resembles
+    AND regexp_replace(lower(k.header), '[^a-z]', '', 'g') = regexp_replace(lower(i.header), '[^a-z]', '', 'g')
+) AS resembles
 FROM ignored i"""

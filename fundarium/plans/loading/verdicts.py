@@ -43,7 +43,9 @@ def _set_aside(rows: DataFrame, *reasons: Column) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", *reasons))
 
 
-def _with_claims(rows: DataFrame, stored: DataFrame, keys: dict[str, list[str]], scope: Sequence[str], earlier: DataFrame | None) -> DataFrame:
+def _with_claims(
+    rows: DataFrame, stored: DataFrame, keys: dict[str, list[str]], scope: Sequence[str], earlier: DataFrame | None
+) -> DataFrame:
     """For each contested key, add ``_first_<key>``, the first row in the running that has it, and ``_stored_<key>``.
 
     Claims are aggregated and joined back, so a key with very many rows never lands in one task.

@@ -1,14 +1,14 @@
 """Removing and renumbering companies and sectors. All ten tables change in one commit, or none does."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundarium.operators.cascade import delete_companies, delete_sectors, rekey
 from fundarium.operators.joins import union_all
 from fundarium.operators.numbering import weight_before
-from fundarium.operators.totals import for_each_of
+from fundarium.operators.totals import counts_before_and_after, for_each_of
 from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, TABLES, TableSpec
 from fundarium.session import side_by_side
 from fundarium.sources.scratch import Scratch
@@ -40,7 +40,10 @@ def remove(warehouse: Warehouse, company_ids: DataFrame, sector_ids: DataFrame)
 
 
 def renumber(warehouse: Warehouse, sector_ids: DataFrame, company_ids: DataFrame) -> None:
-    """Change sector and company ids everywhere, given one pair of ``old_id`` and ``new_id`` for each."""
+    """Change sector and company ids everywhere, given one pair of ``old_id`` and ``new_id`` for each.
+
+    Besides the declared columns, the written files flag the rows whose ids were replaced.
+    """
     warehouse.commit(*_stage_all(warehouse, rekey(warehouse, sector_ids, company_ids)))
 
 
@@ -58,36 +61,31 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with Scratch(spark) as scratch:
         remove(warehouse, scratch.keep(dormant_companies(before["profitandloss"], silent_years)), before[SECTORS.name])
 
-    def keys(name: str, rows: DataFrame, is_left: bool) -> DataFrame:
-        owner = SECTORS if name == SECTORS.name else COMPANIES
-        return rows.selectExpr(f"'{name}' AS table_name", f"{owner.id_column} AS owner", f"{is_left} AS is_left")
-
-    both = union_all(frame for name in TABLES for frame in (keys(name, before[name], False), keys(name, warehouse[name], True)))
-    per_owner = both.groupBy("table_name", "owner").agg(F.expr("count_if(NOT is_left) AS had"), F.expr("count_if(is_left) AS has"))
+    owners = {**dict.fromkeys(TABLES, COMPANIES.id_column), SECTORS.name: SECTORS.id_column}
+    per_owner = counts_before_and_after(before, warehouse, owners)
     counts = per_owner.groupBy("table_name").agg(
         F.expr("sum(had) AS rows_before"),
         F.expr("sum(had - has) AS rows_removed"),
         F.expr("sum(has) AS rows_after"),
-        F.expr("count_if(has > 0 AND owner IS NOT NULL) AS keys_after"),
+        F.expr("count_if(has > 0 AND key IS NOT NULL) AS keys_after"),
     )
     return for_each_of(TABLES, counts)
 
 
-def _ids_in_order(rows: DataFrame, id_column: str, order: Sequence[Column], scratch: Scratch) -> DataFrame:
-    counted = weight_before(rows, [*order, id_column], F.lit(1), "earlier", scratch)
-    return scratch.keep(counted.selectExpr(f"{id_column} AS old_id", "earlier + 1 AS new_id"))
+def _ids_by_name(warehouse: Warehouse, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    """Pairs of ``old_id`` and ``new_id`` that number a parent table from 1 in the order of its natural key."""
+    rows = warehouse[spec.name].select(spec.id_column, *spec.natural_key).distinct()
+    order = [*map(F.asc_nulls_last, spec.natural_key), spec.id_column]
+    counted = weight_before(rows, order, F.lit(1), "earlier", scratch)
+    return scratch.keep(counted.selectExpr(f"{spec.id_column} AS old_id", "earlier + 1 AS new_id"))
 
 
 def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number sectors by name and companies by ticker from 1, and return every row's reference afterwards."""
     warehouse = working_copy(spark, data_dir, out_dir)
     with Scratch(spark) as scratch:
-
-        def new_ids(spec: TableSpec) -> DataFrame:
-            rows = warehouse[spec.name].select(spec.id_column, *spec.natural_key).distinct()
-            return _ids_in_order(rows, spec.id_column, list(map(F.asc_nulls_last, spec.natural_key)), scratch)
-
-        renumber(warehouse, *side_by_side(spark, new_ids, (SECTORS, COMPANIES)))
+        new_ids = side_by_side(spark, lambda spec: _ids_by_name(warehouse, spec, scratch), (SECTORS, COMPANIES))
+        renumber(warehouse, *new_ids)
 
     def references(spec: TableSpec) -> DataFrame:
         reference = spec.parent.id_column

@@ -50,11 +50,14 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
         new_rows = assign_ids(changes.join(stored_keys, key, "left_anti"), stored, "id", ["row_id", *key])
         standing = standing_rows(stored, period, *spec.measures, *STAMPS)
         kept = apply_updates(standing, changes.drop("row_id"), key, run_time, **how)
-        written = _replace(warehouse, spec, union_all([kept, stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))]))
+        inserted = stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))
+        written = _replace(warehouse, spec, union_all([kept, inserted]))
     return written.select(*key, *spec.measures, "outcome", "updated_at")
 
 
-def merge_price_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE) -> DataFrame:
+def merge_price_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
+) -> DataFrame:
     """Upsert delivered prices. The last valid row for a company and day replaces all six measures."""
     warehouse = working_copy(spark, data_dir, out_dir)
     delivered = candidates_for(STOCK_PRICES, _delivered(spark, data_dir, STOCK_PRICES), warehouse[COMPANIES.name])
@@ -63,16 +66,21 @@ def merge_price_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     return upsert(warehouse, STOCK_PRICES, changes, run_time, nulls_overwrite=True)
 
 
-def merge_restated_profit_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE) -> DataFrame:
+def merge_restated_profit_loss(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
+) -> DataFrame:
     """Upsert delivered income statements figure by figure. The last delivered value of a measure counts."""
     warehouse, spec = working_copy(spark, data_dir, out_dir), PROFIT_AND_LOSS
-    cells = statement_cells(_delivered(spark, data_dir, spec), [spec]).where("amount IS NOT NULL")
-    latest_first = F.struct(F.bitwise_not("row_id"), F.bitwise_not("column_no"))
-    restated = resolve_id(pivot_measures(cells, spec, ["ticker", "year"], latest_first), warehouse[COMPANIES.name], "ticker", "company_id")
+    cells = statement_cells(_delivered(spark, data_dir, spec), [spec])
+    latest_value_first = F.when(F.isnotnull("amount"), F.struct(F.bitwise_not("row_id"), F.bitwise_not("column_no")))
+    records = pivot_measures(cells, spec, ["ticker", "year"], latest_value_first).dropna("all", subset=spec.measures)
+    restated = resolve_id(records, warehouse[COMPANIES.name], "ticker", "company_id")
     return upsert(warehouse, spec, restated.where("company_id IS NOT NULL"), run_time, only_if_different=True)
 
 
-def update_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE) -> DataFrame:
+def update_companies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
+) -> DataFrame:
     """Apply each ticker's last delivered name, market value and website to its stored company.
 
     Missing values and a negative market value change nothing, and unknown tickers are ignored.

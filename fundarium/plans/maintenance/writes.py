@@ -11,7 +11,9 @@ from fundarium.sources.scratch import new_folder
 from fundarium.sources.warehouse import Source, Warehouse, open_tables
 
 
-def rehearse_table_writes(spark: SparkSession, source: Source, out_dir: str | None = None, cut: date = date(2024, 1, 1)) -> DataFrame:
+def rehearse_table_writes(
+    spark: SparkSession, source: Source, out_dir: str | None = None, cut: date = date(2024, 1, 1)
+) -> DataFrame:
     """Rebuild the price table in four writes, and describe it as read back after each.
 
     They append the days before ``cut``, append the rest, replace the table with nothing, which must

@@ -90,13 +90,17 @@ def _with_expectations(years: DataFrame) -> DataFrame:
     years = years.withColumns({name: F.expr(formula) for name, formula in _HELPER_FIGURES.items()})
     years = years.withColumn("nearby", F.collect_list(F.struct(*_STEADY, "size")).over(surrounding))
     expected = {**{figure: nearby_median(figure) for figure in (*_STEADY, "size")}, **_DERIVED}
-    return years.selectExpr(*_IDENTITY, *_FIGURES, *(f"{value} AS expected_{figure}" for figure, value in expected.items()))
+    return years.selectExpr(
+        *_IDENTITY, *_FIGURES, *(f"{value} AS expected_{figure}" for figure, value in expected.items())
+    )
 
 
 def _surprises(years: DataFrame) -> DataFrame:
     """One row per company year and figure, with the log-like distance between reported and expected value."""
     triples = ", ".join(f"'{figure}', {figure}, expected_{figure}" for figure in _FIGURES)
-    figures = years.selectExpr(*_IDENTITY, "expected_size", f"stack({len(_FIGURES)}, {triples}) AS (figure, reported, expected)")
+    figures = years.selectExpr(
+        *_IDENTITY, "expected_size", f"stack({len(_FIGURES)}, {triples}) AS (figure, reported, expected)"
+    )
     # A number of shares is not money, so the company's size says nothing about what is material for it.
     material = F.when(F.col("figure") != "implied_shares", F.col("expected_size") * _IMMATERIAL_SHARE)
     unit = F.greatest(material, F.lit(0.01))

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def classify(training: DataFrame, unseen: DataFrame, estimator: Estimator, label: str, labels: Sequence[str], fallback: str) -> DataFrame:
+def classify(
+    training: DataFrame, unseen: DataFrame, estimator: Estimator, label: str, labels: Sequence[str], fallback: str
+) -> DataFrame:
     """Add ``predicted`` to the ``unseen`` rows: one of ``labels``, learned from the column ``features``.
 
     Without training rows the answer is ``fallback``, and with only one label among them it is that label.
     """
-    examples = training.where(F.col(label).isin(*labels)).select(label, "features").persist()
-    try:
-        seen = sorted(row[label] for row in examples.select(label).distinct().collect())
-        if len(seen) < 2:
-            return unseen.withColumn("predicted", F.lit(seen[0] if seen else fallback))
-        model = estimator.fit(examples.withColumn("label", F.array_position(F.lit(seen), F.col(label)) - 1))
-    finally:
-        examples.unpersist()
+    examples = training.where(F.col(label).isin(*labels))
+    seen = sorted(row[label] for row in examples.select(label).distinct().collect())
+    if len(seen) < 2:
+        return unseen.withColumn("predicted", F.lit(seen[0] if seen else fallback))
+    model = estimator.fit(examples.withColumn("label", F.array_position(F.lit(seen), F.col(label)) - 1))
     return model.transform(unseen).withColumn("predicted", F.get(F.lit(seen), F.col("prediction").cast("int")))

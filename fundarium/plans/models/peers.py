@@ -12,7 +12,12 @@ from fundarium.schema import COMPANY_YEAR
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, open_tables
 
-SCORES = {"roe": "roe_score", "debt_to_equity": "debt_score", "current_ratio": "liquidity_score", "asset_turnover": "turnover_score"}
+SCORES = {
+    "roe": "roe_score",
+    "debt_to_equity": "debt_score",
+    "current_ratio": "liquidity_score",
+    "asset_turnover": "turnover_score",
+}
 _GRID_STEPS = 10
 _SEED = 7
 
@@ -47,7 +52,10 @@ def _centres(scores: DataFrame, groups: int) -> list[list[float]]:
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = (" + ".join(f"pow({score} - {x!r}D, 2)" for score, x in zip(SCORES.values(), centre, strict=True)) for centre in centres)
+    distances = (
+        " + ".join(f"pow({score} - {x!r}D, 2)" for score, x in zip(SCORES.values(), centre, strict=True))
+        for centre in centres
+    )
     to_each = F.expr(f"array({', '.join(distances) or 0})")
     return (F.array_position(to_each, F.array_min(to_each)) - 1).cast("int")
 

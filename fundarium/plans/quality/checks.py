@@ -22,7 +22,9 @@ def _grouped_by_key(tables: Tables, keys: Mapping[str, Iterable[str]]) -> dict[t
 
 
 def _table_sizes(tables: Tables, limits: Thresholds) -> DataFrame:
-    return union_all(table_rules.table_size(tables[table], table, minimum) for table, minimum in limits.min_rows.items())
+    return union_all(
+        table_rules.table_size(tables[table], table, minimum) for table, minimum in limits.min_rows.items()
+    )
 
 
 def _failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Iterator[DataFrame]:
@@ -34,7 +36,10 @@ def _failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Ite
         for (id_column,), frames in _grouped_by_key(tables, ids).items():
             yield table_rules.repeated_ids(frames, id_column)
     if "DQ-02" in rules:
-        yield table_rules.repeated_years({table: tables[table] for table in suite.ANNUAL_TABLES})
+        # The tables that DQ-15 checks on the same key form a group of their own, whose shuffle Spark then reuses.
+        for shared in (True, False):
+            names = [table for table in suite.ANNUAL_TABLES if (table in suite.NATURAL_KEYS) == shared]
+            yield table_rules.repeated_years({table: tables[table] for table in names})
     if "DQ-03" in rules:
         references = {spec.name: (spec.parent.id_column, spec.parent.name) for spec in suite.REFERRING_TABLES}
         for (reference, parent), frames in _grouped_by_key(tables, references).items():
@@ -51,7 +56,9 @@ def _failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Ite
         yield _table_sizes(tables, limits).where("failed")
 
 
-def find_failures(spark: SparkSession, source: Source, rules: Collection[str] = tuple(RULES), limits: Thresholds = STANDARD) -> DataFrame:
+def find_failures(
+    spark: SparkSession, source: Source, rules: Collection[str] = tuple(RULES), limits: Thresholds = STANDARD
+) -> DataFrame:
     """One row per failure of the given ``rules``. Failures are neither merged nor capped."""
     if unknown := set(rules) - set(RULES):
         raise ValueError(f"No such rules: {', '.join(sorted(unknown))}")

@@ -54,27 +54,38 @@ def _complete_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame
     tables = open_tables(spark, source)
     read = tables.read if isinstance(tables, Warehouse) else tables.__getitem__
     found = dict(zip(TABLES, side_by_side(spark, read, TABLES), strict=True))
-    absent = [f"{name}.{column}" for name, rows in found.items() for column in TABLES[name].types if column not in rows.columns]
+    absent = [
+        f"{name}.{column}"
+        for name, rows in found.items()
+        for column in TABLES[name].types
+        if column not in rows.columns
+    ]
     if absent:
         raise ValueError(f"Cannot validate without the columns {', '.join(absent)}")
     return found
 
 
-def validate(spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD) -> FailureReport:
+def validate(
+    spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD
+) -> FailureReport:
     """Run all sixteen rules and overwrite the report with their failures. A missing table or column is an error."""
     report = FailureReport(spark, report_dir)
     report.write(find_failures(spark, _complete_tables(spark, source), limits=limits))
     return report
 
 
-def validate_all(spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD) -> DataFrame:
+def validate_all(
+    spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD
+) -> DataFrame:
     """Validate, write the summary next to the report, and return every failure as written."""
     report = validate(spark, source, report_dir, limits)
     report.store.write(SUMMARY, report.summary(), replace=True)
     return report.read().select(*FAILURE_COLUMNS)
 
 
-def report_validation(spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD) -> DataFrame:
+def report_validation(
+    spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD
+) -> DataFrame:
     """Validate, and return the summary of the report as read back."""
     return validate(spark, source, report_dir, limits).summary()
 

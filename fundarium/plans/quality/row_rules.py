@@ -77,12 +77,16 @@ def _dividend(limits: Thresholds) -> RowCheck:
 
 def _url(limits: Thresholds) -> RowCheck:
     quoted = F.substring("url", 1, _REPORTED_URL_LENGTH)
-    return RowCheck(~F.col("url").rlike(_WELL_FORMED_URL), WARNING, "url", "valid http/https URL", quoted, identifier("id"))
+    return RowCheck(
+        ~F.col("url").rlike(_WELL_FORMED_URL), WARNING, "url", "valid http/https URL", quoted, identifier("id")
+    )
 
 
 def _eps_sign(limits: Thresholds) -> RowCheck:
     fails = F.expr("net_profit > 0 AND eps < 0 OR net_profit < 0 AND eps > 0")
-    return RowCheck(fails, WARNING, "eps", "same sign as net_profit", _text("net_profit={}, eps={}", "net_profit", "eps"))
+    return RowCheck(
+        fails, WARNING, "eps", "same sign as net_profit", _text("net_profit={}, eps={}", "net_profit", "eps")
+    )
 
 
 def prices_contradict() -> Column:

@@ -25,7 +25,9 @@ def _rule(number: int, severity: str, table: str, column: str, row: str, expecte
 
 
 def _repeats(number: int, table: str, key: str, column: str, row: str, expected: str) -> str:
-    return _rule(number, "CRITICAL", table, column, row, expected, "'count=' || count(*)", f"GROUP BY {key} HAVING count(*) > 1")
+    return _rule(
+        number, "CRITICAL", table, column, row, expected, "'count=' || count(*)", f"GROUP BY {key} HAVING count(*) > 1"
+    )
 
 
 def _annual(number: int, severity: str, table: str, column: str, expected: str, actual: str, fails: str) -> str:
@@ -48,8 +50,12 @@ def _size(table: str, minimum: int) -> str:
     return f"SELECT *, (SELECT count(*) < {minimum} FROM {table}) AS failed FROM ({size})"
 
 
-_IDS = {"companies": "company_id"} | dict.fromkeys((*_STATEMENTS, "stock_prices", "financial_ratios", "filings", "prosandcons"), "id")
-REPEATED_PRIMARY_KEYS = union_all(_repeats(1, table, key, key, f"{key}::VARCHAR", "'unique'") for table, key in _IDS.items())
+_IDS = {"companies": "company_id"} | dict.fromkeys(
+    (*_STATEMENTS, "stock_prices", "financial_ratios", "filings", "prosandcons"), "id"
+)
+REPEATED_PRIMARY_KEYS = union_all(
+    _repeats(1, table, key, key, f"{key}::VARCHAR", "'unique'") for table, key in _IDS.items()
+)
 
 REPEATED_COMPANY_YEARS = union_all(
     _repeats(2, table, "company_id, year", "(company_id, year)", _pairs("company_id", "year"), "'unique pair'")
@@ -57,7 +63,10 @@ REPEATED_COMPANY_YEARS = union_all(
 )
 
 ORPHAN_ROWS = union_all(
-    [_orphans("companies", "sector_id", "sectors"), *(_orphans(spec.name, "company_id", "companies") for spec in CHILD_TABLES)]
+    [
+        _orphans("companies", "sector_id", "sectors"),
+        *(_orphans(spec.name, "company_id", "companies") for spec in CHILD_TABLES),
+    ]
 )
 
 _GAP = "abs(total_assets - total_liabilities) / abs(total_assets)"
@@ -96,7 +105,9 @@ UNRECONCILED_CASH_FLOWS = _annual(
 )
 
 IMPLAUSIBLE_TAX_RATES = _annual(
-    8, "WARNING", "profitandloss", "tax_percent", "'between -10 and 100'", _printed("tax_percent"), "tax_percent NOT BETWEEN -10 AND 100"
+    8, "WARNING", "profitandloss", "tax_percent", "'between -10 and 100'", _printed(
+        "tax_percent"
+    ), "tax_percent NOT BETWEEN -10 AND 100"
 )
 
 NEGATIVE_DIVIDENDS = _annual(
@@ -104,7 +115,9 @@ NEGATIVE_DIVIDENDS = _annual(
 )
 
 _MALFORMED = rf"WHERE NOT regexp_full_match(url, '(?i:https?)://{NOT_SPACE[:-1]}/$.?#].{NOT_SPACE}*')"
-MALFORMED_URLS = _rule(10, "WARNING", "filings", "url", "'id=' || id", "'valid http/https URL'", "left(url, 120)", _MALFORMED)
+MALFORMED_URLS = _rule(
+    10, "WARNING", "filings", "url", "'id=' || id", "'valid http/https URL'", "left(url, 120)", _MALFORMED
+)
 
 CONTRARY_EPS = _annual(
     11,
@@ -198,12 +211,14 @@ LINK_AND_PRICE_FAILURES = union_all([MALFORMED_URLS, CONTRADICTORY_PRICES])
 
 _WITH_COMPANY = union_all(rule.replace("SELECT", "SELECT company_id,", 1) for rule in _ABOUT_ONE_COMPANY)
 COMPANY_SCORECARD = f"""
-SELECT company_id, ticker, {_BY_SEVERITY}, ifnull(string_agg(DISTINCT rule_id, ',' ORDER BY rule_id), '') AS rules_failed
+SELECT company_id, ticker, {_BY_SEVERITY},
+    ifnull(string_agg(DISTINCT rule_id, ',' ORDER BY rule_id), '') AS rules_failed
 FROM (SELECT DISTINCT company_id, ticker FROM companies) LEFT JOIN ({_WITH_COMPANY}) USING (company_id) GROUP BY ALL"""
 
 _FAILURES_AFTER_LOAD = re.sub(rf"FROM ({'|'.join(TABLES)})\b", r"FROM grown_\1", ALL_FAILURES)
 FAILURES_BEFORE_AND_AFTER = f"""
 {WITH_FULL_LOAD}
-SELECT rule_id, table_name, count(*) FILTER (NOT is_after) AS failures_before, count(*) FILTER (is_after) AS failures_after
+SELECT rule_id, table_name,
+    count(*) FILTER (NOT is_after) AS failures_before, count(*) FILTER (is_after) AS failures_after
 FROM (SELECT *, false AS is_after FROM ({ALL_FAILURES}) UNION ALL SELECT *, true FROM ({_FAILURES_AFTER_LOAD}))
 GROUP BY ALL"""

@@ -8,14 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundarium.operators.joins import union_all
+from fundarium.operators.joins import Frames, union_all
 from fundarium.operators.partitioning import repeat_rows
 from fundarium.plans.quality.failures import failure, identifier
 from fundarium.plans.quality.suite import CRITICAL, WARNING
 from fundarium.schema import COMPANY_YEAR
 
-Frames = Mapping[str, DataFrame]
-
 
 def _key_counts(frames: Frames, key: Sequence[str]) -> DataFrame:
     keys = union_all(rows.select(*key, F.lit(table).alias("table_name")) for table, rows in frames.items())
@@ -31,18 +29,24 @@ def _repeats(frames: Frames, key: Sequence[str], **texts: Column | str) -> DataF
 def repeated_ids(frames: Frames, id_column: str) -> DataFrame:
     """DQ-01: one failure per table and id that occurs more than once."""
     value = F.col(id_column).cast("string")
-    return _repeats(frames, [id_column], rule_id="DQ-01", column_name=id_column, row_identifier=value, expected="unique")
+    return _repeats(
+        frames, [id_column], rule_id="DQ-01", column_name=id_column, row_identifier=value, expected="unique"
+    )
 
 
 def repeated_years(frames: Frames) -> DataFrame:
     """DQ-02: one failure per table, company and year with more than one row. Nulls count as equal."""
     names, pair = f"({', '.join(COMPANY_YEAR)})", identifier(*COMPANY_YEAR)
-    return _repeats(frames, COMPANY_YEAR, rule_id="DQ-02", column_name=names, row_identifier=pair, expected="unique pair")
+    return _repeats(
+        frames, COMPANY_YEAR, rule_id="DQ-02", column_name=names, row_identifier=pair, expected="unique pair"
+    )
 
 
 def repeated_records(frames: Frames, key: Sequence[str]) -> DataFrame:
     """DQ-15: one failure per table and natural key with more than one row. Nulls count as equal."""
-    return _repeats(frames, key, rule_id="DQ-15", column_name=", ".join(key), row_identifier=identifier(*key), expected="unique")
+    return _repeats(
+        frames, key, rule_id="DQ-15", column_name=", ".join(key), row_identifier=identifier(*key), expected="unique"
+    )
 
 
 def orphans(frames: Frames, reference: str, parent_table: str, parents: DataFrame) -> DataFrame:

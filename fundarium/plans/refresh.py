@@ -28,7 +28,13 @@ class Refreshed(NamedTuple):
     headlines: DataFrame
 
 
-def refresh(load: Load, source: DeliverySource, results_dir: str, tables: Collection[str] = tuple(TABLES), limits: Thresholds = STANDARD) -> Refreshed:
+def refresh(
+    load: Load,
+    source: DeliverySource,
+    results_dir: str,
+    tables: Collection[str] = tuple(TABLES),
+    limits: Thresholds = STANDARD,
+) -> Refreshed:
     """Run a load, then validate the written tables and publish the screens from them.
 
     The failure report and the summaries of audit and report go next to the load's audit. Failures

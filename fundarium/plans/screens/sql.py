@@ -72,7 +72,8 @@ WHERE dividend_payout > 0 ORDER BY div_yield_pct DESC NULLS LAST, div_payout_pct
 
 
 def _headlines(screen: str, query: str, headline: str, company_id: str = "company_id") -> str:
-    return f"SELECT '{screen}' AS screen, {company_id} AS company_id, sector_name, {headline} AS headline FROM ({query})"
+    return f"""SELECT '{screen}' AS screen, {company_id} AS company_id, sector_name, {headline} AS headline
+        FROM ({query})"""
 
 
 PUBLISHED_HEADLINES = union_all(

@@ -61,7 +61,9 @@ def sector_profit(spark: SparkSession, source: Source) -> DataFrame:
     return sectors.orderBy(F.desc("total_net_profit_cr"), "sector_name")
 
 
-def revenue_growth(spark: SparkSession, source: Source, k: int = 10, min_years: int = 3, periods: str = "reported") -> DataFrame:
+def revenue_growth(
+    spark: SparkSession, source: Source, k: int = 10, min_years: int = 3, periods: str = "reported"
+) -> DataFrame:
     """The ``k`` companies with the highest compound sales growth over all their years with sales."""
     tables = open_tables(spark, source)
     spans = of_listed_companies(growth_spans(tables["profitandloss"], "sales", min_years), tables)

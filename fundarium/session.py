@@ -19,9 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No row is too late for a stream, so its state grows with the history and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A full load compiles several hundred classes, many of them for more than one table.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column costs more than running a small load.
@@ -59,7 +56,7 @@ class Background:
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for all items at once, so that small tables do not leave the cluster idle. Results keep their order."""
+    """Run ``job`` for all items at once, so that small tables leave no cores idle. Results keep their order."""
     with Background(spark) as background:
         started = [background.start(job, item) for item in items]
     return [finished.result() for finished in started]

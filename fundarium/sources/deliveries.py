@@ -77,7 +77,9 @@ def source_files_in(spark: SparkSession, source: Source, sheet: int | str = 0, h
     return open_deliveries
 
 
-def files_at(spark: SparkSession, paths: Mapping[str, str], sheet: int | str = 0, header_row: int = 1) -> DeliverySource:
+def files_at(
+    spark: SparkSession, paths: Mapping[str, str], sheet: int | str = 0, header_row: int = 1
+) -> DeliverySource:
     """The deliveries in CSV files and workbooks, given a file, folder or glob pattern for each table name."""
 
     def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
@@ -110,7 +112,9 @@ def _with_columns(source: DeliverySource, columns: dict[str, Column]) -> Deliver
     return open_deliveries
 
 
-def _decode(files: DataFrame, tables: Sequence[str], scratch: Scratch, sheet: int | str, header_row: int) -> dict[str, Delivery]:
+def _decode(
+    files: DataFrame, tables: Sequence[str], scratch: Scratch, sheet: int | str, header_row: int
+) -> dict[str, Delivery]:
     """Sheet rows in order of ``file_id`` and row, without the blank ones.
 
     Files are decoded once. Their rows are then dealt out evenly, so that one very large file does

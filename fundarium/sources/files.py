@@ -58,7 +58,9 @@ def csv_rows(files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> Data
     )
 
 
-def workbook_rows(files: DataFrame, sheet: int | str = 0, header_row: int = 1, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+def workbook_rows(
+    files: DataFrame, sheet: int | str = 0, header_row: int = 1, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """The rows below ``header_row`` in one ``sheet`` of each workbook, given by name or by place from 0."""
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_ROW_COLUMNS)])
     rows = files.mapInArrow(partial(xlsx.decode_workbooks, sheet=sheet, header_row=header_row), schema)

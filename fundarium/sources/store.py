@@ -35,6 +35,9 @@ _CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# A restart asks only about recent commits, so a long-running stream need not carry all its labels along.
+_REMEMBERED_LABELS = 1000
+
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -114,6 +117,7 @@ class Store:
                 state["tables"][batch.table] = [*kept, *batch.folders]
             if label:
                 state["labels"][label] = {batch.table: batch.folders for batch in batches}
+                state["labels"] = dict(list(state["labels"].items())[-_REMEMBERED_LABELS:])
             self._files.create_text(self._commit_file(version + 1), json.dumps(state, indent=1))
 
     def has_committed(self, label: str) -> bool:

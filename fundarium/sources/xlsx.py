@@ -23,7 +23,12 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
-_ROW_TYPES = {"row_no": pa.int32(), "headers": pa.list_(pa.string()), "cells": pa.list_(pa.string()), "error": pa.string()}
+_ROW_TYPES = {
+    "row_no": pa.int32(),
+    "headers": pa.list_(pa.string()),
+    "cells": pa.list_(pa.string()),
+    "error": pa.string(),
+}
 _ROWS_PER_BATCH = 10_000
 
 
@@ -42,7 +47,8 @@ def _stream(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]
 
 def _text(string: Element) -> str:
     """The text of a plain or rich string, without its phonetic hints."""
-    return "".join((part.text or "") if _name(part) == "t" else _text(part) for part in string if _name(part) in ("t", "r"))
+    pieces = [part for part in string if _name(part) in ("t", "r")]
+    return "".join(_text(piece) if _name(piece) == "r" else piece.text or "" for piece in pieces)
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -87,7 +93,7 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> dict[int, list[str | Non
     if not links:
         raise LookupError(f"no sheet {sheet!r}")
 
-    shared = [_text(item) for item in _stream(archive, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
+    shared = list(map(_text, _stream(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
     date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"]))) if "styles" in parts else set()
     counts_from_1904 = any(options.get("date1904") in ("1", "true") for options in workbook.iterfind("{*}workbookPr"))
 

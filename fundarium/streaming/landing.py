@@ -16,12 +16,36 @@ def arrivals(spark: SparkSession, landing_dir: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing_dir)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream starts with unless the session says otherwise.
+
+    No row is too late for these streams, so state grows with the history and is kept on disk. Its
+    partitions are never merged at run time, so there is one per core.
+    """
+    state_store = "spark.sql.streaming.stateStore"
+    return {
+        f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Start a stream where its checkpoint left off, process all that has arrived, and stop."""
-    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+    unset = {name: value for name, value in _state_settings(spark).items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+    query.awaitTermination()
 
 
-def replay(rows: DataFrame, order: str, stream: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame, order: str, stream: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3
+) -> None:
     """Backfill a ``stream`` from stored rows, in ``deliveries`` of about equal size that follow ``order``.
 
     The stream is stopped after each delivery and restarted from its checkpoint for the next, just as
@@ -43,4 +67,4 @@ def replay(rows: DataFrame, order: str, stream: Callable[[DataFrame], DataStream
     side_by_side(spark, prepare, numbers)
     for number in numbers:
         files.put_in_place(f"{landing}/_{number}", f"{landing}/{number}")
-        catch_up(stream(arrivals(spark, landing, rows.schema)), f"{folder}/checkpoint")
+        catch_up(spark, stream(arrivals(spark, landing, rows.schema)), f"{folder}/checkpoint")

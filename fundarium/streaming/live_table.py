@@ -12,7 +12,9 @@ from fundarium.sources.store import Batch, Store
 MAX_PIECES = 16
 
 
-def once_per_batch(store: Store, stream: str, stage: Callable[[DataFrame, int], Sequence[Batch]]) -> Callable[[DataFrame, int], None]:
+def once_per_batch(
+    store: Store, stream: str, stage: Callable[[DataFrame, int], Sequence[Batch]]
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits what ``stage`` writes, unless that batch is already in.
 
     Spark hands a batch over again if it stopped before noting the batch as done.
@@ -47,7 +49,8 @@ class LiveTable:
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if not is_fragmented(self.store, self.name):
             return self.store.stage(self.name, rows)
-        return self.store.stage(self.name, self._newest(rows.unionByName(self.store.read(self.name, self._ddl))), replace=True)
+        all_rows = rows.unionByName(self.store.read(self.name, self._ddl))
+        return self.store.stage(self.name, self._newest(all_rows), replace=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_rows(rows, self.key, "batch_id", rows.drop(*self.key, "batch_id").columns)

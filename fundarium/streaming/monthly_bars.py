@@ -55,7 +55,9 @@ def keep_monthly_bars(prices: DataFrame, store: Store) -> DataStreamWriter:
     return monthly_bars(prices).writeStream.outputMode("update").foreachBatch(write)
 
 
-def stream_monthly_bars(spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_monthly_bars(
+    spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay the price history through the stream, and return the bars as finally written."""
     store = Store(spark, out_dir or new_folder(spark, "monthly-bars"))
     prices = open_tables(spark, source)[STOCK_PRICES.name].select(*COMPANY_DATE, *_DAY)

@@ -18,7 +18,9 @@ from fundarium.streaming.landing import replay
 _LEDGER = ledger_of(STOCK_PRICES)
 
 
-def keep_loading_prices(sheet_rows: DataFrame, warehouse: Warehouse, audit: Store, name: str = "price-stream") -> DataStreamWriter:
+def keep_loading_prices(
+    sheet_rows: DataFrame, warehouse: Warehouse, audit: Store, name: str = "price-stream"
+) -> DataStreamWriter:
     """A stream that loads the price rows among ``sheet_rows``, which must arrive in ``row_id`` order.
 
     The ledger in ``audit`` is its memory: a row that was first for its company and day makes every

@@ -32,11 +32,14 @@ def _faults(prices: DataFrame, companies: DataFrame, late_after_days: int) -> Da
         "late_rows": F.datediff(arrival_date, "price_date") > late_after_days,
     }
     ones = (F.when(condition, 1).otherwise(0).alias(name) for name, condition in counted.items())
-    rows = flag_present(prices.select("company_id", arrival_date.alias("arrival_date"), *ones), companies, ["company_id"], "known")
+    rows = prices.select("company_id", arrival_date.alias("arrival_date"), *ones)
+    rows = flag_present(rows, companies, ["company_id"], "known")
     return rows.withColumn("orphan_rows", F.expr("if(company_id IS NULL OR known, 0, 1)")).drop("company_id", "known")
 
 
-def keep_price_quality(prices: DataFrame, companies: DataFrame, store: Store, late_after_days: int = 7) -> DataStreamWriter:
+def keep_price_quality(
+    prices: DataFrame, companies: DataFrame, store: Store, late_after_days: int = 7
+) -> DataStreamWriter:
     """A stream that adds each batch's counts to the table of one row per day of arrival."""
 
     def stage(arrived: DataFrame, batch_id: int) -> list[Batch]:
@@ -49,7 +52,9 @@ def keep_price_quality(prices: DataFrame, companies: DataFrame, store: Store, la
     return prices.writeStream.foreachBatch(once_per_batch(store, DAILY_COUNTS, stage))
 
 
-def stream_price_quality(spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_price_quality(
+    spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay the price history through the stream, and return the daily counts as finally written."""
     store, tables = Store(spark, out_dir or new_folder(spark, "price-quality")), open_tables(spark, source)
     stream = partial(keep_price_quality, companies=tables[COMPANIES.name], store=store)

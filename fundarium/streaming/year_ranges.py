@@ -48,7 +48,9 @@ def keep_year_ranges(prices: DataFrame, store: Store) -> DataStreamWriter:
     return prices.writeStream.foreachBatch(once_per_batch(store, table.name, stage))
 
 
-def stream_year_ranges(spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_year_ranges(
+    spark: SparkSession, source: Source, out_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay the price history through the stream, and return the ranges as finally written."""
     store = Store(spark, out_dir or new_folder(spark, "year-ranges"))
     prices = open_tables(spark, source)[STOCK_PRICES.name].select("id", *COMPANY_DATE, *_PRICES)

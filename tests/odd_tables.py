@@ -18,12 +18,45 @@ from fundarium.schema import (
 COMPANY_IDS = [-7, 0, *range(1, 25), 2**40]
 TICKERS = ["ACME", "B&B", "C-3", "DYN", "EVO", "FOX", "GLO", "HUB", "IVY", "JET"]
 SECTOR_NAMES = ["Mills", "Ports", "mills", "Mills", "Éclairs", "Zinc"]
-MEASURES = [None, 0.0, -0.0, 0.004, -0.004, 1.0, 1.00001, 1.00002, 1.005, 2.675, -10.0, -10.5, 100.0, 100.5, 1e3, 990.0, 1.5e9]
+MEASURES = [
+    None,
+    0.0,
+    -0.0,
+    0.004,
+    -0.004,
+    1.0,
+    1.00001,
+    1.00002,
+    1.005,
+    2.675,
+    -10.0,
+    -10.5,
+    100.0,
+    100.5,
+    1e3,
+    990.0,
+    1.5e9,
+]
 DAYS = [date(year, 3, 1) + timedelta(shift) for year in range(2022, 2026) for shift in (-60, -2, -1, 0, 1, 30, 31, 305)]
 URLS = [
     *(f"https://docs.example/{number}.pdf" for number in range(25)),
-    *("", " http://pad.example ", "https://x", "http://intranet", "HTTP://Ab.Example/A b\nC", "ftp://a.b", "https://a b"),
-    *('say "no", twice\r\nor\rmore\\', "https://Ab.example?Q=A", "https://.example", "é" * 130, "https://a.example\n", "#x"),
+    *(
+        "",
+        " http://pad.example ",
+        "https://x",
+        "http://intranet",
+        "HTTP://Ab.Example/A b\nC",
+        "ftp://a.b",
+        "https://a b",
+    ),
+    *(
+        'say "no", twice\r\nor\rmore\\',
+        "https://Ab.example?Q=A",
+        "https://.example",
+        "é" * 130,
+        "https://a.example\n",
+        "#x",
+    ),
 ]
 
 STORED_VALUES = {
@@ -44,14 +77,57 @@ STORED_VALUES = {
     **dict.fromkeys(("title", "description", "source", "website"), ["Sales rose.", "Debt rose.", "", None]),
 }
 
-BAD_CELLS = [None, "", " ", "\xa0", "N/A", "-", "nan", "inf", "1e999", "12d", "0x1p3", "1_000", "१२३", "1.2.3", "\x1c7\x1f"]
+BAD_CELLS = [
+    None,
+    "",
+    " ",
+    "\xa0",
+    "N/A",
+    "-",
+    "nan",
+    "inf",
+    "1e999",
+    "12d",
+    "0x1p3",
+    "1_000",
+    "१२३",
+    "1.2.3",
+    "\x1c7\x1f",
+]
 NUMBER_CELLS = ["5", "5", "5.0", " 5 ", "+5", "5.", ".5e1", "50E-1", "6.25", "0", "-1", "1,000"]
 MONEY_CELLS = [
     *NUMBER_CELLS,
-    *("₹ 1,23,456.78", "(₹1,500 Cr)", "(-500)", "- 4", "--4", "5K", "7 crore ", "₹(500)", "(500) Cr", "(0)", "23.5 %", "5,M", "5M,"),
+    *(
+        "₹ 1,23,456.78",
+        "(₹1,500 Cr)",
+        "(-500)",
+        "- 4",
+        "--4",
+        "5K",
+        "7 crore ",
+        "₹(500)",
+        "(500) Cr",
+        "(0)",
+        "23.5 %",
+        "5,M",
+        "5M,",
+    ),
 ]
 DELIVERED_CELLS = {
-    "ticker": [*TICKERS[:4], " acme.ns ", "b&b.BO", "New1", "NEW2.nse", "new3", "NEW4", "new5", "new6", "a.ns.bo", ".NS", "x" * 25],
+    "ticker": [
+        *TICKERS[:4],
+        " acme.ns ",
+        "b&b.BO",
+        "New1",
+        "NEW2.nse",
+        "new3",
+        "NEW4",
+        "new5",
+        "new6",
+        "a.ns.bo",
+        ".NS",
+        "x" * 25,
+    ],
     "company_name": ["Q&Z TRADER'S 3D LTD", "ÉNERGIE", "ABC Ltd", "Tab\tWorks", " wide \xa0 gap ", "ABCDEFGhij", "123"],
     "sector_name": [*SECTOR_NAMES, " Ports\x7f", "Drones", "Kelp", "Yarn"],
     "sector_id": ["1", "30", "31.0", "32", "33", "77", "3.5"],
@@ -72,7 +148,18 @@ DELIVERED_CELLS = {
     ),
 }
 DELIVERED_CELLS["listing_date"] = DELIVERED_CELLS["price_date"]
-YEAR_HEADERS = ["FY25", "fy\xa026", "2024-25", "2025 / 2026", "Mar 2027", "2024.9", "2.028e3", "FY2023-24", "1998-99", "Ticker 2029"]
+YEAR_HEADERS = [
+    "FY25",
+    "fy\xa026",
+    "2024-25",
+    "2025 / 2026",
+    "Mar 2027",
+    "2024.9",
+    "2.028e3",
+    "FY2023-24",
+    "1998-99",
+    "Ticker 2029",
+]
 OTHER_HEADERS = ["TTM", None, "", "Mar-24", "FY202", "2024-03-31", "25", "1999 or 2025", "Close ", "Metric"]
 
 
@@ -93,11 +180,17 @@ def _layout(draw: random.Random, table: str) -> list[tuple[str | None, list]]:
     spec = TABLES.get(table, STOCK_PRICES)
     if spec in STATEMENTS:
         labels = [header for name in spec.measures for header in spec[name].headers]
-        columns = [(draw.choice(["Ticker", "NSE TICKER"]), DELIVERED_CELLS["ticker"]), ("Metric", [*labels, "Growth %"])]
+        columns = [
+            (draw.choice(["Ticker", "NSE TICKER"]), DELIVERED_CELLS["ticker"]),
+            ("Metric", [*labels, "Growth %"]),
+        ]
         columns += [(header, MONEY_CELLS) for header in draw.choices(YEAR_HEADERS, k=draw.choice([0, 2, 4, 4]))]
     else:
         fields = SHEET_FIELDS[spec.name]
-        columns = [(draw.choice(field.headers), DELIVERED_CELLS.get(field.name, NUMBER_CELLS)) for field in (*fields, fields[-1])]
+        columns = [
+            (draw.choice(field.headers), DELIVERED_CELLS.get(field.name, NUMBER_CELLS))
+            for field in (*fields, fields[-1])
+        ]
     columns = [column for column in columns if draw.random() > 0.08] + [(draw.choice(OTHER_HEADERS), MONEY_CELLS)]
     return draw.sample(columns, len(columns))
 
@@ -110,8 +203,17 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
             for _ in range(draw.choice([1, 2, 3, 20])):
                 cells = [draw.choice(pool if draw.random() > 0.06 else BAD_CELLS) for _, pool in layout]
                 cells = draw.choice([cells] * 12 + [cells[:-2], [*cells, "9"], []])
-                rows.append({"table_name": table, "source_file": file, "headers": [header for header, _ in layout], "cells": cells})
-    positions = draw.sample([start + step for start in (-(2**62), -200, 2**16 - 200, 2**45) for step in range(500)], len(rows))
+                rows.append(
+                    {
+                        "table_name": table,
+                        "source_file": file,
+                        "headers": [header for header, _ in layout],
+                        "cells": cells,
+                    }
+                )
+    positions = draw.sample(
+        [start + step for start in (-(2**62), -200, 2**16 - 200, 2**45) for step in range(500)], len(rows)
+    )
     return [{**row, "row_id": position} for row, position in zip(rows, positions, strict=True)]
 
 
@@ -125,6 +227,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     for spec in CHILD_TABLES:
         ids = draw.sample(range(-50, 2000), 700 if spec is STOCK_PRICES else 130)
         tables[spec.name] = _stored(draw, spec.fields, "id", ids)
-    tables["analysis"] += [{"id": 3000, "company_id": 2, "year": None, "roe": 9e9}, {"id": 3001, "company_id": 3, "year": 2204}]
-    tables["profitandloss"] += [{"id": year + 1000, "company_id": 50, "year": year, "net_profit": year / 7} for year in range(2019, 2024)]
+    tables["analysis"] += [
+        {"id": 3000, "company_id": 2, "year": None, "roe": 9e9},
+        {"id": 3001, "company_id": 3, "year": 2204},
+    ]
+    tables["profitandloss"] += [
+        {"id": year + 1000, "company_id": 50, "year": year, "net_profit": year / 7} for year in range(2019, 2024)
+    ]
     return tables

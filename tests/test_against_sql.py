@@ -113,7 +113,13 @@ JOBS = {
 }
 
 # The jobs that between them use every cleaner, loader, rule and screen.
-END_TO_END = (loads.load_full, report.validate_all, publish.publish_screens, cells.unpivot_statements, prices.price_trends)
+END_TO_END = (
+    loads.load_full,
+    report.validate_all,
+    publish.publish_screens,
+    cells.unpivot_statements,
+    prices.price_trends,
+)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

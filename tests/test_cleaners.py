@@ -50,17 +50,23 @@ EXAMPLES = {
         " HTTPS://Ab.Example/A b ": "https://ab.example/A b",
         "https://Ab.example?Q=A": "https://ab.example?q=a",
         "http://a.b/C\nD": "http://a.b/C",
-        **dict.fromkeys(["http://intranet", "www.ab.example", "ftp://ab.example", "https://", "http://a..b", "http://a b.c"]),
+        **dict.fromkeys(
+            ["http://intranet", "www.ab.example", "ftp://ab.example", "https://", "http://a..b", "http://a b.c"]
+        ),
     },
     clean_fiscal_year: {
-        **dict.fromkeys(["FY24", "fy\xa0 2024", "FY024", "2023-24", "2023 / 2024", "Mar 2024", "2024.9", "2.024e3"], 2024),
+        **dict.fromkeys(
+            ["FY24", "fy\xa0 2024", "FY024", "2023-24", "2023 / 2024", "Mar 2024", "2024.9", "2.024e3"], 2024
+        ),
         "FY2023-24": 2023,
         "2024-03": 2003,
         "1998-99": 2099,
         "FY00": 2000,
         "2100.9": 2100,
         "0.002024E6": 2024,
-        **dict.fromkeys(["Mar-24", "FY202", "FY100", "2024-03-31", "TTM", "1999", "2101", "24", "1999 to 2024", "1e999", "२०२४"]),
+        **dict.fromkeys(
+            ["Mar-24", "FY202", "FY100", "2024-03-31", "TTM", "1999", "2101", "24", "1999 to 2024", "1e999", "२०२४"]
+        ),
     },
     clean_percentage: {
         "23.5 %": 23.5,
@@ -95,12 +101,18 @@ EXAMPLES = {
         "9007199254740993": 2**53 + 1,
         "9223372036854775807.0": 2**63 - 1,
         "-9223372036854775808": -(2**63),
-        **dict.fromkeys(["9223372036854775808", "12.5", "0.9", "1.00000000000000000000001", "1e-999999999", "1e999999999"]),
+        **dict.fromkeys(
+            ["9223372036854775808", "12.5", "0.9", "1.00000000000000000000001", "1e-999999999", "1e999999999"]
+        ),
     },
     to_date: {
-        **dict.fromkeys(["2025-02-03", " 2025-02-03T23:59:59\n", "2025-02-03 00:00:00", "02/03/2025", "2/3/2025"], date(2025, 2, 3)),
+        **dict.fromkeys(
+            ["2025-02-03", " 2025-02-03T23:59:59\n", "2025-02-03 00:00:00", "02/03/2025", "2/3/2025"], date(2025, 2, 3)
+        ),
         "1582-10-10": date(1582, 10, 10),
-        **dict.fromkeys(["2025-02-30", "13/01/2025", "0000-01-01", "2025-2-3", "2025-02-03 24:00:00", "2/3/25", "2025", "today"]),
+        **dict.fromkeys(
+            ["2025-02-30", "13/01/2025", "0000-01-01", "2025-2-3", "2025-02-03 24:00:00", "2/3/25", "2025", "today"]
+        ),
     },
 }
 
@@ -117,8 +129,18 @@ def test_examples(spark, cleaner):
 
 
 def test_cells_may_be_numbers(spark):
-    cleaners = (clean_fiscal_year, clean_currency, clean_percentage, clean_text, clean_missing, clean_ticker, clean_company_name)
-    cleaned = apply(spark, lambda cell: F.struct(*(cleaner(cell) for cleaner in cleaners)), [2022.0, math.nan], "double")
+    cleaners = (
+        clean_fiscal_year,
+        clean_currency,
+        clean_percentage,
+        clean_text,
+        clean_missing,
+        clean_ticker,
+        clean_company_name,
+    )
+    cleaned = apply(
+        spark, lambda cell: F.struct(*(cleaner(cell) for cleaner in cleaners)), [2022.0, math.nan], "double"
+    )
     assert list(map(tuple, cleaned)) == [(2022, 2022.0, 2022.0, "2022.0", "2022.0", "20220", "2022.0"), (None,) * 7]
 
 
@@ -139,11 +161,15 @@ def test_rounding_works_on_the_binary_value_and_at_any_size(spark):
 def test_very_long_cells_are_read_whole_and_in_linear_time(spark):
     gap = "\xa0" * 300_000
     cells = [f"a{gap}b", "word " * 100_000 + "end", "1" * 300_000 + "x", f"({gap}", "http://" + "a" * 300_000]
-    cleaned = apply(spark, lambda cell: F.struct(*(cleaner(cell).alias(cleaner.__name__) for cleaner in EXAMPLES)), cells)
+    cleaned = apply(
+        spark, lambda cell: F.struct(*(cleaner(cell).alias(cleaner.__name__) for cleaner in EXAMPLES)), cells
+    )
     assert [row.clean_text for row in cleaned] == [cell.strip() for cell in cells]
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(st.text(max_size=12) | st.text("0123456789.,-+/eE()%₹ FYK\n", max_size=8), min_size=200, max_size=200))
 def test_no_cell_fails_a_job_and_cleaning_twice_changes_nothing(spark, cells):
     stable = (clean_missing, clean_ticker, clean_text)
@@ -160,7 +186,12 @@ def test_no_cell_fails_a_job_and_cleaning_twice_changes_nothing(spark, cells):
 
 def test_calendar_arithmetic(spark):
     days = [date(2024, 2, 29), date(2025, 2, 28), date(2025, 3, 31), date(2025, 4, 1)]
-    assert apply(spark, year_earlier, days, "date") == [date(2023, 3, 1), date(2024, 2, 28), date(2024, 3, 31), date(2024, 4, 1)]
+    assert apply(spark, year_earlier, days, "date") == [
+        date(2023, 3, 1),
+        date(2024, 2, 28),
+        date(2024, 3, 31),
+        date(2024, 4, 1),
+    ]
     assert apply(spark, fiscal_year_of, days, "date") == [2024, 2025, 2025, 2026]
 
 
@@ -179,4 +210,6 @@ def test_a_field_is_the_cell_under_its_leftmost_exact_header(spark):
         ([], ["0"]),
     ]
     frame = spark.createDataFrame(rows, "headers array<string>, cells array<string>")
-    assert [row[0] for row in frame.select(cell_under("close_price", "Close")).collect()] == [None, "1", None, None, None]
+    assert [
+        row[0] for row in frame.select(cell_under("close_price", "Close")).collect()
+    ] == [None, "1", None, None, None]

@@ -6,7 +6,10 @@ from tests.workbooks import grid, workbook
 # A first delivery, made up for the test.
 FILES = {
     "sectors": ("sectors.xlsx", workbook(grid(["sector_id", "sector_name"], [1, "Mills"]))),
-    "companies": ("firms 1+2.xlsx", workbook(grid(["Ticker", "Company Name", "Sector"], ["a.ns", "ACME LTD", "Mills"]))),
+    "companies": (
+        "firms 1+2.xlsx",
+        workbook(grid(["Ticker", "Company Name", "Sector"], ["a.ns", "ACME LTD", "Mills"])),
+    ),
     "profitandloss": ("sales.xlsx", workbook(grid(["Ticker", "FY23", "FY24"], ["A", 0, "₹ 1,250.505 Cr"]))),
     "stock_prices": ("prices.CSV", b"Ticker,Date,High,Low,Close\nA,2024-03-28,12,8,9\n"),
 }

@@ -30,7 +30,8 @@ def accuracy(pairs):
 
 def test_coverage_estimates_are_within_five_percent(spark, sample_dir):
     exact = run_sql(
-        """SELECT period, count(*) AS n, count(DISTINCT company_id) AS companies, count(DISTINCT (company_id, price_date)) AS days
+        """SELECT period, count(*) AS n, count(DISTINCT company_id) AS companies,
+            count(DISTINCT (company_id, price_date)) AS days
         FROM stock_prices, unnest([strftime(price_date, '%Y-%m'), strftime(price_date, '%Y'), 'ALL']) t(period)
         WHERE company_id IS NOT NULL AND price_date IS NOT NULL GROUP BY period ORDER BY period""",
         sample_dir,
@@ -56,7 +57,9 @@ def test_quartiles_are_own_values_near_their_place(spark, sample_dir):
 
 def test_peer_groups_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir):
     peers = company_peer_groups(spark, sample_dir)
-    shares = ", ".join(f"(rank() OVER (ORDER BY {ratio}) - 1) / count(*) OVER () AS {score}" for ratio, score in SCORES.items())
+    shares = ", ".join(
+        f"(rank() OVER (ORDER BY {ratio}) - 1) / count(*) OVER () AS {score}" for ratio, score in SCORES.items()
+    )
     exact = f"SELECT company_id, year, {shares} FROM {latest('analysis')} WHERE {' + '.join(SCORES)} IS NOT NULL"
     assert_matches_sql(peers.drop("peer_group"), exact, sample_dir)
 
@@ -73,7 +76,9 @@ def test_peer_groups_are_tight_and_do_not_depend_on_partitioning(spark, sample_d
 @pytest.mark.parametrize("companies", [0, 1, 3])
 def test_too_few_distinct_companies_form_one_peer_group(spark, folder_with, companies):
     rows = [{"company_id": number, "year": 2024, **dict.fromkeys(SCORES, 1.0)} for number in range(companies)]
-    assert values(company_peer_groups(spark, folder_with(analysis=rows)), "roe_score", "peer_group") == [(0.0, 0)] * companies
+    assert values(
+        company_peer_groups(spark, folder_with(analysis=rows)), "roe_score", "peer_group"
+    ) == [(0.0, 0)] * companies
 
 
 def test_predicted_ratings_beat_the_commonest_rating_without_seeing_recent_ones(spark, sample_dir):
@@ -82,13 +87,23 @@ def test_predicted_ratings_beat_the_commonest_rating_without_seeing_recent_ones(
     ((commonest, _),) = Counter(actual for actual, _ in pairs if actual).most_common(1)
     assert accuracy(pairs) >= accuracy((actual, commonest) for actual, _ in pairs) + 0.15
 
-    hidden = Warehouse(spark, sample_dir)["analysis"].withColumn("analyst_rating", F.expr("if(year < 2022, analyst_rating, 'SELL')"))
-    assert values(predict_analyst_rating(spark, {"analysis": hidden}).drop("actual_rating")) == values(rated.drop("actual_rating"))
+    hidden = Warehouse(spark, sample_dir)["analysis"].withColumn(
+        "analyst_rating", F.expr("if(year < 2022, analyst_rating, 'SELL')")
+    )
+    assert values(
+        predict_analyst_rating(spark, {"analysis": hidden}).drop("actual_rating")
+    ) == values(rated.drop("actual_rating"))
 
 
-@pytest.mark.parametrize(("past", "expected"), [([], "HOLD"), (["buy"], "HOLD"), (["SELL"], "SELL"), (["BUY", "SELL", "BUY"], "BUY")])
+@pytest.mark.parametrize(
+    ("past", "expected"), [([], "HOLD"), (["buy"], "HOLD"), (["SELL"], "SELL"), (["BUY", "SELL", "BUY"], "BUY")]
+)
 def test_ratings_with_little_to_learn_from(spark, folder_with, past, expected):
-    rows = records("company_id year analyst_rating", (1, 2204, None), *((number, 2021, rating) for number, rating in enumerate(past)))
+    rows = records(
+        "company_id year analyst_rating",
+        (1, 2204, None),
+        *((number, 2021, rating) for number, rating in enumerate(past)),
+    )
     assert values(predict_analyst_rating(spark, folder_with(analysis=rows))) == [(1, 2204, None, expected)]
 
 
@@ -97,15 +112,21 @@ def test_note_types_are_mostly_right_on_later_notes(spark, sample_dir):
 
 
 def test_notes_are_typed_by_their_whole_text_in_any_case(spark, folder_with):
-    examples = records("type description", ("PRO", "Sales rose"), ("CON", "Sales fell"), ("CON", "Debt rose"), ("PRO", "Debt fell"))
-    unseen = records("id type description", *[(7, "pro", "DEBT ROSE")] * 2, (8, "PRO", "… " * 50_000 + "debt fell"), (9, "PRO", ""))
+    examples = records(
+        "type description", ("PRO", "Sales rose"), ("CON", "Sales fell"), ("CON", "Debt rose"), ("PRO", "Debt fell")
+    )
+    unseen = records(
+        "id type description", *[(7, "pro", "DEBT ROSE")] * 2, (8, "PRO", "… " * 50_000 + "debt fell"), (9, "PRO", "")
+    )
     tables = folder_with(prosandcons=[*({**row, "created_at": LONG_AGO} for row in examples), *unseen])
     assert values(classify_note_type(spark, tables)) == [(7, None, "CON"), (8, "PRO", "PRO")]
     assert values(classify_note_type(spark, folder_with(prosandcons=unseen)), "predicted_type") == [("PRO",)] * 2
 
 
 def test_slipped_decimal_points_rank_among_the_first_anomalies(spark, sample_dir, folder_with):
-    tables = {name: run_sql(standing(name), sample_dir).to_pylist() for name in ("profitandloss", "balancesheet", "cashflow")}
+    tables = {
+        name: run_sql(standing(name), sample_dir).to_pylist() for name in ("profitandloss", "balancesheet", "cashflow")
+    }
     draw, planted = random.Random(4), set()
     # These typos are made up for the test. None of them trips a fixed rule.
     for table, figure, factor in [

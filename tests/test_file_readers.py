@@ -15,7 +15,10 @@ from tests.workbooks import grid, workbook
 
 
 def files(**contents):
-    return [{"file_name": name.replace("_", "."), "table_name": "stock_prices", "content": content} for name, content in contents.items()]
+    return [
+        {"file_name": name.replace("_", "."), "table_name": "stock_prices", "content": content}
+        for name, content in contents.items()
+    ]
 
 
 def test_csv_files_are_read_by_their_own_headers(spark, folder_with):
@@ -41,12 +44,17 @@ def test_csv_files_are_read_by_their_own_headers(spark, folder_with):
 
 def test_any_text_written_as_csv_reads_back(spark):
     draw = random.Random(3)
-    table = [["".join(draw.choices('a,"\r\n é\\', k=draw.randrange(5))) for _ in range(draw.randrange(1, 5))] for _ in range(400)]
+    table = [
+        ["".join(draw.choices('a,"\r\n é\\', k=draw.randrange(5))) for _ in range(draw.randrange(1, 5))]
+        for _ in range(400)
+    ]
     table.append(['"x",\n' * 100_000, "after a very long value"])
     text = io.StringIO()
     csv.writer(text).writerows(table)
     rows = csv_rows(spark.createDataFrame([(text.getvalue().encode(),)], "content binary"))
-    assert values(rows, "row_no", "cells") == [(no, [cell or None for cell in row]) for no, row in enumerate(table[1:], 2)]
+    assert values(rows, "row_no", "cells") == [
+        (no, [cell or None for cell in row]) for no, row in enumerate(table[1:], 2)
+    ]
 
 
 def test_sample_csv_files_agree_with_the_standard_library(spark, sample_dir):
@@ -57,7 +65,9 @@ def test_sample_csv_files_agree_with_the_standard_library(spark, sample_dir):
             for row_no, row in enumerate(csv.DictReader(text), 2):
                 close = row.get("Close", row.get("close_price"))
                 expected.append((file["file_id"], row_no, None if close in NULL_TOKENS else close))
-    assert values(read_csv_files(spark, sample_dir).where("status = 'OK'"), "file_id", "row_no", "close_price") == sorted(expected)
+    assert values(
+        read_csv_files(spark, sample_dir).where("status = 'OK'"), "file_id", "row_no", "close_price"
+    ) == sorted(expected)
 
 
 def test_every_kind_of_workbook_cell(spark, folder_with):

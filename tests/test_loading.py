@@ -7,7 +7,7 @@ import pytest
 from fundarium.plans.loading import jobs
 from fundarium.plans.loading.audit import AUDIT_SCHEMA, AUDIT_TABLE, read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load, quarantine_of
-from fundarium.schema import COMPANIES, PROS_AND_CONS, STOCK_PRICES, TABLES
+from fundarium.schema import COMPANIES, PROS_AND_CONS, STAMPS, STOCK_PRICES, TABLES
 from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in, with_aliases
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse
@@ -59,12 +59,16 @@ def full_load(spark, data_dir):
 
 def test_children_resolve_parents_of_the_same_load(full_load):
     tables = full_load.warehouse
-    assert values(tables["companies"], "company_id", "company_name", "sector_id") == [(1, "OLD Ltd", 1), (2, "New Ports Ltd", 5)]
-    assert values(tables["profitandloss"], "id", "company_id", "year", "sales") == [(1, 2, 2024, 900.0), (2, 2, 2025, 1200.0)]
+    assert values(
+        tables["companies"], "company_id", "company_name", "sector_id"
+    ) == [(1, "OLD Ltd", 1), (2, "New Ports Ltd", 5)]
+    assert values(
+        tables["profitandloss"], "id", "company_id", "year", "sales"
+    ) == [(1, 2, 2024, 900.0), (2, 2, 2025, 1200.0)]
 
 
 def test_new_rows_follow_the_stored_ids_in_source_order_and_are_stamped(full_load):
-    assert values(full_load.warehouse["stock_prices"], "id", "company_id", "close_price", "created_at", "updated_at") == [
+    assert values(full_load.warehouse["stock_prices"], "id", "company_id", "close_price", *STAMPS) == [
         (40, 1, 9.0, STORED_AT, STORED_AT),
         (41, 2, 5.0, LOADED_AT, LOADED_AT),
         (42, 1, 5.5, LOADED_AT, LOADED_AT),
@@ -109,7 +113,9 @@ def test_loading_again_inserts_nothing_and_starts_a_fresh_audit(spark, data_dir,
 
 
 @pytest.mark.parametrize("lost_commit", ["start", "judge", "insert", "account"])
-def test_a_restart_loses_and_doubles_nothing_wherever_the_stop_falls(spark, data_dir, full_load, tmp_path, monkeypatch, lost_commit):
+def test_a_restart_loses_and_doubles_nothing_wherever_the_stop_falls(
+    spark, data_dir, full_load, tmp_path, monkeypatch, lost_commit
+):
     def run():
         load = jobs.new_load(spark, full_load.warehouse.root, tmp_path, load_id="nightly")
         return load.run(sheet_rows_in(spark, data_dir), [PROS_AND_CONS.name])
@@ -135,7 +141,9 @@ def test_a_missing_source_is_audited_and_stops_the_load(spark, data_dir, tmp_pat
     with pytest.raises(FileNotFoundError):
         load.run(files_at(spark, paths), paths)
     audit = read_audit_log(spark, load.audit.root)
-    assert values(audit, "table_name", "source_file", *COUNTS) == [("companies", paths["companies"], 0, 0, 0, 0, "FAILED")]
+    assert values(audit, "table_name", "source_file", *COUNTS) == [
+        ("companies", paths["companies"], 0, 0, 0, 0, "FAILED")
+    ]
     assert load.warehouse["stock_prices"].count() == 1
 
 
@@ -156,9 +164,15 @@ def test_a_rejected_file_writes_nothing_and_blocks_no_other(spark, folder_with,
         *sheet("stock_prices", "late.csv", PRICE_HEADERS, ["A", "2025-01-01", "6", "5"], ["B", "2025-01-01", "6", "5"]),
     ]
     audit = jobs.load_prices_all_or_nothing(spark, folder_with(companies=listed("A"), sheet_rows=rows), tmp_path)
-    assert values(audit) == [("bad.csv", 2, 0, 2, 0, "FAILED"), ("good.csv", 2, 1, 0, 1, "SUCCESS"), ("late.csv", 2, 0, 1, 1, "PARTIAL")]
+    assert values(audit) == [
+        ("bad.csv", 2, 0, 2, 0, "FAILED"),
+        ("good.csv", 2, 1, 0, 1, "SUCCESS"),
+        ("late.csv", 2, 0, 1, 1, "PARTIAL"),
+    ]
     assert values(Warehouse(spark, tmp_path)["stock_prices"], "id", "close_price") == [(1, 3.0)]
-    assert values(read_audit_log(spark, tmp_path / "audit"), "error_message")[-1] == ("Row 2: broken_rule: high_below_close",)
+    assert values(
+        read_audit_log(spark, tmp_path / "audit"), "error_message"
+    )[-1] == ("Row 2: broken_rule: high_below_close",)
 
 
 def test_files_load_in_order_of_their_ids_whatever_their_format(spark, folder_with, tmp_path):
@@ -190,7 +204,10 @@ def test_workbooks_of_several_tables_load_together(spark, folder_with):
         ("memos", "memo.xlsx", None),
     )
     audit = jobs.load_delivered_files(spark, folder_with(sectors=[{"sector_name": "Mills"}], source_files=files))
-    assert values(audit, "file_name", "rows_inserted", "status") == [("cash.xlsx", 2, "SUCCESS"), ("firms.xlsx", 1, "SUCCESS")]
+    assert values(audit, "file_name", "rows_inserted", "status") == [
+        ("cash.xlsx", 2, "SUCCESS"),
+        ("firms.xlsx", 1, "SUCCESS"),
+    ]
 
 
 def test_vendor_labels_and_sheets_of_one_measure(spark, folder_with):
@@ -202,7 +219,9 @@ def test_vendor_labels_and_sheets_of_one_measure(spark, folder_with):
     source = with_aliases(sheet_rows_in(spark, data), {"Symbol": "Ticker", "Line": "Metric"})
     load = jobs.new_load(spark, data)
     load.run(holding_only(source, "borrowings"), ["balancesheet"])
-    assert values(load.warehouse["balancesheet"], "year", "borrowings", "cwip") == [(2024, 5.0, None), (2025, None, 6.0)]
+    assert values(
+        load.warehouse["balancesheet"], "year", "borrowings", "cwip"
+    ) == [(2024, 5.0, None), (2025, None, 6.0)]
 
 
 def test_an_empty_audit_has_a_total_and_a_missing_one_is_an_error(spark, tmp_path):

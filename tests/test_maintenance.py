@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundarium.plans.maintenance import cascades, merges
 from fundarium.plans.maintenance.merges import PERIOD_CLOSE
-from fundarium.schema import STOCK_PRICES
+from fundarium.schema import STAMPS, STOCK_PRICES
 from fundarium.sources.warehouse import Warehouse, working_copy
 from tests.support import STORED_AT, listed, records, sheet, values
 
@@ -24,9 +24,22 @@ def data_dir(folder_with):
         ),
         profitandloss=records("company_id year sales eps", (1, 2023, 5.0, 1.0), (1, 2024, 6.0, 1.0)),
         sheet_rows=[
-            *sheet("stock_prices", "p.csv", ["Ticker", "Date", "Close"], ["A", "1/1/2025", "4"], ["A", "1/2/2025", "5"], ["A", "1/1/2025", "0"]),
+            *sheet(
+                "stock_prices",
+                "p.csv",
+                ["Ticker", "Date", "Close"],
+                ["A", "1/1/2025", "4"],
+                ["A", "1/2/2025", "5"],
+                ["A", "1/1/2025", "0"],
+            ),
             *sheet("profitandloss", "s.xlsx", ["Ticker", "FY23", "FY24", "FY25"], ["A", "5", "7", "8"]),
-            *sheet("companies", "c.xlsx", ["Ticker", "Company Name", "Market Cap"], ["B", "Old", "3"], ["b.ns", "NEW NAME", "(3)"]),
+            *sheet(
+                "companies",
+                "c.xlsx",
+                ["Ticker", "Company Name", "Market Cap"],
+                ["B", "Old", "3"],
+                ["b.ns", "NEW NAME", "(3)"],
+            ),
         ],
     )
 
@@ -37,7 +50,9 @@ def ids(spark, columns, *rows):
 
 def test_removal_cascades_and_is_refused_for_a_sector_in_use(spark, data_dir):
     tables = working_copy(spark, data_dir)
-    refused = cascades.remove(tables, ids(spark, "company_id", (2,), (7,), (None,)), ids(spark, "sector_id", (1,), (2,)))
+    refused = cascades.remove(
+        tables, ids(spark, "company_id", (2,), (7,), (None,)), ids(spark, "sector_id", (1,), (2,))
+    )
     assert values(refused, "sector_name") == [("Mills",)]
     assert values(tables["sectors"], "sector_name") == [("Mills",), ("Spare",)]
     assert values(tables["stock_prices"], "id") == [(10,), (30,)]
@@ -54,7 +69,7 @@ def test_ids_can_be_swapped(spark, data_dir):
 def test_merged_prices_keep_their_ids_and_a_second_merge_leaves_the_same_table(spark, data_dir, tmp_path):
     for _ in range(2):
         merges.merge_price_corrections(spark, data_dir, tmp_path)
-        assert values(Warehouse(spark, tmp_path)["stock_prices"], "id", "high_price", "close_price", "created_at", "updated_at") == [
+        assert values(Warehouse(spark, tmp_path)["stock_prices"], "id", "high_price", "close_price", *STAMPS) == [
             (10, None, 4.0, STORED_AT, PERIOD_CLOSE),
             (20, 9.0, 2.0, STORED_AT, STORED_AT),
             (31, None, 5.0, PERIOD_CLOSE, PERIOD_CLOSE),

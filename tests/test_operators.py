@@ -17,16 +17,25 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_numbers_are_consecutive_however_positions_are_spread(spark):
     draw = random.Random(1)
-    positions = {-(2**63), 2**63 - 1, *range(-70_000, 70_000, 97), *(draw.randrange(-(2**63), 2**63) for _ in range(300))}
+    positions = {
+        -(2**63),
+        2**63 - 1,
+        *range(-70_000, 70_000, 97),
+        *(draw.randrange(-(2**63), 2**63) for _ in range(300)),
+    }
     rows = spark.createDataFrame([(position,) for position in positions], "position bigint")
     with settings(spark, MANY_PARTITIONS):
-        assert values(number_by_position(rows, ["position"], "n"), "n", "position") == list(enumerate(sorted(positions), 1))
+        assert values(
+            number_by_position(rows, ["position"], "n"), "n", "position"
+        ) == list(enumerate(sorted(positions), 1))
 
 
 def test_running_weights_follow_any_order_within_groups(spark):
     rows = spark.range(600).selectExpr("id % 2 AS side", "string(id) AS name", "id AS weight")
     with settings(spark, MANY_PARTITIONS), Scratch(spark) as scratch:
-        totals = values(weight_before(rows, [F.desc("name")], F.col("weight"), "before", scratch, ["side"]), "weight", "before")
+        totals = values(
+            weight_before(rows, [F.desc("name")], F.col("weight"), "before", scratch, ["side"]), "weight", "before"
+        )
     expected = []
     for side in (0, 1):
         weights = sorted(range(side, 600, 2), key=str, reverse=True)
@@ -82,4 +91,8 @@ def test_splitting_by_keys_keeps_one_copy_of_a_repeated_row(faulty):
     accepted, rejected = split_by_keys(faulty["analysis"], ANALYSIS, faulty["companies"])
     assert accepted.columns == faulty["analysis"].columns
     assert values(accepted, "id") == [(1,), (3,), (4,)]
-    assert values(rejected, "id", "broken_rules") == [(1, ["repeated_id"]), (2, ["unique_company_year"]), (5, ["no_parent"])]
+    assert values(rejected, "id", "broken_rules") == [
+        (1, ["repeated_id"]),
+        (2, ["unique_company_year"]),
+        (5, ["no_parent"]),
+    ]

@@ -36,7 +36,9 @@ def planned(frame) -> str:
 def one_hot_company(spark):
     """Rows of which a third belong to company 0."""
     company_id = "if(id % 3 = 0, 0, id)"
-    return spark.range(90_000, numPartitions=8).selectExpr("id AS row_id", f"{company_id} AS company_id", "2024 AS year")
+    return spark.range(90_000, numPartitions=8).selectExpr(
+        "id AS row_id", f"{company_id} AS company_id", "2024 AS year"
+    )
 
 
 def test_a_hot_key_is_split_in_a_lookup(spark, one_hot_company):

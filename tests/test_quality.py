@@ -23,7 +23,14 @@ NO_MINIMUMS = Thresholds(min_rows={})
             (-200, -150),
             "diff=25.00%  assets=-200.00  liab=-150.00",
         ),
-        ("DQ-05", "profitandloss", "sales operating_profit opm_percent", [(4, 1, 26), (0, 1, 9)], (-4, 1, 25), "stored=25.00%"),
+        (
+            "DQ-05",
+            "profitandloss",
+            "sales operating_profit opm_percent",
+            [(4, 1, 26), (0, 1, 9)],
+            (-4, 1, 25),
+            "stored=25.00%",
+        ),
         ("DQ-06", "profitandloss", "sales", [(0.001,), (None,)], (-0.001,), "0.00"),
         (
             "DQ-07",
@@ -35,8 +42,22 @@ NO_MINIMUMS = Thresholds(min_rows={})
         ),
         ("DQ-08", "profitandloss", "tax_percent", [(-10,), (100,)], (12345678.5,), "12345678.50"),
         ("DQ-09", "profitandloss", "dividend_payout", [(0,), (250,)], (-0.125,), "-0.13"),
-        ("DQ-10", "filings", "url", [("http://intranet",), ("HTTPS://a b",), (None,)], ("https://ab\n",), "https://ab\n"),
-        ("DQ-11", "profitandloss", "net_profit eps", [(0, -1), (-1, -1)], (1e-200, -1e-200), "net_profit=0.00, eps=0.00"),
+        (
+            "DQ-10",
+            "filings",
+            "url",
+            [("http://intranet",), ("HTTPS://a b",), (None,)],
+            ("https://ab\n",),
+            "https://ab\n",
+        ),
+        (
+            "DQ-11",
+            "profitandloss",
+            "net_profit eps",
+            [(0, -1), (-1, -1)],
+            (1e-200, -1e-200),
+            "net_profit=0.00, eps=0.00",
+        ),
         (
             "DQ-13",
             "stock_prices",
@@ -65,7 +86,9 @@ def test_nulls_in_a_natural_key_group_together(spark, folder_with):
 
 
 def test_thresholds_change_verdict_and_wording(spark, folder_with):
-    tables = folder_with(companies=listed("A", "B"), profitandloss=records("company_id year tax_percent", (1, 2024, -5)))
+    tables = folder_with(
+        companies=listed("A", "B"), profitandloss=records("company_id year tax_percent", (1, 2024, -5))
+    )
     limits = Thresholds(lowest_tax_rate=0, min_years=1, min_rows={"companies": 2, "filings": 1})
     assert values(find_failures(spark, tables, ["DQ-08", "DQ-12"], limits), "expected") == [("between 0 and 100",)]
     assert values(table_sizes(spark, tables, limits), "actual", "failed") == [("0 rows", True), ("2 rows", False)]

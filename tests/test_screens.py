@@ -16,9 +16,18 @@ def in_order(frame, *columns):
 
 
 def test_ties_extend_the_revenue_list_but_are_cut_by_ticker_elsewhere(spark, folder_with):
-    rows = records("company_id year sales eps", (1, 2024, 9, 9), (2, 2024, 5, 5), (3, 2024, 5, 5), (4, 2024, 1, 1), (99, 2024, 50, 50))
+    rows = records(
+        "company_id year sales eps",
+        (1, 2024, 9, 9),
+        (2, 2024, 5, 5),
+        (3, 2024, 5, 5),
+        (4, 2024, 1, 1),
+        (99, 2024, 50, 50),
+    )
     tables = folder_with(companies=COMPANIES, profitandloss=rows)
-    assert in_order(standard.top_revenue(spark, tables, k=2), "revenue_rank", "ticker") == [(1, "D"), (2, "B"), (2, "C")]
+    assert in_order(
+        standard.top_revenue(spark, tables, k=2), "revenue_rank", "ticker"
+    ) == [(1, "D"), (2, "B"), (2, "C")]
     assert in_order(standard.eps_leaders(spark, tables, k=2), "eps_rank", "ticker") == [(1, "D"), (2, "B")]
 
 
@@ -32,7 +41,15 @@ def test_only_the_first_row_of_the_latest_year_counts(spark, folder_with):
 
 @pytest.mark.parametrize(("periods", "growth"), [("reported", 100.0), ("elapsed", 41.42)])
 def test_growth_across_a_gap(spark, folder_with, periods, growth):
-    rows = records("company_id year sales", (1, 2020, 100), (1, 2021, 200), (1, 2024, 400), (1, 2025, 0), (2, 2023, 1), (2, 2024, 9))
+    rows = records(
+        "company_id year sales",
+        (1, 2020, 100),
+        (1, 2021, 200),
+        (1, 2024, 400),
+        (1, 2025, 0),
+        (2, 2023, 1),
+        (2, 2024, 9),
+    )
     leaders = standard.revenue_growth(spark, folder_with(companies=COMPANIES, profitandloss=rows), periods=periods)
     assert values(leaders, "company_id", "revenue_cagr_pct") == [(1, growth)]
 
@@ -41,9 +58,13 @@ def test_leverage_is_listed_with_or_without_a_balance_sheet(spark, folder_with):
     tables = folder_with(
         companies=COMPANIES,
         analysis=records("company_id year debt_to_equity", (1, 2024, 4), (2, 2024, 3), (3, 2024, 2), (4, 2024, 1)),
-        balancesheet=records("company_id year equity_capital reserves", (1, 2023, 5, 5), (2, 2024, 5, None), (3, 2024, None, 5)),
+        balancesheet=records(
+            "company_id year equity_capital reserves", (1, 2023, 5, 5), (2, 2024, 5, None), (3, 2024, None, 5)
+        ),
     )
-    assert in_order(standard.debt_heavy(spark, tables), "company_id", "net_worth_cr") == [(1, None), (2, 5.0), (3, None)]
+    assert in_order(
+        standard.debt_heavy(spark, tables), "company_id", "net_worth_cr"
+    ) == [(1, None), (2, 5.0), (3, None)]
 
 
 def test_the_year_before_a_leap_day_starts_on_1_march(spark, folder_with):
@@ -65,7 +86,9 @@ def test_a_dividend_rank_counts_higher_yields_that_are_not_listed(spark, folder_
     tables = folder_with(
         companies=COMPANIES,
         profitandloss=records("company_id year dividend_payout", (1, 2020, 90), (2, 2024, 10), (3, 2024, 20)),
-        financial_ratios=records("company_id year dividend_yield", (1, 2020, 1.00001), (2, 2024, 1.00002), (3, 2024, 1.00002)),
+        financial_ratios=records(
+            "company_id year dividend_yield", (1, 2020, 1.00001), (2, 2024, 1.00002), (3, 2024, 1.00002)
+        ),
     )
     leaders = standard.dividend_leaders(spark, tables, k=2)
     assert in_order(leaders, "div_rank", "company_id", "data_years") == [(3, 1, None), (1, 3, 1)]

@@ -35,7 +35,9 @@ def test_a_table_can_be_replaced_by_its_own_rows_while_a_reader_keeps_the_old_on
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, replace):
     store = Store(spark, tmp_path)
     store.write("t", spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id")
+    )
     with pytest.raises(PySparkException):
         store.write("t", failing, replace)
     assert ids(store) == [0, 1]
@@ -71,7 +73,9 @@ def test_a_branch_shares_rows_but_not_changes(spark, tmp_path):
 def test_any_text_survives_a_csv_table(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
     draw = random.Random(5)
-    texts = ["".join(draw.choices('a,"\r\n \t\\#é😀\x00\x1f\N{BYTE ORDER MARK}', k=draw.randrange(6))) for _ in range(3000)]
+    texts = [
+        "".join(draw.choices('a,"\r\n \t\\#é😀\x00\x1f\N{BYTE ORDER MARK}', k=draw.randrange(6))) for _ in range(3000)
+    ]
     rows = [(text, text[::-1]) for text in (*texts, "left", "x" * 100_000)] + [("left", "right")]
     store = Store(spark, tmp_path)
     store.write("t.csv", spark.createDataFrame(rows, "left string, right string"))

@@ -39,8 +39,8 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
             part.write.parquet(f"{landing}/{number}")
             if number == 1:
                 with pytest.raises(StreamingQueryException):
-                    catch_up(stream(arrivals(spark, landing, SCHEMAS[table])), checkpoint)
-            catch_up(stream(arrivals(spark, landing, SCHEMAS[table])), checkpoint)
+                    catch_up(spark, stream(arrivals(spark, landing, SCHEMAS[table])), checkpoint)
+            catch_up(spark, stream(arrivals(spark, landing, SCHEMAS[table])), checkpoint)
         assert len(crashes) == 1
 
     return run
@@ -72,9 +72,15 @@ def test_price_quality(spark, odd_dir, newest_first, run_with_a_crash, tmp_path)
 
 
 def test_a_late_repeat_is_a_duplicate_even_if_the_first_row_failed(spark, folder_with, run_with_a_crash, tmp_path):
-    cells = ["A", "1/1/2025", "0"], ["A", "1/2/2025", "2"], ["A", "1/1/2025", "3"], ["A", "1/2/2025", "4"], ["A", "1/1/2001", "5"]
+    cells = [
+        "A",
+        "1/1/2025",
+        "0",
+    ], ["A", "1/2/2025", "2"], ["A", "1/1/2025", "3"], ["A", "1/2/2025", "4"], ["A", "1/1/2001", "5"]
     rows = sheet("stock_prices", "p.csv", ["Ticker", "Date", "Close"], *cells)
-    tables, audit = working_copy(spark, folder_with(companies=listed("A"), sheet_rows=rows)), Store(spark, tmp_path / "audit")
+    tables, audit = working_copy(
+        spark, folder_with(companies=listed("A"), sheet_rows=rows)
+    ), Store(spark, tmp_path / "audit")
     parts = [tables["sheet_rows"].where(F.col("row_id").isin(row_ids)) for row_ids in ([1], [2], [3, 4, 5])]
 
     run_with_a_crash(partial(keep_loading_prices, warehouse=tables, audit=audit), "sheet_rows", parts)

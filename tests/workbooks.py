@@ -33,12 +33,18 @@ def workbook(tabs: dict[str, str] | str, shared: str = "", options: str = "") ->
     for place, rows in enumerate(tabs.values()):
         sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
         parts.append(("worksheet", f"worksheets/sheet{len(tabs) - place}.xml", sheet))
-    links = "".join(f'<Relationship Id="r{n}" Type="{RELATIONS}/{kind}" Target="{path}"/>' for n, (kind, path, _) in enumerate(parts))
+    links = "".join(
+        f'<Relationship Id="r{n}" Type="{RELATIONS}/{kind}" Target="{path}"/>'
+        for n, (kind, path, _) in enumerate(parts)
+    )
     listing = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="r{n}"/>' for n, name in enumerate(tabs, 2))
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}">{options}<sheets>{listing}</sheets></workbook>')
+        archive.writestr(
+            "xl/workbook.xml",
+            f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}">{options}<sheets>{listing}</sheets></workbook>',
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         for _, path, xml in parts:
             archive.writestr(f"xl/{path.removeprefix('/xl/')}", xml)
