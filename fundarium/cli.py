@@ -7,6 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundarium.operators.totals import TOTAL
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
 from fundarium.plans.quality.report import FailureReport, validate
@@ -35,6 +36,11 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(_PRINTED_ROWS, truncate=False)
 
 
+def _show_summary(title: str, summary: DataFrame) -> None:
+    name = summary.columns[0]
+    _show(title, summary.orderBy(summary[name] == TOTAL, name))
+
+
 def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(**{limit.name: getattr(options, limit.name) for limit in _NUMERIC_THRESHOLDS})
 
@@ -59,11 +65,11 @@ def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Loa
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     load, source, tables = _prepare_load(spark, options)
-    _show("Load audit", summarize_audit(load.run(source, tables)))
+    _show_summary("Load audit", summarize_audit(load.run(source, tables)))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show("Validation failures", validate(spark, options.tables, options.audit, _thresholds(options)).summary())
+    _show_summary("Validation failures", validate(spark, options.tables, options.audit, _thresholds(options)).summary())
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,7 +79,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     }
     for title, (command, summarize) in summaries.items():
         try:
-            _show(title, summarize())
+            _show_summary(title, summarize())
         except FileNotFoundError as missing:
             print(f"{title}: {missing.filename} is missing; run '{command}' first")
 
@@ -84,7 +90,7 @@ def _screens(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show("Published rows", publish_screens(spark, options.tables, options.results).groupBy("screen").count())
+    _show_summary("Published rows", publish_screens(spark, options.tables, options.results).groupBy("screen").count())
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

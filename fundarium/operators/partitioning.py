@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, always: bool = False) -> DataFrame:
     """Deal the rows of a plain scan out to all cores if its files would leave most of them idle.
 
-    Large inputs already have enough splits and are not shuffled.
+    Large inputs have enough splits and are not shuffled. Ask for it ``always`` where a row costs far
+    more to process than to move, as a whole file does: one row group may hold any number of those.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(max(cores, splits)) if always or 2 * splits <= cores else scan
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:

@@ -89,6 +89,16 @@ def price_52_week_breakouts(spark: SparkSession, source: Source) -> DataFrame:
     return outcomes.where("direction IS NOT NULL")
 
 
+def _merged_estimate(sketches: str) -> Column:
+    """The distinct count of a group's sketches.
+
+    A sketch that was never merged with another estimates from the order in which it saw its values.
+    Merging it with itself makes the answer depend on the values alone.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_price_coverage(spark: SparkSession, source: Source, sketch_bits: int = 14) -> DataFrame:
     """Estimated numbers of companies and company days with prices, per month, per year and overall.
 
@@ -105,6 +115,6 @@ def approx_price_coverage(spark: SparkSession, source: Source, sketch_bits: int
     by_period = months.withColumn("period", F.explode(periods)).groupBy("period")
     return by_period.agg(
         F.sum("price_rows").alias("price_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("approx_companies"),
-        F.hll_sketch_estimate(F.hll_union_agg("company_days")).alias("approx_company_days"),
+        _merged_estimate("companies").alias("approx_companies"),
+        _merged_estimate("company_days").alias("approx_company_days"),
     )

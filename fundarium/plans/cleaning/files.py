@@ -20,7 +20,7 @@ def _delivered_files(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     if isinstance(tables, Warehouse) and "source_files" not in tables:
         return list_files(spark, {"any table": tables.root})
-    return spread(tables["source_files"])
+    return spread(tables["source_files"], always=True)
 
 
 def read_workbooks(spark: SparkSession, source: Source, sheet: int | str = 0, header_row: int = 1) -> DataFrame:

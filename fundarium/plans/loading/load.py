@@ -11,7 +11,8 @@ steps read only the ledger, so they still know which rows were new after those a
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -77,8 +78,8 @@ class Load:
     def run(self, source: DeliverySource, tables: Collection[str] = tuple(TABLES)) -> DataFrame:
         """Load ``tables``, parents first, and return this load's audit.
 
-        A source that cannot be read is audited and stops the load before anything changes. A table
-        that cannot be written is audited, and the load goes on.
+        A source that cannot be read is audited and stops the load. A table that cannot be written
+        is audited, and the load goes on.
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
@@ -86,7 +87,8 @@ class Load:
         asked = [spec for name, spec in TABLES.items() if name in tables]
         if due := [spec for spec in asked if not self.audit.has_committed(self._label("account", spec))]:
             with Scratch(self.spark) as scratch, Background(self.spark) as accounting:
-                deliveries = self._open(source, due, scratch)
+                with self._auditing_read_errors(due[0]):
+                    deliveries = source([spec.name for spec in due], scratch)
                 for generation in ([SECTORS], [COMPANIES], CHILD_TABLES):
                     specs = [spec for spec in generation if spec in due]
                     side_by_side(self.spark, lambda spec: self._load(spec, deliveries[spec.name], accounting), specs)
@@ -155,11 +157,13 @@ class Load:
     def _label(self, step: str, spec: TableSpec) -> str:
         return f"{self.load_id}/{step}/{spec.name}"
 
-    def _open(self, source: DeliverySource, due: list[TableSpec], scratch: Scratch) -> dict[str, Delivery]:
+    @contextmanager
+    def _auditing_read_errors(self, spec: TableSpec) -> Iterator[None]:
+        """Enter an error in the audit before it stops the load. The table stays due, so a restart tries it again."""
         try:
-            return source([spec.name for spec in due], scratch)
+            yield
         except _IO_ERRORS as error:
-            spec = TABLES[error.table] if isinstance(error, MissingSource) else due[0]
+            spec = TABLES[error.table] if isinstance(error, MissingSource) else spec
             path = getattr(error, "filename", None) or ""
             entry = unread_source_entry(self.spark, spec, path, _describe(error), self.load_id, self.load_time)
             self.audit.commit(*self._stage_entries(entry))
@@ -167,7 +171,8 @@ class Load:
 
     def _load(self, spec: TableSpec, delivery: Delivery, accounting: Background) -> None:
         """Return as soon as the rows are in: child tables need those, but need not wait for the audit."""
-        self.judge(spec, delivery)
+        with self._auditing_read_errors(spec):
+            self.judge(spec, delivery)
         write_error = None
         try:
             self.insert(spec)

@@ -18,5 +18,10 @@ def classify(
     seen = sorted(row[label] for row in examples.select(label).distinct().collect())
     if len(seen) < 2:
         return unseen.withColumn("predicted", F.lit(seen[0] if seen else fallback))
-    model = estimator.fit(examples.withColumn("label", F.array_position(F.lit(seen), F.col(label)) - 1))
-    return model.transform(unseen).withColumn("predicted", F.get(F.lit(seen), F.col("prediction").cast("int")))
+
+    # Declaring all labels fixes the shape of the model. A logistic model that happened to see only two
+    # would keep hold of the session in its summary, which cannot always be sent to executors.
+    names, declared = F.lit(list(labels)), {"ml_attr": {"type": "nominal", "vals": list(labels)}}
+    number = (F.array_position(names, F.col(label)) - 1).cast("double").alias("label", metadata=declared)
+    model = estimator.fit(examples.select(number, "features"))
+    return model.transform(unseen).withColumn("predicted", F.get(names, F.col("prediction").cast("int")))

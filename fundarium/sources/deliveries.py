@@ -71,7 +71,7 @@ def source_files_in(spark: SparkSession, source: Source, sheet: int | str = 0, h
     """The deliveries in the ``source_files`` table of ``source``."""
 
     def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
-        files = spread(open_tables(spark, source)["source_files"].where(_meant_for(*tables)))
+        files = spread(open_tables(spark, source)["source_files"].where(_meant_for(*tables)), always=True)
         return _decode(files.drop("received_at"), tables, scratch, sheet, header_row)
 
     return open_deliveries

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundarium.schema import TABLES, TableSpec
+from fundarium.session import side_by_side
 from fundarium.sources.scratch import new_folder
 from fundarium.sources.store import Batch, Store
 
@@ -35,7 +36,8 @@ class Warehouse(Store):
         """Add those of the ten tables that do not exist yet, without rows."""
         missing = [spec for name, spec in TABLES.items() if name not in self]
         if missing:
-            self.commit(*(self.stage_table(spec, self.or_empty(spec.name)) for spec in missing))
+            staged = side_by_side(self.spark, lambda spec: self.stage_table(spec, self.or_empty(spec.name)), missing)
+            self.commit(*staged)
 
     def stage_table(self, spec: TableSpec, rows: DataFrame, replace: bool = False, extra: Sequence[str] = ()) -> Batch:
         """Write rows in the table's declared schema, for a later commit.

@@ -5,6 +5,7 @@ can travel with the job and executors need nothing installed but PyArrow.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -22,7 +23,8 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
+_BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 _ROW_TYPES = {
     "row_no": pa.int32(),
     "headers": pa.list_(pa.string()),
@@ -126,7 +128,7 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> dict[int, list[str | Non
 def _data_rows(content: bytes | None, sheet: int | str, header_row: int) -> list[tuple]:
     try:
         rows = read_sheet(content or b"", sheet)
-    except _UNREADABLE as error:
+    except (*_BROKEN_ARCHIVE, *_BROKEN_CONTENT) as error:
         return [(0, [], [], f"Unreadable workbook: {error}")]
     headers = rows.get(header_row, [])
     return [(row_no, headers, cells, None) for row_no, cells in rows.items() if row_no > header_row]

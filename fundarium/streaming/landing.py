@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from fundarium.session import side_by_side
 from fundarium.sources.filesystem import FileSystem
 
+_LARGEST_BIGINT = 2**63 - 1
+
 
 def arrivals(spark: SparkSession, landing_dir: str, schema: StructType | str) -> DataFrame:
     """The rows that arrive in ``landing_dir`` or below it. Names that start with '_' are not ready yet."""
@@ -46,7 +48,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str)
 def replay(
     rows: DataFrame, order: str, stream: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3
 ) -> None:
-    """Backfill a ``stream`` from stored rows, in ``deliveries`` of about equal size that follow ``order``.
+    """Backfill a ``stream`` from stored rows, in ``deliveries`` of about equal size that follow the id ``order``.
 
     The stream is stopped after each delivery and restarted from its checkpoint for the next, just as
     when it runs on a schedule. Landing folder and checkpoint are made in ``folder``.
@@ -56,7 +58,7 @@ def replay(
     if files.exists(landing):
         raise FileExistsError(f"{folder} already holds a replay")
     starts = rows.approxQuantile(order, [number / deliveries for number in range(deliveries)], 0.01)
-    cuts = sorted(set(starts[1:]))
+    cuts = sorted({min(int(start), _LARGEST_BIGINT) for start in starts[1:]})
 
     def prepare(number: int) -> None:
         delivery = rows.where(F.col(order) > cuts[number - 1]) if number else rows

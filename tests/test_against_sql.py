@@ -1,5 +1,7 @@
 """Every job that SQL can state must return what DuckDB returns for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fundarium.plans import refresh
@@ -122,11 +124,23 @@ END_TO_END = (
 )
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_on_tables_full_of_odd_rows(spark, odd_dir, job):
-    assert assert_matches_sql(job(spark, odd_dir), JOBS[job], odd_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir):
+    """The selected comparisons, a few running at a time: one job on tiny tables leaves most cores idle."""
+    folders = {"odd": odd_dir, "sample": sample_dir}
+
+    def compare(job, tables):
+        return assert_matches_sql(job(spark, folders[tables]), JOBS[job], folders[tables])
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as threads:
+        yield {item: threads.submit(compare, **item.callspec.params) for item in selected}
+        threads.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("job", END_TO_END, ids=lambda job: job.__name__)
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), JOBS[job], sample_dir) > 0
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [*((job, "odd") for job in JOBS), *((job, "sample") for job in END_TO_END)],
+)
+def test_rows_equal_those_of_the_sql(request, comparisons, job, tables):
+    assert comparisons[request.node].result() > 0

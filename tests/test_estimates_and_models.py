@@ -41,6 +41,13 @@ def test_coverage_estimates_are_within_five_percent(spark, sample_dir):
         assert estimate[2:] == pytest.approx((row["companies"], row["days"]), rel=0.05, abs=2)
 
 
+def test_coverage_estimates_ignore_repeats_order_and_partitioning(spark):
+    days = spark.range(50_000, numPartitions=1).selectExpr("id AS company_id", "DATE '2024-03-01' AS price_date")
+    once, twice = ({"stock_prices": rows} for rows in (days, days.union(days).repartition(5)))
+    estimates = [values(approx_price_coverage(spark, tables).drop("price_rows")) for tables in (once, twice)]
+    assert estimates[0] == estimates[1]
+
+
 def test_quartiles_are_own_values_near_their_place(spark, sample_dir):
     exact = run_sql(
         f"""SELECT list(pe_ratio ORDER BY pe_ratio) AS ratios FROM {listed(standing("financial_ratios"))}

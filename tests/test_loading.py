@@ -147,6 +147,14 @@ def test_a_missing_source_is_audited_and_stops_the_load(spark, data_dir, tmp_pat
     assert load.warehouse["stock_prices"].count() == 1
 
 
+def test_a_damaged_source_is_audited_and_stops_the_load(spark, data_dir, tmp_path):
+    (tmp_path / "sheet_rows.parquet").write_text("Made up for the test, and not Parquet at all.")
+    load = jobs.new_load(spark, data_dir)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load.run(sheet_rows_in(spark, tmp_path), ["sectors", "companies"])
+    assert values(read_audit_log(spark, load.audit.root), "table_name", "status") == [("sectors", "FAILED")]
+
+
 def test_a_failed_write_is_audited_and_the_load_goes_on(spark, data_dir, tmp_path):
     (tmp_path / COMPANIES.name).write_text("A file stands where the table's folder should be.")
     audit = jobs.load_full(spark, data_dir, tmp_path, [COMPANIES.name, STOCK_PRICES.name])
