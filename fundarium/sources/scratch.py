@@ -36,14 +36,14 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self.folder = new_folder(spark, "scratch")
 
     def keep(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back: computed once, lineage cut, size known to the planner.
 
         With ``by``, each value of that column gets its own subfolder and can be read alone.
         """
-        path = f"{self._folder}/{uuid4().hex}"
+        path = f"{self.folder}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -51,5 +51,5 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        files = FileSystem(self._spark, self._folder)
-        files.hadoop.delete(files.path(self._folder), True)
+        files = FileSystem(self._spark, self.folder)
+        files.hadoop.delete(files.path(self.folder), True)

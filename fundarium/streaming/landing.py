@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from fundarium.session import side_by_side
 from fundarium.sources.filesystem import FileSystem
+from fundarium.sources.scratch import Scratch
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -46,27 +47,33 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str)
 
 
 def replay(
-    rows: DataFrame, order: str, stream: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3
+    rows: DataFrame,
+    order: str,
+    stream: Callable[[DataFrame], DataStreamWriter],
+    checkpoint_dir: str,
+    deliveries: int = 3,
 ) -> None:
     """Backfill a ``stream`` from stored rows, in ``deliveries`` of about equal size that follow the id ``order``.
 
     The stream is stopped after each delivery and restarted from its checkpoint for the next, just as
-    when it runs on a schedule. Landing folder and checkpoint are made in ``folder``.
+    when it runs on a schedule. The deliveries land in a scratch folder that is removed afterwards.
     """
-    spark, landing = rows.sparkSession, f"{folder}/landing"
-    files = FileSystem(spark, landing)
-    if files.exists(landing):
-        raise FileExistsError(f"{folder} already holds a replay")
-    starts = rows.approxQuantile(order, [number / deliveries for number in range(deliveries)], 0.01)
-    cuts = sorted({min(int(start), _LARGEST_BIGINT) for start in starts[1:]})
-
-    def prepare(number: int) -> None:
-        delivery = rows.where(F.col(order) > cuts[number - 1]) if number else rows
-        delivery = delivery.where(F.col(order) <= cuts[number]) if number < len(cuts) else delivery
-        delivery.write.parquet(f"{landing}/_{number}")
-
-    numbers = range(len(cuts) + 1)
-    side_by_side(spark, prepare, numbers)
-    for number in numbers:
-        files.put_in_place(f"{landing}/_{number}", f"{landing}/{number}")
-        catch_up(spark, stream(arrivals(spark, landing, rows.schema)), f"{folder}/checkpoint")
+    spark = rows.sparkSession
+    if FileSystem(spark, checkpoint_dir).exists(checkpoint_dir):
+        raise FileExistsError(f"The stream at {checkpoint_dir} has already started and would see its rows twice")
+    parts = _split_in_order(rows, order, deliveries)
+    with Scratch(spark) as scratch:
+        landing, files = scratch.folder, FileSystem(spark, scratch.folder)
+        side_by_side(spark, lambda number: parts[number].write.parquet(f"{landing}/_{number}"), range(len(parts)))
+        for number in range(len(parts)):
+            files.put_in_place(f"{landing}/_{number}", f"{landing}/{number}")
+            catch_up(spark, stream(arrivals(spark, landing, rows.schema)), checkpoint_dir)
+
+
+def _split_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    starts = rows.approxQuantile(order, [number / parts for number in range(parts)], 0.01)
+    split = []
+    for cut in sorted({min(int(start), _LARGEST_BIGINT) for start in starts[1:]}):
+        split.append(rows.where(F.col(order) <= cut))
+        rows = rows.where(F.col(order) > cut)
+    return [*split, rows]

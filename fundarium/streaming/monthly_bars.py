@@ -1,5 +1,7 @@
 """Monthly open, high, low, close and volume, corrected whenever a late row arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,5 +63,5 @@ def stream_monthly_bars(
     """Replay the price history through the stream, and return the bars as finally written."""
     store = Store(spark, out_dir or new_folder(spark, "monthly-bars"))
     prices = open_tables(spark, source)[STOCK_PRICES.name].select(*COMPANY_DATE, *_DAY)
-    replay(prices, "id", lambda arriving: keep_monthly_bars(arriving, store), store.root, deliveries)
+    replay(prices, "id", partial(keep_monthly_bars, store=store), f"{store.root}/checkpoint", deliveries)
     return bars_table(store).read()

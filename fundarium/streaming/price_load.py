@@ -44,5 +44,6 @@ def stream_price_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = working_copy(spark, data_dir, out_dir)
     audit = Store(spark, f"{warehouse.root}/audit")
     sheets = warehouse["sheet_rows"].where(F.col("table_name") == STOCK_PRICES.name)
-    replay(sheets, "row_id", partial(keep_loading_prices, warehouse=warehouse, audit=audit), warehouse.root, deliveries)
+    stream = partial(keep_loading_prices, warehouse=warehouse, audit=audit)
+    replay(sheets, "row_id", stream, f"{warehouse.root}/checkpoint", deliveries)
     return keyed_rows(audit.read(_LEDGER).where("reason IS NULL"), STOCK_PRICES)

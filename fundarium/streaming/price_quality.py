@@ -59,5 +59,5 @@ def stream_price_quality(
     store, tables = Store(spark, out_dir or new_folder(spark, "price-quality")), open_tables(spark, source)
     stream = partial(keep_price_quality, companies=tables[COMPANIES.name], store=store)
     prices = tables[STOCK_PRICES.name].drop("volume", "adjusted_close", "updated_at")
-    replay(prices, "id", stream, store.root, deliveries)
+    replay(prices, "id", stream, f"{store.root}/checkpoint", deliveries)
     return store.read(DAILY_COUNTS, _SCHEMA)

@@ -6,6 +6,8 @@ the companies that it touches. A window only moves forward, so older days are dr
 whenever the table is rewritten.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -54,5 +56,5 @@ def stream_year_ranges(
     """Replay the price history through the stream, and return the ranges as finally written."""
     store = Store(spark, out_dir or new_folder(spark, "year-ranges"))
     prices = open_tables(spark, source)[STOCK_PRICES.name].select("id", *COMPANY_DATE, *_PRICES)
-    replay(prices, "id", lambda arriving: keep_year_ranges(arriving, store), store.root, deliveries)
+    replay(prices, "id", partial(keep_year_ranges, store=store), f"{store.root}/checkpoint", deliveries)
     return ranges_table(store).read()

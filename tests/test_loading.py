@@ -1,17 +1,25 @@
 """What a load leaves behind, and how it behaves when something goes wrong. All companies are made up."""
 
+import csv
+import io
+import zipfile
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fundarium.functions.sheets import NULL_TOKENS
 from fundarium.plans.loading import jobs
 from fundarium.plans.loading.audit import AUDIT_SCHEMA, AUDIT_TABLE, read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load, quarantine_of
+from fundarium.plans.loading.sql import FULL_LOAD_AUDIT
 from fundarium.schema import COMPANIES, PROS_AND_CONS, STAMPS, STOCK_PRICES, TABLES
 from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in, with_aliases
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse
-from tests.support import STORED_AT, listed, records, sheet, values, write_tables
+from fundarium.sources.xlsx import read_sheet
+from tests.support import STORED_AT, assert_matches_sql, listed, records, sheet, values, write_tables
 from tests.workbooks import grid, workbook
 
 LOADED_AT = datetime(2025, 7, 2, 8, 30, tzinfo=UTC)
@@ -204,6 +212,24 @@ def test_files_load_in_order_of_their_ids_whatever_their_format(spark, folder_wi
     assert values(read_audit_log(spark, tmp_path / "audit"), "error_message")[-1][0].startswith("Unreadable workbook")
 
 
+def test_sample_files_load_like_the_same_rows_in_sheets(spark, sample_dir, folder_with):
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in (*TABLES, "source_files")}
+    sheet_rows = []
+    for file in sorted(tables.pop("source_files"), key=lambda file: file["file_id"]):
+        content = file["content"] or b""
+        if file["file_name"].lower().endswith(".csv"):
+            lines = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))
+        else:
+            lines = list(read_sheet(content).values()) if zipfile.is_zipfile(io.BytesIO(content)) else []
+        filled = [cells for cells in lines[1:] if set(cells) - {None, *NULL_TOKENS}]
+        sheet_rows += sheet(file["table_name"], str(file["file_id"]), lines[0], *filled) if filled else []
+
+    audit = jobs.load_delivered_files(spark, sample_dir).withColumn("source_file", F.col("file_id").cast("string"))
+    expected = f"SELECT source_file, {', '.join(COUNTS)} FROM ({FULL_LOAD_AUDIT}) WHERE rows_attempted > 0"
+    loaded = audit.select("source_file", *COUNTS).where("rows_attempted > 0")
+    assert assert_matches_sql(loaded, expected, folder_with(**tables, sheet_rows=sheet_rows)) > 50
+
+
 def test_workbooks_of_several_tables_load_together(spark, folder_with):
     files = records(
         "table_name file_name content",
