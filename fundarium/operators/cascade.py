@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.operators.dedup import with_whole_key
-from fundarium.operators.joins import attach
+from fundarium.operators.joins import attach, keys_held_by
 from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, TABLES
 from fundarium.sources.warehouse import Tables
 
 
 def delete_companies(tables: Tables, company_ids: DataFrame) -> dict[str, DataFrame]:
     """Remove companies with all their rows. Ids that no company has are ignored, so orphans stay."""
-    known = tables[COMPANIES.name].select("company_id").distinct()
-    removed = known.join(company_ids.select("company_id").distinct(), "company_id", "left_semi")
+    removed = keys_held_by(tables[COMPANIES.name], company_ids.select("company_id").distinct())
     return {
         spec.name: attach(tables[spec.name], removed, ["company_id"], "left_anti")
         for spec in (COMPANIES, *CHILD_TABLES)

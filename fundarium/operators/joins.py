@@ -31,6 +31,11 @@ def flag_present(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: st
     return attach(rows, present, key).withColumn(flag, F.col(flag).isNotNull())
 
 
+def keys_held_by(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the distinct ``keys`` that occur in a large ``table``, which is not shuffled if they are few."""
+    return attach(table.select(keys.columns), keys, keys.columns, "left_semi").distinct()
+
+
 def resolve_id(rows: DataFrame, parents: DataFrame, name: str, id_column: str) -> DataFrame:
     """Add the lowest ``id_column`` among the parents with the row's ``name``; null if there is none."""
     lowest = with_whole_key(parents, [name]).groupBy(name).agg(F.min(id_column).alias(id_column))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundarium.functions.dates import clean_fiscal_year
 from fundarium.functions.sheets import cell_where, names_ticker
 from fundarium.functions.text import clean_ticker
+from fundarium.operators.joins import attach
 from fundarium.operators.reshape import METRIC_HEADER
 from fundarium.plans.loading.candidates import candidates_for
 from fundarium.plans.loading.verdicts import judge, reason_code
@@ -49,7 +50,7 @@ def unknown_tickers(spark: SparkSession, source: Source) -> DataFrame:
         F.bool_or(F.isnull("used_in")).alias("announced"),
     )
     known = tables[COMPANIES.name].select("ticker").distinct()
-    return per_ticker.where("ticker IS NOT NULL AND sheet_rows > 0").join(known, "ticker", "left_anti")
+    return attach(per_ticker.where("ticker IS NOT NULL AND sheet_rows > 0"), known, ["ticker"], "left_anti")
 
 
 def unrecognized_headers(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ Each table goes through three steps, and each step ends in one commit under the
 3. account: append the failed rows to the quarantine, and one entry per file to the audit.
 
 A load that is started again under the same id skips the steps that it finds committed. The later
-steps read only the ledger, so they still know which rows were new after those are in the table.
+steps take their verdicts from the ledger, so they know which rows were new even once those are stored.
 """
 
 import logging

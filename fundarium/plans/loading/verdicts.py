@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundarium.operators.constraints import breaks_any, names_of_broken, row_rules
 from fundarium.operators.dedup import with_whole_key
-from fundarium.operators.joins import attach
+from fundarium.operators.joins import attach, keys_held_by
 from fundarium.schema import COMPANIES, SECTORS, STATEMENTS, STOCK_PRICES, TableSpec
 from fundarium.sources.deliveries import FILE
 from fundarium.sources.scratch import Scratch
@@ -49,7 +49,6 @@ def _with_claims(
     """For each contested key, add ``_first_<key>``, the first row in the running that has it, and ``_stored_<key>``.
 
     Claims are aggregated and joined back, so a key with very many rows never lands in one task.
-    Stored keys are cut down to the delivered ones first: a small delivery does not shuffle the history.
     """
     running = rows.where("reason IS NULL")
     for name, key in keys.items():
@@ -59,7 +58,7 @@ def _with_claims(
             claimants = claimants.unionByName(earlier.select(claimants.columns).join(delivered, key, "left_semi"))
         first, is_stored = f"_first_{name}", f"_stored_{name}"
         claims = claimants.groupBy(*scope, *key).agg(F.min("row_id").alias(first), F.count("*").alias("_claims"))
-        held = stored.select(*key).distinct().join(delivered, key, "left_semi").withColumn(is_stored, F.lit(True))
+        held = keys_held_by(stored, delivered).withColumn(is_stored, F.lit(True))
         claims = attach(claims, held, key) if scope else claims.join(held, key, "left")
         contested = claims.where(f"_claims > 1 OR {is_stored}").drop("_claims")
         rows = attach(rows, contested, [*scope, *key])

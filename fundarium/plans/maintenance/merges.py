@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundarium.operators.constraints import split_by_row_rules
 from fundarium.operators.dedup import last_rows, standing_rows
-from fundarium.operators.joins import resolve_id, union_all
+from fundarium.operators.joins import keys_held_by, resolve_id, union_all
 from fundarium.operators.merge import apply_updates
 from fundarium.operators.numbering import assign_ids, stamp
 from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
@@ -39,20 +39,21 @@ def _replace(warehouse: Warehouse, spec: TableSpec, merged: DataFrame) -> DataFr
 def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time: datetime, **how: bool) -> DataFrame:
     """Merge ``changes`` into the standing rows of an annual or price table, and return it as written.
 
-    ``changes`` has the natural key, once per value, the measures and a ``row_id``. Stored rows keep their
-    id and creation time; new ones are numbered in source order. ``how`` goes to ``apply_updates``.
+    ``changes`` has the natural key, once per value, a ``row_id`` and any other columns. Stored rows keep
+    their id and creation time; new ones are numbered in source order. ``how`` goes to ``apply_updates``.
     """
     key, stored = spec.natural_key, warehouse[spec.name]
     _, period = key
+    columns = [field.name for field in spec.fields if field.name not in key]
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.keep(changes.select(*key, "row_id", *spec.measures))
-        stored_keys = stored.select(*key).distinct().join(changes, key, "left_semi")
+        changes = scratch.keep(changes.select(*key, "row_id", *(name for name in columns if name in changes.columns)))
+        stored_keys = keys_held_by(stored, changes.select(*key))
         new_rows = assign_ids(changes.join(stored_keys, key, "left_anti"), stored, "id", ["row_id", *key])
-        standing = standing_rows(stored, period, *spec.measures, *STAMPS)
+        standing = standing_rows(stored, period, *columns, *STAMPS)
         kept = apply_updates(standing, changes.drop("row_id"), key, run_time, **how)
         inserted = stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))
         written = _replace(warehouse, spec, union_all([kept, inserted]))
-    return written.select(*key, *spec.measures, "outcome", "updated_at")
+    return written.select(*key, *columns, "outcome", "updated_at")
 
 
 def merge_price_corrections(

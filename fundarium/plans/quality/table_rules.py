@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundarium.operators.joins import Frames, union_all
+from fundarium.operators.joins import Frames, attach, union_all
 from fundarium.operators.partitioning import repeat_rows
 from fundarium.plans.quality.failures import failure, identifier
 from fundarium.plans.quality.suite import CRITICAL, WARNING
@@ -52,10 +52,10 @@ def repeated_records(frames: Frames, key: Sequence[str]) -> DataFrame:
 def orphans(frames: Frames, reference: str, parent_table: str, parents: DataFrame) -> DataFrame:
     """DQ-03: one failure per row whose non-null ``reference`` no parent has.
 
-    References are counted first, so the join sees each value once however many rows hold it.
+    References are counted first, so no shuffle carries a value more than once per task.
     """
     used = _key_counts(frames, [reference]).where(F.isnotnull(reference))
-    missing = used.join(parents.select(reference).distinct(), reference, "left_anti")
+    missing = attach(used, parents.select(reference).distinct(), [reference], "left_anti")
     texts = failure(
         rule_id="DQ-03",
         severity=CRITICAL,

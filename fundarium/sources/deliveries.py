@@ -122,18 +122,19 @@ def _decode(
     """
     numbers = number_by_position(files.select("file_id"), ["file_id"], "file_no")
     decoded = file_rows(files.join(numbers, "file_id", "left"), sheet, header_row)
-    decoded = scratch.keep(decoded.hint("rebalance"), by="table_name" if len(tables) > 1 else None)
+    any_price_field = F.coalesce(*(field.raw() for field in PRICE_SHEET_FIELDS))
+    any_value = F.when(_meant_for(STOCK_PRICES.name), any_price_field).otherwise(F.array_max("cells"))
+    decoded = decoded.hint("rebalance").withColumn("is_blank", any_value.isNull())
+    decoded = scratch.keep(decoded, by="table_name" if len(tables) > 1 else None)
 
     row_id = (F.shiftleft("file_no", 31) + F.col("row_no")).alias("row_id")
     source_file = F.col("file_name").alias("source_file")
-    any_price_field = F.coalesce(*(field.raw() for field in PRICE_SHEET_FIELDS))
 
     def delivery(table: str) -> Delivery:
         rows = decoded.where(_meant_for(table))
-        any_value = any_price_field if table == STOCK_PRICES.name else F.array_max("cells")
         errors = rows.where("error IS NOT NULL").select("file_id", "error")
         return Delivery(
-            rows.where(any_value.isNotNull()).select(row_id, "file_id", source_file, "table_name", "headers", "cells"),
+            rows.where("NOT is_blank").select(row_id, "file_id", source_file, "table_name", "headers", "cells"),
             files.where(_meant_for(table)).select("file_id", source_file).join(errors, "file_id", "left"),
         )
 

@@ -45,5 +45,6 @@ class FileSystem:
 
     def put_in_place(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
+        self.hadoop.mkdirs(self.path(path).getParent())
         if self.exists(path) or not self.hadoop.rename(self.path(draft), self.path(path)):
             raise FileExistsError(f"Another writer has made {path}")

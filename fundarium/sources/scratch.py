@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundarium.sources.filesystem import FileSystem
 
+# Small row groups let the next step use more tasks than wrote the files.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``.
@@ -43,9 +46,13 @@ class Scratch:
 
         With ``by``, each value of that column gets its own subfolder and can be read alone.
         """
+        return self._spark.read.schema(rows.schema).parquet(self.write(rows, by))
+
+    def write(self, rows: DataFrame, by: str | None = None) -> str:
+        """Write ``rows`` to a new subfolder and return its path."""
         path = f"{self.folder}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=by)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=by)
+        return path
 
     def __enter__(self) -> Self:
         return self

@@ -61,12 +61,11 @@ def replay(
     spark = rows.sparkSession
     if FileSystem(spark, checkpoint_dir).exists(checkpoint_dir):
         raise FileExistsError(f"The stream at {checkpoint_dir} has already started and would see its rows twice")
-    parts = _split_in_order(rows, order, deliveries)
     with Scratch(spark) as scratch:
-        landing, files = scratch.folder, FileSystem(spark, scratch.folder)
-        side_by_side(spark, lambda number: parts[number].write.parquet(f"{landing}/_{number}"), range(len(parts)))
-        for number in range(len(parts)):
-            files.put_in_place(f"{landing}/_{number}", f"{landing}/{number}")
+        landing, files = f"{scratch.folder}/landing", FileSystem(spark, scratch.folder)
+        prepared = side_by_side(spark, scratch.write, _split_in_order(rows, order, deliveries))
+        for number, delivery in enumerate(prepared):
+            files.put_in_place(delivery, f"{landing}/{number}")
             catch_up(spark, stream(arrivals(spark, landing, rows.schema)), checkpoint_dir)
 
 

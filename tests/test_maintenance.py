@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundarium.plans.maintenance import cascades, merges
 from fundarium.plans.maintenance.merges import PERIOD_CLOSE
-from fundarium.schema import STAMPS, STOCK_PRICES
+from fundarium.schema import ANALYSIS, STAMPS, STOCK_PRICES
 from fundarium.sources.warehouse import Warehouse, working_copy
 from tests.support import STORED_AT, listed, records, sheet, values
 
@@ -86,6 +86,20 @@ def test_restated_figures_replace_only_themselves_and_only_once(spark, data_dir,
     assert values(second) == values(first.withColumn("outcome", F.lit("unchanged")))
 
 
+def test_any_annual_table_takes_changes_to_some_of_its_columns(spark, folder_with):
+    tables = working_copy(
+        spark, folder_with(analysis=records("company_id year roe analyst_rating", (1, 2024, 9, "BUY")))
+    )
+    changes = ids(
+        spark, "row_id company_id year", (1, 1, 2024), (2, 1, 2025)
+    ).withColumn("analyst_rating", F.lit("SELL"))
+    merges.upsert(tables, ANALYSIS, changes, PERIOD_CLOSE)
+    assert values(tables["analysis"], "id", "roe", "analyst_rating", "updated_at") == [
+        (1, 9.0, "SELL", PERIOD_CLOSE),
+        (2, None, "SELL", PERIOD_CLOSE),
+    ]
+
+
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, data_dir):
     tables = working_copy(spark, data_dir)
     before = values(tables["stock_prices"])
