@@ -71,8 +71,8 @@ def split_by_keys(rows: DataFrame, spec: TableSpec, parents: DataFrame | None =
         copies = attach(copies, contested, key)
         rules[f"unique_{name}"] = f"{row_key} > {owner}"
     if spec.parent:
-        reference = spec.parent.id_column
-        copies = flag_present(copies, parents, [reference], "_has_parent")
-        rules["no_parent"] = f"{reference} IS NOT NULL AND NOT _has_parent"
+        foreign_key = spec.parent.id_column
+        copies = flag_present(copies, parents, [foreign_key], "_has_parent")
+        rules["no_parent"] = f"{foreign_key} IS NOT NULL AND NOT _has_parent"
     rejected = _rejected(copies, {"repeated_id": "_copies > 1", **rules}, rows.columns)
     return Split(_accepted(copies, rules, rows.columns), rejected)

@@ -50,7 +50,7 @@ def quarantine_of(spec: TableSpec) -> str:
 
 def _describe(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0]
+    return text.strip().partition("\n")[0] or type(error).__name__
 
 
 class Load:
@@ -83,7 +83,7 @@ class Load:
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
-        self.restart_audit()
+        self._restart_audit()
         asked = [spec for name, spec in TABLES.items() if name in tables]
         if due := [spec for spec in asked if not self.audit.has_committed(self._label("account", spec))]:
             with Scratch(self.spark) as scratch, Background(self.spark) as accounting:
@@ -94,12 +94,6 @@ class Load:
                     side_by_side(self.spark, lambda spec: self._load(spec, deliveries[spec.name], accounting), specs)
         return self.audit.read(AUDIT_TABLE, AUDIT_SCHEMA)
 
-    def restart_audit(self) -> None:
-        """Empty the audit table and its CSV log, once per load. Ledgers and quarantines keep their history."""
-        label = f"{self.load_id}/start"
-        if not self.audit.has_committed(label):
-            self.audit.commit(*(Batch(name, (), replaces=True) for name in (AUDIT_TABLE, AUDIT_LOG)), label=label)
-
     def judge(self, spec: TableSpec, delivery: Delivery, earlier: DataFrame | None = None) -> None:
         """Write the table's ledger. ``earlier`` holds rows of previous loads that are first for their key."""
         label = self._label("judge", spec)
@@ -129,21 +123,11 @@ class Load:
             rows = assign_ids(rows, self.warehouse.or_empty(spec.name), spec.id_column, order)
         self.warehouse.commit(self.warehouse.stage_table(spec, stamp(rows, self.load_time)), label=label)
 
-    def account(self, spec: TableSpec, delivery: Delivery, write_error: str | None = None) -> None:
-        """Quarantine the ledger's failed rows and audit every file. A ``write_error`` fails the accepted rows too."""
+    def account(self, spec: TableSpec, delivery: Delivery) -> None:
+        """Quarantine the ledger's failed rows and audit every file."""
         label = self._label("account", spec)
-        if self.audit.has_committed(label):
-            return
-        judged = self.ledger(spec)
-        if write_error:
-            judged = judged.fillna({"reason": "write_failed"}).withColumn("file_error", F.lit(write_error))
-        failed = judged.where(outcome() == "failed").drop("file_error").withColumn("load_id", F.lit(self.load_id))
-        quarantined, entries = all_at_once(
-            self.spark,
-            lambda: self.audit.stage(quarantine_of(spec), failed),
-            lambda: self._stage_entries(audit_entries(judged, delivery, spec, self.load_id, self.load_time)),
-        )
-        self.audit.commit(quarantined, *entries, label=label)
+        if not self.audit.has_committed(label):
+            self.audit.commit(*self._stage_accounts(spec, delivery), label=label)
 
     def ledger(self, spec: TableSpec) -> DataFrame:
         """Every row that this load judged for the table, with its cleaned values and ``reason``."""
@@ -157,6 +141,12 @@ class Load:
     def _label(self, step: str, spec: TableSpec) -> str:
         return f"{self.load_id}/{step}/{spec.name}"
 
+    def _restart_audit(self) -> None:
+        """Empty the audit table and its CSV log, once per load. Ledgers and quarantines keep their history."""
+        label = f"{self.load_id}/start"
+        if not self.audit.has_committed(label):
+            self.audit.commit(*(Batch(name, (), replaces=True) for name in (AUDIT_TABLE, AUDIT_LOG)), label=label)
+
     @contextmanager
     def _auditing_read_errors(self, spec: TableSpec) -> Iterator[None]:
         """Enter an error in the audit before it stops the load. The table stays due, so a restart tries it again."""
@@ -170,16 +160,32 @@ class Load:
             raise
 
     def _load(self, spec: TableSpec, delivery: Delivery, accounting: Background) -> None:
-        """Return as soon as the rows are in: child tables need those, but need not wait for the audit."""
+        """Take a table through its steps, and return as soon as its rows are in.
+
+        Its accounts are written meanwhile and committed after the rows; child tables need not wait for them.
+        """
         with self._auditing_read_errors(spec):
             self.judge(spec, delivery)
-        write_error = None
+        accounts = accounting.start(self._stage_accounts, spec, delivery)
         try:
             self.insert(spec)
         except _IO_ERRORS as error:
-            write_error = _describe(error)
-            logger.error("Could not write %s: %s", spec.name, write_error)
-        accounting.start(self.account, spec, delivery, write_error)
+            logger.error("Could not write %s: %s", spec.name, _describe(error))
+            accounts = accounting.start(self._stage_accounts, spec, delivery, _describe(error))
+        accounting.start(lambda: self.audit.commit(*accounts.result(), label=self._label("account", spec)))
+
+    def _stage_accounts(self, spec: TableSpec, delivery: Delivery, write_error: str | None = None) -> list[Batch]:
+        """Write the table's quarantine rows and audit entries. A ``write_error`` fails the accepted rows too."""
+        judged = self.ledger(spec)
+        if write_error:
+            judged = judged.fillna({"reason": "write_failed"}).withColumn("file_error", F.lit(write_error))
+        failed = judged.where(outcome() == "failed").drop("file_error").withColumn("load_id", F.lit(self.load_id))
+        quarantined, entries = all_at_once(
+            self.spark,
+            lambda: self.audit.stage(quarantine_of(spec), failed),
+            lambda: self._stage_entries(audit_entries(judged, delivery, spec, self.load_id, self.load_time)),
+        )
+        return [quarantined, *entries]
 
     def _stage_entries(self, entries: DataFrame) -> list[Batch]:
         table = self.audit.stage(AUDIT_TABLE, entries)

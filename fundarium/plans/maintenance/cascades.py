@@ -87,13 +87,13 @@ def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None
         new_ids = side_by_side(spark, lambda spec: _ids_by_name(warehouse, spec, scratch), (SECTORS, COMPANIES))
         renumber(warehouse, *new_ids)
 
-    def references(spec: TableSpec) -> DataFrame:
-        reference = spec.parent.id_column
-        return warehouse.read(spec.name, f"{spec.ddl}, {reference}_replaced boolean").selectExpr(
+    def foreign_keys(spec: TableSpec) -> DataFrame:
+        foreign_key = spec.parent.id_column
+        return warehouse.read(spec.name, f"{spec.ddl}, {foreign_key}_replaced boolean").selectExpr(
             f"'{spec.name}' AS table_name",
             f"{spec.id_column} AS row_key",
-            f"{reference} AS parent_id",
-            f"{reference}_replaced AS had_parent",
+            f"{foreign_key} AS parent_id",
+            f"{foreign_key}_replaced AS had_parent",
         )
 
-    return union_all(map(references, (COMPANIES, *CHILD_TABLES))).distinct()
+    return union_all(map(foreign_keys, (COMPANIES, *CHILD_TABLES))).distinct()

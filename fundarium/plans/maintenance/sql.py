@@ -25,12 +25,12 @@ def _row_breaches(spec: TableSpec):
 
 
 def _key_breaches(spec: TableSpec):
-    row_key, reference = spec.id_column, spec.parent.id_column
+    row_key, foreign_key = spec.id_column, spec.parent.id_column
     yield _breach(spec, "repeated_id", f"(SELECT count(*) FROM {spec.name} s WHERE s.{row_key} = r.{row_key}) > 1")
     yield _breach(
         spec,
         "no_parent",
-        f"{reference} IS NOT NULL AND {reference} NOT IN (SELECT {reference} FROM {spec.parent.name})",
+        f"{foreign_key} IS NOT NULL AND {foreign_key} NOT IN (SELECT {foreign_key} FROM {spec.parent.name})",
     )
     for name, key in spec.unique.items():
         same_key = " AND ".join(f"s.{column} = r.{column}" for column in key)

@@ -41,9 +41,9 @@ def _failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Ite
             names = [table for table in suite.ANNUAL_TABLES if (table in suite.NATURAL_KEYS) == shared]
             yield table_rules.repeated_years({table: tables[table] for table in names})
     if "DQ-03" in rules:
-        references = {spec.name: (spec.parent.id_column, spec.parent.name) for spec in suite.REFERRING_TABLES}
-        for (reference, parent), frames in _grouped_by_key(tables, references).items():
-            yield table_rules.orphans(frames, reference, parent, tables[parent])
+        foreign_keys = {spec.name: (spec.parent.id_column, spec.parent.name) for spec in suite.REFERRING_TABLES}
+        for (foreign_key, parent), frames in _grouped_by_key(tables, foreign_keys).items():
+            yield table_rules.orphans(frames, foreign_key, parent, tables[parent])
     if "DQ-12" in rules:
         yield table_rules.short_histories(tables["profitandloss"], "profitandloss", limits.min_years)
     if "DQ-14" in rules:

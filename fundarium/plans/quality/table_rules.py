@@ -49,20 +49,20 @@ def repeated_records(frames: Frames, key: Sequence[str]) -> DataFrame:
     )
 
 
-def orphans(frames: Frames, reference: str, parent_table: str, parents: DataFrame) -> DataFrame:
-    """DQ-03: one failure per row whose non-null ``reference`` no parent has.
+def orphans(frames: Frames, foreign_key: str, parent_table: str, parents: DataFrame) -> DataFrame:
+    """DQ-03: one failure per row whose non-null ``foreign_key`` no parent has.
 
     References are counted first, so no shuffle carries a value more than once per task.
     """
-    used = _key_counts(frames, [reference]).where(F.isnotnull(reference))
-    missing = attach(used, parents.select(reference).distinct(), [reference], "left_anti")
+    used = _key_counts(frames, [foreign_key]).where(F.isnotnull(foreign_key))
+    missing = attach(used, parents.select(foreign_key).distinct(), [foreign_key], "left_anti")
     texts = failure(
         rule_id="DQ-03",
         severity=CRITICAL,
         table_name=F.col("table_name"),
-        column_name=reference,
-        row_identifier=F.col(reference).cast("string"),
-        expected=f"exists in {parent_table}.{reference}",
+        column_name=foreign_key,
+        row_identifier=F.col(foreign_key).cast("string"),
+        expected=f"exists in {parent_table}.{foreign_key}",
         actual="no matching parent row",
     )
     return repeat_rows(missing, "count").select(texts)

@@ -73,9 +73,9 @@ def _date_text(serial: str, counts_from_1904: bool) -> str:
         return serial
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
