@@ -1,4 +1,4 @@
-"""Reading numbers from cells, and rounding and printing them the same way everywhere."""
+"""Reading numbers from cells, and rounding them the same way everywhere."""
 
 import math
 
@@ -76,6 +76,7 @@ def clean_currency(cell: Column, scale: float = 1.0) -> Column:
         F.regexp_replace(inner, rf"{unit}{SPACE}*+\z|,", ""),
         lambda bare: sign(bare, minus) * _finite_number(F.regexp_replace(bare, minus, "")),
     )
+    # Without brackets, exponents or odd spaces, it is enough to drop the decoration.
     is_usual = cell.rlike(rf"\A-?+{symbol}?+ ?+\d[\d,]{{0,30}}+(?:\.\d*+)?+ ?+{unit}?\z")
     usual_form = F.regexp_replace(cell, r"[^-.\d]++", "").cast("double")
     return _without_negative_zero(F.when(is_usual, usual_form).otherwise(any_form) * scale)

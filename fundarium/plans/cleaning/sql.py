@@ -34,7 +34,8 @@ def number(text: str) -> str:
 
 
 def whole_number(text: str) -> str:
-    through_double = _let("d", number("w"), "if(d = floor(d), try_cast(d AS BIGINT), NULL)")
+    underflows = "d = 0 AND regexp_matches(w, '^[^eE]*[1-9]')"
+    through_double = _let("d", number("w"), f"if(d = floor(d) AND NOT ({underflows}), try_cast(d AS BIGINT), NULL)")
     return _let("w", strip(text), f"if(regexp_full_match(w, '[+-]?[0-9]+'), try_cast(w AS BIGINT), {through_double})")
 
 

@@ -79,6 +79,10 @@ def judge(
     """
     keys = {SECTORS.id_column: [SECTORS.id_column], **spec.unique} if spec is SECTORS else dict(spec.unique)
     broken_rule = _reason("broken_rule", row_rules(spec))
+    if spec is STOCK_PRICES:
+        # Prices mostly come for recent days. This reaches the scan, which then skips the older history.
+        recent = F.col("price_date") >= candidates.where("reason IS NULL").select(F.min("price_date")).scalar()
+        stored, earlier = stored.where(recent), None if earlier is None else earlier.where(recent)
 
     if spec in _REDELIVERED:
         name = next(iter(keys))

@@ -1,8 +1,11 @@
 """The cell cleaners. All cells, the deliberately corrupted ones included, are made up."""
 
 import math
+import random
 from datetime import UTC, date, datetime
 
+import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
@@ -13,6 +16,7 @@ from fundarium.functions.dates import clean_fiscal_year, fiscal_year_of, to_date
 from fundarium.functions.numbers import clean_currency, clean_percentage, round_half_away, to_number, to_whole_number
 from fundarium.functions.sheets import cell_under
 from fundarium.functions.text import clean_company_name, clean_missing, clean_text, clean_ticker, clean_url
+from fundarium.plans.cleaning import sql
 from tests.support import settings
 
 EXAMPLES = {
@@ -184,6 +188,30 @@ def test_no_cell_fails_a_job_and_cleaning_twice_changes_nothing(spark, cells):
         assert row.to_number is None or row.to_number == float(cell.strip())
 
 
+NUMBER_PIECES = ["1", "20", "0", ".", ",", "-", "+", "e", "%"]
+
+
+@pytest.mark.parametrize(
+    ("cleaner", "restated", "pieces"),
+    [
+        (clean_currency, sql.currency, [*NUMBER_PIECES, "(", ")", "(5)", "₹", "$", "Cr", "crore", "M", "n", "k"]),
+        (clean_percentage, sql.percentage, NUMBER_PIECES),
+        (to_whole_number, sql.whole_number, ["1", "0", ".", "-", "+", "e1", "E-1"]),
+        (clean_fiscal_year, sql.fiscal_year, ["FY", "fy", "20", "24", "2100", "1999", "0", "-", "/", ".", "e", "Mar"]),
+        (to_date, sql.date, ["2024-02-", "0000-01-", "2/", "13/", "29", "29/", "2023", "2024", "T", "23:59:59"]),
+        (clean_ticker, sql.ticker, ["a", "B7", ".", "ns", ".NS", ".bo", "E", "&", "-", "é", "Z" * 9, "\x00"]),
+        (clean_company_name, sql.company_name, ["AB", "É", "c", "'", "3", "&", "\x7f", "漢"]),
+        (clean_text, sql.free_text, ["a", "é", "\r", "\r\n", "\x00", "\x0b", "\x85", "\N{LINE SEPARATOR}"]),
+        (clean_url, sql.url, ["HTTP://", "https://A.", "B", ".", "/", "?Q"]),
+    ],
+)
+def test_random_cells_read_the_same_in_sql(spark, cleaner, restated, pieces):
+    draw, pieces = random.Random(6), [*pieces, *pieces, " ", "\xa0", "\t", "\n", "\x1c"]
+    cells = sorted({"".join(draw.choices(pieces, k=draw.randrange(1, 7))) for _ in range(20_000)})
+    expected = duckdb.from_arrow(pa.table({"cell": cells})).select(f"cell, {restated('cell')}").fetchall()
+    assert dict(zip(cells, apply(spark, cleaner, cells), strict=True)).items() - set(expected) == set()
+
+
 def test_calendar_arithmetic(spark):
     days = [date(2024, 2, 29), date(2025, 2, 28), date(2025, 3, 31), date(2025, 4, 1)]
     assert apply(spark, year_earlier, days, "date") == [

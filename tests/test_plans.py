@@ -14,7 +14,7 @@ from fundarium.plans.quality.checks import find_failures
 from fundarium.plans.quality.row_rules import ROW_RULES
 from fundarium.plans.screens import standard
 from fundarium.plans.screens.publish import SCREENS
-from fundarium.schema import CASH_FLOW
+from fundarium.schema import CASH_FLOW, STOCK_PRICES
 from tests.support import executed_plan, settings, values
 
 # As on a cluster whose lookups are too large to broadcast, with the size limits scaled down to match.
@@ -58,6 +58,20 @@ def test_a_hot_key_is_split_when_rows_compete_for_it(spark, one_hot_company):
     assert values(judged.groupBy(outcome()).count()) == [("duplicate", 29_999), ("failed", 1), ("inserted", 60_000)]
 
 
+def test_recent_prices_are_judged_without_reading_older_history(spark, tmp_path):
+    days = spark.range(1000, numPartitions=10).selectExpr("1L AS company_id", "date_from_unix_date(id) AS price_date")
+    days.write.parquet(str(tmp_path / "history"))
+    candidates = days.where("price_date = date_from_unix_date(999)").selectExpr(
+        "*", "1L AS row_id", "string(NULL) AS reason", *(f"1 AS {name}" for name in STOCK_PRICES.measures)
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        judged = judge(candidates, spark.read.parquet(str(tmp_path / "history")), STOCK_PRICES)
+        assert [row.reason for row in judged.collect()] == ["already_stored: company_date"]
+    leaves = judged._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 @pytest.mark.parametrize(
     "job",
     [
