@@ -119,6 +119,7 @@ def test_folders_sheets_and_header_rows(spark, tmp_path):
         assert values(read_workbooks(spark, tmp_path, sheet, header_row=2)) == [(1, 3, 1, "Day", "1904-01-02", "OK")]
     assert values(read_workbooks(spark, tmp_path, "Absent"), "status") == [("FAILED",)]
     assert values(read_csv_files(spark, tmp_path), "file_id", "ticker") == [(2, "X")]
+    assert values(read_csv_files(spark, tmp_path / "prices.csv"), "file_id", "ticker") == [(1, "X")]
 
 
 def test_an_empty_file_in_a_folder_is_flagged(spark, tmp_path):
