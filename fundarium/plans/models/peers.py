@@ -36,10 +36,13 @@ def rank_scores(companies: DataFrame, scratch: Scratch) -> DataFrame:
 def _centres(scores: DataFrame, groups: int) -> list[list[float]]:
     """K-means centres, learned from the number of companies in each cell of a grid over the scores.
 
-    One pass reduces any number of companies to at most 10,000 weighted points. Their counts are exact
-    and their order fixed, so the centres do not depend on how the table happens to be partitioned.
+    This reduces any number of companies to at most 10,000 weighted points. Their counts are exact and
+    their order fixed, so the centres do not depend on how the table happens to be partitioned.
     """
-    cell = F.array(*((F.floor(F.col(score) * _GRID_STEPS) + 0.5) / _GRID_STEPS for score in SCORES.values()))
+    # The grid ends at the highest score, which is far below 1 if most companies tie for the top.
+    highest = scores.select(F.max(F.greatest(*SCORES.values()))).first()[0] or 1.0
+    step = highest / (_GRID_STEPS - 1)
+    cell = F.array(*(F.rint(F.col(score) / step) * step for score in SCORES.values()))
     cells = scores.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
     points = cells.select(array_to_vector("cell").alias("features"), "count").persist()
     try:

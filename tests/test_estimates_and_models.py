@@ -28,6 +28,13 @@ def accuracy(pairs):
     return sum(actual == predicted for actual, predicted in labelled) / len(labelled)
 
 
+def unexplained_share(peers):
+    rows = peers.toPandas()
+    scores = rows[list(SCORES.values())]
+    within = (scores - scores.groupby(rows.peer_group).transform("mean")) ** 2
+    return within.to_numpy().sum() / ((scores - scores.mean()) ** 2).to_numpy().sum()
+
+
 def test_coverage_estimates_are_within_five_percent(spark, sample_dir):
     exact = run_sql(
         """SELECT period, count(*) AS n, count(DISTINCT company_id) AS companies,
@@ -70,16 +77,18 @@ def test_peer_groups_are_tight_and_do_not_depend_on_partitioning(spark, sample_d
     exact = f"SELECT company_id, year, {shares} FROM {latest('analysis')} WHERE {' + '.join(SCORES)} IS NOT NULL"
     assert_matches_sql(peers.drop("peer_group"), exact, sample_dir)
 
-    rows = peers.toPandas()
-    scores = rows[list(SCORES.values())]
-    within = ((scores - scores.groupby(rows.peer_group).transform("mean")) ** 2).to_numpy().sum()
-    assert set(rows.peer_group) == set(range(8))
-    assert within <= 0.55 * ((scores - scores.mean()) ** 2).to_numpy().sum()
+    assert values(peers.select("peer_group").distinct()) == [(group,) for group in range(8)]
+    assert unexplained_share(peers) <= 0.55
 
     reshuffled = {"analysis": Warehouse(spark, sample_dir)["analysis"].repartition(5)}
     assert values(company_peer_groups(spark, reshuffled)) == values(peers)
 
 
+def test_peer_groups_are_tight_when_nearly_all_companies_tie(spark, folder_with):
+    rows = [{"company_id": number, "year": 2024, **dict.fromkeys(SCORES, min(number, 9))} for number in range(200)]
+    assert unexplained_share(company_peer_groups(spark, folder_with(analysis=rows))) <= 0.55
+
+
 @pytest.mark.parametrize("companies", [0, 1, 3])
 def test_too_few_distinct_companies_form_one_peer_group(spark, folder_with, companies):
     rows = [{"company_id": number, "year": 2024, **dict.fromkeys(SCORES, 1.0)} for number in range(companies)]
