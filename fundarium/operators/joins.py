@@ -25,6 +25,14 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_few(stored: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few numeric columns for broadcasting, if it has at most ``limit`` rows.
+
+    A larger one is returned as it is, and is joined by a shuffle.
+    """
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
 def flag_present(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether ``other`` holds the row's key. A key with a null in it is never present."""
     present = with_whole_key(other, key).select(*key).distinct().withColumn(flag, F.lit(True))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundarium.sources.filesystem import FileSystem
 
 # Small row groups let the next step use more tasks than wrote the files.
-_ROW_GROUP_BYTES = 4 << 20
+_PARQUET_OPTIONS = {"parquet.block.size": 4 << 20, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,7 +51,7 @@ class Scratch:
     def write(self, rows: DataFrame, by: str | None = None) -> str:
         """Write ``rows`` to a new subfolder and return its path."""
         path = f"{self.folder}/{uuid4().hex}"
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=by)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=by)
         return path
 
     def __enter__(self) -> Self:
