@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundarium.operators.totals import TOTAL
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
+from fundarium.plans.maintenance.rebuild import rebuild_clean_tables
 from fundarium.plans.quality.report import FailureReport, validate
-from fundarium.plans.quality.suite import Thresholds
+from fundarium.plans.quality.suite import MINIMUM_ROWS, Thresholds
 from fundarium.plans.refresh import refresh
 from fundarium.plans.screens.publish import SCREENS, publish_screens
 from fundarium.schema import TABLES
@@ -28,12 +29,12 @@ from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse
 
 _NUMERIC_THRESHOLDS = [limit for limit in fields(Thresholds) if limit.type in (int, float)]
-_PRINTED_ROWS = 100
+_ALL_ROWS = 2**31 - 2
 
 
-def _show(title: str, rows: DataFrame) -> None:
+def _show(title: str, rows: DataFrame, limit: int = _ALL_ROWS) -> None:
     print(title)
-    rows.show(_PRINTED_ROWS, truncate=False)
+    rows.show(limit, truncate=False)
 
 
 def _show_summary(title: str, summary: DataFrame) -> None:
@@ -42,7 +43,8 @@ def _show_summary(title: str, summary: DataFrame) -> None:
 
 
 def _thresholds(options: argparse.Namespace) -> Thresholds:
-    return Thresholds(**{limit.name: getattr(options, limit.name) for limit in _NUMERIC_THRESHOLDS})
+    numbers = {limit.name: getattr(options, limit.name) for limit in _NUMERIC_THRESHOLDS}
+    return Thresholds(**numbers, min_rows={**MINIMUM_ROWS, **dict(options.min_rows)})
 
 
 def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Load, DeliverySource, list[str]]:
@@ -86,7 +88,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _screens(spark: SparkSession, options: argparse.Namespace) -> None:
     for name, (screen, _) in SCREENS.items():
-        _show(name, screen(spark, options.tables))
+        _show(name, screen(spark, options.tables), options.rows)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,6 +101,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(spark, options)
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    outcomes = rebuild_clean_tables(spark, options.tables, options.out, options.audit, _thresholds(options))
+    _show_summary("Rows by outcome", outcomes.groupBy("table_name", "outcome").count())
+    _show_summary("Validation failures", FailureReport(spark, options.audit).summary())
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, _, value = text.partition("=")
     if not value:
@@ -106,11 +114,16 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _table_and_path(text: str) -> tuple[str, str]:
-    table, path = _pair(text)
+def _table_and_value(text: str) -> tuple[str, str]:
+    table, value = _pair(text)
     if table not in TABLES:
         raise argparse.ArgumentTypeError(f"'{table}' is none of the tables {', '.join(TABLES)}")
-    return table, path
+    return table, value
+
+
+def _table_and_count(text: str) -> tuple[str, int]:
+    table, count = _table_and_value(text)
+    return table, int(count)
 
 
 def _name_or_place(text: str) -> int | str:
@@ -127,7 +140,7 @@ def _load_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     repeatable = {"action": "append", "default": []}
     add = options.add_mutually_exclusive_group(required=True).add_argument
-    add("--file", type=_table_and_path, metavar="TABLE=PATH", help="file, folder or glob for a table", **repeatable)
+    add("--file", type=_table_and_value, metavar="TABLE=PATH", help="file, folder or glob for a table", **repeatable)
     add("--sheet-rows", metavar="DIR", help="folder with a sheet_rows table")
     add("--source-files", metavar="DIR", help="folder with a source_files table")
     add = options.add_argument
@@ -146,6 +159,8 @@ def _threshold_options() -> argparse.ArgumentParser:
     for limit in _NUMERIC_THRESHOLDS:
         flag = f"--{limit.name.replace('_', '-')}"
         options.add_argument(flag, type=limit.type, default=limit.default, help="default: %(default)s")
+    minimum = {"type": _table_and_count, "metavar": "TABLE=ROWS", "help": "fewest rows that a table may hold"}
+    options.add_argument("--min-rows", action="append", default=[], **minimum)
     return options
 
 
@@ -153,7 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     tables = _folder_option("tables", "stored tables")
     audit = _folder_option("audit", "audit, quarantines and failure report")
     results = _folder_option("results", "published screens")
+    rebuilt = _folder_option("out", "rebuilt tables")
     loading, limits = _load_options(), _threshold_options()
+    printing = argparse.ArgumentParser(add_help=False)
+    printing.add_argument("--rows", type=int, default=_ALL_ROWS, help="most rows to print per screen; default: all")
 
     parser = argparse.ArgumentParser(prog="fundarium", description="Load, check and screen company financials.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -161,9 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         ("load", _load, "load deliveries into the tables", [tables, audit, loading]),
         ("validate", _validate, "check the tables and write the failure report", [tables, audit, limits]),
         ("report", _report, "summarize the last load and validation", [audit]),
-        ("screens", _screens, "print the ten screens", [tables]),
+        ("screens", _screens, "print the ten screens", [tables, printing]),
         ("publish", _publish, "write the ten screens as tables", [tables, results]),
         ("refresh", _refresh, "load, validate, publish and report", [tables, audit, results, loading, limits]),
+        ("rebuild", _rebuild, "write the tables without rows that break them", [tables, rebuilt, audit, limits]),
     ):
         commands.add_parser(name, help=purpose, parents=arguments).set_defaults(run=run)
     return parser

@@ -82,17 +82,22 @@ def clean_currency(cell: Column, scale: float = 1.0) -> Column:
     return _without_negative_zero(F.when(is_usual, usual_form).otherwise(any_form) * scale)
 
 
-def round_half_away(value: Column | str, places: int = 2) -> Column:
-    """Round as ``sign(x) * floor(|x| * 10^places + 0.5) / 10^places``.
+def round_half_away(value: Column | str, places: int = 2, half: float = 0.5) -> Column:
+    """Round as ``sign(x) * floor(|x| * 10^places + half) / 10^places``.
 
     Unlike ``round``, which goes through decimal text, this gives the same double in any engine.
     """
     factor = 10.0**places
-    scaled = F.abs(value) * factor + 0.5
+    scaled = F.abs(value) * factor + half
     whole = F.when(scaled < _WHOLE_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
     return _without_negative_zero(F.signum(value) * whole / factor)
 
 
+def round_mean(mean: Column | str) -> Column:
+    """Round a mean to two places. It may fall a hair short of a half, depending on the order of its terms."""
+    return round_half_away(mean, half=0.500001)
+
+
 def signed_log(value: Column) -> Column:
     """A scale that is linear near zero and logarithmic far from it, on both sides.
 

@@ -31,9 +31,14 @@ def cell_under(*names: str) -> Column:
     return F.get("cells", column_named(*names))
 
 
+def column_where(matches: Callable[..., Column]) -> Column:
+    """The index, from 0, of the leftmost header that ``matches``, which may take the header's index as well."""
+    return _leftmost(F.array_position(F.transform("headers", matches), True))
+
+
 def cell_where(matches: Callable[..., Column]) -> Column:
-    """The cell under the leftmost header that ``matches``, which may take the header's index as well."""
-    return F.get("cells", _leftmost(F.array_position(F.transform("headers", matches), True)))
+    """The cell under the leftmost header that ``matches``."""
+    return F.get("cells", column_where(matches))
 
 
 def names_ticker(header: Column) -> Column:

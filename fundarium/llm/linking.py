@@ -3,6 +3,7 @@
 Members are compared in *tiles* of bounded size, and a tile gives at most one link per member.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from fundarium.sources.scratch import Scratch
 LinkTest = Callable[[pa.Array], np.ndarray]
 
 _BLOCK_BYTES = 4 << 20
+_LINKS_PER_TASK = 1_000_000
 _LINK_COLUMNS = "node long, root long"
 
 
@@ -53,27 +55,19 @@ def _links_in_tiles(members: DataFrame, tiles: Column, start: Callable[[], LinkT
     return filled.select("members").mapInArrow(connect, _LINK_COLUMNS)
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace all of a task's links by stars with the same components."""
+    if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
+        yield _as_batch([_stars(nodes, *places.reshape(2, -1))])
+
+
 def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Connected components. Each task first contracts its own share of the links, which saves most passes."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ends in _in_portions(batches):
-            nodes, places = np.unique(ends, return_inverse=True)
-            yield _as_batch([_stars(nodes, *places.reshape(2, -1))])
-
-    return connected_components(links.hint("rebalance", "node").mapInArrow(contract, _LINK_COLUMNS), scratch)
-
-
-def _in_portions(batches: Iterator[pa.RecordBatch], size: int = 1_000_000) -> Iterator[np.ndarray]:
-    gathered, held = [], 0
-    for batch in batches:
-        gathered.append(np.stack([column.to_numpy() for column in batch.columns]))
-        held += len(batch)
-        if held >= size:
-            yield np.hstack(gathered)
-            gathered, held = [], 0
-    if gathered:
-        yield np.hstack(gathered)
+    """Connected components. Each task contracts a bounded share of the links, and only then are shares joined up."""
+    links = scratch.keep(links)
+    shares = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
+    stars = links.repartition(shares).mapInArrow(_contract, _LINK_COLUMNS)
+    return connected_components(stars, scratch) if shares > 1 else scratch.keep(stars)
 
 
 def _block(count: str, seed: int) -> Column:

@@ -109,9 +109,9 @@ def _bucket_members(distinct: DataFrame, likeness: Likeness, scratch: Scratch) -
     return members.join(distinct, "node").select("group", "node", payload, F.lit(_SKETCH_BYTES).alias("bytes"))
 
 
-def _cluster_members(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+def _cluster_members(texts: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
     """The texts in each cluster of candidates."""
-    nodes = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
+    nodes = scratch.keep(clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group"))
     members = texts.join(broadcast_if_few(nodes), "node").distinct()
     return members.select("group", "node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes"))
 
@@ -145,7 +145,7 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
         link = partial(link_within_groups, scratch=scratch, block_rows=likeness.block_rows)
         clusters = link(scratch.keep(_bucket_members(distinct, likeness, scratch)), partial(_by_estimate, likeness))
-        candidates = scratch.keep(_cluster_members(texts, clusters))
+        candidates = scratch.keep(_cluster_members(texts, clusters, scratch))
         components = link(candidates, partial(_by_full_sets, likeness), known_links=copies)
 
         grouped = sketched.join(components, "node", "left").select(

@@ -52,24 +52,31 @@ def split_by_row_rules(rows: DataFrame, spec: TableSpec) -> Split:
     return Split(_accepted(rows, rules, rows.columns), _rejected(rows, rules, rows.columns))
 
 
+def one_per_id(rows: DataFrame, spec: TableSpec, count: str) -> DataFrame:
+    """Rows with one id are copies: one of each, with their number in the column ``count``."""
+    others = (F.first(name).alias(name) for name in rows.columns if name != spec.id_column)
+    return rows.groupBy(spec.id_column).agg(*others, F.count("*").alias(count))
+
+
+def with_key_owners(rows: DataFrame, claimants: DataFrame, spec: TableSpec) -> tuple[DataFrame, dict[str, str]]:
+    """Add the lowest id among the ``claimants`` of each unique key, and give the rules that later rows break."""
+    row_key, rules = spec.id_column, {}
+    for name, key in spec.unique.items():
+        owner = f"_owner_of_{name}"
+        claims = with_whole_key(claimants, key).groupBy(*key)
+        owners = claims.agg(F.min(row_key).alias(owner), F.max(row_key).alias("_last"))
+        rows = attach(rows, owners.where(F.col(owner) < F.col("_last")).drop("_last"), key)
+        rules[f"unique_{name}"] = f"{row_key} > {owner}"
+    return rows, rules
+
+
 def split_by_keys(rows: DataFrame, spec: TableSpec, parents: DataFrame | None = None) -> Split:
     """Split rows by their id, their unique keys and their reference to ``parents``.
 
     A key belongs to the row with the lowest id, and a key with a null in it never collides. Rows
     with one id are copies: one of them is judged, and the repeat is reported as 'repeated_id'.
     """
-    row_key = spec.id_column
-    copies = rows.groupBy(row_key).agg(
-        *(F.first(name).alias(name) for name in rows.columns if name != row_key),
-        F.count("*").alias("_copies"),
-    )
-    rules = {}
-    for name, key in spec.unique.items():
-        owner = f"_owner_of_{name}"
-        owners = with_whole_key(rows, key).groupBy(*key).agg(F.min(row_key).alias(owner), F.max(row_key).alias("_last"))
-        contested = owners.where(F.col(owner) < F.col("_last")).drop("_last")
-        copies = attach(copies, contested, key)
-        rules[f"unique_{name}"] = f"{row_key} > {owner}"
+    copies, rules = with_key_owners(one_per_id(rows, spec, "_copies"), rows, spec)
     if spec.parent:
         foreign_key = spec.parent.id_column
         copies = flag_present(copies, parents, [foreign_key], "_has_parent")

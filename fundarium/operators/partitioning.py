@@ -10,7 +10,7 @@ def spread(scan: DataFrame, always: bool = False) -> DataFrame:
     Large inputs have enough splits and are not shuffled. Ask for it ``always`` where a row costs far
     more to process than to move, as a whole file does: one row group may hold any number of those.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.select().rdd.getNumPartitions()
     return scan.repartition(max(cores, splits)) if always or 2 * splits <= cores else scan
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fundarium.functions.dates import clean_fiscal_year
 from fundarium.functions.numbers import clean_currency, clean_percentage
-from fundarium.functions.sheets import cell_under, cell_where, names_ticker
+from fundarium.functions.sheets import cell_under, column_where, names_ticker
 from fundarium.functions.text import clean_ticker
 from fundarium.schema import STATEMENTS, Field, TableSpec
+from fundarium.sources.scratch import Scratch
 
 # The header of the column that says which measure a row holds.
 METRIC_HEADER = "Metric"
@@ -40,16 +41,19 @@ def _measure(spec: TableSpec) -> Column:
     return F.when(F.col("table_name") == spec.name, measure)
 
 
-def statement_cells(sheet_rows: DataFrame, statements: Sequence[TableSpec] = STATEMENTS) -> DataFrame:
+def statement_cells(sheet_rows: DataFrame, scratch: Scratch, statements: Sequence[TableSpec] = STATEMENTS) -> DataFrame:
     """One row per statement row and year header, with ``column_no``, ``ticker``, ``measure``, ``year`` and ``amount``.
 
-    Every row is read by its own headers, so this needs no shuffle and no knowledge of the layouts.
+    The headers of each distinct layout are parsed once, into ``scratch``. Spark then knows their
+    size, and broadcasts them unless they are very many.
     """
     kept = sheet_rows.drop("headers", "cells").columns
     rows = sheet_rows.where(F.col("table_name").isin([spec.name for spec in statements]))
-    rows = rows.withColumn("years", header_years())
-    raw_ticker = cell_where(lambda header, place: F.col("years")[place].isNull() & names_ticker(header))
-    rows = rows.withColumns({"ticker": raw_ticker, "measure": F.coalesce(*map(_measure, statements))})
+    layouts = rows.select("headers").distinct().withColumn("years", header_years())
+    ticker_column = column_where(lambda header, place: F.col("years")[place].isNull() & names_ticker(header))
+    rows = rows.join(scratch.keep(layouts.withColumn("ticker_column", ticker_column)), "headers")
+    measure = F.coalesce(*map(_measure, statements))
+    rows = rows.withColumns({"ticker": F.get("cells", "ticker_column"), "measure": measure})
     rows = rows.withColumn("ticker", clean_ticker(F.col("ticker"))).where("measure IS NOT NULL")
     cells = rows.select("*", F.posexplode_outer("years").alias("place", "year")).where("year IS NOT NULL")
     column_no, cell = (F.col("place") + 1).alias("column_no"), F.get("cells", "place").alias("amount")

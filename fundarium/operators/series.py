@@ -1,21 +1,21 @@
 """Summaries of a company's yearly and daily series that several jobs share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundarium.functions.dates import year_earlier
-from fundarium.operators.dedup import standing_rows, with_whole_key
-from fundarium.operators.joins import attach
-from fundarium.schema import COMPANY_DATE
+from fundarium.operators.dedup import standing_rows
 
 
-def growth_spans(annual: DataFrame, measure: str, min_years: int = 3) -> DataFrame:
+def growth_spans(annual: DataFrame, measure: str, min_years: int = 3, within: Sequence[str] = ()) -> DataFrame:
     """The first and last year in which each company's ``measure`` was positive, with its two values.
 
     Companies with fewer than ``min_years`` such years are left out.
     """
-    positive = standing_rows(annual, "year", measure).where(F.col(measure) > 0)
-    spans = positive.groupBy("company_id").agg(
+    positive = standing_rows(annual, "year", measure, within=within).where(F.col(measure) > 0)
+    spans = positive.groupBy("company_id", *within).agg(
         F.min("year").alias("start_year"),
         F.max("year").alias("end_year"),
         F.count("*").alias("year_count"),
@@ -44,20 +44,14 @@ def recent_average(annual: DataFrame, measure: str, into: str, years: int = 3) -
     return reported.groupBy("company_id").agg(F.avg(measure).alias(into), F.count("*").alias("data_years"))
 
 
-def trailing_year_days(prices: DataFrame) -> DataFrame:
-    """Each company's standing prices over the year that ends on its own latest trading day.
+def trailing_year_ranges(prices: DataFrame) -> DataFrame:
+    """Each company's latest close, and its highest and lowest price over the year up to that day.
 
-    That day is found first, from two columns, so older history is dropped before days are compared.
+    Prices are reduced to standing rows first, so a company's window holds one row per day at most.
     """
-    dated = with_whole_key(prices, COMPANY_DATE)
-    starts = dated.groupBy("company_id").agg(year_earlier(F.max("price_date")).alias("window_start"))
-    recent = attach(dated, starts, ["company_id"], "inner").where("price_date >= window_start")
-    return standing_rows(recent, "price_date", "high_price", "low_price", "close_price")
-
-
-def trailing_year_ranges(prices: DataFrame) -> DataFrame:
-    """Each company's latest close, and its highest and lowest price over the year up to that day."""
-    days = trailing_year_days(prices)
+    latest_day = F.max("price_date").over(Window.partitionBy("company_id"))
+    days = standing_rows(prices, "price_date", "high_price", "low_price", "close_price").withColumn("latest", latest_day)
+    days = days.where(F.col("price_date") >= year_earlier("latest"))
     return days.groupBy("company_id").agg(
         F.max("price_date").alias("as_of_date"),
         year_earlier(F.max("price_date")).alias("window_start"),

@@ -27,12 +27,14 @@ def for_each_of(names: Iterable[str], counts: DataFrame) -> DataFrame:
     return every_name.join(counts, by, "left").fillna(0)
 
 
-def counts_before_and_after(before: Frames, after: Frames, keys: Mapping[str, str]) -> DataFrame:
-    """Per ``table_name`` and ``key``, how many rows the table ``had`` before a change and ``has`` after it."""
-    rows = union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", f"{key} AS key", f"{is_after} AS is_after")
-        for name, key in keys.items()
-        for tables, is_after in ((before, False), (after, True))
-    )
-    is_after = F.col("is_after")
-    return rows.groupBy("key", "table_name").agg(F.count_if(~is_after).alias("had"), F.count_if(is_after).alias("has"))
+def rows_per_key(tables: Frames, keys: Mapping[str, str]) -> DataFrame:
+    """The ``count`` of rows per ``table_name`` and ``key``, given the key column of each table."""
+    rows = union_all(tables[name].selectExpr(f"{key} AS key", f"'{name}' AS table_name") for name, key in keys.items())
+    return rows.groupBy("key", "table_name").count()
+
+
+def counts_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From two results of ``rows_per_key``: how many rows each key ``had`` before a change, and ``has`` after it."""
+    had, has = before.withColumnRenamed("count", "had"), after.withColumnRenamed("count", "has")
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("had", "has"))
+    return union_all([had, has]).groupBy("key", "table_name").agg(*sums)

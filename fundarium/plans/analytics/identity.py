@@ -10,9 +10,8 @@ from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, open_tables
 
 
-def company_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group companies that any chain of shared tickers or codes links, under their lowest id."""
-    companies = open_tables(spark, source)["companies"]
+def later_registrations(companies: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each company that a chain of shared tickers or codes links to a lower id, with the lowest as ``group_id``."""
     codes = companies.unpivot("company_id", list(COMPANIES.unique), "kind", "code").where("code <> ''")
 
     # Linking each holder of a code to its first holder connects them all with one edge apiece.
@@ -21,7 +20,14 @@ def company_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     shared = first_holders.where("first_holder < last_holder")
     edges = attach(codes, shared, ["kind", "code"], "inner").select("company_id", "first_holder")
-    members = connected_components(edges, Scratch(spark)).toDF("company_id", "group_id")
+    return connected_components(edges, scratch).toDF("company_id", "group_id")
+
+
+def company_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Group companies that any chain of shared tickers or codes links, under their lowest id."""
+    companies = open_tables(spark, source)["companies"]
+    with Scratch(spark) as scratch:
+        members = Scratch(spark).keep(later_registrations(companies, scratch))
 
     grouped = companies.select("company_id").distinct().join(members, "company_id", "left")
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "company_id"))

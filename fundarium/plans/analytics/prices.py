@@ -13,6 +13,8 @@ from fundarium.operators.series import trailing_year_ranges
 from fundarium.schema import COMPANY_DATE
 from fundarium.sources.warehouse import Source, open_tables
 
+_TRADING_DAYS_PER_YEAR = 252
+
 
 def trailing_year_range(spark: SparkSession, source: Source) -> DataFrame:
     """Every company's latest close, and its highest and lowest price over the year up to that day."""
@@ -89,6 +91,38 @@ def price_52_week_breakouts(spark: SparkSession, source: Source) -> DataFrame:
     return outcomes.where("direction IS NOT NULL")
 
 
+def stock_risk_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Every stock's yearly volatility, its beta and its deepest fall, from its adjusted closes above zero.
+
+    Market days are those on which any stock has a price. A stock has a return only where it has
+    prices on two market days in a row, and the market's return is the mean of the day's returns.
+    """
+    prices = standing_rows(open_tables(spark, source)["stock_prices"], "price_date", "adjusted_close")
+    price, history = F.col("adjusted_close"), Window.partitionBy("company_id").orderBy("price_date")
+    steps = prices.where(price > 0).select(
+        *COMPANY_DATE,
+        F.lag("price_date").over(history).alias("since"),
+        (price / F.lag(price).over(history) - 1).alias("change"),
+        ((1 - price / F.max(price).over(history)) * 100).alias("drawdown_pct"),
+    )
+    with Scratch(spark) as scratch:
+        steps = scratch.keep(steps)
+        # The calendar bounds the market days, so one task may order them, and they may be broadcast.
+        days = steps.select("price_date").distinct()
+        days = days.withColumn("since", F.lag("price_date").over(Window.orderBy("price_date")))
+        daily = steps.join(F.broadcast(days), days.columns).groupBy(days.columns).agg(F.avg("change").alias("market"))
+
+        own = F.when(F.isnotnull("market"), F.col("change"))
+        stocks = steps.join(F.broadcast(daily), days.columns, "left").groupBy("company_id")
+        profiles = stocks.agg(
+            F.count(own).alias("return_days"),
+            (F.stddev_samp(own) * _TRADING_DAYS_PER_YEAR**0.5 * 100).alias("volatility_pct"),
+            F.try_divide(F.covar_samp(own, "market"), F.var_samp("market")).alias("beta"),
+            F.max("drawdown_pct").alias("max_drawdown_pct"),
+        )
+        return Scratch(spark).keep(profiles)
+
+
 def _merged_estimate(sketches: str) -> Column:
     """The distinct count of a group's sketches.
 

@@ -12,6 +12,7 @@ from fundarium.operators.joins import attach
 from fundarium.operators.ranking import top_k_with_ties
 from fundarium.plans.listed import latest_figures, of_listed_companies
 from fundarium.schema import RATINGS
+from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, open_tables
 
 
@@ -63,7 +64,8 @@ def dividend_vs_earnings_yield(spark: SparkSession, source: Source) -> DataFrame
     )
     own = yields.select("company_id", "ticker", "sector_name", "year", dividend, earnings)
     compared = own.withColumns({"yield_gap": earnings - dividend, "covered": earnings >= dividend})
-    return attach(compared, means, ["sector_name"])
+    # Once written, the means have a known size. Spark then broadcasts them, and no row is shuffled by its sector.
+    return attach(compared, Scratch(spark).keep(means), ["sector_name"])
 
 
 def approx_valuation_quartiles(spark: SparkSession, source: Source, accuracy: int = 1000) -> DataFrame:

@@ -134,3 +134,32 @@ reach AS (
     UNION
     SELECT company_id, there FROM reach JOIN links ON here = reached)
 SELECT company_id, min(reached) AS group_id, count(DISTINCT reached) AS group_size FROM reach GROUP BY company_id"""
+
+RECONCILED_KEY_RATIOS = f"""
+WITH figures AS (
+    SELECT *, equity_capital + ifnull(reserves, 0) AS worth, profit_before_tax + interest AS earnings
+    FROM {standing("analysis")} LEFT JOIN {standing("profitandloss")} USING (company_id, year)
+    LEFT JOIN {standing("balancesheet")} USING (company_id, year))
+SELECT company_id, year, ratio, stored, derived, CASE
+    WHEN derived IS NULL THEN 'unchecked' WHEN stored IS NULL THEN 'fillable'
+    WHEN abs(stored - derived) > 0.01 AND abs(stored - derived) > 0.05 * abs(derived) THEN 'differs'
+    ELSE 'agrees' END AS outcome
+FROM figures, LATERAL (VALUES
+    ('roe', roe, if(worth > 0, net_profit / worth * 100, NULL)),
+    ('roce', roce, if(worth + borrowings > 0, earnings / (worth + borrowings) * 100, NULL)),
+    ('debt_to_equity', debt_to_equity, if(worth > 0, borrowings / worth, NULL)),
+    ('interest_cover', interest_cover, if(interest > 0, earnings / interest, NULL)),
+    ('asset_turnover', asset_turnover, if(total_assets > 0, sales / total_assets, NULL))) r(ratio, stored, derived)"""
+
+STOCK_RISK_PROFILES = f"""
+WITH prices AS (
+    SELECT company_id, adjusted_close AS price, dense_rank() OVER (ORDER BY price_date) AS day,
+        max(adjusted_close) OVER (PARTITION BY company_id ORDER BY price_date) AS peak
+    FROM {_DAYS} WHERE adjusted_close > 0),
+returns AS (
+    SELECT p.*, p.price / before.price - 1 AS own, avg(p.price / before.price - 1) OVER (PARTITION BY p.day) AS market
+    FROM prices p LEFT JOIN prices before ON before.company_id = p.company_id AND before.day = p.day - 1)
+SELECT company_id, count(own) AS return_days, stddev_samp(own) * sqrt(252) * 100 AS volatility_pct,
+    covar_samp(own, market) / nullif(var_samp(market) FILTER (own IS NOT NULL), 0) AS beta,
+    max((1 - price / peak) * 100) AS max_drawdown_pct
+FROM returns GROUP BY company_id"""

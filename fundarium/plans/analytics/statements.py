@@ -13,6 +13,17 @@ from fundarium.plans.listed import IDENTITY, by_ticker, latest_figures, of_liste
 from fundarium.schema import COMPANY_YEAR
 from fundarium.sources.warehouse import Source, open_tables
 
+_WORTH = "(equity_capital + coalesce(reserves, 0))"
+_EARNINGS = "(profit_before_tax + interest)"
+# Key ratio -> how the statements give it: dividend, divisor and scale.
+_KEY_RATIOS = {
+    "roe": ("net_profit", _WORTH, 100),
+    "roce": (_EARNINGS, f"({_WORTH} + borrowings)", 100),
+    "debt_to_equity": ("borrowings", _WORTH, 1),
+    "interest_cover": (_EARNINGS, "interest", 1),
+    "asset_turnover": ("sales", "total_assets", 1),
+}
+
 
 def latest_company_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Every company with its sector and its latest statements, ratios and price, each of its own period."""
@@ -50,6 +61,31 @@ def align_statements(spark: SparkSession, source: Source) -> DataFrame:
     return aligned.withColumn("tables_matched", matched).drop(*companions)
 
 
+def reconcile_key_ratios(
+    spark: SparkSession, source: Source, tolerance: float = 0.01, relative_tolerance: float = 0.05
+) -> DataFrame:
+    """Each ``stored`` key ratio of each company year next to the one ``derived`` from that year's statements.
+
+    A ratio is 'unchecked' if a figure is missing or its divisor is not positive, and 'fillable' if
+    only the stored one is missing. It 'differs' if the gap exceeds both tolerances, and else 'agrees'.
+    """
+    tables = open_tables(spark, source)
+    income = standing_rows(tables["profitandloss"], "year", "sales", "interest", "profit_before_tax", "net_profit")
+    sheets = standing_rows(tables["balancesheet"], "year", "equity_capital", "reserves", "borrowings", "total_assets")
+    years = standing_rows(tables["analysis"], "year", *_KEY_RATIOS)
+    years = years.join(income, COMPANY_YEAR, "left").join(sheets, COMPANY_YEAR, "left")
+
+    triples = ", ".join(
+        f"'{ratio}', {ratio}, CASE WHEN {divisor} > 0 THEN {dividend} / {divisor} * {scale} END"
+        for ratio, (dividend, divisor, scale) in _KEY_RATIOS.items()
+    )
+    ratios = years.selectExpr(*COMPANY_YEAR, f"stack({len(_KEY_RATIOS)}, {triples}) AS (ratio, stored, derived)")
+    stored, derived = F.col("stored"), F.col("derived")
+    differs = F.abs(stored - derived) > F.greatest(F.lit(tolerance), relative_tolerance * F.abs(derived))
+    outcome = F.when(derived.isNull(), "unchecked").when(stored.isNull(), "fillable").when(differs, "differs")
+    return ratios.withColumn("outcome", outcome.otherwise("agrees"))
+
+
 def revenue_growth_spans(spark: SparkSession, source: Source, min_years: int = 3) -> DataFrame:
     """Every company's first and last year of sales, and its growth per reported and per elapsed year."""
     spans = growth_spans(open_tables(spark, source)["profitandloss"], "sales", min_years)

@@ -14,6 +14,7 @@ from fundarium.functions.text import clean_missing, clean_ticker, clean_url
 from fundarium.operators.partitioning import spread
 from fundarium.operators.reshape import METRIC_HEADER, cleaned_fields, statement_cells
 from fundarium.schema import COMPANIES, FILINGS, PROS_AND_CONS, STOCK_PRICES, TableSpec
+from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, open_tables
 
 
@@ -101,5 +102,5 @@ def price_numbers(spark: SparkSession, source: Source) -> DataFrame:
 
 def unpivot_statements(spark: SparkSession, source: Source) -> DataFrame:
     """All three wide statements as one cleaned cell per measure and fiscal year."""
-    cells = statement_cells(_sheet_rows(spark, source))
+    cells = statement_cells(_sheet_rows(spark, source), Scratch(spark))
     return cells.select("row_id", "column_no", "table_name", "source_file", "ticker", "measure", "year", "amount")

@@ -3,24 +3,26 @@
 Both jobs read the ``source_files`` table of ``source``, or else the files in that folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.operators.partitioning import spread
-from fundarium.operators.reshape import raw_fields
+from fundarium.functions.sheets import NULL_TOKENS, column_named
 from fundarium.schema import PRICE_SHEET_FIELDS
-from fundarium.sources.deliveries import list_files
-from fundarium.sources.files import csv_rows, is_csv, workbook_rows
+from fundarium.sources.csv_text import csv_rows
+from fundarium.sources.files import DeliveredFiles, FilesInFolders, FilesInTable
+from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, Warehouse, open_tables
 
-_STATUS = "if(error IS NULL, 'OK', 'FAILED') AS status"
 
+def _status() -> Column:
+    return F.expr("if(error IS NULL, 'OK', 'FAILED') AS status")
 
-def _delivered_files(spark: SparkSession, source: Source) -> DataFrame:
+
+def _delivered_files(spark: SparkSession, source: Source) -> DeliveredFiles:
     tables = open_tables(spark, source)
     if isinstance(tables, Warehouse) and "source_files" not in tables:
-        return list_files(spark, {"any table": tables.root})
-    return spread(tables["source_files"], always=True)
+        return FilesInFolders(spark, {"any table": tables.root}, Scratch(spark))
+    return FilesInTable(tables["source_files"])
 
 
 def read_workbooks(spark: SparkSession, source: Source, sheet: int | str = 0, header_row: int = 1) -> DataFrame:
@@ -28,16 +30,15 @@ def read_workbooks(spark: SparkSession, source: Source, sheet: int | str = 0, he
 
     An unreadable workbook gives one row with status 'FAILED'.
     """
-    workbooks = _delivered_files(spark, source).where(~is_csv()).select("file_id", "content")
-    rows = workbook_rows(workbooks, sheet, header_row)
+    rows = _delivered_files(spark, source).workbook_rows(sheet, header_row)
     cells = rows.select("*", F.posexplode_outer("cells").alias("place", "cell_text"))
-    return cells.where("cell_text IS NOT NULL OR error IS NOT NULL").selectExpr(
+    return cells.where("cell_text IS NOT NULL OR error IS NOT NULL").select(
         "file_id",
         "row_no",
-        "coalesce(place + 1, 0) AS column_no",
-        "get(headers, place) AS header",
+        F.expr("coalesce(place + 1, 0) AS column_no"),
+        F.get("headers", "place").alias("header"),
         "cell_text",
-        _STATUS,
+        _status(),
     )
 
 
@@ -46,5 +47,8 @@ def read_csv_files(spark: SparkSession, source: Source) -> DataFrame:
 
     A file without any record gives one row with status 'FAILED'.
     """
-    rows = csv_rows(_delivered_files(spark, source).where(is_csv()).select("file_id", "content"))
-    return raw_fields(rows, PRICE_SHEET_FIELDS).selectExpr("*", _STATUS).drop("error")
+    columns = {field.name: column_named(*field.headers) for field in PRICE_SHEET_FIELDS}
+    rows = csv_rows(_delivered_files(spark, source).csv_blocks().withColumns(columns), null_tokens=())
+    fields = rows.withColumns({name: F.get("cells", name) for name in columns})
+    texts = (F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)).alias(name) for name in columns)
+    return fields.select("file_id", "row_no", *texts, _status())

@@ -20,6 +20,15 @@ def latest_figures(tables: Tables, table: str, *columns: str) -> DataFrame:
     return of_listed_companies(latest_rows(tables[table], "year", *columns), tables)
 
 
+def set_apart(leaders: DataFrame) -> tuple[DataFrame, Column]:
+    """Fetch a list of at most k companies. Returns it as a table of its own, and a filter for its companies' rows.
+
+    That filter reaches the Parquet scan, so details of the leaders are found without joining whole tables.
+    """
+    fetched = leaders.toArrow()
+    return leaders.sparkSession.createDataFrame(fetched), F.col("company_id").isin(fetched["company_id"].to_pylist())
+
+
 def by_ticker() -> list[Column]:
     """The order that settles ties, so that a list is the same on every run."""
     return [F.asc_nulls_last("ticker"), F.asc("company_id")]

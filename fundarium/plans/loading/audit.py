@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundarium.operators.joins import union_all
 from fundarium.operators.reshape import header_years
 from fundarium.operators.totals import with_total
-from fundarium.plans.loading.verdicts import outcome
+from fundarium.plans.loading.verdicts import OUTCOMES, outcome
 from fundarium.schema import STATEMENTS, TableSpec
 from fundarium.sources.deliveries import FILE, Delivery
 from fundarium.sources.store import Store
@@ -61,8 +61,7 @@ def unread_source_entry(
 
 def _entries(tallies: DataFrame, spec: TableSpec, load_id: str, load_time: datetime) -> DataFrame:
     """A file is FAILED if it has an error of its own, PARTIAL if some rows failed, and otherwise SUCCESS."""
-    outcomes = ("inserted", "failed", "duplicate")
-    counts = [F.expr(f"sum(if(outcome = '{kind}', rows, 0)) AS rows_{kind}") for kind in outcomes]
+    counts = [F.expr(f"sum(if(outcome = '{kind}', rows, 0)) AS rows_{kind}") for kind in OUTCOMES]
     error = F.max("file_error") if "file_error" in tallies.columns else F.lit(None).cast("string")
     files = tallies.groupBy(*FILE).agg(*counts, error.alias("error"))
     status = F.when(F.isnotnull("error"), "FAILED").when(F.col("rows_failed") > 0, "PARTIAL").otherwise("SUCCESS")

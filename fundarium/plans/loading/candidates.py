@@ -11,14 +11,15 @@ from fundarium.operators.joins import flag_present, resolve_id
 from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
 from fundarium.schema import COMPANIES, SECTORS, SHEET_FIELDS, STATEMENTS, STOCK_PRICES, TableSpec
 from fundarium.sources.deliveries import FILE
+from fundarium.sources.scratch import Scratch
 
 _NO_COMPANY = {"ticker": "no_ticker", "company_id": "unknown_ticker"}
 
 
-def candidates_for(spec: TableSpec, sheet_rows: DataFrame, parents: DataFrame | None) -> DataFrame:
+def candidates_for(spec: TableSpec, sheet_rows: DataFrame, parents: DataFrame | None, scratch: Scratch) -> DataFrame:
     """The candidates among the sheet rows meant for one table, given the rows of its parent table."""
     if spec in STATEMENTS:
-        records = resolve_id(_statement_records(spec, sheet_rows), parents, "ticker", "company_id")
+        records = resolve_id(_statement_records(spec, sheet_rows, scratch), parents, "ticker", "company_id")
         return _requiring(records, **_NO_COMPANY)
 
     rows = cleaned_fields(sheet_rows.select("row_id", *FILE, "headers", "cells"), SHEET_FIELDS[spec.name])
@@ -35,9 +36,9 @@ def candidates_for(spec: TableSpec, sheet_rows: DataFrame, parents: DataFrame |
     return flag_present(rows, parents, ["company_id"], "_known").withColumn("reason", reason).drop("_known")
 
 
-def _statement_records(spec: TableSpec, sheet_rows: DataFrame) -> DataFrame:
+def _statement_records(spec: TableSpec, sheet_rows: DataFrame, scratch: Scratch) -> DataFrame:
     """One record per file, ticker and year. The leftmost cell for a measure counts, then the topmost."""
-    cells = statement_cells(sheet_rows, [spec])
+    cells = statement_cells(sheet_rows, scratch, [spec])
     return pivot_measures(cells, spec, ["ticker", "year", *FILE], precedence=F.struct("column_no", "row_id"))
 
 

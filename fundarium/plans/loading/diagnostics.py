@@ -1,5 +1,7 @@
 """Looking at deliveries before they are loaded: what would fail or be ignored, and why."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from fundarium.operators.joins import attach
 from fundarium.operators.reshape import METRIC_HEADER
 from fundarium.plans.loading.candidates import candidates_for
 from fundarium.plans.loading.verdicts import judge, reason_code
-from fundarium.schema import COMPANIES, SHEET_FIELDS, STATEMENTS, STOCK_PRICES
+from fundarium.schema import COMPANIES, COMPANY_DATE, SHEET_FIELDS, STATEMENTS, STOCK_PRICES
 from fundarium.sources.deliveries import delivered_rows
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, open_tables
@@ -24,9 +26,10 @@ def explain_price_rows(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the price load: every delivered row's company, and whether it would load or why not."""
     tables = open_tables(spark, source)
     rows = delivered_rows(tables["sheet_rows"], STOCK_PRICES.name)
-    candidates = Scratch(spark).keep(candidates_for(STOCK_PRICES, rows, tables[COMPANIES.name]))
-    judged = judge(candidates, tables[STOCK_PRICES.name], STOCK_PRICES)
-    return judged.select("row_id", "source_file", "ticker", "company_id", "price_date", reason_code().alias("outcome"))
+    with Scratch(spark) as scratch:
+        candidates = scratch.keep(candidates_for(STOCK_PRICES, rows, tables[COMPANIES.name], scratch))
+        judged = judge(candidates, tables[STOCK_PRICES.name], STOCK_PRICES).withColumn("outcome", reason_code())
+        return Scratch(spark).keep(judged.select("row_id", "source_file", "ticker", *COMPANY_DATE, "outcome"))
 
 
 def unknown_tickers(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,30 +56,45 @@ def unknown_tickers(spark: SparkSession, source: Source) -> DataFrame:
     return attach(per_ticker.where("ticker IS NOT NULL AND sheet_rows > 0"), known, ["ticker"], "left_anti")
 
 
+def _loosely(header: Column) -> Column:
+    return F.regexp_replace(F.lower(header), "[^a-z]", "")
+
+
+def _field_of(header: Column, spelled: Callable[[Column], Column] = lambda text: text) -> Column:
+    """What a header of the row's table stands for, if both are ``spelled`` alike: a field, or a fiscal year."""
+    known = ", ".join(
+        f"struct('{table}' AS table_name, '{label}' AS header, '{field.name}' AS field)"
+        for table, fields in SHEET_FIELDS.items()
+        for field in fields
+        for label in field.headers
+    )
+    fitting = F.filter(
+        F.expr(f"array({known})"),
+        lambda known: (known.table_name == F.col("table_name")) & (spelled(known.header) == spelled(header)),
+    )
+    in_statement = F.coalesce(
+        clean_fiscal_year(header).cast("string"),
+        F.when(names_ticker(header), "ticker").when(spelled(header) == spelled(F.lit(METRIC_HEADER)), METRIC_HEADER),
+    )
+    return F.when(_is_statement(), in_statement).otherwise(F.get(fitting.field, 0))
+
+
 def unrecognized_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Headers that their table's loader ignores, with the number of files and rows below them.
 
-    ``resembles`` names the field that a header would be but for its case, spaces and punctuation.
+    ``problem`` is 'shadowed' if a header further left stands for the same field or fiscal year,
+    which ``resembles`` then names. Otherwise it is 'unknown', and ``resembles`` names the field
+    that the header would be but for its case, spaces and punctuation.
     """
     layouts = open_tables(spark, source)["sheet_rows"].groupBy("table_name", "source_file", "headers").count()
-    headers = layouts.select("*", F.explode(F.array_distinct(F.array_compact("headers"))).alias("header"))
-    counted = headers.groupBy("table_name", "header").agg(
-        F.count_distinct("source_file").alias("files"),
-        F.sum("count").alias("sheet_rows"),
-    )
+    layouts = layouts.withColumn("fields", F.transform("headers", lambda header: _field_of(header)))
 
-    def loosely(header: Column) -> Column:
-        return F.regexp_replace(F.lower(header), "[^a-z]", "")
+    def finding(header: Column, place: Column) -> Column:
+        field = F.col("fields")[place]
+        problem = F.when(field.isNull(), "unknown").when(F.array_position("fields", field) <= place, "shadowed")
+        return F.struct(header.alias("header"), problem.alias("problem"))
 
-    known = ", ".join(
-        f"struct('{table}' AS table_name, '{header}' AS header, '{field.name}' AS field)"
-        for table, fields in SHEET_FIELDS.items()
-        for field in fields
-        for header in field.headers
-    )
-    header = F.col("header")
-    own = F.filter(F.expr(f"array({known})"), lambda known: known.table_name == F.col("table_name"))
-    similar = F.filter(own, lambda known: loosely(known.header) == loosely(header))
-    in_statement = (header == METRIC_HEADER) | names_ticker(header) | clean_fiscal_year(header).isNotNull()
-    recognized = F.when(_is_statement(), in_statement).otherwise(F.array_contains(own.header, header))
-    return counted.where(~recognized).withColumn("resembles", F.get(similar.field, 0))
+    findings = layouts.select("*", F.inline(F.array_distinct(F.transform("headers", finding))))
+    ignored = findings.where("header IS NOT NULL AND problem IS NOT NULL").groupBy("table_name", "header", "problem")
+    counted = ignored.agg(F.count_distinct("source_file").alias("files"), F.sum("count").alias("sheet_rows"))
+    return counted.withColumn("resembles", _field_of(F.col("header"), _loosely))

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.operators.totals import counts_before_and_after, for_each_of
+from fundarium.operators.totals import counts_before_and_after, for_each_of, rows_per_key
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
 from fundarium.plans.loading.verdicts import outcome
@@ -27,7 +27,7 @@ from fundarium.schema import (
     TABLES,
     TableSpec,
 )
-from fundarium.sources.deliveries import Delivery, delivered_rows, sheet_rows_in, source_files_in
+from fundarium.sources.deliveries import Delivery, delivered_rows, files_with_content, sheet_rows_in, source_files_in
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse, working_copy
 
@@ -137,7 +137,7 @@ def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def load_delivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every table straight from its CSV files and workbooks, and return the audit entry of every file."""
-    known = Warehouse(spark, data_dir)["source_files"].where(F.col("table_name").isin(*TABLES))
+    known = files_with_content(spark, data_dir).where(F.col("table_name").isin(*TABLES))
     tables = [row.table_name for row in known.select("table_name").distinct().collect()]
     audit = new_load(spark, data_dir, out_dir).run(source_files_in(spark, data_dir), tables)
     return audit.select(
@@ -170,7 +170,8 @@ def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def reconcile(before: Warehouse, after: Warehouse, audit: DataFrame) -> DataFrame:
     """For each table, its growth in rows and ids next to what the audit claims was inserted."""
-    ids = counts_before_and_after(before, after, {name: spec.id_column for name, spec in TABLES.items()})
+    id_columns = {name: spec.id_column for name, spec in TABLES.items()}
+    ids = counts_before_and_after(rows_per_key(before, id_columns), rows_per_key(after, id_columns))
     growth = ids.groupBy("table_name").agg(
         F.sum("had").alias("rows_before"),
         F.sum("has").alias("rows_after"),

@@ -1,17 +1,22 @@
 """One load of a delivery into the stored tables, safe to stop and start again at any point.
 
-Each table goes through three steps, and each step ends in one commit under the load's id:
+Each table goes through three steps, and each step ends in one rename:
 
 1. judge: write the ledger, which holds every delivered row with its verdict;
-2. insert: append the accepted rows to the table, with new ids and stamps;
-3. account: append the failed rows to the quarantine, and one entry per file to the audit.
+2. insert: add the accepted rows, with new ids and stamps, to the table as its part ``load=<id>``;
+3. account: quarantine the failed rows, and write one audit entry per file.
 
-A load that is started again under the same id skips the steps that it finds committed. The later
-steps take their verdicts from the ledger, so they know which rows were new even once those are stored.
+A load that is started again under the same id judges afresh every table that lacks its part. For the
+others it only finishes the accounts, from the ledger, which still knows which rows were new.
+
+If a table cannot be written, the load goes on, but the tables below it are loaded *provisionally*:
+they may have rejected rows for want of a parent. A restart judges them again, and rows that were
+inserted before keep their ids.
 """
 
+import json
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -22,25 +27,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundarium.operators.joins import union_all
 from fundarium.operators.numbering import assign_ids, stamp
 from fundarium.plans.loading.audit import AUDIT_LOG, AUDIT_SCHEMA, AUDIT_TABLE, audit_entries, unread_source_entry
 from fundarium.plans.loading.candidates import candidates_for
-from fundarium.plans.loading.verdicts import judge, judge_whole_files, outcome
+from fundarium.plans.loading.verdicts import OUTCOMES, judge, judge_whole_files, outcome
 from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, STATEMENTS, TABLES, TableSpec
 from fundarium.session import Background, all_at_once, side_by_side
-from fundarium.sources.deliveries import Delivery, DeliverySource, MissingSource
+from fundarium.sources.deliveries import Delivery, DeliverySource
+from fundarium.sources.files import MissingSource
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.store import Batch, Store
-from fundarium.sources.warehouse import Warehouse
+from fundarium.sources.store import Batch, Store, part_of
+from fundarium.sources.warehouse import Warehouse, no_rows
 
 logger = logging.getLogger(__name__)
 
-_IO_ERRORS = (OSError, PySparkException, Py4JJavaError)
-
+# For some candidates: the stored rows that they may collide with, and the rows of earlier loads that
+# were first for their key.
+History = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
 
-def ledger_of(spec: TableSpec) -> str:
-    """The name, in the audit folder, of the table that records the verdict on each of a table's delivered rows."""
-    return f"{spec.name}_ledger"
+_IO_ERRORS = (OSError, PySparkException, Py4JJavaError)
+_FINISHED = "finished"
 
 
 def quarantine_of(spec: TableSpec) -> str:
@@ -48,6 +55,18 @@ def quarantine_of(spec: TableSpec) -> str:
     return f"{spec.name}_quarantine"
 
 
+def inserted_by_all_loads(audit: Store, spec: TableSpec) -> DataFrame:
+    """The rows that the loads of one audit folder have accepted for a table, each with its ``row_id``."""
+    accepted = audit.path(f"loads/*/{spec.name}_ledger", "outcome=inserted")
+    fields = (f"{field.name} {'bigint' if field.type == 'int' else field.type}" for field in spec.fields)
+    ddl = ", ".join(["row_id bigint", *fields])
+    return audit.spark.read.schema(ddl).parquet(accepted) if audit.files.count(accepted) else no_rows(audit.spark, ddl)
+
+
+def _source_order(spec: TableSpec) -> list[str]:
+    return ["row_id", "year"] if spec in STATEMENTS else ["row_id"]
+
+
 def _describe(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0] or type(error).__name__
@@ -73,120 +92,159 @@ class Load:
         self.load_id = load_id or uuid4().hex
         self.load_time = load_time or datetime.now(UTC)
         self.whole_files = whole_files
-        self._ledger_schemas: dict[str, StructType] = {}
+        self._unsettled: set[str] = set()
+        self._accounted: list[TableSpec] = []
+        warehouse.recover()
+        audit.recover()
 
     def run(self, source: DeliverySource, tables: Collection[str] = tuple(TABLES)) -> DataFrame:
         """Load ``tables``, parents first, and return this load's audit.
 
-        A source that cannot be read is audited and stops the load. A table that cannot be written
-        is audited, and the load goes on.
+        The audit table and its CSV log start afresh with the tables that this load has finished
+        before, and the others' entries are appended. A source that cannot be read is audited and
+        stops the load. A table that cannot be written is audited, and the load goes on.
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
-        self._restart_audit()
-        asked = [spec for name, spec in TABLES.items() if name in tables]
-        if due := [spec for spec in asked if not self.audit.has_committed(self._label("account", spec))]:
+        finished = [spec for spec in TABLES.values() if self.audit.note(self._record("entries", spec)) == _FINISHED]
+        due = [spec for name, spec in TABLES.items() if name in tables and spec not in finished]
+        self._unsettled, self._accounted = set(), []
+        try:
             with Scratch(self.spark) as scratch, Background(self.spark) as accounting:
-                with self._auditing_read_errors(due[0]):
-                    deliveries = source([spec.name for spec in due], scratch)
+                accounting.start(self._write_audit, self.audit.replace, finished)
+                with self._auditing_read_errors(due):
+                    deliveries = source([spec.name for spec in due], scratch) if due else {}
                 for generation in ([SECTORS], [COMPANIES], CHILD_TABLES):
                     specs = [spec for spec in generation if spec in due]
                     side_by_side(self.spark, lambda spec: self._load(spec, deliveries[spec.name], accounting), specs)
+        finally:
+            if self._accounted:
+                self._write_audit(self.audit.append, self._accounted)
         return self.audit.read(AUDIT_TABLE, AUDIT_SCHEMA)
 
-    def judge(self, spec: TableSpec, delivery: Delivery, earlier: DataFrame | None = None) -> None:
-        """Write the table's ledger. ``earlier`` holds rows of previous loads that are first for their key."""
-        label = self._label("judge", spec)
-        if self.audit.has_committed(label):
+    def judge(self, spec: TableSpec, delivery: Delivery, history: History | None = None) -> None:
+        """Write the table's ledger, against the whole stored table unless a ``history`` knows better."""
+        if self._is_inserted(spec):
             return
-        stored = self.warehouse.or_empty(spec.name)
         parents = self.warehouse.or_empty(spec.parent.name) if spec.parent else None
         with Scratch(self.spark) as scratch:
-            candidates = candidates_for(spec, delivery.rows, parents)
+            candidates = candidates_for(spec, delivery.rows, parents, scratch)
             if spec.unique:
                 candidates = scratch.keep(candidates)
+            stored, earlier = history(candidates) if history else (self._stored_by_others(spec), None)
             if self.whole_files:
                 judged = judge_whole_files(candidates, stored, spec, scratch)
             else:
                 judged = judge(candidates, stored, spec, earlier=earlier)
-            self.audit.write(ledger_of(spec), judged, label=label)
-        self._ledger_schemas[spec.name] = judged.schema
+            ledger = judged.withColumn("outcome", outcome())
+            self.audit.replace(self._record("ledger", spec), ledger, by="outcome", note=judged.schema.json())
 
-    def insert(self, spec: TableSpec) -> None:
-        """Append the ledger's accepted rows to the table. Sectors bring their own ids."""
-        label = self._label("insert", spec)
-        if self.warehouse.has_committed(label):
+    def insert(self, spec: TableSpec, stored_ids: DataFrame | None = None) -> None:
+        """Add the ledger's accepted rows to the table, with ids above its own or above ``stored_ids``."""
+        if self._is_inserted(spec):
             return
-        rows = self.inserted(spec)
-        if spec is not SECTORS:
-            order = ["row_id", "year"] if spec in STATEMENTS else ["row_id"]
-            rows = assign_ids(rows, self.warehouse.or_empty(spec.name), spec.id_column, order)
-        self.warehouse.commit(self.warehouse.stage_table(spec, stamp(rows, self.load_time)), label=label)
+        rows = self._with_ids(spec, self.warehouse.or_empty(spec.name) if stored_ids is None else stored_ids)
+        issued = self._record(f"ids_{uuid4().hex}", spec) if spec.name in self._unsettled else None
+        if issued:
+            self.audit.replace(issued, rows.select(*_source_order(spec), spec.id_column))
+        self.warehouse.publish(self.warehouse.stage_table(spec, stamp(rows, self.load_time), self.load_id, issued))
 
     def account(self, spec: TableSpec, delivery: Delivery) -> None:
-        """Quarantine the ledger's failed rows and audit every file."""
-        label = self._label("account", spec)
-        if not self.audit.has_committed(label):
-            self.audit.commit(*self._stage_accounts(spec, delivery), label=label)
+        """Quarantine the ledger's failed rows, and write the ``entries`` of the table's files."""
+        self.audit.publish(*self._stage_accounts(spec, delivery))
 
-    def ledger(self, spec: TableSpec) -> DataFrame:
-        """Every row that this load judged for the table, with its cleaned values and ``reason``."""
-        return self.audit.read(ledger_of(spec), self._ledger_schemas.get(spec.name), self._label("judge", spec))
+    def ledger(self, spec: TableSpec, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
+        """The rows that this load judged for the table, with their cleaned values and ``reason``."""
+        name = self._record("ledger", spec)
+        schema = StructType.fromJson(json.loads(self.audit.note(name)))
+        return self.audit.read_parts(name, [f"outcome={kind}" for kind in outcomes], schema)
 
     def inserted(self, spec: TableSpec) -> DataFrame:
         """The ledger's accepted rows, in the table's types."""
         narrowed = {field.name: F.col(field.name).cast("int") for field in spec.fields if field.type == "int"}
-        return self.ledger(spec).where("reason IS NULL").withColumns(narrowed)
-
-    def _label(self, step: str, spec: TableSpec) -> str:
-        return f"{self.load_id}/{step}/{spec.name}"
-
-    def _restart_audit(self) -> None:
-        """Empty the audit table and its CSV log, once per load. Ledgers and quarantines keep their history."""
-        label = f"{self.load_id}/start"
-        if not self.audit.has_committed(label):
-            self.audit.commit(*(Batch(name, (), replaces=True) for name in (AUDIT_TABLE, AUDIT_LOG)), label=label)
+        return self.ledger(spec, ["inserted"]).withColumns(narrowed)
+
+    def entries(self, specs: Sequence[TableSpec]) -> DataFrame:
+        """This load's audit entries for some tables."""
+        written = [self.audit.read(self._record("entries", spec), AUDIT_SCHEMA) for spec in specs]
+        return union_all(written or [no_rows(self.spark, AUDIT_SCHEMA)]).hint("rebalance")
+
+    def _record(self, kind: str, spec: TableSpec) -> str:
+        return f"loads/{part_of(self.load_id)}/{spec.name}_{kind}"
+
+    def _write_audit(self, write: Callable[[str, DataFrame], None], specs: Sequence[TableSpec]) -> None:
+        entries = self.entries(specs)
+        side_by_side(self.spark, lambda name: write(name, entries), (AUDIT_TABLE, AUDIT_LOG))
+
+    def _provisional_ids(self, spec: TableSpec) -> DataFrame | None:
+        """If this load has inserted into the table provisionally, the id that each of those rows got."""
+        issued = self.warehouse.note_of_load(spec.name, self.load_id)
+        return self.audit.read(issued) if issued else None
+
+    def _is_inserted(self, spec: TableSpec) -> bool:
+        return self.warehouse.has_load(spec.name, self.load_id) and self._provisional_ids(spec) is None
+
+    def _stored_by_others(self, spec: TableSpec) -> DataFrame:
+        stored, own = self.warehouse.or_empty(spec.name), self._provisional_ids(spec)
+        return stored if own is None else stored.join(own, spec.id_column, "left_anti")
+
+    def _with_ids(self, spec: TableSpec, stored: DataFrame) -> DataFrame:
+        """The accepted rows with their ids. Sectors bring their own."""
+        rows, order, issued = self.inserted(spec), _source_order(spec), self._provisional_ids(spec)
+        if spec is SECTORS:
+            return rows
+        if issued is None:
+            return assign_ids(rows, stored, spec.id_column, order)
+        new = assign_ids(rows.join(issued, order, "left_anti"), stored, spec.id_column, order)
+        return rows.join(issued, order).unionByName(new)
 
     @contextmanager
-    def _auditing_read_errors(self, spec: TableSpec) -> Iterator[None]:
-        """Enter an error in the audit before it stops the load. The table stays due, so a restart tries it again."""
+    def _auditing_read_errors(self, specs: Sequence[TableSpec]) -> Iterator[None]:
+        """Audit an error for the tables that it concerns, before it stops the load. They stay due."""
         try:
             yield
         except _IO_ERRORS as error:
-            spec = TABLES[error.table] if isinstance(error, MissingSource) else spec
             path = getattr(error, "filename", None) or ""
-            entry = unread_source_entry(self.spark, spec, path, _describe(error), self.load_id, self.load_time)
-            self.audit.commit(*self._stage_entries(entry))
+            for spec in [TABLES[error.table]] if isinstance(error, MissingSource) else specs:
+                entry = unread_source_entry(self.spark, spec, path, _describe(error), self.load_id, self.load_time)
+                self.audit.replace(self._record("entries", spec), entry)
+                self._accounted.append(spec)
             raise
 
     def _load(self, spec: TableSpec, delivery: Delivery, accounting: Background) -> None:
         """Take a table through its steps, and return as soon as its rows are in.
 
-        Its accounts are written meanwhile and committed after the rows; child tables need not wait for them.
+        Its accounts are written meanwhile and published after the rows; child tables need not wait for them.
         """
-        with self._auditing_read_errors(spec):
+        if spec.parent and spec.parent.name in self._unsettled:
+            self._unsettled.add(spec.name)
+        with self._auditing_read_errors([spec]):
             self.judge(spec, delivery)
         accounts = accounting.start(self._stage_accounts, spec, delivery)
         try:
             self.insert(spec)
         except _IO_ERRORS as error:
             logger.error("Could not write %s: %s", spec.name, _describe(error))
+            self._unsettled.add(spec.name)
             accounts = accounting.start(self._stage_accounts, spec, delivery, _describe(error))
-        accounting.start(lambda: self.audit.commit(*accounts.result(), label=self._label("account", spec)))
+
+        def publish_accounts() -> None:
+            self.audit.publish(*accounts.result())
+            self._accounted.append(spec)
+
+        accounting.start(publish_accounts)
 
     def _stage_accounts(self, spec: TableSpec, delivery: Delivery, write_error: str | None = None) -> list[Batch]:
         """Write the table's quarantine rows and audit entries. A ``write_error`` fails the accepted rows too."""
-        judged = self.ledger(spec)
+        judged, failed = self.ledger(spec), self.ledger(spec, ["failed"])
         if write_error:
             judged = judged.fillna({"reason": "write_failed"}).withColumn("file_error", F.lit(write_error))
-        failed = judged.where(outcome() == "failed").drop("file_error").withColumn("load_id", F.lit(self.load_id))
-        quarantined, entries = all_at_once(
+            failed = judged.where(outcome() == "failed")
+        failed = failed.drop("file_error").withColumn("load_id", F.lit(self.load_id))
+        entries = audit_entries(judged, delivery, spec, self.load_id, self.load_time)
+        note = None if spec.name in self._unsettled else _FINISHED
+        return all_at_once(
             self.spark,
-            lambda: self.audit.stage(quarantine_of(spec), failed),
-            lambda: self._stage_entries(audit_entries(judged, delivery, spec, self.load_id, self.load_time)),
+            lambda: self.audit.stage(quarantine_of(spec), failed, part_of(self.load_id)),
+            lambda: self.audit.stage(self._record("entries", spec), entries, note=note),
         )
-        return [quarantined, *entries]
-
-    def _stage_entries(self, entries: DataFrame) -> list[Batch]:
-        table = self.audit.stage(AUDIT_TABLE, entries)
-        return [table, self.audit.stage(AUDIT_LOG, self.audit.read_batch(table, AUDIT_SCHEMA))]

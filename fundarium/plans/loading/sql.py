@@ -276,16 +276,20 @@ _KNOWN_HEADERS = ", ".join(
 )
 
 UNRECOGNIZED_HEADERS = f"""
-WITH known(table_name, header, field) AS (VALUES {_KNOWN_HEADERS}),
+WITH known(table_name, header, field) AS (
+    VALUES {_KNOWN_HEADERS} UNION ALL SELECT unnest({list(_STATEMENTS)}), 'Metric', 'Metric'),
+placed AS (
+    SELECT row_id, source_file, table_name, header, place, CASE WHEN table_name IN {_STATEMENTS}
+        THEN coalesce(({fiscal_year("header")})::VARCHAR, if(header ILIKE '%ticker%', 'ticker', field))
+        ELSE field END AS meaning
+    FROM (SELECT *, unnest(headers) AS header, generate_subscripts(headers, 1) AS place FROM sheet_rows)
+    LEFT JOIN known USING (table_name, header) WHERE header IS NOT NULL),
 ignored AS (
-    SELECT table_name, header, count(DISTINCT source_file) AS files, count(DISTINCT row_id) AS sheet_rows
-    FROM (SELECT *, unnest(headers) AS header FROM sheet_rows) ANTI JOIN known USING (table_name, header)
-    WHERE header IS NOT NULL AND NOT (
-        table_name IN {_STATEMENTS}
-        AND (header = 'Metric' OR header ILIKE '%ticker%' OR {fiscal_year("header")} IS NOT NULL))
+    SELECT table_name, header, meaning, count(DISTINCT source_file) AS files, count(DISTINCT row_id) AS sheet_rows
+    FROM (FROM placed QUALIFY meaning IS NULL OR place > min(place) OVER (PARTITION BY row_id, meaning))
     GROUP BY ALL)
-SELECT *, (
+SELECT table_name, header, if(meaning IS NULL, 'unknown', 'shadowed') AS problem, files, sheet_rows, coalesce(meaning, (
     SELECT min(field) FROM known k WHERE k.table_name = i.table_name
     AND regexp_replace(lower(k.header), '[^a-z]', '', 'g') = regexp_replace(lower(i.header), '[^a-z]', '', 'g')
-) AS resembles
+)) AS resembles
 FROM ignored i"""

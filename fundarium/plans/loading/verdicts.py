@@ -18,6 +18,7 @@ from fundarium.sources.deliveries import FILE
 from fundarium.sources.scratch import Scratch
 
 DUPLICATE = "duplicate"
+OUTCOMES = ("inserted", "failed", DUPLICATE)
 
 # Vendors send these sheets again as a matter of course, so a repeat of the natural key is dropped
 # quietly. In the other tables a repeat is a fault.

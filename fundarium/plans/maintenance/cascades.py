@@ -1,6 +1,4 @@
-"""Removing and renumbering companies and sectors. All ten tables change in one commit, or none does."""
-
-from collections.abc import Mapping
+"""Removing and renumbering companies and sectors. No table changes before all ten are written."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +6,14 @@ from pyspark.sql import functions as F
 from fundarium.operators.cascade import delete_companies, delete_sectors, rekey
 from fundarium.operators.joins import union_all
 from fundarium.operators.numbering import weight_before
-from fundarium.operators.totals import counts_before_and_after, for_each_of
+from fundarium.operators.totals import counts_before_and_after, for_each_of, rows_per_key
 from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, TABLES, TableSpec
 from fundarium.session import side_by_side
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.store import Batch
 from fundarium.sources.warehouse import Warehouse, working_copy
 
 REFUSED_SECTORS = "refused_sectors"
-
-
-def _stage_all(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> list[Batch]:
-    def stage(name: str) -> Batch:
-        if name not in TABLES:
-            return warehouse.stage(name, tables[name], replace=True)
-        flags = [column for column in tables[name].columns if column not in TABLES[name].types]
-        return warehouse.stage_table(TABLES[name], tables[name], replace=True, extra=flags)
-
-    return side_by_side(warehouse.spark, stage, tables)
+REKEYED_REFERENCES = "rekeyed_references"
 
 
 def remove(warehouse: Warehouse, company_ids: DataFrame, sector_ids: DataFrame) -> DataFrame:
@@ -35,16 +23,13 @@ def remove(warehouse: Warehouse, company_ids: DataFrame, sector_ids: DataFrame)
     """
     remaining = delete_companies(warehouse, company_ids)
     sectors, refused = delete_sectors(warehouse[SECTORS.name], remaining[COMPANIES.name], sector_ids)
-    warehouse.commit(*_stage_all(warehouse, {**remaining, SECTORS.name: sectors, REFUSED_SECTORS: refused}))
+    warehouse.replace_tables({**remaining, SECTORS.name: sectors, REFUSED_SECTORS: refused})
     return warehouse.read(REFUSED_SECTORS, SECTORS.ddl)
 
 
 def renumber(warehouse: Warehouse, sector_ids: DataFrame, company_ids: DataFrame) -> None:
-    """Change sector and company ids everywhere, given one pair of ``old_id`` and ``new_id`` for each.
-
-    Besides the declared columns, the written files flag the rows whose ids were replaced.
-    """
-    warehouse.commit(*_stage_all(warehouse, rekey(warehouse, sector_ids, company_ids)))
+    """Change sector and company ids everywhere, given one pair of ``old_id`` and ``new_id`` for each."""
+    warehouse.replace_tables(rekey(warehouse, sector_ids, company_ids))
 
 
 def dormant_companies(profit_and_loss: DataFrame, silent_years: int) -> DataFrame:
@@ -57,12 +42,13 @@ def dormant_companies(profit_and_loss: DataFrame, silent_years: int) -> DataFram
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None, silent_years: int = 3) -> DataFrame:
     """Remove dormant companies and the sectors left without a company, and count each table before and after."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    before = {name: warehouse[name] for name in TABLES}
+    owners = {**dict.fromkeys(TABLES, COMPANIES.id_column), SECTORS.name: SECTORS.id_column}
+    before = Scratch(spark).keep(rows_per_key(warehouse, owners))
     with Scratch(spark) as scratch:
-        remove(warehouse, scratch.keep(dormant_companies(before["profitandloss"], silent_years)), before[SECTORS.name])
+        dormant = scratch.keep(dormant_companies(warehouse["profitandloss"], silent_years))
+        remove(warehouse, dormant, warehouse[SECTORS.name])
 
-    owners = {**dict.fromkeys(TABLES, COMPANIES.id_column), SECTORS.name: SECTORS.id_column}
-    per_owner = counts_before_and_after(before, warehouse, owners)
+    per_owner = counts_before_and_after(before, rows_per_key(warehouse, owners))
     counts = per_owner.groupBy("table_name").agg(
         F.expr("sum(had) AS rows_before"),
         F.expr("sum(had - has) AS rows_removed"),
@@ -80,20 +66,22 @@ def _ids_by_name(warehouse: Warehouse, spec: TableSpec, scratch: Scratch) -> Dat
     return scratch.keep(counted.selectExpr(f"{spec.id_column} AS old_id", "earlier + 1 AS new_id"))
 
 
+def _references(renumbered: DataFrame, spec: TableSpec) -> DataFrame:
+    foreign_key = spec.parent.id_column
+    return renumbered.selectExpr(
+        f"'{spec.name}' AS table_name",
+        f"{spec.id_column} AS row_key",
+        f"{foreign_key} AS parent_id",
+        f"{foreign_key}_replaced AS had_parent",
+    )
+
+
 def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number sectors by name and companies by ticker from 1, and return every row's reference afterwards."""
     warehouse = working_copy(spark, data_dir, out_dir)
     with Scratch(spark) as scratch:
         new_ids = side_by_side(spark, lambda spec: _ids_by_name(warehouse, spec, scratch), (SECTORS, COMPANIES))
-        renumber(warehouse, *new_ids)
-
-    def foreign_keys(spec: TableSpec) -> DataFrame:
-        foreign_key = spec.parent.id_column
-        return warehouse.read(spec.name, f"{spec.ddl}, {foreign_key}_replaced boolean").selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"{spec.id_column} AS row_key",
-            f"{foreign_key} AS parent_id",
-            f"{foreign_key}_replaced AS had_parent",
-        )
-
-    return union_all(map(foreign_keys, (COMPANIES, *CHILD_TABLES))).distinct()
+        tables = rekey(warehouse, *new_ids)
+        references = union_all(_references(tables[spec.name], spec) for spec in (COMPANIES, *CHILD_TABLES)).distinct()
+        warehouse.replace_tables({**tables, REKEYED_REFERENCES: references})
+    return warehouse.read(REKEYED_REFERENCES, references.schema)

@@ -1,8 +1,7 @@
 """Deliveries that correct what is already stored.
 
 ``data_dir`` stays as it is. The changed table goes to ``out_dir``, or to a new shared folder for a
-trial run, and replaces the old one only once it is completely written. Its files carry one column
-more than the table declares, ``outcome``, which records what the merge did to each row.
+trial run, and replaces the old one only once it is completely written.
 """
 
 from datetime import UTC, datetime
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundarium.operators.constraints import split_by_row_rules
 from fundarium.operators.dedup import last_rows, standing_rows
-from fundarium.operators.joins import keys_held_by, resolve_id, union_all
+from fundarium.operators.joins import attach, resolve_id, union_all
 from fundarium.operators.merge import apply_updates
 from fundarium.operators.numbering import assign_ids, stamp
 from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
@@ -31,9 +30,11 @@ def _delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return delivered_rows(Warehouse(spark, data_dir)["sheet_rows"], spec.name)
 
 
-def _replace(warehouse: Warehouse, spec: TableSpec, merged: DataFrame) -> DataFrame:
-    warehouse.commit(warehouse.stage_table(spec, merged, replace=True, extra=["outcome"]))
-    return warehouse.read(spec.name, f"{spec.ddl}, outcome string")
+def _replace(warehouse: Warehouse, spec: TableSpec, stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    """Write ``stored`` with the ``changed`` rows put in, and return the table with each row's ``outcome``."""
+    outcomes = Scratch(warehouse.spark).keep(changed.select(*key, "outcome"))
+    warehouse.replace_tables({spec.name: union_all([stored.join(outcomes, key, "left_anti"), changed])})
+    return warehouse[spec.name].join(outcomes, key, "left").fillna({"outcome": "unchanged"})
 
 
 def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time: datetime, **how: bool) -> DataFrame:
@@ -47,12 +48,13 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
     columns = [field.name for field in spec.fields if field.name not in key]
     with Scratch(warehouse.spark) as scratch:
         changes = scratch.keep(changes.select(*key, "row_id", *(name for name in columns if name in changes.columns)))
-        stored_keys = keys_held_by(stored, changes.select(*key))
-        new_rows = assign_ids(changes.join(stored_keys, key, "left_anti"), stored, "id", ["row_id", *key])
-        standing = standing_rows(stored, period, *columns, *STAMPS)
-        kept = apply_updates(standing, changes.drop("row_id"), key, run_time, **how)
+        matched = attach(stored, changes.select(*key), key, "left_semi")
+        matched = scratch.keep(standing_rows(matched, period, *columns, *STAMPS))
+        updated = apply_updates(matched, changes.drop("row_id"), key, run_time, **how)
+        new_rows = assign_ids(changes.join(matched, key, "left_anti"), stored, "id", ["row_id", *key])
         inserted = stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))
-        written = _replace(warehouse, spec, union_all([kept, inserted]))
+        changed = scratch.keep(union_all([updated, inserted]))
+        written = _replace(warehouse, spec, standing_rows(stored, period, *columns, *STAMPS), changed, key)
     return written.select(*key, *columns, "outcome", "updated_at")
 
 
@@ -61,10 +63,12 @@ def merge_price_corrections(
 ) -> DataFrame:
     """Upsert delivered prices. The last valid row for a company and day replaces all six measures."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    delivered = candidates_for(STOCK_PRICES, _delivered(spark, data_dir, STOCK_PRICES), warehouse[COMPANIES.name])
-    valid = split_by_row_rules(delivered, STOCK_PRICES).accepted
-    changes = last_rows(valid, COMPANY_DATE, "row_id", STOCK_PRICES.measures)
-    return upsert(warehouse, STOCK_PRICES, changes, run_time, nulls_overwrite=True)
+    with Scratch(spark) as scratch:
+        rows = _delivered(spark, data_dir, STOCK_PRICES)
+        delivered = candidates_for(STOCK_PRICES, rows, warehouse[COMPANIES.name], scratch)
+        valid = split_by_row_rules(delivered, STOCK_PRICES).accepted
+        changes = last_rows(valid, COMPANY_DATE, "row_id", STOCK_PRICES.measures)
+        return upsert(warehouse, STOCK_PRICES, changes, run_time, nulls_overwrite=True)
 
 
 def merge_restated_profit_loss(
@@ -72,11 +76,13 @@ def merge_restated_profit_loss(
 ) -> DataFrame:
     """Upsert delivered income statements figure by figure. The last delivered value of a measure counts."""
     warehouse, spec = working_copy(spark, data_dir, out_dir), PROFIT_AND_LOSS
-    cells = statement_cells(_delivered(spark, data_dir, spec), [spec])
     latest_value_first = F.when(F.isnotnull("amount"), F.struct(F.bitwise_not("row_id"), F.bitwise_not("column_no")))
-    records = pivot_measures(cells, spec, ["ticker", "year"], latest_value_first).dropna("all", subset=spec.measures)
-    restated = resolve_id(records, warehouse[COMPANIES.name], "ticker", "company_id")
-    return upsert(warehouse, spec, restated.where("company_id IS NOT NULL"), run_time, only_if_different=True)
+    with Scratch(spark) as scratch:
+        cells = statement_cells(_delivered(spark, data_dir, spec), scratch, [spec])
+        records = pivot_measures(cells, spec, ["ticker", "year"], latest_value_first)
+        records = records.dropna("all", subset=spec.measures)
+        restated = resolve_id(records, warehouse[COMPANIES.name], "ticker", "company_id")
+        return upsert(warehouse, spec, restated.where("company_id IS NOT NULL"), run_time, only_if_different=True)
 
 
 def update_companies(
@@ -96,6 +102,8 @@ def update_companies(
         .withColumn("market_cap", F.when(F.col("market_cap") >= 0, F.col("market_cap")))
         .select("company_id", *changeable)
     )
-    updated = apply_updates(companies.dropDuplicates(["company_id"]), changes, ["company_id"], run_time)
-    matched = (F.col("outcome") == "updated").alias("matched")
-    return _replace(warehouse, COMPANIES, updated).select("company_id", "ticker", *changeable, matched, *STAMPS)
+    key = [COMPANIES.id_column]
+    stored = companies.dropDuplicates(key)
+    updated = apply_updates(stored.join(changes, key, "left_semi"), changes, key, run_time)
+    written = _replace(warehouse, COMPANIES, stored, updated, key)
+    return written.select(*key, "ticker", *changeable, (F.col("outcome") == "updated").alias("matched"), *STAMPS)

@@ -1,9 +1,10 @@
 """The maintenance jobs, restated in DuckDB SQL."""
 
+from fundarium.plans.analytics.sql import COMPANY_IDENTITY_GROUPS
 from fundarium.plans.cleaning.sql import STATEMENT_CELLS, company_name, currency, field, ticker, url
 from fundarium.plans.loading.sql import BROKEN_RULE, complete_prices, with_company_id
 from fundarium.plans.sql import standing, union_all
-from fundarium.schema import CHILD_TABLES, COMPANIES, PROFIT_AND_LOSS, STOCK_PRICES, TableSpec
+from fundarium.schema import CHILD_TABLES, COMPANIES, PROFIT_AND_LOSS, STOCK_PRICES, TABLES, TableSpec
 
 _RUN_TIME = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 _CHECKED = (COMPANIES, *CHILD_TABLES)
@@ -138,3 +139,40 @@ TABLE_AFTER_EACH_WRITE = union_all(
         _after_write(4, _CLOSED, f"{_CLOSED} OR NOT EXISTS (FROM stock_prices WHERE {_CLOSED})"),
     ]
 )
+
+
+def _judged(spec: TableSpec) -> str:
+    row_key, parent = spec.id_column, spec.parent
+    broken = f"{row_key} IN (SELECT row_key FROM ({union_all(_row_breaches(spec))}))"
+    kept_parents = parent and f"SELECT row_key FROM judged_{parent.name} WHERE outcome = 'kept'"
+    orphan = f"{parent.id_column} NOT IN ({kept_parents})" if parent else "false"
+    taken = (
+        f"{row_key} > min({row_key}) OVER (PARTITION BY fault, {', '.join(key)}) AND {key[0]} IS NOT NULL"
+        for key in spec.unique.values()
+    )
+    return f"""judged_{spec.name} AS (
+        SELECT '{spec.name}' AS table_name, {row_key} AS row_key, copies,
+            coalesce(fault, if({" OR ".join(taken) or "false"}, 'repeated_key', 'kept')) AS outcome
+        FROM (
+            SELECT *, CASE WHEN {broken} THEN 'broken_rule' WHEN {orphan} THEN 'no_parent' END AS fault
+            FROM (SELECT *, count(*) AS copies FROM {spec.name} GROUP BY ALL)))"""
+
+
+REBUILD_OUTCOMES = f"""
+WITH {", ".join(map(_judged, TABLES.values()))}
+{union_all(f"FROM judged_{name}" for name in TABLES)}"""
+
+
+def _merged_rows(spec: TableSpec) -> str:
+    outcome = "'removed'" if spec is COMPANIES else "'moved'"
+    if period := {"company_year": "year", "company_date": "price_date"}.get(next(iter(spec.unique), None)):
+        outcome = f"""if(EXISTS (
+            FROM {spec.name} s JOIN members m USING (company_id)
+            WHERE m.group_id = g.group_id AND s.company_id < r.company_id AND s.{period} = r.{period}
+        ), 'set_aside', 'moved')"""
+    return f"""SELECT DISTINCT '{spec.name}' AS table_name, r.{spec.id_column} AS row_key,
+        r.company_id AS old_company_id, group_id AS new_company_id, {outcome} AS outcome
+        FROM {spec.name} r JOIN members g USING (company_id) WHERE r.company_id <> group_id"""
+
+
+MERGED_COMPANY_ROWS = f"WITH members AS ({COMPANY_IDENTITY_GROUPS}) {union_all(map(_merged_rows, _CHECKED))}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundarium.operators.joins import union_all
 from fundarium.schema import STOCK_PRICES
-from fundarium.sources.scratch import new_folder
+from fundarium.sources.scratch import Scratch, new_folder
 from fundarium.sources.warehouse import Source, Warehouse, open_tables
 
 
@@ -21,17 +21,18 @@ def rehearse_table_writes(
     """
     name = STOCK_PRICES.name
     prices, target = open_tables(spark, source)[name], Warehouse(spark, out_dir or new_folder(spark, "tables"))
-    early = F.col("price_date") < cut
+    early, results = F.col("price_date") < cut, Scratch(spark)
 
     def save(write_no: int, rows: DataFrame, replace: bool = False) -> DataFrame:
         inserted = target.save(name, rows, replace)
-        return target.or_empty(name).select(
+        description = target.or_empty(name).select(
             F.lit(write_no).alias("write_no"),
             F.lit(inserted).cast("bigint").alias("rows_inserted"),
             F.count("*").alias("table_rows"),
             F.sum("volume").alias("total_volume"),
             F.max("price_date").alias("latest_date"),
         )
+        return results.keep(description)
 
     return union_all(
         [

@@ -1,13 +1,14 @@
 """Finding figures that look mistyped although they pass every fixed rule.
 
-Each figure is compared with what the company's own statements lead one to expect. How large such
-surprises normally are is learned per sector and figure, and a company year is as suspect as its
-most surprising figure.
+Each figure is compared with what the company's other years, or the rest of its statement, lead one to
+expect. With fewer than two other years, it is also compared with its sector's usual ratio to company
+size, and the kinder of the two comparisons counts. How large such surprises normally are is learned per
+sector and figure, and a company year is as suspect as its most surprising figure.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundarium.functions.numbers import signed_log
@@ -21,7 +22,7 @@ from fundarium.schema import COMPANY_YEAR, STATEMENTS, TableSpec
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, Tables, open_tables
 
-# Figures that change slowly. They are expected near their median over the surrounding five years.
+# Figures that change slowly. They are expected near their median over the two years before and the two after.
 _STEADY = (
     "sales",
     "expenses",
@@ -55,6 +56,8 @@ _DERIVED = {
 
 _FIGURES = (*_STEADY, *_DERIVED)
 _IDENTITY = ("company_id", "ticker", "sector_id", "year")
+_PEERS = ["sector_id", "figure"]
+_BASES = ("own", "sector")
 
 # Differences below this share of a company's size hardly count, however small the figure is.
 _IMMATERIAL_SHARE = 0.005
@@ -79,45 +82,63 @@ def _passing_company_years(tables: Tables) -> DataFrame:
     return passing.join(companies, "company_id")
 
 
-def _with_expectations(years: DataFrame) -> DataFrame:
-    """Each company year's figures, each next to an ``expected_<figure>``, and the company's usual size."""
+def _median_of_others(figure: str) -> str:
+    """The median of a figure over the other years. Of two middle values it is the nearer, as one may be a typo."""
+    low, high = "get(known, (size(known) - 1) DIV 2)", "get(known, size(known) DIV 2)"
+    nearer = f"if(abs({figure}) > sqrt(abs({low} * {high})), {high}, {low})"
+    return f"transform(array(sort_array(array_compact(others.{figure}))), known -> {nearer})[0]"
 
-    def nearby_median(figure: str) -> str:
-        middle = "(get(known, (size(known) - 1) DIV 2) + get(known, size(known) DIV 2)) / 2"
-        return f"transform(array(sort_array(array_compact(nearby.{figure}))), known -> {middle})[0]"
 
+def _figures(years: DataFrame) -> DataFrame:
+    """One row per company year and figure, with what its ``own`` statements suggest and whether those are ``few``."""
     surrounding = Window.partitionBy("company_id").orderBy("year").rowsBetween(-2, 2)
     years = years.withColumns({name: F.expr(formula) for name, formula in _HELPER_FIGURES.items()})
-    years = years.withColumn("nearby", F.collect_list(F.struct(*_STEADY, "size")).over(surrounding))
-    expected = {**{figure: nearby_median(figure) for figure in (*_STEADY, "size")}, **_DERIVED}
-    return years.selectExpr(
-        *_IDENTITY, *_FIGURES, *(f"{value} AS expected_{figure}" for figure, value in expected.items())
-    )
+    years = years.withColumn("nearby", F.collect_list(F.struct("year", *_STEADY, "size")).over(surrounding))
+    years = years.withColumn("others", F.filter("nearby", lambda other: other["year"] != F.col("year")))
 
+    steady = (f"'{name}', {name}, {_median_of_others(name)}, size(array_compact(others.{name})) < 2" for name in _STEADY)
+    derived = (f"'{name}', {name}, {formula}, false" for name, formula in _DERIVED.items())
+    stacked = f"stack({len(_FIGURES)}, {', '.join([*steady, *derived])}) AS (figure, reported, own, few)"
+    return years.selectExpr(*_IDENTITY, "size", stacked).where("reported IS NOT NULL")
 
-def _surprises(years: DataFrame) -> DataFrame:
-    """One row per company year and figure, with the log-like distance between reported and expected value."""
-    triples = ", ".join(f"'{figure}', {figure}, expected_{figure}" for figure in _FIGURES)
-    figures = years.selectExpr(
-        *_IDENTITY, "expected_size", f"stack({len(_FIGURES)}, {triples}) AS (figure, reported, expected)"
-    )
-    # A number of shares is not money, so the company's size says nothing about what is material for it.
-    material = F.when(F.col("figure") != "implied_shares", F.col("expected_size") * _IMMATERIAL_SHARE)
-    unit = F.greatest(material, F.lit(0.01))
-    surprise = F.abs(signed_log(F.col("reported") / unit) - signed_log(F.col("expected") / unit))
-    return figures.where("reported IS NOT NULL AND expected IS NOT NULL").withColumn("surprise", surprise)
-
-
-def _normal_surprises(surprises: DataFrame) -> DataFrame:
-    """The usual surprise per sector and figure. Small sectors lean on the mean of all sectors."""
-    by_sector = surprises.groupBy("sector_id", "figure").agg(
-        F.percentile_approx("surprise", _NORMAL_QUANTILE, 1000).alias("own"),
-        F.count("*").alias("seen"),
+
+def _usual_ratios(figures: DataFrame) -> DataFrame:
+    """Per sector and figure, the median ratio of the figure to the size of the company."""
+    ratios = figures.where(F.col("figure").isin(*_STEADY) & _is_money())
+    return ratios.groupBy(_PEERS).agg(F.percentile_approx(F.try_divide("reported", "size"), 0.5, 1000).alias("ratio"))
+
+
+def _is_money() -> Column:
+    """A number of shares is not, so the company's size says nothing about it."""
+    return F.col("figure") != "implied_shares"
+
+
+def _surprise(expected: str) -> Column:
+    """The log-like distance between the reported value and an expected one."""
+    unit = F.greatest(F.when(_is_money(), F.col("size") * _IMMATERIAL_SHARE), F.lit(0.01))
+    return F.abs(signed_log(F.col("reported") / unit) - signed_log(F.col(expected) / unit))
+
+
+def _normal_surprises(figures: DataFrame) -> DataFrame:
+    """The usual surprise per sector and figure, on either basis. Small sectors lean on the mean of all sectors."""
+    by_sector = figures.groupBy(_PEERS).agg(
+        *(F.percentile_approx(_surprise(basis), _NORMAL_QUANTILE, 1000).alias(f"usual_{basis}") for basis in _BASES),
+        *(F.count(basis).alias(f"seen_{basis}") for basis in _BASES),
     )
-    own, seen, all_sectors = F.col("own"), F.col("seen"), Window.partitionBy("figure")
-    overall = F.sum(own * seen).over(all_sectors) / F.sum(seen).over(all_sectors)
-    blended = (own * seen + overall * _SECTOR_WEIGHT) / (seen + _SECTOR_WEIGHT)
-    return by_sector.select("sector_id", "figure", F.greatest(blended, F.lit(_LEAST_NORMAL_SURPRISE)).alias("normal"))
+
+    def normal(basis: str) -> Column:
+        seen, all_sectors = F.col(f"seen_{basis}"), Window.partitionBy("figure")
+        total = F.coalesce(F.col(f"usual_{basis}") * seen, F.lit(0.0))
+        overall = F.try_divide(F.sum(total).over(all_sectors), F.sum(seen).over(all_sectors))
+        blended = (total + overall * _SECTOR_WEIGHT) / (seen + _SECTOR_WEIGHT)
+        return F.greatest(blended, F.lit(_LEAST_NORMAL_SURPRISE)).alias(f"normal_{basis}")
+
+    return by_sector.select(*_PEERS, *map(normal, _BASES))
+
+
+def _finding(basis: str) -> Column:
+    score = (_surprise(basis) / F.col(f"normal_{basis}")).alias("anomaly_score")
+    return F.when(F.isnotnull(basis), F.struct(score, "figure", "reported", F.col(basis).alias("expected")))
 
 
 def score_statement_anomalies(spark: SparkSession, source: Source, suspect_above: float = 5.0) -> DataFrame:
@@ -126,11 +147,16 @@ def score_statement_anomalies(spark: SparkSession, source: Source, suspect_above
     ``anomaly_score`` is that surprise in multiples of the sector's normal one. The row names the
     ``figure`` with its ``reported`` and ``expected`` value, so that it can be checked against the filing.
     """
-    scratch = Scratch(spark)
-    surprises = _surprises(scratch.keep(_with_expectations(_passing_company_years(open_tables(spark, source)))))
-    scored = attach(surprises, scratch.keep(_normal_surprises(surprises)), ["sector_id", "figure"])
-    finding = F.struct(F.expr("surprise / normal AS anomaly_score"), "figure", "reported", "expected")
-    worst = scored.groupBy(*_IDENTITY).agg(F.max(finding).alias("worst")).select(*_IDENTITY, "worst.*")
-    ranked = weight_before(worst, [F.desc("anomaly_score"), *COMPANY_YEAR], F.lit(1), "ahead", scratch)
-    suspect = (F.col("anomaly_score") > suspect_above).alias("suspect")
-    return ranked.select((F.col("ahead") + 1).alias("anomaly_rank"), *worst.columns, suspect)
+    with Scratch(spark) as scratch:
+        figures = scratch.keep(_figures(_passing_company_years(open_tables(spark, source))))
+        # Once written, the sectors' figures have a known size. Spark then broadcasts them, and no sector is a hot key.
+        figures = attach(figures, scratch.keep(_usual_ratios(figures)), _PEERS)
+        figures = figures.withColumn("sector", F.col("ratio") * F.col("size"))
+        scored = attach(figures, scratch.keep(_normal_surprises(figures)), _PEERS)
+
+        finding = F.least(_finding("own"), F.when(F.col("few"), _finding("sector")))
+        worst = scored.groupBy(*_IDENTITY).agg(F.max(finding).alias("worst")).where("worst IS NOT NULL")
+        worst = worst.select(*_IDENTITY, "worst.*")
+        ranked = weight_before(worst, [F.desc("anomaly_score"), *COMPANY_YEAR], F.lit(1), "ahead", scratch)
+        suspect = (F.col("anomaly_score") > suspect_above).alias("suspect")
+        return Scratch(spark).keep(ranked.select((F.col("ahead") + 1).alias("anomaly_rank"), *worst.columns, suspect))

@@ -18,7 +18,6 @@ SCORES = {
     "current_ratio": "liquidity_score",
     "asset_turnover": "turnover_score",
 }
-_GRID_STEPS = 10
 _SEED = 7
 
 
@@ -33,25 +32,19 @@ def rank_scores(companies: DataFrame, scratch: Scratch) -> DataFrame:
     return per_company.withColumns({score: F.col(score) / total for score in SCORES.values()})
 
 
-def _centres(scores: DataFrame, groups: int) -> list[list[float]]:
-    """K-means centres, learned from the number of companies in each cell of a grid over the scores.
+def _centres(scores: DataFrame, groups: int, partitions: int) -> list[list[float]]:
+    """K-means centres, learned from every company's exact scores.
 
-    This reduces any number of companies to at most 10,000 weighted points. Their counts are exact and
-    their order fixed, so the centres do not depend on how the table happens to be partitioned.
+    The random choices of k-means depend on how its input is divided and ordered. Both are fixed
+    here, so the centres do not depend on how the table happens to be partitioned.
     """
-    # The grid ends at the highest score, which is far below 1 if most companies tie for the top.
-    highest = scores.select(F.max(F.greatest(*SCORES.values()))).first()[0] or 1.0
-    step = highest / (_GRID_STEPS - 1)
-    cell = F.array(*(F.rint(F.col(score) / step) * step for score in SCORES.values()))
-    cells = scores.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
-    points = cells.select(array_to_vector("cell").alias("features"), "count").persist()
-    try:
-        if len(few := points.take(groups + 1)) <= groups:
-            return [point.features.toArray().tolist() for point in few]
-        model = KMeans(k=groups, seed=_SEED, weightCol="count", tol=1e-3, solver="row").fit(points)
-    finally:
-        points.unpersist()
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    if scores.isEmpty():
+        return []
+    fixed = scores.repartition(partitions, "company_id").sortWithinPartitions("company_id")
+    points = fixed.select(array_to_vector(F.array(*SCORES.values())).alias("features"))
+    model = KMeans(k=groups, seed=_SEED, tol=5e-3, solver="row").fit(points)
+    # The last digits of a centre depend on the order in which the tasks' sums arrive.
+    return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -63,9 +56,12 @@ def _nearest(centres: list[list[float]]) -> Column:
     return (F.array_position(to_each, F.array_min(to_each)) - 1).cast("int")
 
 
-def company_peer_groups(spark: SparkSession, source: Source, groups: int = 8) -> DataFrame:
-    """Sort the companies that have all four ratios in their latest year into ``groups`` peer groups."""
-    scratch = Scratch(spark)
+def company_peer_groups(spark: SparkSession, source: Source, groups: int = 8, partitions: int = 16) -> DataFrame:
+    """Sort the companies that have all four ratios in their latest year into ``groups`` peer groups.
+
+    The same companies and the same number of ``partitions`` to learn in give the same groups.
+    """
     latest = latest_rows(open_tables(spark, source)["analysis"], "year", *SCORES)
-    scores = scratch.keep(rank_scores(scratch.keep(with_whole_key(latest, list(SCORES))), scratch))
-    return scores.withColumn("peer_group", _nearest(_centres(scores, groups)))
+    with Scratch(spark) as scratch:
+        scores = Scratch(spark).keep(rank_scores(scratch.keep(with_whole_key(latest, list(SCORES))), scratch))
+    return scores.withColumn("peer_group", _nearest(_centres(scores, groups, partitions)))

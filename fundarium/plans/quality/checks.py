@@ -1,30 +1,96 @@
 """Running any of the rules over the stored tables. Tables are checked as they are, repeated rows included."""
 
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.operators.joins import union_all
+from fundarium.operators.joins import flag_present, union_all
+from fundarium.operators.partitioning import repeat_rows
 from fundarium.plans.quality import suite, table_rules
 from fundarium.plans.quality.failures import FAILURE_COLUMNS
 from fundarium.plans.quality.row_rules import ROW_RULES, failing_rows
 from fundarium.plans.quality.suite import CRITICAL, RULES, STANDARD, WARNING, Thresholds
-from fundarium.sources.warehouse import Source, Tables, open_tables
-
-
-def _grouped_by_key(tables: Tables, keys: Mapping[str, Iterable[str]]) -> dict[tuple[str, ...], dict[str, DataFrame]]:
-    """Gather the tables that are checked on the same columns, so that they can share an aggregation."""
-    groups: dict[tuple[str, ...], dict[str, DataFrame]] = {}
-    for table, key in keys.items():
-        groups.setdefault(tuple(key), {})[table] = tables[table]
-    return groups
-
-
-def _table_sizes(tables: Tables, limits: Thresholds) -> DataFrame:
-    return union_all(
-        table_rules.table_size(tables[table], table, minimum) for table, minimum in limits.min_rows.items()
-    )
+from fundarium.schema import TABLES
+from fundarium.sources.warehouse import Source, Tables, Warehouse, open_tables
+
+
+class CompleteTables(Mapping):
+    """The stored tables of a source, each checked when it is first used. A missing table or column is an error.
+
+    Read with its declared schema, a missing column would be all null and so pass most rules.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self._tables, self._checked = open_tables(spark, source), {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._checked:
+            rows, stored = self._tables[name], isinstance(self._tables, Warehouse)
+            absent = self._tables.missing_columns(name) if stored else TABLES[name].types.keys() - rows.columns
+            if absent:
+                raise ValueError(f"Columns are missing: {', '.join(f'{name}.{column}' for column in sorted(absent))}")
+            self._checked[name] = rows
+        return self._checked[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
+class _Shape(NamedTuple):
+    """What a table's rows are counted by. Tables of one shape share a profile."""
+
+    key: tuple[str, ...]
+    reference: tuple[str, ...]
+
+
+def _counted_tables(rules: Collection[str], limits: Thresholds) -> dict[str, Collection[str]]:
+    """The tables that each rule on counts applies to; none if it is not among the ``rules``."""
+    applies_to = {
+        "DQ-02": suite.ANNUAL_TABLES,
+        "DQ-03": suite.REFERRING_TABLES,
+        "DQ-12": suite.TABLES_OF_YEARS,
+        "DQ-14": limits.required_values,
+        "DQ-15": suite.KEYED_TABLES,
+        "DQ-16": limits.min_rows,
+    }
+    return {rule: tables if rule in rules else () for rule, tables in applies_to.items()}
+
+
+def _shapes(counted: Mapping[str, Collection[str]]) -> dict[_Shape, list[str]]:
+    shapes: dict[_Shape, list[str]] = {}
+    for name in dict.fromkeys(name for tables in counted.values() for name in tables):
+        spec, rules = TABLES[name], {rule for rule, tables in counted.items() if name in tables}
+        key = tuple(spec.natural_key) if rules & {"DQ-02", "DQ-12", "DQ-15"} else ()
+        reference = (spec.parent.id_column,) if rules & {"DQ-03", "DQ-12"} else ()
+        shapes.setdefault(_Shape(key, reference), []).append(name)
+    return shapes
+
+
+def _count_failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Iterator[DataFrame]:
+    counted = _counted_tables(rules, limits)
+    for shape, names in _shapes(counted).items():
+        under = {rule: [name for name in names if name in applies_to] for rule, applies_to in counted.items()}
+        filled = {name: limits.required_values[name] for name in under["DQ-14"]}
+        profiled = table_rules.profile({name: tables[name] for name in names}, *shape, filled)
+        checks = [
+            *(table_rules.short_history(name, limits.min_years) for name in under["DQ-12"]),
+            *(table_rules.missing_values(name, *column) for name in filled for column in filled[name].items()),
+            *(table_rules.too_few_rows(name, limits.min_rows[name]) for name in under["DQ-16"]),
+        ]
+        if under["DQ-02"]:
+            checks.append(table_rules.repeated_years(under["DQ-02"]))
+        if under["DQ-15"]:
+            checks.append(table_rules.repeated_records(under["DQ-15"], shape.key))
+        if under["DQ-03"]:
+            parent = TABLES[names[0]].parent
+            profiled = flag_present(profiled, tables[parent.name], shape.reference, "has_parent")
+            checks.append(table_rules.orphans(under["DQ-03"], parent.id_column, parent.name))
+        yield table_rules.failing_counts(profiled, checks)
 
 
 def _failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Iterator[DataFrame]:
@@ -32,37 +98,24 @@ def _failures(tables: Tables, rules: Collection[str], limits: Thresholds) -> Ite
         if checks := {rule: make_check(limits) for rule, make_check in row_rules.items() if rule in rules}:
             yield failing_rows(tables[table], table, checks)
     if "DQ-01" in rules:
-        ids = {table: [id_column] for table, id_column in suite.PRIMARY_KEYS.items()}
-        for (id_column,), frames in _grouped_by_key(tables, ids).items():
-            yield table_rules.repeated_ids(frames, id_column)
-    if "DQ-02" in rules:
-        # The tables that DQ-15 checks on the same key form a group of their own, whose shuffle Spark then reuses.
-        for shared in (True, False):
-            names = [table for table in suite.ANNUAL_TABLES if (table in suite.NATURAL_KEYS) == shared]
-            yield table_rules.repeated_years({table: tables[table] for table in names})
-    if "DQ-03" in rules:
-        foreign_keys = {spec.name: (spec.parent.id_column, spec.parent.name) for spec in suite.REFERRING_TABLES}
-        for (foreign_key, parent), frames in _grouped_by_key(tables, foreign_keys).items():
-            yield table_rules.orphans(frames, foreign_key, parent, tables[parent])
-    if "DQ-12" in rules:
-        yield table_rules.short_histories(tables["profitandloss"], "profitandloss", limits.min_years)
-    if "DQ-14" in rules:
-        for table, severities in limits.required_values.items():
-            yield table_rules.missing_values(tables[table], table, severities)
-    if "DQ-15" in rules:
-        for key, frames in _grouped_by_key(tables, suite.NATURAL_KEYS).items():
-            yield table_rules.repeated_records(frames, key)
-    if "DQ-16" in rules and limits.min_rows:
-        yield _table_sizes(tables, limits).where("failed")
+        for id_column in sorted(set(suite.PRIMARY_KEYS.values())):
+            alike = {table: tables[table] for table, column in suite.PRIMARY_KEYS.items() if column == id_column}
+            yield table_rules.repeated_ids(alike, id_column)
+    if found := list(_count_failures(tables, rules, limits)):
+        yield repeat_rows(union_all(found), "times") if "DQ-03" in rules else union_all(found)
 
 
 def find_failures(
     spark: SparkSession, source: Source, rules: Collection[str] = tuple(RULES), limits: Thresholds = STANDARD
 ) -> DataFrame:
-    """One row per failure of the given ``rules``. Failures are neither merged nor capped."""
+    """One row per failure of the given ``rules``. Failures are neither merged nor capped.
+
+    It is an error if a table that the rules read is missing, or was written without one of its columns.
+    """
     if unknown := set(rules) - set(RULES):
         raise ValueError(f"No such rules: {', '.join(sorted(unknown))}")
-    return union_all(found.select(*FAILURE_COLUMNS) for found in _failures(open_tables(spark, source), rules, limits))
+    found = _failures(CompleteTables(spark, source), rules, limits)
+    return union_all(failures.select(*FAILURE_COLUMNS) for failures in found)
 
 
 def repeated_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,12 +195,19 @@ def repeated_natural_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def table_sizes(spark: SparkSession, source: Source, limits: Thresholds = STANDARD) -> DataFrame:
     """DQ-16: each main table's size against its minimum, whether it ``failed`` or not."""
-    return _table_sizes(open_tables(spark, source), limits)
+    tables = CompleteTables(spark, source)
+
+    def size(name: str) -> DataFrame:
+        check = table_rules.too_few_rows(name, limits.min_rows[name])
+        counted = tables[name].selectExpr(f"'{name}' AS table_name", "'table' AS scope", "count(*) AS rows")
+        return counted.select(*check.texts, check.fails.alias("failed"))
+
+    return union_all(map(size, limits.min_rows))
 
 
 def company_quality_scorecard(spark: SparkSession, source: Source, limits: Thresholds = STANDARD) -> DataFrame:
     """Every company with its numbers of failures and the rules it failed, to show whose figures to trust."""
-    tables = open_tables(spark, source)
+    tables = CompleteTables(spark, source)
     about_one_company = ["DQ-12", *(rule for row_rules in ROW_RULES.values() for rule in row_rules)]
     scores = union_all(_failures(tables, about_one_company, limits)).groupBy("company_id").agg(
         F.count_if(F.col("severity") == CRITICAL).alias("critical"),

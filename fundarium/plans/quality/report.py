@@ -1,4 +1,4 @@
-"""The failure report: a headed CSV table with one row per failure, and its summary."""
+"""The failure report: a plain folder of headed CSV files with one row per failure, and its summary."""
 
 from datetime import UTC, datetime
 
@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundarium.operators.totals import with_total
-from fundarium.plans.quality.checks import contradictory_prices, find_failures, malformed_urls
+from fundarium.plans.quality.checks import CompleteTables, contradictory_prices, find_failures, malformed_urls
 from fundarium.plans.quality.failures import FAILURE_COLUMNS
 from fundarium.plans.quality.suite import CRITICAL, RULES, STANDARD, WARNING, Thresholds
-from fundarium.schema import TABLES
 from fundarium.session import side_by_side
 from fundarium.sources.scratch import new_folder
 from fundarium.sources.store import Store
-from fundarium.sources.warehouse import Source, Warehouse, open_tables
+from fundarium.sources.warehouse import Source
 
 REPORT = "validation_failures.csv"
 SUMMARY = "validation_summary"
@@ -34,7 +33,8 @@ class FailureReport:
             descriptions[F.col("rule_id")].alias("description"),
             F.lit(checked_at or datetime.now(UTC)).alias("checked_at"),
         )
-        self.store.write(REPORT, described, replace=not append)
+        self.store.recover()
+        (self.store.append if append else self.store.replace)(REPORT, described)
 
     def read(self) -> DataFrame:
         """The written failures. A missing report is an error, never an empty result."""
@@ -46,31 +46,13 @@ class FailureReport:
         return with_total(self.read(), "rule_id", {"failures": F.count("*"), **by_severity})
 
 
-def _complete_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The ten tables with the columns that their files really have, after making sure that none is missing.
-
-    Read with its declared schema, a missing column would be all null and so pass most rules.
-    """
-    tables = open_tables(spark, source)
-    read = tables.read if isinstance(tables, Warehouse) else tables.__getitem__
-    found = dict(zip(TABLES, side_by_side(spark, read, TABLES), strict=True))
-    absent = [
-        f"{name}.{column}"
-        for name, rows in found.items()
-        for column in TABLES[name].types
-        if column not in rows.columns
-    ]
-    if absent:
-        raise ValueError(f"Cannot validate without the columns {', '.join(absent)}")
-    return found
-
-
 def validate(
     spark: SparkSession, source: Source, report_dir: str | None = None, limits: Thresholds = STANDARD
 ) -> FailureReport:
     """Run all sixteen rules and overwrite the report with their failures. A missing table or column is an error."""
-    report = FailureReport(spark, report_dir)
-    report.write(find_failures(spark, _complete_tables(spark, source), limits=limits))
+    tables, report = CompleteTables(spark, source), FailureReport(spark, report_dir)
+    side_by_side(spark, tables.get, tables)
+    report.write(find_failures(spark, tables, limits=limits))
     return report
 
 
@@ -79,7 +61,7 @@ def validate_all(
 ) -> DataFrame:
     """Validate, write the summary next to the report, and return every failure as written."""
     report = validate(spark, source, report_dir, limits)
-    report.store.write(SUMMARY, report.summary(), replace=True)
+    report.store.replace(SUMMARY, report.summary())
     return report.read().select(*FAILURE_COLUMNS)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from fundarium.schema import CHILD_TABLES, COMPANIES, COMPANY_DATE, COMPANY_YEAR
+from fundarium.schema import TABLES
 
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
@@ -41,7 +41,10 @@ PRIMARY_KEYS = {
 
 ANNUAL_TABLES = ("profitandloss", "balancesheet", "cashflow", "analysis", "financial_ratios")
 
-REFERRING_TABLES = (COMPANIES, *CHILD_TABLES)
+REFERRING_TABLES = tuple(name for name, spec in TABLES.items() if spec.parent)
+
+# Where a company's years on record are counted.
+TABLES_OF_YEARS = ("profitandloss",)
 
 # Table -> column that must be filled -> how much a missing value matters.
 REQUIRED_VALUES = {
@@ -51,14 +54,8 @@ REQUIRED_VALUES = {
     "stock_prices": {"close_price": CRITICAL, "price_date": CRITICAL},
 }
 
-NATURAL_KEYS = {
-    "companies": ["ticker"],
-    "profitandloss": COMPANY_YEAR,
-    "balancesheet": COMPANY_YEAR,
-    "cashflow": COMPANY_YEAR,
-    "stock_prices": COMPANY_DATE,
-    "financial_ratios": COMPANY_YEAR,
-}
+# The tables whose natural key is checked for repeats.
+KEYED_TABLES = ("companies", "profitandloss", "balancesheet", "cashflow", "stock_prices", "financial_ratios")
 
 # The fewest rows that a complete copy of each table holds.
 MINIMUM_ROWS = {

@@ -1,114 +1,157 @@
 """The rules that compare rows with each other or count them.
 
-Each takes DataFrames by table name, and checks all of them in one aggregation where it can.
+All but the first are read off one *profile* of a table, so that together they scan it once. A row of
+the profile counts the ``rows`` of one natural key, of one reference to a parent, or of the whole table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundarium.operators.joins import Frames, attach, union_all
-from fundarium.operators.partitioning import repeat_rows
+from fundarium.operators.joins import Frames, union_all
 from fundarium.plans.quality.failures import failure, identifier
 from fundarium.plans.quality.suite import CRITICAL, WARNING
 from fundarium.schema import COMPANY_YEAR
 
 
-def _key_counts(frames: Frames, key: Sequence[str]) -> DataFrame:
-    keys = union_all(rows.select(*key, F.lit(table).alias("table_name")) for table, rows in frames.items())
-    return keys.groupBy(*key, "table_name").count()
+class ProfileCheck(NamedTuple):
+    """When a row of the profile ``fails`` a rule, the ``texts`` of the failure, and how many ``times`` it is reported."""
 
+    fails: Column
+    texts: list[Column]
+    times: Column | int = 1
 
-def _repeats(frames: Frames, key: Sequence[str], **texts: Column | str) -> DataFrame:
-    repeated = _key_counts(frames, key).where("count > 1")
-    actual = F.expr("'count=' || count")
-    return repeated.select(failure(severity=CRITICAL, table_name=F.col("table_name"), actual=actual, **texts))
+
+def _in_scope(scope: str, tables: Collection[str]) -> Column:
+    return (F.col("scope") == scope) & F.col("table_name").isin(*tables)
+
+
+def _failure(**texts: Column | str) -> list[Column]:
+    return failure(table_name=F.col("table_name"), **texts)
+
+
+def _repeated(**texts: Column | str) -> list[Column]:
+    return _failure(severity=CRITICAL, actual=F.expr("'count=' || rows"), **texts)
 
 
 def repeated_ids(frames: Frames, id_column: str) -> DataFrame:
     """DQ-01: one failure per table and id that occurs more than once."""
+    ids = union_all(rows.select(id_column, F.lit(table).alias("table_name")) for table, rows in frames.items())
+    repeats = ids.groupBy(id_column, "table_name").agg(F.count("*").alias("rows")).where("rows > 1")
     value = F.col(id_column).cast("string")
-    return _repeats(
-        frames, [id_column], rule_id="DQ-01", column_name=id_column, row_identifier=value, expected="unique"
-    )
+    return repeats.select(_repeated(rule_id="DQ-01", column_name=id_column, row_identifier=value, expected="unique"))
 
 
-def repeated_years(frames: Frames) -> DataFrame:
-    """DQ-02: one failure per table, company and year with more than one row. Nulls count as equal."""
-    names, pair = f"({', '.join(COMPANY_YEAR)})", identifier(*COMPANY_YEAR)
-    return _repeats(
-        frames, COMPANY_YEAR, rule_id="DQ-02", column_name=names, row_identifier=pair, expected="unique pair"
-    )
+def profile(
+    frames: Frames, key: Sequence[str], reference: Sequence[str], filled: Mapping[str, Collection[str]]
+) -> DataFrame:
+    """The profile of tables that share a natural ``key`` and a ``reference`` column; either may be empty.
 
-
-def repeated_records(frames: Frames, key: Sequence[str]) -> DataFrame:
-    """DQ-15: one failure per table and natural key with more than one row. Nulls count as equal."""
-    return _repeats(
-        frames, key, rule_id="DQ-15", column_name=", ".join(key), row_identifier=identifier(*key), expected="unique"
+    ``scope`` says what a row counts. A reference also has its number of ``years``, if the key has a
+    year, and a table has ``nulls_in_<column>`` for the columns that must be ``filled`` in it. Keys
+    that occur once may be left out. Nulls count as equal.
+    """
+    columns = list(dict.fromkeys([*reference, *key]))
+    nulls = sorted({f"nulls_in_{name}" for table in frames for name in filled.get(table, ())})
+
+    def counted(table: str) -> DataFrame:
+        flags = (F.isnull(name).cast("int").alias(f"nulls_in_{name}") for name in filled.get(table, ()))
+        return frames[table].select(F.lit(table).alias("table_name"), *columns, F.lit(1).alias("rows"), *flags)
+
+    sums = [F.sum(name).alias(name) for name in ("rows", *nulls)]
+    keys = union_all(map(counted, frames)).groupBy(*columns, "table_name").agg(*sums)
+
+    may_repeat = F.lit(bool(key)) & ((F.col("rows") > 1) | F.lit(len(columns) > len(key)))
+    scopes = F.array(F.when(may_repeat, "key"), F.lit("reference" if reference else None), F.lit("table"))
+    scoped = keys.withColumn("scope", F.explode(scopes)).where("scope IS NOT NULL")
+    # A table without rows must be counted too.
+    names = keys.sparkSession.tvf.explode(F.lit(list(frames))).toDF("table_name")
+    scoped = union_all([scoped, names.withColumns({"scope": F.lit("table"), "rows": F.lit(0)})])
+
+    def within_scope(name: str) -> Column:
+        wanted = [scope for scope, members in (("key", key), ("reference", reference)) if name in members]
+        return F.when(F.col("scope").isin(wanted), F.col(name)).alias(name)
+
+    years = [F.count("year").alias("years")] if "year" in key else []
+    return scoped.groupBy(*map(within_scope, columns), "table_name", "scope").agg(*sums, *years)
+
+
+def failing_counts(profiled: DataFrame, checks: Sequence[ProfileCheck]) -> DataFrame:
+    """The failures of all ``checks``, each with its ``times`` and, if the profile has one, its ``company_id``."""
+    broken = F.array(*(F.when(check.fails, number) for number, check in enumerate(checks)))
+    hits = profiled.withColumn("broken", F.explode(broken)).where("broken IS NOT NULL")
+    reports = (
+        F.when(F.col("broken") == number, F.struct(*check.texts, F.lit(check.times).cast("bigint").alias("times")))
+        for number, check in enumerate(checks)
     )
+    owner = [name for name in profiled.columns if name == "company_id"]
+    return hits.select(F.coalesce(*reports).alias("failure"), *owner).select("failure.*", *owner)
 
 
-def orphans(frames: Frames, foreign_key: str, parent_table: str, parents: DataFrame) -> DataFrame:
-    """DQ-03: one failure per row whose non-null ``foreign_key`` no parent has.
+def repeated_years(tables: Collection[str]) -> ProfileCheck:
+    """DQ-02: one failure per table, company and year with more than one row."""
+    names, pair = f"({', '.join(COMPANY_YEAR)})", identifier(*COMPANY_YEAR)
+    texts = _repeated(rule_id="DQ-02", column_name=names, row_identifier=pair, expected="unique pair")
+    return ProfileCheck(_in_scope("key", tables) & (F.col("rows") > 1), texts)
 
-    References are counted first, so no shuffle carries a value more than once per task.
-    """
-    used = _key_counts(frames, [foreign_key]).where(F.isnotnull(foreign_key))
-    missing = attach(used, parents.select(foreign_key).distinct(), [foreign_key], "left_anti")
-    texts = failure(
+
+def orphans(tables: Collection[str], foreign_key: str, parent_table: str) -> ProfileCheck:
+    """DQ-03: one failure per row whose non-null ``foreign_key`` is not flagged ``has_parent`` in the profile."""
+    texts = _failure(
         rule_id="DQ-03",
         severity=CRITICAL,
-        table_name=F.col("table_name"),
         column_name=foreign_key,
         row_identifier=F.col(foreign_key).cast("string"),
         expected=f"exists in {parent_table}.{foreign_key}",
         actual="no matching parent row",
     )
-    return repeat_rows(missing, "count").select(texts)
+    fails = _in_scope("reference", tables) & F.isnotnull(foreign_key) & ~F.col("has_parent")
+    return ProfileCheck(fails, texts, times=F.col("rows"))
 
 
-def short_histories(annual: DataFrame, table: str, min_years: int) -> DataFrame:
-    """DQ-12: one failure, with its ``company_id``, per company that has rows but for fewer than ``min_years``."""
-    years = annual.groupBy("company_id").agg(F.count_distinct("year").alias("years"))
-    texts = failure(
+def short_history(table: str, min_years: int) -> ProfileCheck:
+    """DQ-12: one failure per company that has rows, but for fewer than ``min_years``."""
+    texts = _failure(
         rule_id="DQ-12",
         severity=WARNING,
-        table_name=table,
         column_name="year",
         row_identifier=identifier("company_id"),
         expected=f">= {min_years} years",
         actual=F.expr("years || ' years'"),
     )
-    return years.where(F.col("years") < min_years).select(*texts, "company_id")
+    return ProfileCheck(_in_scope("reference", [table]) & (F.col("years") < min_years), texts)
 
 
-def missing_values(rows: DataFrame, table: str, severities: Mapping[str, str]) -> DataFrame:
-    """DQ-14: one failure per checked column that holds nulls, with their number."""
-    counted = (f"'{name}', '{severity}', count_if({name} IS NULL)" for name, severity in severities.items())
-    nulls = rows.selectExpr(f"stack({len(severities)}, {', '.join(counted)}) AS (column_name, severity, nulls)")
-    texts = failure(
+def missing_values(table: str, column: str, severity: str) -> ProfileCheck:
+    """DQ-14: one failure if the column holds nulls, with their number."""
+    nulls = F.col(f"nulls_in_{column}")
+    texts = _failure(
         rule_id="DQ-14",
-        severity=F.col("severity"),
-        table_name=table,
-        column_name=F.col("column_name"),
+        severity=severity,
+        column_name=column,
         row_identifier="multiple",
         expected="0 nulls",
-        actual=F.expr("nulls || ' null(s)'"),
+        actual=F.format_string("%d null(s)", nulls),
     )
-    return nulls.where("nulls > 0").select(texts)
+    return ProfileCheck(_in_scope("table", [table]) & (nulls > 0), texts)
+
+
+def repeated_records(tables: Collection[str], key: Sequence[str]) -> ProfileCheck:
+    """DQ-15: one failure per table and natural key with more than one row."""
+    texts = _repeated(rule_id="DQ-15", column_name=", ".join(key), row_identifier=identifier(*key), expected="unique")
+    return ProfileCheck(_in_scope("key", tables) & (F.col("rows") > 1), texts)
 
 
-def table_size(rows: DataFrame, table: str, minimum: int) -> DataFrame:
-    """DQ-16: one row with the table's size, and whether it ``failed`` to reach the ``minimum``."""
-    size = F.count("*")
-    texts = failure(
+def too_few_rows(table: str, minimum: int) -> ProfileCheck:
+    """DQ-16: one failure if the table has fewer rows than its ``minimum``."""
+    texts = _failure(
         rule_id="DQ-16",
         severity=WARNING,
-        table_name=table,
         column_name="row_count",
         row_identifier="table-level",
         expected=f">= {minimum} rows",
-        actual=F.format_string("%d rows", size),
+        actual=F.format_string("%d rows", "rows"),
     )
-    return rows.agg(*texts, (size < minimum).alias("failed"))
+    return ProfileCheck(_in_scope("table", [table]) & (F.col("rows") < minimum), texts)

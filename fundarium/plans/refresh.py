@@ -45,7 +45,7 @@ def refresh(
         spark,
         lambda: validate_all(spark, load.warehouse, load.audit.root, limits),
         lambda: publish_screens(spark, load.warehouse, results_dir),
-        lambda: load.audit.write(AUDIT_SUMMARY, summarize_audit(audit), replace=True),
+        lambda: load.audit.replace(AUDIT_SUMMARY, summarize_audit(audit)),
     )
     return Refreshed(audit, failures, headlines)
 
@@ -54,12 +54,8 @@ def load_validate_publish(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Refresh a working copy of ``data_dir``, and count each rule's failures per table before and after the load."""
     load = new_load(spark, data_dir, out_dir)
     root = load.warehouse.root
-    given = {name: load.warehouse[name] for name in TABLES}
-    before, after = all_at_once(
-        spark,
-        lambda: validate(spark, given, f"{root}/before").read(),
-        lambda: refresh(load, sheet_rows_in(spark, data_dir), f"{root}/screens").failures,
-    )
+    before = validate(spark, load.warehouse, f"{root}/before").read()
+    after = refresh(load, sheet_rows_in(spark, data_dir), f"{root}/screens").failures
     both = union_all([before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))])
     counts = F.expr("count_if(NOT is_after) AS failures_before"), F.expr("count_if(is_after) AS failures_after")
     return both.groupBy("rule_id", "table_name").agg(*counts)

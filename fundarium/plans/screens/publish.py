@@ -28,12 +28,13 @@ SCREENS = {
 def publish_screens(spark: SparkSession, source: Source, results_dir: str | None = None) -> DataFrame:
     """Write every screen to its own table in ``results_dir``, and list each published row's headline figure.
 
-    The ten tables replace the earlier ones together, and only if all ten screens ran.
+    The ten plain Parquet tables replace the earlier ones only if all ten screens ran.
     """
     tables = open_tables(spark, source)
     results = Store(spark, results_dir or new_folder(spark, "screens"))
-    screens = {name: screen(spark, tables) for name, (screen, _) in SCREENS.items()}
-    results.commit(*side_by_side(spark, lambda name: results.stage(name, screens[name], replace=True), screens))
+    screens = dict(zip(SCREENS, side_by_side(spark, lambda name: SCREENS[name][0](spark, tables), SCREENS)))
+    results.recover()
+    results.publish(*side_by_side(spark, lambda name: results.stage(name, screens[name]), screens))
 
     published = union_all(
         results.read(name, screens[name].schema).withColumns({"screen": F.lit(name), "headline": F.col(headline)})

@@ -10,6 +10,10 @@ def _figures(**measures: str) -> str:
     return ", ".join(f"{rounded(measure)} AS {name}" for name, measure in measures.items())
 
 
+def _means(**means: str) -> str:
+    return ", ".join(f"{rounded(mean, half=0.500001)} AS {name}" for name, mean in means.items())
+
+
 TOP_REVENUE = f"""
 SELECT rank() OVER (ORDER BY sales DESC)::INT AS revenue_rank, {_IDENTITY}, year,
     {_figures(sales_cr="sales", sales_billion_inr="sales / 10000")}
@@ -25,8 +29,8 @@ SELECT rank() OVER (ORDER BY opm_percent DESC)::INT AS opm_rank, {_IDENTITY}, ye
 FROM {listed(latest("profitandloss"))} WHERE opm_percent > 0 ORDER BY opm_rank, ticker, company_id LIMIT 10"""
 
 SECTOR_PROFIT = f"""
-SELECT sector_name, count(*) AS company_count, avg(net_profit) AS avg_net_profit_cr,
-    {_figures(total_net_profit_cr="sum(net_profit)")}, avg(opm_percent) AS avg_opm_pct,
+SELECT sector_name, count(*) AS company_count, {_means(avg_net_profit_cr="avg(net_profit)")},
+    {_figures(total_net_profit_cr="sum(net_profit)")}, {_means(avg_opm_pct="avg(opm_percent)")},
     {_figures(min_net_profit_cr="min(net_profit)", max_net_profit_cr="max(net_profit)")}
 FROM {listed(latest("profitandloss"))} WHERE net_profit IS NOT NULL GROUP BY sector_name"""
 
@@ -63,8 +67,8 @@ WHERE c IS NOT NULL AND h > l ORDER BY pct_from_52w_high, ticker, company_id LIM
 
 DIVIDEND_LEADERS = f"""
 SELECT rank() OVER (ORDER BY dividend_yield DESC NULLS LAST)::INT AS div_rank, {_IDENTITY}, year,
-    {_figures(div_payout_pct="dividend_payout")}, avg_div_payout_3yr, {rounded("dividend_yield", 4)} AS div_yield_pct,
-    {_figures(eps_rs="eps", net_profit_cr="net_profit")}, data_years
+    {_figures(div_payout_pct="dividend_payout")}, {_means(avg_div_payout_3yr="a.avg_div_payout_3yr")},
+    {rounded("dividend_yield", 4)} AS div_yield_pct, {_figures(eps_rs="eps", net_profit_cr="net_profit")}, data_years
 FROM {listed(latest("profitandloss"))} p
 LEFT JOIN {standing("financial_ratios")} r USING (company_id, year)
 LEFT JOIN ({RECENT_PAYOUT_AVERAGE}) a USING (company_id)
@@ -76,17 +80,39 @@ def _headlines(screen: str, query: str, headline: str, company_id: str = "compan
         FROM ({query})"""
 
 
+_ANNUAL_HEADLINES = [
+    _headlines("screen_top_revenue", TOP_REVENUE, "sales_cr"),
+    _headlines("screen_top_roe", TOP_ROE, "roe_pct"),
+    _headlines("screen_top_margin", TOP_MARGIN, "opm_pct"),
+    _headlines("screen_revenue_growth", REVENUE_GROWTH, "revenue_cagr_pct"),
+    _headlines("screen_eps_leaders", EPS_LEADERS, "eps_rs"),
+    _headlines("screen_debt_heavy", DEBT_HEAVY, "debt_to_equity"),
+    _headlines("screen_cash_rich", CASH_RICH, "operating_cf_cr"),
+    _headlines("screen_dividend_leaders", DIVIDEND_LEADERS, "div_yield_pct"),
+]
+
 PUBLISHED_HEADLINES = union_all(
     [
-        _headlines("screen_top_revenue", TOP_REVENUE, "sales_cr"),
-        _headlines("screen_top_roe", TOP_ROE, "roe_pct"),
-        _headlines("screen_top_margin", TOP_MARGIN, "opm_pct"),
+        *_ANNUAL_HEADLINES,
         _headlines("screen_sector_profit", SECTOR_PROFIT, "total_net_profit_cr", company_id="NULL"),
-        _headlines("screen_revenue_growth", REVENUE_GROWTH, "revenue_cagr_pct"),
-        _headlines("screen_eps_leaders", EPS_LEADERS, "eps_rs"),
-        _headlines("screen_debt_heavy", DEBT_HEAVY, "debt_to_equity"),
-        _headlines("screen_cash_rich", CASH_RICH, "operating_cf_cr"),
         _headlines("screen_52_week_range", RANGE_52_WEEKS, "pct_from_52w_high"),
-        _headlines("screen_dividend_leaders", DIVIDEND_LEADERS, "div_yield_pct"),
     ]
 )
+
+# The screens as they are, over annual tables that are cut off at the start of the quarter.
+_KNOWN_BY_THEN = ", ".join(
+    f"{table} AS (FROM main.{table} WHERE timezone('UTC', created_at) < q.quarter_start)"
+    for table in ("profitandloss", "balancesheet", "cashflow", "analysis", "financial_ratios")
+)
+
+BACKTESTED_PICKS = f"""
+WITH returns AS (
+    SELECT company_id, date_trunc('quarter', price_date)::DATE AS quarter_start, CASE WHEN count(*) > 1
+        THEN (arg_max(adjusted_close, price_date) / arg_min(adjusted_close, price_date) - 1) * 100 END AS return_pct
+    FROM {standing("stock_prices", "price_date")} WHERE adjusted_close > 0 GROUP BY 1, 2),
+market AS (
+    SELECT quarter_start, avg(return_pct) AS market_pct FROM returns SEMI JOIN companies USING (company_id) GROUP BY 1),
+picks AS (
+    SELECT screen, quarter_start, company_id, headline
+    FROM (SELECT DISTINCT quarter_start FROM returns) q, LATERAL (WITH {_KNOWN_BY_THEN} {union_all(_ANNUAL_HEADLINES)}))
+FROM picks LEFT JOIN returns USING (company_id, quarter_start) LEFT JOIN market USING (quarter_start)"""

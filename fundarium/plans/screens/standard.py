@@ -3,24 +3,28 @@
 Each reads a company's own latest year and never falls back to an older one. Money is in crore.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundarium.functions.numbers import round_half_away
+from fundarium.functions.numbers import round_half_away, round_mean
 from fundarium.operators.dedup import standing_rows
 from fundarium.operators.joins import attach
 from fundarium.operators.ranking import top_k, top_k_with_ties
 from fundarium.operators.series import compound_growth_pct, growth_spans, recent_average, trailing_year_ranges
-from fundarium.plans.listed import IDENTITY, by_ticker, latest_figures, of_listed_companies
+from fundarium.plans.listed import IDENTITY, by_ticker, latest_figures, of_listed_companies, set_apart
 from fundarium.schema import CASH_FLOW, COMPANY_YEAR
 from fundarium.sources.warehouse import Source, open_tables
 
+# How long the lists are, and the debt-to-equity above which a company counts as leveraged.
+LEADERS, MOST_LEVERAGED = 10, 15
+LEVERAGE_FLOOR = 1.0
+
 
 def _rounded(**measures: Column | str) -> list[Column]:
     return [round_half_away(measure).alias(name) for name, measure in measures.items()]
 
 
-def top_revenue(spark: SparkSession, source: Source, k: int = 10, crore_per_billion: float = 10_000) -> DataFrame:
+def top_revenue(spark: SparkSession, source: Source, k: int = LEADERS, crore_per_billion: float = 10_000) -> DataFrame:
     """The ``k`` companies with the highest sales, and all that tie with them.
 
     A billion rupees is 100 crore. The default divisor keeps ``sales_billion_inr`` on the scale on
@@ -32,14 +36,14 @@ def top_revenue(spark: SparkSession, source: Source, k: int = 10, crore_per_bill
     return leaders.select("revenue_rank", *IDENTITY, "year", *sales).orderBy("revenue_rank", *by_ticker())
 
 
-def top_roe(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def top_roe(spark: SparkSession, source: Source, k: int = LEADERS) -> DataFrame:
     """The ``k`` companies with the highest return on equity."""
     rated = latest_figures(open_tables(spark, source), "analysis", "roe", "roce").where("roe IS NOT NULL")
     leaders = top_k(rated, "roe", k, "roe_rank", by_ticker())
     return leaders.select("roe_rank", *IDENTITY, "year", *_rounded(roe_pct="roe", roce_pct="roce"))
 
 
-def top_margin(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def top_margin(spark: SparkSession, source: Source, k: int = LEADERS) -> DataFrame:
     """The ``k`` companies with the highest stored operating margin above zero."""
     latest = latest_figures(open_tables(spark, source), "profitandloss", "opm_percent", "sales", "operating_profit")
     leaders = top_k(latest.where("opm_percent > 0"), "opm_percent", k, "opm_rank", by_ticker())
@@ -53,16 +57,16 @@ def sector_profit(spark: SparkSession, source: Source) -> DataFrame:
     reporting = latest.where("net_profit IS NOT NULL")
     sectors = reporting.groupBy("sector_name").agg(
         F.count("*").alias("company_count"),
-        F.avg("net_profit").alias("avg_net_profit_cr"),
+        round_mean(F.avg("net_profit")).alias("avg_net_profit_cr"),
         *_rounded(total_net_profit_cr=F.sum("net_profit")),
-        F.avg("opm_percent").alias("avg_opm_pct"),
+        round_mean(F.avg("opm_percent")).alias("avg_opm_pct"),
         *_rounded(min_net_profit_cr=F.min("net_profit"), max_net_profit_cr=F.max("net_profit")),
     )
     return sectors.orderBy(F.desc("total_net_profit_cr"), "sector_name")
 
 
 def revenue_growth(
-    spark: SparkSession, source: Source, k: int = 10, min_years: int = 3, periods: str = "reported"
+    spark: SparkSession, source: Source, k: int = LEADERS, min_years: int = 3, periods: str = "reported"
 ) -> DataFrame:
     """The ``k`` companies with the highest compound sales growth over all their years with sales."""
     tables = open_tables(spark, source)
@@ -73,7 +77,7 @@ def revenue_growth(
     return leaders.select("cagr_rank", *IDENTITY, "start_year", "end_year", *sales, "revenue_cagr_pct")
 
 
-def eps_leaders(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def eps_leaders(spark: SparkSession, source: Source, k: int = LEADERS) -> DataFrame:
     """The ``k`` companies with the highest earnings per share above zero."""
     latest = latest_figures(open_tables(spark, source), "profitandloss", "eps", "net_profit", "sales")
     leaders = top_k(latest.where("eps > 0"), "eps", k, "eps_rank", by_ticker())
@@ -81,28 +85,31 @@ def eps_leaders(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     return leaders.select("eps_rank", *IDENTITY, "year", *figures)
 
 
-def debt_heavy(spark: SparkSession, source: Source, k: int = 15, above: float = 1.0) -> DataFrame:
+def debt_heavy(
+    spark: SparkSession, source: Source, k: int = MOST_LEVERAGED, above: float = LEVERAGE_FLOOR
+) -> DataFrame:
     """The ``k`` companies with the highest debt-to-equity ``above`` a floor, with that year's balance sheet."""
     tables = open_tables(spark, source)
     latest = latest_figures(tables, "analysis", "debt_to_equity", "interest_cover")
-    sheets = standing_rows(tables["balancesheet"], "year", "borrowings", "equity_capital", "reserves")
-    leveraged = latest.where(F.col("debt_to_equity") > above).join(sheets, COMPANY_YEAR, "left")
-    leaders = top_k(leveraged, "debt_to_equity", k, "leverage_rank", by_ticker())
+    leveraged = latest.where(F.col("debt_to_equity") > above)
+    leaders, of_leaders = set_apart(top_k(leveraged, "debt_to_equity", k, "leverage_rank", by_ticker()))
+    sheets = standing_rows(tables["balancesheet"].where(of_leaders), "year", "borrowings", "equity_capital", "reserves")
     figures = _rounded(
         debt_to_equity="debt_to_equity",
         total_borrowings_cr="borrowings",
         net_worth_cr=F.col("equity_capital") + F.coalesce("reserves", F.lit(0.0)),
         interest_cover_x="interest_cover",
     )
-    return leaders.select("leverage_rank", *IDENTITY, "year", *figures)
+    detailed = leaders.join(F.broadcast(sheets), COMPANY_YEAR, "left").orderBy("leverage_rank", *by_ticker()).limit(k)
+    return detailed.select("leverage_rank", *IDENTITY, "year", *figures)
 
 
-def cash_rich(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def cash_rich(spark: SparkSession, source: Source, k: int = LEADERS) -> DataFrame:
     """The ``k`` companies with the highest operating cash flow, with that year's investments."""
     tables = open_tables(spark, source)
     latest = latest_figures(tables, "cashflow", *CASH_FLOW.measures).where("cash_from_operating IS NOT NULL")
-    invested = latest.join(standing_rows(tables["balancesheet"], "year", "investments"), COMPANY_YEAR, "left")
-    leaders = top_k(invested, "cash_from_operating", k, "cf_rank", by_ticker())
+    leaders, of_leaders = set_apart(top_k(latest, "cash_from_operating", k, "cf_rank", by_ticker()))
+    sheets = standing_rows(tables["balancesheet"].where(of_leaders), "year", "investments")
     figures = _rounded(
         operating_cf_cr="cash_from_operating",
         investing_cf_cr="cash_from_investing",
@@ -110,7 +117,8 @@ def cash_rich(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
         net_cash_flow_cr="net_cash_flow",
         investments_cr="investments",
     )
-    return leaders.select("cf_rank", *IDENTITY, "year", *figures)
+    detailed = leaders.join(F.broadcast(sheets), COMPANY_YEAR, "left").orderBy("cf_rank", *by_ticker()).limit(k)
+    return detailed.select("cf_rank", *IDENTITY, "year", *figures)
 
 
 def range_52_weeks(spark: SparkSession, source: Source, k: int = 20, nearest_first: bool = False) -> DataFrame:
@@ -132,34 +140,46 @@ def range_52_weeks(spark: SparkSession, source: Source, k: int = 20, nearest_fir
     return placed.orderBy(direction("pct_from_52w_high"), *by_ticker()).limit(k)
 
 
-def dividend_leaders(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def _ranked_by_exact_yield(leaders: DataFrame, payers: DataFrame, k: int) -> DataFrame:
+    """Add ``div_rank`` to the first ``k`` payers and the one after them.
+
+    The list follows the printed yield but the rank follows the exact one. So if the list ends amid
+    yields that print the same, payers that are not on it can rank ahead of some that are.
+    """
+    ranked = leaders.withColumn("div_rank", F.rank().over(Window.orderBy(F.desc("dividend_yield"))))
+    printed = [row.div_yield_pct for row in leaders.collect()]
+    if len(printed) <= k or printed[k] is None or printed[k] != printed[k - 1]:
+        return ranked
+
+    at_the_cut = F.col("div_yield_pct") == printed[k]
+    at_most_k_yields = leaders.where(at_the_cut).select("div_yield_pct", F.col("dividend_yield").alias("listed"))
+    ahead = payers.join(F.broadcast(at_most_k_yields.distinct()), "div_yield_pct").where("dividend_yield > listed")
+    ahead = ahead.groupBy(F.col("listed").alias("dividend_yield")).count()
+    rank = F.coalesce(F.col("count") + printed.index(printed[k]) + 1, "div_rank").cast("int")
+    return attach(ranked, F.broadcast(ahead), ["dividend_yield"]).withColumn("div_rank", rank)
+
+
+def dividend_leaders(spark: SparkSession, source: Source, k: int = LEADERS) -> DataFrame:
     """The ``k`` dividend payers with the highest yield, then payout, with their three-year average payout."""
     tables = open_tables(spark, source)
     latest = latest_figures(tables, "profitandloss", "dividend_payout", "eps", "net_profit")
     payers = (
         latest.where("dividend_payout > 0")
-        .join(recent_average(tables["profitandloss"], "dividend_payout", "avg_div_payout_3yr"), "company_id", "left")
         .join(standing_rows(tables["financial_ratios"], "year", "dividend_yield"), COMPANY_YEAR, "left")
         .withColumn("div_yield_pct", round_half_away("dividend_yield", places=4))
         .withColumn("div_payout_pct", round_half_away("dividend_payout"))
     )
-    among_equals = [F.desc("div_payout_pct"), *by_ticker()]
-    leaders = top_k(payers, "div_yield_pct", k, "printed_rank", among_equals)
-
-    # The list follows the printed yield but the rank follows the exact one. So a payer whose yield
-    # prints the same can rank ahead of a leader without being on the list.
-    at_most_k_yields = leaders.select("div_yield_pct", F.col("dividend_yield").alias("listed_yield")).distinct()
-    ahead = payers.join(F.broadcast(at_most_k_yields), "div_yield_pct").where("dividend_yield > listed_yield")
-    ahead = ahead.groupBy(F.col("listed_yield").alias("dividend_yield")).count()
-
-    ranked = attach(leaders, F.broadcast(ahead), ["dividend_yield"]).select(
-        (F.col("printed_rank") + F.coalesce("count", F.lit(0))).cast("int").alias("div_rank"),
+    order = [F.desc("div_yield_pct"), F.desc("div_payout_pct"), *by_ticker()]
+    leaders, of_leaders = set_apart(payers.orderBy(order).limit(k + 1))
+    averages = recent_average(tables["profitandloss"], "dividend_payout", "mean_payout").where(of_leaders)
+    ranked = _ranked_by_exact_yield(leaders, payers, k).join(F.broadcast(averages), "company_id", "left")
+    return ranked.orderBy(order).limit(k).select(
+        "div_rank",
         *IDENTITY,
         "year",
         "div_payout_pct",
-        "avg_div_payout_3yr",
+        round_mean("mean_payout").alias("avg_div_payout_3yr"),
         "div_yield_pct",
         *_rounded(eps_rs="eps", net_profit_cr="net_profit"),
         "data_years",
     )
-    return ranked.orderBy(F.desc("div_yield_pct"), *among_equals)

@@ -21,8 +21,8 @@ def listed(rows: str) -> str:
     return f"(SELECT * FROM {rows} JOIN {DIRECTORY} USING (company_id))"
 
 
-def rounded(value: str, places: int = 2) -> str:
-    return f"(sign({value}) * floor(abs({value}) * {10**places} + 0.5) / {10**places})"
+def rounded(value: str, places: int = 2, half: float = 0.5) -> str:
+    return f"(sign({value}) * floor(abs({value}) * {10**places} + {half}) / {10**places})"
 
 
 def year_earlier(day: str) -> str:

@@ -100,9 +100,9 @@ class TableSpec:
     def measures(self) -> list[str]:
         return [column.name for column in self.fields if column.type == "double" or column.name == "volume"]
 
-    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """``rows`` with exactly the declared columns and types, followed by the ``extra`` ones."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()), *extra)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the declared columns and types."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
 
 def _one_of(values: tuple[str, ...]) -> str:

@@ -1,6 +1,5 @@
 """Deliveries: the sheet rows that wait to be loaded, whether they come as a table or as files."""
 
-import errno
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,26 +8,17 @@ from pyspark.sql import functions as F
 
 from fundarium.operators.joins import union_all
 from fundarium.operators.numbering import number_by_position
-from fundarium.operators.partitioning import spread
 from fundarium.operators.reshape import METRIC_HEADER
 from fundarium.schema import PRICE_SHEET_FIELDS, STOCK_PRICES
-from fundarium.sources.files import file_rows
-from fundarium.sources.filesystem import FileSystem
+from fundarium.sources.csv_text import csv_rows
+from fundarium.sources.files import FILE_KEY, DeliveredFiles, FilesInFolders, FilesInTable
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.warehouse import Source, open_tables
+from fundarium.sources.warehouse import FILE_TABLES, Source, open_tables
 
 # What tells one delivered file from another. Rows that came already split have no file id.
 FILE = ["file_id", "source_file"]
 
 
-class MissingSource(FileNotFoundError):
-    """The path that should hold a table's delivery matches nothing."""
-
-    def __init__(self, table: str, path: str):
-        super().__init__(errno.ENOENT, "No such file or folder", path)
-        self.table = table
-
-
 @dataclass(frozen=True)
 class Delivery:
     """One table's sheet ``rows``, ordered by ``row_id``, and if known the ``files`` that they were read from.
@@ -67,12 +57,18 @@ def sheet_rows_in(spark: SparkSession, source: Source) -> DeliverySource:
     return open_deliveries
 
 
+def files_with_content(spark: SparkSession, source: Source) -> DataFrame:
+    """All delivered files that ``source`` holds as table rows. An id is unique among the files for one table."""
+    tables, (required, *optional) = open_tables(spark, source), FILE_TABLES
+    return union_all([tables[required], *(tables[name] for name in optional if name in tables)])
+
+
 def source_files_in(spark: SparkSession, source: Source, sheet: int | str = 0, header_row: int = 1) -> DeliverySource:
-    """The deliveries in the ``source_files`` table of ``source``."""
+    """The deliveries in the ``source_files`` table of ``source``, and in its ``flat_workbooks`` if it has any."""
 
     def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
-        files = spread(open_tables(spark, source)["source_files"].where(_meant_for(*tables)), always=True)
-        return _decode(files.drop("received_at"), tables, scratch, sheet, header_row)
+        files = FilesInTable(files_with_content(spark, source).where(_meant_for(*tables)))
+        return _decode(files, tables, scratch, sheet, header_row)
 
     return open_deliveries
 
@@ -83,7 +79,7 @@ def files_at(
     """The deliveries in CSV files and workbooks, given a file, folder or glob pattern for each table name."""
 
     def open_deliveries(tables: Sequence[str], scratch: Scratch) -> dict[str, Delivery]:
-        files = list_files(spark, {table: str(paths[table]) for table in tables})
+        files = FilesInFolders(spark, {table: str(paths[table]) for table in tables}, scratch)
         return _decode(files, tables, scratch, sheet, header_row)
 
     return open_deliveries
@@ -113,18 +109,15 @@ def _with_columns(source: DeliverySource, columns: dict[str, Column]) -> Deliver
 
 
 def _decode(
-    files: DataFrame, tables: Sequence[str], scratch: Scratch, sheet: int | str, header_row: int
+    files: DeliveredFiles, tables: Sequence[str], scratch: Scratch, sheet: int | str, header_row: int
 ) -> dict[str, Delivery]:
-    """Sheet rows in order of ``file_id`` and row, without the blank ones.
-
-    Files are decoded once. Their rows are then dealt out evenly, so that one very large file does
-    not stay with one task.
-    """
-    numbers = number_by_position(files.select("file_id"), ["file_id"], "file_no")
-    decoded = file_rows(files.join(numbers, "file_id", "left"), sheet, header_row)
+    """Sheet rows in order of ``file_id`` and row, without the blank ones. Files are decoded once."""
+    listing = scratch.keep(number_by_position(files.listing, ["file_id"], "file_no", within=["table_name"]))
+    # A workbook is decoded by one task, and its rows must not stay there.
+    decoded = csv_rows(files.csv_blocks()).unionByName(files.workbook_rows(sheet, header_row).hint("rebalance"))
     any_price_field = F.coalesce(*(field.raw() for field in PRICE_SHEET_FIELDS))
     any_value = F.when(_meant_for(STOCK_PRICES.name), any_price_field).otherwise(F.array_max("cells"))
-    decoded = decoded.hint("rebalance").withColumn("is_blank", any_value.isNull())
+    decoded = decoded.withColumn("is_blank", any_value.isNull()).join(listing, FILE_KEY)
     decoded = scratch.keep(decoded, by="table_name" if len(tables) > 1 else None)
 
     row_id = (F.shiftleft("file_no", 31) + F.col("row_no")).alias("row_id")
@@ -135,27 +128,7 @@ def _decode(
         errors = rows.where("error IS NOT NULL").select("file_id", "error")
         return Delivery(
             rows.where("NOT is_blank").select(row_id, "file_id", source_file, "table_name", "headers", "cells"),
-            files.where(_meant_for(table)).select("file_id", source_file).join(errors, "file_id", "left"),
+            listing.where(_meant_for(table)).select("file_id", source_file).join(errors, "file_id", "left"),
         )
 
     return {table: delivery(table) for table in tables}
-
-
-def list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The files at each table's path, in the shape of ``source_files`` and numbered in order of their paths."""
-    scans = {}
-    for table, path in paths.items():
-        if not FileSystem(spark, path).count(path):
-            raise MissingSource(table, path)
-        scans[table] = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-
-    # A scan skips files of zero bytes, which must be audited too. The listing that Spark made for it has them.
-    listed = sorted((uri, table) for table, scan in scans.items() for uri in scan.inputFiles())
-    numbered = [(file_id, *file) for file_id, file in enumerate(listed, 1)]
-    listing = spark.createDataFrame(numbered, "file_id bigint, uri string, table_name string")
-    contents = union_all(
-        scan.select(F.input_file_name().alias("uri"), F.lit(table).alias("table_name"), "content")
-        for table, scan in scans.items()
-    )
-    name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))").alias("file_name")
-    return listing.join(contents, ["uri", "table_name"], "left").select("file_id", name, "table_name", "content")

@@ -1,72 +1,133 @@
-"""Turning delivered CSV files and workbooks into sheet rows.
+"""Delivered CSV files and workbooks, whether they are rows of a table or lie in folders.
 
-The readers take a table with one file per row, its bytes in ``content``. They return its other
-columns with ``row_no``, ``headers`` and ``cells`` for every data row. An unreadable file gives a
-single row, number 0, with an ``error``, and never affects another file.
+Both kinds of source have a ``listing`` of table_name, file_id and file_name. They give their CSV files
+as the blocks of ``csv_text``, and their workbooks as rows with ``row_no``, ``headers`` and ``cells``. An
+unreadable file gives a single block, or a single row 0, with an ``error``, and never affects another.
 """
 
-from collections.abc import Sequence
+import errno
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundarium.functions.sheets import NULL_TOKENS, blank_tokens
+from fundarium.functions.sheets import blank_tokens
+from fundarium.operators.joins import union_all
+from fundarium.operators.numbering import weight_before
+from fundarium.operators.partitioning import spread
 from fundarium.sources import xlsx
+from fundarium.sources.csv_text import NO_RECORDS, blocks_of_contents, blocks_of_lines
+from fundarium.sources.filesystem import FileSystem
+from fundarium.sources.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+FILE_KEY = ["table_name", "file_id"]
+
+_PATH_KEY = ["table_name", "path"]
 _ROW_COLUMNS = "row_no int, headers array<string>, cells array<string>, error string"
+_CSV_NAMES, _WORKBOOK_NAMES = "*.[cC][sS][vV]", "*.[xX][lL][sS][xX]"
+_HIDDEN = "Unreadable file: Spark does not open a file or folder whose name starts with '_' or '.'"
+
 
-# Spark's CSV reader applies one header to all files and keeps no record numbers, so records are
-# matched here. A quote is special only at the start of a value. All repeats are possessive, which
-# keeps matching linear and its stack flat however long a value is.
-_QUOTED = r'"((?:[^"]++|"")*+)"?+'
-_VALUE = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?=[^\r\n]){_VALUE}(?:,{_VALUE})*+"
+class MissingSource(FileNotFoundError):
+    """The path that should hold a table's delivery matches nothing."""
 
+    def __init__(self, table: str, path: str):
+        super().__init__(errno.ENOENT, "No such file or folder", path)
+        self.table = table
 
-def is_csv() -> Column:
+
+def _is_csv(name: str) -> Column:
     """Whether a file is read as CSV. Every other file is taken for a workbook."""
-    return F.col("file_name").rlike(r"(?i)\.csv\z")
-
-
-def _csv_values(record: Column) -> Column:
-    def unquote(value: Column) -> Column:
-        inside = F.replace(F.regexp_replace(value, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(value.startswith('"'), inside).otherwise(value)
-
-    values = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_VALUE}),"), 1)
-    return F.when(record.contains('"'), F.transform(values, unquote)).otherwise(F.split(record, ","))
-
-
-def csv_rows(files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """The records of UTF-8 CSV files, each under its own file's header, which is record 1."""
-    kept = files.drop("content").columns
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
-    records = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    headed = records.withColumn("headers", _csv_values(F.get("records", 0)))
-    rows = headed.select(*kept, "headers", F.posexplode_outer("records").alias("place", "record"))
-    return rows.where("place IS NULL OR place > 0").select(
-        *kept,
-        F.coalesce(F.col("place") + 1, F.lit(0)).alias("row_no"),
-        "headers",
-        blank_tokens(_csv_values(F.col("record")), null_tokens).alias("cells"),
-        F.when(F.col("place").isNull(), "Unreadable CSV file: no records").alias("error"),
-    )
-
-
-def workbook_rows(
-    files: DataFrame, sheet: int | str = 0, header_row: int = 1, null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """The rows below ``header_row`` in one ``sheet`` of each workbook, given by name or by place from 0."""
-    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_ROW_COLUMNS)])
-    rows = files.mapInArrow(partial(xlsx.decode_workbooks, sheet=sheet, header_row=header_row), schema)
-    return rows.withColumns({name: blank_tokens(name, null_tokens) for name in ("headers", "cells")})
+    return F.col(name).rlike(r"(?i)\.csv\z")
 
 
-def file_rows(files: DataFrame, sheet: int | str = 0, header_row: int = 1) -> DataFrame:
-    """The rows of CSV files and workbooks together, each file read as its name says."""
-    return csv_rows(files.where(is_csv())).unionByName(workbook_rows(files.where(~is_csv()), sheet, header_row))
+def _decode_workbooks(files: DataFrame, sheet: int | str, header_row: int) -> DataFrame:
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_ROW_COLUMNS)])
+    rows = files.mapInArrow(partial(xlsx.decode_workbooks, sheet=sheet, header_row=header_row), schema)
+    return rows.withColumns({name: blank_tokens(name) for name in ("headers", "cells")})
+
+
+class FilesInTable:
+    """Files that are rows of a table, with their bytes in ``content``."""
+
+    def __init__(self, files: DataFrame):
+        self._files = files
+        self.listing = files.select(*FILE_KEY, "file_name")
+
+    def csv_blocks(self) -> DataFrame:
+        return blocks_of_contents(self._files.where(_is_csv("file_name")).select(*FILE_KEY, "content"))
+
+    def workbook_rows(self, sheet: int | str, header_row: int) -> DataFrame:
+        """The rows below ``header_row`` in one ``sheet`` of each workbook, given by name or by place from 0."""
+        workbooks = self._files.where(~_is_csv("file_name")).select(*FILE_KEY, "content")
+        return _decode_workbooks(spread(workbooks, always=True), sheet, header_row)
+
+
+class FilesInFolders:
+    """The files at a path for each table name: a file, a folder or a glob pattern. Ids follow the order of paths.
+
+    Files are decoded where they are scanned, and get their ids afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], scratch: Scratch):
+        for table, path in paths.items():
+            if not FileSystem(spark, path).count(path):
+                raise MissingSource(table, path)
+        self._spark, self._paths, self._scratch = spark, paths, scratch
+        self._contents = union_all(self._scans("binaryFile"))
+
+        found = union_all([self._contents.select(*_PATH_KEY, F.lit(True).alias("scanned")), *self._named_files()])
+        files = found.groupBy(_PATH_KEY).agg(*(F.bool_or(flag).alias(flag) for flag in ("scanned", "hidden")))
+        files = weight_before(files, ["path", "table_name"], F.lit(1), "file_id", scratch)
+        named = {"file_id": F.col("file_id") + 1, "file_name": F.substring_index("path", "/", -1)}
+        self._files = scratch.keep(files.withColumns(named))
+        self.listing = self._files.select(*FILE_KEY, "file_name")
+
+    def _scans(self, file_format: str, **options: str) -> Iterator[DataFrame]:
+        for table, path in self._paths.items():
+            scan = self._spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+            yield scan.select("*", "_metadata", F.lit(table).alias("table_name"))
+
+    def _named_files(self) -> Iterator[DataFrame]:
+        """All CSV files and workbooks by name. Scans leave out empty and hidden ones, which must be audited too."""
+        for table, path in self._paths.items():
+            files, depth = FileSystem(self._spark, path), 0
+            found = files.path_table(path).where(F.col("path").rlike(r"(?i)\.(csv|xlsx)\z"))
+            while files.count(path):
+                hidden = F.substring_index("path", "/", -max(depth, 1)).rlike("(^|/)[_.]")
+                yield found.select(F.lit(table).alias("table_name"), "path", hidden.alias("hidden"))
+                found = files.path_table(f"{path}/{{{_CSV_NAMES},{_WORKBOOK_NAMES}}}")
+                path, depth = f"{path}/*", depth + 1
+
+    def _with_ids(self, decoded: DataFrame, unread: DataFrame, error: str) -> DataFrame:
+        errors = unread.select(*FILE_KEY, F.when(F.col("hidden"), _HIDDEN).otherwise(error).alias("error"))
+        return union_all([decoded.join(self._files.select(*_PATH_KEY, "file_id"), _PATH_KEY).drop("path"), errors])
+
+    def csv_blocks(self) -> DataFrame:
+        place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
+        lines = union_all(self._scans("text", lineSep="\n", pathGlobFilter=_CSV_NAMES)).select(
+            "table_name",
+            F.col("_metadata.file_path").alias("path"),
+            place.alias("place"),
+            F.make_valid_utf8("value").alias("text"),
+        )
+        blocks = blocks_of_lines(lines, _PATH_KEY, self._scratch)
+        blocks = blocks.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+        opened = blocks.where("first_no = 1").select(_PATH_KEY)
+        unread = self._files.where(_is_csv("path")).join(opened, _PATH_KEY, "left_anti")
+        return self._with_ids(blocks, unread, NO_RECORDS)
+
+    def workbook_rows(self, sheet: int | str, header_row: int) -> DataFrame:
+        """The rows below ``header_row`` in one ``sheet`` of each workbook, given by name or by place from 0."""
+        workbooks = self._contents.where(~_is_csv("_metadata.file_name")).select(*_PATH_KEY, "content")
+        unread = self._files.where(~_is_csv("path") & F.col("scanned").isNull())
+        rows = self._with_ids(_decode_workbooks(workbooks, sheet, header_row), unread, "Unreadable workbook: empty")
+        return rows.fillna({"row_no": 0})
+
+
+DeliveredFiles = FilesInTable | FilesInFolders

@@ -1,50 +1,67 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from uuid import uuid4
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
     """The file system that holds ``path``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.hadoop = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+    def _matches(self, pattern: str):
+        return self._hadoop.globStatus(self._path(pattern)) or ()
 
     def absolute(self, path: str) -> str:
-        return self.hadoop.makeQualified(self.path(path)).toString()
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
-        return self.hadoop.exists(self.path(path))
+        return self._hadoop.exists(self._path(path))
 
     def count(self, pattern: str) -> int:
         """How many paths match a glob pattern."""
-        return len(self.hadoop.globStatus(self.path(pattern)) or ())
+        return len(self._matches(pattern))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last part of each path that matches a glob pattern."""
-        return [status.getPath().getName() for status in self.hadoop.globStatus(self.path(pattern)) or ()]
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, which should be few."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def path_table(self, pattern: str) -> DataFrame:
+        """The paths that match a glob pattern, as a column ``path``. They go to Spark without leaving the JVM."""
+        if not (matches := self._matches(pattern)):
+            return self._spark.range(0).selectExpr("string(NULL) AS path")
+        guava = "org.apache.hadoop.thirdparty.com.google.common"
+        paths = self._java("java.util.Arrays").asList(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches))
+        as_text = self._java(f"{guava}.base.Functions").toStringFunction()
+        texts = self._java(f"{guava}.collect.Lists").transform(paths, as_text)
+        table = self._spark._jsparkSession.createDataset(texts, self._java("org.apache.spark.sql.Encoders").STRING())
+        return DataFrame(table.toDF(), self._spark).toDF("path")
 
     def read_text(self, path: str) -> str:
-        stream = self.hadoop.open(self.path(path))
+        stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a new small file that appears whole or not at all."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self.hadoop.create(self.path(draft), False)
+        stream = self._hadoop.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.put_in_place(draft, path)
 
-    def put_in_place(self, draft: str, path: str) -> None:
-        """Give a finished file or folder its final name, which must be free."""
-        self.hadoop.mkdirs(self.path(path).getParent())
-        if self.exists(path) or not self.hadoop.rename(self.path(draft), self.path(path)):
-            raise FileExistsError(f"Another writer has made {path}")
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder another path, which must be free."""
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"Could not move {source} to {target}")
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller itself made, under a random name, in this run."""
+        self._hadoop.delete(self._path(folder), True)

@@ -33,8 +33,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 class Scratch:
     """A new folder for one job's intermediate tables.
 
-    As a context manager it removes that folder at the end. A job whose result still reads from
-    the folder uses it without ``with`` and leaves it to the checkpoint folder's retention.
+    As a context manager it removes that folder at the end. What a job's result still reads goes
+    into a second one, used without ``with`` and left to the checkpoint folder's retention.
     """
 
     def __init__(self, spark: SparkSession):
@@ -58,5 +58,4 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        files = FileSystem(self._spark, self.folder)
-        files.hadoop.delete(files.path(self.folder), True)
+        FileSystem(self._spark, self.folder).remove_own(self.folder)

@@ -1,18 +1,16 @@
-"""Write first, publish afterwards: a folder of named tables whose changes appear all at once.
+"""A folder of plain Parquet and CSV tables, changed by writing first and renaming afterwards.
 
-Spark writes every batch of rows to a new subfolder. A small numbered file in ``_commits`` then
-lists the subfolders that make up each table. So a failed write leaves a table as it was, a table
-can be replaced by rows read from itself, and several tables can change together. Nothing is ever
-overwritten or deleted. One process writes to a folder at a time.
-
-A folder without commits is read as it stands, with one ``<name>.parquet`` per table.
+A table is ``<name>.parquet`` or ``<name>.csv``, and any reader can open it. New rows are written to
+``_staging`` and then renamed to be the table, or one *part* of it: a subfolder like ``load=7``. So a
+failed write leaves a table as it was, and a table can be replaced by rows read from itself. What
+stood there before is kept in ``_replaced``. One process writes to a folder at a time.
 """
 
 import errno
-import json
 import threading
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterable
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +21,7 @@ from fundarium.sources.filesystem import FileSystem
 
 # With these options every text survives a CSV round trip, line breaks and outer spaces included.
 _CSV_OPTIONS = {
+    "format": "csv",
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -32,26 +31,35 @@ _CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
 }
 
-# A restart asks only about recent commits, so a long-running stream need not carry all its labels along.
-_REMEMBERED_LABELS = 1000
+# The part that a table's rows become when its first load is added. No load's id is spelled like this.
+_INITIAL_PART = "load=@initial"
 
-_COMMIT_LOCK = threading.Lock()
+# Threads of one job may write to the same folder, and must not take each other's renames for unfinished ones.
+_RENAMING = threading.Lock()
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Rows that are written but not yet part of their table."""
+class Batch(NamedTuple):
+    """Rows that are written to ``folder``, and are to become a ``table`` or one ``part`` of it."""
 
     table: str
-    folders: tuple[str, ...]
-    replaces: bool = False
+    folder: str
+    part: str | None = None
+
+
+def part_of(load_id: str) -> str:
+    """The part of a table that holds the rows of one load."""
+    return f"load={quote(load_id, safe='')}"
+
+
+def _options(table: str) -> dict[str, str]:
+    return _CSV_OPTIONS if table.endswith(".csv") else {"format": "parquet"}
 
 
-def _format_of(table: str) -> tuple[str, dict[str, str]]:
-    return ("csv", _CSV_OPTIONS) if table.endswith(".csv") else ("parquet", {})
+def _place(table: str, part: str | None = None) -> str:
+    folder = table if table.endswith(".csv") else f"{table}.parquet"
+    return f"{folder}/{part}" if part else folder
 
 
 class Store:
@@ -59,91 +67,94 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._files = FileSystem(spark, str(root))
-        self.root = self._files.absolute(str(root))
+        self.files = FileSystem(spark, str(root))
+        self.root = self.files.absolute(str(root))
 
-    def _version(self) -> int:
-        return self._files.count(f"{self.root}/_commits/*.json")
+    def path(self, table: str, part: str | None = None) -> str:
+        return f"{self.root}/{_place(table, part)}"
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"
-
-    def _state(self, version: int) -> dict:
-        if version:
-            return json.loads(self._files.read_text(self._commit_file(version)))
-        plain = self._files.names(f"{self.root}/*.parquet")
-        return {"tables": {name.removesuffix(".parquet"): [name] for name in plain}, "labels": {}}
-
-    def _locate(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
-
-    def folders(self, table: str, label: str | None = None) -> list[str] | None:
-        """Where the table's current files are, or those committed under ``label``. None without such a table."""
-        if not (version := self._version()):
-            plain = f"{self.root}/{table}.parquet"
-            return [plain] if self._files.exists(plain) else None
-        state = self._state(version)
-        tables = state["labels"][label] if label else state["tables"]
-        return [self._locate(folder) for folder in tables[table]] if table in tables else None
+    def locations(self, table: str) -> list[str]:
+        """The files or folders that make up a table; none if there is no such table."""
+        return [path for path in [self.path(table)] if self.files.exists(path)]
 
     def __contains__(self, table: str) -> bool:
-        return self.folders(table) is not None
-
-    def read(self, table: str, schema: StructType | str | None = None, label: str | None = None) -> DataFrame:
-        """The table's current rows, or only those committed under ``label``. A missing table is an error."""
-        folders = self.folders(table, label)
-        if folders is None:
-            raise FileNotFoundError(errno.ENOENT, "No such table or report", f"{self.root}/{table}")
-        return self.read_batch(Batch(table, tuple(folders)), schema)
-
-    def read_batch(self, batch: Batch, schema: StructType | str | None = None) -> DataFrame:
-        file_format, options = _format_of(batch.table)
-        return self.spark.read.load([self._locate(folder) for folder in batch.folders], file_format, schema, **options)
-
-    def stage(self, table: str, rows: DataFrame, replace: bool = False) -> Batch:
-        """Write rows for a table without showing them to readers."""
-        folder = f"{table}/{self._version() + 1:010d}-{uuid4().hex[:12]}"
-        file_format, options = _format_of(table)
-        rows.write.options(**options).save(self._locate(folder), file_format)
-        return Batch(table, (folder,), replace)
-
-    def commit(self, *batches: Batch, label: str | None = None) -> None:
-        """Show all ``batches`` to readers at once. A ``label`` lets a restarted job see that it did."""
-        with _COMMIT_LOCK:
-            version = self._version()
-            state = self._state(version)
-            for batch in batches:
-                kept = [] if batch.replaces else state["tables"].get(batch.table, [])
-                state["tables"][batch.table] = [*kept, *batch.folders]
-            if label:
-                state["labels"][label] = {batch.table: batch.folders for batch in batches}
-                state["labels"] = dict(list(state["labels"].items())[-_REMEMBERED_LABELS:])
-            self._files.create_text(self._commit_file(version + 1), json.dumps(state, indent=1))
-
-    def has_committed(self, label: str) -> bool:
-        version = self._version()
-        return version > 0 and label in self._state(version)["labels"]
-
-    def write(self, table: str, rows: DataFrame, replace: bool = False, label: str | None = None) -> None:
-        """Append rows to a table or replace it, in one step."""
-        self.commit(self.stage(table, rows, replace), label=label)
+        return bool(self.locations(table))
+
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """The table's rows, without a column for its parts. A missing table is an error."""
+        if not (locations := self.locations(table)):
+            raise FileNotFoundError(errno.ENOENT, "No such table or report", self.path(table))
+        return self._load(table, locations, schema)
+
+    def read_parts(self, table: str, parts: Iterable[str | None], schema: StructType | str) -> DataFrame:
+        """The rows of those ``parts`` that exist, where None is the whole table. No other part is even listed."""
+        paths = (self.path(table, part) for part in parts)
+        return self._load(table, [path for path in paths if self.files.exists(path)], schema)
+
+    def _load(self, table: str, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(paths, schema=schema, recursiveFileLookup=True, mode="FAILFAST", **_options(table))
+
+    def note(self, table: str, part: str | None = None) -> str | None:
+        """The note that the table or part was staged with, if any."""
+        path = f"{self.path(table, part)}/_NOTE"
+        return self.files.read_text(path) if self.files.exists(path) else None
+
+    def stage(
+        self, table: str, rows: DataFrame, part: str | None = None, by: str | None = None, note: str | None = None
+    ) -> Batch:
+        """Write rows, in one subfolder per value of ``by`` if that is given, without showing them to readers."""
+        folder = f"{self.root}/_staging/{uuid4().hex}"
+        rows.write.save(folder, partitionBy=by, **_options(table))
+        if note:
+            self.files.create_text(f"{folder}/_NOTE", note)
+        return Batch(table, folder, part)
+
+    def publish(self, *batches: Batch) -> None:
+        """Put all ``batches`` in place. They are gathered in ``_ready`` first, so that ``recover`` can finish."""
+        if not batches:
+            return
+        name = uuid4().hex
+        gathered, ready = f"{self.root}/_staging/{name}", f"{self.root}/_ready/{name}"
+        for batch in batches:
+            self.files.move(batch.folder, f"{gathered}/{quote(_place(batch.table, batch.part), safe='')}")
+        with _RENAMING:
+            self.files.move(gathered, ready)
+            self._put_in_place(ready)
+            self.files.remove_own(ready)
+
+    def recover(self) -> None:
+        """Finish the renames of a writer that was stopped in the middle of ``publish``."""
+        with _RENAMING:
+            for ready in self.files.paths(f"{self.root}/_ready/*"):
+                self._put_in_place(ready)
+
+    def _put_in_place(self, ready: str) -> None:
+        while waiting := self.files.paths(f"{ready}/*"):
+            for folder in waiting:
+                place = unquote(folder.rpartition("/")[2])
+                table, _, name = place.rpartition("/")
+                whole, target = f"{self.root}/{table}", f"{self.root}/{place}"
+                if name.startswith("load=") and self.files.exists(whole) and not self.files.count(f"{whole}/load=*"):
+                    self.files.move(whole, f"{ready}/{quote(f'{table}/{_INITIAL_PART}', safe='')}")
+                if self.files.exists(target):
+                    self.files.move(target, f"{self.root}/_replaced/{place}/{uuid4().hex}")
+                self.files.move(folder, target)
+
+    def replace(self, table: str, rows: DataFrame, by: str | None = None, note: str | None = None) -> None:
+        """Make ``rows`` the whole table, even if there are none."""
+        self.publish(self.stage(table, rows, by=by, note=note))
+
+    def append(self, table: str, rows: DataFrame, by: str | None = None) -> None:
+        """Add files to a report or log by Spark's own append. Readers may see some of them before the others."""
+        rows.write.save(self.path(table), mode="append", partitionBy=by, **_options(table))
 
     def save(self, table: str, rows: DataFrame, replace: bool = False) -> int:
-        """Like ``write``, but return the number of rows, and change nothing if there are none."""
+        """Add rows to a table as one load, or replace it. Return their number, and change nothing if there are none."""
         written = Observation()
-        batch = self.stage(table, rows.observe(written, F.count(F.lit(1)).alias("rows")), replace)
-        count = written.get["rows"]
-        if count:
-            self.commit(batch)
+        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        batch = self.stage(table, counted, None if replace else part_of(uuid4().hex))
+        if count := written.get["rows"]:
+            self.publish(batch)
+        else:
+            self.files.remove_own(batch.folder)
         return count
-
-    def branch(self, root: str) -> Self:
-        """A store at ``root`` that starts with this one's tables, without copying a row.
-
-        Changes to the branch never touch this store. An existing branch is opened as it stands.
-        """
-        branch = type(self)(self.spark, root)
-        if not branch._version():
-            tables = self._state(self._version())["tables"]
-            branch.commit(*(Batch(name, tuple(map(self._locate, folders)), True) for name, folders in tables.items()))
-        return branch

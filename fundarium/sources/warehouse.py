@@ -1,7 +1,8 @@
 """The stored tables and the deliveries, read by name with their declared schemas."""
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from pyspark.sql.types import StructType
 from fundarium.schema import TABLES, TableSpec
 from fundarium.session import side_by_side
 from fundarium.sources.scratch import new_folder
-from fundarium.sources.store import Batch, Store
+from fundarium.sources.store import Batch, Store, part_of
+
+# The tables that hold delivered files with their bytes. The second, for the flat tables' workbooks, is optional.
+FILE_TABLES = ("source_files", "flat_workbooks")
+
+_BASE_LINK = "_BASE"
 
 SCHEMAS = {
     **{name: spec.ddl for name, spec in TABLES.items()},
@@ -18,34 +24,84 @@ SCHEMAS = {
         "row_id bigint, source_file string, table_name string, received_at timestamp, "
         "headers array<string>, cells array<string>"
     ),
-    "source_files": "file_id bigint, file_name string, table_name string, received_at timestamp, content binary",
+    **dict.fromkeys(
+        FILE_TABLES, "file_id bigint, file_name string, table_name string, received_at timestamp, content binary"
+    ),
 }
 
 
 class Warehouse(Store):
-    """A store whose tables are known: ``warehouse["companies"]`` is that table as it is now."""
+    """A store whose tables are known: ``warehouse["companies"]`` is that table as it is now.
+
+    A *working copy* names another warehouse as its base, which it never changes. Until it replaces
+    a table, that table is the base's plus the loads in its own ``<table>.added.parquet``.
+    """
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.read(table, SCHEMAS[table])
 
+    @cached_property
+    def base(self) -> "Warehouse | None":
+        link = f"{self.root}/{_BASE_LINK}"
+        return Warehouse(self.spark, self.files.read_text(link)) if self.files.exists(link) else None
+
+    def _receiver(self, table: str) -> str:
+        """The table in this folder that takes the loads for ``table``."""
+        return f"{table}.added" if self.base and not self.files.exists(self.path(table)) else table
+
+    def locations(self, table: str) -> list[str]:
+        own = self._receiver(table)
+        return ([] if own == table else self.base.locations(table)) + super().locations(own)
+
     def or_empty(self, table: str) -> DataFrame:
         """The table, without rows if nothing has been loaded into it yet."""
         return self[table] if table in self else no_rows(self.spark, SCHEMAS[table])
 
+    def missing_columns(self, table: str) -> list[str]:
+        """The declared columns that the table, or any load in it, was written without."""
+        folders = [part for whole in self.locations(table) for part in self.files.paths(f"{whole}/load=*") or [whole]]
+        written = side_by_side(self.spark, lambda folder: self._load(table, [folder], None).columns, folders)
+        return [column for column in TABLES[table].types if any(column not in columns for columns in written)]
+
     def create_tables(self) -> None:
         """Add those of the ten tables that do not exist yet, without rows."""
-        missing = [spec for name, spec in TABLES.items() if name not in self]
-        if missing:
-            staged = side_by_side(self.spark, lambda spec: self.stage_table(spec, self.or_empty(spec.name)), missing)
-            self.commit(*staged)
+        self.recover()
+        self.replace_tables({name: self.or_empty(name) for name in TABLES if name not in self})
 
-    def stage_table(self, spec: TableSpec, rows: DataFrame, replace: bool = False, extra: Sequence[str] = ()) -> Batch:
-        """Write rows in the table's declared schema, for a later commit.
+    def stage_table(self, spec: TableSpec, rows: DataFrame, load_id: str | None = None, note: str | None = None) -> Batch:
+        """Write rows with exactly the declared columns, to become the whole table or one load of it.
 
         Each file is sorted by company, so that Parquet statistics can stand in for an index.
         """
-        clustered = spec.conform(rows, *extra).sortWithinPartitions(*spec.clustering)
-        return self.stage(spec.name, clustered, replace)
+        clustered = spec.conform(rows).sortWithinPartitions(*spec.clustering)
+        if load_id is None:
+            return self.stage(spec.name, clustered)
+        return self.stage(self._receiver(spec.name), clustered, part_of(load_id), note=note)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace stored tables, and any others next to them, once all of them are written."""
+
+        def stage(name: str) -> Batch:
+            return self.stage_table(TABLES[name], tables[name]) if name in TABLES else self.stage(name, tables[name])
+
+        self.publish(*side_by_side(self.spark, stage, tables))
+
+    def rows_of_load(self, table: str, load_id: str) -> DataFrame:
+        return self.read_parts(self._receiver(table), [part_of(load_id)], SCHEMAS[table])
+
+    def note_of_load(self, table: str, load_id: str) -> str | None:
+        return self.note(self._receiver(table), part_of(load_id))
+
+    def has_load(self, table: str, load_id: str) -> bool:
+        """Whether a load was ever added to the table, even if the table has been rewritten since."""
+        versions = (self.path(table), self.path(f"{table}.added"), f"{self.root}/_replaced/{table}.parquet/*")
+        return any(self.files.count(f"{version}/{part_of(load_id)}") for version in versions)
+
+    def state_of(self, table: str) -> str:
+        """A short text that changes whenever the table gets a load or is replaced."""
+        own = self._receiver(table)
+        loads, versions = f"{self.path(own)}/load=*", f"{self.root}/_replaced/{own}.parquet/*"
+        return f"{own}: {self.files.count(loads)} loads, {self.files.count(versions)} replaced"
 
 
 Tables = Warehouse | Mapping[str, DataFrame]
@@ -60,10 +116,15 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 def working_copy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Warehouse:
     """The warehouse that a job changes when its input must stay as it is.
 
-    It is a branch of ``tables_dir`` in ``out_dir``, or in a new shared folder for a trial run.
-    Naming the same folder twice changes the tables in place.
+    It lies in ``out_dir``, or in a new shared folder for a trial run, and copies no row. One that
+    exists is opened as it stands. Naming the same folder twice changes the tables in place.
     """
-    return Warehouse(spark, tables_dir).branch(out_dir or new_folder(spark, "tables"))
+    base, copy = Store(spark, tables_dir), Store(spark, out_dir or new_folder(spark, "tables"))
+    link = f"{copy.root}/{_BASE_LINK}"
+    if copy.root != base.root and not copy.files.exists(link):
+        copy.files.create_text(link, base.root)
+    copy.recover()
+    return Warehouse(spark, copy.root)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Decoding one sheet of an .xlsx workbook, which is zipped XML, into rows of text.
 
-This is the only code that runs in Python workers. It imports nothing from the package, so that it
+This code runs in Python workers. It imports nothing from the package, so that it
 can travel with the job and executors need nothing installed but PyArrow.
 """
 
@@ -21,6 +21,8 @@ import pyarrow as pa
 # The built-in number formats that show a date, as numbered in the Office Open XML standard.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+# XML cannot hold every character, so a carriage return, for one, is stored as "_x000D_".
+_ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 _BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
@@ -47,10 +49,14 @@ def _stream(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]
             element.clear()
 
 
+def _unescaped(text: str | None) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text or "")
+
+
 def _text(string: Element) -> str:
     """The text of a plain or rich string, without its phonetic hints."""
     pieces = [part for part in string if _name(part) in ("t", "r")]
-    return "".join(_text(piece) if _name(piece) == "r" else piece.text or "" for piece in pieces)
+    return "".join(_text(piece) if _name(piece) == "r" else _unescaped(piece.text) for piece in pieces)
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -110,7 +116,7 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> dict[int, list[str | Non
             return _date_text(stored, counts_from_1904) if cell.get("s", "0") in date_styles else stored
         if kind == "s":
             return shared[int(stored)]
-        return stored.partition("T")[0] if kind == "d" else stored
+        return stored.partition("T")[0] if kind == "d" else _unescaped(stored)
 
     rows, row_no = {}, 0
     for row in _stream(archive, parts[links[0]], "row"):

@@ -13,29 +13,26 @@ from fundarium.sources.scratch import Scratch
 
 _LARGEST_BIGINT = 2**63 - 1
 
+# What a stream starts with unless the session says otherwise. No row is too late for these streams,
+# so state grows with the history and is kept on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arrivals(spark: SparkSession, landing_dir: str, schema: StructType | str) -> DataFrame:
     """The rows that arrive in ``landing_dir`` or below it. Names that start with '_' are not ready yet."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing_dir)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stream starts with unless the session says otherwise.
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
+    """Start a stream where its checkpoint left off, process all that has arrived, and stop.
 
-    No row is too late for these streams, so state grows with the history and is kept on disk. Its
-    partitions are never merged at run time, so there is one per core.
+    Its state keeps for good the session's ``spark.sql.shuffle.partitions`` at the first start.
     """
-    state_store = "spark.sql.streaming.stateStore"
-    return {
-        f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Start a stream where its checkpoint left off, process all that has arrived, and stop."""
-    unset = {name: value for name, value in _state_settings(spark).items() if spark.conf.get(name, None) is None}
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:
@@ -65,7 +62,7 @@ def replay(
         landing, files = f"{scratch.folder}/landing", FileSystem(spark, scratch.folder)
         prepared = side_by_side(spark, scratch.write, _split_in_order(rows, order, deliveries))
         for number, delivery in enumerate(prepared):
-            files.put_in_place(delivery, f"{landing}/{number}")
+            files.move(delivery, f"{landing}/{number}")
             catch_up(spark, stream(arrivals(spark, landing, rows.schema)), checkpoint_dir)
 
 

@@ -8,21 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fundarium.operators.dedup import with_whole_key
 from fundarium.schema import COMPANY_DATE, STOCK_PRICES
-from fundarium.sources.scratch import new_folder
+from fundarium.sources.scratch import Scratch, new_folder
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Source, open_tables
 from fundarium.streaming.landing import replay
-from fundarium.streaming.live_table import LiveTable, once_per_batch
+from fundarium.streaming.monthly_table import MonthlyTable, months_of
 
 _DAY = ("id", "open_price", "high_price", "low_price", "close_price", "volume")
 
 
-def bars_table(store: Store) -> LiveTable:
+def bars_table(store: Store) -> MonthlyTable:
     ddl = (
         "company_id bigint, month_start date, open_price double, high_price double, low_price double, "
         "close_price double, volume bigint, trading_days bigint"
     )
-    return LiveTable(store, "monthly_bars", ["company_id", "month_start"], ddl)
+    return MonthlyTable(store, "monthly_bars", "month_start", ddl)
 
 
 def monthly_bars(prices: DataFrame) -> DataFrame:
@@ -51,9 +51,16 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
 
 
 def keep_monthly_bars(prices: DataFrame, store: Store) -> DataStreamWriter:
-    """A stream that keeps ``bars_table(store)`` current from arriving ``prices``."""
+    """A stream that keeps ``bars_table(store)`` current, by rewriting the months in which a bar has changed."""
     table = bars_table(store)
-    write = once_per_batch(store, table.name, lambda changed, batch_id: [table.stage(changed, batch_id)])
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        store.recover()
+        with Scratch(store.spark) as scratch:
+            changed = scratch.keep(changed)
+            bars = table.read(months_of(changed, "month_start"))
+            table.replace_months(bars.join(changed, ["company_id", "month_start"], "left_anti").unionByName(changed))
+
     return monthly_bars(prices).writeStream.outputMode("update").foreachBatch(write)
 
 

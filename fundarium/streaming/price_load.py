@@ -1,21 +1,36 @@
-"""Loading price sheets continuously. Every batch is a restartable load of its own."""
+"""Loading price sheets continuously. Every batch is a restartable load of its own.
 
+A batch does not read the price table. It takes the highest id from the batch before, and looks its
+companies and days up in two tables of keys, in only the months that it delivers. These are taken
+from the price table at the start, and again if anything else has changed that table.
+"""
+
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fundarium.operators.dedup import with_whole_key
+from fundarium.plans.loading.audit import AUDIT_LOG, AUDIT_TABLE
 from fundarium.plans.loading.jobs import keyed_rows
-from fundarium.plans.loading.load import Load, ledger_of
+from fundarium.plans.loading.load import Load, inserted_by_all_loads
 from fundarium.plans.loading.verdicts import violates_table
-from fundarium.schema import STOCK_PRICES
+from fundarium.schema import COMPANY_DATE, STOCK_PRICES
+from fundarium.session import all_at_once
 from fundarium.sources.deliveries import Delivery, delivered_rows
-from fundarium.sources.store import Store
+from fundarium.sources.store import Store, part_of
 from fundarium.sources.warehouse import Warehouse, working_copy
 from fundarium.streaming.landing import replay
+from fundarium.streaming.monthly_table import MonthlyTable, months_of
+
+_PRICES = STOCK_PRICES.name
+_KEY_SCHEMA = "company_id bigint, price_date date"
+
 
-_LEDGER = ledger_of(STOCK_PRICES)
+def _highest_id(prices: DataFrame, otherwise: int) -> int:
+    return prices.select(F.coalesce(F.max("id"), F.lit(otherwise))).first()[0]
 
 
 def keep_loading_prices(
@@ -23,18 +38,43 @@ def keep_loading_prices(
 ) -> DataStreamWriter:
     """A stream that loads the price rows among ``sheet_rows``, which must arrive in ``row_id`` order.
 
-    The ledger in ``audit`` is its memory: a row that was first for its company and day makes every
-    later one a duplicate, however late, and even if it broke a rule itself. Give each stream its own
-    ``audit`` folder, and a new ``name`` with every new checkpoint.
+    A row that was first for its company and day makes every later one a duplicate, however late,
+    and even if it broke a rule itself. Give each stream its own ``audit`` folder, and a new ``name``
+    with every new checkpoint.
     """
+    spark = warehouse.spark
+    stored_keys = MonthlyTable(audit, "stored_price_keys", "price_date", _KEY_SCHEMA)
+    first_rows = MonthlyTable(audit, "first_price_rows", "price_date", f"{_KEY_SCHEMA}, row_id bigint")
+
+    def history(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        months = months_of(candidates, "price_date")
+        return stored_keys.read(months), first_rows.read(months)
+
+    def take_over(batch_id: int) -> int:
+        """The highest stored id, with ``stored_keys`` up to date."""
+        left = json.loads(audit.note(AUDIT_TABLE, part_of(f"{name}-{batch_id - 1}")) or "{}")
+        if left.get("table") == warehouse.state_of(_PRICES):
+            return left["highest_id"]
+        prices = warehouse.or_empty(_PRICES)
+        stored_keys.replace(with_whole_key(prices, COMPANY_DATE).select(COMPANY_DATE).distinct())
+        return _highest_id(prices, 0)
 
     def load_batch(arrived: DataFrame, batch_id: int) -> None:
-        load = Load(warehouse, audit, load_id=f"{name}-{batch_id}")
-        delivery = Delivery(delivered_rows(arrived, STOCK_PRICES.name))
-        first_rows = audit.read(_LEDGER).where(F.isnull("reason") | violates_table()) if _LEDGER in audit else None
-        load.judge(STOCK_PRICES, delivery, earlier=first_rows)
-        load.insert(STOCK_PRICES)
-        load.account(STOCK_PRICES, delivery)
+        load, delivery = Load(warehouse, audit, f"{name}-{batch_id}"), Delivery(delivered_rows(arrived, _PRICES))
+        highest = take_over(batch_id)
+        load.judge(STOCK_PRICES, delivery, history)
+        load.insert(STOCK_PRICES, stored_ids=spark.range(highest, highest + 1, numPartitions=1))
+
+        firsts = load.ledger(STOCK_PRICES, ["inserted", "failed"]).where(F.isnull("reason") | violates_table())
+        highest, *_ = all_at_once(
+            spark,
+            lambda: _highest_id(warehouse.rows_of_load(_PRICES, load.load_id), highest),
+            lambda: first_rows.append(firsts.select(*COMPANY_DATE, "row_id")),
+            lambda: load.account(STOCK_PRICES, delivery),
+        )
+        entries, part = load.entries([STOCK_PRICES]), part_of(load.load_id)
+        left = json.dumps({"highest_id": highest, "table": warehouse.state_of(_PRICES)})
+        audit.publish(audit.stage(AUDIT_TABLE, entries, part, note=left), audit.stage(AUDIT_LOG, entries, part))
 
     return sheet_rows.writeStream.foreachBatch(load_batch)
 
@@ -43,7 +83,7 @@ def stream_price_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replay the delivered price sheets through the stream, and return the rows that it added to the table."""
     warehouse = working_copy(spark, data_dir, out_dir)
     audit = Store(spark, f"{warehouse.root}/audit")
-    sheets = warehouse["sheet_rows"].where(F.col("table_name") == STOCK_PRICES.name)
+    sheets = warehouse["sheet_rows"].where(F.col("table_name") == _PRICES)
     stream = partial(keep_loading_prices, warehouse=warehouse, audit=audit)
     replay(sheets, "row_id", stream, f"{warehouse.root}/checkpoint", deliveries)
-    return keyed_rows(audit.read(_LEDGER).where("reason IS NULL"), STOCK_PRICES)
+    return keyed_rows(inserted_by_all_loads(audit, STOCK_PRICES), STOCK_PRICES)

@@ -11,10 +11,9 @@ from fundarium.operators.joins import flag_present
 from fundarium.plans.quality.row_rules import prices_contradict
 from fundarium.schema import COMPANIES, STOCK_PRICES
 from fundarium.sources.scratch import new_folder
-from fundarium.sources.store import Batch, Store
+from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Source, open_tables
 from fundarium.streaming.landing import replay
-from fundarium.streaming.live_table import once_per_batch
 
 DAILY_COUNTS = "price_quality"
 _COUNTS = ("price_rows", "order_failures", "null_closes", "null_dates", "orphan_rows", "late_rows")
@@ -22,7 +21,7 @@ _SCHEMA = "arrival_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS
 
 
 def _faults(prices: DataFrame, companies: DataFrame, late_after_days: int) -> DataFrame:
-    """Each row's day of arrival, and a 1 or a 0 for each count."""
+    """The counts per company and day of arrival. Companies are looked up only afterwards, so none is a hot key."""
     arrival_date = utc_date("created_at")
     counted = {
         "price_rows": F.lit(True),
@@ -31,25 +30,32 @@ def _faults(prices: DataFrame, companies: DataFrame, late_after_days: int) -> Da
         "null_dates": F.isnull("price_date"),
         "late_rows": F.datediff(arrival_date, "price_date") > late_after_days,
     }
-    ones = (F.when(condition, 1).otherwise(0).alias(name) for name, condition in counted.items())
-    rows = prices.select("company_id", arrival_date.alias("arrival_date"), *ones)
-    rows = flag_present(rows, companies, ["company_id"], "known")
-    return rows.withColumn("orphan_rows", F.expr("if(company_id IS NULL OR known, 0, 1)")).drop("company_id", "known")
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    days = prices.groupBy("company_id", arrival_date.alias("arrival_date")).agg(*counts)
+    days = flag_present(days, companies, ["company_id"], "known")
+    orphans = F.expr("if(company_id IS NULL OR known, 0, price_rows)")
+    return days.withColumn("orphan_rows", orphans).drop("company_id", "known")
 
 
 def keep_price_quality(
     prices: DataFrame, companies: DataFrame, store: Store, late_after_days: int = 7
 ) -> DataStreamWriter:
-    """A stream that adds each batch's counts to the table of one row per day of arrival."""
+    """A stream that adds each batch's counts to the table of one row per day of arrival.
 
-    def stage(arrived: DataFrame, batch_id: int) -> list[Batch]:
+    Spark hands a batch over again if it stopped before noting it as done, so the table notes its last batch.
+    """
+
+    def add(arrived: DataFrame, batch_id: int) -> None:
+        store.recover()
+        if store.note(DAILY_COUNTS) == f"batch {batch_id}":
+            return
         counts = _faults(arrived, companies, late_after_days)
         if DAILY_COUNTS in store:
             counts = counts.unionByName(store.read(DAILY_COUNTS, _SCHEMA))
         totals = counts.groupBy("arrival_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        return [store.stage(DAILY_COUNTS, totals, replace=True)]
+        store.replace(DAILY_COUNTS, totals, note=f"batch {batch_id}")
 
-    return prices.writeStream.foreachBatch(once_per_batch(store, DAILY_COUNTS, stage))
+    return prices.writeStream.foreachBatch(add)
 
 
 def stream_price_quality(

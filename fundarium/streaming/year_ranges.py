@@ -1,53 +1,61 @@
 """Every company's latest close and 52-week high and low, kept current as prices arrive.
 
-An extreme leaves when the year moves past it, so the state is the days of each company's current
-window. It is kept as a table: a batch appends its own days, reduced to one row each, and recomputes
-the companies that it touches. A window only moves forward, so older days are dropped for good
-whenever the table is rewritten.
+An extreme leaves when the year moves past it, so the days themselves are kept, in a table partitioned
+by month. A batch appends its own, reduced to one row each, and recomputes the companies that it touches
+from the months of their windows. A batch that is applied twice gives the same ranges.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundarium.operators.dedup import standing_rows
-from fundarium.operators.series import trailing_year_days, trailing_year_ranges
+from fundarium.operators.series import trailing_year_ranges
 from fundarium.schema import COMPANY_DATE, STOCK_PRICES
-from fundarium.sources.scratch import new_folder
-from fundarium.sources.store import Batch, Store
-from fundarium.sources.warehouse import Source, open_tables
+from fundarium.sources.scratch import Scratch, new_folder
+from fundarium.sources.store import Store
+from fundarium.sources.warehouse import Source, no_rows, open_tables
 from fundarium.streaming.landing import replay
-from fundarium.streaming.live_table import LiveTable, is_fragmented, once_per_batch
+from fundarium.streaming.monthly_table import MonthlyTable, months_of
 
-WINDOW_DAYS = "window_days"
+YEAR_RANGES = "year_ranges"
 _PRICES = ("high_price", "low_price", "close_price")
+_DAY_SCHEMA = "company_id bigint, price_date date, id bigint, " + ", ".join(f"{name} double" for name in _PRICES)
+_RANGE_SCHEMA = (
+    "company_id bigint, as_of_date date, window_start date, close_price double, "
+    "high_52w double, low_52w double, trading_days bigint"
+)
 
 
-def ranges_table(store: Store) -> LiveTable:
-    ddl = (
-        "company_id bigint, as_of_date date, window_start date, close_price double, "
-        "high_52w double, low_52w double, trading_days bigint"
-    )
-    return LiveTable(store, "year_ranges", ["company_id"], ddl)
+def current_ranges(store: Store) -> DataFrame:
+    """The ranges as of the last batch."""
+    return store.read(YEAR_RANGES, _RANGE_SCHEMA) if YEAR_RANGES in store else no_rows(store.spark, _RANGE_SCHEMA)
+
+
+def _window_months(touched: DataFrame, ranges: DataFrame) -> list[int]:
+    """The months of the year up to each touched company's latest day, whether that is new or not."""
+    ends = touched.join(ranges, "company_id", "left").select(F.greatest("newest", "as_of_date").alias("end"))
+    steps = ends.distinct().withColumn("step", F.explode(F.sequence(F.lit(-12), F.lit(0))))
+    return months_of(steps.select(F.add_months("end", "step").alias("day")), "day")
 
 
 def keep_year_ranges(prices: DataFrame, store: Store) -> DataStreamWriter:
-    """A stream that keeps ``ranges_table(store)`` current from arriving ``prices``."""
-    table = ranges_table(store)
+    """A stream that keeps ``current_ranges(store)`` current from arriving ``prices``."""
+    days = MonthlyTable(store, "price_days", "price_date", _DAY_SCHEMA)
 
-    def stage(arrived: DataFrame, batch_id: int) -> list[Batch]:
-        reduced = standing_rows(arrived, "price_date", *_PRICES)
-        state = store.stage(WINDOW_DAYS, reduced)
-        days = new_days = store.read_batch(state, reduced.schema)
-        if WINDOW_DAYS in store:
-            days = new_days.unionByName(store.read(WINDOW_DAYS, reduced.schema))
-        if is_fragmented(store, WINDOW_DAYS):
-            state = store.stage(WINDOW_DAYS, trailing_year_days(days), replace=True)
-        touched = days.join(new_days.select("company_id").distinct(), "company_id", "left_semi")
-        return [state, table.stage(trailing_year_ranges(touched), batch_id)]
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        store.recover()
+        with Scratch(store.spark) as scratch:
+            new_days, ranges = scratch.keep(standing_rows(arrived, "price_date", *_PRICES)), current_ranges(store)
+            days.append(new_days)
+            touched = new_days.groupBy("company_id").agg(F.max("price_date").alias("newest"))
+            recent = days.read(_window_months(touched, ranges)).join(touched, "company_id", "left_semi")
+            untouched = ranges.join(touched, "company_id", "left_anti")
+            store.replace(YEAR_RANGES, untouched.unionByName(trailing_year_ranges(recent)))
 
-    return prices.writeStream.foreachBatch(once_per_batch(store, table.name, stage))
+    return prices.writeStream.foreachBatch(apply)
 
 
 def stream_year_ranges(
@@ -57,4 +65,4 @@ def stream_year_ranges(
     store = Store(spark, out_dir or new_folder(spark, "year-ranges"))
     prices = open_tables(spark, source)[STOCK_PRICES.name].select("id", *COMPANY_DATE, *_PRICES)
     replay(prices, "id", partial(keep_year_ranges, store=store), f"{store.root}/checkpoint", deliveries)
-    return ranges_table(store).read()
+    return current_ranges(store)

@@ -12,11 +12,11 @@ from fundarium.plans.cleaning import sql as cleaning_sql
 from fundarium.plans.loading import diagnostics
 from fundarium.plans.loading import jobs as loads
 from fundarium.plans.loading import sql as loading_sql
-from fundarium.plans.maintenance import cascades, integrity, merges, writes
+from fundarium.plans.maintenance import cascades, consolidation, integrity, merges, rebuild, writes
 from fundarium.plans.maintenance import sql as maintenance_sql
 from fundarium.plans.quality import checks, report
 from fundarium.plans.quality import sql as quality_sql
-from fundarium.plans.screens import publish, standard
+from fundarium.plans.screens import backtest, publish, standard
 from fundarium.plans.screens import sql as screens_sql
 from fundarium.streaming import monthly_bars, price_load, price_quality, year_ranges
 from fundarium.streaming import sql as streaming_sql
@@ -81,6 +81,8 @@ JOBS = {
     merges.update_companies: maintenance_sql.UPDATED_COMPANIES,
     merges.merge_price_corrections: maintenance_sql.MERGED_PRICES,
     merges.merge_restated_profit_loss: maintenance_sql.MERGED_PROFIT_AND_LOSS,
+    consolidation.merge_duplicate_companies: maintenance_sql.MERGED_COMPANY_ROWS,
+    rebuild.rebuild_clean_tables: maintenance_sql.REBUILD_OUTCOMES,
     writes.rehearse_table_writes: maintenance_sql.TABLE_AFTER_EACH_WRITE,
     standard.top_revenue: screens_sql.TOP_REVENUE,
     standard.top_roe: screens_sql.TOP_ROE,
@@ -93,6 +95,8 @@ JOBS = {
     standard.range_52_weeks: screens_sql.RANGE_52_WEEKS,
     standard.dividend_leaders: screens_sql.DIVIDEND_LEADERS,
     publish.publish_screens: screens_sql.PUBLISHED_HEADLINES,
+    backtest.backtest_screens: screens_sql.BACKTESTED_PICKS,
+    statements.reconcile_key_ratios: analytics_sql.RECONCILED_KEY_RATIOS,
     statements.latest_company_snapshot: analytics_sql.LATEST_COMPANY_SNAPSHOT,
     statements.align_statements: analytics_sql.ALIGNED_STATEMENTS,
     statements.revenue_growth_spans: analytics_sql.REVENUE_GROWTH_SPANS,
@@ -107,6 +111,7 @@ JOBS = {
     prices.trailing_year_range: analytics_sql.TRAILING_YEAR_RANGE,
     prices.price_trends: analytics_sql.PRICE_TRENDS,
     prices.price_52_week_breakouts: analytics_sql.PRICE_BREAKOUTS,
+    prices.stock_risk_profile: analytics_sql.STOCK_RISK_PROFILES,
     identity.company_identity_groups: analytics_sql.COMPANY_IDENTITY_GROUPS,
     price_load.stream_price_load: loading_sql.INSERTED_PRICES,
     price_quality.stream_price_quality: streaming_sql.DAILY_PRICE_QUALITY,
@@ -121,6 +126,7 @@ END_TO_END = (
     publish.publish_screens,
     cells.unpivot_statements,
     prices.price_trends,
+    backtest.backtest_screens,
 )
 
 

@@ -1,6 +1,7 @@
 from fundarium.cli import main
+from fundarium.plans.quality.report import FailureReport
 from fundarium.sources.store import Store
-from tests.support import values
+from tests.support import listed, records, values
 from tests.workbooks import grid, workbook
 
 # A first delivery, made up for the test.
@@ -21,9 +22,11 @@ def test_from_workbooks_to_published_screens_in_a_new_folder(spark, tmp_path, ca
         (tmp_path / name).write_bytes(content)
         arguments.append(f"--file={table}={tmp_path / name}")
 
-    assert main(["refresh", *arguments, "--min-years=2"]) == 0
+    assert main(["refresh", *arguments, "--min-years=2", "--min-rows=sectors=5"]) == 0
     printed = capsys.readouterr().out
     assert "DQ-06" in printed and "DQ-12" not in printed
+    sizes = FailureReport(spark, tmp_path / "audit").read().where("table_name = 'sectors'")
+    assert values(sizes, "expected", "actual") == [(">= 5 rows", "1 rows")]
     results = Store(spark, tmp_path / "results")
     assert values(results.read("screen_top_revenue")) == [(1, 1, "Acme Ltd", "A", "Mills", 2024, 1250.51, 0.13)]
     assert values(results.read("screen_52_week_range"), "pct_of_52w_range") == [(25.0,)]
@@ -31,6 +34,13 @@ def test_from_workbooks_to_published_screens_in_a_new_folder(spark, tmp_path, ca
     assert audited == sorted((name,) for name, _ in FILES.values())
 
 
+def test_a_long_tie_is_printed_whole(spark, folder_with, capsys):
+    sales = records("company_id year sales", *((number, 2024, 77.25) for number in range(1, 151)))
+    tables = folder_with(companies=listed(*map(str, range(150))), profitandloss=sales)
+    assert main(["screens", f"--tables={tables}"]) == 0
+    assert capsys.readouterr().out.count("77.25") == 150
+
+
 def test_missing_input_is_named(spark, tmp_path, capsys):
     assert main(["report", f"--audit={tmp_path}"]) == 0
     assert "run 'validate' first" in capsys.readouterr().out

@@ -89,6 +89,12 @@ def test_peer_groups_are_tight_when_nearly_all_companies_tie(spark, folder_with)
     assert unexplained_share(company_peer_groups(spark, folder_with(analysis=rows))) <= 0.55
 
 
+def test_peer_groups_tell_apart_scores_that_are_close(spark, folder_with):
+    ratios = [*range(7), *[7] * 193]
+    rows = [{"company_id": number, "year": 2024, **dict.fromkeys(SCORES, ratio)} for number, ratio in enumerate(ratios)]
+    assert unexplained_share(company_peer_groups(spark, folder_with(analysis=rows))) < 0.02
+
+
 @pytest.mark.parametrize("companies", [0, 1, 3])
 def test_too_few_distinct_companies_form_one_peer_group(spark, folder_with, companies):
     rows = [{"company_id": number, "year": 2024, **dict.fromkeys(SCORES, 1.0)} for number in range(companies)]
@@ -166,3 +172,19 @@ def test_slipped_decimal_points_rank_among_the_first_anomalies(spark, sample_dir
 
     no_sales = {(row["company_id"], row["year"]) for row in tables["profitandloss"] if row["sales"] == 0}
     assert no_sales and not no_sales & {row[1:3] for row in ranked}
+
+
+def test_typos_in_short_histories_outrank_the_clean_years(spark, folder_with):
+    steady = [(number, year, 500 + number, 9 + number % 3) for number in range(1, 21) for year in (2022, 2023, 2024)]
+    # These typos are made up for the test.
+    short = [(21, 2023, 500, 10), (21, 2024, 500, 1000), (22, 2024, 500, 1000), (23, 2024, 500, 10)]
+    tables = folder_with(
+        companies=listed(*map(str, range(23))),
+        profitandloss=records("company_id year sales depreciation", *steady, *short),
+    )
+    ranked = score_statement_anomalies(spark, tables)
+    assert ranked.count() == 64
+    assert values(ranked.where("suspect OR anomaly_rank <= 2"), "company_id", "year", "figure", "suspect") == [
+        (21, 2024, "depreciation", True),
+        (22, 2024, "depreciation", True),
+    ]

@@ -9,8 +9,10 @@ import pytest
 
 from fundarium.functions.sheets import NULL_TOKENS
 from fundarium.plans.cleaning.files import read_csv_files, read_workbooks
-from fundarium.sources.files import csv_rows
-from tests.support import values
+from fundarium.sources import csv_text
+from fundarium.sources.files import FilesInFolders
+from fundarium.sources.scratch import Scratch
+from tests.support import executed_plan, settings, values
 from tests.workbooks import grid, workbook
 
 
@@ -42,7 +44,8 @@ def test_csv_files_are_read_by_their_own_headers(spark, folder_with):
     ]
 
 
-def test_any_text_written_as_csv_reads_back(spark):
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_any_text_written_as_csv_reads_back_wherever_it_is_split(spark, tmp_path, monkeypatch, in_folder):
     draw = random.Random(3)
     table = [
         ["".join(draw.choices('a,"\r\n é\\', k=draw.randrange(5))) for _ in range(draw.randrange(1, 5))]
@@ -51,8 +54,15 @@ def test_any_text_written_as_csv_reads_back(spark):
     table.append(['"x",\n' * 100_000, "after a very long value"])
     text = io.StringIO()
     csv.writer(text).writerows(table)
-    rows = csv_rows(spark.createDataFrame([(text.getvalue().encode(),)], "content binary"))
-    assert values(rows, "row_no", "cells") == [
+    content = text.getvalue().encode()
+    monkeypatch.setattr(csv_text, "_BLOCK_LINES", 7)
+    if in_folder:
+        (tmp_path / "100% a+b.csv").write_bytes(content)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+            blocks = FilesInFolders(spark, {"any": str(tmp_path)}, Scratch(spark)).csv_blocks()
+    else:
+        blocks = csv_text.blocks_of_contents(spark.createDataFrame([(content,)], "content binary"))
+    assert values(csv_text.csv_rows(blocks), "row_no", "cells") == [
         (no, [cell or None for cell in row]) for no, row in enumerate(table[1:], 2)
     ]
 
@@ -71,7 +81,7 @@ def test_sample_csv_files_agree_with_the_standard_library(spark, sample_dir):
 
 
 def test_every_kind_of_workbook_cell(spark, folder_with):
-    shared = "<si><t>Name</t></si><si><r><t> ri</t></r><r><rPr/><t>ch </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = "<si><t>Name</t></si><si><r><t> ri</t></r><r><rPr/><t>ch_x000D_ </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     cells = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="str"><v>NA</v></c><c r="C1"><v>2024</v></c></row>
         <row r="4">
@@ -82,7 +92,7 @@ def test_every_kind_of_workbook_cell(spark, folder_with):
     content = workbook({"First": cells, "Second": grid(["x"], ["ignored"])}, shared)
     rows = read_workbooks(spark, folder_with(source_files=files(a_xlsx=content)))
     assert values(rows, "row_no", "column_no", "header", "cell_text") == [
-        (4, 1, "Name", " rich "),
+        (4, 1, "Name", " rich\r "),
         (4, 2, None, "2025-01-01"),
         (4, 3, "2024", "1900-02-28"),
         (4, 4, None, "1.50"),
@@ -128,6 +138,21 @@ def test_an_empty_file_in_a_folder_is_flagged(spark, tmp_path):
     assert values(read_csv_files(spark, tmp_path), "file_id", "status") == [(1, "FAILED"), (2, "OK")]
 
 
+def test_files_that_spark_hides_are_flagged_and_no_join_carries_content(spark, tmp_path):
+    (tmp_path / "deep/_er").mkdir(parents=True)
+    for name in ("_q1.csv", "deep/.q2.CSV", "deep/_er/q3.csv", "q4.csv"):
+        (tmp_path / name).write_bytes("\N{BYTE ORDER MARK}Ticker\r\nX\r\n".encode())
+    for name in ("_book.xlsx", "z.xlsx"):
+        (tmp_path / name).write_bytes(workbook(grid(["h"], [1])))
+
+    read = values(read_csv_files(spark, tmp_path), "file_id", "ticker", "status")
+    assert read == [(2, None, "FAILED"), (3, None, "FAILED"), (4, None, "FAILED"), (5, "X", "OK")]
+    cells = read_workbooks(spark, tmp_path)
+    assert values(cells, "file_id", "row_no", "status") == [(1, 0, "FAILED"), (6, 2, "OK")]
+    above_decoder, _, below = executed_plan(cells).partition("MapInArrow")
+    assert "content#" not in above_decoder and "Exchange" not in below.partition("FileScan")[0]
+
+
 @pytest.mark.parametrize("read", [read_workbooks, read_csv_files])
 def test_a_missing_path_is_an_error(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError):

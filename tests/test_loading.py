@@ -3,7 +3,9 @@
 import csv
 import io
 import zipfile
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +18,7 @@ from fundarium.plans.loading.load import Load, quarantine_of
 from fundarium.plans.loading.sql import FULL_LOAD_AUDIT
 from fundarium.schema import COMPANIES, PROS_AND_CONS, STAMPS, STOCK_PRICES, TABLES
 from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in, with_aliases
-from fundarium.sources.store import Store
+from fundarium.sources.store import Store, part_of
 from fundarium.sources.warehouse import Warehouse
 from fundarium.sources.xlsx import read_sheet
 from tests.support import STORED_AT, assert_matches_sql, listed, records, sheet, values, write_tables
@@ -53,6 +55,21 @@ TABLES_AND_SHEETS = {
 }
 
 
+@contextmanager
+def failing_writes(monkeypatch, table_suffix, error):
+    """Raise ``error`` instead of publishing any table whose name ends so."""
+
+    def publish_or_fail(store, *batches):
+        if any(batch.table.endswith(table_suffix) for batch in batches):
+            raise error
+        publish(store, *batches)
+
+    publish = Store.publish
+    with monkeypatch.context() as patched:
+        patched.setattr(Store, "publish", publish_or_fail)
+        yield
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("deliveries"), TABLES_AND_SHEETS)
@@ -85,7 +102,8 @@ def test_new_rows_follow_the_stored_ids_in_source_order_and_are_stamped(full_loa
 
 def test_written_files_have_the_declared_schemas(spark, full_load):
     for name, spec in TABLES.items():
-        assert spark.read.parquet(full_load.warehouse.folders(name)[-1]).dtypes == list(spec.types.items())
+        for file in full_load.warehouse[name].inputFiles():
+            assert spark.read.parquet(file).dtypes == list(spec.types.items())
 
 
 def test_failed_rows_are_quarantined_with_a_reason(full_load):
@@ -120,28 +138,75 @@ def test_loading_again_inserts_nothing_and_starts_a_fresh_audit(spark, data_dir,
     assert Warehouse(spark, data_dir)["stock_prices"].count() == 1
 
 
-@pytest.mark.parametrize("lost_commit", ["start", "judge", "insert", "account"])
+@pytest.mark.parametrize("lost_write", ["load_audit", "_ledger", "prosandcons.added", "_entries"])
 def test_a_restart_loses_and_doubles_nothing_wherever_the_stop_falls(
-    spark, data_dir, full_load, tmp_path, monkeypatch, lost_commit
+    spark, data_dir, full_load, tmp_path, monkeypatch, lost_write
 ):
     def run():
         load = jobs.new_load(spark, full_load.warehouse.root, tmp_path, load_id="nightly")
         return load.run(sheet_rows_in(spark, data_dir), [PROS_AND_CONS.name])
 
-    def stop_instead(store, *batches, label=None):
-        if label and label.split("/")[1] == lost_commit:
-            raise SystemExit("stopped")
-        commit(store, *batches, label=label)
-
-    commit = Store.commit
-    with monkeypatch.context() as patched, pytest.raises(SystemExit):
-        patched.setattr(Store, "commit", stop_instead)
+    with failing_writes(monkeypatch, lost_write, SystemExit("stopped")), pytest.raises(SystemExit):
         run()
     run()
     assert values(run(), "source_file", "rows_inserted") == [("notes.xlsx", 2)]
     assert values(Warehouse(spark, tmp_path)["prosandcons"], "id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_restart_doubles_nothing_after_a_thousand_later_loads_and_a_rewrite(spark, folder_with, monkeypatch):
+    def run():
+        return jobs.new_load(spark, data, data, load_id="stopped").run(sheet_rows_in(spark, data), ["prosandcons"])
+
+    notes = sheet("prosandcons", "notes.xlsx", ["company_id", "type", "description"], ["1", "PRO", "Good."])
+    data = folder_with(companies=listed("A"), sheet_rows=notes)
+    with failing_writes(monkeypatch, "_entries", SystemExit("stopped")), pytest.raises(SystemExit):
+        run()
+    for number in range(1001):
+        Path(data, "prosandcons.parquet", part_of(f"later-{number}")).mkdir()
+    tables = Warehouse(spark, data)
+    assert tables.has_load("prosandcons", "stopped")
+
+    tables.replace_tables({"prosandcons": tables.rows_of_load("prosandcons", "stopped")})
+    assert values(run(), "rows_inserted", "status") == [(1, "SUCCESS")]
+    assert spark.read.parquet(f"{data}/prosandcons.parquet").count() == 1
+
+
+def test_a_restart_retries_a_failed_insert_and_judges_its_children_again(spark, data_dir, tmp_path, monkeypatch):
+    def run():
+        load = jobs.new_load(spark, data_dir, tmp_path, load_id="nightly")
+        audit = load.run(sheet_rows_in(spark, data_dir), ["sectors", "companies", "stock_prices"])
+        prices = load.warehouse["stock_prices"]
+        return values(audit, "table_name", "rows_inserted", "status"), values(prices, "id", "company_id")
+
+    with failing_writes(monkeypatch, "companies.added", OSError("disk full")):
+        assert run() == (
+            [("companies", 0, "FAILED"), ("sectors", 1, "SUCCESS"), ("stock_prices", 1, "PARTIAL")],
+            [(40, 1), (41, 1)],
+        )
+    for _ in range(2):
+        assert run() == (
+            [("companies", 1, "SUCCESS"), ("sectors", 1, "SUCCESS"), ("stock_prices", 2, "PARTIAL")],
+            [(40, 1), (41, 1), (42, 2)],
+        )
+    audit = Store(spark, tmp_path / "audit")
+    assert [audit.read(quarantine_of(spec)).count() for spec in (COMPANIES, STOCK_PRICES)] == [0, 4]
+
+
+def test_failed_starts_leave_no_entry_once_the_source_is_there(spark, data_dir, tmp_path):
+    def run():
+        load = jobs.new_load(spark, data_dir, tmp_path / "out", load_id="nightly")
+        return load.run(files_at(spark, {"sectors": tmp_path / "sectors.csv"}), ["sectors"])
+
+    for _ in range(2):
+        with pytest.raises(FileNotFoundError):
+            run()
+        assert values(read_audit_log(spark, tmp_path / "out/audit"), "status") == [("FAILED",)]
+    (tmp_path / "sectors.csv").write_text("sector_id,sector_name\n9,Docks\n")
+    run()
+    log = spark.read.csv(str(tmp_path / "out/audit/load_audit.csv"), header=True)
+    assert values(log, "source_file", "status") == [("sectors.csv", "SUCCESS")]
+
+
 def test_a_missing_source_is_audited_and_stops_the_load(spark, data_dir, tmp_path):
     (tmp_path / "prices.csv").write_text("Ticker,Date,Close\nOLD,2025-05-05,1\n")
     paths = {"companies": str(tmp_path / "absent.xlsx"), "stock_prices": str(tmp_path / "prices.csv")}
@@ -163,9 +228,9 @@ def test_a_damaged_source_is_audited_and_stops_the_load(spark, data_dir, tmp_pat
     assert values(read_audit_log(spark, load.audit.root), "table_name", "status") == [("sectors", "FAILED")]
 
 
-def test_a_failed_write_is_audited_and_the_load_goes_on(spark, data_dir, tmp_path):
-    (tmp_path / COMPANIES.name).write_text("A file stands where the table's folder should be.")
-    audit = jobs.load_full(spark, data_dir, tmp_path, [COMPANIES.name, STOCK_PRICES.name])
+def test_a_failed_write_is_audited_and_the_load_goes_on(spark, data_dir, tmp_path, monkeypatch):
+    with failing_writes(monkeypatch, "companies.added", OSError("disk full")):
+        audit = jobs.load_full(spark, data_dir, tmp_path, [COMPANIES.name, STOCK_PRICES.name])
     assert values(audit.selectExpr("table_name", *COUNTS, "error_message <> ''")) == [
         ("companies", 1, 0, 1, 0, "FAILED", True),
         ("stock_prices", 7, 1, 5, 1, "PARTIAL", False),
@@ -237,10 +302,13 @@ def test_workbooks_of_several_tables_load_together(spark, folder_with):
         ("companies", "firms.xlsx", workbook(grid(["Ticker", "Company Name", "Sector"], ["B", "B Ltd", "Mills"]))),
         ("memos", "memo.xlsx", None),
     )
-    audit = jobs.load_delivered_files(spark, folder_with(sectors=[{"sector_name": "Mills"}], source_files=files))
+    sectors = ("sectors", "sectors.xlsx", workbook(grid(["sector_id", "sector_name"], [1, "Mills"])))
+    flat = records("table_name file_name content", sectors)
+    audit = jobs.load_delivered_files(spark, folder_with(source_files=files, flat_workbooks=flat))
     assert values(audit, "file_name", "rows_inserted", "status") == [
         ("cash.xlsx", 2, "SUCCESS"),
         ("firms.xlsx", 1, "SUCCESS"),
+        ("sectors.xlsx", 1, "SUCCESS"),
     ]
 
 

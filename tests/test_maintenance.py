@@ -5,8 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fundarium.plans.maintenance import cascades, merges
+from fundarium.plans.maintenance.consolidation import merge_duplicate_companies
 from fundarium.plans.maintenance.merges import PERIOD_CLOSE
-from fundarium.schema import ANALYSIS, STAMPS, STOCK_PRICES
+from fundarium.plans.maintenance.rebuild import rebuild_clean_tables
+from fundarium.plans.quality.report import FailureReport
+from fundarium.plans.quality.suite import Thresholds
+from fundarium.schema import ANALYSIS, STAMPS, STOCK_PRICES, TABLES
+from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse, working_copy
 from tests.support import STORED_AT, listed, records, sheet, values
 
@@ -77,13 +82,81 @@ def test_merged_prices_keep_their_ids_and_a_second_merge_leaves_the_same_table(s
 
 
 def test_restated_figures_replace_only_themselves_and_only_once(spark, data_dir, tmp_path):
-    first, second = (merges.merge_restated_profit_loss(spark, data_dir, tmp_path) for _ in range(2))
+    first = merges.merge_restated_profit_loss(spark, data_dir, tmp_path)
     assert values(first, "year", "sales", "eps", "outcome") == [
         (2023, 5.0, 1.0, "unchanged"),
         (2024, 7.0, 1.0, "updated"),
         (2025, 8.0, None, "inserted"),
     ]
-    assert values(second) == values(first.withColumn("outcome", F.lit("unchanged")))
+    unchanged = values(first.withColumn("outcome", F.lit("unchanged")))
+    assert values(merges.merge_restated_profit_loss(spark, data_dir, tmp_path)) == unchanged
+
+
+def test_tables_changed_in_place_are_plain_and_have_only_their_declared_columns(spark, data_dir):
+    merges.merge_price_corrections(spark, data_dir, data_dir)
+    assert values(spark.read.parquet(f"{data_dir}/stock_prices.parquet"), "id") == [(10,), (20,), (31,)]
+    assert spark.read.parquet(f"{data_dir}/stock_prices.parquet").columns == list(STOCK_PRICES.types)
+    cascades.cascade_rekey(spark, data_dir, data_dir)
+    for name, spec in TABLES.items():
+        assert spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes == list(spec.types.items())
+
+
+def test_a_rebuild_keeps_each_sound_row_once_and_takes_a_rejected_company_s_rows_with_it(spark, folder_with, tmp_path):
+    tables = folder_with(
+        sectors=records("sector_name", ("Mills",), ("Mills",)),
+        companies=records(
+            "ticker company_name sector_id isin",
+            ("A", None, 1, "x"),
+            ("A", "A Ltd", 1, "x"),
+            ("A", "A again", 1, "y"),
+            ("B", "B Ltd", 1, "y"),
+            ("C", "C Ltd", 2, None),
+        ),
+        cashflow=records("id company_id year", (1, 2, 2024), (1, 2, 2024), (2, 2, 2024), (3, 3, 2024), (4, 2, 23)),
+    )
+    outcomes = rebuild_clean_tables(spark, tables, tmp_path, limits=Thresholds(min_rows={"companies": 2}))
+    assert values(outcomes) == [
+        ("cashflow", 1, 2, "kept"),
+        ("cashflow", 2, 1, "repeated_key"),
+        ("cashflow", 3, 1, "no_parent"),
+        ("cashflow", 4, 1, "broken_rule"),
+        ("companies", 1, 1, "broken_rule"),
+        ("companies", 2, 1, "kept"),
+        ("companies", 3, 1, "repeated_key"),
+        ("companies", 4, 1, "repeated_key"),
+        ("companies", 5, 1, "no_parent"),
+        ("sectors", 1, 1, "kept"),
+        ("sectors", 2, 1, "repeated_key"),
+    ]
+    assert values(Warehouse(spark, tmp_path)["cashflow"], "id", "created_at") == [(1, STORED_AT)]
+    rejected = Store(spark, tmp_path / "audit").read("companies_rejected")
+    assert values(rejected, "reason") == [("company_name_required",), ("sector_id",), ("unique_isin",), ("unique_ticker",)]
+    assert values(FailureReport(spark, tmp_path / "audit").read(), "rule_id", "actual") == [("DQ-16", "1 rows")]
+
+
+def test_merged_companies_give_each_period_to_their_lowest_member_that_has_it(spark, folder_with, tmp_path):
+    tables = folder_with(
+        companies=records("ticker isin", ("A", None), ("A", "x"), ("C", "x"), ("D", "")),
+        analysis=records(
+            "company_id year", (1, 2022), (2, 2022), (3, 2023), (2, 2023), (2, 2023), (3, None), (1, None), (9, 2022)
+        ),
+        filings=records("company_id year", (1, 2022), (3, 2022)),
+    )
+    assert values(merge_duplicate_companies(spark, tables, tmp_path)) == [
+        ("analysis", 2, 2, 1, "set_aside"),
+        ("analysis", 3, 3, 1, "set_aside"),
+        ("analysis", 4, 2, 1, "moved"),
+        ("analysis", 5, 2, 1, "moved"),
+        ("analysis", 6, 3, 1, "moved"),
+        ("companies", 2, 2, 1, "removed"),
+        ("companies", 3, 3, 1, "removed"),
+        ("filings", 2, 3, 1, "moved"),
+    ]
+    merged = Warehouse(spark, tmp_path)
+    assert values(merged["analysis"], "id", "company_id") == [(1, 1), (4, 1), (5, 1), (6, 1), (7, 1), (8, 9)]
+    assert values(merged["companies"], "ticker", "isin") == [("A", None), ("D", "")]
+    assert values(merged.read("analysis_set_aside"), "id", "company_id") == [(2, 2), (3, 3)]
+    assert merge_duplicate_companies(spark, tables, tmp_path).isEmpty()
 
 
 def test_any_annual_table_takes_changes_to_some_of_its_columns(spark, folder_with):

@@ -104,3 +104,25 @@ def test_sector_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
 def test_the_row_rules_of_a_table_share_one_scan_and_need_no_shuffle(spark, sample_dir):
     plan = planned(find_failures(spark, sample_dir, ROW_RULES["profitandloss"]))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_all_rules_together_scan_prices_and_income_statements_three_times(spark, sample_dir):
+    plan = planned(find_failures(spark, sample_dir))
+    assert (plan.count("stock_prices.parquet"), plan.count("profitandloss.parquet")) == (3, 3)
+
+
+def test_the_trailing_year_needs_one_scan_and_no_join(spark, sample_dir):
+    plan = planned(prices.trailing_year_range(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
+def test_fiscal_years_are_parsed_per_layout_and_not_per_row(spark, sample_dir):
+    plan = planned(cells.unpivot_statements(spark, sample_dir))
+    assert "FY" not in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("screen", [standard.debt_heavy, standard.cash_rich, standard.dividend_leaders])
+def test_details_are_read_for_the_leaders_only(spark, sample_dir, screen):
+    with settings(spark, NOTHING_FITS):
+        plan = planned(screen(spark, sample_dir))
+    assert "In(company_id, [" in plan and "SortMergeJoin" not in plan

@@ -7,6 +7,8 @@ import pytest
 from fundarium.plans.quality.checks import find_failures, table_sizes
 from fundarium.plans.quality.report import FailureReport, validate
 from fundarium.plans.quality.suite import Thresholds
+from fundarium.schema import PROFIT_AND_LOSS
+from fundarium.sources.warehouse import Warehouse
 from tests.support import listed, records, values
 
 NO_MINIMUMS = Thresholds(min_rows={})
@@ -104,6 +106,25 @@ def test_a_clean_run_overwrites_the_report_with_its_header(spark, folder_with, t
     assert Path(file.removeprefix("file://")).read_text().replace('"', "") == ",".join(report.read().columns) + "\n"
 
 
+def test_a_plain_reader_gets_exactly_the_current_report(spark, folder_with, tmp_path):
+    failures = find_failures(spark, folder_with(), ["DQ-16"])
+    for _ in range(2):
+        FailureReport(spark, tmp_path).write(failures)
+    report = spark.read.csv(str(tmp_path / "validation_failures.csv"), header=True)
+    assert values(report, *failures.columns) == values(failures)
+
+
+@pytest.mark.parametrize(("rule", "column"), [("DQ-06", "sales"), ("DQ-02", "year"), ("DQ-14", "net_profit")])
+def test_no_rule_passes_because_one_folder_lacks_its_column(spark, folder_with, rule, column):
+    tables = Warehouse(spark, folder_with(profitandloss=records("company_id year sales", (1, 2024, 0))))
+    load = tables.stage_table(PROFIT_AND_LOSS, tables["profitandloss"], "1")
+    stored = tables.path("profitandloss").removeprefix("file:")
+    pq.write_table(pq.read_table(stored).drop_columns(column), stored)
+    tables.publish(load)
+    with pytest.raises(ValueError, match=f"profitandloss.{column}"):
+        find_failures(spark, tables, [rule])
+
+
 def test_a_missing_table_column_report_or_rule_is_an_error(spark, folder_with, tmp_path):
     tables = folder_with()
     filings = f"{tables}/filings.parquet"

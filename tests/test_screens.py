@@ -96,9 +96,9 @@ def test_a_dividend_rank_counts_higher_yields_that_are_not_listed(spark, folder_
 
 def test_publishing_replaces_earlier_results_even_with_nothing(spark, folder_with, tmp_path):
     results = Store(spark, tmp_path)
-    results.write("screen_top_roe", spark.range(3))
+    results.replace("screen_top_roe", spark.range(3))
     assert publish_screens(spark, folder_with(), tmp_path).count() == 0
-    assert results.read("screen_top_roe").columns[:2] == ["roe_rank", "company_id"]
+    assert spark.read.parquet(str(tmp_path / "screen_top_roe.parquet")).columns[:2] == ["roe_rank", "company_id"]
     assert all(name in results for name in SCREENS)
 
 

@@ -1,12 +1,17 @@
 import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fundarium.schema import SECTORS
+from fundarium.sources.filesystem import FileSystem
 from fundarium.sources.scratch import Scratch, new_folder
-from fundarium.sources.store import Batch, Store
+from fundarium.sources.store import Store, part_of
+from fundarium.sources.warehouse import Warehouse, working_copy
 from tests.support import settings, values
 
 
@@ -23,51 +28,72 @@ def test_saving_counts_rows_and_ignores_empty_input(spark, tmp_path):
     assert ids(store) == [0, 0, 1]
 
 
-def test_a_table_can_be_replaced_by_its_own_rows_while_a_reader_keeps_the_old_ones(spark, tmp_path):
+def test_a_table_can_be_replaced_by_its_own_rows(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.write("t", spark.range(4))
-    old = store.read("t")
-    store.write("t", old.where("id > 1"), replace=True)
-    assert (ids(store), old.count()) == ([2, 3], 4)
+    store.replace("t", spark.range(4))
+    store.replace("t", store.read("t").where("id > 1"))
+    assert values(spark.read.parquet(str(tmp_path / "t.parquet"))) == [(2,), (3,)]
+    assert spark.read.parquet(str(tmp_path / "_replaced/t.parquet/*")).count() == 4
 
 
 @pytest.mark.parametrize("replace", [False, True])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, replace):
     store = Store(spark, tmp_path)
-    store.write("t", spark.range(2))
+    store.save("t", spark.range(2))
     failing = spark.range(100).select(
         F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id")
     )
     with pytest.raises(PySparkException):
-        store.write("t", failing, replace)
+        store.save("t", failing, replace)
     assert ids(store) == [0, 1]
 
 
-def test_staged_tables_appear_together_and_under_their_label(spark, tmp_path):
+def test_staged_rows_appear_only_when_published_and_to_any_reader(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.write("t", spark.range(1))
-    batches = store.stage("t", spark.range(5, 6)), store.stage("u", spark.range(2))
-    assert (ids(store), "u" in store, store.has_committed("both")) == ([0], False, False)
+    store.replace("t", spark.range(1))
+    batches = store.stage("t", spark.range(5, 6), part_of("a/b*")), store.stage("u", spark.range(2), note="two")
+    assert (ids(store), "u" in store, store.note("u")) == ([0], False, None)
 
-    store.commit(*batches, label="both")
-    reopened = Store(spark, tmp_path)
-    assert (ids(reopened), ids(reopened, "u"), reopened.has_committed("both")) == ([0, 5], [0, 1], True)
-    assert values(reopened.read("t", label="both")) == [(5,)]
+    store.publish(*batches)
+    assert (ids(store), ids(store, "u"), store.note("u")) == ([0, 5], [0, 1], "two")
+    assert values(spark.read.parquet(str(tmp_path / "t.parquet"))) == [(0, "@initial"), (5, "a/b*")]
+
+
+@pytest.mark.parametrize("renames", range(8))
+def test_a_stop_between_renames_changes_all_tables_or_none(spark, tmp_path, monkeypatch, renames):
+    def move_until_stopped(files, source, target):
+        if len(done) == renames:
+            raise SystemExit("stopped")
+        done.append(move(files, source, target))
+
+    store, move, done = Store(spark, tmp_path), FileSystem.move, []
+    for name in ("t", "u"):
+        pq.write_table(pa.table({"id": [0]}), tmp_path / f"{name}.parquet")
+    batches = store.stage("t", spark.range(1, 2), part_of("next")), store.stage("u", spark.range(2, 3))
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(FileSystem, "move", move_until_stopped)
+        store.publish(*batches)
+    store.recover()
+    assert (ids(store), ids(store, "u")) == (([0], [0]) if renames < 3 else ([0, 1], [2]))
 
 
 def test_an_emptied_table_is_not_a_missing_one(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.commit(Batch("t", (), replaces=True), Batch("t.csv", (), replaces=True))
+    store.publish(store.stage("t", spark.range(0)), store.stage("t.csv", spark.range(0)))
     assert ids(store) == ids(store, "t.csv") == []
     with pytest.raises(FileNotFoundError):
         store.read("absent")
 
 
-def test_a_branch_shares_rows_but_not_changes(spark, tmp_path):
-    spark.range(2).write.parquet(str(tmp_path / "plain/t.parquet"))
-    plain = Store(spark, tmp_path / "plain")
-    plain.branch(tmp_path / "branch").write("t", spark.range(7, 8))
-    assert (ids(plain), ids(plain.branch(tmp_path / "branch"))) == ([0, 1], [0, 1, 7])
+def test_a_working_copy_shares_rows_but_not_changes(spark, folder_with, tmp_path):
+    base = Warehouse(spark, folder_with(sectors=[{"sector_name": "Mills"}]))
+    copy = working_copy(spark, base.root, tmp_path)
+    copy.publish(copy.stage_table(SECTORS, base["sectors"].withColumn("sector_id", F.lit(7)), "first"))
+    assert values(Warehouse(spark, tmp_path)["sectors"], "sector_id") == [(1,), (7,)]
+    assert spark.read.parquet(str(tmp_path / "sectors.added.parquet")).count() == 1
+
+    copy.replace_tables({"sectors": copy["sectors"].where("sector_id = 7")})
+    assert (values(copy["sectors"], "sector_id"), values(base["sectors"], "sector_id")) == ([(7,)], [(1,)])
 
 
 def test_any_text_survives_a_csv_table(spark, tmp_path):
@@ -78,7 +104,7 @@ def test_any_text_survives_a_csv_table(spark, tmp_path):
     ]
     rows = [(text, text[::-1]) for text in (*texts, "left", "x" * 100_000)] + [("left", "right")]
     store = Store(spark, tmp_path)
-    store.write("t.csv", spark.createDataFrame(rows, "left string, right string"))
+    store.replace("t.csv", spark.createDataFrame(rows, "left string, right string"))
     assert values(store.read("t.csv", "left string, right string").fillna("")) == sorted(rows)
 
 

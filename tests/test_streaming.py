@@ -1,6 +1,8 @@
 """Streams must end with the same tables whatever the order of arrival, and wherever they are stopped."""
 
+from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,32 +10,34 @@ from pyspark.sql import functions as F
 
 from fundarium.plans.analytics.sql import TRAILING_YEAR_RANGE
 from fundarium.plans.loading.audit import read_audit_log
+from fundarium.schema import STOCK_PRICES
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import SCHEMAS, Warehouse, working_copy
-from fundarium.streaming import live_table
 from fundarium.streaming.landing import arrivals, catch_up
 from fundarium.streaming.monthly_bars import bars_table, keep_monthly_bars
 from fundarium.streaming.price_load import keep_loading_prices
 from fundarium.streaming.price_quality import DAILY_COUNTS, keep_price_quality
 from fundarium.streaming.sql import DAILY_PRICE_QUALITY, MONTHLY_BARS
-from fundarium.streaming.year_ranges import keep_year_ranges, ranges_table
-from tests.support import assert_matches_sql, listed, sheet, values
+from fundarium.streaming.year_ranges import current_ranges, keep_year_ranges
+from tests.support import assert_matches_sql, listed, records, sheet, values
+
+RESULTS = ("monthly_bars", "year_ranges", DAILY_COUNTS, "stock_prices.added")
 
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, monkeypatch):
-    """Deliver parts one by one. The stream dies once, just after a commit for its second batch."""
-    commit, crashes = Store.commit, []
+    """Deliver parts one by one. The stream dies once, just after it has published its second batch."""
+    publish, published = Store.publish, []
 
-    def commit_and_crash(store, *batches, label=None):
-        commit(store, *batches, label=label)
-        if label and label.endswith(("/1", "-1/insert/stock_prices")):
-            crashes.append(label)
-            raise ConnectionError("the process is lost")
+    def publish_and_crash(store, *batches):
+        publish(store, *batches)
+        if any(batch.table in RESULTS for batch in batches):
+            published.append(batches)
+            if len(published) == 2:
+                raise ConnectionError("the process is lost")
 
     def run(stream, table, parts):
-        monkeypatch.setattr(Store, "commit", commit_and_crash)
-        monkeypatch.setattr(live_table, "MAX_PIECES", 1)
+        monkeypatch.setattr(Store, "publish", publish_and_crash)
         landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
         for number, part in enumerate(parts):
             part.write.parquet(f"{landing}/{number}")
@@ -41,7 +45,6 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
                 with pytest.raises(StreamingQueryException):
                     catch_up(spark, stream(arrivals(spark, landing, SCHEMAS[table])), checkpoint)
             catch_up(spark, stream(arrivals(spark, landing, SCHEMAS[table])), checkpoint)
-        assert len(crashes) == 1
 
     return run
 
@@ -62,7 +65,7 @@ def test_monthly_bars(spark, odd_dir, newest_first, run_with_a_crash, tmp_path):
 def test_year_ranges(spark, odd_dir, newest_first, run_with_a_crash, tmp_path):
     store = Store(spark, tmp_path / "out")
     run_with_a_crash(partial(keep_year_ranges, store=store), "stock_prices", newest_first)
-    assert_matches_sql(ranges_table(store).read(), TRAILING_YEAR_RANGE, odd_dir)
+    assert_matches_sql(current_ranges(store), TRAILING_YEAR_RANGE, odd_dir)
 
 
 def test_price_quality(spark, odd_dir, newest_first, run_with_a_crash, tmp_path):
@@ -90,3 +93,65 @@ def test_a_late_repeat_is_a_duplicate_even_if_the_first_row_failed(spark, folder
         ("price-stream-1", 1, 0, 0),
         ("price-stream-2", 1, 0, 2),
     ]
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Let some rows arrive, and run a stream until it has caught up."""
+
+    def run(stream, rows):
+        rows.write.parquet(str(tmp_path / "landing"), mode="append")
+        catch_up(spark, stream(arrivals(spark, str(tmp_path / "landing"), rows.schema)), str(tmp_path / "checkpoint"))
+
+    return run
+
+
+def spoil(files):
+    """Make files unreadable on purpose, to show that nothing reads them."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_text("Not Parquet any more.")
+
+
+def test_a_price_batch_reads_neither_the_table_nor_older_months(spark, folder_with, deliver, tmp_path):
+    days = ["A", "1/2/2025", "1"], ["A", "3/2/2025", "2"], ["A", "3/3/2025", "3"]
+    data = folder_with(
+        companies=listed("A"),
+        stock_prices=records("id company_id price_date", (50, 1, date(2020, 5, 5)), (7, 1, date(2025, 3, 3))),
+        sheet_rows=sheet("stock_prices", "p.csv", ["Ticker", "Date", "Close"], *days),
+    )
+    tables = working_copy(spark, data, tmp_path / "tables")
+    stream = partial(keep_loading_prices, warehouse=tables, audit=Store(spark, tmp_path / "audit"))
+
+    deliver(stream, tables["sheet_rows"].where("row_id = 1"))
+    spoil([Path(data, "stock_prices.parquet"), *tmp_path.glob("tables/*/load=*/*.parquet")])
+    spoil([*tmp_path.glob("audit/*/month=202005/*.parquet"), *tmp_path.glob("audit/*/month=202501/*.parquet")])
+    deliver(stream, tables["sheet_rows"].where("row_id > 1"))
+    assert values(tables.rows_of_load("stock_prices", "price-stream-1"), "id", "close_price") == [(52, 2.0)]
+
+
+def test_the_price_stream_notices_another_load_between_its_batches(spark, folder_with, deliver, tmp_path):
+    days = ["A", "1/1/2025", "1"], ["A", "1/2/2025", "2"], ["A", "1/3/2025", "3"]
+    data = folder_with(companies=listed("A"), sheet_rows=sheet("stock_prices", "p.csv", ["Ticker", "Date", "Close"], *days))
+    tables = working_copy(spark, data)
+    stream = partial(keep_loading_prices, warehouse=tables, audit=Store(spark, tmp_path / "audit"))
+
+    deliver(stream, tables["sheet_rows"].where("row_id = 1"))
+    other = tables["stock_prices"].withColumns({"id": F.lit(9), "price_date": F.lit(date(2025, 1, 2))})
+    tables.publish(tables.stage_table(STOCK_PRICES, other, "by-hand"))
+    deliver(stream, tables["sheet_rows"].where("row_id > 1"))
+    assert values(tables["stock_prices"], "id", "close_price") == [(1, 1.0), (9, 1.0), (10, 3.0)]
+
+
+@pytest.mark.parametrize("keep", [keep_monthly_bars, keep_year_ranges])
+def test_bars_and_ranges_leave_old_months_alone(spark, folder_with, deliver, tmp_path, keep):
+    rows = records("company_id price_date", (1, date(2020, 5, 5)), (1, date(2025, 1, 2)), (1, date(2025, 1, 3)))
+    prices = Warehouse(spark, folder_with(stock_prices=rows))["stock_prices"]
+    store = Store(spark, tmp_path / "out")
+
+    deliver(partial(keep, store=store), prices.where("id < 3"))
+    spoil(tmp_path.glob("out/*/month=202005/*.parquet"))
+    deliver(partial(keep, store=store), prices.where("id = 3"))
+    latest = bars_table(store).read([202501]) if keep is keep_monthly_bars else current_ranges(store)
+    assert values(latest, "trading_days") == [(2,)]
