@@ -21,6 +21,8 @@ _MANTISSA_BITS = 10
 _MAX_RANK = 31
 _FRACTION_BITS = 52
 
+# Bands this short match in many places, which leaves some to spare. Shorter ones also match by chance.
+_BAND_REGISTERS = 4
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -50,10 +52,17 @@ def sketch_sets(hashes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarra
     return registers
 
 
-def registers_per_band(similarity: float, max_miss: float) -> int:
-    """The longest bands with which two sets of this similarity share no band with a chance of at most ``max_miss``."""
-    fitting = [size for size in range(1, BUCKETS + 1) if (1 - similarity**size) ** (BUCKETS // size) <= max_miss]
-    return max(fitting, default=1)
+def banding(similarity: float, max_miss: float) -> tuple[int, int]:
+    """The registers per band, and the number of spare bands.
+
+    Two sets of this similarity share more bands than are spare, but for a chance of ``max_miss``.
+    """
+    for size in range(_BAND_REGISTERS, 0, -1):
+        bands, match = BUCKETS // size, similarity**size
+        chances = [math.comb(bands, shared) * match**shared * (1 - match) ** (bands - shared) for shared in range(bands)]
+        if unlikely := int(np.count_nonzero(np.cumsum(chances) <= max_miss)):
+            return size, unlikely - 1
+    return 1, 0
 
 
 def shared_counts(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:

@@ -52,7 +52,7 @@ def _links_in_tiles(members: DataFrame, tiles: Column, start: Callable[[], LinkT
     dealt = members.select("group", F.explode(tiles).alias("tile"), F.struct("node", "payload").alias("member"))
     filled = dealt.repartition("group", "tile").groupBy("group", "tile")
     filled = filled.agg(F.sort_array(F.collect_list("member")).alias("members"))
-    return filled.select("members").mapInArrow(connect, _LINK_COLUMNS)
+    return filled.select("members").where(F.size("members") > 1).mapInArrow(connect, _LINK_COLUMNS)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

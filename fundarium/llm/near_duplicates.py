@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents by HyperMinHash, with every link confirmed on the full shingle sets.
 
 1. Each document is sketched, and documents with equal sets are reduced to one.
-2. Bands of the compressed registers put the remaining ones into buckets.
+2. Bands of the compressed registers put the remaining ones into buckets, avoiding the crowded ones.
 3. Within buckets, collision-corrected estimates join them to clusters of candidates.
 4. Only those texts are read again, and linked within their clusters by exact Jaccard similarity.
 """
@@ -14,11 +14,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundarium.llm.columns import Measure, measured
-from fundarium.llm.hyperminhash import BUCKETS, REGISTER_BYTES, may_reach, registers_per_band, shared_counts, sketch_sets
+from fundarium.llm.hyperminhash import BUCKETS, REGISTER_BYTES, banding, may_reach, shared_counts, sketch_sets
 from fundarium.llm.linking import LinkTest, link_within_groups
 from fundarium.llm.texts import WordReader, bounds_of, byte_runs, run_starts, slices
 from fundarium.operators.joins import broadcast_if_few
@@ -32,12 +32,13 @@ class Likeness:
     """Documents are linked if their sets of ``shingle_words`` adjacent words have this Jaccard ``similarity``.
 
     Bands are sized so that a pair at exactly that similarity is missed with a chance of about
-    ``max_miss``; for closer pairs it falls fast. ``block_rows`` bounds a task's work, not the result.
+    ``max_miss``, or some tens of times that between texts of a few dozen words. For closer pairs it
+    falls fast. ``block_rows`` bounds a task's work, not the result.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    max_miss: float = 1e-5
+    max_miss: float = 1e-6
     block_rows: int = 512
 
 
@@ -96,17 +97,28 @@ def _by_full_sets(likeness: Likeness) -> LinkTest:
 
 
 def _bucket_members(distinct: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """The sketches in each bucket that holds several. Of buckets with the very same members, one is enough."""
-    width = REGISTER_BYTES * registers_per_band(likeness.similarity, likeness.max_miss)
+    """The sketches that meet in each bucket. Buckets with the very same members are one, of several ``bands``.
+
+    Similar sketches share more bands than are spare, so the least crowded bucket that they share
+    is not among the spare most crowded of either. Each stays out of those, and documents that have
+    only some boilerplate in common never meet.
+    """
+    registers, spare = banding(likeness.similarity, likeness.max_miss)
+    width = REGISTER_BYTES * registers
     starts = range(1, _SKETCH_BYTES - width + 2, width)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("sketch", start, width)) for start in starts))
-    banded = distinct.select("node", F.explode(bands).alias("group"))
+    sketches = distinct.withColumn("set", F.xxhash64("digest"))
+    banded = sketches.select("set", F.explode(bands).alias("group"))
+
+    buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("set").alias("members"))
+    alike = buckets.where("size > 1").groupBy("size", "members")
+    buckets = scratch.keep(alike.agg(F.min("group").alias("group"), F.count("*").alias("bands")).drop("members"))
 
-    buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    buckets = buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group"))
-    members = banded.join(broadcast_if_few(scratch.keep(buckets.select("group"))), "group", "left_semi")
+    bands_so_far = F.sum("bands").over(Window.partitionBy("set").orderBy(F.desc("size"), "group"))
+    members = banded.join(broadcast_if_few(buckets), "group").withColumn("is_spare", bands_so_far <= spare)
+    members = members.where("NOT is_spare").join(sketches, "set")
     payload = F.struct("n_shingles", "sketch").alias("payload")
-    return members.join(distinct, "node").select("group", "node", payload, F.lit(_SKETCH_BYTES).alias("bytes"))
+    return members.select("group", "node", payload, F.lit(_SKETCH_BYTES).alias("bytes"))
 
 
 def _cluster_members(texts: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fundarium.llm.hyperminhash import BUCKETS, chance_collisions, estimate_similarities, sketch_sets
+from fundarium.llm.hyperminhash import BUCKETS, banding, chance_collisions, estimate_similarities, sketch_sets
 from fundarium.llm.jobs import near_duplicate_groups
 from fundarium.llm.linking import link_within_groups
 from fundarium.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
@@ -56,6 +56,15 @@ def test_the_correction_removes_the_collisions_of_unrelated_sets():
     assert bias > 1e-4 and abs(estimate_similarities(registers, sizes)[0][different].mean()) < 0.1 * bias
 
 
+@pytest.mark.parametrize(("size", "similarity"), [(40, 0.8), (400, 0.8), (400, 0.85), (400, 0.5)])
+def test_pairs_at_the_threshold_share_more_bands_than_are_spare(size, similarity):
+    unions = np.random.default_rng(size).integers(0, 2**64, (2000, size), np.uint64)
+    own, (width, spare) = round(size * (1 - similarity) / 2), banding(similarity, Likeness().max_miss)
+    equal = sketches(unions[:, :-own])[0] == sketches(unions[:, own:])[0]
+    bands = equal[:, : BUCKETS - BUCKETS % width].reshape(len(unions), -1, width)
+    assert bands.all(axis=2).sum(axis=1).min() > spare > 0
+
+
 @pytest.mark.parametrize("links_per_task", [100, 100_000])
 def test_groups_of_many_blocks_are_linked_as_if_all_pairs_were_tested(spark, monkeypatch, links_per_task):
     def start():
@@ -87,6 +96,19 @@ def test_groups_equal_those_of_brute_force_around_the_threshold(spark):
     assert values(found) == expected
 
 
+def test_shared_boilerplate_fills_no_bucket_and_hides_no_pair(spark, monkeypatch):
+    def noting_sizes(members, *arguments, **options):
+        sizes.extend(size for _, size in values(members.groupBy("group").count()))
+        return link_within_groups(members, *arguments, **options)
+
+    texts, sizes = [words(60, seed=3000) + words(140, seed) for seed in range(3000)], []
+    rows = list(enumerate(map(" ".join, [*texts, *(text[:-35] for text in texts[:100])])))
+    monkeypatch.setattr("fundarium.llm.near_duplicates.link_within_groups", noting_sizes)
+    found = find_near_duplicates(documents(spark, rows)).where("NOT kept")
+    assert values(found, "doc_id", "component_id") == [(3000 + number, number) for number in range(100)]
+    assert max(sizes) < 110 and sum(sizes) < 1200
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = words(24, seed=1)
     rows = [(2, " ".join(text)), *[(1, " ".join(text[:20]))] * 2, (3, " ".join(text[10:])), (4, None), (5, None)]
