@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundarium.llm.columns import Measure, measured, share
@@ -24,6 +24,12 @@ _MULTIPLIER = 0x9E3779B1
 _KMEANS_PASSES = 10
 _LENGTH_CLASSES = 8
 
+_SHARD_ROWS = 250
+_SHARD_BYTES = 4 << 20
+_CLUSTER_COLUMNS = (
+    "label string, key long, features array<long>, sums array<float>, sizes array<long>, cosines array<float>"
+)
+
 
 class _Vector(NamedTuple):
     features: np.ndarray
@@ -103,30 +109,62 @@ def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + examples.count()) / (1 + frequencies))).astype(np.float32)
 
 
+def _unit_columns(sums: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(sums.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9))
+
+
 def _spherical_kmeans(vectors: list[_Vector], clusters: int) -> np.ndarray:
-    """Unit centroids, one per column, starting from the first vectors. A cluster that runs empty is all zero."""
+    """The sum of each cluster's vectors, starting from the first ones. A cluster that runs empty is all zero."""
     members = np.arange(min(clusters, len(vectors)))
     for _ in range(_KMEANS_PASSES):
         sums = np.zeros((clusters, _DIMENSIONS), np.float32)
         for (features, values), cluster in zip(vectors, members):
             sums[cluster][features] += values
-        centroids = np.ascontiguousarray(sums.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9))
-        before, members = members, _cosines(vectors, centroids).argmax(axis=1)
+        before, members = members, _cosines(vectors, _unit_columns(sums)).argmax(axis=1)
         if np.array_equal(before, members):
             break
-    return centroids
+    return sums
+
+
+def _in_shards(sample: DataFrame) -> GroupedData:
+    """Each language's texts, dealt by their hashes into shards of bounded size."""
+    load = F.greatest(F.count("*") / _SHARD_ROWS, F.sum(F.octet_length("text")) / _SHARD_BYTES)
+    shards = F.broadcast(sample.groupBy("label").agg(F.ceil(load).alias("shards")))
+    return sample.join(shards, "label").groupBy("label", F.pmod("key", "shards"))
+
+
+def _cluster_shard(shard: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
+    """A row per cluster of the shard: the sum of its vectors, their ``sizes``, and their ``cosines`` with that sum."""
+    shard, vectorizer = shard.sort_by("key"), _Vectorizer()
+    vectors = [vector for texts in slices(shard["text"].combine_chunks()) for vector in vectorizer.vectors(texts, idf)]
+    sums, sizes = _spherical_kmeans(vectors, clusters), np.array([len(vector.features) for vector in vectors])
+    cosines = _cosines(vectors, _unit_columns(sums))
+    nearest = cosines.argmax(axis=1)
+    rows = [
+        {
+            "label": shard["label"][0].as_py(),
+            "key": shard["key"][0].as_py() + cluster,
+            "features": np.flatnonzero(sums[cluster]),
+            "sums": sums[cluster][sums[cluster] != 0],
+            "sizes": sizes[nearest == cluster],
+            "cosines": cosines[nearest == cluster, cluster],
+        }
+        for cluster in np.unique(nearest).tolist()
+    ]
+    return pa.Table.from_pylist(rows)
 
 
-def _fit_language(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
-    vectorizer, texts = _Vectorizer(), sample.sort_by("key")["text"].combine_chunks()
-    vectors = [vector for part in slices(texts) for vector in vectorizer.vectors(part, idf)]
-    centroids = _spherical_kmeans(vectors, clusters)
+def _merge_clusters(rough: pa.Table, clusters: int) -> pa.Table:
+    """One language's centroids, by clustering the clusters of its shards, and its usual cosines by size."""
+    rough = rough.sort_by("key")
+    features, sums, sizes, cosines = (rough[name].to_numpy() for name in ("features", "sums", "sizes", "cosines"))
+    centroids = _unit_columns(_spherical_kmeans(list(map(_Vector, features, sums)), clusters))
 
-    sizes, cosines = np.array([len(vector.features) for vector in vectors]), _cosines(vectors, centroids).max(axis=1)
+    sizes, cosines = np.concatenate(sizes), np.concatenate(cosines)
     classes = np.array_split(np.argsort(sizes, kind="stable"), min(_LENGTH_CLASSES, len(sizes)))
     return pa.table(
         {
-            "label": sample["label"][:1],
+            "label": rough["label"][:1],
             "centroids": [centroids.tobytes()],
             "sizes": [[0.0, *(np.median(sizes[members]) for members in classes)]],
             "cosines": [[0.0, *(float(np.median(cosines[members])) for members in classes)]],
@@ -140,16 +178,19 @@ def fit_languages(
     """Learn ``clusters`` centroids for each language of ``documents`` (text, lang).
 
     The model is fitted on the whole texts of a sample: at most ``per_language`` distinct texts of
-    each language, chosen by their hashes, and clustered in one task per language. Rows with a null
-    language or without a letter are ignored. More than ``max_languages`` languages are an error.
+    each language, chosen by their hashes. They are clustered in shards of a few megabytes, and only
+    the shards' clusters meet, so no task holds a language's texts however long they are. Rows with a
+    null language or without a letter are ignored. More than ``max_languages`` languages are an error.
     """
     text = F.col("text").cast("string")
     examples = documents.select(text, F.col("lang").cast("string").alias("label"), F.xxhash64(text).alias("key"))
     with Scratch(documents.sparkSession) as scratch:
-        sample = scratch.keep(sample_per_label(examples, per_language, max_languages).where(text.rlike(r"\p{L}")))
+        sample = sample_per_label(examples, per_language, max_languages, scratch)
+        sample = scratch.keep(sample.where(text.rlike(r"\p{L}")))
         idf = _inverse_frequencies(sample)
-        fitted = sample.groupBy("label").applyInArrow(
-            lambda texts: _fit_language(texts, idf, clusters),
+        rough = _in_shards(sample).applyInArrow(lambda shard: _cluster_shard(shard, idf, clusters), _CLUSTER_COLUMNS)
+        fitted = rough.groupBy("label").applyInArrow(
+            lambda found: _merge_clusters(found, clusters),
             "label string, centroids binary, sizes array<double>, cosines array<double>",
         )
         fitted = fitted.toArrow().sort_by("label").to_pydict()

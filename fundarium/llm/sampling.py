@@ -1,17 +1,17 @@
 """Bounded, repeatable samples of labelled rows for fitting classifiers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DRAWS = 1 << 48
+from fundarium.sources.scratch import Scratch
 
 
-def sample_per_label(rows: DataFrame, per_label: int, max_labels: int) -> DataFrame:
-    """At most ``per_label`` rows for each value of ``label``, with distinct values of the hash ``key``.
+def sample_per_label(rows: DataFrame, per_label: int, max_labels: int, scratch: Scratch) -> DataFrame:
+    """At most ``per_label`` rows for each value of ``label``, with the lowest distinct values of the 64-bit hash ``key``.
 
-    Labels with fewer rows are taken whole, and null labels not at all. The choice depends on the
-    keys only. Frequent labels are thinned during the scan, so that no task gets all their rows.
-    More than ``max_labels`` labels are an error.
+    Labels with fewer rows are taken whole, and null labels not at all. Frequent labels are thinned
+    during the scan to a little more than is wanted, and only the keys of those rows are gathered to
+    find the exact cut. More than ``max_labels`` labels are an error.
     """
     labelled = rows.where(F.col("label").isNotNull())
     counts = labelled.groupBy("label").count().take(max_labels + 1)
@@ -21,7 +21,8 @@ def sample_per_label(rows: DataFrame, per_label: int, max_labels: int) -> DataFr
         return labelled
 
     shares = F.create_map(*(F.lit(value) for label, count in counts for value in (label, 1.25 * per_label / count)))
-    draw = F.pmod("key", F.lit(_DRAWS))
-    thinned = labelled.where(draw < shares[F.col("label")] * _DRAWS).dropDuplicates(["label", "key"])
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "key"))
-    return thinned.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
+    thinned = labelled.where(F.col("key") / 2.0**64 + 0.5 <= shares[F.col("label")])
+    thinned = scratch.keep(thinned.dropDuplicates(["label", "key"]))
+    last_key = F.array_max(F.slice(F.sort_array(F.collect_list("key")), 1, per_label))
+    cuts = F.broadcast(thinned.groupBy("label").agg(last_key.alias("last_key")))
+    return thinned.join(cuts, "label").where("key <= last_key").select(rows.columns)

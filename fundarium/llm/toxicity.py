@@ -142,11 +142,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     """
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
     keyed = usable.select("doc_id", F.col("toxic").cast("int").alias("label"), F.xxhash64("doc_id").alias("key"))
-    chosen = F.broadcast(sample_per_label(keyed, training.per_label, max_labels=2).drop("key"))
-    examples = documents.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
-    examples = examples.select("text", "label", F.xxhash64("text").alias("key"), F.octet_length("text").alias("bytes"))
-
+    texts = documents.select("doc_id", F.col("text").cast("string"))
     with Scratch(documents.sparkSession) as scratch:
+        chosen = sample_per_label(keyed, training.per_label, max_labels=2, scratch=scratch)
+        examples = texts.join(F.broadcast(chosen), "doc_id").select(
+            "text", "label", F.xxhash64("text").alias("key"), F.octet_length("text").alias("bytes")
+        )
         examples = scratch.keep(examples.dropDuplicates(["key", "label"]))
         rows, size = examples.agg(F.count("*"), F.sum("bytes")).first()
         shards = math.ceil(max(1, rows / _SHARD_ROWS, (size or 0) / _SHARD_BYTES))

@@ -55,7 +55,10 @@ def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     assert values(found, "nearest", "score") == [("en", pytest.approx(cosine, abs=1e-5))]
 
 
-def test_each_script_gets_a_centroid_and_a_foreign_language_is_rejected(spark, model):
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 2000])
+def test_each_script_gets_a_centroid_and_a_foreign_language_is_rejected(spark, examples, monkeypatch, shard_bytes):
+    monkeypatch.setattr("fundarium.llm.language._SHARD_BYTES", shard_bytes)
+    model = fit_languages(examples)
     rows = [(number, text) for number, language in enumerate(SYLLABLES) for text in texts_in(language, 30, seed=2)]
     found = identify_languages(documents(spark, rows), model)
     assert values(found.select("doc_id", "language").distinct()) == [(0, "aa"), (1, "bb"), (2, "und")]
