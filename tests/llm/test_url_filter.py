@@ -67,6 +67,12 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     ]
 
 
+def test_only_the_rules_own_tokens_are_counted(spark):
+    index = index_rules(crawl_rules(spark), pages(spark, [(1, "http://a.org/")]))
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("count(1)") < plan.index("LeftSemi")
+
+
 def test_odd_rows_and_rules(spark):
     sites = [("allow", "A.org", None), ("block", "a.org", ""), ("block", "a.org", ""), (None, "b.org", "/"), ("x", None, "/")]
     rules = site_rules(table(spark, "verdict string, host string, path string", sites))
