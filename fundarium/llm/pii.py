@@ -79,7 +79,15 @@ class Recognizer:
     hint: str = "[0-9]"
 
 
-# The first five count whatever their context; the last two need a supporting word.
+# A card number after its first digit, whole or in groups of four; and a further digit of a phone number.
+_CARD_TAIL = "(?:[0-9]{12,18}+|[0-9]{3}(?:[ -][0-9]{4}){3})"
+_PHONE_DIGIT = "(?:[ ().-]{0,3}+[0-9])"
+
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
+_PHONE_WORDS = "phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono"
+
+# The "adjacent" kinds are numbers that run into another, such as an expiry date, and so fail as plain ones.
+# The last two kinds need a supporting word, and the others count whatever their context.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -98,19 +106,21 @@ RECOGNIZERS = (
         supporting="ip|ipv4|host|server|address|adresse|dirección",
         doubting="version|release|build|section|chapter",
     ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number, 0.8, supporting=_CARD_WORDS),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, 0.7, supporting=_PHONE_WORDS),
     Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
+        "adjacent_card",
+        f"[0-9](?<![0-9].)(?:(?<=[0-9][ -].){_CARD_TAIL}(?![0-9])|{_CARD_TAIL}(?=[ -][0-9]))",
         _is_card_number,
-        0.8,
-        supporting="card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta",
+        0.7,
+        supporting=_CARD_WORDS,
     ),
     Recognizer(
-        "phone",
-        r"\+[0-9][ ().0-9-]+[0-9]",
+        "adjacent_phone",
+        rf"\+[0-9](?={_PHONE_DIGIT}{{15}}){_PHONE_DIGIT}{{9,14}}?(?=[.)]? )",
         _is_phone_number,
         0.7,
-        supporting="phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        supporting=_PHONE_WORDS,
     ),
     Recognizer(
         "iban",
@@ -131,7 +141,7 @@ RECOGNIZERS = (
         r"[(0-9](?<![\w+(-].)(?<![0-9)] .)[0-9]{2,4}\)?(?:[ ./-][0-9]{2,8}+){1,4}+",
         _is_phone_number,
         0.3,
-        supporting="phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        supporting=_PHONE_WORDS,
     ),
 )
 
