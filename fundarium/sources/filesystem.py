@@ -62,6 +62,14 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"Could not move {source} to {target}")
 
+    def create_temporary(self, folder: str) -> None:
+        """Make a folder under a new random name, which is removed when the application ends."""
+        path = self._path(folder)
+        self._hadoop.mkdirs(path)
+        self._hadoop.deleteOnExit(path)
+
     def remove_own(self, folder: str) -> None:
         """Remove a folder that the caller itself made, under a random name, in this run."""
-        self._hadoop.delete(self._path(folder), True)
+        path = self._path(folder)
+        self._hadoop.delete(path, True)
+        self._hadoop.cancelDeleteOnExit(path)

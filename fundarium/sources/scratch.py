@@ -22,7 +22,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.mkdtemp(prefix="fundarium-")
         atexit.register(shutil.rmtree, shared, ignore_errors=True)
@@ -34,12 +34,14 @@ class Scratch:
     """A new folder for one job's intermediate tables.
 
     As a context manager it removes that folder at the end. What a job's result still reads goes
-    into a second one, used without ``with`` and left to the checkpoint folder's retention.
+    into a second one, used without ``with``, which lasts until the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self.folder = new_folder(spark, "scratch")
+        self._files = FileSystem(spark, self.folder)
+        self._files.create_temporary(self.folder)
 
     def keep(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back: computed once, lineage cut, size known to the planner.
@@ -58,4 +60,4 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        FileSystem(self._spark, self.folder).remove_own(self.folder)
+        self._files.remove_own(self.folder)

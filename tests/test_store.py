@@ -1,4 +1,6 @@
 import random
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -117,7 +119,22 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark, t
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_scratch_that_a_result_reads_goes_when_the_application_ends(tmp_path, pytestconfig):
+    (tmp_path / "other").mkdir()
+    application = (
+        "import os, sys\n"
+        "from fundarium.session import build_session\n"
+        "from fundarium.sources.scratch import Scratch\n"
+        "Scratch(build_session('local[1]', {'spark.checkpoint.dir': sys.argv[1]}))\n"
+        "print(os.listdir(sys.argv[1]))"
+    )
+    command = [sys.executable, "-c", application, tmp_path]
+    ended = subprocess.run(command, cwd=pytestconfig.rootpath, capture_output=True, text=True, check=True)
+    assert "scratch-" in ended.stdout and not any(tmp_path.glob("scratch-*")) and (tmp_path / "other").exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "scratch")
