@@ -35,10 +35,13 @@ class FileSystem:
         """The paths that match a glob pattern, as a column ``path``. They go to Spark without leaving the JVM."""
         if not (matches := self._matches(pattern)):
             return self._spark.range(0).selectExpr("string(NULL) AS path")
+        # Py4J passes an array only to a parameter of exactly its type.
+        paths = self._spark.sparkContext._gateway.new_array(self._java("java.lang.Object"), len(matches))
+        found = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        self._java("java.lang.System").arraycopy(found, 0, paths, 0, len(matches))
         guava = "org.apache.hadoop.thirdparty.com.google.common"
-        paths = self._java("java.util.Arrays").asList(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches))
         as_text = self._java(f"{guava}.base.Functions").toStringFunction()
-        texts = self._java(f"{guava}.collect.Lists").transform(paths, as_text)
+        texts = self._java(f"{guava}.collect.Lists").transform(self._java("java.util.Arrays").asList(paths), as_text)
         table = self._spark._jsparkSession.createDataset(texts, self._java("org.apache.spark.sql.Encoders").STRING())
         return DataFrame(table.toDF(), self._spark).toDF("path")
 
