@@ -14,7 +14,6 @@ from fundarium.plans.quality.report import validate, validate_all
 from fundarium.plans.quality.suite import STANDARD, Thresholds
 from fundarium.plans.screens.publish import publish_screens
 from fundarium.schema import TABLES
-from fundarium.session import all_at_once
 from fundarium.sources.deliveries import DeliverySource, sheet_rows_in
 
 AUDIT_SUMMARY = "load_summary"
@@ -41,13 +40,9 @@ def refresh(
     of the data never stop the run.
     """
     spark, audit = load.spark, load.run(source, tables)
-    failures, headlines, _ = all_at_once(
-        spark,
-        lambda: validate_all(spark, load.warehouse, load.audit.root, limits),
-        lambda: publish_screens(spark, load.warehouse, results_dir),
-        lambda: load.audit.replace(AUDIT_SUMMARY, summarize_audit(audit)),
-    )
-    return Refreshed(audit, failures, headlines)
+    load.audit.replace(AUDIT_SUMMARY, summarize_audit(audit))
+    failures = validate_all(spark, load.warehouse, load.audit.root, limits)
+    return Refreshed(audit, failures, publish_screens(spark, load.warehouse, results_dir))
 
 
 def load_validate_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ stood there before is kept in ``_replaced``. One process writes to a folder at a
 """
 
 import errno
-import threading
 from collections.abc import Iterable
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -36,9 +35,6 @@ _CSV_OPTIONS = {
 # The part that a table's rows become when its first load is added. No load's id is spelled like this.
 _INITIAL_PART = "load=@initial"
 
-# Threads of one job may write to the same folder, and must not take each other's renames for unfinished ones.
-_RENAMING = threading.Lock()
-
 
 class Batch(NamedTuple):
     """Rows that are written to ``folder``, and are to become a ``table`` or one ``part`` of it."""
@@ -117,16 +113,14 @@ class Store:
         gathered, ready = f"{self.root}/_staging/{name}", f"{self.root}/_ready/{name}"
         for batch in batches:
             self.files.move(batch.folder, f"{gathered}/{quote(_place(batch.table, batch.part), safe='')}")
-        with _RENAMING:
-            self.files.move(gathered, ready)
-            self._put_in_place(ready)
-            self.files.remove_own(ready)
+        self.files.move(gathered, ready)
+        self._put_in_place(ready)
+        self.files.remove_own(ready)
 
     def recover(self) -> None:
-        """Finish the renames of a writer that was stopped in the middle of ``publish``."""
-        with _RENAMING:
-            for ready in self.files.paths(f"{self.root}/_ready/*"):
-                self._put_in_place(ready)
+        """Before a job starts to write: finish the renames of one that was stopped in the middle of ``publish``."""
+        for ready in self.files.paths(f"{self.root}/_ready/*"):
+            self._put_in_place(ready)
 
     def _put_in_place(self, ready: str) -> None:
         while waiting := self.files.paths(f"{ready}/*"):
