@@ -179,7 +179,7 @@ def test_typos_in_short_histories_outrank_the_clean_years(spark, folder_with):
     # These typos are made up for the test.
     short = [(21, 2023, 500, 10), (21, 2024, 500, 1000), (22, 2024, 500, 1000), (23, 2024, 500, 10)]
     tables = folder_with(
-        companies=listed(*map(str, range(23))),
+        companies=[{"ticker": str(number), "sector_id": 1} for number in range(23)],
         profitandloss=records("company_id year sales depreciation", *steady, *short),
     )
     ranked = score_statement_anomalies(spark, tables)

@@ -19,7 +19,7 @@ from fundarium.plans.loading.sql import FULL_LOAD_AUDIT
 from fundarium.schema import COMPANIES, PROS_AND_CONS, STAMPS, STOCK_PRICES, TABLES
 from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in, with_aliases
 from fundarium.sources.store import Store, part_of
-from fundarium.sources.warehouse import Warehouse
+from fundarium.sources.warehouse import FILE_TABLES, Warehouse
 from fundarium.sources.xlsx import read_sheet
 from tests.support import STORED_AT, assert_matches_sql, listed, records, sheet, values, write_tables
 from tests.workbooks import grid, workbook
@@ -278,9 +278,9 @@ def test_files_load_in_order_of_their_ids_whatever_their_format(spark, folder_wi
 
 
 def test_sample_files_load_like_the_same_rows_in_sheets(spark, sample_dir, folder_with):
-    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in (*TABLES, "source_files")}
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in (*TABLES, *FILE_TABLES)}
     sheet_rows = []
-    for file in sorted(tables.pop("source_files"), key=lambda file: file["file_id"]):
+    for file in sorted((file for name in FILE_TABLES for file in tables.pop(name)), key=lambda file: file["file_id"]):
         content = file["content"] or b""
         if file["file_name"].lower().endswith(".csv"):
             lines = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))
