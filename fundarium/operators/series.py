@@ -50,8 +50,8 @@ def trailing_year_ranges(prices: DataFrame) -> DataFrame:
     Prices are reduced to standing rows first, so a company's window holds one row per day at most.
     """
     latest_day = F.max("price_date").over(Window.partitionBy("company_id"))
-    days = standing_rows(prices, "price_date", "high_price", "low_price", "close_price").withColumn("latest", latest_day)
-    days = days.where(F.col("price_date") >= year_earlier("latest"))
+    days = standing_rows(prices, "price_date", "high_price", "low_price", "close_price")
+    days = days.withColumn("latest", latest_day).where(F.col("price_date") >= year_earlier("latest"))
     return days.groupBy("company_id").agg(
         F.max("price_date").alias("as_of_date"),
         year_earlier(F.max("price_date")).alias("window_start"),

@@ -96,7 +96,9 @@ def _figures(years: DataFrame) -> DataFrame:
     years = years.withColumn("nearby", F.collect_list(F.struct("year", *_STEADY, "size")).over(surrounding))
     years = years.withColumn("others", F.filter("nearby", lambda other: other["year"] != F.col("year")))
 
-    steady = (f"'{name}', {name}, {_median_of_others(name)}, size(array_compact(others.{name})) < 2" for name in _STEADY)
+    steady = (
+        f"'{name}', {name}, {_median_of_others(name)}, size(array_compact(others.{name})) < 2" for name in _STEADY
+    )
     derived = (f"'{name}', {name}, {formula}, false" for name, formula in _DERIVED.items())
     stacked = f"stack({len(_FIGURES)}, {', '.join([*steady, *derived])}) AS (figure, reported, own, few)"
     return years.selectExpr(*_IDENTITY, "size", stacked).where("reported IS NOT NULL")

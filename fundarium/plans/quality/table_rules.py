@@ -17,7 +17,7 @@ from fundarium.schema import COMPANY_YEAR
 
 
 class ProfileCheck(NamedTuple):
-    """When a row of the profile ``fails`` a rule, the ``texts`` of the failure, and how many ``times`` it is reported."""
+    """When a profile row ``fails`` a rule, the ``texts`` of the failure, and how many ``times`` it is reported."""
 
     fails: Column
     texts: list[Column]

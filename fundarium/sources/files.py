@@ -109,7 +109,8 @@ class FilesInFolders:
         return union_all([decoded.join(self._files.select(*_PATH_KEY, "file_id"), _PATH_KEY).drop("path"), errors])
 
     def csv_blocks(self) -> DataFrame:
-        place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
+        split = F.col("_metadata.file_block_start").alias("split")
+        place = F.struct(split, F.monotonically_increasing_id().alias("line"))
         lines = union_all(self._scans("text", lineSep="\n", pathGlobFilter=_CSV_NAMES)).select(
             "table_name",
             F.col("_metadata.file_path").alias("path"),

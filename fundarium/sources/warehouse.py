@@ -68,7 +68,9 @@ class Warehouse(Store):
         self.recover()
         self.replace_tables({name: self.or_empty(name) for name in TABLES if name not in self})
 
-    def stage_table(self, spec: TableSpec, rows: DataFrame, load_id: str | None = None, note: str | None = None) -> Batch:
+    def stage_table(
+        self, spec: TableSpec, rows: DataFrame, load_id: str | None = None, note: str | None = None
+    ) -> Batch:
         """Write rows with exactly the declared columns, to become the whole table or one load of it.
 
         Each file is sorted by company, so that Parquet statistics can stand in for an index.

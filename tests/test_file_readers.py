@@ -81,7 +81,8 @@ def test_sample_csv_files_agree_with_the_standard_library(spark, sample_dir):
 
 
 def test_every_kind_of_workbook_cell(spark, folder_with):
-    shared = "<si><t>Name</t></si><si><r><t> ri</t></r><r><rPr/><t>ch_x000D_ </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    rich = "<r><t> ri</t></r><r><rPr/><t>ch_x000D_ </t></r><rPh><t>hint</t></rPh>"
+    shared = f"<si><t>Name</t></si><si>{rich}</si><si><t/></si>"
     cells = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="str"><v>NA</v></c><c r="C1"><v>2024</v></c></row>
         <row r="4">

@@ -130,7 +130,8 @@ def test_a_rebuild_keeps_each_sound_row_once_and_takes_a_rejected_company_s_rows
     ]
     assert values(Warehouse(spark, tmp_path)["cashflow"], "id", "created_at") == [(1, STORED_AT)]
     rejected = Store(spark, tmp_path / "audit").read("companies_rejected")
-    assert values(rejected, "reason") == [("company_name_required",), ("sector_id",), ("unique_isin",), ("unique_ticker",)]
+    reasons = [reason for (reason,) in values(rejected, "reason")]
+    assert reasons == ["company_name_required", "sector_id", "unique_isin", "unique_ticker"]
     assert values(FailureReport(spark, tmp_path / "audit").read(), "rule_id", "actual") == [("DQ-16", "1 rows")]
 
 

@@ -133,7 +133,8 @@ def test_a_price_batch_reads_neither_the_table_nor_older_months(spark, folder_wi
 
 def test_the_price_stream_notices_another_load_between_its_batches(spark, folder_with, deliver, tmp_path):
     days = ["A", "1/1/2025", "1"], ["A", "1/2/2025", "2"], ["A", "1/3/2025", "3"]
-    data = folder_with(companies=listed("A"), sheet_rows=sheet("stock_prices", "p.csv", ["Ticker", "Date", "Close"], *days))
+    price_sheet = sheet("stock_prices", "p.csv", ["Ticker", "Date", "Close"], *days)
+    data = folder_with(companies=listed("A"), sheet_rows=price_sheet)
     tables = working_copy(spark, data)
     stream = partial(keep_loading_prices, warehouse=tables, audit=Store(spark, tmp_path / "audit"))
 

@@ -22,7 +22,8 @@ COMPANIES = records("company_id ticker sector_id", (1, "Z", 1), (1, "Z", 1), (2,
 @pytest.fixture
 def run(spark, folder_with):
     """Run a job on the given tables, next to the companies above and their one sector."""
-    return lambda job, **tables: job(spark, folder_with(sectors=[{"sector_name": "Mills"}], companies=COMPANIES, **tables))
+    parents = {"sectors": [{"sector_name": "Mills"}], "companies": COMPANIES}
+    return lambda job, **tables: job(spark, folder_with(**parents, **tables))
 
 
 def day(month, number, year=2024):
@@ -68,7 +69,8 @@ def test_missing_values_are_counted_per_column(run):
 
 def test_scorecard(run):
     rows = records("company_id year sales dividend_payout", (1, 2024, 0, -1), (1, 2023, -5, 0), (9, 2024, 0, 0))
-    scores = run(checks.company_quality_scorecard, profitandloss=rows, filings=records("company_id url", (2, "ftp://x")))
+    links = records("company_id url", (2, "ftp://x"))
+    scores = run(checks.company_quality_scorecard, profitandloss=rows, filings=links)
     assert values(scores) == [
         (1, "Z", 2, 2, "DQ-06,DQ-09,DQ-12"),
         (2, "Y", 0, 1, "DQ-10"),
@@ -117,7 +119,9 @@ def test_sector_profit_rounds_means_at_a_half_away_from_zero(run):
 def test_dividend_leaders_round_the_mean_payout_and_rank_missing_yields_last(run):
     leaders = run(
         standard.dividend_leaders,
-        profitandloss=records("company_id year dividend_payout", (1, 2021, 90), (1, 2022, 1), (1, 2024, 1.01), (2, 2020, 5)),
+        profitandloss=records(
+            "company_id year dividend_payout", (1, 2021, 90), (1, 2022, 1), (1, 2024, 1.01), (2, 2020, 5)
+        ),
         financial_ratios=records("company_id year dividend_yield", (2, 2020, 0.12345), (1, 2022, 9)),
     )
     assert values(leaders, "div_rank", "company_id", "avg_div_payout_3yr", "div_yield_pct", "data_years") == [
@@ -230,7 +234,9 @@ def test_earnings_are_priced_at_the_last_positive_close_up_to_31_march(run):
     valued = run(
         statements.fiscal_year_end_valuation,
         profitandloss=records("company_id year eps", (1, 2023, 1), (1, 2024, 4), (1, 2025, 0)),
-        stock_prices=records("company_id price_date close_price", (1, day(3, 30), 10), (1, day(3, 31), 0), (1, day(4, 1), 7)),
+        stock_prices=records(
+            "company_id price_date close_price", (1, day(3, 30), 10), (1, day(3, 31), 0), (1, day(4, 1), 7)
+        ),
     )
     assert values(valued, "year", "price_date", "market_pe") == [
         (2023, None, None),
@@ -249,9 +255,11 @@ def test_a_streak_of_rising_profits_is_broken_by_a_gap_a_tie_or_a_loss(run):
 
 def test_moving_averages_start_once_their_window_is_full(run):
     rows = [(1, day(1, 1) + timedelta(number), number) for number in range(201)]
-    trends = run(prices.price_trends, stock_prices=records("company_id price_date close_price", *rows, (1, day(1, 3), 99)))
+    stored = records("company_id price_date close_price", *rows, (1, day(1, 3), 99))
+    trends = run(prices.price_trends, stock_prices=stored)
     assert values(trends.where("close_price IN (0, 1, 2)"), "close_price", "return_pct") == [(1.0, None), (2.0, 100.0)]
-    assert values(trends.where("close_price IN (49, 50, 199, 200)"), "close_price", "avg_close_50", "avg_close_200") == [
+    at_the_edges = trends.where("close_price IN (49, 50, 199, 200)")
+    assert values(at_the_edges, "close_price", "avg_close_50", "avg_close_200") == [
         (49.0, None, None),
         (50.0, 25.5, None),
         (199.0, 174.5, None),
@@ -274,7 +282,9 @@ def test_a_breakout_must_pass_the_extremes_of_the_year_before(run):
     ]
 
 
-SALES = records("company_id year sales", (1, 2021, 5), (1, 2023, 10), (1, 2024, 30), (2, 2024, 10), (3, 2024, 50), (4, 2024, 10))
+SALES = records(
+    "company_id year sales", (1, 2021, 5), (1, 2023, 10), (1, 2024, 30), (2, 2024, 10), (3, 2024, 50), (4, 2024, 10)
+)
 
 
 def test_sector_leaders_keep_ties(run):
@@ -297,14 +307,20 @@ def test_the_heatmap_has_no_growth_across_a_gap(run):
 
 
 def test_misspelled_and_missing_ratings_are_unrated(run):
-    rows = records("company_id year analyst_rating", (1, 2023, "SELL"), (1, 2024, "buy"), (2, 2024, None), (3, 2024, "BUY"))
+    rows = records(
+        "company_id year analyst_rating", (1, 2023, "SELL"), (1, 2024, "buy"), (2, 2024, None), (3, 2024, "BUY")
+    )
     shares = run(sectors.analyst_rating_distribution, analysis=rows)
     assert values(shares) == [(None, "BUY", 1, 100.0), ("Mills", "UNRATED", 2, 100.0)]
 
 
 def test_a_dividend_is_covered_by_equal_earnings(run):
     rows = records(
-        "company_id year dividend_yield earnings_yield", (1, 2024, 2, 2), (2, 2024, 4, -1), (3, 2024, 0, 1), (4, 2024, 9, None)
+        "company_id year dividend_yield earnings_yield",
+        (1, 2024, 2, 2),
+        (2, 2024, 4, -1),
+        (3, 2024, 0, 1),
+        (4, 2024, 9, None),
     )
     compared = run(sectors.dividend_vs_earnings_yield, financial_ratios=rows)
     assert values(compared, "company_id", "yield_gap", "covered", "sector_dividend_yield", "sector_earnings_yield") == [
@@ -317,7 +333,9 @@ def test_a_dividend_is_covered_by_equal_earnings(run):
 def test_key_ratios_differ_only_beyond_both_tolerances(run):
     reconciled = run(
         statements.reconcile_key_ratios,
-        analysis=records("company_id year roe debt_to_equity interest_cover asset_turnover", (9, 2024, 26.25, 0.6, 3, 0.07)),
+        analysis=records(
+            "company_id year roe debt_to_equity interest_cover asset_turnover", (9, 2024, 26.25, 0.6, 3, 0.07)
+        ),
         profitandloss=records("company_id year net_profit profit_before_tax interest sales", (9, 2024, 2, 3, 0, 1)),
         balancesheet=records("company_id year equity_capital borrowings total_assets", (9, 2024, 8, 4, 16)),
     )
@@ -333,7 +351,8 @@ def test_key_ratios_differ_only_beyond_both_tolerances(run):
 def test_risk_counts_returns_between_adjacent_market_days_only(run):
     closes = {1: (100, 200, 100), 2: (10, 10, 10), 9: (8, 0, 6)}
     rows = [(company, day(1, 1 + 3 * step), close) for company in closes for step, close in enumerate(closes[company])]
-    assert values(run(prices.stock_risk_profile, stock_prices=records("company_id price_date adjusted_close", *rows))) == [
+    stored = records("company_id price_date adjusted_close", *rows)
+    assert values(run(prices.stock_risk_profile, stock_prices=stored)) == [
         (1, 2, pytest.approx(1.5 * 126**0.5 * 100), pytest.approx(2.0), 50.0),
         (2, 2, 0.0, 0.0, 0.0),
         (9, 0, None, None, 25.0),
@@ -372,7 +391,8 @@ def test_streamed_bars(run):
 
 
 def test_streamed_ranges(run):
-    assert values(run(stream_year_ranges, stock_prices=ARRIVING)) == [(1, day(2, 29), day(3, 1, 2023), None, 9.0, 4.0, 2)]
+    ranges = run(stream_year_ranges, stock_prices=ARRIVING)
+    assert values(ranges) == [(1, day(2, 29), day(3, 1, 2023), None, 9.0, 4.0, 2)]
 
 
 def test_streamed_quality(run):
