@@ -99,7 +99,9 @@ def _rendered(segments: Column) -> Column:
 def _neighbouring_roles(turns: DataFrame) -> DataFrame:
     """For the parts of conversations that have several: the roles of the turns just before and after."""
     order = F.struct("turn", "role")
-    edges = turns.groupBy("conv_id", "part").agg(F.min(order)["role"].alias("first"), F.max(order)["role"].alias("last"))
+    edges = turns.groupBy("conv_id", "part").agg(
+        F.min(order)["role"].alias("first"), F.max(order)["role"].alias("last")
+    )
     in_order = Window.partitionBy("conv_id").orderBy("part")
     before, after = F.lag("last").over(in_order), F.lead("first").over(in_order)
     neighbours = edges.select("conv_id", "part", before.alias("role_before"), after.alias("role_after"))
@@ -155,7 +157,9 @@ def join_parts(parts: DataFrame) -> DataFrame:
         return F.transform(part["loss_spans"], lambda span: _span(span["start"] + start, span["end"] + start))
 
     in_order = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans")))
-    gathered = parts.where("NOT is_whole").groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), in_order.alias("parts"))
+    gathered = parts.where("NOT is_whole").groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"), in_order.alias("parts")
+    )
     ends = running_totals(F.transform("parts", lambda part: F.length(part["text"])))
     joined = gathered.select(
         "conv_id",

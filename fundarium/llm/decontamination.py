@@ -6,7 +6,6 @@ Bloom filter of the benchmark lets through. Excerpts are joined to items on thei
 with enough of them are tiled. None of these steps can lose a pair that tiling would accept.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -83,7 +82,7 @@ def _excerpt_reader(bloom_filter: Broadcast, min_match: int) -> Measure:
 
 
 def _excerpts(documents: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
-    """For each document its passing ``seeds``, the ``words`` under them with their ``positions``, and a key to these."""
+    """Per document its passing ``seeds``, the ``words`` under them with their ``positions``, and a key to these."""
     start = partial(_excerpt_reader, share(documents, _bloom_filter(items)), min_match)
     read = measured(F.col("text"), start, "seeds: array<long>, words: array<long>, positions: array<long>")
     excerpts = documents.select("doc_id", read.alias("read")).select("doc_id", "read.*")
@@ -153,8 +152,9 @@ def find_contamination(
         suspects = read.where(F.col("excerpt").isNotNull())
         excerpts = suspects.drop("doc_id").dropDuplicates(["excerpt"])
 
-        shared = excerpts.select("excerpt", F.explode("seeds").alias("seed")).join(_seed_index(items, min_match), "seed")
-        pairs = shared.groupBy("excerpt", "item", "lacking").agg(F.sum("cover").alias("cover")).where("cover >= lacking")
+        seeds = excerpts.select("excerpt", F.explode("seeds").alias("seed"))
+        shared = seeds.join(_seed_index(items, min_match), "seed").groupBy("excerpt", "item", "lacking")
+        pairs = shared.agg(F.sum("cover").alias("cover")).where("cover >= lacking")
         pairs = pairs.join(excerpts.drop("seeds"), "excerpt").join(items.drop("seeds"), "item")
         tiled = scratch.keep(_tiled(pairs, min_match))
 
@@ -176,7 +176,9 @@ def find_contamination(
         return Scratch(spark).keep(verdicts)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5
+) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns. A row goes by its own text only."""
     key = F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))
     verdicts = find_contamination(documents.select(key.alias("doc_id"), "text"), benchmark, min_match, threshold)

@@ -23,12 +23,14 @@ def running_totals(values: Column) -> Column:
     zero = F.lit(0).cast("long")
 
     def in_blocks(bound: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(bound) + 1, F.lit(_BLOCK)), lambda at: F.slice(bound, at, _BLOCK))
+        firsts = F.sequence(F.lit(1), F.size(bound) + 1, F.lit(_BLOCK))
+        return F.transform(firsts, lambda at: F.slice(bound, at, _BLOCK))
 
     def add_up(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda total, value: total + value))
         starts = F.slice(_totals_from(zero, sums), 1, F.size(blocks))
-        return F.flatten(F.zip_with(starts, blocks, lambda start, block: F.slice(_totals_from(start, block), 2, _BLOCK)))
+        totals = F.zip_with(starts, blocks, lambda start, block: F.slice(_totals_from(start, block), 2, _BLOCK))
+        return F.flatten(totals)
 
     return let(let(values, in_blocks), add_up)
 

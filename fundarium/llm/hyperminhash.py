@@ -40,7 +40,7 @@ def _fill_empty_buckets(registers: np.ndarray) -> None:
 
 
 def sketch_sets(hashes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """One row of registers for each of ``count`` sets, from hashes sorted by owner and value. An empty set has zeros."""
+    """The registers of each of ``count`` sets, from hashes sorted by owner and value. An empty set has zeros."""
     cells = owners * BUCKETS + (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
     lowest = run_starts(cells)
     mantissas, exponents = np.frexp((hashes[lowest] << _BUCKET_BITS >> (64 - _FRACTION_BITS) | 1).astype(np.float64))
@@ -59,7 +59,7 @@ def banding(similarity: float, max_miss: float) -> tuple[int, int]:
     """
     for size in range(_BAND_REGISTERS, 0, -1):
         bands, match = BUCKETS // size, similarity**size
-        chances = [math.comb(bands, shared) * match**shared * (1 - match) ** (bands - shared) for shared in range(bands)]
+        chances = [math.comb(bands, hits) * match**hits * (1 - match) ** (bands - hits) for hits in range(bands)]
         if unlikely := int(np.count_nonzero(np.cumsum(chances) <= max_miss)):
             return size, unlikely - 1
     return 1, 0
@@ -93,7 +93,7 @@ def chance_collisions(sizes: np.ndarray) -> np.ndarray:
 
 
 def estimate_similarities(registers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each two different sets, none empty: their collision-corrected Jaccard estimate, and the buckets it rests on."""
+    """For each two different sets, none empty: the collision-corrected Jaccard estimate, and the buckets behind it."""
     filled = (registers & _BORROWED == 0).astype(np.float32)
     owners, buckets = np.nonzero(filled)
     equal = shared_counts(buckets << 16 | registers[owners, buckets], owners, len(registers))

@@ -93,7 +93,8 @@ def _stray_tiles() -> Column:
     is_stray, strays = F.col("root") != F.col("core"), F.col("stray_blocks")
     own = F.when(is_stray, _block("stray_blocks", 0)).otherwise(strays + _block("core_blocks", 0))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("core_blocks")).otherwise(strays) - 1)
-    return F.transform(F.array_remove(partners, own), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
+    others = F.array_remove(partners, own)
+    return F.transform(others, lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
 
 
 def link_within_groups(

@@ -196,7 +196,8 @@ def personal_spans(text: Column, min_score: float = 0.5, recognizers: Sequence[R
         for hint, alike in groupby(enumerate(recognizers), lambda numbered: numbered[1].hint)
     ]
     kept = F.sort_array(F.filter(F.concat(*found), lambda span: span["score"] >= min_score))
-    return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    fields = ("kind", "start", "end", "score")
+    return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def masked(text: Column, spans: Column) -> Column:

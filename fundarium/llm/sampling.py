@@ -7,7 +7,7 @@ from fundarium.sources.scratch import Scratch
 
 
 def sample_per_label(rows: DataFrame, per_label: int, max_labels: int, scratch: Scratch) -> DataFrame:
-    """At most ``per_label`` rows for each value of ``label``, with the lowest distinct values of the 64-bit hash ``key``.
+    """At most ``per_label`` rows for each ``label``, with the lowest distinct values of the 64-bit hash ``key``.
 
     Labels with fewer rows are taken whole, and null labels not at all. Frequent labels are thinned
     during the scan to a little more than is wanted, and only the keys of those rows are gathered to

@@ -1,4 +1,7 @@
-"""Greedy string tiling with running Karp-Rabin hashes, after Wise, "String Similarity via Greedy String Tiling" (1993)."""
+"""Greedy string tiling with running Karp-Rabin hashes.
+
+The method is that of Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching" (1993).
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -65,7 +68,9 @@ def _mark(item: _Unmarked, document: _Unmarked, length: int) -> Iterator[Tile]:
                 yield Tile(int(item.positions[item_start]), int(document.positions[start]), length)
 
 
-def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, doc_positions: np.ndarray, min_match: int) -> list[Tile]:
+def greedy_tiles(
+    item_words: np.ndarray, doc_words: np.ndarray, doc_positions: np.ndarray, min_match: int
+) -> list[Tile]:
     """Tile the longest match that overlaps no tile, again and again, down to ``min_match`` words.
 
     The document may be given in part: ``doc_positions`` says where each of its given words stands.

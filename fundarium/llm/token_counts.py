@@ -36,7 +36,7 @@ def _pair_cells(codes: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Pieces with their log probabilities. An unknown character is one token, or one per byte with ``byte_fallback``."""
+    """Pieces and log probabilities. An unknown character is one token, or one per byte with ``byte_fallback``."""
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
         self.scores, self.byte_fallback = dict(scores), byte_fallback
@@ -169,6 +169,6 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     """
     model_bytes = Path(model_file).read_bytes()
     vocabulary = Vocabulary.of(SentencePieceProcessor(model_proto=model_bytes))
-    shared = share(documents, (model_bytes, vocabulary))
-    counted = measured(F.col("text"), partial(_counter, shared), "n_tokens: long, log_probability: double", _SLICE_BYTES)
+    start = partial(_counter, share(documents, (model_bytes, vocabulary)))
+    counted = measured(F.col("text"), start, "n_tokens: long, log_probability: double", _SLICE_BYTES)
     return documents.select("doc_id", counted.alias("counted")).select("doc_id", "counted.*")

@@ -89,7 +89,7 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     literals = F.when(F.size("literals") > 0, F.col("literals")).otherwise(F.array(F.lit(_ANY_URL)))
     choices = rules.dropna().withColumn("token", F.explode(literals)).drop("literals")
     frequencies = _addresses(pages).select(F.explode(_tokens()).alias("token")).groupBy("token").count()
-    # Where the rules are small enough to broadcast, Spark moves this below the count, and other tokens are not shuffled.
+    # If the rules are few enough to broadcast, Spark moves this below the count, and other tokens are not shuffled.
     frequencies = frequencies.join(choices.select("token"), "token", "left_semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     counted = attach(choices, frequencies, ["token"])

@@ -92,5 +92,6 @@ def test_held_out_sample_documents_are_right_without_their_labels(spark, sample_
     sample = read_table(spark, sample_dir, "documents")
     hidden = sample.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)"))
     hidden.write.parquet(str(tmp_path / "documents.parquet"))
-    pairs = values(document_languages(spark, str(tmp_path)).where("held_out").join(sample, "doc_id"), "lang", "lang_pred")
+    held_out = document_languages(spark, str(tmp_path)).where("held_out")
+    pairs = values(held_out.join(sample, "doc_id"), "lang", "lang_pred")
     assert len(pairs) > 200 and sum(actual == found for actual, found in pairs) >= 0.98 * len(pairs)

@@ -44,8 +44,9 @@ def test_counts_equal_plain_viterbi_with_ties_and_unknown_characters(byte_fallba
 
 def test_counts_equal_those_of_the_library_s_own_unigram_segmenter(model, sample_documents):
     # The file scores spaces -1e9, next to which the library's single-precision sums lose all small scores.
-    stored = Path(tokenizer_path(COUNTING_TOKENIZER)).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
-    unigram = SentencePieceProcessor(model_proto=stored + AS_UNIGRAM)
+    stored = Path(tokenizer_path(COUNTING_TOKENIZER)).read_bytes()
+    rescored = stored.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
+    unigram = SentencePieceProcessor(model_proto=rescored + AS_UNIGRAM)
     scores = {piece: unigram.get_score(unigram.piece_to_id(piece)) for piece in Vocabulary.of(model).scores}
     texts = sorted({word for row in sample_documents[:100] for word in row["text"].split()})
     counts, _ = segment(Vocabulary(scores, byte_fallback=True), [model.normalize(text) for text in texts])

@@ -74,9 +74,10 @@ def test_only_the_rules_own_tokens_are_counted(spark):
 
 
 def test_odd_rows_and_rules(spark):
-    sites = [("allow", "A.org", None), ("block", "a.org", ""), ("block", "a.org", ""), (None, "b.org", "/"), ("x", None, "/")]
+    sites = [("allow", "A.org", None), *[("block", "a.org", "")] * 2, (None, "b.org", "/"), ("x", None, "/")]
     rules = site_rules(table(spark, "verdict string, host string, path string", sites))
-    rows = [(None, "http://a.org"), *[(1, "http://b.org/")] * 2, (2, "http://a.org/" + "x/" * 200_000), (3, "http://a.orgy")]
+    very_long = "http://a.org/" + "x/" * 200_000
+    rows = [(None, "http://a.org"), *[(1, "http://b.org/")] * 2, (2, very_long), (3, "http://a.orgy")]
     assert values(judge_urls(pages(spark, rows), rules, default="hold"), "page_id", "rule", "verdict") == [
         (None, "a.org", "block"),
         *[(1, None, "hold")] * 2,
