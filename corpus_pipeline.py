@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given. What becomes o
 and empty tables is stated by the operator that each stage calls.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,13 @@ from fundarium.llm.pii import mask_personal_data
 from fundarium.llm.tokenizing import tokenizer_path
 from fundarium.llm.toxicity import drop_toxic
 from fundarium.operators.partitioning import spread
+from fundarium.session import build_session
 from fundarium.sources.scratch import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled ones among the documents, and drop all that score 0.7 or more."""
-    return drop_toxic(spread(docs), toxicity_model(docs, sf_dir))
+    """Learn toxicity from the folder's labelled documents, and drop all that score 0.7 or more."""
+    return drop_toxic(spread(docs), toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return pack(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--tables", required=True, metavar="DIR", help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, metavar="DIR", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.tables).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
