@@ -52,9 +52,10 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, corpus):
     assert values(docs.where("doc_id = 5"), "text", "n_chars") == [("Write to [EMAIL] today.", 23)]
 
 
-def test_the_sequences_decode_to_the_documents_that_were_kept(spark, corpus):
-    pieces = []
-    for row in corpus_pipeline.run(spark, corpus).collect():
+def test_the_written_sequences_decode_to_the_documents_that_were_kept(spark, corpus, tmp_path):
+    out, pieces = str(tmp_path / "sequences"), []
+    corpus_pipeline.main(["--tables", corpus, "--out", out])
+    for row in spark.read.parquet(out).collect():
         parts = np.split(np.frombuffer(row.token_ids, "<u4"), np.cumsum(row.lengths))
         pieces += zip(row.doc_ids, row.starts, (part.tolist() for part in parts))
     ids = {}
