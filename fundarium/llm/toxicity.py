@@ -112,22 +112,28 @@ def follow_the_leader(
     return z, root_n
 
 
+def _repeated_grams(reader: WordReader, texts: pa.Array) -> np.ndarray:
+    """For each coordinate, whether several texts have it. A gram in just one could only be memorized."""
+    everything, holders = np.broadcast_to(True, _DIMENSIONS), np.zeros(_DIMENSIONS, np.uint8)
+    for part in slices(texts):
+        found, counts = np.unique(_features(reader, part, everything)[1], return_counts=True)
+        holders[found] = np.minimum(holders[found] + counts, 2)
+    holders[_BIAS] = 2
+    return holders == 2
+
+
 def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
-    """The learner's state after one shard. A gram in just one of its texts could only be memorized, and is left out."""
+    """The learner's state after one shard, for the grams that are repeated in it."""
     shard, reader = shard.sort_by([("key", "ascending"), ("label", "ascending")]), WordReader.alphanumeric()
-    parts, everything = list(slices(shard["text"].combine_chunks())), np.ones(_DIMENSIONS, bool)
-    seen = np.sort(np.concatenate([_features(reader, texts, everything)[1].astype(np.int32) for texts in parts]))
-    repeated = np.zeros(_DIMENSIONS, bool)
-    repeated[seen[1:][seen[1:] == seen[:-1]]] = repeated[_BIAS] = True
-    known = np.flatnonzero(repeated)
-
-    examples = []
-    for texts in parts:
-        owners, coordinates, values = _features(reader, texts, repeated)
-        cuts = run_starts(owners)[1:]
-        examples += zip(np.split(np.searchsorted(known, coordinates), cuts), np.split(values, cuts))
+    texts = shard["text"].combine_chunks()
+    repeated = _repeated_grams(reader, texts)
+    known, examples = np.flatnonzero(repeated), []
+    for part in slices(texts):
+        owners, coordinates, values = _features(reader, part, repeated)
+        places, cuts = np.searchsorted(known, coordinates).astype(np.int32), run_starts(owners)[1:]
+        examples += zip(np.split(places, cuts), np.split(values.astype(np.float32), cuts))
     z, root_n = follow_the_leader(examples, shard["label"].to_pylist(), len(known), training)
-    return pa.table({"coordinate": known, "z": z, "root_n": root_n})
+    return pa.table({"coordinate": np.int32(known), "z": np.float32(z), "root_n": np.float32(root_n)})
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -152,12 +158,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         rows, size = examples.agg(F.count("*"), F.sum("bytes")).first()
         shards = math.ceil(max(1, rows / _SHARD_ROWS, (size or 0) / _SHARD_BYTES))
         states = examples.groupBy(F.pmod("key", F.lit(shards))).applyInArrow(
-            lambda shard: _train_shard(shard, training), "coordinate long, z double, root_n double"
+            lambda shard: _train_shard(shard, training), "coordinate int, z float, root_n float"
         )
         means = states.groupBy("coordinate").agg(*((F.sum(name) / shards).alias(name) for name in ("z", "root_n")))
         surviving = means.where(F.abs("z") > training.l1).toArrow().sort_by("coordinate")
     coordinates, z, root_n = (column.to_numpy() for column in surviving.columns)
-    return ToxicityModel(coordinates.astype(np.int32), training.weights(z, root_n).astype(np.float32))
+    return ToxicityModel(coordinates, training.weights(z, root_n).astype(np.float32))
 
 
 def _scorer(shared: Broadcast) -> Measure:
