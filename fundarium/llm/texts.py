@@ -24,7 +24,8 @@ _UNSPACED = ((0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[str]]:
     """Consecutive whole texts, about ``size`` bytes at a time. Null is empty, and broken UTF-8 becomes U+FFFD."""
     gathered, held = [], 0
-    for raw in texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False):
+    for text in texts.cast(pa.large_binary()):
+        raw = text.as_py() or b""
         gathered.append(raw.decode(errors="replace"))
         held += len(raw) + 64
         if held >= size:
