@@ -2,6 +2,8 @@
 
 The update is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Each
 coordinate has its own learning rate, and the L1 penalty leaves all but a few weights at exactly zero.
+Grams are scaled by their log-count ratios, after Wang and Manning, "Baselines and Bigrams" (2012), so
+that a few labels are enough for a telling word to get past that penalty.
 """
 
 import math
@@ -31,6 +33,8 @@ _STEM_LENGTHS = (4, 6)
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs are many and mostly rare, so they count less and need more evidence to get a weight.
 _PAIR_VALUE = 0.25
+# A gram's ratio is taken as if so many more texts had it, in the proportions of the two labels.
+_PRIOR_TEXTS = 4
 
 _SHARD_ROWS = 5_000
 _SHARD_BYTES = 16 << 20
@@ -122,8 +126,21 @@ def _repeated_grams(reader: WordReader, texts: pa.Array) -> np.ndarray:
     return holders == 2
 
 
+def toxic_leanings(examples: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], size: int) -> np.ndarray:
+    """For each coordinate, the log of how much likelier it is among toxic texts' grams than among clean ones'.
+
+    It is 0 for those that are no likelier there: harmless words do not make up for an insult.
+    """
+    holders = np.zeros((2, size))
+    for (coordinates, _), label in zip(examples, labels):
+        holders[label, coordinates] += 1
+    totals = holders.sum(axis=1, keepdims=True) + 1
+    clean, toxic = holders * (totals.sum() / totals) + _PRIOR_TEXTS
+    return np.log(toxic / clean).clip(min=0).astype(np.float32)
+
+
 def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
-    """The learner's state after one shard, for the grams that are repeated in it."""
+    """The learner's state after one shard, for the grams that are repeated in it and lean towards toxic texts."""
     shard, reader = shard.sort_by([("key", "ascending"), ("label", "ascending")]), WordReader.alphanumeric()
     texts = shard["text"].combine_chunks()
     repeated = _repeated_grams(reader, texts)
@@ -132,8 +149,15 @@ def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
         owners, coordinates, values = _features(reader, part, repeated)
         places, cuts = np.searchsorted(known, coordinates).astype(np.int32), run_starts(owners)[1:]
         examples += zip(np.split(places, cuts), np.split(values.astype(np.float32), cuts))
-    z, root_n = follow_the_leader(examples, shard["label"].to_pylist(), len(known), training)
-    return pa.table({"coordinate": np.int32(known), "z": np.float32(z), "root_n": np.float32(root_n)})
+
+    labels = shard["label"].to_pylist()
+    scales = np.where(known == _BIAS, 1, toxic_leanings(examples, labels, len(known)))
+    for number, (places, values) in enumerate(examples):
+        scaled = values * scales[places]
+        examples[number] = places[scaled > 0], scaled[scaled > 0]
+    z, root_n = follow_the_leader(examples, labels, len(known), training)
+    state = {"coordinate": np.int32(known), "z": np.float32(z), "root_n": np.float32(root_n), "scale": scales}
+    return pa.table(state).filter(scales > 0)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -158,12 +182,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         rows, size = examples.agg(F.count("*"), F.sum("bytes")).first()
         shards = math.ceil(max(1, rows / _SHARD_ROWS, (size or 0) / _SHARD_BYTES))
         states = examples.groupBy(F.pmod("key", F.lit(shards))).applyInArrow(
-            lambda shard: _train_shard(shard, training), "coordinate int, z float, root_n float"
+            lambda shard: _train_shard(shard, training), "coordinate int, z float, root_n float, scale float"
+        )
+        means = states.groupBy("coordinate").agg(
+            *((F.sum(name) / shards).alias(name) for name in ("z", "root_n")), F.avg("scale").alias("scale")
         )
-        means = states.groupBy("coordinate").agg(*((F.sum(name) / shards).alias(name) for name in ("z", "root_n")))
         surviving = means.where(F.abs("z") > training.l1).toArrow().sort_by("coordinate")
-    coordinates, z, root_n = (column.to_numpy() for column in surviving.columns)
-    return ToxicityModel(coordinates, training.weights(z, root_n).astype(np.float32))
+    coordinates, z, root_n, scales = (column.to_numpy() for column in surviving.columns)
+    return ToxicityModel(coordinates, (training.weights(z, root_n) * scales).astype(np.float32))
 
 
 def _scorer(shared: Broadcast) -> Measure:
