@@ -10,7 +10,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundarium.operators.joins import attach
+from fundarium.operators.joins import attach, broadcast_if_few
+from fundarium.operators.partitioning import repeat_rows
 from fundarium.sources.scratch import Scratch
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
@@ -18,6 +19,7 @@ _HOST_OR_SUBDOMAIN = r"\A(?:[^/?]*\.)?"
 _TOKEN_BOUNDARY = r"(?:[^a-z0-9]|\A|\z)"
 # Every URL is given this token, and rules without a literal are filed under it.
 _ANY_URL = ""
+_URLS_PER_KEY = 200_000
 
 
 def _lower(text: Column) -> Column:
@@ -85,23 +87,48 @@ def _tokens() -> Column:
 
 
 def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
-    """File each compiled rule under one ``token``: its literal in the fewest ``pages``, the longest among ties."""
+    """File each compiled rule under one ``token``: its literal in the fewest ``urls``, the longest among ties."""
     literals = F.when(F.size("literals") > 0, F.col("literals")).otherwise(F.array(F.lit(_ANY_URL)))
     choices = rules.dropna().withColumn("token", F.explode(literals)).drop("literals")
     frequencies = _addresses(pages).select(F.explode(_tokens()).alias("token")).groupBy("token").count()
     # If the rules are few enough to broadcast, Spark moves this below the count, and other tokens are not shuffled.
     frequencies = frequencies.join(choices.select("token"), "token", "left_semi")
-    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
-    counted = attach(choices, frequencies, ["token"])
-    return counted.groupBy("is_site", "name", "verdict", "regex").agg(F.min(rarity)["token"].alias("token"))
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("urls"), -F.length("token"), "token")
+    rule = ("is_site", "name", "verdict", "regex")
+    filed = attach(choices, frequencies, ["token"]).groupBy(*rule).agg(F.min(rarity).alias("rarest"))
+    return filed.select(*rule, "rarest.token", "rarest.urls")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def fetch_rules(pages: DataFrame, rules: DataFrame, urls_per_key: int = _URLS_PER_KEY) -> DataFrame:
+    """Each page once for every rule that is filed under one of its tokens, and once more with a null ``token``.
+
+    Tokens without rules are dropped before they meet the index. The pages of a frequent token are
+    dealt into parts of about ``urls_per_key``, and each part gets its own copy of the token's rules.
+    So an index too large to broadcast is joined evenly, even if all pages are on one host.
+    """
+    scratch, key = Scratch(pages.sparkSession), F.xxhash64("token")
+    index = scratch.keep(index_rules(rules, pages).where("urls > 0").withColumn("key", key))
+    filed = index.groupBy("key").agg(F.ceil(F.max("urls") / urls_per_key).alias("parts"))
+    filed = broadcast_if_few(scratch.keep(filed))
+    index = index.join(filed, "key").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    tokens = _addresses(pages).withColumn("token", F.explode(F.array_append(_tokens(), F.lit(None).cast("string"))))
+    page_hash, stands_for_page = F.xxhash64("page_id", _address()), F.col("token").isNull()
+    tokens = tokens.withColumn("key", F.when(stands_for_page, page_hash).otherwise(key)).join(filed, "key", "left")
+    wanted = tokens.where(stands_for_page | F.col("parts").isNotNull())
+    dealt = wanted.withColumn("part", F.coalesce(F.pmod(page_hash, "parts"), page_hash))
+    return dealt.drop("key", "parts").join(index.drop("key", "parts", "urls"), ["token", "part"], "left")
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", urls_per_key: int = _URLS_PER_KEY
+) -> DataFrame:
     """Judge ``pages`` (page_id, url) by ``rules``: results of ``site_rules`` and ``pattern_rules``, or their union.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the path
     goes on up to ``?`` or ``#``. Site rules come before patterns, and among either the longest wins.
-    Ties go to ``block``, and then to the last name. Spark broadcasts the rules only if they are small.
+    Ties go to ``block``, and then to the last name. Spark broadcasts the rules only if they are small;
+    otherwise ``urls_per_key`` bounds a task's share of a frequent token, without changing the result.
 
     Returns one row per input row: page_id, host, path, the winning site ``rule`` and the winning
     ``pattern`` (null if none fits), and the ``verdict``, which is ``default`` if neither does.
@@ -110,10 +137,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     judged like any other. Rules with a null in them, and other columns, are ignored. No pages give
     no rows.
     """
-    index = Scratch(pages.sparkSession).keep(index_rules(rules, pages))
-    # The null token fetches nothing. Its row stands for the page, whether or not a rule fits.
-    tokens = F.explode(F.array_append(_tokens(), F.lit(None).cast("string")))
-    candidates = _addresses(pages).withColumn("token", tokens).join(index, "token", "left")
+    # The row with the null token stands for the page, whether or not a rule fits.
+    candidates = fetch_rules(pages, rules, urls_per_key)
     fitting = candidates.where(F.col("token").isNull() | (F.regexp_instr(_address(), F.col("regex")) > 0))
 
     def winner(among: Column) -> Column:
@@ -124,7 +149,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         winner(~F.col("is_site")).alias("pattern"),
         F.count_if(F.col("token").isNull()).alias("copies"),
     )
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return judged.where("copies = 1").union(repeat_rows(judged.where("copies > 1"), "copies")).select(
         "page_id",
         "host",
         "path",

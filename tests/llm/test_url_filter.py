@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from fundarium.llm.jobs import crawl_rules, url_verdicts
-from fundarium.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
+from fundarium.llm.url_filter import fetch_rules, index_rules, judge_urls, pattern_rules, site_rules
 from tests.llm.support import assert_runs_in_the_jvm, jumbles, table
 from tests.support import values
 
@@ -73,6 +76,35 @@ def test_only_the_rules_own_tokens_are_counted(spark):
     assert plan.index("count(1)") < plan.index("LeftSemi")
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """No table is broadcast for its small size, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_one_host_with_all_pages_is_joined_evenly_without_broadcasting_the_rules(spark, as_if_large):
+    crawl = spark.range(4000).selectExpr("id AS page_id", "concat('http://hot.org/', id % 2, '/') AS url")
+    rules = patterns(spark, [("allow", "||hot^"), ("block", "||hot.org/1/"), ("block", "^absent^")])
+    fetched = fetch_rules(crawl, rules, urls_per_key=50)
+    assert values(fetched.groupBy("token").count()) == [(None, 4000), ("1", 2000), ("hot", 4000)]
+    assert max(rows for _, rows in values(fetched.groupBy(F.spark_partition_id()).count())) < 2000
+
+    expected = [(number, "block" if number % 2 else "allow") for number in range(4000)]
+    assert values(judge_urls(crawl, rules, urls_per_key=50), "page_id", "verdict") == expected
+
+
+def test_a_mass_of_repeated_rows_comes_back_whole(spark):
+    crawl = spark.range(25_001).selectExpr("sign(id) AS page_id", "'http://a.net/es/' AS url")
+    counts = judge_urls(crawl, crawl_rules(spark)).groupBy("page_id", "verdict").count()
+    assert values(counts) == [(0, "block", 1), (1, "block", 25_000)]
+
+
 def test_odd_rows_and_rules(spark):
     sites = [("allow", "A.org", None), *[("block", "a.org", "")] * 2, (None, "b.org", "/"), ("x", None, "/")]
     rules = site_rules(table(spark, "verdict string, host string, path string", sites))
