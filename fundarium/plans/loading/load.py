@@ -178,7 +178,7 @@ class Load:
 
     def _provisional_ids(self, spec: TableSpec) -> DataFrame | None:
         """If this load has inserted into the table provisionally, the id that each of those rows got."""
-        issued = self.warehouse.note_of_load(spec.name, self.load_id)
+        issued = self.warehouse.note(spec.name, part_of(self.load_id))
         return self.audit.read(issued) if issued else None
 
     def _is_inserted(self, spec: TableSpec) -> bool:

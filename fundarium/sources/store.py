@@ -1,9 +1,13 @@
 """A folder of plain Parquet and CSV tables, changed by writing first and renaming afterwards.
 
-A table is ``<name>.parquet`` or ``<name>.csv``, and any reader can open it. New rows are written to
-``_staging`` and then renamed to be the table, or one *part* of it: a subfolder like ``load=7``. So a
-failed write leaves a table as it was, and a table can be replaced by rows read from itself. What
-stood there before is kept in ``_replaced``. One process writes to a folder at a time.
+A table is ``<name>.parquet`` or ``<name>.csv``. New rows are written to ``_staging`` and then renamed
+to be the table, or one *part* of it: a subfolder like ``load=7``. A load appears by that one rename,
+which moves no stored row. A table that is a single file or a flat folder cannot take subfolders,
+so its loads lie next to it, in ``<name>.added.parquet``.
+
+A change that needs several renames first moves what it replaces to ``_pending``. Until its last
+rename takes that folder on to ``_replaced``, the earlier rows are the ones that count: readers find
+them there, and an error or the next write puts them back. One process writes to a folder at a time.
 """
 
 import errno
@@ -32,8 +36,10 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The part that a table's rows become when its first load is added. No load's id is spelled like this.
+# The part that holds the rows of a table of loads after a rewrite. No load's id is spelled like this.
 _INITIAL_PART = "load=@initial"
+# In _pending and _replaced: the name for a whole table, and the ending that says that a place was empty.
+_WHOLE, _NOTHING = "all", "@nothing"
 
 
 class Batch(NamedTuple):
@@ -53,9 +59,16 @@ def _options(table: str) -> dict[str, str]:
     return _CSV_OPTIONS if table.endswith(".csv") else {"format": "parquet"}
 
 
-def _place(table: str, part: str | None = None) -> str:
-    folder = table if table.endswith(".csv") else f"{table}.parquet"
-    return f"{folder}/{part}" if part else folder
+def _folder_of(table: str) -> str:
+    return table if table.endswith(".csv") else f"{table}.parquet"
+
+
+def _added_to(table: str) -> str:
+    return f"{table.removesuffix('.csv')}.added.csv" if table.endswith(".csv") else f"{table}.added"
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2].removesuffix(_NOTHING)
 
 
 class Store:
@@ -67,15 +80,40 @@ class Store:
         self.root = self.files.absolute(str(root))
 
     def path(self, table: str, part: str | None = None) -> str:
-        return f"{self.root}/{_place(table, part)}"
+        return "/".join(filter(None, (self.root, _folder_of(table), part)))
+
+    def _versions(self, folder: str, table: str) -> str:
+        """Where a table's earlier rows lie within ``folder``, which is below _pending or _replaced."""
+        return f"{self.root}/{folder}/{quote(table, safe='')}"
+
+    def _published(self, table: str, part: str | None = None) -> list[str]:
+        """The paths of a table or part, as the last change that came to its end left them."""
+        earlier = {_last_name(path): path for path in self.files.paths(f"{self._versions('_pending/*', table)}/*")}
+        whole = earlier.pop(_WHOLE, self.path(table))
+        if part:
+            paths = [earlier.get(part, f"{whole}/{part}")]
+        elif earlier:
+            paths = ({_last_name(path): path for path in self.files.paths(f"{whole}/*=*")} | earlier).values()
+        else:
+            paths = [whole]
+        return [path for path in paths if not path.endswith(_NOTHING) and self.files.exists(path)]
 
     def locations(self, table: str) -> list[str]:
         """The files or folders that make up a table; none if there is no such table."""
-        return [path for path in [self.path(table)] if self.files.exists(path)]
+        return self._published(table) + self._published(_added_to(table))
 
     def __contains__(self, table: str) -> bool:
         return bool(self.locations(table))
 
+    def _consists_of_loads(self, table: str) -> bool:
+        paths = self._published(table)
+        return any(_last_name(path).startswith("load=") or self.files.count(f"{path}/load=*") for path in paths)
+
+    def _holder(self, table: str, part: str | None) -> str:
+        """The table under whose name a part lies: a load may belong next to the table itself."""
+        is_load = part and part.startswith("load=")
+        return _added_to(table) if is_load and not self._consists_of_loads(table) and table in self else table
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows, without a column for its parts. A missing table is an error."""
         if not (locations := self.locations(table)):
@@ -84,55 +122,96 @@ class Store:
 
     def read_parts(self, table: str, parts: Iterable[str | None], schema: StructType | str) -> DataFrame:
         """The rows of those ``parts`` that exist, where None is the whole table. No other part is even listed."""
-        paths = (self.path(table, part) for part in parts)
-        return self._load(table, [path for path in paths if self.files.exists(path)], schema)
+        paths = [path for part in parts for path in self._published(self._holder(table, part), part)]
+        return self._load(table, paths, schema)
 
     def _load(self, table: str, paths: list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(paths, schema=schema, recursiveFileLookup=True, mode="FAILFAST", **_options(table))
 
     def note(self, table: str, part: str | None = None) -> str | None:
         """The note that the table or part was staged with, if any."""
-        path = f"{self.path(table, part)}/_NOTE"
-        return self.files.read_text(path) if self.files.exists(path) else None
+        notes = (f"{path}/_NOTE" for path in self._published(self._holder(table, part), part))
+        return next((self.files.read_text(path) for path in notes if self.files.exists(path)), None)
+
+    def has_load(self, table: str, load_id: str) -> bool:
+        """Whether a load was ever added to the table, even if the table has been rewritten since."""
+        part = part_of(load_id)
+        return any(
+            self._published(name, part) or self.files.count(f"{self._versions('_replaced/*', name)}/{_WHOLE}/{part}")
+            for name in (table, _added_to(table))
+        )
+
+    def state_of(self, table: str) -> str:
+        """A short text that changes whenever the table gets a load or is replaced."""
+        loads = [self.files.count(self.path(name, "load=*")) for name in (table, _added_to(table))]
+        return f"{loads} loads, replaced {self.files.count(self._versions('_replaced/*', table))} times"
+
+    def _unused_path(self) -> str:
+        return f"{self.root}/_staging/{uuid4().hex}"
 
     def stage(
         self, table: str, rows: DataFrame, part: str | None = None, by: str | None = None, note: str | None = None
     ) -> Batch:
-        """Write rows, in one subfolder per value of ``by`` if that is given, without showing them to readers."""
-        folder = f"{self.root}/_staging/{uuid4().hex}"
-        rows.write.save(folder, partitionBy=by, **_options(table))
+        """Write rows, in one subfolder per value of ``by`` if that is given, without showing them to readers.
+
+        A table that consists of loads still does after a rewrite, so that it can take more of them.
+        """
+        folder, as_load = self._unused_path(), not (part or by) and self._consists_of_loads(table)
+        rows.write.save(f"{folder}/{_INITIAL_PART}" if as_load else folder, partitionBy=by, **_options(table))
         if note:
             self.files.create_text(f"{folder}/_NOTE", note)
-        return Batch(table, folder, part)
+        return Batch(self._holder(table, part), folder, part)
 
     def publish(self, *batches: Batch) -> None:
-        """Put all ``batches`` in place. They are gathered in ``_ready`` first, so that ``recover`` can finish."""
-        if not batches:
-            return
-        name = uuid4().hex
-        gathered, ready = f"{self.root}/_staging/{name}", f"{self.root}/_ready/{name}"
-        for batch in batches:
-            self.files.move(batch.folder, f"{gathered}/{quote(_place(batch.table, batch.part), safe='')}")
-        self.files.move(gathered, ready)
-        self._put_in_place(ready)
-        self.files.remove_own(ready)
-
-    def recover(self) -> None:
-        """Before a job starts to write: finish the renames of one that was stopped in the middle of ``publish``."""
-        for ready in self.files.paths(f"{self.root}/_ready/*"):
-            self._put_in_place(ready)
-
-    def _put_in_place(self, ready: str) -> None:
-        while waiting := self.files.paths(f"{ready}/*"):
-            for folder in waiting:
-                place = unquote(folder.rpartition("/")[2])
-                table, _, name = place.rpartition("/")
-                whole, target = f"{self.root}/{table}", f"{self.root}/{place}"
-                if name.startswith("load=") and self.files.exists(whole) and not self.files.count(f"{whole}/load=*"):
-                    self.files.move(whole, f"{ready}/{quote(f'{table}/{_INITIAL_PART}', safe='')}")
+        """Put all ``batches`` in place. If that fails, every table is as it was, and stays so."""
+        for table in {name for batch in batches for name in (batch.table, _added_to(batch.table))}:
+            self.recover(table)
+        moves = {(batch.table, batch.part): batch.folder for batch in batches}
+        outdated = (_added_to(batch.table) for batch in batches if not batch.part)
+        moves |= {(table, None): None for table in outdated if self.files.exists(self.path(table))}
+        if len(moves) > 1 or not all(self._is_free(*place) for place in moves):
+            self._exchange(moves)
+        else:
+            for place, folder in moves.items():
+                self.files.move(folder, self.path(*place))
+
+    def _is_free(self, table: str, part: str | None) -> bool:
+        """Whether a single rename can fill a place."""
+        return not self.files.exists(self.path(table, part)) and (not part or self.files.exists(self.path(table)))
+
+    def _exchange(self, moves: dict[tuple[str, str | None], str | None]) -> None:
+        """Put a folder, or nothing, in the place of each table or part."""
+        change = uuid4().hex
+        try:
+            for (table, part), folder in moves.items():
+                target, versions = self.path(table, part), self._versions(f"_pending/{change}", table)
+                earlier = f"{versions}/{part if part and self.files.exists(self.path(table)) else _WHOLE}"
                 if self.files.exists(target):
-                    self.files.move(target, f"{self.root}/_replaced/{place}/{uuid4().hex}")
-                self.files.move(folder, target)
+                    self.files.move(target, earlier)
+                else:
+                    self.files.create_text(earlier + _NOTHING, "")
+                if folder:
+                    self.files.move(folder, target)
+            self.files.move(f"{self.root}/_pending/{change}", f"{self.root}/_replaced/{change}")
+        finally:
+            for pending in self.files.paths(f"{self.root}/_pending/{change}"):
+                self._undo(pending)
+
+    def recover(self, table: str | None = None) -> None:
+        """Undo the changes, to one ``table`` or to any, whose process was stopped between two renames."""
+        for pending in self.files.paths(f"{self.root}/_pending/*"):
+            if table is None or self.files.exists(self._versions(f"_pending/{_last_name(pending)}", table)):
+                self._undo(pending)
+
+    def _undo(self, pending: str) -> None:
+        for earlier in self.files.paths(f"{pending}/*/*"):
+            table, part = unquote(earlier.split("/")[-2]), _last_name(earlier)
+            target = self.path(table, None if part == _WHOLE else part)
+            if self.files.exists(target):
+                self.files.move(target, self._unused_path())
+            if not earlier.endswith(_NOTHING):
+                self.files.move(earlier, target)
+        self.files.move(pending, self._unused_path())
 
     def replace(self, table: str, rows: DataFrame, by: str | None = None, note: str | None = None) -> None:
         """Make ``rows`` the whole table, even if there are none."""
@@ -140,6 +219,7 @@ class Store:
 
     def append(self, table: str, rows: DataFrame, by: str | None = None) -> None:
         """Add files to a report or log by Spark's own append. Readers may see some of them before the others."""
+        self.recover(table)
         rows.write.save(self.path(table), mode="append", partitionBy=by, **_options(table))
 
     def save(self, table: str, rows: DataFrame, replace: bool = False) -> int:

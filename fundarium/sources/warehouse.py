@@ -3,6 +3,7 @@
 import os
 from collections.abc import Mapping
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,9 @@ class Warehouse(Store):
         link = f"{self.root}/{_BASE_LINK}"
         return Warehouse(self.spark, self.files.read_text(link)) if self.files.exists(link) else None
 
-    def _receiver(self, table: str) -> str:
-        """The table in this folder that takes the loads for ``table``."""
-        return f"{table}.added" if self.base and not self.files.exists(self.path(table)) else table
-
     def locations(self, table: str) -> list[str]:
-        own = self._receiver(table)
-        return ([] if own == table else self.base.locations(table)) + super().locations(own)
+        inherited = self.base.locations(table) if self.base and not self._published(table) else []
+        return inherited + super().locations(table)
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, without rows if nothing has been loaded into it yet."""
@@ -64,9 +61,13 @@ class Warehouse(Store):
         return [column for column in TABLES[table].types if any(column not in columns for columns in written)]
 
     def create_tables(self) -> None:
-        """Add those of the ten tables that do not exist yet, without rows."""
+        """Add those of the ten tables that do not exist yet, each as one load without rows."""
+
+        def stage(name: str) -> Batch:
+            return self.stage_table(TABLES[name], self.or_empty(name), uuid4().hex)
+
         self.recover()
-        self.replace_tables({name: self.or_empty(name) for name in TABLES if name not in self})
+        self.publish(*side_by_side(self.spark, stage, [name for name in TABLES if name not in self]))
 
     def stage_table(
         self, spec: TableSpec, rows: DataFrame, load_id: str | None = None, note: str | None = None
@@ -76,9 +77,7 @@ class Warehouse(Store):
         Each file is sorted by company, so that Parquet statistics can stand in for an index.
         """
         clustered = spec.conform(rows).sortWithinPartitions(*spec.clustering)
-        if load_id is None:
-            return self.stage(spec.name, clustered)
-        return self.stage(self._receiver(spec.name), clustered, part_of(load_id), note=note)
+        return self.stage(spec.name, clustered, None if load_id is None else part_of(load_id), note=note)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace stored tables, and any others next to them, once all of them are written."""
@@ -89,21 +88,7 @@ class Warehouse(Store):
         self.publish(*side_by_side(self.spark, stage, tables))
 
     def rows_of_load(self, table: str, load_id: str) -> DataFrame:
-        return self.read_parts(self._receiver(table), [part_of(load_id)], SCHEMAS[table])
-
-    def note_of_load(self, table: str, load_id: str) -> str | None:
-        return self.note(self._receiver(table), part_of(load_id))
-
-    def has_load(self, table: str, load_id: str) -> bool:
-        """Whether a load was ever added to the table, even if the table has been rewritten since."""
-        versions = (self.path(table), self.path(f"{table}.added"), f"{self.root}/_replaced/{table}.parquet/*")
-        return any(self.files.count(f"{version}/{part_of(load_id)}") for version in versions)
-
-    def state_of(self, table: str) -> str:
-        """A short text that changes whenever the table gets a load or is replaced."""
-        own = self._receiver(table)
-        loads, versions = f"{self.path(own)}/load=*", f"{self.root}/_replaced/{own}.parquet/*"
-        return f"{own}: {self.files.count(loads)} loads, {self.files.count(versions)} replaced"
+        return self.read_parts(table, [part_of(load_id)], SCHEMAS[table])
 
 
 Tables = Warehouse | Mapping[str, DataFrame]

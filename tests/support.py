@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from fundarium.sources.filesystem import FileSystem
 from fundarium.sources.warehouse import SCHEMAS
 
 STORED_AT = datetime(2024, 6, 1, tzinfo=UTC)
@@ -104,6 +106,27 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_rename(number: int, for_good: bool = False, ignoring: str = "/audit/"):
+    """Let one rename fail, counting from 0, or ``for_good`` all from there on, as if the process had been killed.
+
+    Yields a list that holds the targets of the renames that failed.
+    """
+    move, tried, failed = FileSystem.move, [], []
+
+    def move_or_fail(files, source, target):
+        if ignoring not in target:
+            tried.append(target)
+            if len(tried) == number + 1 or (for_good and failed):
+                failed.append(target)
+                raise OSError("rename refused")
+        move(files, source, target)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(FileSystem, "move", move_or_fail)
+        yield failed
+
+
 def executed_plan(frame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     frame.collect()

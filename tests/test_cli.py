@@ -30,6 +30,7 @@ def test_from_workbooks_to_published_screens_in_a_new_folder(spark, tmp_path, ca
     results = Store(spark, tmp_path / "results")
     assert values(results.read("screen_top_revenue")) == [(1, 1, "Acme Ltd", "A", "Mills", 2024, 1250.51, 0.13)]
     assert values(results.read("screen_52_week_range"), "pct_of_52w_range") == [(25.0,)]
+    assert values(spark.read.parquet(str(tmp_path / "tables/companies.parquet")), "ticker") == [("A",)]
     audited = values(Store(spark, tmp_path / "audit").read("load_audit"), "source_file")
     assert audited == sorted((name,) for name, _ in FILES.values())
 

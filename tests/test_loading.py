@@ -21,7 +21,7 @@ from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in,
 from fundarium.sources.store import Store, part_of
 from fundarium.sources.warehouse import FILE_TABLES, Warehouse
 from fundarium.sources.xlsx import read_sheet
-from tests.support import STORED_AT, assert_matches_sql, listed, records, sheet, values, write_tables
+from tests.support import STORED_AT, assert_matches_sql, failing_rename, listed, records, sheet, values, write_tables
 from tests.workbooks import grid, workbook
 
 LOADED_AT = datetime(2025, 7, 2, 8, 30, tzinfo=UTC)
@@ -162,7 +162,7 @@ def test_a_restart_doubles_nothing_after_a_thousand_later_loads_and_a_rewrite(sp
     with failing_writes(monkeypatch, "_entries", SystemExit("stopped")), pytest.raises(SystemExit):
         run()
     for number in range(1001):
-        Path(data, "prosandcons.parquet", part_of(f"later-{number}")).mkdir()
+        Path(data, "prosandcons.added.parquet", part_of(f"later-{number}")).mkdir()
     tables = Warehouse(spark, data)
     assert tables.has_load("prosandcons", "stopped")
 
@@ -192,6 +192,19 @@ def test_a_restart_retries_a_failed_insert_and_judges_its_children_again(spark,
     assert [audit.read(quarantine_of(spec)).count() for spec in (COMPANIES, STOCK_PRICES)] == [0, 4]
 
 
+@pytest.mark.parametrize(("number", "killed"), [(0, False), (1, True)])
+def test_a_load_in_place_never_hides_stored_rows(spark, folder_with, number, killed):
+    def run():
+        audit = jobs.new_load(spark, data, data, load_id="nightly").run(sheet_rows_in(spark, data), ["sectors"])
+        assert pq.read_table(f"{data}/sectors.parquet")["sector_id"].to_pylist() == [1]
+        return values(audit, "status"), values(Warehouse(spark, data)["sectors"], "sector_id")
+
+    data = folder_with(**TABLES_AND_SHEETS)
+    with failing_rename(number, killed):
+        assert run() == ([("FAILED",)], [(1,)])
+    assert run() == ([("SUCCESS",)], [(1,), (5,)])
+
+
 def test_failed_starts_leave_no_entry_once_the_source_is_there(spark, data_dir, tmp_path):
     def run():
         load = jobs.new_load(spark, data_dir, tmp_path / "out", load_id="nightly")

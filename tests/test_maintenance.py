@@ -13,7 +13,7 @@ from fundarium.plans.quality.suite import Thresholds
 from fundarium.schema import ANALYSIS, STAMPS, STOCK_PRICES, TABLES
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse, working_copy
-from tests.support import STORED_AT, listed, records, sheet, values
+from tests.support import STORED_AT, failing_rename, listed, records, sheet, values
 
 
 @pytest.fixture
@@ -183,6 +183,22 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, data_dir):
     assert values(tables["stock_prices"]) == before
 
 
+@pytest.mark.parametrize("number", range(3))
+@pytest.mark.parametrize(
+    ("merge", "table", "killed"),
+    [
+        (merges.merge_price_corrections, "stock_prices", False),
+        (merges.merge_restated_profit_loss, "profitandloss", True),
+    ],
+)
+def test_a_merge_in_place_that_fails_at_any_rename_changes_nothing(spark, data_dir, merge, table, killed, number):
+    before = values(Warehouse(spark, data_dir)[table])
+    with failing_rename(number, killed), pytest.raises(OSError, match="refused"):
+        merge(spark, data_dir, data_dir)
+    assert values(Warehouse(spark, data_dir)[table]) == before
+    assert values(working_copy(spark, data_dir, data_dir)[table]) == before
+
+
 def test_an_updated_company_keeps_its_other_columns(spark, data_dir, tmp_path):
     merges.update_companies(spark, data_dir, tmp_path)
     assert values(Warehouse(spark, tmp_path)["companies"], "company_name", "market_cap", "isin", "updated_at") == [

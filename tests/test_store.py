@@ -1,6 +1,8 @@
 import random
 import subprocess
 import sys
+from contextlib import suppress
+from itertools import count
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from fundarium.schema import SECTORS
 from fundarium.sources.filesystem import FileSystem
 from fundarium.sources.scratch import Scratch, new_folder
-from fundarium.sources.store import Store, part_of
+from fundarium.sources.store import Batch, Store, part_of
 from fundarium.sources.warehouse import Warehouse, working_copy
-from tests.support import settings, values
+from tests.support import failing_rename, settings, values
 
 
 def ids(store, table="t"):
@@ -35,7 +37,7 @@ def test_a_table_can_be_replaced_by_its_own_rows(spark, tmp_path):
     store.replace("t", spark.range(4))
     store.replace("t", store.read("t").where("id > 1"))
     assert values(spark.read.parquet(str(tmp_path / "t.parquet"))) == [(2,), (3,)]
-    assert spark.read.parquet(str(tmp_path / "_replaced/t.parquet/*")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "_replaced/*/t/all")).count() == 4
 
 
 @pytest.mark.parametrize("replace", [False, True])
@@ -52,6 +54,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, replace):
 
 def test_staged_rows_appear_only_when_published_and_to_any_reader(spark, tmp_path):
     store = Store(spark, tmp_path)
+    store.save("t", spark.range(3))
     store.replace("t", spark.range(1))
     batches = store.stage("t", spark.range(5, 6), part_of("a/b*")), store.stage("u", spark.range(2), note="two")
     assert (ids(store), "u" in store, store.note("u")) == ([0], False, None)
@@ -61,22 +64,85 @@ def test_staged_rows_appear_only_when_published_and_to_any_reader(spark, tmp_pat
     assert values(spark.read.parquet(str(tmp_path / "t.parquet"))) == [(0, "@initial"), (5, "a/b*")]
 
 
-@pytest.mark.parametrize("renames", range(8))
-def test_a_stop_between_renames_changes_all_tables_or_none(spark, tmp_path, monkeypatch, renames):
-    def move_until_stopped(files, source, target):
-        if len(done) == renames:
-            raise SystemExit("stopped")
-        done.append(move(files, source, target))
-
-    store, move, done = Store(spark, tmp_path), FileSystem.move, []
-    for name in ("t", "u"):
-        pq.write_table(pa.table({"id": [0]}), tmp_path / f"{name}.parquet")
-    batches = store.stage("t", spark.range(1, 2), part_of("next")), store.stage("u", spark.range(2, 3))
-    with monkeypatch.context() as patched, pytest.raises(SystemExit):
-        patched.setattr(FileSystem, "move", move_until_stopped)
-        store.publish(*batches)
-    store.recover()
-    assert (ids(store), ids(store, "u")) == (([0], [0]) if renames < 3 else ([0, 1], [2]))
+def write_ids(path, *row_ids):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"id": row_ids}), path)
+
+
+def files_in_sight(folder):
+    """What any reader of a folder finds, whether or not it knows this library."""
+    files = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
+    return sorted(path for path in files if not any(name.startswith(("_", ".")) for name in path.parts))
+
+
+LAYOUTS = {
+    "one file": ["t.parquet"],
+    "flat folder": ["t.parquet/old.parquet"],
+    "loads": ["t.parquet/load=1/old.parquet"],
+    "flat folder with loads": ["t.parquet/old.parquet", "t.added.parquet/load=1/old.parquet"],
+}
+
+
+@pytest.mark.parametrize("killed", [False, True])
+@pytest.mark.parametrize("replace", [False, True])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_failure_at_any_rename_leaves_the_old_rows_and_never_returns(spark, tmp_path, layout, replace, killed):
+    old = [0] * len(LAYOUTS[layout])
+    for number in count():
+        folder = tmp_path / str(number)
+        for file in LAYOUTS[layout]:
+            write_ids(folder / file, 0)
+        before = files_in_sight(folder)
+        with failing_rename(number, killed) as failed, suppress(OSError):
+            Store(spark, folder).save("t", spark.range(5, 6), replace)
+        store = Store(spark, folder)
+        if not failed:
+            break
+        assert ids(store) == old and (killed or files_in_sight(folder) == before)
+        store.save("t", store.read("t").select((F.col("id") + 7).alias("id")), replace)
+        store.recover()
+        assert ids(store) == ([] if replace else old) + [7] * len(old)
+    assert ids(store) == ([] if replace else old) + [5]
+    assert number > 0 and (replace or set(before) < set(files_in_sight(folder)))
+
+
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_stop_between_renames_changes_all_tables_or_none(spark, tmp_path, killed):
+    def staged(table, row_id, part=None):
+        write_ids(folder / f"_staging/{row_id}/new.parquet", row_id)
+        return Batch(table, f"{store.root}/_staging/{row_id}", part)
+
+    def seen():
+        return [ids(store, name) if name in store else None for name in ("t", "u", "a/v")]
+
+    for number in count():
+        store = Store(spark, folder := tmp_path / str(number))
+        for file in ("t.parquet/month=1/old.parquet", "t.parquet/month=2/old.parquet", "u.parquet"):
+            write_ids(folder / file, 0)
+        before = files_in_sight(folder)
+        batches = staged("t", 1, "month=2"), staged("t", 2, "month=3"), staged("u", 3), staged("a/v", 4, "load=1")
+        with failing_rename(number, killed) as failed, suppress(OSError):
+            store.publish(*batches)
+        if not failed:
+            break
+        assert seen() == [[0, 0], [0], None] and not store.has_load("a/v", "1")
+        assert values(store.read_parts("t", ["month=2", "month=3"], "id bigint")) == [(0,)]
+        store.recover()
+        assert files_in_sight(folder) == before and "a/v" not in store
+    assert number == 7 and seen() == [[0, 1, 2], [3], [4]]
+
+
+def test_readers_see_the_old_rows_between_any_two_renames(spark, tmp_path, monkeypatch):
+    def look_and_move(files, source, target):
+        seen.append(ids(Store(spark, tmp_path)))
+        move(files, source, target)
+
+    move, seen = FileSystem.move, []
+    for file in LAYOUTS["flat folder with loads"]:
+        write_ids(tmp_path / file, 0)
+    monkeypatch.setattr(FileSystem, "move", look_and_move)
+    Store(spark, tmp_path).replace("t", spark.range(5, 6))
+    assert seen == [[0, 0]] * 4
 
 
 def test_an_emptied_table_is_not_a_missing_one(spark, tmp_path):
