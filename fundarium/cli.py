@@ -47,13 +47,17 @@ def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(**numbers, min_rows={**MINIMUM_ROWS, **dict(options.min_rows)})
 
 
-def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Load, DeliverySource, list[str]]:
+def _start(kind: type[Load], spark: SparkSession, options: argparse.Namespace) -> Load:
     warehouse = Warehouse(spark, options.tables)
     warehouse.create_tables()
-    load = Load(warehouse, Store(spark, options.audit), options.load_id, whole_files=options.whole_files)
+    manner = {"whole_files": options.whole_files, "never_reuse_ids": options.never_reuse_ids}
+    load = kind(warehouse, Store(spark, options.audit), options.load_id, **manner)
     print(f"Starting load {load.load_id}. If it stops, run it again with --load-id {load.load_id}")
+    return load
+
 
-    tables = options.only
+def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Load, DeliverySource, list[str]]:
+    load, tables = _start(Load, spark, options), options.only
     if paths := dict(options.file):
         source, tables = files_at(spark, paths, options.sheet, options.header_row), [*filter(paths.get, tables)]
     elif options.source_files:
@@ -136,21 +140,28 @@ def _folder_option(name: str, holds: str) -> argparse.ArgumentParser:
     return options
 
 
-def _load_options() -> argparse.ArgumentParser:
+def _insert_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
+    add = options.add_argument
+    add("--only", nargs="+", choices=TABLES, default=list(TABLES), metavar="TABLE", help="tables to load")
+    add("--whole-files", action="store_true", help="reject a file if one row violates its table")
+    add("--never-reuse-ids", action="store_true", help="number new rows above every id that a table ever held")
+    add("--load-id", help="id of a stopped load to finish")
+    return options
+
+
+def _load_options() -> argparse.ArgumentParser:
+    options = _insert_options()
     repeatable = {"action": "append", "default": []}
     add = options.add_mutually_exclusive_group(required=True).add_argument
     add("--file", type=_table_and_value, metavar="TABLE=PATH", help="file, folder or glob for a table", **repeatable)
     add("--sheet-rows", metavar="DIR", help="folder with a sheet_rows table")
     add("--source-files", metavar="DIR", help="folder with a source_files table")
     add = options.add_argument
-    add("--only", nargs="+", choices=TABLES, default=list(TABLES), metavar="TABLE", help="tables to load")
     add("--sheet", type=_name_or_place, default=0, help="a workbook's tab, by name or by place from 0")
     add("--header-row", type=int, default=1, help="row of a workbook that holds the headers")
     add("--alias", type=_pair, metavar="HEADER=FIELD", help="read a header as a field", **repeatable)
     add("--measure", help="what statement sheets without a Metric column hold")
-    add("--whole-files", action="store_true", help="reject a file if one row violates its table")
-    add("--load-id", help="id of a stopped load to finish")
     return options
 
 

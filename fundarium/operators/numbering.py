@@ -63,9 +63,9 @@ def weight_before(
     return _total_before(scratch.keep(ranged), order, weight, into, within)
 
 
-def highest_id(stored: DataFrame, id_column: str) -> Column:
-    """The highest id in a table, or 0 if it is empty, as a scalar subquery."""
-    return stored.select(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+def highest_id(stored: DataFrame, id_column: str, floor: int | None = None) -> Column:
+    """The highest of a table's ids and ``floor``, or 0 without any, as a scalar subquery."""
+    return stored.select(F.coalesce(F.greatest(F.max(id_column), F.lit(floor)), F.lit(0))).scalar()
 
 
 def stamp(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -73,7 +73,9 @@ def stamp(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumns(dict.fromkeys(STAMPS, F.lit(run_time)))
 
 
-def assign_ids(rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
-    """Give new rows ids that follow the highest stored one without gaps, in source ``order``."""
+def assign_ids(
+    rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str], floor: int | None = None
+) -> DataFrame:
+    """Give new rows ids without gaps, in source ``order``, that follow the highest stored one and any ``floor``."""
     numbered = number_by_position(rows, order, id_column)
-    return numbered.withColumn(id_column, F.col(id_column) + highest_id(stored, id_column))
+    return numbered.withColumn(id_column, F.col(id_column) + highest_id(stored, id_column, floor))

@@ -75,7 +75,9 @@ def _describe(error: Exception) -> str:
 class Load:
     """A load into ``warehouse`` that keeps its ledgers, quarantine and audit in ``audit``.
 
-    With ``whole_files``, a file with a row that violates its table is rejected entirely.
+    With ``whole_files``, a file with a row that violates its table is rejected entirely. New ids
+    follow the highest stored one or, with ``never_reuse_ids``, the highest that the table ever held,
+    so that nothing that still names a removed row can come to point at another.
     """
 
     def __init__(
@@ -85,6 +87,7 @@ class Load:
         load_id: str | None = None,
         load_time: datetime | None = None,
         whole_files: bool = False,
+        never_reuse_ids: bool = False,
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -92,6 +95,7 @@ class Load:
         self.load_id = load_id or uuid4().hex
         self.load_time = load_time or datetime.now(UTC)
         self.whole_files = whole_files
+        self.never_reuse_ids = never_reuse_ids
         self._unsettled: set[str] = set()
         self._accounted: list[TableSpec] = []
         warehouse.recover()
@@ -193,9 +197,10 @@ class Load:
         rows, order, issued = self.inserted(spec), _source_order(spec), self._provisional_ids(spec)
         if spec is SECTORS:
             return rows
+        floor = self.warehouse.id_floor(spec.name) if self.never_reuse_ids else None
         if issued is None:
-            return assign_ids(rows, stored, spec.id_column, order)
-        new = assign_ids(rows.join(issued, order, "left_anti"), stored, spec.id_column, order)
+            return assign_ids(rows, stored, spec.id_column, order, floor)
+        new = assign_ids(rows.join(issued, order, "left_anti"), stored, spec.id_column, order, floor)
         return rows.join(issued, order).unionByName(new)
 
     @contextmanager

@@ -92,7 +92,7 @@ _SECTORS = _steps(
 )
 
 
-def _companies(sectors: str = "sectors") -> str:
+def _companies(sectors: str = "sectors", ever_held: str = "companies") -> str:
     rows = _sheets(
         "companies",
         ticker=ticker(field("ticker", "Ticker")),
@@ -118,7 +118,7 @@ def _companies(sectors: str = "sectors") -> str:
         ("failed", " OR ".join(taken)),
     )
     place = "row_number() OVER (PARTITION BY outcome ORDER BY row_id)"
-    return f"SELECT *, (SELECT ifnull(max(company_id), 0) FROM companies) + {place} AS company_id FROM ({judged})"
+    return f"SELECT *, (SELECT ifnull(max(company_id), 0) FROM {ever_held}) + {place} AS company_id FROM ({judged})"
 
 
 def _statement(table: str, companies: str = "companies") -> str:
@@ -205,30 +205,33 @@ SELECT source_file, {_ATTEMPTED}, {_DROPPED},
     CASE WHEN {_VIOLATES} THEN 'FAILED' WHEN rows_failed > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status
 FROM ({_step(_FILES_ALONE, "duplicate", _repeats("company_id, price_date"))}) GROUP BY source_file"""
 
-_JUDGED = {
-    "sectors": _SECTORS,
-    "companies": _companies("grown_sectors"),
-    **{table: _statement(table, "grown_companies") for table in _STATEMENTS},
-    "stock_prices": _prices("grown_companies"),
-    **{table: _flat(table, "grown_companies") for table in _FLAT_KEYS},
-}
-
 
-def _grown(table: str) -> str:
-    spec = TABLES[table]
-    fresh_id = f"(SELECT ifnull(max(id), 0) FROM {table}) + row_number() OVER ()"
-    new_id = fresh_id if spec.id_column == "id" else spec.id_column
-    columns = f"{new_id} AS {spec.id_column}, {', '.join(column.name for column in spec.fields)}"
-    return f"FROM {table} UNION ALL BY NAME {_inserted(columns, f'FROM judged_{table}')}"
+def _full_load(ever_held: str = "{}") -> str:
+    """Defines judged_<table> and grown_<table>. New ids follow those in the table that ``ever_held`` names."""
+    judged = {
+        "sectors": _SECTORS,
+        "companies": _companies("grown_sectors", ever_held.format("companies")),
+        **{table: _statement(table, "grown_companies") for table in _STATEMENTS},
+        "stock_prices": _prices("grown_companies"),
+        **{table: _flat(table, "grown_companies") for table in _FLAT_KEYS},
+    }
+
+    def grown(table: str) -> str:
+        spec = TABLES[table]
+        fresh_id = f"(SELECT ifnull(max(id), 0) FROM {ever_held.format(table)}) + row_number() OVER ()"
+        new_id = fresh_id if spec.id_column == "id" else spec.id_column
+        columns = f"{new_id} AS {spec.id_column}, {', '.join(column.name for column in spec.fields)}"
+        return f"FROM {table} UNION ALL BY NAME {_inserted(columns, f'FROM judged_{table}')}"
+
+    return "WITH " + ",\n".join(
+        f"judged_{table} AS MATERIALIZED ({rows}), grown_{table} AS ({grown(table)})" for table, rows in judged.items()
+    )
 
 
 # Defines judged_<table>, the verdicts of a full load, and grown_<table>, the tables after it.
-WITH_FULL_LOAD = "WITH " + ",\n".join(
-    f"judged_{table} AS MATERIALIZED ({judged}), grown_{table} AS ({_grown(table)})"
-    for table, judged in _JUDGED.items()
-)
+WITH_FULL_LOAD = _full_load()
 
-_OUTCOMES = union_all(f"SELECT '{table}' AS table_name, source_file, outcome FROM judged_{table}" for table in _JUDGED)
+_OUTCOMES = union_all(f"SELECT '{table}' AS table_name, source_file, outcome FROM judged_{table}" for table in TABLES)
 _HAS_YEAR = f"ifnull(list_count(list_transform(headers, lambda h: {fiscal_year('h')})), 0) > 0"
 
 FULL_LOAD_AUDIT = f"""
@@ -258,6 +261,34 @@ SELECT table_name, rows_before, rows_before + ifnull(rows_inserted, 0) AS rows_a
     ifnull(rows_inserted, 0) AS new_ids, ifnull(files, 0) AS audit_rows, ifnull(rows_inserted, 0) AS audited_inserts
 FROM ({_SIZES}) LEFT JOIN ({AUDIT_SUMMARY}) USING (table_name)"""
 
+_JUNE = "TIMESTAMPTZ '2025-06-01 00:00:00+00'"
+_AFTER_THE_FIRST_LOAD = ", ".join(
+    f"given_{table} AS (FROM {table}), first_{table} AS MATERIALIZED (FROM grown_{table})" for table in TABLES
+)
+_NUMBERED = [spec for name, spec in TABLES.items() if name != "sectors"]
+_AFTER_THE_WITHDRAWAL = ", ".join(
+    f"{spec.name} AS (FROM first_{spec.name} ANTI JOIN withdrawn USING (company_id))" for spec in _NUMBERED
+)
+_ROWS_OF_EACH_RUN = union_all(
+    f"""SELECT '{spec.name}' AS table_name,
+        (SELECT count(*) FROM first_{spec.name}) - (SELECT count(*) FROM given_{spec.name}) AS rows_first,
+        (SELECT count(*) FROM first_{spec.name}) - (SELECT count(*) FROM {spec.name}) AS rows_removed,
+        count(*) AS rows_later, (SELECT count(*) FROM grown_{spec.name}) AS rows_after,
+        min({spec.id_column}) AS first_id, max({spec.id_column}) AS last_id
+    FROM grown_{spec.name} ANTI JOIN first_{spec.name} USING ({spec.id_column})"""
+    for spec in _NUMBERED
+)
+
+# Each inner WITH hides the tables and sheet_rows of the run before it.
+LOADS_AROUND_A_WITHDRAWAL = f"""
+WITH delivered AS (FROM sheet_rows) FROM (
+    WITH sheet_rows AS (FROM delivered WHERE received_at < {_JUNE}) FROM (
+        {WITH_FULL_LOAD}, {_AFTER_THE_FIRST_LOAD},
+        withdrawn AS ({_inserted("company_id", "FROM judged_companies")}) FROM (
+            WITH sheet_rows AS (FROM delivered WHERE received_at >= {_JUNE}),
+            sectors AS (FROM first_sectors), {_AFTER_THE_WITHDRAWAL}
+            FROM ({_full_load(ever_held="first_{}")} FROM ({_ROWS_OF_EACH_RUN})))))"""
+
 UNKNOWN_TICKERS = f"""
 SELECT ticker, count(*) AS sheet_rows, count(DISTINCT source_file) AS files, min(received_at) AS first_received_at,
     ticker IN (SELECT ticker FROM ({_companies()}) WHERE ticker IS NOT NULL) AS announced

@@ -41,7 +41,8 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
     """Merge ``changes`` into the standing rows of an annual or price table, and return it as written.
 
     ``changes`` has the natural key, once per value, a ``row_id`` and any other columns. Stored rows keep
-    their id and creation time; new ones are numbered in source order. ``how`` goes to ``apply_updates``.
+    their id and creation time; new ones are numbered in source order, above every id that the table
+    ever held. ``how`` goes to ``apply_updates``.
     """
     key, stored = spec.natural_key, warehouse[spec.name]
     _, period = key
@@ -51,7 +52,8 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
         matched = attach(stored, changes.select(*key), key, "left_semi")
         matched = scratch.keep(standing_rows(matched, period, *columns, *STAMPS))
         updated = apply_updates(matched, changes.drop("row_id"), key, run_time, **how)
-        new_rows = assign_ids(changes.join(matched, key, "left_anti"), stored, "id", ["row_id", *key])
+        unmatched = changes.join(matched, key, "left_anti")
+        new_rows = assign_ids(unmatched, stored, "id", ["row_id", *key], warehouse.id_floor(spec.name))
         inserted = stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))
         changed = scratch.keep(union_all([updated, inserted]))
         written = _replace(warehouse, spec, standing_rows(stored, period, *columns, *STAMPS), changed, key)

@@ -12,7 +12,7 @@ from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, TABLES, TableSpec
 from fundarium.session import all_at_once, side_by_side
 from fundarium.sources.scratch import Scratch, new_folder
 from fundarium.sources.store import Store
-from fundarium.sources.warehouse import Source, Warehouse
+from fundarium.sources.warehouse import Source, Warehouse, open_tables
 
 OUTCOMES = "rebuild_outcomes"
 _KEPT = "kept"
@@ -84,9 +84,10 @@ def rebuild_clean_tables(
             side_by_side(spark, judge, generation)
         records = {rejects_of(spec): judged[name].where(F.col("outcome") != _KEPT) for name, spec in TABLES.items()}
         records[OUTCOMES] = union_all(map(outcomes, TABLES.values()))
+        clean = {name: kept(spec) for name, spec in TABLES.items()}
         all_at_once(
             spark,
-            lambda: rebuilt.replace_tables({name: kept(spec) for name, spec in TABLES.items()}),
+            lambda: rebuilt.replace_tables(clean, predecessor=open_tables(spark, source)),
             lambda: side_by_side(spark, lambda name: reports.replace(name, records[name]), records),
         )
     validate_all(spark, rebuilt, reports.root, limits)

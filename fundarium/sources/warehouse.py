@@ -1,5 +1,6 @@
 """The stored tables and the deliveries, read by name with their declared schemas."""
 
+import json
 import os
 from collections.abc import Mapping
 from functools import cached_property
@@ -79,11 +80,27 @@ class Warehouse(Store):
         clustered = spec.conform(rows).sortWithinPartitions(*spec.clustering)
         return self.stage(spec.name, clustered, None if load_id is None else part_of(load_id), note=note)
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+    def stage_rewrite(self, spec: TableSpec, rows: DataFrame, predecessor: "Tables | None" = None) -> Batch:
+        """Write rows that are to become the whole table, with a note of the highest id that it has held so far.
+
+        Where the rows come from other tables than these, the ``predecessor``'s ids count too.
+        """
+        held = [highest_id_ever(tables, spec) for tables in (self, predecessor) if tables is not None]
+        return self.stage_table(spec, rows, note=json.dumps({"id_floor": _highest(*held)}))
+
+    def id_floor(self, table: str) -> int | None:
+        """The highest id that the table held before its last rewrite, which may have removed that row."""
+        if note := self.note(table):
+            return json.loads(note)["id_floor"]
+        return self.base.id_floor(table) if self.base else None
+
+    def replace_tables(self, tables: Mapping[str, DataFrame], predecessor: "Tables | None" = None) -> None:
         """Replace stored tables, and any others next to them, once all of them are written."""
 
         def stage(name: str) -> Batch:
-            return self.stage_table(TABLES[name], tables[name]) if name in TABLES else self.stage(name, tables[name])
+            if name in TABLES:
+                return self.stage_rewrite(TABLES[name], tables[name], predecessor)
+            return self.stage(name, tables[name])
 
         self.publish(*side_by_side(self.spark, stage, tables))
 
@@ -95,6 +112,18 @@ Tables = Warehouse | Mapping[str, DataFrame]
 Source = str | os.PathLike | Tables
 
 
+def _highest(*ids: int | None) -> int | None:
+    return max((known for known in ids if known is not None), default=None)
+
+
+def highest_id_ever(tables: Tables, spec: TableSpec) -> int | None:
+    """The highest id that a table holds or, if it lies in a warehouse, once held."""
+    if spec.name not in tables:
+        return None
+    floor = tables.id_floor(spec.name) if isinstance(tables, Warehouse) else None
+    return _highest(floor, tables[spec.name].agg(F.max(spec.id_column)).first()[0])
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables that a job reads: those in a folder, or any DataFrames given by table name."""
     return Warehouse(spark, source) if isinstance(source, str | os.PathLike) else source

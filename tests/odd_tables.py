@@ -38,6 +38,7 @@ MEASURES = [
     1.5e9,
 ]
 DAYS = [date(year, 3, 1) + timedelta(shift) for year in range(2022, 2026) for shift in (-60, -2, -1, 0, 1, 30, 31, 305)]
+ARRIVALS = [datetime(2025, 6, 1, tzinfo=UTC) - timedelta(microseconds=early) for early in (0, 1)]
 URLS = [
     *(f"https://docs.example/{number}.pdf" for number in range(25)),
     *(
@@ -214,7 +215,11 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
     positions = draw.sample(
         [start + step for start in (-(2**62), -200, 2**16 - 200, 2**45) for step in range(500)], len(rows)
     )
-    return [{**row, "row_id": position} for row, position in zip(rows, positions, strict=True)]
+    arrivals = {row["source_file"]: ARRIVALS[len(row["headers"]) % len(ARRIVALS)] for row in rows}
+    return [
+        {**row, "row_id": position, "received_at": arrivals[row["source_file"]]}
+        for row, position in zip(rows, positions, strict=True)
+    ]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:

@@ -12,7 +12,7 @@ from fundarium.plans.cleaning import sql as cleaning_sql
 from fundarium.plans.loading import diagnostics
 from fundarium.plans.loading import jobs as loads
 from fundarium.plans.loading import sql as loading_sql
-from fundarium.plans.maintenance import cascades, consolidation, integrity, merges, rebuild, writes
+from fundarium.plans.maintenance import cascades, consolidation, integrity, merges, rebuild, withdrawals, writes
 from fundarium.plans.maintenance import sql as maintenance_sql
 from fundarium.plans.quality import checks, report
 from fundarium.plans.quality import sql as quality_sql
@@ -51,6 +51,7 @@ JOBS = {
     loads.load_full: loading_sql.FULL_LOAD_AUDIT,
     loads.report_load_audit: loading_sql.AUDIT_SUMMARY,
     loads.rehearse_restart: loading_sql.RESTART_RECONCILIATION,
+    withdrawals.load_around_a_withdrawal: loading_sql.LOADS_AROUND_A_WITHDRAWAL,
     checks.repeated_primary_keys: quality_sql.REPEATED_PRIMARY_KEYS,
     checks.repeated_company_years: quality_sql.REPEATED_COMPANY_YEARS,
     checks.orphan_rows: quality_sql.ORPHAN_ROWS,
