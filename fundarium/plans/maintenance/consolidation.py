@@ -1,5 +1,8 @@
 """Folding company records that are one business into one company."""
 
+from itertools import chain
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,34 +10,38 @@ from fundarium.operators.dedup import with_whole_key
 from fundarium.operators.joins import attach, union_all
 from fundarium.plans.analytics.identity import later_registrations
 from fundarium.schema import CHILD_TABLES, COMPANIES, TableSpec
+from fundarium.session import side_by_side
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.warehouse import working_copy
+from fundarium.sources.store import Batch, part_of
+from fundarium.sources.warehouse import Warehouse, working_copy
 
 MERGED_ROWS = "merged_rows"
 REMOVED_COMPANIES = "removed_companies"
 
+_MERGED_COLUMNS = "table_name string, row_key bigint, old_company_id bigint, new_company_id bigint, outcome string"
+
 
 def set_aside_from(spec: TableSpec) -> str:
-    """The name of the table that holds the rows which the last merge of companies left out of a child table."""
-    return f"{spec.name}_set_aside"
+    """The name of the table that collects the rows which merges of companies have left out of a stored table."""
+    return REMOVED_COMPANIES if spec is COMPANIES else f"{spec.name}_set_aside"
 
 
-def _with_fates(rows: DataFrame, spec: TableSpec, members: DataFrame) -> DataFrame:
-    """Add the ``survivor`` of each row's company, and an ``outcome`` if that is another company."""
-    rows = attach(rows, members, ["company_id"])
+def _with_fates(rows: DataFrame, spec: TableSpec, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of those ``members`` that are removed, each with its company's ``survivor`` and its ``outcome``."""
+    rows = attach(rows, members, ["company_id"], "inner")
     outcome = F.lit("removed" if spec is COMPANIES else "moved")
     if spec.unique and "company_id" in spec.natural_key:
-        period = ["survivor", spec.natural_key[1]]
+        rows, period = scratch.keep(rows), ["survivor", spec.natural_key[1]]
         held = with_whole_key(rows, period).select("company_id", *period).distinct()
         holders = held.groupBy(period).agg(F.min("company_id").alias("holder"))
         clashes = attach(held, holders, period).where("company_id > holder")
         rows = attach(rows, clashes.select(*spec.natural_key, F.lit("set_aside").alias("clash")), spec.natural_key)
         outcome = F.coalesce("clash", outcome)
-    return rows.withColumn("outcome", F.when(F.col("company_id") != F.col("survivor"), outcome))
+    return scratch.keep(rows.where("company_id <> survivor").withColumn("outcome", outcome))
 
 
 def _changes(fated: DataFrame, spec: TableSpec) -> DataFrame:
-    return fated.where("outcome IS NOT NULL").selectExpr(
+    return fated.selectExpr(
         f"'{spec.name}' AS table_name",
         f"{spec.id_column} AS row_key",
         "company_id AS old_company_id",
@@ -43,25 +50,36 @@ def _changes(fated: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _merge(warehouse: Warehouse, removed: DataFrame, part: str, scratch: Scratch) -> None:
+    """Rewrite the tables that hold rows of ``removed`` companies, and add one ``part`` to each record, all at once."""
+    members = scratch.keep(removed.union(removed.select("survivor", "survivor").distinct()))
+
+    def stage(spec: TableSpec) -> tuple[list[Batch], DataFrame]:
+        stored = warehouse[spec.name]
+        fated = _with_fates(stored, spec, members, scratch)
+        batches = [warehouse.stage(set_aside_from(spec), spec.conform(fated.where("outcome <> 'moved'")), part)]
+        if not fated.isEmpty():
+            moved = spec.conform(fated.where("outcome = 'moved'").withColumn("company_id", F.col("survivor")))
+            staying = attach(stored, removed, ["company_id"], "left_anti")
+            batches.append(warehouse.stage_rewrite(spec, staying.unionByName(moved)))
+        return batches, _changes(fated, spec)
+
+    batches, changes = zip(*side_by_side(warehouse.spark, stage, (COMPANIES, *CHILD_TABLES)), strict=True)
+    warehouse.publish(*chain(*batches), warehouse.stage(MERGED_ROWS, union_all(changes).distinct(), part))
+
+
 def merge_duplicate_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make each group of ``company_identity_groups`` one company, and return the fate of every row that this touches.
 
     The lowest id survives with its own values, and the other members are 'removed'. Their rows are
     'moved' to it, except that a table's rows for one year or day come from one member only, the
-    lowest that has any; those of the others are 'set_aside'. The merged tables, the removed
-    companies and the rows set aside go to a working copy in ``out_dir``.
+    lowest that has any; those of the others are 'set_aside'. The merged tables go to a working copy
+    in ``out_dir``. There the removed companies, the rows set aside and the fates add up over all
+    merges. If no two companies are one, as in a second run, nothing is written and no row returned.
     """
-    warehouse, written, changes = working_copy(spark, data_dir, out_dir), {}, []
+    warehouse, part = working_copy(spark, data_dir, out_dir), part_of(uuid4().hex)
     with Scratch(spark) as scratch:
         removed = later_registrations(warehouse[COMPANIES.name], scratch).toDF("company_id", "survivor")
-        members = scratch.keep(removed.union(removed.select("survivor", "survivor").distinct()))
-        for spec in (COMPANIES, *CHILD_TABLES):
-            fated = _with_fates(warehouse[spec.name], spec, members)
-            staying = fated.where("outcome IS NULL OR outcome = 'moved'")
-            written[spec.name] = staying.withColumn("company_id", F.coalesce("survivor", "company_id"))
-            leaving = spec.conform(fated.where("outcome <> 'moved'"))
-            written[REMOVED_COMPANIES if spec is COMPANIES else set_aside_from(spec)] = leaving
-            changes.append(_changes(fated, spec))
-        written[MERGED_ROWS] = union_all(changes).distinct()
-        warehouse.replace_tables(written)
-    return warehouse.read(MERGED_ROWS, written[MERGED_ROWS].schema)
+        if not removed.isEmpty():
+            _merge(warehouse, removed, part, scratch)
+    return warehouse.read_parts(MERGED_ROWS, [part], _MERGED_COLUMNS)

@@ -10,7 +10,7 @@ from fundarium.plans.maintenance.merges import PERIOD_CLOSE
 from fundarium.plans.maintenance.rebuild import rebuild_clean_tables
 from fundarium.plans.quality.report import FailureReport
 from fundarium.plans.quality.suite import Thresholds
-from fundarium.schema import ANALYSIS, STAMPS, STOCK_PRICES, TABLES
+from fundarium.schema import ANALYSIS, COMPANIES, STAMPS, STOCK_PRICES, TABLES
 from fundarium.sources.store import Store
 from fundarium.sources.warehouse import Warehouse, working_copy
 from tests.support import STORED_AT, failing_rename, listed, records, sheet, values
@@ -157,7 +157,19 @@ def test_merged_companies_give_each_period_to_their_lowest_member_that_has_it(sp
     assert values(merged["analysis"], "id", "company_id") == [(1, 1), (4, 1), (5, 1), (6, 1), (7, 1), (8, 9)]
     assert values(merged["companies"], "ticker", "isin") == [("A", None), ("D", "")]
     assert values(merged.read("analysis_set_aside"), "id", "company_id") == [(2, 2), (3, 3)]
+
+    written = sorted(tmp_path.rglob("*"))
     assert merge_duplicate_companies(spark, tables, tmp_path).isEmpty()
+    assert sorted(tmp_path.rglob("*")) == written
+
+    again = {"company_id": F.lit(5), "id": F.lit(9)}
+    for spec in (COMPANIES, ANALYSIS):
+        registered = merged[spec.name].where(f"{spec.id_column} = 1").withColumns(again)
+        merged.publish(merged.stage_table(spec, registered, "later"))
+    assert values(merge_duplicate_companies(spark, tables, tmp_path), "row_key") == [(5,), (9,)]
+    assert values(merged.read("removed_companies"), "company_id") == [(2,), (3,), (5,)]
+    assert values(merged.read("analysis_set_aside"), "id") == [(2,), (3,), (9,)]
+    assert (merged.read("merged_rows").count(), merged.id_floor("companies")) == (10, 5)
 
 
 def test_any_annual_table_takes_changes_to_some_of_its_columns(spark, folder_with):
