@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundarium.operators.totals import TOTAL
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
+from fundarium.plans.loading.replay import Replay
 from fundarium.plans.maintenance.rebuild import rebuild_clean_tables
 from fundarium.plans.quality.report import FailureReport, validate
 from fundarium.plans.quality.suite import MINIMUM_ROWS, Thresholds
@@ -74,6 +75,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_summary("Load audit", summarize_audit(load.run(source, tables)))
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show_summary("Replay audit", summarize_audit(_start(Replay, spark, options).replay(options.only)))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_summary("Validation failures", validate(spark, options.tables, options.audit, _thresholds(options)).summary())
 
@@ -188,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, run, purpose, arguments in (
         ("load", _load, "load deliveries into the tables", [tables, audit, loading]),
+        ("replay", _replay, "load quarantined rows again", [tables, audit, _insert_options()]),
         ("validate", _validate, "check the tables and write the failure report", [tables, audit, limits]),
         ("report", _report, "summarize the last load and validation", [audit]),
         ("screens", _screens, "print the ten screens", [tables, printing]),

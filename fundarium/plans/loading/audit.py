@@ -38,7 +38,7 @@ def audit_entries(
 ) -> DataFrame:
     """One entry per file in a table's delivery, counting its judged rows by outcome."""
     tallies = [judged.withColumns({"outcome": outcome(), "rows": F.lit(1)})]
-    if spec in STATEMENTS:
+    if spec in STATEMENTS and "headers" in delivery.rows.columns:
         tallies.append(_statement_files(delivery.rows))
     if delivery.files is not None:
         tallies.append(delivery.files.select(*FILE, F.col("error").alias("file_error")))

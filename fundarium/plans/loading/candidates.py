@@ -14,23 +14,27 @@ from fundarium.sources.deliveries import FILE
 from fundarium.sources.scratch import Scratch
 
 _NO_COMPANY = {"ticker": "no_ticker", "company_id": "unknown_ticker"}
+_NO_PRICE = {"price_date": "no_date", "close_price": "no_close"}
 
 
 def candidates_for(spec: TableSpec, sheet_rows: DataFrame, parents: DataFrame | None, scratch: Scratch) -> DataFrame:
     """The candidates among the sheet rows meant for one table, given the rows of its parent table."""
     if spec in STATEMENTS:
-        records = resolve_id(_statement_records(spec, sheet_rows, scratch), parents, "ticker", "company_id")
-        return _requiring(records, **_NO_COMPANY)
-
+        return with_parents(spec, _statement_records(spec, sheet_rows, scratch), parents)
     rows = cleaned_fields(sheet_rows.select("row_id", *FILE, "headers", "cells"), SHEET_FIELDS[spec.name])
+    return with_parents(spec, rows, parents)
+
+
+def with_parents(spec: TableSpec, rows: DataFrame, parents: DataFrame | None) -> DataFrame:
+    """Make candidates of cleaned rows, in place of whatever parent and reason an earlier load found for them."""
     if spec is SECTORS:
         return _requiring(rows, sector_id="no_id", sector_name="no_name")
     if spec is COMPANIES:
-        rows = resolve_id(rows, parents, "sector_name", "sector_id")
+        rows = resolve_id(rows.drop("sector_id"), parents, "sector_name", "sector_id")
         return _requiring(rows, ticker="no_ticker", company_name="no_name")
-    if spec is STOCK_PRICES:
-        rows = resolve_id(rows, parents, "ticker", "company_id")
-        return _requiring(rows, **_NO_COMPANY, price_date="no_date", close_price="no_close")
+    if spec in (*STATEMENTS, STOCK_PRICES):
+        rows = resolve_id(rows.drop("company_id"), parents, "ticker", "company_id")
+        return _requiring(rows, **_NO_COMPANY, **(_NO_PRICE if spec is STOCK_PRICES else {}))
 
     reason = F.when(F.isnull("company_id"), "no_company").when(~F.col("_known"), "unknown_company")
     return flag_present(rows, parents, ["company_id"], "_known").withColumn("reason", reason).drop("_known")

@@ -63,7 +63,8 @@ def inserted_by_all_loads(audit: Store, spec: TableSpec) -> DataFrame:
     return audit.spark.read.schema(ddl).parquet(accepted) if audit.files.count(accepted) else no_rows(audit.spark, ddl)
 
 
-def _source_order(spec: TableSpec) -> list[str]:
+def source_order(spec: TableSpec) -> list[str]:
+    """The columns that order a table's candidates within one load, and tell them apart."""
     return ["row_id", "year"] if spec in STATEMENTS else ["row_id"]
 
 
@@ -132,7 +133,7 @@ class Load:
             return
         parents = self.warehouse.or_empty(spec.parent.name) if spec.parent else None
         with Scratch(self.spark) as scratch:
-            candidates = candidates_for(spec, delivery.rows, parents, scratch)
+            candidates = self._candidates(spec, delivery.rows, parents, scratch)
             if spec.unique:
                 candidates = scratch.keep(candidates)
             stored, earlier = history(candidates) if history else (self._stored_by_others(spec), None)
@@ -150,7 +151,7 @@ class Load:
         rows = self._with_ids(spec, self.warehouse.or_empty(spec.name) if stored_ids is None else stored_ids)
         issued = self._record(f"ids_{uuid4().hex}", spec) if spec.name in self._unsettled else None
         if issued:
-            self.audit.replace(issued, rows.select(*_source_order(spec), spec.id_column))
+            self.audit.replace(issued, rows.select(*source_order(spec), spec.id_column))
         self.warehouse.publish(self.warehouse.stage_table(spec, stamp(rows, self.load_time), self.load_id, issued))
 
     def account(self, spec: TableSpec, delivery: Delivery) -> None:
@@ -173,6 +174,9 @@ class Load:
         written = [self.audit.read(self._record("entries", spec), AUDIT_SCHEMA) for spec in specs]
         return union_all(written or [no_rows(self.spark, AUDIT_SCHEMA)]).hint("rebalance")
 
+    def _candidates(self, spec: TableSpec, rows: DataFrame, parents: DataFrame | None, scratch: Scratch) -> DataFrame:
+        return candidates_for(spec, rows, parents, scratch)
+
     def _record(self, kind: str, spec: TableSpec) -> str:
         return f"loads/{part_of(self.load_id)}/{spec.name}_{kind}"
 
@@ -194,7 +198,7 @@ class Load:
 
     def _with_ids(self, spec: TableSpec, stored: DataFrame) -> DataFrame:
         """The accepted rows with their ids. Sectors bring their own."""
-        rows, order, issued = self.inserted(spec), _source_order(spec), self._provisional_ids(spec)
+        rows, order, issued = self.inserted(spec), source_order(spec), self._provisional_ids(spec)
         if spec is SECTORS:
             return rows
         floor = self.warehouse.id_floor(spec.name) if self.never_reuse_ids else None
@@ -245,11 +249,15 @@ class Load:
         if write_error:
             judged = judged.fillna({"reason": "write_failed"}).withColumn("file_error", F.lit(write_error))
             failed = judged.where(outcome() == "failed")
-        failed = failed.drop("file_error").withColumn("load_id", F.lit(self.load_id))
         entries = audit_entries(judged, delivery, spec, self.load_id, self.load_time)
         note = None if spec.name in self._unsettled else _FINISHED
-        return all_at_once(
+        quarantined, audited = all_at_once(
             self.spark,
-            lambda: self.audit.stage(quarantine_of(spec), failed, part_of(self.load_id)),
+            lambda: self._stage_quarantine(spec, failed.drop("file_error")),
             lambda: self.audit.stage(self._record("entries", spec), entries, note=note),
         )
+        return [*quarantined, audited]
+
+    def _stage_quarantine(self, spec: TableSpec, failed: DataFrame) -> list[Batch]:
+        origin = {"load_id": F.lit(self.load_id), "load_time": F.lit(self.load_time)}
+        return [self.audit.stage(quarantine_of(spec), failed.withColumns(origin), part_of(self.load_id))]

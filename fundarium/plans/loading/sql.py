@@ -121,25 +121,27 @@ def _companies(sectors: str = "sectors", ever_held: str = "companies") -> str:
     return f"SELECT *, (SELECT ifnull(max(company_id), 0) FROM {ever_held}) + {place} AS company_id FROM ({judged})"
 
 
-def _statement(table: str, companies: str = "companies") -> str:
-    amounts = ", ".join(
-        f"first(amount ORDER BY column_no, row_id) FILTER (measure = '{name}') AS {name}" for name in TABLES[
-            table
-        ].measures
-    )
-    records = f"""SELECT source_file, ticker, year, min(row_id) AS row_id, {amounts}
+def _records(table: str) -> str:
+    first = "first(amount ORDER BY column_no, row_id)"
+    amounts = ", ".join(f"{first} FILTER (measure = '{name}') AS {name}" for name in TABLES[table].measures)
+    return f"""SELECT source_file, ticker, year, min(row_id) AS row_id, {amounts}
         FROM ({STATEMENT_CELLS}) WHERE table_name = '{table}' GROUP BY source_file, ticker, year"""
+
+
+def _statement(table: str, companies: str = "companies", records: str | None = None) -> str:
     return _steps(
-        with_company_id(records, companies),
+        with_company_id(records or _records(table), companies),
         ("failed", "company_id IS NULL"),
         ("duplicate", _repeats("company_id, year")),
         ("failed", f"{BROKEN_RULE[table]} OR {_stored(table, 'company_id, year')}"),
     )
 
 
-def complete_prices(companies: str = "companies") -> str:
-    tickers = _sheets("stock_prices", ticker=ticker(field("ticker", "Ticker")))
-    rows = f"SELECT * FROM ({tickers}) JOIN ({PRICE_DATES}) USING (row_id) JOIN ({PRICE_NUMBERS}) USING (row_id)"
+_PRICE_ROWS = f"""SELECT * FROM ({_sheets("stock_prices", ticker=ticker(field("ticker", "Ticker")))})
+    JOIN ({PRICE_DATES}) USING (row_id) JOIN ({PRICE_NUMBERS}) USING (row_id)"""
+
+
+def complete_prices(companies: str = "companies", rows: str = _PRICE_ROWS) -> str:
     return _steps(
         with_company_id(rows, companies),
         ("no_ticker", "ticker IS NULL"),
@@ -149,8 +151,8 @@ def complete_prices(companies: str = "companies") -> str:
     )
 
 
-def _prices(companies: str = "companies", key: str = "company_id, price_date") -> str:
-    first_rows = _step(complete_prices(companies), "duplicate", _repeats(key))
+def _prices(companies: str = "companies", key: str = "company_id, price_date", rows: str = _PRICE_ROWS) -> str:
+    first_rows = _step(complete_prices(companies, rows), "duplicate", _repeats(key))
     valid = _step(first_rows, "broken_rule", BROKEN_RULE["stock_prices"])
     return _step(valid, "already_stored", _stored("stock_prices", "company_id, price_date"))
 
@@ -289,6 +291,22 @@ WITH delivered AS (FROM sheet_rows) FROM (
             sectors AS (FROM first_sectors), {_AFTER_THE_WITHDRAWAL}
             FROM ({_full_load(ever_held="first_{}")} FROM ({_ROWS_OF_EACH_RUN})))))"""
 
+
+def _quarantined(judged: str) -> str:
+    return f"SELECT * EXCLUDE (company_id, outcome) FROM ({judged}) WHERE outcome NOT IN ('inserted', 'duplicate')"
+
+
+_REPLAYED = {
+    **{table: _statement(table, "grown_companies", _quarantined(_statement(table))) for table in _STATEMENTS},
+    "stock_prices": f"SELECT *, 0 AS year FROM ({_prices('grown_companies', rows=_quarantined(_prices()))})",
+}
+_REPLAYED_ROWS = union_all(
+    f"""SELECT '{table}' AS table_name, row_id, year, source_file, ticker, company_id,
+        if(outcome IN ('inserted', 'duplicate'), outcome, 'failed') AS outcome FROM ({judged})"""
+    for table, judged in _REPLAYED.items()
+)
+REPLAY_OUTCOMES = f"{WITH_FULL_LOAD} FROM ({_REPLAYED_ROWS})"
+
 UNKNOWN_TICKERS = f"""
 SELECT ticker, count(*) AS sheet_rows, count(DISTINCT source_file) AS files, min(received_at) AS first_received_at,
     ticker IN (SELECT ticker FROM ({_companies()}) WHERE ticker IS NOT NULL) AS announced

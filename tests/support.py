@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundarium.sources.filesystem import FileSystem
+from fundarium.sources.store import Store
 from fundarium.sources.warehouse import SCHEMAS
 
 STORED_AT = datetime(2024, 6, 1, tzinfo=UTC)
@@ -127,6 +128,21 @@ def failing_rename(number: int, for_good: bool = False, ignoring: str = "/audit/
         yield failed
 
 
+@contextmanager
+def failing_writes(table_suffix: str, error: BaseException):
+    """Raise ``error`` instead of publishing any table whose name ends so."""
+
+    def publish_or_fail(store, *batches):
+        if any(batch.table.endswith(table_suffix) for batch in batches):
+            raise error
+        publish(store, *batches)
+
+    publish = Store.publish
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(Store, "publish", publish_or_fail)
+        yield
+
+
 def executed_plan(frame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     frame.collect()

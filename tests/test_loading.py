@@ -3,7 +3,6 @@
 import csv
 import io
 import zipfile
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -21,7 +20,17 @@ from fundarium.sources.deliveries import files_at, holding_only, sheet_rows_in,
 from fundarium.sources.store import Store, part_of
 from fundarium.sources.warehouse import FILE_TABLES, Warehouse
 from fundarium.sources.xlsx import read_sheet
-from tests.support import STORED_AT, assert_matches_sql, failing_rename, listed, records, sheet, values, write_tables
+from tests.support import (
+    STORED_AT,
+    assert_matches_sql,
+    failing_rename,
+    failing_writes,
+    listed,
+    records,
+    sheet,
+    values,
+    write_tables,
+)
 from tests.workbooks import grid, workbook
 
 LOADED_AT = datetime(2025, 7, 2, 8, 30, tzinfo=UTC)
@@ -55,21 +64,6 @@ TABLES_AND_SHEETS = {
 }
 
 
-@contextmanager
-def failing_writes(monkeypatch, table_suffix, error):
-    """Raise ``error`` instead of publishing any table whose name ends so."""
-
-    def publish_or_fail(store, *batches):
-        if any(batch.table.endswith(table_suffix) for batch in batches):
-            raise error
-        publish(store, *batches)
-
-    publish = Store.publish
-    with monkeypatch.context() as patched:
-        patched.setattr(Store, "publish", publish_or_fail)
-        yield
-
-
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("deliveries"), TABLES_AND_SHEETS)
@@ -139,27 +133,25 @@ def test_loading_again_inserts_nothing_and_starts_a_fresh_audit(spark, data_dir,
 
 
 @pytest.mark.parametrize("lost_write", ["load_audit", "_ledger", "prosandcons.added", "_entries"])
-def test_a_restart_loses_and_doubles_nothing_wherever_the_stop_falls(
-    spark, data_dir, full_load, tmp_path, monkeypatch, lost_write
-):
+def test_a_restart_loses_and_doubles_nothing_wherever_the_stop_falls(spark, data_dir, full_load, tmp_path, lost_write):
     def run():
         load = jobs.new_load(spark, full_load.warehouse.root, tmp_path, load_id="nightly")
         return load.run(sheet_rows_in(spark, data_dir), [PROS_AND_CONS.name])
 
-    with failing_writes(monkeypatch, lost_write, SystemExit("stopped")), pytest.raises(SystemExit):
+    with failing_writes(lost_write, SystemExit("stopped")), pytest.raises(SystemExit):
         run()
     run()
     assert values(run(), "source_file", "rows_inserted") == [("notes.xlsx", 2)]
     assert values(Warehouse(spark, tmp_path)["prosandcons"], "id") == [(1,), (2,), (3,), (4,)]
 
 
-def test_a_restart_doubles_nothing_after_a_thousand_later_loads_and_a_rewrite(spark, folder_with, monkeypatch):
+def test_a_restart_doubles_nothing_after_a_thousand_later_loads_and_a_rewrite(spark, folder_with):
     def run():
         return jobs.new_load(spark, data, data, load_id="stopped").run(sheet_rows_in(spark, data), ["prosandcons"])
 
     notes = sheet("prosandcons", "notes.xlsx", ["company_id", "type", "description"], ["1", "PRO", "Good."])
     data = folder_with(companies=listed("A"), sheet_rows=notes)
-    with failing_writes(monkeypatch, "_entries", SystemExit("stopped")), pytest.raises(SystemExit):
+    with failing_writes("_entries", SystemExit("stopped")), pytest.raises(SystemExit):
         run()
     for number in range(1001):
         Path(data, "prosandcons.added.parquet", part_of(f"later-{number}")).mkdir()
@@ -171,14 +163,14 @@ def test_a_restart_doubles_nothing_after_a_thousand_later_loads_and_a_rewrite(sp
     assert spark.read.parquet(f"{data}/prosandcons.parquet").count() == 1
 
 
-def test_a_restart_retries_a_failed_insert_and_judges_its_children_again(spark, data_dir, tmp_path, monkeypatch):
+def test_a_restart_retries_a_failed_insert_and_judges_its_children_again(spark, data_dir, tmp_path):
     def run():
         load = jobs.new_load(spark, data_dir, tmp_path, load_id="nightly")
         audit = load.run(sheet_rows_in(spark, data_dir), ["sectors", "companies", "stock_prices"])
         prices = load.warehouse["stock_prices"]
         return values(audit, "table_name", "rows_inserted", "status"), values(prices, "id", "company_id")
 
-    with failing_writes(monkeypatch, "companies.added", OSError("disk full")):
+    with failing_writes("companies.added", OSError("disk full")):
         assert run() == (
             [("companies", 0, "FAILED"), ("sectors", 1, "SUCCESS"), ("stock_prices", 1, "PARTIAL")],
             [(40, 1), (41, 1)],
@@ -241,8 +233,8 @@ def test_a_damaged_source_is_audited_and_stops_the_load(spark, data_dir, tmp_pat
     assert values(read_audit_log(spark, load.audit.root), "table_name", "status") == [("sectors", "FAILED")]
 
 
-def test_a_failed_write_is_audited_and_the_load_goes_on(spark, data_dir, tmp_path, monkeypatch):
-    with failing_writes(monkeypatch, "companies.added", OSError("disk full")):
+def test_a_failed_write_is_audited_and_the_load_goes_on(spark, data_dir, tmp_path):
+    with failing_writes("companies.added", OSError("disk full")):
         audit = jobs.load_full(spark, data_dir, tmp_path, [COMPANIES.name, STOCK_PRICES.name])
     assert values(audit.selectExpr("table_name", *COUNTS, "error_message <> ''")) == [
         ("companies", 1, 0, 1, 0, "FAILED", True),
