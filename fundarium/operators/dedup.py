@@ -30,21 +30,21 @@ def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
 
 
-def standing_rows(table: DataFrame, period: str, *columns: str, within: Sequence[str] = ()) -> DataFrame:
-    """The row that counts for each company and period, overall or ``within`` each group: the one stored first.
+def standing_rows(table: DataFrame, period: str, *columns: str) -> DataFrame:
+    """The row that counts for each company and period: the one stored first.
 
     Rows without a company or period never stand.
     """
     key = ["company_id", period]
-    return first_rows(with_whole_key(table, key), [*key, *within], "id", columns)
+    return first_rows(with_whole_key(table, key), key, "id", columns)
 
 
-def latest_rows(table: DataFrame, period: str, *columns: str, within: Sequence[str] = ()) -> DataFrame:
+def latest_rows(table: DataFrame, period: str, *columns: str) -> DataFrame:
     """Each company's standing row for its own latest period, in one shuffle.
 
     A null in that row stays null; no older period stands in.
     """
     # Inverting the bits reverses the order of ids, so the greatest struct has the lowest id.
     latest = F.max(F.struct(period, F.bitwise_not("id").alias("seniority"), *columns)).alias("latest")
-    per_company = with_whole_key(table, ["company_id", period]).groupBy("company_id", *within).agg(latest)
-    return per_company.select("company_id", *within, *(f"latest.{name}" for name in (period, *columns)))
+    per_company = with_whole_key(table, ["company_id", period]).groupBy("company_id").agg(latest)
+    return per_company.select("company_id", *(f"latest.{name}" for name in (period, *columns)))

@@ -1,19 +1,24 @@
 """Replaying the company screens each quarter, on the figures that had arrived by then.
 
-All quarters are screened in one pass: a row is entered under every quarter that starts after its arrival.
+Each annual table is read once, to find the quarters in which a row was its company's latest. All
+screens share these intervals. They are ranked only in the quarters in which some interval begins
+or ends, and each task cuts its own lists before the shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundarium.functions.dates import utc_date
 from fundarium.functions.numbers import round_half_away
-from fundarium.operators.dedup import latest_rows, standing_rows
+from fundarium.operators.dedup import standing_rows
 from fundarium.operators.joins import union_all
 from fundarium.operators.ranking import top_k_with_ties
-from fundarium.operators.series import compound_growth_pct, growth_spans
+from fundarium.operators.series import compound_growth_pct
+from fundarium.operators.validity import at_steps, growth_intervals, is_valid, latest_intervals, standing_intervals
 from fundarium.plans.listed import by_ticker
 from fundarium.plans.screens.standard import LEADERS, LEVERAGE_FLOOR, MOST_LEVERAGED
 from fundarium.schema import COMPANY_YEAR
@@ -21,14 +26,17 @@ from fundarium.sources.scratch import Scratch
 from fundarium.sources.warehouse import Source, Tables, open_tables
 
 _QUARTER = "quarter_start"
+_WITH_TIES, _LONGEST = "screen_top_revenue", "screen_debt_heavy"
 
-# The screens that rank one stored figure of a company's latest year: table, figure, what it must exceed, and length.
+# By table, the screens that rank one stored figure of a company's latest year: the figure, and what it must exceed.
 _BY_LATEST_FIGURE = {
-    "screen_top_roe": ("analysis", "roe", None, LEADERS),
-    "screen_top_margin": ("profitandloss", "opm_percent", 0, LEADERS),
-    "screen_eps_leaders": ("profitandloss", "eps", 0, LEADERS),
-    "screen_debt_heavy": ("analysis", "debt_to_equity", LEVERAGE_FLOOR, MOST_LEVERAGED),
-    "screen_cash_rich": ("cashflow", "cash_from_operating", None, LEADERS),
+    "profitandloss": {
+        "screen_top_revenue": ("sales", None),
+        "screen_top_margin": ("opm_percent", 0),
+        "screen_eps_leaders": ("eps", 0),
+    },
+    "analysis": {"screen_top_roe": ("roe", None), "screen_debt_heavy": ("debt_to_equity", LEVERAGE_FLOOR)},
+    "cashflow": {"screen_cash_rich": ("cash_from_operating", None)},
 }
 
 
@@ -40,38 +48,88 @@ def _quarterly_returns(prices: DataFrame) -> DataFrame:
     return quarters.agg(F.when(F.count("*") > 1, (growth - 1) * 100).alias("return_pct"))
 
 
-def _picks(tables: Tables, companies: DataFrame, quarters: Column) -> Iterator[DataFrame]:
-    """Each screen's companies in each of the ``quarters``, with its headline figure."""
+def _step(day: date) -> int:
+    """The number of a day's calendar quarter."""
+    return 4 * day.year + (day.month - 1) // 3
 
-    def known(table: str) -> DataFrame:
-        entered = tables[table].withColumn(_QUARTER, F.explode(quarters))
-        return entered.where(utc_date("created_at") < F.col(_QUARTER))
 
-    def latest(table: str, figure: str, above: float | None) -> DataFrame:
-        rows = latest_rows(known(table), "year", figure, within=[_QUARTER])
-        return rows.where(F.isnotnull(figure) if above is None else F.col(figure) > above).join(companies, "company_id")
+def _arrivals(rows: DataFrame, steps: list[int]) -> DataFrame:
+    """The rows that the last of the quarters knows, each ``valid_from`` the quarter after that of its arrival."""
+    day = utc_date("created_at")
+    known_from = F.greatest(4 * F.year(day) + F.quarter(day), F.lit(min(steps, default=0)))
+    return rows.withColumn("valid_from", known_from).where(F.col("valid_from") <= max(steps, default=-1))
 
-    def first(rows: DataFrame, k: int, figures: Sequence[Column | str]) -> DataFrame:
-        order = Window.partitionBy(_QUARTER).orderBy(*map(F.desc, figures), *by_ticker())
-        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
-    def listed(screen: str, rows: DataFrame, headline: Column) -> DataFrame:
-        return rows.select(F.lit(screen).alias("screen"), _QUARTER, "company_id", headline.alias("headline"))
+def _figures(table: str) -> list[str]:
+    return [figure for figure, _ in _BY_LATEST_FIGURE[table].values()]
 
-    for screen, (table, figure, above, k) in _BY_LATEST_FIGURE.items():
-        yield listed(screen, first(latest(table, figure, above), k, [figure]), round_half_away(figure))
 
-    sellers = top_k_with_ties(latest("profitandloss", "sales", None), "sales", LEADERS, "place", within=[_QUARTER])
-    yield listed("screen_top_revenue", sellers, round_half_away("sales"))
+def _entry(screen: str, figure: Column, headline: Column, then: Column | None = None) -> Column:
+    """A company's bid for a screen, which ranks by ``figure`` and ``then`` by a second one."""
+    second = F.lit(None).cast("double") if then is None else then
+    return F.named_struct(*map(F.lit, ("screen", screen, "figure", figure, "second", second, "headline", headline)))
 
-    spans = growth_spans(known("profitandloss"), "sales", within=[_QUARTER]).join(companies, "company_id")
-    growth = round_half_away(compound_growth_pct("sales"))
-    yield listed("screen_revenue_growth", first(spans, LEADERS, [growth]), growth)
 
-    ratios = standing_rows(known("financial_ratios"), "year", "dividend_yield", within=[_QUARTER])
-    payers = latest("profitandloss", "dividend_payout", 0).join(ratios, [*COMPANY_YEAR, _QUARTER], "left")
-    printed = [round_half_away("dividend_yield", places=4), round_half_away("dividend_payout")]
-    yield listed("screen_dividend_leaders", first(payers, LEADERS, printed), printed[0])
+def _entered(intervals: DataFrame, *entries: Column) -> DataFrame:
+    return intervals.select("company_id", "valid_from", "valid_to", F.inline(F.array_compact(F.array(*entries))))
+
+
+def _by_latest_figures(latest: DataFrame, table: str) -> DataFrame:
+    def entry(screen: str, figure: str, above: float | None) -> Column:
+        qualifies = F.isnotnull(figure) if above is None else F.col(figure) > above
+        return F.when(qualifies, _entry(screen, F.col(figure), round_half_away(figure)))
+
+    return _entered(latest, *(entry(screen, *rule) for screen, rule in _BY_LATEST_FIGURE[table].items()))
+
+
+def _by_dividend(latest_income: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Cut each payer's interval wherever the standing yield for its year changes. Before the first it has none."""
+    version = F.struct("valid_from", "valid_to", "dividend_yield")
+    yields = standing_intervals(ratios, "year", "dividend_yield").groupBy(COMPANY_YEAR)
+    yields = yields.agg(F.collect_list(version).alias("yields"))
+    payers = latest_income.where("dividend_payout > 0").join(yields, COMPANY_YEAR, "left")
+
+    inside = F.filter("yields.valid_from", lambda step: is_valid(F.struct("valid_from", "valid_to"), step))
+    starts = F.sort_array(F.array_union(F.array("valid_from"), F.coalesce(inside, F.array())))
+    pieces = payers.withColumn("starts", starts).select("*", F.posexplode("starts").alias("place", "start"))
+    standing = F.get(F.filter("yields", lambda known: is_valid(known, F.col("start"))), 0)
+    printed = round_half_away(standing["dividend_yield"], places=4)
+    end = F.coalesce(F.get("starts", F.col("place") + 1), "valid_to")
+    pieces = pieces.withColumns({"valid_from": F.col("start"), "valid_to": end})
+    return _entered(pieces, _entry("screen_dividend_leaders", printed, printed, round_half_away("dividend_payout")))
+
+
+def _entries(tables: Tables, steps: list[int], scratch: Scratch) -> Iterator[DataFrame]:
+    """Every bid for a screen, with the interval of quarters in which it held."""
+    for table in ("analysis", "cashflow"):
+        yield _by_latest_figures(latest_intervals(_arrivals(tables[table], steps), "year", *_figures(table)), table)
+
+    figures = [*_figures("profitandloss"), "dividend_payout"]
+    income = scratch.keep(standing_intervals(_arrivals(tables["profitandloss"], steps), "year", *figures))
+    latest_income = scratch.keep(latest_intervals(income, "year", *figures))
+    yield _by_latest_figures(latest_income, "profitandloss")
+    yield _by_dividend(latest_income, _arrivals(tables["financial_ratios"], steps))
+
+    spans = growth_intervals(income, "sales").withColumn("growth", round_half_away(compound_growth_pct("sales")))
+    yield _entered(spans, _entry("screen_revenue_growth", F.col("growth"), F.col("growth")))
+
+
+def _picks(entries: DataFrame, quarters: list[date]) -> DataFrame:
+    """Each screen's companies in each quarter. Quarters between which no bid changes share one ranking."""
+    ends = entries.select(F.explode(F.array("valid_from", "valid_to"))).dropna().distinct()
+    changes = sorted(step for (step,) in ends.collect())
+    ranked_at = [(changes[place - 1], start) for start in quarters if (place := bisect_right(changes, _step(start)))]
+    bids = at_steps(entries, sorted({step for step, _ in ranked_at}))
+
+    screen, place = F.col("screen"), F.col("place")
+    order = Window.partitionBy("screen", "step").orderBy(F.desc("figure"), F.desc("second"), *by_ticker())
+    cut = bids.where(screen != _WITH_TIES).withColumn("place", F.row_number().over(order))
+    cut = cut.where(place <= MOST_LEVERAGED).where((place <= LEADERS) | (screen == _LONGEST))
+    tied = top_k_with_ties(bids.where(screen == _WITH_TIES), "figure", LEADERS, "place", within=["step"])
+
+    calendar = F.array(*(F.struct(*map(F.lit, pair)) for pair in ranked_at))
+    calendar = entries.sparkSession.tvf.inline(calendar.cast(f"array<struct<step: int, {_QUARTER}: date>>"))
+    return cut.unionByName(tied).join(calendar, "step").select("screen", _QUARTER, "company_id", "headline")
 
 
 def backtest_screens(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,12 +141,16 @@ def backtest_screens(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     companies = tables["companies"].select("company_id", "ticker").distinct()
-    returns = Scratch(spark).keep(_quarterly_returns(tables["stock_prices"]))
+    results = Scratch(spark)
+    returns = results.keep(_quarterly_returns(tables["stock_prices"]))
     # The calendar bounds the number of quarters.
-    quarters = F.lit([start for (start,) in returns.select(_QUARTER).distinct().collect()]).cast("array<date>")
+    quarters = [start for (start,) in returns.select(_QUARTER).distinct().collect()]
+    with Scratch(spark) as scratch:
+        entries = union_all(_entries(tables, list(map(_step, quarters)), scratch))
+        entries = results.keep(entries.join(companies, "company_id"))
 
     market = returns.join(companies, "company_id", "left_semi").groupBy(_QUARTER)
     market = market.agg(F.avg("return_pct").alias("market_pct"))
-    picks = union_all(_picks(tables, companies, quarters))
+    picks = _picks(entries, quarters)
     compared = picks.join(returns, ["company_id", _QUARTER], "left").join(market, _QUARTER, "left")
     return compared.select(*picks.columns, "return_pct", "market_pct")

@@ -12,9 +12,10 @@ from fundarium.plans.loading.verdicts import judge, outcome
 from fundarium.plans.maintenance import integrity
 from fundarium.plans.quality.checks import find_failures
 from fundarium.plans.quality.row_rules import ROW_RULES
-from fundarium.plans.screens import standard
+from fundarium.plans.screens import backtest, standard
 from fundarium.plans.screens.publish import SCREENS
 from fundarium.schema import CASH_FLOW, STOCK_PRICES
+from fundarium.sources.scratch import Scratch
 from tests.support import executed_plan, settings, values
 
 # As on a cluster whose lookups are too large to broadcast, with the size limits scaled down to match.
@@ -116,6 +117,20 @@ def test_the_trailing_year_needs_one_scan_and_no_join(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
 
 
+def test_a_backtest_scans_each_table_once_and_cuts_its_lists_before_the_shuffle(spark, sample_dir, monkeypatch):
+    def noting_the_plan(scratch, rows, by=None):
+        plans.append(planned(rows))
+        return write(scratch, rows, by)
+
+    write, plans = Scratch.write, []
+    monkeypatch.setattr(Scratch, "write", noting_the_plan)
+    plans.append(planned(backtest.backtest_screens(spark, sample_dir)))
+    scanned = re.findall(rf"{re.escape(sample_dir)}/(\w+)\.parquet", "".join(plans))
+    once = ["analysis", "cashflow", "financial_ratios", "profitandloss", "stock_prices"]
+    assert sorted(name for name in scanned if name != "companies") == once
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plans[-1])) == 2
+
+
 def test_fiscal_years_are_parsed_per_layout_and_not_per_row(spark, sample_dir):
     plan = planned(cells.unpivot_statements(spark, sample_dir))
     assert "FY" not in plan and "BroadcastHashJoin" in plan
