@@ -46,6 +46,14 @@ def number_by_position(rows: DataFrame, order: Sequence[str], into: str, within:
     return _total_before(blocked, order, F.lit(1), into, within).withColumn(into, F.col(into) + 1)
 
 
+def in_blocks(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Add ``_block``, which rises with ``order`` and cuts the rows into one even share per shuffle partition.
+
+    The bounds come from a sample, so the blocks are written down before they are used twice.
+    """
+    return scratch.keep(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+
+
 def weight_before(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -54,13 +62,8 @@ def weight_before(
     scratch: Scratch,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``into``: the summed ``weight`` of the rows that precede each row in any ``order`` without ties.
-
-    Range partitions are the blocks. Their bounds come from a sample, so they are written down
-    before they are used twice.
-    """
-    ranged = rows.repartitionByRange(*within, *order).withColumn("_block", F.spark_partition_id())
-    return _total_before(scratch.keep(ranged), order, weight, into, within)
+    """Add ``into``: the summed ``weight`` of the rows that precede each row in any ``order`` without ties."""
+    return _total_before(in_blocks(rows, [*within, *order], scratch), order, weight, into, within)
 
 
 def highest_id(stored: DataFrame, id_column: str, floor: int | None = None) -> Column:

@@ -1,6 +1,7 @@
 """The analyses, restated in DuckDB SQL."""
 
-from fundarium.plans.sql import DIRECTORY, latest, listed, rounded, standing, year_earlier
+from fundarium.plans.sql import DIRECTORY, latest, listed, rounded, standing, union_all, year_earlier
+from fundarium.schema import ANNUALS, TableSpec
 
 _DAYS = standing("stock_prices", "price_date")
 
@@ -163,3 +164,37 @@ SELECT company_id, count(own) AS return_days, stddev_samp(own) * sqrt(252) * 100
     covar_samp(own, market) / nullif(var_samp(market) FILTER (own IS NOT NULL), 0) AS beta,
     max((1 - price / peak) * 100) AS max_drawdown_pct
 FROM returns GROUP BY company_id"""
+
+
+def _versions(spec: TableSpec) -> str:
+    figures = [column.name for column in spec.fields[2:]]
+    changes = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER w, '{name}', NULL)" for name in figures)
+    by_arrival = "WINDOW w AS (PARTITION BY company_id, year ORDER BY created_at, id)"
+    return f"""
+    SELECT '{spec.name}' AS table_name, company_id, year, (row_number() OVER w)::INT AS version_no, id,
+        created_at AS valid_from, lead(created_at) OVER w AS valid_to, if(is_first, '', changes) AS changed_columns
+    FROM (
+        SELECT *, row_number() OVER w = 1 AS is_first, concat_ws(',', {changes}) AS changes
+        FROM (SELECT DISTINCT * FROM {spec.name} WHERE company_id IS NOT NULL AND year IS NOT NULL) {by_arrival})
+    WHERE is_first OR changes <> '' {by_arrival}"""
+
+
+RESTATEMENT_HISTORY = union_all(map(_versions, ANNUALS))
+
+SECTOR_PRICE_INDEX = f"""
+WITH prices AS (FROM {standing("stock_prices", "price_date")} WHERE adjusted_close > 0),
+members AS (
+    SELECT company_id, sector_id, market_cap, min(price_date) AS first_day, max(price_date) AS last_day,
+        arg_max(adjusted_close, price_date) AS final_price
+    FROM prices JOIN companies USING (company_id) SEMI JOIN sectors USING (sector_id)
+    WHERE market_cap > 0 GROUP BY ALL),
+valued AS (
+    SELECT sector_id, m.price_date, m.price_date = p.price_date AS traded,
+        market_cap * adjusted_close / final_price AS value,
+        lag(value) OVER (PARTITION BY m.company_id ORDER BY m.price_date) AS value_before
+    FROM (FROM members JOIN (SELECT DISTINCT price_date FROM prices) ON price_date BETWEEN first_day AND last_day) m
+    ASOF JOIN prices p ON m.company_id = p.company_id AND m.price_date >= p.price_date)
+SELECT sector_id, price_date, count(*) AS members, count(*) FILTER (traded) AS traded, sum(value) AS market_value,
+    100 * product(ifnull(sum(value) FILTER (value_before IS NOT NULL) / sum(value_before), 1))
+        OVER (PARTITION BY sector_id ORDER BY price_date) AS index_level
+FROM valued GROUP BY sector_id, price_date"""

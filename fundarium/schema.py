@@ -264,6 +264,7 @@ STOCK_PRICES = TableSpec(
 )
 
 STATEMENTS = (PROFIT_AND_LOSS, BALANCE_SHEET, CASH_FLOW)
+ANNUALS = (*STATEMENTS, ANALYSIS, FINANCIAL_RATIOS)
 CHILD_TABLES = (*STATEMENTS, STOCK_PRICES, ANALYSIS, FILINGS, PROS_AND_CONS, FINANCIAL_RATIOS)
 
 # All tables by name, parents before their children.

@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fundarium.plans import refresh
-from fundarium.plans.analytics import identity, prices, sectors, statements
+from fundarium.plans.analytics import identity, prices, restatements, sector_index, sectors, statements
 from fundarium.plans.analytics import sql as analytics_sql
 from fundarium.plans.cleaning import cells
 from fundarium.plans.cleaning import sql as cleaning_sql
-from fundarium.plans.loading import diagnostics
+from fundarium.plans.loading import diagnostics, replay
 from fundarium.plans.loading import jobs as loads
 from fundarium.plans.loading import sql as loading_sql
 from fundarium.plans.maintenance import cascades, consolidation, integrity, merges, rebuild, withdrawals, writes
@@ -52,6 +52,7 @@ JOBS = {
     loads.report_load_audit: loading_sql.AUDIT_SUMMARY,
     loads.rehearse_restart: loading_sql.RESTART_RECONCILIATION,
     withdrawals.load_around_a_withdrawal: loading_sql.LOADS_AROUND_A_WITHDRAWAL,
+    replay.replay_after_late_companies: loading_sql.REPLAY_OUTCOMES,
     checks.repeated_primary_keys: quality_sql.REPEATED_PRIMARY_KEYS,
     checks.repeated_company_years: quality_sql.REPEATED_COMPANY_YEARS,
     checks.orphan_rows: quality_sql.ORPHAN_ROWS,
@@ -114,6 +115,8 @@ JOBS = {
     prices.price_52_week_breakouts: analytics_sql.PRICE_BREAKOUTS,
     prices.stock_risk_profile: analytics_sql.STOCK_RISK_PROFILES,
     identity.company_identity_groups: analytics_sql.COMPANY_IDENTITY_GROUPS,
+    restatements.restatement_history: analytics_sql.RESTATEMENT_HISTORY,
+    sector_index.sector_price_index: analytics_sql.SECTOR_PRICE_INDEX,
     price_load.stream_price_load: loading_sql.INSERTED_PRICES,
     price_quality.stream_price_quality: streaming_sql.DAILY_PRICE_QUALITY,
     year_ranges.stream_year_ranges: analytics_sql.TRAILING_YEAR_RANGE,
