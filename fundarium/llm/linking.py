@@ -17,8 +17,12 @@ from fundarium.sources.scratch import Scratch
 
 # Takes the payloads of some members, and tells for each two of them whether they are linked.
 LinkTest = Callable[[pa.Array], np.ndarray]
+# Takes members with the ``root`` that each has reached, and deals them into new groups without losing a link.
+Regroup = Callable[[DataFrame], DataFrame]
 
 _BLOCK_BYTES = 4 << 20
+# Holding this many blocks of strays against their whole group is no dearer than regrouping it.
+_FEW_STRAY_BLOCKS = 2
 _LINKS_PER_TASK = 1_000_000
 _LINK_COLUMNS = "node long, root long"
 
@@ -39,8 +43,15 @@ def _as_batch(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(np.hstack([np.zeros((2, 0), np.int64), *links])), names=["node", "root"])
 
 
+def _filled_tiles(members: DataFrame, tiles: Column, *fields: Column | str) -> DataFrame:
+    """Send each member's ``fields`` to the ``tiles`` that it names within its group. One row per tile, if not alone."""
+    dealt = members.select("group", F.explode(tiles).alias("tile"), F.struct(*fields).alias("member"))
+    filled = dealt.repartition("group", "tile").groupBy("group", "tile")
+    return filled.agg(F.sort_array(F.collect_list("member")).alias("members")).where(F.size("members") > 1)
+
+
 def _links_in_tiles(members: DataFrame, tiles: Column, start: Callable[[], LinkTest]) -> DataFrame:
-    """Send each member to the ``tiles`` that it names within its group, and connect what is linked in each."""
+    """Connect what is linked in each tile."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         are_linked = start()
@@ -49,10 +60,7 @@ def _links_in_tiles(members: DataFrame, tiles: Column, start: Callable[[], LinkT
             links = [_stars(nodes.to_numpy(), *np.nonzero(are_linked(payloads))) for nodes, payloads in gathered]
             yield _as_batch(links)
 
-    dealt = members.select("group", F.explode(tiles).alias("tile"), F.struct("node", "payload").alias("member"))
-    filled = dealt.repartition("group", "tile").groupBy("group", "tile")
-    filled = filled.agg(F.sort_array(F.collect_list("member")).alias("members"))
-    return filled.select("members").where(F.size("members") > 1).mapInArrow(connect, _LINK_COLUMNS)
+    return _filled_tiles(members, tiles, "node", "payload").select("members").mapInArrow(connect, _LINK_COLUMNS)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,13 +78,25 @@ def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return connected_components(stars, scratch) if shares > 1 else scratch.keep(stars)
 
 
+def _with_loads(members: DataFrame, block_rows: int) -> DataFrame:
+    """Add the share of a block that each member takes, its ``load``, and a hash that tells it from others."""
+    load = F.least(F.greatest(F.lit(1 / block_rows), F.col("bytes") / _BLOCK_BYTES), F.lit(0.5))
+    return members.withColumns({"load": load, "member": F.xxhash64("node", "payload")})
+
+
+def _large_groups(members: DataFrame, scratch: Scratch, *figures: Column) -> DataFrame:
+    """The groups that take several ``blocks``, with some ``figures`` about their members."""
+    sizes = members.groupBy("group").agg(F.ceil(F.round(F.sum("load"), 6)).alias("blocks"), *figures)
+    return scratch.keep(sizes.where("blocks > 1"))
+
+
 def _block(count: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count))
+    return F.pmod(F.xxhash64("member", F.lit(seed)), F.col(count))
 
 
-def _unsettled_groups(members: DataFrame, load: Column) -> DataFrame:
+def _unsettled_groups(members: DataFrame) -> DataFrame:
     """The groups with several components: the largest is the ``core``, and all other members are strays."""
-    parts = members.groupBy("group", "root").agg(F.sum(load).alias("load"))
+    parts = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
     groups = parts.groupBy("group").agg(
         F.max(F.struct("load", "root")).alias("largest"), F.sum("load").alias("load"), F.count("*").alias("parts")
     )
@@ -103,6 +123,7 @@ def link_within_groups(
     scratch: Scratch,
     block_rows: int,
     known_links: DataFrame | None = None,
+    regroup: Regroup | None = None,
 ) -> DataFrame:
     """Each ``node`` with the lowest node that it reaches, ``root``, as if all pairs of every group were tested.
 
@@ -110,17 +131,21 @@ def link_within_groups(
     ``start`` makes the test, once in each task. Roots themselves are not listed.
 
     A group of up to ``block_rows`` members and a few megabytes is one tile. A larger one is dealt
-    into such blocks twice, independently, which in linear time connects any mass of members that
-    are alike. Whatever then lies outside its largest component is held against the whole group,
-    block by block: exact, at a cost of these strays times the group's size.
+    into such blocks twice, independently, and its smallest member joins every block. In linear time
+    that connects any mass of members that are alike, or that all contain the smallest. Whatever then
+    lies outside the group's largest component is held against the whole group, block by block:
+    exact, at a cost of these strays times the group's size. Where they are many, ``regroup`` first
+    gets the chance to set most of them apart.
     """
-    load = F.least(F.greatest(F.lit(1 / block_rows), F.col("bytes") / _BLOCK_BYTES), F.lit(0.5))
-    sizes = members.groupBy("group").agg(F.ceil(F.round(F.sum(load), 6)).alias("blocks"))
-    large = scratch.keep(sizes.where("blocks > 1"))
+    members = _with_loads(members, block_rows)
+    large = _large_groups(members, scratch, F.min_by("member", "bytes").alias("smallest"))
     all_small, large = large.isEmpty(), broadcast_if_few(large)
 
-    twice = F.array(_block("blocks", 1), F.col("blocks") + _block("blocks", 2))
-    tiles = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(twice)
+    tiles = (
+        F.when(F.col("blocks").isNull(), F.array(F.lit(0)))
+        .when(F.col("member") == F.col("smallest"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        .otherwise(F.array(_block("blocks", 1), F.col("blocks") + _block("blocks", 2)))
+    )
     links = _links_in_tiles(members.join(large, "group", "left"), tiles, start)
     found = _components(links if known_links is None else links.union(known_links), scratch)
     if all_small:
@@ -128,8 +153,22 @@ def link_within_groups(
 
     placed = members.join(large, "group", "left_semi").join(broadcast_if_few(found), "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
-    unsettled = scratch.keep(_unsettled_groups(placed, load))
-    if unsettled.isEmpty():
-        return found
-    more = _links_in_tiles(placed.join(broadcast_if_few(unsettled), "group"), _stray_tiles(), start)
-    return _components(found.union(more), scratch)
+    unsettled = scratch.keep(_unsettled_groups(placed))
+    many_strays = F.col("stray_blocks") > _FEW_STRAY_BLOCKS if regroup else F.lit(False)
+    if not (few := unsettled.where(~many_strays)).isEmpty():
+        more = _links_in_tiles(placed.join(broadcast_if_few(few), "group"), _stray_tiles(), start)
+        found = _components(found.union(more), scratch)
+    if not (many := unsettled.where(many_strays)).isEmpty():
+        regrouped = scratch.keep(regroup(placed.join(broadcast_if_few(many), "group", "left_semi")))
+        found = link_within_groups(regrouped, start, scratch, block_rows, known_links=found)
+    return found
+
+
+def screen_within_groups(
+    members: DataFrame, start: Callable[[], LinkTest], scratch: Scratch, block_rows: int
+) -> DataFrame:
+    """Like ``link_within_groups``, for a test that only proposes links: groups beyond one tile pass it whole."""
+    members = _with_loads(members, block_rows)
+    large = broadcast_if_few(_large_groups(members, scratch, F.min("node").alias("root")))
+    tested = _links_in_tiles(members.join(large, "group", "left_anti"), F.array(F.lit(0)), start)
+    return _components(tested.union(members.join(large, "group").select("node", "root")), scratch)

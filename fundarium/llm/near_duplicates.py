@@ -4,23 +4,24 @@
 2. Bands of the compressed registers put the remaining ones into buckets, avoiding the crowded ones.
 3. Within buckets, collision-corrected estimates join them to clusters of candidates.
 4. Only those texts are read again, and linked within their clusters by exact Jaccard similarity.
+
+Pages of one template can crowd more buckets than they may avoid. Such a crowd becomes a cluster
+whole, and there its pages are paired only by their rarest shingles, so the work stays about linear.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundarium.llm.columns import Measure, measured
-from fundarium.llm.hyperminhash import BUCKETS, REGISTER_BYTES, banding, may_reach, shared_counts, sketch_sets
-from fundarium.llm.linking import LinkTest, link_within_groups
-from fundarium.llm.texts import WordReader, bounds_of, byte_runs, run_starts, slices
+from fundarium.llm.buckets import candidate_clusters
+from fundarium.llm.hyperminhash import BUCKETS, REGISTER_BYTES, banding, may_reach, sketch_sets
+from fundarium.llm.linking import LinkTest
+from fundarium.llm.shingles import Jaccard, SketchedCorpus, flattened
+from fundarium.llm.texts import bounds_of, byte_runs
 from fundarium.operators.joins import broadcast_if_few
 from fundarium.sources.scratch import Scratch
 
@@ -28,104 +29,44 @@ _SKETCH_BYTES = BUCKETS * REGISTER_BYTES
 
 
 @dataclass(frozen=True)
-class Likeness:
-    """Documents are linked if their sets of ``shingle_words`` adjacent words have this Jaccard ``similarity``.
+class Likeness(Jaccard):
+    """When documents are near duplicates, and how sure the search for them must be.
 
-    Bands are sized so that a pair at exactly that similarity is missed with a chance of about
+    Bands are sized so that a pair at exactly the similarity is missed with a chance of about
     ``max_miss``, or some tens of times that between texts of a few dozen words. For closer pairs it
-    falls fast. ``block_rows`` bounds a task's work, not the result.
+    falls fast.
     """
 
-    shingle_words: int = 5
-    similarity: float = 0.8
     max_miss: float = 1e-6
-    block_rows: int = 512
-
-
-def _shingle_sets(reader: WordReader, texts: list[str], width: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text. Too few words for a shingle are one as they are."""
-    words, sets = reader.read(texts), []
-    shingles, firsts = words.grams(range(width))
-    for text, (start, end) in enumerate(pairwise(np.searchsorted(firsts, words.bounds))):
-        if start < end:
-            ordered = np.sort(shingles[start:end])
-            sets.append(ordered[run_starts(ordered)])
-        else:
-            few = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            sets.append(np.array([xxhash.xxh3_64_intdigest(few)] if len(few) else [], np.uint64))
-    return sets
-
-
-def _flattened(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sizes of the sets, all their elements, and the set that each belongs to."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    return sizes, np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
 
 
-def _sketcher(likeness: Likeness) -> Measure:
-    reader = WordReader.between_spaces()
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    return byte_runs(sketch_sets(*flattened(sets), len(sets)).ravel(), bounds_of([BUCKETS] * len(sets)))
 
-    def sketch(texts: list[str]) -> tuple:
-        sets = _shingle_sets(reader, texts, likeness.shingle_words)
-        sizes, shingles, owners = _flattened(sets)
-        registers = sketch_sets(shingles, owners, len(sets)).ravel()
-        sketches = byte_runs(registers, bounds_of([BUCKETS] * len(sets)))
-        return sizes, [xxhash.xxh3_128_digest(shingles) for shingles in sets], sketches
 
-    return sketch
-
-
-def _by_estimate(likeness: Likeness) -> LinkTest:
+def _by_estimate(similarity: float) -> LinkTest:
     def are_linked(payloads: pa.Array) -> np.ndarray:
         sizes, sketches = payloads.flatten()
         registers = np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(len(sizes), -1)
-        return may_reach(registers, sizes.to_numpy(), likeness.similarity)
+        return may_reach(registers, sizes.to_numpy(), similarity)
 
     return are_linked
 
 
-def _by_full_sets(likeness: Likeness) -> LinkTest:
-    reader, least = WordReader.between_spaces(), Fraction(likeness.similarity).limit_denominator(10_000)
-
-    def are_linked(payloads: pa.Array) -> np.ndarray:
-        sets = [found for texts in slices(payloads) for found in _shingle_sets(reader, texts, likeness.shingle_words)]
-        sizes, shingles, owners = _flattened(sets)
-        shared = shared_counts(shingles, owners, len(sets))
-        return (shared > 0) & (least.denominator * shared >= least.numerator * (sizes[:, None] + sizes - shared))
-
-    return are_linked
-
-
-def _bucket_members(distinct: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """The sketches that meet in each bucket. Buckets with the very same members are one, of several ``bands``.
-
-    Similar sketches share more bands than are spare, so the least crowded bucket that they share
-    is not among the spare most crowded of either. Each stays out of those, and documents that have
-    only some boilerplate in common never meet.
-    """
+def _banded(distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each sketch with its registers cut into bands."""
     registers, spare = banding(likeness.similarity, likeness.max_miss)
     width = REGISTER_BYTES * registers
-    starts = range(1, _SKETCH_BYTES - width + 2, width)
-    bands = F.array(*(F.xxhash64(F.lit(start), F.substring("sketch", start, width)) for start in starts))
-    sketches = distinct.withColumn("set", F.xxhash64("digest"))
-    banded = sketches.select("set", F.explode(bands).alias("group"))
-
-    buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("set").alias("members"))
-    alike = buckets.where("size > 1").groupBy("size", "members")
-    buckets = scratch.keep(alike.agg(F.min("group").alias("group"), F.count("*").alias("bands")).drop("members"))
-
-    bands_so_far = F.sum("bands").over(Window.partitionBy("set").orderBy(F.desc("size"), "group"))
-    members = banded.join(broadcast_if_few(buckets), "group").withColumn("is_spare", bands_so_far <= spare)
-    members = members.where("NOT is_spare").join(sketches, "set")
-    payload = F.struct("n_shingles", "sketch").alias("payload")
-    return members.select("group", "node", payload, F.lit(_SKETCH_BYTES).alias("bytes"))
-
-
-def _cluster_members(texts: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts in each cluster of candidates."""
-    nodes = scratch.keep(clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group"))
-    members = texts.join(broadcast_if_few(nodes), "node").distinct()
-    return members.select("group", "node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes"))
+    bands = (F.substring("sketch", start, width) for start in range(1, _SKETCH_BYTES - width + 2, width))
+    return distinct.select(
+        "node",
+        F.xxhash64("digest").alias("sketch_id"),
+        F.lit(0).alias("family"),
+        F.array(*bands).alias("parts"),
+        F.lit(spare).alias("spare"),
+        F.struct("n_shingles", "sketch").alias("payload"),
+        F.lit(_SKETCH_BYTES).alias("bytes"),
+    )
 
 
 def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -143,30 +84,12 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    sketch = measured(F.col("text"), partial(_sketcher, likeness), "n_shingles: long, digest: binary, sketch: binary")
     with Scratch(spark) as scratch:
-        sketched = scratch.keep(texts.select("node", sketch.alias("sketched")).select("node", "sketched.*"))
-        linkable = sketched.where("node IS NOT NULL AND n_shingles > 0")
-        distinct = linkable.groupBy("digest", "n_shingles").agg(
-            F.min("node").alias("node"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
-        )
-        distinct = scratch.keep(distinct)
-        originals = distinct.where("copies > 1").select("digest", F.col("node").alias("root"))
-        copies = linkable.join(originals, "digest").select("node", "root")
-
-        link = partial(link_within_groups, scratch=scratch, block_rows=likeness.block_rows)
-        clusters = link(scratch.keep(_bucket_members(distinct, likeness, scratch)), partial(_by_estimate, likeness))
-        candidates = scratch.keep(_cluster_members(texts, clusters, scratch))
-        components = link(candidates, partial(_by_full_sets, likeness), known_links=copies)
-
-        grouped = sketched.join(components, "node", "left").select(
-            F.col("node").alias("doc_id"),
-            "n_shingles",
-            F.coalesce("root", "node").alias("component_id"),
-            F.col("root").isNull().alias("kept"),
-        )
-        return Scratch(spark).keep(grouped)
+        corpus = SketchedCorpus(documents, likeness, _sketches, "binary", scratch)
+        screen = partial(_by_estimate, likeness.similarity)
+        grouped = corpus.confirm(candidate_clusters(_banded(corpus.distinct, likeness), screen, scratch))
+        kept = F.col("node").eqNullSafe(F.col("component_id")).alias("kept")
+        return Scratch(spark).keep(grouped.select(F.col("node").alias("doc_id"), "n_shingles", "component_id", kept))
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -133,14 +133,6 @@ class WordReader:
         self._symbols, self._unspaced = symbols, unspaced
         self._rising, self._falling = powers(0)
 
-    @classmethod
-    def between_spaces(cls) -> Self:
-        """Words are separated by ASCII white space only, and only A to Z are lower-cased."""
-        symbols = np.arange(1, CODE_POINTS + 1, dtype=np.uint32)
-        symbols[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
-        symbols[list(b" \t\n\v\f\r")] = 0
-        return cls(symbols)
-
     @classmethod
     def alphanumeric(cls) -> Self:
         """Words are runs of letters and digits of any script; case and punctuation do not count."""

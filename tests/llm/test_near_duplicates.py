@@ -9,29 +9,21 @@ from fundarium.llm.jobs import near_duplicate_groups
 from fundarium.llm.linking import link_within_groups
 from fundarium.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from fundarium.sources.scratch import Scratch
+from tests.llm.similarity import (
+    THUE_MORSE_WORDS,
+    lowest_reachable,
+    noting_tiles,
+    similar_by_brute_force,
+    templated,
+    templated_with_links,
+)
 from tests.llm.support import documents, words
 from tests.support import values
 
 
-def lowest_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for left, right in links:
-        if groups[left] is not groups[right]:
-            groups.update(dict.fromkeys(joined := groups[left] | groups[right], joined))
-    return {node: min(group) for node, group in groups.items()}
-
-
 def by_brute_force(rows, width, percent):
-    def shingles(text):
-        found = (text or "").encode().lower().split()
-        return {hash(tuple(found[at : at + width])) for at in range(max(len(found) - width + 1, bool(found)))}
-
-    def alike(left, right):
-        return 100 * (shared := len(left & right)) >= percent * (len(left) + len(right) - shared) > 0
-
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
-    roots = lowest_reachable(sets, (pair for pair in combinations(sets, 2) if alike(sets[pair[0]], sets[pair[1]])))
-    return sorted((doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id, _ in rows)
+    grouped = similar_by_brute_force(rows, width, percent)
+    return [(doc_id, size, root, root == doc_id) for doc_id, size, root, _ in grouped]
 
 
 def sketches(sets):
@@ -96,19 +88,40 @@ def test_groups_equal_those_of_brute_force_around_the_threshold(spark):
     assert values(found) == expected
 
 
-def test_shared_boilerplate_fills_no_bucket_and_hides_no_pair(spark, monkeypatch):
-    def noting_sizes(members, *arguments, **options):
-        sizes.extend(size for _, size in values(members.groupBy("group").count()))
-        return link_within_groups(members, *arguments, **options)
-
-    texts, sizes = [words(60, seed=3000) + words(140, seed) for seed in range(3000)], []
+def test_shared_boilerplate_fills_no_bucket_and_hides_no_pair(spark):
+    texts = [words(60, seed=3000) + words(140, seed) for seed in range(3000)]
     rows = list(enumerate(map(" ".join, [*texts, *(text[:-35] for text in texts[:100])])))
-    monkeypatch.setattr("fundarium.llm.near_duplicates.link_within_groups", noting_sizes)
-    found = find_near_duplicates(documents(spark, rows)).where("NOT kept")
+    with noting_tiles() as sizes:
+        found = find_near_duplicates(documents(spark, rows)).where("NOT kept")
     assert values(found, "doc_id", "component_id") == [(3000 + number, number) for number in range(100)]
     assert max(sizes) < 110 and sum(sizes) < 1200
 
 
+def test_pages_of_one_template_cost_linear_work(spark):
+    compared = {}
+    for count in (1000, 8000):
+        with noting_tiles() as sizes:
+            found = find_near_duplicates(documents(spark, templated(count)), Likeness(3, 0.85))
+        assert values(found.where("NOT kept"), "doc_id", "component_id") == [(count + at, at) for at in range(20)]
+        compared[count] = sum(size * (size - 1) // 2 for size in sizes)
+    assert compared[8000] < 8 * compared[1000] and compared[8000] < 600 * 8000
+
+
+def test_links_among_pages_of_one_template_equal_those_of_brute_force(spark):
+    rows = templated_with_links()
+    found = find_near_duplicates(documents(spark, rows), Likeness(3, 0.85, block_rows=16))
+    assert values(found) == by_brute_force(rows, 3, 85)
+
+
+def test_words_that_fool_a_polynomial_hash_stay_apart_and_a_repeated_id_links_through_any_text(spark):
+    rows = [*enumerate(THUE_MORSE_WORDS), (2, "a b"), (3, "c d"), (4, "A B"), (4, "C D"), (4, "e f g h i j")]
+    assert values(find_near_duplicates(documents(spark, rows)), "doc_id", "n_shingles", "component_id") == [
+        *((doc_id, 1, doc_id) for doc_id in range(3)),
+        *((doc_id, 1, 2) for doc_id in (3, 4, 4)),
+        (4, 2, 2),
+    ]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = words(24, seed=1)
     rows = [(2, " ".join(text)), *[(1, " ".join(text[:20]))] * 2, (3, " ".join(text[10:])), (4, None), (5, None)]
