@@ -69,8 +69,8 @@ def values(frame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(sql))
 
 
