@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a folder of tables, with their production settings.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 
 from fundarium.llm.chat import format_in_parts, join_parts, learned_text, read_turns
 from fundarium.llm.decontamination import find_contamination
+from fundarium.llm.infilling import fill_in_middle, restored
+from fundarium.llm.jaccard_join import jaccard_join
 from fundarium.llm.language import fit_languages, identify_languages
+from fundarium.llm.manifest import DOCUMENT_FIELDS, build_manifest, folded_root, leaf_digest, proof_digest
 from fundarium.llm.near_duplicates import Likeness, find_near_duplicates
 from fundarium.llm.neighbours import nearest_neighbours
 from fundarium.llm.packing import pack_documents
 from fundarium.llm.pii import find_personal_data
+from fundarium.llm.shingles import Jaccard
 from fundarium.llm.token_counts import count_tokens
 from fundarium.llm.tokenizing import tokenizer_path
 from fundarium.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -169,3 +174,34 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five nearest of all others."""
     embeddings = read_table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under the exact join, by three-word shingles and a similarity of 0.9."""
+    return jaccard_join(_documents(spark, folder), Jaccard(shingle_words=3, similarity=0.9))
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut between its lines, with digests of the new text and of the original rebuilt from it."""
+    text = F.col("text")
+    digests = {"output_sha256": F.sha2(text, 256), "restored_sha256": F.sha2(restored(text, F.col("form")), 256)}
+    return fill_in_middle(_documents(spark, folder)).withColumns(digests).drop("text")
+
+
+def audit_received_texts(documents: DataFrame) -> DataFrame:
+    """Build the manifest of ``documents``, and hold the ``received_text`` that comes with each against it.
+
+    ``folded_root`` is what the received version leads to by the original's proof, and it is
+    ``verified`` if that is the root.
+    """
+    received = leaf_digest([name.replace("text", "received_text") for name in DOCUMENT_FIELDS])
+    proofs, proof = build_manifest(documents, carry={"received": received}).proofs, F.col("proof")
+    audited = proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(proof).alias("proof_sha256"),
+        folded_root(F.col("received"), proof).alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))

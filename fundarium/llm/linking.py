@@ -172,3 +172,29 @@ def screen_within_groups(
     large = broadcast_if_few(_large_groups(members, scratch, F.min("node").alias("root")))
     tested = _links_in_tiles(members.join(large, "group", "left_anti"), F.array(F.lit(0)), start)
     return _components(tested.union(members.join(large, "group").select("node", "root")), scratch)
+
+
+def count_within_groups(
+    members: DataFrame, start: Callable[[], LinkTest], scratch: Scratch, block_rows: int
+) -> DataFrame:
+    """For each member's binary ``key``, the summed ``weight`` of the others in its group that it is linked with.
+
+    No pair may be skipped for that, so each block of a large group meets every other in a tile.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        are_linked = start()
+        for batch in batches:
+            for tile, across in zip(batch["members"], batch["across"].to_pylist()):
+                keys, blocks, weights, payloads = tile.values.flatten()
+                sides = blocks.to_numpy() if across else np.arange(len(keys))
+                links = (are_linked(payloads) & (sides[:, None] != sides)) @ weights.to_numpy()
+                yield pa.record_batch([keys, links], names=["key", "links"])
+
+    members, own = _with_loads(members, block_rows), F.col("block")
+    members = members.join(broadcast_if_few(_large_groups(members, scratch)), "group", "left").fillna({"blocks": 1})
+    partners = F.sequence(F.lit(0), F.col("blocks") - 1)
+    tiles = F.transform(partners, lambda other: F.array(F.least(own, other), F.greatest(own, other)))
+    filled = _filled_tiles(members.withColumn("block", _block("blocks", 0)), tiles, "key", own, "weight", "payload")
+    counted = filled.selectExpr("members", "tile[0] < tile[1] AS across").mapInArrow(count, "key binary, links long")
+    return counted.groupBy("key").agg(F.sum("links").alias("links"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score label key length start rank block count node root group kept item excerpt words seeds spans token host "
-    "path name verdict part turns id vector width"
+    "path name verdict part turns id vector width n form cuts digest sketch tree level first last leaf proof row copy"
 ).split()
 
 
