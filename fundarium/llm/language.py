@@ -1,7 +1,7 @@
 """Identifying languages by the nearest of several centroids of TF-IDF vectors of character n-grams."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fundarium.llm.columns import Measure, measured, share
 from fundarium.llm.sampling import sample_per_label
-from fundarium.llm.texts import all_characters, code_points, long_lists, lower_case_of, run_starts, slices
+from fundarium.llm.texts import all_characters, bounds_of, code_points, long_lists, lower_case_of, run_starts, slices
+from fundarium.operators.joins import attach
 from fundarium.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -23,12 +24,19 @@ _LONGEST_GRAM = 3
 _MULTIPLIER = 0x9E3779B1
 _KMEANS_PASSES = 10
 _LENGTH_CLASSES = 8
+# A task unpacks this many centroids at a time, at 256 KB each.
+_BLOCK_CENTROIDS = 128
+# Cosines this close differ only by rounding.
+_TIE = 1e-6
 
 _SHARD_ROWS = 250
 _SHARD_BYTES = 4 << 20
 _CLUSTER_COLUMNS = (
     "label string, key long, features array<long>, sums array<float>, sizes array<long>, cosines array<float>"
 )
+_LANGUAGE_COLUMNS = (
+    "label string, features binary, weights binary, lengths array<long>, sizes array<double>, cosines array<double>"
+)
 
 
 class _Vector(NamedTuple):
@@ -38,29 +46,43 @@ class _Vector(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What ``fit_languages`` learns. It takes 256 KB per centroid, and both factors of their number are bounded.
+    """What ``fit_languages`` learns: equally many adjacent centroids for each of the sorted ``languages``.
 
-    ``centroids`` has one row per feature, and equally many adjacent columns for each language.
-    Short texts are further from any centroid than long ones, so each language also has the
-    ``usual_cosines`` of its texts at some ``usual_sizes`` of their vectors.
+    Centroids are sparse, at six bytes per weight: the ``features`` and ``weights`` of centroid i lie
+    between ``bounds[i]`` and ``bounds[i + 1]``. Short texts are further from any centroid than long
+    ones, so each language also has the ``usual_cosines`` of its texts at some ``usual_sizes`` of
+    their vectors.
     """
 
     languages: list[str]
     idf: np.ndarray
-    centroids: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
     usual_sizes: list[list[float]]
     usual_cosines: list[list[float]]
 
+    def dense_block(self, first: int) -> np.ndarray:
+        """Some centroids from the ``first`` on, with one column each and one row per feature."""
+        bounds = self.bounds[first : first + _BLOCK_CENTROIDS + 1]
+        block, held = np.zeros((_DIMENSIONS, len(bounds) - 1), np.float32), slice(bounds[0], bounds[-1])
+        block[self.features[held], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))] = self.weights[held]
+        return block
+
 
 class _Vectorizer:
-    """Hashes the n-grams of lower-case letters and word ends. A text without a letter has none."""
+    """Hashes the n-grams of lower-case letters and word ends. A text without a letter has none.
+
+    Its tables are built on first use, so that it is small when it travels to a task.
+    """
 
-    def __init__(self):
-        self._is_letter = np.strings.isalpha(all_characters())
-        self._symbols = lower_case_of(self._is_letter)
+    _is_letter = _symbols = None
 
     def counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct features of each text, how often each occurs, and the bounds between texts."""
+        if self._symbols is None:
+            self._is_letter = np.strings.isalpha(all_characters())
+            self._symbols = lower_case_of(self._is_letter)
         codes = code_points([f" {text} " for text in texts])
         sizes = np.array([len(text) + 2 for text in texts])
         symbols = self._symbols.take(codes)
@@ -129,13 +151,13 @@ def _spherical_kmeans(vectors: list[_Vector], clusters: int) -> np.ndarray:
 def _in_shards(sample: DataFrame) -> GroupedData:
     """Each language's texts, dealt by their hashes into shards of bounded size."""
     load = F.greatest(F.count("*") / _SHARD_ROWS, F.sum(F.octet_length("text")) / _SHARD_BYTES)
-    shards = F.broadcast(sample.groupBy("label").agg(F.ceil(load).alias("shards")))
-    return sample.join(shards, "label").groupBy("label", F.pmod("key", "shards"))
+    shards = sample.groupBy("label").agg(F.ceil(load).alias("shards"))
+    return attach(sample, shards, ["label"]).groupBy("label", F.pmod("key", "shards"))
 
 
-def _cluster_shard(shard: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
+def _cluster_shard(shard: pa.Table, vectorizer: _Vectorizer, idf: np.ndarray, clusters: int) -> pa.Table:
     """A row per cluster of the shard: the sum of its vectors, their ``sizes``, and their ``cosines`` with that sum."""
-    shard, vectorizer = shard.sort_by("key"), _Vectorizer()
+    shard = shard.sort_by("key")
     vectors = [vector for texts in slices(shard["text"].combine_chunks()) for vector in vectorizer.vectors(texts, idf)]
     sums, sizes = _spherical_kmeans(vectors, clusters), np.array([len(vector.features) for vector in vectors])
     cosines = _cosines(vectors, _unit_columns(sums))
@@ -154,18 +176,28 @@ def _cluster_shard(shard: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
     return pa.Table.from_pylist(rows)
 
 
-def _merge_clusters(rough: pa.Table, clusters: int) -> pa.Table:
+def _heaviest(centroid: np.ndarray, count: int) -> _Vector:
+    """The unit vector of a centroid's ``count`` highest weights."""
+    features = np.flatnonzero(centroid)
+    features = features[np.argsort(-centroid[features], kind="stable")[:count]]
+    return _Vector(features.astype(np.uint16), centroid[features] / max(np.linalg.norm(centroid[features]), 1e-9))
+
+
+def _merge_clusters(rough: pa.Table, clusters: int, weights_each: int) -> pa.Table:
     """One language's centroids, by clustering the clusters of its shards, and its usual cosines by size."""
     rough = rough.sort_by("key")
     features, sums, sizes, cosines = (rough[name].to_numpy() for name in ("features", "sums", "sizes", "cosines"))
-    centroids = _unit_columns(_spherical_kmeans(list(map(_Vector, features, sums)), clusters))
+    merged = _spherical_kmeans(list(map(_Vector, features, sums)), clusters)
+    features, weights = zip(*(_heaviest(centroid, weights_each) for centroid in merged))
 
     sizes, cosines = np.concatenate(sizes), np.concatenate(cosines)
     classes = np.array_split(np.argsort(sizes, kind="stable"), min(_LENGTH_CLASSES, len(sizes)))
     return pa.table(
         {
             "label": rough["label"][:1],
-            "centroids": [centroids.tobytes()],
+            "features": [b"".join(features)],
+            "weights": [b"".join(weights)],
+            "lengths": [list(map(len, features))],
             "sizes": [[0.0, *(np.median(sizes[members]) for members in classes)]],
             "cosines": [[0.0, *(float(np.median(cosines[members])) for members in classes)]],
         }
@@ -173,47 +205,70 @@ def _merge_clusters(rough: pa.Table, clusters: int) -> pa.Table:
 
 
 def fit_languages(
-    documents: DataFrame, clusters: int = 4, per_language: int = 3_000, max_languages: int = 128
+    documents: DataFrame,
+    clusters: int = 4,
+    per_language: int = 3_000,
+    sample_rows: int = 400_000,
+    max_weights: int = 4_000_000,
 ) -> LanguageModel:
-    """Learn ``clusters`` centroids for each language of ``documents`` (text, lang).
+    """Learn ``clusters`` centroids for each language of ``documents`` (text, lang), however many there are.
 
     The model is fitted on the whole texts of a sample: at most ``per_language`` distinct texts of
     each language, chosen by their hashes. They are clustered in shards of a few megabytes, and only
-    the shards' clusters meet, so no task holds a language's texts however long they are. Rows with a
-    null language or without a letter are ignored. More than ``max_languages`` languages are an error.
+    the shards' clusters meet, so no task holds a language's texts however long they are.
+
+    The languages share ``sample_rows`` evenly, and the centroids share ``max_weights``, each keeping
+    its highest. That bounds the model, by default to 24 MB. No language is left out for either
+    budget: each has one text, and one weight per centroid, at least. Rows with a null language or
+    without a letter are ignored.
     """
-    text = F.col("text").cast("string")
+    text, vectorizer = F.col("text").cast("string"), _Vectorizer()
     examples = documents.select(text, F.col("lang").cast("string").alias("label"), F.xxhash64(text).alias("key"))
     with Scratch(documents.sparkSession) as scratch:
-        sample = sample_per_label(examples, per_language, max_languages, scratch)
-        sample = scratch.keep(sample.where(text.rlike(r"\p{L}")))
+        examples = examples.where(text.rlike(r"\p{L}"))
+        sample = scratch.keep(sample_per_label(examples, per_language, scratch, total=sample_rows))
+        weights_each = max(1, max_weights // max(1, clusters * sample.select("label").distinct().count()))
         idf = _inverse_frequencies(sample)
-        rough = _in_shards(sample).applyInArrow(lambda shard: _cluster_shard(shard, idf, clusters), _CLUSTER_COLUMNS)
+        rough = _in_shards(sample).applyInArrow(
+            lambda shard: _cluster_shard(shard, vectorizer, idf, clusters), _CLUSTER_COLUMNS
+        )
         fitted = rough.groupBy("label").applyInArrow(
-            lambda found: _merge_clusters(found, clusters),
-            "label string, centroids binary, sizes array<double>, cosines array<double>",
+            lambda found: _merge_clusters(found, clusters, weights_each), _LANGUAGE_COLUMNS
         )
         fitted = fitted.toArrow().sort_by("label").to_pydict()
-    blocks = [np.frombuffer(block, np.float32).reshape(_DIMENSIONS, clusters) for block in fitted["centroids"]]
-    centroids = np.hstack([np.zeros((_DIMENSIONS, 0), np.float32), *blocks])
-    return LanguageModel(fitted["label"], idf, centroids, fitted["sizes"], fitted["cosines"])
+    return LanguageModel(
+        fitted["label"],
+        idf,
+        np.frombuffer(b"".join(fitted["features"]), np.uint16),
+        np.frombuffer(b"".join(fitted["weights"]), np.float32),
+        bounds_of(np.ravel(fitted["lengths"])),
+        fitted["sizes"],
+        fitted["cosines"],
+    )
 
 
 def _identifier(shared: Broadcast, tolerance: float) -> Measure:
     model, vectorizer = shared.value, _Vectorizer()
+    centroids, dense_block = len(model.bounds) - 1, lru_cache(maxsize=1)(model.dense_block)
 
-    def identify(vector: _Vector, cosines: np.ndarray) -> tuple[str, str, float]:
-        if not len(vector.features) or not model.languages:
+    def identify(vector: _Vector, centroid: int, cosine: float) -> tuple[str, str, float]:
+        if not len(vector.features) or not centroids:
             return UNDETERMINED, UNDETERMINED, 0.0
-        best = cosines.argmax()
-        number, score = best * len(model.languages) // len(cosines), min(float(cosines[best]), 1.0)
+        number, score = centroid * len(model.languages) // centroids, min(cosine, 1.0)
         usual = np.interp(len(vector.features), model.usual_sizes[number], model.usual_cosines[number])
         nearest = model.languages[number]
         return nearest if score >= tolerance * usual else UNDETERMINED, nearest, score
 
     def identify_all(texts: list[str]) -> list[tuple]:
         vectors = vectorizer.vectors(texts, model.idf)
-        return list(zip(*map(identify, vectors, _cosines(vectors, model.centroids))))
+        nearest, best = np.zeros(len(texts), int), np.zeros(len(texts))
+        for first in range(0, centroids, _BLOCK_CENTROIDS):
+            cosines = _cosines(vectors, dense_block(first))
+            highest = cosines.max(axis=1)
+            closer = highest > best + _TIE
+            nearest[closer] = first + (cosines >= highest[:, None] - _TIE).argmax(axis=1)[closer]
+            best[closer] = highest[closer]
+        return list(zip(*map(identify, vectors, nearest.tolist(), best.tolist())))
 
     return identify_all
 

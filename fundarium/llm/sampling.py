@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundarium.operators.joins import broadcast_if_few
 from fundarium.sources.scratch import Scratch
 
 
-def sample_per_label(rows: DataFrame, per_label: int, max_labels: int, scratch: Scratch) -> DataFrame:
+def sample_per_label(rows: DataFrame, per_label: int, scratch: Scratch, total: int | None = None) -> DataFrame:
     """At most ``per_label`` rows for each ``label``, with the lowest distinct values of the 64-bit hash ``key``.
 
-    Labels with fewer rows are taken whole, and null labels not at all. Frequent labels are thinned
-    during the scan to a little more than is wanted, and only the keys of those rows are gathered to
-    find the exact cut. More than ``max_labels`` labels are an error.
+    Many labels share a ``total`` of rows evenly, but each gets one at least. Labels with fewer rows
+    are taken whole, and null labels not at all. Frequent labels are thinned during the scan to a
+    little more than is wanted, and only the keys of those rows are gathered to find the exact cut.
     """
-    labelled = rows.where(F.col("label").isNotNull())
-    counts = labelled.groupBy("label").count().take(max_labels + 1)
-    if len(counts) > max_labels:
-        raise ValueError(f"There are more than {max_labels} labels")
-    if not counts:
-        return labelled
+    labelled = rows.where(F.col("label").isNotNull()).withColumn("class", F.xxhash64("label"))
+    classes = scratch.keep(labelled.groupBy("class").agg(F.approx_count_distinct("key").alias("keys")))
+    if total is not None:
+        per_label = min(per_label, max(1, total // max(1, classes.count())))
 
-    shares = F.create_map(*(F.lit(value) for label, count in counts for value in (label, 1.25 * per_label / count)))
-    thinned = labelled.where(F.col("key") / 2.0**64 + 0.5 <= shares[F.col("label")])
-    thinned = scratch.keep(thinned.dropDuplicates(["label", "key"]))
+    is_low = F.col("key") / 2.0**64 + 0.5 <= (1.25 * per_label + 30) / F.col("keys")
+    thinned = labelled.join(broadcast_if_few(classes), "class").where(is_low)
+    thinned = scratch.keep(thinned.dropDuplicates(["class", "key"]))
     last_key = F.array_max(F.slice(F.sort_array(F.collect_list("key")), 1, per_label))
-    cuts = F.broadcast(thinned.groupBy("label").agg(last_key.alias("last_key")))
-    return thinned.join(cuts, "label").where("key <= last_key").select(rows.columns)
+    cuts = scratch.keep(thinned.groupBy("class").agg(last_key.alias("last_key")))
+    return thinned.join(broadcast_if_few(cuts), "class").where("key <= last_key").select(rows.columns)

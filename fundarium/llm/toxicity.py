@@ -4,22 +4,27 @@ The update is that of McMahan et al., "Ad Click Prediction: a View from the Tren
 coordinate has its own learning rate, and the L1 penalty leaves all but a few weights at exactly zero.
 Grams are scaled by their log-count ratios, after Wang and Manning, "Baselines and Bigrams" (2012), so
 that a few labels are enough for a telling word to get past that penalty.
+
+Texts are read, and their grams counted, by many tasks. Only the short lists of telling grams that
+come out go to one learner, which takes them in a fixed order. So the model is that of a single
+process, however the sample is split: a rare insult counts wherever its few texts happen to lie.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.llm.columns import Measure, measured, share
 from fundarium.llm.sampling import sample_per_label
-from fundarium.llm.texts import WordReader, Words, run_starts, slices
+from fundarium.llm.texts import WordReader, Words, byte_runs, run_starts, slices
+from fundarium.operators.dedup import first_rows
 from fundarium.sources.scratch import Scratch
 
 # Single words and pairs of words are hashed into one range each; the bias comes last.
@@ -35,9 +40,12 @@ _PAIR_DISTANCES = (1, 2, 3)
 _PAIR_VALUE = 0.25
 # A gram's ratio is taken as if so many more texts had it, in the proportions of the two labels.
 _PRIOR_TEXTS = 4
+# A gram tells if several toxic texts have it, and more of them than chance explains by so many standard deviations.
+_DEVIATIONS = 2
 
-_SHARD_ROWS = 5_000
-_SHARD_BYTES = 16 << 20
+# Grams are counted for this much text at a time, in ranges of coordinates. Both keep counts and places within 16 bits.
+_TALLY_BYTES = 1 << 20
+_RANGE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -46,9 +54,9 @@ class Training:
 
     per_label: int = 15_000
     epochs: int = 6
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 1.0
     l2: float = 0.01
 
     def weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
@@ -58,7 +66,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` that are not zero and their ``coordinates``. The hash ranges bound their number."""
+    """Some ``weights`` and their rising ``coordinates``, which end with the bias. The hash ranges bound them."""
 
     coordinates: np.ndarray
     weights: np.ndarray
@@ -96,111 +104,144 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def follow_the_leader(
-    examples: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], size: int, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run FTRL-proximal over ``examples`` (coordinates, values) in order, and return its ``z`` and ``root_n``.
+class Learner:
+    """The state of FTRL-proximal for ``size`` weights: ``z`` and ``root_n``.
 
-    The rarer label weighs more, by the root of how much rarer it is.
+    Of the two ``label_counts``, the rarer label weighs more, by the root of how much rarer it is.
     """
-    z, root_n = np.zeros(size), np.zeros(size)
-    counts = np.bincount(labels, minlength=2)
-    importance = np.sqrt(counts.max() / np.maximum(counts, 1))
-    for _ in range(training.epochs):
-        for (coordinates, values), label in zip(examples, labels):
-            old_z, old_root = z[coordinates], root_n[coordinates]
-            weights = training.weights(old_z, old_root)
-            gradient = importance[label] * (_probability(weights @ values) - label) * values
-            root_n[coordinates] = new_root = np.sqrt(old_root**2 + gradient**2)
-            z[coordinates] = old_z + gradient - (new_root - old_root) / training.alpha * weights
-    return z, root_n
-
-
-def _repeated_grams(reader: WordReader, texts: pa.Array) -> np.ndarray:
-    """For each coordinate, whether several texts have it. A gram in just one could only be memorized."""
-    everything, holders = np.broadcast_to(True, _DIMENSIONS), np.zeros(_DIMENSIONS, np.uint8)
-    for part in slices(texts):
-        found, counts = np.unique(_features(reader, part, everything)[1], return_counts=True)
-        holders[found] = np.minimum(holders[found] + counts, 2)
-    holders[_BIAS] = 2
-    return holders == 2
-
-
-def toxic_leanings(examples: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], size: int) -> np.ndarray:
-    """For each coordinate, the log of how much likelier it is among toxic texts' grams than among clean ones'.
-
-    It is 0 for those that are no likelier there: harmless words do not make up for an insult.
+
+    def __init__(self, size: int, label_counts: Sequence[int], training: Training):
+        self.z, self.root_n, self._training = np.zeros(size), np.zeros(size), training
+        self._importance = np.sqrt(max(label_counts) / np.maximum(label_counts, 1))
+
+    def learn(self, places: np.ndarray, values: np.ndarray, label: int) -> None:
+        old_z, old_root = self.z[places], self.root_n[places]
+        weights = self._training.weights(old_z, old_root)
+        gradient = self._importance[label] * (_probability(weights @ values) - label) * values
+        self.root_n[places] = new_root = np.sqrt(old_root**2 + gradient**2)
+        self.z[places] = old_z + gradient - (new_root - old_root) / self._training.alpha * weights
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For some texts of one label at a time, a row per range of coordinates: their ``offsets`` and their holders."""
+    reader, everything = WordReader.alphanumeric(), np.broadcast_to(True, _DIMENSIONS)
+    edges = np.arange(0, _DIMENSIONS, _RANGE)
+    for batch in batches:
+        for label in (0, 1):
+            for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), _TALLY_BYTES):
+                coordinates, holders = np.unique(_features(reader, texts, everything)[1], return_counts=True)
+                bounds = np.searchsorted(coordinates, edges)
+                runs = (byte_runs(numbers.astype(np.uint16), bounds) for numbers in (coordinates % _RANGE, holders))
+                columns = [edges[:-1], np.full(len(edges) - 1, label), *(run.cast(pa.binary()) for run in runs)]
+                yield pa.record_batch(columns, names=["start", "label", "offsets", "holders"])
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    """The holders by label of each gram of a range that several toxic texts have, and their totals under null."""
+    counts = np.zeros((2, _RANGE), np.int64)
+    for label, offsets, holders in zip(tallies["label"].to_pylist(), tallies["offsets"], tallies["holders"]):
+        counts[label, np.frombuffer(offsets.as_py(), np.uint16)] += np.frombuffer(holders.as_py(), np.uint16)
+    repeated = np.flatnonzero(counts[1] > 1)
+    clean, toxic = np.column_stack((counts[:, repeated], counts.sum(axis=1)))
+    coordinates = pa.array([*(repeated + tallies["start"][0].as_py()).tolist(), None], pa.int64())
+    return pa.table({"coordinate": coordinates, "clean": clean, "toxic": toxic})
+
+
+def toxic_leanings(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each gram, the log of how much likelier it is among toxic texts' grams than among clean ones'.
+
+    ``holders`` has a row for each label, and ``totals`` the holders of all grams. It is 0 for grams
+    that are no likelier in toxic texts: harmless words do not make up for an insult.
     """
-    holders = np.zeros((2, size))
-    for (coordinates, _), label in zip(examples, labels):
-        holders[label, coordinates] += 1
-    totals = holders.sum(axis=1, keepdims=True) + 1
-    clean, toxic = holders * (totals.sum() / totals) + _PRIOR_TEXTS
-    return np.log(toxic / clean).clip(min=0).astype(np.float32)
-
-
-def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
-    """The learner's state after one shard, for the grams that are repeated in it and lean towards toxic texts."""
-    shard, reader = shard.sort_by([("key", "ascending"), ("label", "ascending")]), WordReader.alphanumeric()
-    texts = shard["text"].combine_chunks()
-    repeated = _repeated_grams(reader, texts)
-    known, examples = np.flatnonzero(repeated), []
-    for part in slices(texts):
-        owners, coordinates, values = _features(reader, part, repeated)
-        places, cuts = np.searchsorted(known, coordinates).astype(np.int32), run_starts(owners)[1:]
-        examples += zip(np.split(places, cuts), np.split(values.astype(np.float32), cuts))
-
-    labels = shard["label"].to_pylist()
-    scales = np.where(known == _BIAS, 1, toxic_leanings(examples, labels, len(known)))
-    for number, (places, values) in enumerate(examples):
-        scaled = values * scales[places]
-        examples[number] = places[scaled > 0], scaled[scaled > 0]
-    z, root_n = follow_the_leader(examples, labels, len(known), training)
-    state = {"coordinate": np.int32(known), "z": np.float32(z), "root_n": np.float32(root_n), "scale": scales}
-    return pa.table(state).filter(scales > 0)
+    clean, toxic = holders * (totals.sum() / totals[:, None]) + _PRIOR_TEXTS
+    return np.log(toxic / clean).clip(min=0)
+
+
+def _telling_grams(examples: DataFrame, scratch: Scratch) -> ToxicityModel:
+    """The grams that lean towards toxic texts in the whole sample, weighted by their leanings; and the bias."""
+    tallies = examples.mapInArrow(_tally, "start long, label long, offsets binary, holders binary")
+    grams = scratch.keep(tallies.groupBy("start").applyInArrow(_add_up, "coordinate long, clean long, toxic long"))
+    sums = grams.where("coordinate IS NULL").agg(F.sum("clean"), F.sum("toxic")).first()
+    totals = np.array([1 + (total or 0) for total in sums])
+
+    chance = float(totals[1] / totals.sum())
+    expected = (F.col("clean") + F.col("toxic")) * chance
+    telling = grams.dropna().where(F.col("toxic") > expected + _DEVIATIONS * F.sqrt(expected * (1 - chance)))
+    coordinates, *holders = (column.to_numpy() for column in telling.toArrow().sort_by("coordinate").columns)
+    return ToxicityModel(np.append(coordinates, _BIAS), np.append(toxic_leanings(np.array(holders), totals), 1))
+
+
+def _gram_finder(model: ToxicityModel) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_features`` for the grams of a model, with their places in it instead of their coordinates."""
+    reader, wanted = WordReader.alphanumeric(), np.zeros(_DIMENSIONS, bool)
+    wanted[model.coordinates] = True
+
+    def find(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners, coordinates, values = _features(reader, texts, wanted)
+        return owners, np.searchsorted(model.coordinates, coordinates), values
+
+    return find
+
+
+def _example_reader(telling: Broadcast) -> Measure:
+    find = _gram_finder(telling.value)
+
+    def read(texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        owners, places, values = find(texts)
+        bounds, scaled = np.searchsorted(owners, np.arange(len(texts) + 1)), values * telling.value.weights[places]
+        return byte_runs(places.astype(np.int32), bounds), byte_runs(scaled.astype(np.float32), bounds)
+
+    return read
+
+
+def _learned_weights(examples: DataFrame, telling: ToxicityModel, training: Training) -> np.ndarray:
+    """Stream the examples past one learner, once per epoch, in the order of their hashes."""
+    label_counts = tuple(examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
+    size = len(telling.coordinates)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(size, label_counts, training)
+        for batch in batches:
+            for places, values, label in zip(*(batch[name].to_pylist() for name in ("places", "values", "label"))):
+                learner.learn(np.frombuffer(places, np.int32), np.frombuffer(values, np.float32), label)
+        yield pa.record_batch([training.weights(learner.z, learner.root_n)], names=["weight"])
+
+    start = partial(_example_reader, share(examples, telling))
+    grams = measured(F.col("text"), start, "places: binary, values: binary")
+    read = examples.select("key", "label", grams.alias("grams")).select("key", "label", "grams.*").repartition(1)
+    passes = read.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(training.epochs))))
+    learned = passes.sortWithinPartitions("epoch", "key", "label").mapInArrow(learn, "weight double")
+    return learned.toArrow()["weight"].to_numpy() if any(label_counts) else np.zeros(size)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the whole texts of a bounded sample of the ``documents`` that have ``labels`` (doc_id, toxic).
 
-    The sample is dealt into shards of bounded size by a hash of the text. Each shard is learned by
-    one task, and the proximal step is taken on the mean of their states, so only the coordinates
-    that survive it are collected. The model does not depend on how the input is partitioned.
+    The model depends neither on how the input is partitioned nor on how many tasks read the sample.
 
-    Labels other than 0 and 1, and null ids, are ignored. Equal texts count once per label, and a
-    null text is empty. With nothing to learn from, the model scores every text 0.5.
+    Labels other than 0 and 1, and null ids, are ignored. An id with several texts stands for the one
+    with the lowest hash. Equal texts count once per label, and a null text is empty. With nothing
+    to learn from, the model scores every text 0.5.
     """
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
     keyed = usable.select("doc_id", F.col("toxic").cast("int").alias("label"), F.xxhash64("doc_id").alias("key"))
-    texts = documents.select("doc_id", F.col("text").cast("string"))
+    texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("key", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
-        chosen = sample_per_label(keyed, training.per_label, max_labels=2, scratch=scratch)
-        examples = texts.join(F.broadcast(chosen), "doc_id").select(
-            "text", "label", F.xxhash64("text").alias("key"), F.octet_length("text").alias("bytes")
-        )
+        chosen = sample_per_label(keyed, training.per_label, scratch).drop("key")
+        examples = first_rows(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id", "label"], "key", ["text"])
         examples = scratch.keep(examples.dropDuplicates(["key", "label"]))
-        rows, size = examples.agg(F.count("*"), F.sum("bytes")).first()
-        shards = math.ceil(max(1, rows / _SHARD_ROWS, (size or 0) / _SHARD_BYTES))
-        states = examples.groupBy(F.pmod("key", F.lit(shards))).applyInArrow(
-            lambda shard: _train_shard(shard, training), "coordinate int, z float, root_n float, scale float"
-        )
-        means = states.groupBy("coordinate").agg(
-            *((F.sum(name) / shards).alias(name) for name in ("z", "root_n")), F.avg("scale").alias("scale")
-        )
-        surviving = means.where(F.abs("z") > training.l1).toArrow().sort_by("coordinate")
-    coordinates, z, root_n, scales = (column.to_numpy() for column in surviving.columns)
-    return ToxicityModel(coordinates, (training.weights(z, root_n) * scales).astype(np.float32))
+        telling = _telling_grams(examples, scratch)
+        weights = _learned_weights(examples, telling, training) * telling.weights
+    kept = (weights != 0) | (telling.coordinates == _BIAS)
+    return ToxicityModel(telling.coordinates[kept].astype(np.int32), weights[kept].astype(np.float32))
 
 
 def _scorer(shared: Broadcast) -> Measure:
-    model, reader, wanted = shared.value, WordReader.alphanumeric(), np.zeros(_DIMENSIONS, bool)
-    wanted[model.coordinates] = True
-    # The bias is always a feature, even if it has no weight.
-    coordinates, weights = np.append(model.coordinates, _BIAS), np.append(model.weights, 0)
+    find = _gram_finder(shared.value)
 
     def score(texts: list[str]) -> tuple[np.ndarray]:
-        owners, found, values = _features(reader, texts, wanted)
-        return (_probability(np.bincount(owners, weights[np.searchsorted(coordinates, found)] * values)),)
+        owners, places, values = find(texts)
+        return (_probability(np.bincount(owners, shared.value.weights[places] * values)),)
 
     return score
 

@@ -1,6 +1,9 @@
 import math
+import pickle
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -38,12 +41,70 @@ def model(examples):
     return fit_languages(examples)
 
 
-def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
-    def grams(text):
-        padded = [f" {word} " for word in re.findall("[a-zé]+", text.lower())]
-        found = (word[at : at + size] for word in padded for size in (1, 2, 3) for at in range(len(word) - size + 1))
-        return Counter(gram for gram in found if gram != " ")
+def grams(text):
+    padded = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
+    found = (word[at : at + size] for word in padded for size in (1, 2, 3) for at in range(len(word) - size + 1))
+    return Counter(gram for gram in found if gram != " ")
+
+
+def by_brute_force(examples, texts, tolerance):
+    """Clustering, choice and rejection with dense vectors of unhashed grams, from examples in the order of the fit."""
+    vocabulary = sorted({gram for text in [*texts, *(text for text, _ in examples)] for gram in grams(text)})
+    holders = Counter(gram for text, _ in examples for gram in grams(text))
+    idf = np.array([1 + math.log((1 + len(examples)) / (1 + holders[gram])) for gram in vocabulary])
+
+    def unit(rows):
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+    def vectors(some):
+        counts = np.array([[found[gram] for gram in vocabulary] for found in map(grams, some)])
+        return unit(np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf)
+
+    verdicts, asked = [], vectors(texts)
+    for language in sorted({language for _, language in examples}):
+        own = vectors([text for text, label in examples if label == language])
+        centroids = own[:4]
+        for _ in range(9):
+            nearest = (own @ centroids.T).argmax(axis=1)
+            centroids = unit(np.array([own[nearest == cluster].sum(axis=0) for cluster in range(4)]))
+        sizes, cosines = np.count_nonzero(own, axis=1), own @ centroids.T
+        classes = np.array_split(np.lexsort((cosines.argmax(axis=1), sizes)), 8)
+        usual = ([0, *(np.median(figures[members]) for members in classes)] for figures in (sizes, cosines.max(axis=1)))
+        scores, bars = (asked @ centroids.T).max(axis=1), tolerance * np.interp(np.count_nonzero(asked, axis=1), *usual)
+        verdicts.append([(language if score >= bar else "und", language, score) for score, bar in zip(scores, bars)])
+    return [max(options, key=lambda verdict: verdict[2]) for options in zip(*verdicts)]
+
+
+def test_clustering_choice_and_rejection_equal_those_of_brute_force(spark):
+    syllables = {"aa": ["ka", "lo", "mi", " "], "bb": ["ka", "un", "ei", " "], "cc": ["lo", "un", "ша", " "]}
+    rows = [(text, lang) for lang in syllables for text in jumbles(syllables[lang], 60, 14) if len(text) > 5]
+    examples = labelled(spark, set(rows))
+    texts = [f"{text}ka" for text in jumbles(["ka", "lo", "mi", "un", "ei", "ша", " ", " zw "], 200, 9, seed=2)]
 
+    expected = by_brute_force(examples.orderBy(F.xxhash64("text")).select("text", "lang").collect(), texts, 0.6)
+    assert {language for language, _, _ in expected} == {*syllables, "und"}
+    found = values(identify_languages(documents(spark, enumerate(texts)), fit_languages(examples)))
+    assert [row[1:3] for row in found] == [row[:2] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-4)
+
+
+def test_five_hundred_languages_fit_into_the_budgets_and_a_tie_goes_to_the_first(spark):
+    def spoken(language, count, seed):
+        draw = random.Random(language)
+        vocabulary = ["".join(draw.choices(ascii_lowercase, k=5)) for _ in range(30)]
+        return [" ".join(random.Random(seed + number).choices(vocabulary, k=30)) for number in range(count)]
+
+    rows = [(text, f"l{language:03}") for language in range(500) for text in spoken(language, 8, seed=0)]
+    twin = [(text, "twin") for text, _ in rows[:8]]
+    model = fit_languages(labelled(spark, rows + twin), sample_rows=3000, max_weights=300_000)
+    assert len(model.languages) == 501 and 290_000 < len(model.weights) <= 300_000 and len(pickle.dumps(model)) < 3e6
+
+    unseen = [(language, *spoken(language, 1, seed=99)) for language in range(500)]
+    found = identify_languages(documents(spark, unseen), model)
+    assert values(found, "doc_id", "nearest") == [(language, f"l{language:03}") for language in range(500)]
+
+
+def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     def vector(text):
         idf = {gram: 1 + math.log(3 / (1 + sum(gram in grams(known) for known, _ in learned))) for gram in grams(text)}
         weights = {gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()}
@@ -67,7 +128,7 @@ def test_each_script_gets_a_centroid_and_a_foreign_language_is_rejected(spark, e
 
 def test_the_model_does_not_depend_on_partitioning(examples, model):
     again = fit_languages(examples.repartition(3))
-    assert again.languages == ["aa", "bb"] and np.array_equal(again.centroids, model.centroids)
+    assert again.languages == ["aa", "bb"] and np.array_equal(again.dense_block(0), model.dense_block(0))
 
 
 def test_odd_rows(spark, model):
