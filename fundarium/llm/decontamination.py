@@ -4,55 +4,105 @@ A *seed* is a run of ``min_match`` words, and every tile consists of seeds that
 corpus is read once, and only an *excerpt* of each document goes on: the words under seeds that a
 Bloom filter of the benchmark lets through. Excerpts are joined to items on their seeds, and pairs
 with enough of them are tiled. None of these steps can lose a pair that tiling would accept.
+
+Many benchmarks wrap every item in the same instructions. Such a *template* says nothing about a
+leak, so coverage is measured on an item's *own* words, and the template's seeds are never joined on.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.llm.columns import Measure, measured, share
-from fundarium.llm.texts import WordReader, long_lists
+from fundarium.llm.texts import WordReader, Words, long_lists, powers, prefix_hashes, scramble
 from fundarium.llm.tiling import greedy_tiles
-from fundarium.operators.joins import attach, broadcast_if_few
+from fundarium.operators.joins import attach, broadcast_if_few, union_all
 from fundarium.sources.scratch import Scratch
 
 # A seed picks one 64-bit cell of the filter by its low bits, and four bits in it by these others.
 _BIT_FIELDS = (40, 46, 52, 58)
 # The filter takes 32 MB at most. Beyond some ten million seeds, excerpts get longer but results stay the same.
 _MAX_CELLS = 1 << 22
-# A seed that occurs more often than this in the benchmark is a stock phrase, and not worth joining on.
-_STOCK_PHRASE = 16
 
-_TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
+_TILE = pa.struct(dict.fromkeys(("item_start", "doc_start", "length"), pa.int64()))
+_TILING = pa.struct({"covered": pa.int64(), "tiles": pa.list_(_TILE)})
+
+
+class _RunHasher:
+    """Hashes runs of any length among some words in constant time each, to the same values as ``Words.grams``."""
+
+    def __init__(self, words: Words):
+        rising, self._falling = powers(len(words.hashes) + 1)
+        self._sums = prefix_hashes(words.hashes, rising)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return scramble((self._sums[ends] - self._sums[starts]) * self._falling[starts])
 
 
 def _item_reader(min_match: int) -> Measure:
     reader = WordReader.alphanumeric()
 
-    def read(texts: list[str]) -> tuple[pa.Array, ...]:
+    def read(texts: list[str]) -> tuple[np.ndarray | pa.Array, ...]:
         words = reader.read(texts)
         seeds, firsts = words.grams(range(min_match))
-        return long_lists(words.hashes, words.bounds), long_lists(seeds, np.searchsorted(firsts, words.bounds))
+        whole = _RunHasher(words)(words.bounds[:-1], words.bounds[1:]).view(np.int64)
+        return whole, long_lists(words.hashes, words.bounds), long_lists(seeds, np.searchsorted(firsts, words.bounds))
 
     return read
 
 
-def _items(benchmark: DataFrame, min_match: int, threshold: float) -> DataFrame:
-    """One row per distinct wording, under the key ``item``, with the number of words that tiles must cover."""
-    read = measured(F.col("text"), partial(_item_reader, min_match), "words: array<long>, seeds: array<long>")
-    items = benchmark.select("item_id", read.alias("read")).select("item_id", "read.*")
-    items = items.groupBy(F.xxhash64("words").alias("item")).agg(
+def _wordings(benchmark: DataFrame, min_match: int) -> DataFrame:
+    """One row per distinct wording, under the hash of all its words as ``item``."""
+    fields = "item: long, words: array<long>, seeds: array<long>"
+    items = benchmark.select("item_id", measured(F.col("text"), partial(_item_reader, min_match), fields).alias("read"))
+    return items.select("item_id", "read.*").groupBy("item").agg(
         F.min("item_id").alias("item_id"), F.first("words").alias("item_words"), F.first("seeds").alias("seeds")
     )
-    return items.withColumn("needed", F.greatest(F.ceil(F.size("item_words") * threshold - 1e-9), F.lit(1)))
 
 
-def _bloom_filter(items: DataFrame) -> np.ndarray:
-    seeds = items.select(F.explode("seeds").alias("seed"))
+def _items(wordings: DataFrame, min_match: int, threshold: float, template_items: int) -> DataFrame:
+    """Each item with the positions of its ``own`` words, how many of these are ``needed``, and its ``own_seeds``.
+
+    An item with fewer own words than a seed must stand whole in a document, and is its own only seed.
+    """
+    seeds = wordings.select("item", F.posexplode("seeds").alias("position", "seed"))
+    template = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items")).where(F.col("items") > template_items)
+    shared = attach(seeds, template, ["seed"], "left_semi").groupBy("item").agg(
+        F.collect_set("seed").alias("template_seeds"),
+        F.flatten(F.collect_list(F.sequence("position", F.col("position") + min_match - 1))).alias("template_words"),
+    )
+
+    def without(values: Column, template_values: str) -> Column:
+        return F.array_except(values, F.coalesce(template_values, F.array()))
+
+    size = F.size("item_words")
+    positions = F.sequence(F.lit(0), size - 1)
+    items = wordings.where(size > 0).join(shared, "item", "left")
+    items, partly = items.withColumn("own", without(positions, "template_words")), F.size("own") >= min_match
+    return items.select(
+        *wordings.columns,
+        F.when(partly, F.col("own")).otherwise(positions).alias("own"),
+        F.when(partly, without(F.col("seeds"), "template_seeds")).otherwise(F.array("item")).alias("own_seeds"),
+        F.when(partly, F.greatest(F.ceil(F.size("own") * threshold - 1e-9), F.lit(1))).otherwise(size).alias("needed"),
+        F.when(partly, min_match).otherwise(size).alias("seed_words"),
+    )
+
+
+def _seed_index(items: DataFrame) -> DataFrame:
+    """For each item and own seed, how many of the ``needed`` words all its occurrences can ``cover`` at most."""
+    own = items.select("item", "needed", "seed_words", F.explode("own_seeds").alias("seed"))
+    occurrences = items.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count()
+    counted = own.join(occurrences, ["item", "seed"], "left")
+    return counted.selectExpr("seed", "item", "needed", "seed_words * coalesce(count, 1) AS cover")
+
+
+def _bloom_filter(items: DataFrame, column: str) -> np.ndarray:
+    seeds = items.select(F.explode(column).alias("seed"))
     cells = np.zeros(min(1 << seeds.count().bit_length(), _MAX_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {field}) & 63))" for field in _BIT_FIELDS)
     filled = seeds.groupBy(F.col("seed").bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
@@ -60,115 +110,139 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
     return cells.view(np.uint64)
 
 
-def _excerpt_reader(bloom_filter: Broadcast, min_match: int) -> Measure:
-    reader, cells = WordReader.alphanumeric(), bloom_filter.value
+def _passing(cells: np.ndarray, seeds: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``seeds`` that a Bloom filter lets through, and their first words."""
+    bits = reduce(np.bitwise_or, (1 << ((seeds >> field) & 63) for field in _BIT_FIELDS))
+    passes = cells[seeds.view(np.int64) & (len(cells) - 1)] & bits == bits
+    return seeds[passes], firsts[passes]
+
+
+def _possible_items(
+    words: Words, known_firsts: np.ndarray, lengths: Sequence[int], min_match: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the ``lengths``, the runs that could be a whole item. A long one consists of known seeds."""
+    hash_runs = _RunHasher(words) if max(lengths, default=0) > min_match else None
+    for length in lengths:
+        if length < min_match:
+            yield words.grams(range(length))
+        else:
+            lasts = known_firsts[length - min_match :]
+            starts = known_firsts[: len(lasts)]
+            starts = starts[lasts - starts == length - min_match]
+            yield hash_runs(starts, starts + length), starts
+
+
+def _excerpt_reader(filters: Broadcast, lengths: Sequence[int], min_match: int, min_words: int) -> Measure:
+    reader, (all_seeds, own_seeds) = WordReader.alphanumeric(), filters.value
 
     def read(texts: list[str]) -> tuple[pa.Array, ...]:
         words = reader.read(texts)
-        seeds, firsts = words.grams(range(min_match))
-        bits = reduce(np.bitwise_or, (1 << ((seeds >> field) & 63) for field in _BIT_FIELDS))
-        passes = cells[seeds.view(np.int64) & (len(cells) - 1)] & bits == bits
-        seeds, firsts = seeds[passes], firsts[passes]
-
-        covered = np.unique(firsts[:, None] + np.arange(min_match))
+        known, known_firsts = _passing(all_seeds, *words.grams(range(min_match)))
+        found, under = [_passing(own_seeds, known, known_firsts)], [known_firsts[:, None] + np.arange(min_match)]
+        for length, runs in zip(lengths, _possible_items(words, known_firsts, lengths, min_match)):
+            found.append(_passing(own_seeds, *runs))
+            if min_words <= length < min_match:
+                under.append(found[-1][1][:, None] + np.arange(length))
+
+        seeds, firsts = map(np.concatenate, zip(*found))
+        seed_bounds = np.searchsorted(np.sort(firsts), words.bounds)
+        covered = np.unique(np.concatenate(under, axis=None))
+        owners = np.searchsorted(words.bounds, covered, side="right") - 1
+        suspect = np.diff(seed_bounds)[owners] > 0
+        covered, owners = covered[suspect], owners[suspect]
         bounds = np.searchsorted(covered, words.bounds)
         return (
-            long_lists(seeds, np.searchsorted(firsts, words.bounds)),
+            long_lists(seeds[np.argsort(firsts, kind="stable")], seed_bounds),
             long_lists(words.hashes[covered], bounds),
-            long_lists(covered - np.repeat(words.bounds[:-1], np.diff(bounds)), bounds),
+            long_lists(covered - words.bounds[owners], bounds),
         )
 
     return read
 
 
-def _excerpts(documents: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
-    """Per document its passing ``seeds``, the ``words`` under them with their ``positions``, and a key to these."""
-    start = partial(_excerpt_reader, share(documents, _bloom_filter(items)), min_match)
+def _excerpts(documents: DataFrame, items: DataFrame, min_match: int, min_words: int) -> DataFrame:
+    """Per document the own ``seeds`` that pass and, if any do, its excerpt: ``words``, ``positions`` and a key."""
+    # There is one row for each number of words that an item has, so these are few.
+    lengths = [length for (length,) in items.select("seed_words").distinct().collect() if length != min_match]
+    filters = share(documents, (_bloom_filter(items, "seeds"), _bloom_filter(items, "own_seeds")))
+    start = partial(_excerpt_reader, filters, lengths, min_match, min_words)
     read = measured(F.col("text"), start, "seeds: array<long>, words: array<long>, positions: array<long>")
     excerpts = documents.select("doc_id", read.alias("read")).select("doc_id", "read.*")
-    key = F.when(F.size("words") > 0, F.xxhash64("words", "positions"))
-    return excerpts.withColumns({"seeds": F.array_distinct("seeds"), "excerpt": key})
+    key = F.when(F.size("seeds") > 0, F.xxhash64("seeds", "words", "positions"))
+    return excerpts.withColumn("seeds", F.array_distinct("seeds")).withColumn("excerpt", key)
 
 
-def _seed_index(items: DataFrame, min_match: int) -> DataFrame:
-    """For each seed and item: how many words the seed can ``cover`` at most, and how many the item is ``lacking``.
-
-    Stock phrases would pair every document with many items. Unless they alone could reach an
-    item's threshold, they are left out and their words are taken as covered.
-    """
-    seeds = items.select("item", "needed", F.posexplode("seeds").alias("position", "seed"))
-    stock = seeds.groupBy("seed").agg((F.count("*") > _STOCK_PHRASE).alias("stock")).where("stock")
-    seeds = attach(seeds, stock, ["seed"])
+def _tiled(pairs: DataFrame) -> DataFrame:
+    """Add the ``tiles`` of each pair, and how many of the item's own words they have ``covered``."""
 
-    words = F.explode(F.sequence("position", F.col("position") + min_match - 1)).alias("word")
-    credits = seeds.where("stock").select("item", "needed", words).groupBy("item", "needed")
-    credits = credits.agg(F.count_distinct("word").alias("credit")).where("credit < needed").drop("needed")
+    def tile(seed_words: int, *lists: pa.ListScalar) -> tuple:
+        own, item_words, words, positions = (numbers.values.to_numpy() for numbers in lists)
+        tiles = greedy_tiles(item_words.view(np.uint64), words.view(np.uint64), positions, seed_words)
+        own_before = np.searchsorted(own, [(start, start + length) for start, _, length in tiles])
+        return int(np.diff(own_before).sum()), tiles
 
-    joinable = seeds.join(credits, "item", "left").where("stock IS NULL OR credit IS NULL")
-    lacking = (F.col("needed") - F.coalesce("credit", F.lit(0))).alias("lacking")
-    return joinable.groupBy("seed", "item", lacking).agg((F.count("*") * min_match).alias("cover"))
+    @F.arrow_udf("struct<covered: long, tiles: array<struct<item_start: long, doc_start: long, length: long>>>")
+    def tile_all(seed_words: pa.Array, *lists: pa.Array) -> pa.Array:
+        return pa.array(list(map(tile, seed_words.to_pylist(), *lists)), _TILING)
 
-
-def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
-    arrow_type = pa.list_(pa.struct(dict.fromkeys(("item_start", "doc_start", "length"), pa.int64())))
-
-    def numbers(row: pa.ListScalar) -> np.ndarray:
-        return row.values.to_numpy().view(np.uint64)
-
-    @F.arrow_udf(_TILES)
-    def tiles(item_words: pa.Array, words: pa.Array, positions: pa.Array) -> pa.Array:
-        rows = zip(item_words, words, positions)
-        return pa.array([greedy_tiles(*map(numbers, row), min_match) for row in rows], arrow_type)
-
-    return pairs.select(
-        "excerpt",
-        "item_id",
-        "needed",
-        F.size("item_words").alias("n_words"),
-        tiles("item_words", "words", "positions").alias("tiles"),
-    )
+    tiling = tile_all("seed_words", "own", "item_words", "words", "positions")
+    tiled = pairs.withColumns({"tiling": tiling, "n_own": F.size("own")})
+    return tiled.select("excerpt", "item_id", "needed", "n_own", "tiling.*")
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    threshold: float = 0.5,
+    template_items: int = 16,
+    min_words: int = 3,
 ) -> DataFrame:
     """Hold every whole text of ``documents`` (doc_id, text) against every item of ``benchmark`` (item_id, text).
 
     Texts are compared as lower-case words, without punctuation. A document is contaminated if tiles
-    of at least ``min_match`` words cover ``threshold`` or more of an item's words.
-
-    Returns one row per document: doc_id, contaminated, n_items, and for the best covered item (the
-    lowest id among ties) its item_id, coverage and tiles. For a clean document these three are null.
-
-    Null and empty texts, and those shorter than ``min_match``, match nothing on either side. Items
-    with the same words count as one. Each row of ``documents`` is judged by its own text, even if
-    it is repeated or its id is null. Other columns are ignored. An empty benchmark leaves every
-    document clean, and no documents give no rows.
+    of at least ``min_match`` words cover ``threshold`` or more of an item's own words: those under
+    no seed that more than ``template_items`` items have. An item with fewer than ``min_match`` own
+    words, be it short or all template, is matched whole and in order. One of fewer than
+    ``min_words`` words is everyday language, so it is reported but contaminates nothing.
+
+    Returns one row per document: doc_id, contaminated, n_items, n_short_items for those only
+    reported, and for the best covered item (the lowest id among ties) its item_id, coverage and
+    tiles. For a clean document these three are null.
+
+    Null texts and those without words match nothing on either side. Items with the same words count
+    as one. Each row of ``documents`` is judged by its own text, even if it is repeated or its id is
+    null. Other columns are ignored. An empty benchmark leaves every document clean, and no
+    documents give no rows.
     """
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
-        items = scratch.keep(_items(benchmark, min_match, threshold))
-        read = scratch.keep(_excerpts(documents, items, min_match))
+        wordings = scratch.keep(_wordings(benchmark, min_match))
+        items = scratch.keep(_items(wordings, min_match, threshold, template_items))
+        read = scratch.keep(_excerpts(documents, items, min_match, min_words))
         suspects = read.where(F.col("excerpt").isNotNull())
         excerpts = suspects.drop("doc_id").dropDuplicates(["excerpt"])
 
         seeds = excerpts.select("excerpt", F.explode("seeds").alias("seed"))
-        shared = seeds.join(_seed_index(items, min_match), "seed").groupBy("excerpt", "item", "lacking")
-        pairs = shared.agg(F.sum("cover").alias("cover")).where("cover >= lacking")
-        pairs = pairs.join(excerpts.drop("seeds"), "excerpt").join(items.drop("seeds"), "item")
-        tiled = scratch.keep(_tiled(pairs, min_match))
-
-        covered = F.aggregate("tiles", F.lit(0).cast("long"), lambda total, tile: total + tile["length"])
-        match = F.struct((-covered / F.col("n_words")).alias("order"), "item_id", "tiles")
-        found = tiled.where(covered >= F.col("needed")).groupBy("excerpt")
-        found = found.agg(F.count("*").alias("n_items"), F.min(match).alias("best"))
+        shared = seeds.join(_seed_index(items), "seed").groupBy("excerpt", "item", "needed")
+        pairs = scratch.keep(shared.agg(F.sum("cover").alias("cover")).where("cover >= needed").drop("needed"))
+        is_short = F.size("item_words") < min_words
+        mentions = pairs.join(items.where(is_short), "item", "left_semi").select("excerpt")
+        pairs = pairs.join(items.where(~is_short).drop("seeds"), "item").join(excerpts.drop("seeds"), "excerpt")
+
+        match = F.struct((-F.col("covered") / F.col("n_own")).alias("order"), "item_id", "tiles")
+        matches = scratch.keep(_tiled(pairs)).where("covered >= needed").select("excerpt", match.alias("match"))
+        found = union_all([matches, mentions]).groupBy("excerpt").agg(
+            F.count("match").alias("n_items"),
+            F.count_if(F.isnull("match")).alias("n_short_items"),
+            F.min("match").alias("best"),
+        )
 
         judged = attach(suspects.select("doc_id", "excerpt"), found, ["excerpt"])
-        judged = judged.unionByName(read.where(F.col("excerpt").isNull()).select("doc_id"), allowMissingColumns=True)
-        verdicts = judged.select(
+        verdicts = union_all([judged, read.where(F.col("excerpt").isNull()).select("doc_id")]).select(
             "doc_id",
             F.col("best").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_items", "n_short_items")),
             "best.item_id",
             (-F.col("best.order")).alias("coverage"),
             "best.tiles",
@@ -176,11 +250,12 @@ def find_contamination(
         return Scratch(spark).keep(verdicts)
 
 
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5
-) -> DataFrame:
-    """The rows that ``find_contamination`` finds clean, with all their columns. A row goes by its own text only."""
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *settings: float, **named: float) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean with these settings, with all their columns.
+
+    A row goes by its own text only.
+    """
     key = F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))
-    verdicts = find_contamination(documents.select(key.alias("doc_id"), "text"), benchmark, min_match, threshold)
+    verdicts = find_contamination(documents.select(key.alias("doc_id"), "text"), benchmark, *settings, **named)
     leaked = broadcast_if_few(verdicts.where("contaminated").select("doc_id"))
     return documents.join(leaked, key == leaked["doc_id"], "left_anti")

@@ -1,11 +1,13 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fundarium.llm import decontamination
 from fundarium.llm.decontamination import drop_contaminated, find_contamination
 from fundarium.llm.jobs import benchmark_contamination
 from fundarium.llm.tiling import greedy_tiles
@@ -37,23 +39,50 @@ def test_tiles_equal_those_of_brute_force(item, document, min_match):
     assert tiles == tiles_by_brute_force(item, document, min_match)
 
 
-def test_the_joins_lose_no_pair_even_with_stock_phrases(spark):
-    draw, stock = random.Random(2), words(5, seed=0)
-    items = [stock + words(draw.randrange(2, 12), seed, vocabulary=4) for seed in range(40)]
-    texts = [words(30, seed, vocabulary=4) + stock * (seed % 2) for seed in range(100, 160)]
+def test_the_joins_lose_no_pair_even_with_templates(spark):
+    draw, template = random.Random(2), words(5, seed=0)
+    items = [template + words(draw.randrange(1, 12), seed, vocabulary=4) for seed in range(40)]
+    texts = [template * (seed % 2) + words(draw.randrange(14), seed, vocabulary=4) for seed in range(100, 160)]
+    distinct = set(map(tuple, items))
+    holders = Counter(seed for item in distinct for seed in set(zip(item, item[1:], item[2:])))
 
     def coverage(item, text):
-        return sum(length for *_, length in tiles_by_brute_force(item, text, 3)) / len(item)
+        shared = {at + step for at in range(len(item)) if holders[item[at : at + 3]] > 16 for step in range(3)}
+        if len(own := set(range(len(item))) - shared) < 3:
+            return float(bool(tiles_by_brute_force(item, text, len(item))))
+        tiled = {start + step for start, _, length in tiles_by_brute_force(item, text, 3) for step in range(length)}
+        return len(own & tiled) / len(own)
 
     found = find_contamination(
         documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items))), 3, 0.6
     )
-    shares = [[share for item in set(map(tuple, items)) if (share := coverage(item, text)) >= 0.6] for text in texts]
+    shares = [[share for item in distinct if (share := coverage(item, text)) >= 0.6] for text in texts]
     assert 30 < sum(map(bool, shares)) < 60
     expected = [(number, len(reached), max(reached, default=None)) for number, reached in enumerate(shares)]
     assert values(found, "doc_id", "n_items", "coverage") == expected
 
 
+def test_a_template_alone_pairs_with_nothing_and_short_items_are_matched_whole(spark, monkeypatch):
+    def counting(pairs):
+        tiled.append(pairs.count())
+        return tile(pairs)
+
+    template, own = words(12, seed=1000), words(10, seed=7)
+    items = [" ".join(template + words(10, seed)) for seed in range(150)] + ["Yes.", "two words", "three, not four"]
+    texts = [" ".join(words(seed % 20, seed) + template) for seed in range(200, 350)]
+    texts += [" ".join([*own[5:], "and", *own[:5]]), "Three not four?", "four not three", "yes, yes: two words"]
+    tile, tiled = decontamination._tiled, []
+    monkeypatch.setattr(decontamination, "_tiled", counting)
+
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert values(found.where("contaminated OR n_short_items > 0").drop("tiles")) == [
+        (150, True, 1, 0, 7, 1.0),
+        (151, True, 1, 0, 152, 1.0),
+        (153, False, 0, 2, None, None),
+    ]
+    assert tiled == [2] and found.count() == len(texts)
+
+
 def test_reordered_passages_and_odd_rows(spark):
     item = words(16, seed=1)
     text, filler = " ".join(item), " ".join(words(200_000, seed=2))
