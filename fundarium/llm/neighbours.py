@@ -1,43 +1,56 @@
 """Nearest neighbours by cosine, as a block matrix join over int8 products.
 
-Queries and candidates are dealt into blocks of bounded size, and each pair of blocks is a *tile* for
-one task. There, products of int8 codes bound every cosine from both sides. Only the candidates
-whose upper bound reaches the k-th best lower bound are recomputed in double precision, and heaps
-merge the tiles' short lists. The bounds are strict, so no true neighbour is lost.
+Queries are cut into blocks of a checked size, which are broadcast in turns. The candidates stay where
+they are: each task meets a block with its own candidates, one *tile* at a time. There, products of
+int8 codes bound every cosine from both sides. Only the pairs whose upper bound reaches the k-th best
+so far are recomputed in double precision, and go through the task's heap for their query. Heaps then
+merge the tasks' short lists. The bounds are strict, so no true neighbour is lost.
+
+Many tasks would still send k rows each for every query. So candidates are scanned in *waves* of
+growing size, and a task reports only what beats the earlier waves: a few times k per query and wave.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundarium.llm.texts import run_starts
+from fundarium.llm.columns import share
+from fundarium.operators.numbering import weight_before
+from fundarium.sources.scratch import Scratch
 
 _LEVELS = 127
-# Products held at once, and an allowance for rounding in the bounds.
-_STRIP_CELLS = 1 << 22
+# The most candidates and products in a tile, and an allowance for rounding in the bounds.
+_TILE_CANDIDATES = 1 << 12
+_TILE_CELLS = 1 << 20
 _SLACK = 1e-5
+# A query's heap takes about as much room as this many numbers, so none counts for less.
+_HEAP_VALUES = 64
+_WAVE_GROWTH = 16
 _ROWS_PER_BATCH = 10_000
 
+# Heaps hold the cosine and the negated id, so that the worst is on top. Any candidate beats this one.
+_NO_BAR = (-2.0, 0)
+
 _PAIRS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _RANKED = _PAIRS.insert(1, pa.field("rank", pa.int32()))
+_RANKED_COLUMNS = "query_id long, rank int, vec_id long, score double"
 
 
 class _Block:
-    """One side of a tile, by rising id. A unit vector is within ``errors`` of its ``codes`` times ``steps``."""
+    """Vectors of one length. A unit vector is within ``errors`` of its ``codes`` times ``steps``."""
 
-    def __init__(self, rows: pa.Table, width: int):
-        rows = rows.sort_by([("id", "ascending"), ("version", "ascending")])
-        rows = rows.take(run_starts(rows["id"].to_numpy()))
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
         self.ids = rows["id"].to_numpy()
-        given = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(-1, width)
+        given = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(self.ids), -1)
         # Scaling by a power of two changes no digit of a cosine, and keeps the squares within range.
         self.vectors = np.ldexp(given, -np.frexp(np.abs(given).max(axis=1))[1][:, None])
         self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
@@ -48,93 +61,149 @@ class _Block:
         self.errors = np.linalg.norm(units - self.codes * self.steps[:, None], axis=1).astype(np.float32)
 
 
-def _estimates(queries: _Block, candidates: _Block) -> Iterator[np.ndarray]:
-    """For each query, its estimated cosine with every candidate."""
+def _by_width(rows: pa.Table | pa.RecordBatch) -> dict[int, _Block]:
+    widths = pc.unique(rows["width"]).to_pylist()
+    return {width: _Block(rows.filter(pc.equal(rows["width"], width))) for width in widths}
+
+
+def _bounds(queries: _Block, candidates: _Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each tile its first query, and the lowest and highest cosine that each pair can have."""
     # NumPy multiplies integer matrices slowly, and floats of this size hold every sum exactly.
     exact = np.float32 if queries.codes.shape[1] * _LEVELS**2 < 1 << 24 else np.float64
-    right, height = candidates.codes.astype(exact).T, max(1, _STRIP_CELLS // max(1, len(candidates.ids)))
+    right, height = candidates.codes.astype(exact).T, _TILE_CELLS // len(candidates.ids)
     for top in range(0, len(queries.ids), height):
-        strip = slice(top, top + height)
-        yield from queries.codes[strip].astype(exact) @ right * candidates.steps * queries.steps[strip, None]
-
-
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    width, pairs = tile["width"][0].as_py(), []
-    queries, candidates = (_Block(tile.filter(pc.field("is_query") == side), width) for side in (True, False))
-    for query, estimate in enumerate(_estimates(queries, candidates)):
-        query_id, error = int(queries.ids[query]), queries.errors[query]
-        others = candidates.ids != query_id
-        margin = error + _SLACK + (1 + error) * candidates.errors
-        lower = np.where(others, estimate - margin, -np.inf)
-        floor = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-        survivors = np.flatnonzero(others & (estimate + margin >= floor))
-
-        products = (candidates.vectors[survivors] * queries.vectors[query]).sum(axis=1)
-        scores = products / (candidates.norms[survivors] * queries.norms[query])
-        best = np.argsort(-scores, kind="stable")[:k]
-        pairs += [(query_id, *found) for found in zip(candidates.ids[survivors[best]].tolist(), scores[best].tolist())]
-    return pa.Table.from_batches([_as_batch(pairs, _PAIRS)])
+        rows = slice(top, top + height)
+        estimates = queries.codes[rows].astype(exact) @ right * candidates.steps * queries.steps[rows, None]
+        estimates[queries.ids[rows, None] == candidates.ids] = -np.inf
+        errors = queries.errors[rows, None]
+        margins = errors + _SLACK + (1 + errors) * candidates.errors
+        yield top, estimates - margins, estimates + margins
+
+
+class _Heaps:
+    """For each of some ``queries``, the k best candidates of a task that beat the query's bar from earlier waves."""
+
+    def __init__(self, queries: _Block, bars: dict[int, tuple[float, int]], k: int):
+        self._queries, self._k = queries, k
+        self._bars = [bars.get(query_id, _NO_BAR) for query_id in queries.ids.tolist()]
+        self._heaps = [[bar] * k for bar in self._bars]
+        self._floors = np.array([score for score, _ in self._bars])
+
+    def scan(self, candidates: _Block) -> None:
+        for top, lowest, highest in _bounds(self._queries, candidates):
+            hopeful = highest >= self._floors[top : top + len(highest), None]
+            for row in np.flatnonzero(hopeful.any(axis=1)).tolist():
+                survivors = np.flatnonzero(hopeful[row])
+                if len(survivors) > self._k:
+                    certain = np.partition(lowest[row, survivors], -self._k)[-self._k]
+                    survivors = survivors[highest[row, survivors] >= certain]
+                self._recompute(top + row, candidates, survivors)
+
+    def _recompute(self, query: int, candidates: _Block, survivors: np.ndarray) -> None:
+        products = (candidates.vectors[survivors] * self._queries.vectors[query]).sum(axis=1)
+        scores, ids = products / (candidates.norms[survivors] * self._queries.norms[query]), candidates.ids[survivors]
+        best, heap = np.lexsort((ids, -scores))[: self._k], self._heaps[query]
+        for score, vec_id in zip(scores[best].tolist(), ids[best].tolist()):
+            heapq.heappushpop(heap, (score, -vec_id))
+        self._floors[query] = heap[0][0]
+
+    def pairs(self) -> Iterator[tuple[int, int, float]]:
+        for query_id, bar, heap in zip(self._queries.ids.tolist(), self._bars, self._heaps):
+            yield from ((query_id, -negated, score) for score, negated in heap if (score, negated) > bar)
+
+
+def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
+def _scanned(candidates: DataFrame, shared: Broadcast, k: int) -> DataFrame:
+    """Each task's best pairs for the ``shared`` queries and bars."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, bars = shared.value
+        heaps = {width: _Heaps(block, bars, k) for width, block in queries.items()}
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TILE_CANDIDATES):
+                for width, block in _by_width(batch.slice(start, _TILE_CANDIDATES)).items():
+                    if width in heaps:
+                        heaps[width].scan(block)
+        yield from _in_batches(chain.from_iterable(found.pairs() for found in heaps.values()), _PAIRS)
+
+    return candidates.mapInArrow(scan, "query_id long, vec_id long, score double")
+
+
+def _merged(pairs: DataFrame, k: int) -> DataFrame:
+    """Pass each query's pairs through a heap of size k, and rank what is left."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        lists = (heapq.nsmallest(k, found, lambda row: (-row[2], row[1])) for _, found in groupby(rows, itemgetter(0)))
+        ranked = ((query_id, rank, *rest) for best in lists for rank, (query_id, *rest) in enumerate(best, 1))
+        yield from _in_batches(ranked, _RANKED)
+
+    return pairs.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _RANKED_COLUMNS)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The vectors that have a direction, once for each id and ``width``."""
+    vector = F.col("embedding")
+    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
+    alike = usable.groupBy(F.col("vec_id").cast("long").alias("id"), F.size(vector).alias("width"))
+    return alike.agg(F.min(vector).alias("vector"))
 
 
-def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Pass each query's pairs, which must be adjacent, through a heap of size k."""
-    pairs = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
-    ranked = (
-        (query_id, rank, vec_id, score)
-        for _, found in groupby(pairs, itemgetter(0))
-        for rank, (query_id, vec_id, score) in enumerate(heapq.nsmallest(k, found, lambda pair: (-pair[2], pair[1])), 1)
-    )
-    while rows := list(islice(ranked, _ROWS_PER_BATCH)):
-        yield _as_batch(rows, _RANKED)
+def _query_blocks(queries: DataFrame, block_values: int, scratch: Scratch) -> Iterator[pa.Table]:
+    """The queries, fetched one block at a time. Running totals cut them, so no block exceeds its size by a vector."""
+    room = F.greatest("width", F.lit(_HEAP_VALUES))
+    placed = weight_before(_usable(queries), ["width", "id"], room, "before", scratch)
+    blocks = scratch.keep(placed.withColumn("block", F.expr(f"before div {block_values}")), by="block")
+    for number in range(1 + (blocks.agg(F.max("block")).first()[0] or 0)):
+        yield blocks.where(F.col("block") == number).toArrow()
 
 
-def _count_blocks(vectors: DataFrame, block_values: int) -> int:
-    values = vectors.agg(F.sum(F.array_size("embedding"))).first()[0]
-    return max(1, math.ceil((values or 0) / block_values))
+def _waves(candidates: DataFrame, first_wave_values: int, scratch: Scratch) -> list[DataFrame]:
+    """The candidates, dealt by their hashes into shares that each are many times as large as all before."""
+    first_waves = (candidates.agg(F.sum(F.array_size("embedding"))).first()[0] or 0) / first_wave_values
+    last = math.ceil(math.log(max(first_waves, 1), _WAVE_GROWTH))
+    place = F.greatest((F.xxhash64("id") / 2.0**64 + 0.5) * first_waves, F.lit(1.0))
+    wave = F.least(F.ceil(F.log(float(_WAVE_GROWTH), place)), F.lit(last))
+    dealt = scratch.keep(_usable(candidates).withColumn("wave", wave), by="wave")
+    return [dealt.where(F.col("wave") == number) for number in range(last + 1)]
 
 
-def _dealt(vectors: DataFrame, is_query: bool, own_blocks: int, other_blocks: int) -> DataFrame:
-    """The vectors that have a direction, once for each tile that their block belongs to."""
-    vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    own, other = ("query_block", "candidate_block") if is_query else ("candidate_block", "query_block")
-    return usable.select(
-        F.col("vec_id").cast("long").alias("id"),
-        vector.alias("vector"),
-        F.size(vector).alias("width"),
-        F.xxhash64(vector).alias("version"),
-        F.lit(is_query).alias("is_query"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    )
-
-
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5, block_values: int = 1 << 22) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int = 5, block_values: int = 1 << 22, first_wave_values: int = 1 << 26
+) -> DataFrame:
     """For each of the ``queries`` its ``k`` nearest ``candidates``; both are tables of (vec_id, embedding).
 
-    A block holds about ``block_values`` numbers. Neither side is broadcast, and a tile gives at most
-    k rows per query, however many candidates are alike.
+    A block of queries holds ``block_values`` numbers, at nine bytes each when broadcast, and the
+    first wave of candidates about ``first_wave_values``. Neither changes the result. Candidates
+    are shuffled once, to drop repeated ids, however many blocks there are.
 
     Returns query_id, rank (from 1), vec_id and the cosine as ``score``. Ties go to the lower id. A
     query never finds its own id, and gets fewer rows if there are fewer candidates.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero, or hold a null or
     a value that is not finite. Only vectors of equal length are compared. Among those, an id that
-    is repeated counts once, always by the same of its vectors. Other columns are ignored, and an
+    is repeated counts once, by the vector that sorts first. Other columns are ignored, and an
     empty side gives no rows.
     """
-    query_blocks = _count_blocks(queries, block_values)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(_count_blocks(candidates, block_values), cores // query_blocks)
-    rows = _dealt(queries, True, query_blocks, candidate_blocks)
-    rows = rows.unionByName(_dealt(candidates, False, candidate_blocks, query_blocks))
-
-    tiles = rows.groupBy("width", "query_block", "candidate_block")
-    pairs = tiles.applyInArrow(lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score double")
-    adjacent = pairs.repartition("query_id").sortWithinPartitions("query_id")
-    return adjacent.mapInArrow(lambda batches: _merge(batches, k), "query_id long, rank int, vec_id long, score double")
+    spark, results, written = queries.sparkSession, Scratch(queries.sparkSession), []
+    read = spark.read.schema(_RANKED_COLUMNS).parquet
+    with Scratch(spark) as scratch:
+        waves = _waves(candidates, first_wave_values, scratch)
+        for block in map(_by_width, _query_blocks(queries, block_values, scratch)):
+            best = None
+            for wave in waves:
+                last_places = [] if best is None else best.where(F.col("rank") == k).collect()
+                shared = share(wave, (block, {row.query_id: (row.score, -row.vec_id) for row in last_places}))
+                pairs = _scanned(wave, shared, k)
+                merged = _merged(pairs if best is None else pairs.union(best.drop("rank")), k)
+                path = (results if wave is waves[-1] else scratch).write(merged)
+                shared.destroy()
+                best = read(path)
+            written.append(path)
+    return read(*written)
