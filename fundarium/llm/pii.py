@@ -1,4 +1,4 @@
-"""Finding and masking personal data, in built-in expressions only.
+"""Finding and masking personal data and secrets, in built-in expressions only.
 
 For each kind, a regular expression proposes spans, a checksum or range test confirms them, and words
 nearby raise or lower their score. Matches are leftmost and do not overlap within a kind, and one that
@@ -34,6 +34,21 @@ def _is_ip_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_ipv6_address(match: Column) -> Column:
+    """Eight groups, or fewer around one ``::``. Without a digit or a long group it is a scoped name or a slice."""
+    groups, gaps = (F.regexp_count(match, F.lit(pattern)) for pattern in (r"[^:.]+\.[0-9]+|[^:.]+", "::"))
+    well_formed = ((gaps == 0) & (groups == 8)) | ((gaps == 1) & (groups < 8))
+    return well_formed & match.rlike("[0-9]") & match.rlike("[^:.]{3}")
+
+
+def _is_no_placeholder(match: Column) -> Column:
+    return ~match.rlike(r"(?i)^(?:[$<{%\[]|[x*.]+$|your|changeme|example|[a-z_.]+[(\[])")
+
+
+def _looks_random(match: Column) -> Column:
+    return F.regexp_count(match, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]{2}")) >= 3
+
+
 def _passes_luhn(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
@@ -52,7 +67,7 @@ def _is_phone_number(match: Column) -> Column:
 
 def _passes_mod_97(match: Column) -> Column:
     """The test of ISO 13616: with its first four characters last and letters as 10 to 35, the number leaves 1."""
-    rotated = F.regexp_replace(F.replace(match, F.lit(" ")), "^(.{4})(.*)", "$2$1")
+    rotated = F.regexp_replace(F.translate(match, " -", ""), "^(.{4})(.*)", "$2$1")
     values = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).cast("int"))
     rest = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
     return F.length(rotated).between(15, 34) & (rest == 1)
@@ -83,11 +98,53 @@ class Recognizer:
 _CARD_TAIL = "(?:[0-9]{12,18}+|[0-9]{3}(?:[ -][0-9]{4}){3})"
 _PHONE_DIGIT = "(?:[ ().-]{0,3}+[0-9])"
 
+# The countries of the IBAN registry by the length of their numbers.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_REGISTERED_IBAN = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items()
+)
+_OTHER_IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+
+_HEX = "[0-9A-Fa-f]"
+
+# What stands before an assigned secret, and a character of its value.
+_SECRET_NAME = r"(?i:token|secret|pass(?:word|wort|wd|phrase)|pwd|credentials?|(?:api|access|private) ?key|[_-]key)"
+_NAME_END, _ASSIGNMENT = r"""["']? {0,8}""", r"""[:=][=>]? {0,3}["']?"""
+_VALUE = r"""[^\s"']"""
+# The published forms of the keys of AWS, GitHub, GitLab, Google, Slack, Stripe and others, and of JSON web tokens.
+_KEY_FORMS = (
+    "(?:AKIA|ASIA)[A-Z0-9]{16}",
+    r"(?:gh[pousr]_|github_pat_|glpat-|AIza|xox[abprs]-|[sr]k_live_|sk-|hf_|npm_)[\w-]{20,}+",
+    r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
+    r"(?<=Bearer )[\w.~+/-]{20,}+=*+",
+)
+
+_SECRET_WORDS = "token|secret|key|password|credentials?|authorization|bearer"
+_HARMLESS_WORDS = "example|placeholder|commit|checksum|digest|hash|md5|sha1|sha256"
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono"
 
 # The "adjacent" kinds are numbers that run into another, such as an expiry date, and so fail as plain ones.
-# The last two kinds need a supporting word, and the others count whatever their context.
+# The last three kinds need a supporting word, and the others count whatever their context.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -124,10 +181,57 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"(?=..[0-9]{{2}})(?<!\w)(?:(?i:{_REGISTERED_IBAN})|{_OTHER_IBAN})\b",
         _passes_mod_97,
         0.9,
         supporting="iban|account|bank|konto|compte|cuenta",
+        hint="[0-9](?<=[A-Za-z]{2}.)[0-9]",
+    ),
+    Recognizer(
+        "ipv6",
+        rf"(?<!\w)(?={_HEX}{{0,4}}:{_HEX}{{0,4}}:){_HEX}{{0,4}}+(?:::?{_HEX}{{1,4}}+){{0,7}}+"
+        r"(?:::|(?:\.[0-9]{1,3}){3})?+(?!:?\w)",
+        _is_ipv6_address,
+        0.7,
+        supporting="ip|ipv6|host|server|address|adresse|dirección",
+        hint=f":{_HEX}{{0,4}}:",
+    ),
+    Recognizer(
+        "secret",
+        # A value that is not in quotes must have a digit or be long, or it may be the next word of a sentence.
+        rf"""(?<={_ASSIGNMENT})(?<={_SECRET_NAME}{_NAME_END}{_ASSIGNMENT})(?![=>])"""
+        rf"""(?:(?<=["']){_VALUE}{{6,}}+(?=["'])|(?={_VALUE}{{0,19}}[0-9]|{_VALUE}{{20}}){_VALUE}{{6,}}+)""",
+        _is_no_placeholder,
+        0.7,
+        supporting=_SECRET_WORDS,
+        doubting=_HARMLESS_WORDS,
+        hint=f"[:=](?<={_SECRET_NAME}{_NAME_END}.)",
+    ),
+    Recognizer(
+        "api_key",
+        rf"(?<![\w-])(?:{'|'.join(_KEY_FORMS)})",
+        _any,
+        0.8,
+        supporting=_SECRET_WORDS,
+        doubting=_HARMLESS_WORDS,
+        hint=r"[\w-](?<![\w-].)[\w.~+/-]{19}",
+    ),
+    Recognizer(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]{0,40}-----)?",
+        _any,
+        0.9,
+        supporting=_SECRET_WORDS,
+        hint="-----BEGIN ",
+    ),
+    Recognizer(
+        "random_key",
+        r"[\w+/-]{32,}+=*+",
+        _looks_random,
+        0.3,
+        supporting=_SECRET_WORDS,
+        doubting=_HARMLESS_WORDS,
+        hint=r"[\w+/-](?<![\w+/-].)[\w+/-]{31}",
     ),
     Recognizer(
         "ssn",
