@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from fundarium.functions.binding import let
 from fundarium.llm.expressions import running_totals, with_slicer
+from fundarium.operators.joins import broadcast_if_few
+from fundarium.operators.numbering import weight_before
+from fundarium.sources.scratch import Scratch
 
 _LAST_TURN = (1 << 63) - 1
 
@@ -44,16 +47,22 @@ class Template:
 
 
 def _merge_adjacent(turns: Column) -> Column:
-    """Fold sorted turns into blocks of a role and its texts."""
+    """Merge sorted turns into blocks of a role and its texts.
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        same_role = last["role"].eqNullSafe(turn["role"])
-        texts = F.when(same_role, F.array_append(last["texts"], turn["text"])).otherwise(F.array(turn["text"]))
-        earlier = F.slice(blocks, 1, F.size(blocks) - same_role.cast("int"))
-        return F.array_append(earlier, F.struct(turn["role"].alias("role"), texts.alias("texts")))
+    Every step of a fold copies what it has gathered, so it gathers where blocks end and not their texts.
+    """
+
+    def add(ends: Column, place: Column) -> Column:
+        goes_on = turns[place - 1]["role"].eqNullSafe(F.get(turns, place)["role"])
+        return F.when(goes_on, ends).otherwise(F.array_append(ends, place))
+
+    def block(start: Column, end: Column) -> Column:
+        return F.struct(turns[start]["role"].alias("role"), F.slice(turns, start + 1, end - start).text.alias("texts"))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    def between(ends: Column) -> Column:
+        return F.transform(F.slice(ends, 2, F.size(ends)), lambda end, number: block(ends[number], end))
+
+    return let(F.aggregate(F.sequence(F.lit(1), F.size(turns)), F.array(F.lit(0)), add), between)
 
 
 def _segments(blocks: Column, template: Template) -> Column:
@@ -96,6 +105,29 @@ def _rendered(segments: Column) -> Column:
     return let(F.transform(segments, lambda part: F.concat(part["before"], part["text"], part["after"])), put_together)
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Give each turn its ``part``, of at most ``size`` turns, and its number of ``copies`` there.
+
+    A range of that many turn numbers is one part, unless ties crowd it. There, equal rows are counted
+    and then cut into pieces by their rank, so that even the copies of one row are spread out.
+    """
+    scratch, order, said = Scratch(turns.sparkSession), ["turn", "role", "text"], turns.columns
+    first_turn = (F.col("turn") - F.pmod("turn", F.lit(size))).alias("first_turn")
+    turns = turns.withColumn("range", F.struct("conv_id", first_turn))
+    crowded = broadcast_if_few(scratch.keep(turns.groupBy("range").count().where(F.col("count") > size)))
+
+    counted = turns.join(crowded, "range", "left_semi").groupBy(turns.columns).count()
+    ranked = weight_before(counted, order, F.col("count"), "rank", scratch, within=["range"])
+    pieces = ranked.withColumn("piece", F.expr(f"explode(sequence(rank div {size}, (rank + count - 1) div {size}))"))
+    copies = F.expr(f"int(least(rank + count, (piece + 1) * {size}) - greatest(rank, piece * {size}))")
+
+    def placed(rows: DataFrame, piece: Column, copies: Column) -> DataFrame:
+        return rows.select(*said, F.struct(first_turn, piece.alias("piece")).alias("part"), copies.alias("copies"))
+
+    uncrowded = placed(turns.join(crowded, "range", "left_anti"), F.lit(0).cast("long"), F.lit(1))
+    return uncrowded.union(placed(pieces, F.col("piece"), copies))
+
+
 def _neighbouring_roles(turns: DataFrame) -> DataFrame:
     """For the parts of conversations that have several: the roles of the turns just before and after."""
     order = F.struct("turn", "role")
@@ -109,34 +141,35 @@ def _neighbouring_roles(turns: DataFrame) -> DataFrame:
 
 
 def format_in_parts(rows: DataFrame, template: Template = Template(), turns_per_part: int = 256) -> DataFrame:
-    """Format ``rows`` (conv_id, turn, role, text), one output row per range of ``turns_per_part`` turn numbers.
+    """Format ``rows`` (conv_id, turn, role, text), one output row per part of at most ``turns_per_part`` turns.
 
-    No task has to gather a whole conversation, however long it is. Its parts, joined in order, are
-    exactly the formatted conversation: a block goes on from one part into the next.
+    No task has to gather a whole conversation, however long it is and however many of its turn
+    numbers are equal or null. Its parts, joined in order, are exactly the formatted conversation: a
+    block goes on from one part into the next.
 
-    Returns conv_id, ``part`` (the lowest turn number of its range), ``is_whole`` (the conversation
-    has no other part), n_turns, text, and ``loss_spans``: the start and exclusive end, in code points
-    of the text, of each turn of the learned role.
+    Returns conv_id, ``part`` (a struct by which the parts sort), ``is_whole`` (the conversation has
+    no other part), n_turns, text, and ``loss_spans``: the start and exclusive end, in code points of
+    the text, of each turn of the learned role.
 
     Every row is a turn, a repeated one too. Turns go by number, null last; ties go by role and then
     text. A null role or text is empty, and rows with a null id form one conversation. Other columns
     are ignored, and an empty table gives no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     turns = rows.select(
         "conv_id",
-        (turn - F.pmod(turn, F.lit(turns_per_part))).alias("part"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    said = turns.select("conv_id", "part", F.struct("turn", "role", "text").alias("said"))
+    turns = _in_parts(turns, turns_per_part)
+    said = turns.select("conv_id", "part", F.struct("turn", "role", "text", "copies").alias("said"))
+    in_order = F.sort_array(F.collect_list("said"))
     parts = said.unionByName(_neighbouring_roles(turns), allowMissingColumns=True).groupBy("conv_id", "part")
     parts = parts.agg(
-        F.sort_array(F.collect_list("said")).alias("turns"),
+        F.flatten(F.transform(in_order, lambda turn: F.array_repeat(turn, turn["copies"]))).alias("turns"),
         F.max("role_before").alias("role_before"),
         F.max("role_after").alias("role_after"),
     )
-    segments = let(_merge_adjacent(F.col("turns")), lambda blocks: _segments(blocks, template))
+    segments = let(let(F.col("turns"), _merge_adjacent), lambda blocks: _segments(blocks, template))
     return parts.select(
         "conv_id",
         "part",
@@ -152,8 +185,7 @@ def join_parts(parts: DataFrame) -> DataFrame:
     Only conversations of several parts are shuffled again. Each must fit into one row.
     """
 
-    def shifted(part: Column, end: Column) -> Column:
-        start = end - F.length(part["text"])
+    def shifted(part: Column, start: Column) -> Column:
         return F.transform(part["loss_spans"], lambda span: _span(span["start"] + start, span["end"] + start))
 
     in_order = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans")))
@@ -161,11 +193,12 @@ def join_parts(parts: DataFrame) -> DataFrame:
         F.sum("n_turns").alias("n_turns"), in_order.alias("parts")
     )
     ends = running_totals(F.transform("parts", lambda part: F.length(part["text"])))
+    starts = F.slice(F.array_prepend(ends, F.lit(0).cast("long")), 1, F.size("parts"))
     joined = gathered.select(
         "conv_id",
         "n_turns",
         F.array_join("parts.text", "").alias("text"),
-        F.flatten(F.zip_with("parts", ends, shifted)).alias("loss_spans"),
+        F.flatten(F.zip_with("parts", starts, shifted)).alias("loss_spans"),
     )
     return parts.where("is_whole").select(joined.columns).union(joined)
 
