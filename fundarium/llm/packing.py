@@ -138,6 +138,10 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     Returns one row per sequence: sequence_id; the doc_ids, starts and lengths of its pieces in
     order, from which attention masks follow; n_tokens; and token_ids. These are padded to the
     window, unless their number is a power of two and can be batched as it is.
+
+    A piece of a document with a null id has a null among the doc_ids, and a repeated document is there
+    as often as it was packed. Offsets within a sequence cannot tie, and no row outgrows the window
+    however long a document was. Other columns are ignored, and no pieces give no rows.
     """
     piece, alone = F.struct("offset", "doc_id", "start", "length", "token_ids"), F.col("placed_by") == "whole"
     single = pieces.where(alone).select("sequence_id", F.array(piece).alias("pieces"))

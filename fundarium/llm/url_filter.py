@@ -133,9 +133,9 @@ def judge_urls(
     Returns one row per input row: page_id, host, path, the winning site ``rule`` and the winning
     ``pattern`` (null if none fits), and the ``verdict``, which is ``default`` if neither does.
 
-    A null URL, or one without ``://``, has an empty host and path. Repeated rows and null ids are
-    judged like any other. Rules with a null in them, and other columns, are ignored. No pages give
-    no rows.
+    A null URL, or one without ``://``, has an empty host and path. A very long one is matched and
+    returned whole. Repeated rows and null ids are judged like any other. Rules with a null in them,
+    and other columns, are ignored. No pages give no rows.
     """
     # The row with the null token stands for the page, whether or not a rule fits.
     candidates = fetch_rules(pages, rules, urls_per_key)

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -56,6 +57,26 @@ def test_repeat_counts_meet_the_conditions_of_an_optimum(seed):
     assert repeats.min() >= 0 and slopes.max() < 1e-4 and np.abs(slopes[repeats > 0]).max() < 1e-4
 
 
+@cache
+def fewest_sequences(lengths, rooms=()):
+    """Try each piece in a new sequence of 16 tokens, and in the room that is left in every open one."""
+    if not lengths:
+        return len(rooms)
+    choices = [(*rooms[:at], room - lengths[0], *rooms[at + 1 :]) for at, room in enumerate((*rooms, 16))]
+    return min(fewest_sequences(lengths[1:], tuple(sorted(left))) for left in choices if min(left) >= 0)
+
+
+def test_plans_of_uncut_pieces_are_nearly_as_short_as_an_exhaustive_packing():
+    excess = Counter()
+    for lengths in np.random.default_rng(1).integers(1, 13, (200, 11)):
+        slots = plan_slots(np.bincount(lengths, minlength=17), max_padding=16)
+        pieces = sorted((slot.position + at * slot.stride, slot.length) for slot in slots for at in range(slot.count))
+        tokens = [token for start, length in pieces for token in range(start, start + length)]
+        assert len(set(tokens)) == lengths.sum() and all(start % 16 + length <= 16 for start, length in pieces)
+        excess[tokens[-1] // 16 + 1 - fewest_sequences(tuple(sorted(lengths.tolist(), reverse=True)))] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 180
+
+
 @pytest.mark.parametrize(
     "counts", [{}, {1: 10**12}, {70: 10**9, 3: 5}, {128: 2, 127: 1}, dict.fromkeys(range(1, 129), 1000)]
 )

@@ -21,6 +21,9 @@ PLANTED = {
     3: f"{CLEAN[150].upper()} too",
     4: " ".join([*ITEM[10:], "and", *ITEM[:10]]),
     5: "Write to nobody@example.org today.",
+    6: " ".join(f"long{number}" for number in range(100_000)),
+    7: 'token = "made0up1for2the3test"',
+    None: "A document without an id.",
 }
 
 
@@ -48,7 +51,7 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, corpus):
         kept = Scratch(spark).keep(stage(spark, docs, corpus))
         assert kept.dtypes == docs.dtypes
         removed[name], docs = [doc_id for (doc_id,) in values(docs.exceptAll(kept), "doc_id")], kept
-    assert removed == {"toxicity": list(TOXIC), "near_duplicates": [5, 150], "decontamination": [4], "pii": [5]}
+    assert removed == {"toxicity": list(TOXIC), "near_duplicates": [5, 150], "decontamination": [4], "pii": [5, 7]}
     assert values(docs.where("doc_id = 5"), "text", "n_chars") == [("Write to [EMAIL] today.", 23)]
 
 
@@ -59,12 +62,12 @@ def test_the_written_sequences_decode_to_the_documents_that_were_kept(spark, cor
         parts = np.split(np.frombuffer(row.token_ids, "<u4"), np.cumsum(row.lengths))
         pieces += zip(row.doc_ids, row.starts, (part.tolist() for part in parts))
     ids = {}
-    for doc_id, _, part in sorted(pieces):
+    for doc_id, _, part in sorted(pieces, key=lambda piece: piece[1]):
         ids.setdefault(doc_id, []).extend(part)
 
     tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
-    expected = {**CLEAN, 1: "", 2: "", 3: PLANTED[3], 5: "Write to [EMAIL] today."}
-    del expected[150]
+    expected = CLEAN | PLANTED | {1: "", 5: "Write to [EMAIL] today.", 7: 'token = "[SECRET]"'}
+    del expected[4], expected[150]
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == expected
 
 

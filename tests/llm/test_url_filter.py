@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fundarium.llm.jobs import crawl_rules, url_verdicts
+from fundarium.llm.jobs import SITE_RULES, crawl_rules, url_verdicts
 from fundarium.llm.url_filter import fetch_rules, index_rules, judge_urls, pattern_rules, site_rules
 from tests.llm.support import assert_runs_in_the_jvm, jumbles, table
 from tests.support import values
@@ -120,7 +120,27 @@ def test_odd_rows_and_rules(spark):
     assert judge_urls(pages(spark, []), rules).isEmpty()
 
 
-def test_every_sample_page_is_judged_without_python(spark, sample_dir):
-    judged = url_verdicts(spark, sample_dir)
-    assert values(judged, "page_id") == values(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id")
+def assert_site_rules_as_by_brute_force(judged, rows):
+    expected = []
+    for page_id, url in rows:
+        host, path = (re.findall("://([^/?#]*)([^?#]*)", url or "") or [("", "")])[0]
+        host = host.encode().lower().decode()
+        fitting = [rule for rule in SITE_RULES if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        named = [(site + start, verdict) for verdict, site, start in fitting]
+        expected.append((page_id, host, path, *max(named, key=lambda rule: len(rule[0]), default=(None, None))))
+    by_rule = F.when(F.isnotnull("rule"), F.col("verdict"))
+    assert values(judged.select("page_id", "host", "path", "rule", by_rule)) == sorted(expected)
+    return {row[3] for row in expected}
+
+
+def test_site_rules_decide_as_by_brute_force(spark):
+    hosts = jumbles(["www.", "example.", "example.com", "COM", "net", ".", "a", "É", ":8", "@", "\n"], 4000, 4)
+    paths = jumbles(["/", "/en/", "/es/", "/fr/", "/EN/", "?", "#", "://", "net", "\n"], 4000, 4, seed=2)
+    rows = list(enumerate([*(f"http://{host}{path}" for host, path in zip(hosts, paths)), *paths[:200], None]))
+    assert len(assert_site_rules_as_by_brute_force(judge_urls(pages(spark, rows), crawl_rules(spark)), rows)) == 6
+
+
+def test_every_sample_page_is_judged_as_by_brute_force_and_without_python(spark, sample_dir):
+    judged, sample = url_verdicts(spark, sample_dir), spark.read.parquet(f"{sample_dir}/pages.parquet")
+    assert len(assert_site_rules_as_by_brute_force(judged, values(sample, "page_id", "url"))) > 2
     assert_runs_in_the_jvm(judged)
