@@ -1,8 +1,8 @@
 """From raw documents to training sequences: drop toxic texts, near duplicates and benchmark leaks, mask, and pack.
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given. What becomes of nulls, repeated rows
-and empty tables is stated by the operator that each stage calls.
+tables. All but the last return the columns that they were given, whatever their names. All read
+whole texts of any length, and give no rows for an empty table.
 """
 
 import argparse
@@ -24,22 +24,34 @@ from fundarium.sources.scratch import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labelled documents, and drop all that score 0.7 or more."""
+    """Learn toxicity from the folder's labelled documents, and drop all that score 0.7 or more.
+
+    Each row goes by its own text, even if it is repeated or its id is null. A null text counts as empty.
+    """
     return drop_toxic(spread(docs), toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents linked by five-word shingles and a similarity of 0.8."""
+    """Keep the lowest id of each group of documents linked by five-word shingles and a similarity of 0.8.
+
+    A row with a null id, or without words, is in no group. Of repeated rows with an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item, in any order."""
+    """Drop documents that hold half or more of a benchmark item's own words, in any order.
+
+    Each row goes by its own text, even if it is repeated or its id is null. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` up to date if there is such a column."""
+    """Replace personal data and secrets by their kind, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays. A null text stays null, and so does its length.
+    """
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -47,7 +59,10 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1024 tokens, one per row."""
+    """Tokenize the documents and pack them into sequences of 1024 tokens, one per row.
+
+    Every row is packed, even if it is repeated or its id is null. A null or empty text is just its end token.
+    """
     return assemble_sequences(pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)))
 
 
