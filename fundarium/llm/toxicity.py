@@ -83,9 +83,10 @@ def _grams(words: Words, stems: Sequence[Words]) -> Iterator[tuple[np.ndarray, n
 
 
 def _features(reader: WordReader, texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, coordinate and value of each ``wanted`` gram that a text has, sorted by text.
+    """The text and coordinate of each ``wanted`` gram that a text has, sorted, and each text's damping.
 
-    A gram counts once per text, and a little less in a long one, which has more of any kind.
+    A gram counts once per text. The damping makes it count a little less in a long one, which has
+    more of any kind. Every text ends with the bias, which is not damped.
     """
     words, *stems = reader.read_with_stems(texts, _STEM_LENGTHS)
     found = [np.arange(len(texts)) * _DIMENSIONS + _BIAS]
@@ -94,10 +95,7 @@ def _features(reader: WordReader, texts: list[str], wanted: np.ndarray) -> tuple
         found.append(owners[kept] * _DIMENSIONS + coordinates[kept])
     found = np.sort(np.concatenate(found))
     owners, coordinates = np.divmod(found[run_starts(found)], _DIMENSIONS)
-
-    damping = (np.maximum(np.diff(words.bounds), 30) / 300) ** -0.25
-    values = np.where(coordinates < _FIRST_PAIR, 1, _PAIR_VALUE) * damping[owners]
-    return owners, coordinates, np.where(coordinates == _BIAS, 1, values)
+    return owners, coordinates, (np.maximum(np.diff(words.bounds), 30) / 300) ** -0.25
 
 
 def _probability(margin: np.ndarray) -> np.ndarray:
@@ -158,7 +156,7 @@ def toxic_leanings(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _telling_grams(examples: DataFrame, scratch: Scratch) -> ToxicityModel:
-    """The grams that lean towards toxic texts in the whole sample, weighted by their leanings; and the bias."""
+    """The grams that lean towards toxic texts in the whole sample, and the bias, with their values as weights."""
     tallies = examples.mapInArrow(_tally, "start long, label long, offsets binary, holders binary")
     grams = scratch.keep(tallies.groupBy("start").applyInArrow(_add_up, "coordinate long, clean long, toxic long"))
     sums = grams.where("coordinate IS NULL").agg(F.sum("clean"), F.sum("toxic")).first()
@@ -168,7 +166,8 @@ def _telling_grams(examples: DataFrame, scratch: Scratch) -> ToxicityModel:
     expected = (F.col("clean") + F.col("toxic")) * chance
     telling = grams.dropna().where(F.col("toxic") > expected + _DEVIATIONS * F.sqrt(expected * (1 - chance)))
     coordinates, *holders = (column.to_numpy() for column in telling.toArrow().sort_by("coordinate").columns)
-    return ToxicityModel(np.append(coordinates, _BIAS), np.append(toxic_leanings(np.array(holders), totals), 1))
+    scales = toxic_leanings(np.array(holders), totals) * np.where(coordinates < _FIRST_PAIR, 1, _PAIR_VALUE)
+    return ToxicityModel(np.append(coordinates, _BIAS), np.append(scales, 1))
 
 
 def _gram_finder(model: ToxicityModel) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -177,8 +176,8 @@ def _gram_finder(model: ToxicityModel) -> Callable[[list[str]], tuple[np.ndarray
     wanted[model.coordinates] = True
 
     def find(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owners, coordinates, values = _features(reader, texts, wanted)
-        return owners, np.searchsorted(model.coordinates, coordinates), values
+        owners, coordinates, dampings = _features(reader, texts, wanted)
+        return owners, np.searchsorted(model.coordinates, coordinates), dampings
 
     return find
 
@@ -186,10 +185,9 @@ def _gram_finder(model: ToxicityModel) -> Callable[[list[str]], tuple[np.ndarray
 def _example_reader(telling: Broadcast) -> Measure:
     find = _gram_finder(telling.value)
 
-    def read(texts: list[str]) -> tuple[pa.Array, pa.Array]:
-        owners, places, values = find(texts)
-        bounds, scaled = np.searchsorted(owners, np.arange(len(texts) + 1)), values * telling.value.weights[places]
-        return byte_runs(places.astype(np.int32), bounds), byte_runs(scaled.astype(np.float32), bounds)
+    def read(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        owners, places, dampings = find(texts)
+        return byte_runs(places.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1))), dampings
 
     return read
 
@@ -197,17 +195,19 @@ def _example_reader(telling: Broadcast) -> Measure:
 def _learned_weights(examples: DataFrame, telling: ToxicityModel, training: Training) -> np.ndarray:
     """Stream the examples past one learner, once per epoch, in the order of their hashes."""
     label_counts = tuple(examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
-    size = len(telling.coordinates)
+    size, shared = len(telling.coordinates), share(examples, telling)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = Learner(size, label_counts, training)
+        learner, scales = Learner(size, label_counts, training), shared.value.weights
         for batch in batches:
-            for places, values, label in zip(*(batch[name].to_pylist() for name in ("places", "values", "label"))):
-                learner.learn(np.frombuffer(places, np.int32), np.frombuffer(values, np.float32), label)
+            for listed, damping, label in zip(*(batch[name].to_pylist() for name in ("places", "damping", "label"))):
+                places = np.frombuffer(listed, np.int32).astype(np.intp)
+                values = scales[places] * damping
+                values[-1] = 1
+                learner.learn(places, values, label)
         yield pa.record_batch([training.weights(learner.z, learner.root_n)], names=["weight"])
 
-    start = partial(_example_reader, share(examples, telling))
-    grams = measured(F.col("text"), start, "places: binary, values: binary")
+    grams = measured(F.col("text"), partial(_example_reader, shared), "places: binary, damping: double")
     read = examples.select("key", "label", grams.alias("grams")).select("key", "label", "grams.*").repartition(1)
     passes = read.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(training.epochs))))
     learned = passes.sortWithinPartitions("epoch", "key", "label").mapInArrow(learn, "weight double")
@@ -237,11 +237,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
 
 def _scorer(shared: Broadcast) -> Measure:
-    find = _gram_finder(shared.value)
+    find, weights = _gram_finder(shared.value), shared.value.weights
 
     def score(texts: list[str]) -> tuple[np.ndarray]:
-        owners, places, values = find(texts)
-        return (_probability(np.bincount(owners, shared.value.weights[places] * values)),)
+        owners, places, dampings = find(texts)
+        values = np.where(places == len(weights) - 1, 1, dampings[owners])
+        return (_probability(np.bincount(owners, weights[places] * values)),)
 
     return score
 
