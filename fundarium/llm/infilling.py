@@ -52,7 +52,8 @@ def _draws(seed: int) -> list[Column]:
 
 def _cuts(unit: str, text: Column, first_draw: Column, second_draw: Column) -> Column:
     """The number of units ``n``, and where prefix and middle end, in code points. Only these come back from Python."""
-    units = f"({unit}|(?s:.))*"
+    # Repeating in atomic runs keeps every capture, but not the means to backtrack, whose memory is limited.
+    units = f"(?>({unit}|(?s:.)){{1,1024}})*"
 
     def cut(text: str, *draws: int) -> tuple[int, ...]:
         ends = regex.fullmatch(units, text).ends(1)
@@ -79,9 +80,9 @@ def fill_in_middle(documents: DataFrame, infilling: Infilling = Infilling()) ->
 
     A null text is empty. An empty text stays plain, as does one that contains a marker, because it
     could not be told apart again. Any of the three pieces may be empty, and if the two cuts tie the
-    middle is. Texts may have any length; a task needs about 150 bytes for each unit of the one that
-    it is cutting. A null id draws like an empty one, and repeated rows get the same result. Other
-    columns are ignored, and an empty table gives no rows.
+    middle is. Texts may have any length; a task needs some dozens of bytes for each unit of the one
+    that it is cutting. A null id draws like an empty one, and repeated rows get the same result.
+    Other columns are ignored, and an empty table gives no rows.
     """
     text, (first, second, whether, which) = F.col("text"), _draws(infilling.seed)
     to_prefix, to_suffix, to_middle = markers = infilling.markers()

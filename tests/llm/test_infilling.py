@@ -49,5 +49,10 @@ def test_odd_rows_need_no_shuffle(spark):
     assert fill_in_middle(documents(spark, [])).isEmpty()
 
 
+def test_a_text_of_more_lines_than_the_matcher_could_backtrack_over(spark):
+    found = fill_in_middle(documents(spark, [(1, "\n" * 12_000_000)]))
+    assert values(found.select("n", F.length("text"))) == [(12_000_000, 12_000_009)]
+
+
 def test_the_sample_s_digests_equal_those_of_the_sql(spark, sample_dir):
     assert assert_matches_sql(infilling_digests(spark, sample_dir), INFILLING_DIGESTS, sample_dir) > 0
