@@ -137,6 +137,8 @@ _KEY_FORMS = (
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
     r"(?<=Bearer )[\w.~+/-]{20,}+=*+",
 )
+# Every key is a long run with more than small letters in it. Looking for that skips most of a text at once.
+_LONG_CODE = r"[A-Z0-9_-][\w.~+/-]*+(?<=[\w.~+/-]{20})"
 
 _SECRET_WORDS = "token|secret|key|password|credentials?|authorization|bearer"
 _HARMLESS_WORDS = "example|placeholder|commit|checksum|digest|hash|md5|sha1|sha256"
@@ -207,15 +209,6 @@ RECOGNIZERS = (
         doubting=_HARMLESS_WORDS,
         hint=f"[:=](?<={_SECRET_NAME}{_NAME_END}.)",
     ),
-    Recognizer(
-        "api_key",
-        rf"(?<![\w-])(?:{'|'.join(_KEY_FORMS)})",
-        _any,
-        0.8,
-        supporting=_SECRET_WORDS,
-        doubting=_HARMLESS_WORDS,
-        hint=r"[\w-](?<![\w-].)[\w.~+/-]{19}",
-    ),
     Recognizer(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]{0,40}-----)?",
@@ -224,6 +217,15 @@ RECOGNIZERS = (
         supporting=_SECRET_WORDS,
         hint="-----BEGIN ",
     ),
+    Recognizer(
+        "api_key",
+        rf"(?<![\w-])(?:{'|'.join(_KEY_FORMS)})",
+        _any,
+        0.8,
+        supporting=_SECRET_WORDS,
+        doubting=_HARMLESS_WORDS,
+        hint=_LONG_CODE,
+    ),
     Recognizer(
         "random_key",
         r"[\w+/-]{32,}+=*+",
@@ -231,7 +233,7 @@ RECOGNIZERS = (
         0.3,
         supporting=_SECRET_WORDS,
         doubting=_HARMLESS_WORDS,
-        hint=r"[\w+/-](?<![\w+/-].)[\w+/-]{31}",
+        hint=_LONG_CODE,
     ),
     Recognizer(
         "ssn",
