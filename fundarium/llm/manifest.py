@@ -159,6 +159,18 @@ def build_manifest(
     )
 
 
+def _proven(proofs: DataFrame, root: str | None) -> DataFrame:
+    """The ``proofs`` that lead to ``root`` and consist of digests alone.
+
+    With any other text as its siblings, a leaf could be proven through a document that quotes it.
+    What is hashed for a row always holds a colon or a dash, so a run of digests never passes for one.
+    """
+    leaf, proof = F.col("leaf"), F.col("proof")
+    siblings = F.flatten(F.transform(proof, lambda level: F.concat(level["left"], level["right"])))
+    only_digests = F.forall(F.array_append(siblings, leaf), lambda text: text.rlike(r"\A[0-9a-f]{64}\z"))
+    return proofs.where(only_digests & (folded_root(leaf, proof) == root))
+
+
 def verify_documents(
     documents: DataFrame, proofs: DataFrame, root: str | None, fields: Sequence[str] = DOCUMENT_FIELDS
 ) -> DataFrame:
@@ -167,6 +179,5 @@ def verify_documents(
     ``proofs`` (leaf, proof) need not be trusted. The documents may be any part of the corpus, in any
     order; each copy of a repeated row is verified, and nulls count as in ``build_manifest``.
     """
-    proven = proofs.where(folded_root(F.col("leaf"), F.col("proof")) == root)
     leaves = documents.select("doc_id", leaf_digest(fields).alias("leaf"))
-    return flag_present(leaves, proven, ["leaf"], "verified").drop("leaf")
+    return flag_present(leaves, _proven(proofs, root), ["leaf"], "verified").drop("leaf")

@@ -111,3 +111,20 @@ def test_a_published_manifest_verifies_the_sample_but_no_forgery(spark, sample_d
     borrowed = forged.select("doc_id", leaf_digest().alias("leaf")).join(proofs.drop("leaf"), "doc_id")
     verdicts = verify_documents(sample.union(forged), proofs.unionByName(borrowed), manifest.root)
     assert values(verdicts.groupBy("verified").count()) == [(False, 1), (True, len(rows))]
+
+
+def test_a_document_that_quotes_the_leaf_of_a_forgery_does_not_prove_it(spark):
+    # The forgery, and the page that was planted to vouch for it, are made up for the test.
+    forged = (9, "web", "en", 6, "forged")
+    planted = (1, "web", "en", 68, f"see {leaf_of(forged)}")
+    manifest = build_manifest(table(spark, COLUMNS, [planted, (2, "web", "en", 1, "b")]))
+
+    before = "1:13:web2:en2:6868:see "
+    assert digest(before, leaf_of(forged)) == leaf_of(planted)
+    step = F.struct(F.lit([before]).alias("left"), F.array().cast("array<string>").alias("right"))
+    claim = {"leaf": F.lit(leaf_of(forged)), "proof": F.concat(F.array(step), "proof")}
+    proofs = manifest.proofs.unionByName(manifest.proofs.where("doc_id = 1").withColumns(claim))
+    assert values(verify_documents(table(spark, COLUMNS, [planted, forged]), proofs, manifest.root)) == [
+        (1, True),
+        (9, False),
+    ]
