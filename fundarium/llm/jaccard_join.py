@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.llm.buckets import candidate_clusters
-from fundarium.llm.linking import LinkTest, count_within_groups
+from fundarium.llm.link_counts import count_similar_sets
+from fundarium.llm.linking import LinkTest
 from fundarium.llm.parity import SizeBands, hamming_distances, sketch_sets
-from fundarium.llm.shingles import Jaccard, SketchedCorpus, by_full_sets, flattened
+from fundarium.llm.shingles import Jaccard, SketchedCorpus, flattened
 from fundarium.llm.texts import bounds_of, long_lists
 from fundarium.operators.joins import attach
 from fundarium.sources.scratch import Scratch
@@ -67,7 +68,7 @@ def _with_link_counts(grouped: DataFrame, corpus: SketchedCorpus, rule: Jaccard,
     components = grouped.where("node > component_id").join(sets, "node", "left_semi")
     members = corpus.full_sets(components.select("node", F.col("component_id").alias("root")).distinct())
     members = members.withColumnRenamed("digest", "key").join(sets, ["node", "key"]).dropDuplicates(["key"])
-    counted = count_within_groups(scratch.keep(members), partial(by_full_sets, rule.least), scratch, rule.block_rows)
+    counted = count_similar_sets(scratch.keep(members), rule.least, scratch, rule.block_rows)
 
     totals = sets.join(counted, "key", "left").selectExpr("key AS digest", "weight - 1 + coalesce(links, 0) AS n_links")
     links = F.coalesce(F.when(F.col("node").isNotNull(), F.col("n_links")), F.lit(0))
@@ -82,8 +83,8 @@ def jaccard_join(documents: DataFrame, rule: Jaccard = Jaccard(), count_links: b
 
     Returns one row per input row: doc_id, n_shingles, and component_id, the lowest id that the
     document reaches, its own included. With ``count_links`` there is also n_links, the number of
-    other rows that the row is linked with directly. That takes comparing all different texts of a
-    component, in time that grows with their number squared; finding the components does not.
+    other rows that the row is linked with directly. Copies, close variants and texts that differ only
+    in words of their own are counted in linear time. Each other text is held against its component.
 
     A text with fewer words than an n-gram is one n-gram. A null text or one without words has none
     and is linked with nothing. Rows that share an id are one document, linked through any of their

@@ -78,10 +78,10 @@ def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return connected_components(stars, scratch) if shares > 1 else scratch.keep(stars)
 
 
-def _with_loads(members: DataFrame, block_rows: int) -> DataFrame:
+def _with_loads(members: DataFrame, block_rows: int, name: str = "node") -> DataFrame:
     """Add the share of a block that each member takes, its ``load``, and a hash that tells it from others."""
     load = F.least(F.greatest(F.lit(1 / block_rows), F.col("bytes") / _BLOCK_BYTES), F.lit(0.5))
-    return members.withColumns({"load": load, "member": F.xxhash64("node", "payload")})
+    return members.withColumns({"load": load, "member": F.xxhash64(name, "payload")})
 
 
 def _large_groups(members: DataFrame, scratch: Scratch, *figures: Column) -> DataFrame:
@@ -108,11 +108,16 @@ def _unsettled_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles() -> Column:
-    """Tiles that pair each block of strays with every other block. Core blocks come last, and need not meet."""
-    is_stray, strays = F.col("root") != F.col("core"), F.col("stray_blocks")
+def _own_and_partner_blocks(is_stray: Column) -> tuple[Column, Column]:
+    """A member's block, and the blocks that it must meet. Core blocks come last, and need not meet each other."""
+    strays = F.col("stray_blocks")
     own = F.when(is_stray, _block("stray_blocks", 0)).otherwise(strays + _block("core_blocks", 0))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("core_blocks")).otherwise(strays) - 1)
+    return own, F.sequence(F.lit(0), F.when(is_stray, strays + F.col("core_blocks")).otherwise(strays) - 1)
+
+
+def _stray_tiles() -> Column:
+    """Tiles that pair each block of strays with every other block."""
+    own, partners = _own_and_partner_blocks(F.col("root") != F.col("core"))
     others = F.array_remove(partners, own)
     return F.transform(others, lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
 
@@ -177,9 +182,10 @@ def screen_within_groups(
 def count_within_groups(
     members: DataFrame, start: Callable[[], LinkTest], scratch: Scratch, block_rows: int
 ) -> DataFrame:
-    """For each member's binary ``key``, the summed ``weight`` of the others in its group that it is linked with.
+    """Each member's binary ``key`` and ``weight``, and as ``links`` the weight of those it is linked with in its group.
 
-    No pair may be skipped for that, so each block of a large group meets every other in a tile.
+    Members that are ``in_core`` are known to be linked with each other, and never meet. The others
+    are strays, and each block of them meets every block of its group in a tile.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +197,17 @@ def count_within_groups(
                 links = (are_linked(payloads) & (sides[:, None] != sides)) @ weights.to_numpy()
                 yield pa.record_batch([keys, links], names=["key", "links"])
 
-    members, own = _with_loads(members, block_rows), F.col("block")
-    members = members.join(broadcast_if_few(_large_groups(members, scratch)), "group", "left").fillna({"blocks": 1})
-    partners = F.sequence(F.lit(0), F.col("blocks") - 1)
+    members, in_core = _with_loads(members, block_rows, "key"), F.col("in_core")
+    groups = members.groupBy("group").agg(
+        F.expr("ceil(sum(IF(in_core, 0, load))) AS stray_blocks"),
+        F.expr("ceil(sum(IF(in_core, load, 0))) AS core_blocks"),
+        F.expr("sum(IF(in_core, weight, 0)) AS core_weight"),
+    )
+    members = members.join(broadcast_if_few(scratch.keep(groups)), "group")
+
+    own, partners = _own_and_partner_blocks(~in_core)
     tiles = F.transform(partners, lambda other: F.array(F.least(own, other), F.greatest(own, other)))
-    filled = _filled_tiles(members.withColumn("block", _block("blocks", 0)), tiles, "key", own, "weight", "payload")
+    filled = _filled_tiles(members.where("stray_blocks > 0"), tiles, "key", own.alias("block"), "weight", "payload")
     counted = filled.selectExpr("members", "tile[0] < tile[1] AS across").mapInArrow(count, "key binary, links long")
-    return counted.groupBy("key").agg(F.sum("links").alias("links"))
+    counted = members.join(counted.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
+    return counted.selectExpr("key", "weight", "coalesce(links, 0) + IF(in_core, core_weight - weight, 0) AS links")

@@ -67,6 +67,32 @@ def test_a_template_and_a_mass_of_near_copies_cost_linear_work(spark):
     assert max(sizes) < 700 and sum(sizes) < 3 * 12_000
 
 
+def test_links_in_a_mass_of_near_copies_are_counted_without_comparing_its_pairs(spark):
+    draw, edited, signed = random.Random(1), words(400, seed=1), words(202, seed=2)
+    edits = [draw.sample(range(400), 3) for _ in range(3000)]
+    texts = [[f"x{place}" if place in places else word for place, word in enumerate(edited)] for places in edits]
+    texts += [[*signed, *(f"s{number}-{place}" for place in range(number % 20 + 1))] for number in range(3000)]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    with noting_tiles() as for_groups:
+        jaccard_join(corpus, Jaccard(3, 0.9))
+    with noting_tiles() as with_counts:
+        found = jaccard_join(corpus, Jaccard(3, 0.9), count_links=True)
+
+    # Signed texts share 200 shingles, so two are linked if their signatures have at most 22 words in all.
+    partners = [150 * min(20, 22 - length) - (length <= 11) for length in range(1, 21)]
+    assert values(found, "doc_id", "n_links") == list(enumerate([2999] * 3000 + partners * 150))
+    assert 0 < sum(with_counts) - sum(for_groups) <= 2 * len(partners)
+
+
+@pytest.mark.parametrize("percent", [60, 85, 100])
+def test_link_counts_among_variants_with_shared_edits_equal_those_of_brute_force(spark, percent):
+    draw, base = random.Random(percent), words(40, seed=3)
+    kept = (draw.sample(base, 40 - draw.randrange(9)) for _ in range(400))
+    rows = list(enumerate(" ".join(some + draw.sample("abcdefghij", draw.randrange(5))) for some in kept))
+    found = jaccard_join(documents(spark, rows), Jaccard(1, percent / 100, 32), count_links=True)
+    assert values(found) == similar_by_brute_force(rows, 1, percent)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (None, None), (2, "a b"), (3, "c d"), (4, "A B"), (4, "a  b"), (4, "C D"), (4, None)]
     assert values(jaccard_join(documents(spark, rows), count_links=True)) == [
