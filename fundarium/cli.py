@@ -2,8 +2,10 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from fundarium.operators.totals import TOTAL
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
 from fundarium.plans.loading.replay import Replay
+from fundarium.plans.maintenance.merges import CORRECTABLE, UnreadableDelivery, merge_corrections
 from fundarium.plans.maintenance.rebuild import rebuild_clean_tables
 from fundarium.plans.quality.report import FailureReport, validate
 from fundarium.plans.quality.suite import MINIMUM_ROWS, Thresholds
@@ -57,8 +60,8 @@ def _start(kind: type[Load], spark: SparkSession, options: argparse.Namespace) -
     return load
 
 
-def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Load, DeliverySource, list[str]]:
-    load, tables = _start(Load, spark, options), options.only
+def _delivery(spark: SparkSession, options: argparse.Namespace) -> tuple[DeliverySource, list[str]]:
+    tables = options.only
     if paths := dict(options.file):
         source, tables = files_at(spark, paths, options.sheet, options.header_row), [*filter(paths.get, tables)]
     elif options.source_files:
@@ -67,12 +70,17 @@ def _prepare_load(spark: SparkSession, options: argparse.Namespace) -> tuple[Loa
         source = sheet_rows_in(spark, options.sheet_rows)
     if options.alias:
         source = with_aliases(source, dict(options.alias))
-    return load, holding_only(source, options.measure) if options.measure else source, tables
+    return holding_only(source, options.measure) if options.measure else source, tables
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    load, source, tables = _prepare_load(spark, options)
-    _show_summary("Load audit", summarize_audit(load.run(source, tables)))
+    _show_summary("Load audit", summarize_audit(_start(Load, spark, options).run(*_delivery(spark, options))))
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    source, tables = _delivery(spark, options)
+    run_time = options.as_of or datetime.now(UTC)
+    _show_summary("Merged rows", merge_corrections(Warehouse(spark, options.tables), source, run_time, tables))
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,8 +113,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    load, source, tables = _prepare_load(spark, options)
-    refresh(load, source, options.results, tables, _thresholds(options))
+    source, tables = _delivery(spark, options)
+    refresh(_start(Load, spark, options), source, options.results, tables, _thresholds(options))
     _report(spark, options)
 
 
@@ -123,10 +131,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _table_and_value(text: str) -> tuple[str, str]:
+def _table_and_value(text: str, tables: Collection[str] = TABLES) -> tuple[str, str]:
     table, value = _pair(text)
-    if table not in TABLES:
-        raise argparse.ArgumentTypeError(f"'{table}' is none of the tables {', '.join(TABLES)}")
+    if table not in tables:
+        raise argparse.ArgumentTypeError(f"'{table}' is none of the tables {', '.join(tables)}")
     return table, value
 
 
@@ -139,6 +147,11 @@ def _name_or_place(text: str) -> int | str:
     return int(text) if text.isdigit() else text
 
 
+def _moment(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _folder_option(name: str, holds: str) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument(f"--{name}", required=True, metavar="DIR", help=f"folder of the {holds}")
@@ -155,11 +168,19 @@ def _insert_options() -> argparse.ArgumentParser:
     return options
 
 
-def _load_options() -> argparse.ArgumentParser:
-    options = _insert_options()
-    repeatable = {"action": "append", "default": []}
+def _merge_options() -> argparse.ArgumentParser:
+    options = _delivery_options(CORRECTABLE)
+    add = options.add_argument
+    add("--only", nargs="+", choices=CORRECTABLE, default=list(CORRECTABLE), metavar="TABLE", help="tables to correct")
+    add("--as-of", type=_moment, metavar="TIME", help="ISO time to stamp changes with, UTC if no zone; default: now")
+    return options
+
+
+def _delivery_options(tables: Collection[str]) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    repeatable, table_and_path = {"action": "append", "default": []}, partial(_table_and_value, tables=tables)
     add = options.add_mutually_exclusive_group(required=True).add_argument
-    add("--file", type=_table_and_value, metavar="TABLE=PATH", help="file, folder or glob for a table", **repeatable)
+    add("--file", type=table_and_path, metavar="TABLE=PATH", help="file, folder or glob for a table", **repeatable)
     add("--sheet-rows", metavar="DIR", help="folder with a sheet_rows table")
     add("--source-files", metavar="DIR", help="folder with a source_files table")
     add = options.add_argument
@@ -185,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     audit = _folder_option("audit", "audit, quarantines and failure report")
     results = _folder_option("results", "published screens")
     rebuilt = _folder_option("out", "rebuilt tables")
-    loading, limits = _load_options(), _threshold_options()
+    loading = argparse.ArgumentParser(add_help=False, parents=[_insert_options(), _delivery_options(TABLES)])
+    limits = _threshold_options()
     printing = argparse.ArgumentParser(add_help=False)
     printing.add_argument("--rows", type=int, default=_ALL_ROWS, help="most rows to print per screen; default: all")
 
@@ -194,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, purpose, arguments in (
         ("load", _load, "load deliveries into the tables", [tables, audit, loading]),
         ("replay", _replay, "load quarantined rows again", [tables, audit, _insert_options()]),
+        ("merge", _merge, "merge restated statements and corrected prices", [tables, _merge_options()]),
         ("validate", _validate, "check the tables and write the failure report", [tables, audit, limits]),
         ("report", _report, "summarize the last load and validation", [audit]),
         ("screens", _screens, "print the ten screens", [tables, printing]),
@@ -206,11 +229,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Failed rows and failed rules are reported, but only missing input fails the run."""
+    """Run one command. Failed rows and rules are only reported; missing input or unreadable corrections fail it."""
     options = _parser().parse_args(arguments)
     try:
         options.run(build_session(), options)
     except FileNotFoundError as missing:
         print(f"fundarium: {missing.strerror}: {missing.filename}", file=sys.stderr)
         return 1
+    except UnreadableDelivery as unreadable:
+        print(f"fundarium: {unreadable}", file=sys.stderr)
+        return 1
     return 0

@@ -1,10 +1,13 @@
 """Deliveries that correct what is already stored.
 
 ``data_dir`` stays as it is. The changed table goes to ``out_dir``, or to a new shared folder for a
-trial run, and replaces the old one only once it is completely written.
+trial run, and replaces the old one only once it is completely written. Where the corrected rows lie
+in some of a table's loads, only those are rewritten, and a merge that changes no row writes nothing.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +19,92 @@ from fundarium.operators.merge import apply_updates
 from fundarium.operators.numbering import assign_ids, stamp
 from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
 from fundarium.plans.loading.candidates import candidates_for
-from fundarium.schema import COMPANIES, COMPANY_DATE, PROFIT_AND_LOSS, STAMPS, STOCK_PRICES, TableSpec
-from fundarium.sources.deliveries import delivered_rows
+from fundarium.plans.maintenance.rewrites import stage_exchange
+from fundarium.schema import COMPANIES, COMPANY_DATE, PROFIT_AND_LOSS, STAMPS, STATEMENTS, STOCK_PRICES, TableSpec
+from fundarium.session import all_at_once, side_by_side
+from fundarium.sources.deliveries import Delivery, DeliverySource, delivered_rows
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.warehouse import Warehouse, working_copy
+from fundarium.sources.store import Batch
+from fundarium.sources.warehouse import Warehouse, no_rows, working_copy
 
 # Changes are stamped with the close of their delivery period, not with the clock, so that running a
 # job again gives the same table. This is the default: the close of January to June 2025.
 PERIOD_CLOSE = datetime(2025, 7, 1, tzinfo=UTC)
 
+# The tables whose sheets vendors send again with corrected figures.
+CORRECTABLE = {spec.name: spec for spec in (*STATEMENTS, STOCK_PRICES)}
+
+
+class UnreadableDelivery(ValueError):
+    """A file of corrections could not be decoded, so none of the delivery was merged."""
+
+
+class _Merge(NamedTuple):
+    """A table's unpublished ``batches``, and the key and ``outcome`` of every row that a change concerned."""
+
+    spec: TableSpec
+    batches: list[Batch]
+    outcomes: DataFrame
+
 
 def _delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return delivered_rows(Warehouse(spark, data_dir)["sheet_rows"], spec.name)
 
 
-def _replace(warehouse: Warehouse, spec: TableSpec, stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    """Write ``stored`` with the ``changed`` rows put in, and return the table with each row's ``outcome``."""
-    outcomes = Scratch(warehouse.spark).keep(changed.select(*key, "outcome"))
-    warehouse.replace_tables({spec.name: union_all([stored.join(outcomes, key, "left_anti"), changed])})
-    return warehouse[spec.name].join(outcomes, key, "left").fillna({"outcome": "unchanged"})
+def _value_columns(spec: TableSpec) -> list[str]:
+    return [field.name for field in spec.fields if field.name not in spec.natural_key]
+
+
+def _faulty_keys(stored: DataFrame, key: list[str]) -> DataFrame:
+    """The keys under which rows do not stand: the repeated and the incomplete ones. No other column is shuffled."""
+    incomplete = " OR ".join(f"{name} IS NULL" for name in key)
+    return stored.groupBy(key).count().where(f"count > 1 OR {incomplete}").select(key)
+
+
+def _stage_differences(
+    warehouse: Warehouse, spec: TableSpec, key: list[str], before: DataFrame, after: DataFrame, scratch: Scratch
+) -> list[Batch]:
+    """Stage the exchange of all stored rows under some keys, ``before``, for at most one each, ``after``.
+
+    A key that had just its one row, with the very same values and stamps, is left where it lies.
+    """
+    columns, rows = list(spec.types), spec.conform(after)
+    differing = attach(before, rows, columns, "left_anti").select(key)
+    outdated = scratch.keep(differing.union(_faulty_keys(before, key)).distinct())
+    left_alone = attach(before.select(key), outdated, key, "left_anti")
+    return stage_exchange(warehouse, spec, outdated, scratch.keep(rows.join(left_alone, key, "left_anti")))
+
+
+def _rows_concerned(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows that a merge may replace or drop."""
+    return attach(stored, changes.select(key).union(_faulty_keys(stored, key)), key, "left_semi")
+
+
+def _stage_upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time: datetime, **how: bool) -> _Merge:
+    key, stored, columns = spec.natural_key, warehouse[spec.name], _value_columns(spec)
+    _, period = key
+    with Scratch(warehouse.spark) as scratch:
+        changes = scratch.keep(changes.select(*key, "row_id", *(name for name in columns if name in changes.columns)))
+        before = scratch.keep(_rows_concerned(stored, changes, key))
+        standing = standing_rows(before, period, *columns, *STAMPS)
+        updated = apply_updates(standing, changes.drop("row_id"), key, run_time, **how)
+        unmatched = changes.join(standing, key, "left_anti")
+        new_rows = assign_ids(unmatched, stored, "id", ["row_id", *key], warehouse.id_floor(spec.name))
+        after = scratch.keep(union_all([updated, stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))]))
+        batches, outcomes = all_at_once(
+            warehouse.spark,
+            lambda: _stage_differences(warehouse, spec, key, before, after, scratch),
+            lambda: Scratch(warehouse.spark).keep(after.join(changes, key, "left_semi").select(*key, "outcome")),
+        )
+    return _Merge(spec, batches, outcomes)
+
+
+def _published(warehouse: Warehouse, merge: _Merge) -> DataFrame:
+    """Put a merge in place, and return its table as written, with each row's ``outcome``."""
+    warehouse.publish(*merge.batches)
+    key = merge.spec.natural_key
+    written = warehouse[merge.spec.name].join(merge.outcomes, key, "left").fillna({"outcome": "unchanged"})
+    return written.select(*key, *_value_columns(merge.spec), "outcome", "updated_at")
 
 
 def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time: datetime, **how: bool) -> DataFrame:
@@ -44,47 +114,82 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
     their id and creation time; new ones are numbered in source order, above every id that the table
     ever held. ``how`` goes to ``apply_updates``.
     """
-    key, stored = spec.natural_key, warehouse[spec.name]
-    _, period = key
-    columns = [field.name for field in spec.fields if field.name not in key]
+    warehouse.recover()
+    return _published(warehouse, _stage_upsert(warehouse, spec, changes, run_time, **how))
+
+
+def _corrected_prices(sheet_rows: DataFrame, companies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The last valid row for each company and day."""
+    valid = split_by_row_rules(candidates_for(STOCK_PRICES, sheet_rows, companies, scratch), STOCK_PRICES).accepted
+    return last_rows(valid, COMPANY_DATE, "row_id", STOCK_PRICES.measures)
+
+
+def _restated_figures(spec: TableSpec, sheet_rows: DataFrame, companies: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each known company and year with any figure, the last delivered value of each measure."""
+    latest_value_first = F.when(F.isnotnull("amount"), F.struct(F.bitwise_not("row_id"), F.bitwise_not("column_no")))
+    cells = statement_cells(sheet_rows, scratch, [spec])
+    records = pivot_measures(cells, spec, ["ticker", "year"], latest_value_first).dropna("all", subset=spec.measures)
+    return resolve_id(records, companies, "ticker", "company_id").where("company_id IS NOT NULL")
+
+
+def _stage_corrections(warehouse: Warehouse, spec: TableSpec, sheet_rows: DataFrame, run_time: datetime) -> _Merge:
+    companies = warehouse[COMPANIES.name]
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.keep(changes.select(*key, "row_id", *(name for name in columns if name in changes.columns)))
-        matched = attach(stored, changes.select(*key), key, "left_semi")
-        matched = scratch.keep(standing_rows(matched, period, *columns, *STAMPS))
-        updated = apply_updates(matched, changes.drop("row_id"), key, run_time, **how)
-        unmatched = changes.join(matched, key, "left_anti")
-        new_rows = assign_ids(unmatched, stored, "id", ["row_id", *key], warehouse.id_floor(spec.name))
-        inserted = stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))
-        changed = scratch.keep(union_all([updated, inserted]))
-        written = _replace(warehouse, spec, standing_rows(stored, period, *columns, *STAMPS), changed, key)
-    return written.select(*key, *columns, "outcome", "updated_at")
+        if spec is STOCK_PRICES:
+            changes = _corrected_prices(sheet_rows, companies, scratch)
+            return _stage_upsert(warehouse, spec, changes, run_time, nulls_overwrite=True)
+        changes = _restated_figures(spec, sheet_rows, companies, scratch)
+        return _stage_upsert(warehouse, spec, changes, run_time, only_if_different=True)
 
 
 def merge_price_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
 ) -> DataFrame:
     """Upsert delivered prices. The last valid row for a company and day replaces all six measures."""
-    warehouse = working_copy(spark, data_dir, out_dir)
-    with Scratch(spark) as scratch:
-        rows = _delivered(spark, data_dir, STOCK_PRICES)
-        delivered = candidates_for(STOCK_PRICES, rows, warehouse[COMPANIES.name], scratch)
-        valid = split_by_row_rules(delivered, STOCK_PRICES).accepted
-        changes = last_rows(valid, COMPANY_DATE, "row_id", STOCK_PRICES.measures)
-        return upsert(warehouse, STOCK_PRICES, changes, run_time, nulls_overwrite=True)
+    warehouse, rows = working_copy(spark, data_dir, out_dir), _delivered(spark, data_dir, STOCK_PRICES)
+    return _published(warehouse, _stage_corrections(warehouse, STOCK_PRICES, rows, run_time))
 
 
 def merge_restated_profit_loss(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
 ) -> DataFrame:
     """Upsert delivered income statements figure by figure. The last delivered value of a measure counts."""
-    warehouse, spec = working_copy(spark, data_dir, out_dir), PROFIT_AND_LOSS
-    latest_value_first = F.when(F.isnotnull("amount"), F.struct(F.bitwise_not("row_id"), F.bitwise_not("column_no")))
-    with Scratch(spark) as scratch:
-        cells = statement_cells(_delivered(spark, data_dir, spec), scratch, [spec])
-        records = pivot_measures(cells, spec, ["ticker", "year"], latest_value_first)
-        records = records.dropna("all", subset=spec.measures)
-        restated = resolve_id(records, warehouse[COMPANIES.name], "ticker", "company_id")
-        return upsert(warehouse, spec, restated.where("company_id IS NOT NULL"), run_time, only_if_different=True)
+    warehouse, rows = working_copy(spark, data_dir, out_dir), _delivered(spark, data_dir, PROFIT_AND_LOSS)
+    return _published(warehouse, _stage_corrections(warehouse, PROFIT_AND_LOSS, rows, run_time))
+
+
+def _refuse_unreadable(delivery: Delivery) -> None:
+    if delivery.files is not None and (file := delivery.files.where("error IS NOT NULL").orderBy("file_id").first()):
+        raise UnreadableDelivery(f"Nothing was merged, because {file.source_file} cannot be read: {file.error}")
+
+
+def merge_corrections(
+    warehouse: Warehouse, source: DeliverySource, run_time: datetime, tables: Sequence[str] = tuple(CORRECTABLE)
+) -> DataFrame:
+    """Upsert one delivery of restated statements and corrected prices into all its ``tables``, or into none.
+
+    A restatement changes a company's three statements together, so readers never get some of them
+    restated and others not. Statements are merged as in ``merge_restated_profit_loss``, prices as in
+    ``merge_price_corrections``. As the last value counts, a file that cannot be read stops the merge.
+
+    Returns the number of ``rows`` by table_name and outcome: 'inserted', 'updated' or 'unchanged'.
+    """
+    if unknown := set(tables) - set(CORRECTABLE):
+        raise ValueError(f"No corrections can be merged into {', '.join(sorted(unknown))}")
+    if not (tables := [name for name in CORRECTABLE if name in tables]):
+        return no_rows(warehouse.spark, "table_name string, outcome string, rows bigint")
+
+    def stage(name: str) -> _Merge:
+        return _stage_corrections(warehouse, CORRECTABLE[name], deliveries[name].rows, run_time)
+
+    warehouse.recover()
+    with Scratch(warehouse.spark) as scratch:
+        deliveries = source(tables, scratch)
+        side_by_side(warehouse.spark, _refuse_unreadable, deliveries.values())
+        merges = side_by_side(warehouse.spark, stage, tables)
+    warehouse.publish(*(batch for merge in merges for batch in merge.batches))
+    outcomes = (merge.outcomes.select(F.lit(merge.spec.name).alias("table_name"), "outcome") for merge in merges)
+    return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("rows"))
 
 
 def update_companies(
@@ -105,7 +210,11 @@ def update_companies(
         .select("company_id", *changeable)
     )
     key = [COMPANIES.id_column]
-    stored = companies.dropDuplicates(key)
-    updated = apply_updates(stored.join(changes, key, "left_semi"), changes, key, run_time)
-    written = _replace(warehouse, COMPANIES, stored, updated, key)
-    return written.select(*key, "ticker", *changeable, (F.col("outcome") == "updated").alias("matched"), *STAMPS)
+    with Scratch(spark) as scratch:
+        changes = scratch.keep(changes)
+        before = scratch.keep(_rows_concerned(companies, changes, key))
+        after = Scratch(spark).keep(apply_updates(before.dropDuplicates(key), changes, key, run_time))
+        warehouse.publish(*_stage_differences(warehouse, COMPANIES, key, before, after, scratch))
+    matched = after.select(*key, (F.col("outcome") == "updated").alias("matched"))
+    written = warehouse[COMPANIES.name].join(matched, key, "left").fillna({"matched": False})
+    return written.select(*key, "ticker", *changeable, "matched", *STAMPS)

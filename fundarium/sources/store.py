@@ -141,10 +141,17 @@ class Store:
             for name in (table, _added_to(table))
         )
 
+    def loads(self, table: str) -> dict[str, str]:
+        """The parts that hold a table's loads here, by their folders."""
+        folders = self.files.paths(self.path(self._holder(table, "load="), "load=*"))
+        return {folder: _last_name(folder) for folder in folders}
+
     def state_of(self, table: str) -> str:
-        """A short text that changes whenever the table gets a load or is replaced."""
-        loads = [self.files.count(self.path(name, "load=*")) for name in (table, _added_to(table))]
-        return f"{loads} loads, replaced {self.files.count(self._versions('_replaced/*', table))} times"
+        """A short text that changes whenever the table gets a load, or it or one of its loads is replaced."""
+        names = table, _added_to(table)
+        loads = [self.files.count(self.path(name, "load=*")) for name in names]
+        replaced = sum(self.files.count(self._versions("_replaced/*", name)) for name in names)
+        return f"{loads} loads, replaced {replaced} times"
 
     def _unused_path(self) -> str:
         return f"{self.root}/_staging/{uuid4().hex}"

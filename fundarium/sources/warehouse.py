@@ -73,12 +73,15 @@ class Warehouse(Store):
     def stage_table(
         self, spec: TableSpec, rows: DataFrame, load_id: str | None = None, note: str | None = None
     ) -> Batch:
-        """Write rows with exactly the declared columns, to become the whole table or one load of it.
+        """Write rows that are to become the whole table or one load of it."""
+        return self.stage_part(spec, rows, None if load_id is None else part_of(load_id), note)
+
+    def stage_part(self, spec: TableSpec, rows: DataFrame, part: str | None, note: str | None = None) -> Batch:
+        """Write rows with exactly the declared columns, to become one ``part`` of a table or, if that is None, all.
 
         Each file is sorted by company, so that Parquet statistics can stand in for an index.
         """
-        clustered = spec.conform(rows).sortWithinPartitions(*spec.clustering)
-        return self.stage(spec.name, clustered, None if load_id is None else part_of(load_id), note=note)
+        return self.stage(spec.name, spec.conform(rows).sortWithinPartitions(*spec.clustering), part, note=note)
 
     def stage_rewrite(self, spec: TableSpec, rows: DataFrame, predecessor: "Tables | None" = None) -> Batch:
         """Write rows that are to become the whole table, with a note of the highest id that it has held so far.
