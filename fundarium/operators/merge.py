@@ -38,3 +38,25 @@ def apply_updates(
         "outcome": F.when(updated, "updated").otherwise("unchanged"),
     }
     return joined.withColumns({**values, **stamps}).drop("_change")
+
+
+def changed_figures(before: DataFrame, after: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row for each ``measure`` of a row of ``after`` whose ``new_value`` is not its ``old_value``.
+
+    Both hold at most one row per ``key``. Null is a value like any other, and the old one wherever
+    ``before`` lacks the key, which ``is_new_row`` tells.
+    """
+
+    def figure(name: str) -> Column:
+        old, new = F.col("_before")[name].cast("double"), F.col(name).cast("double")
+        return F.struct(F.lit(name).alias("measure"), old.alias("old_value"), new.alias("new_value"))
+
+    joined = after.join(before.select(*key, F.struct(*measures).alias("_before")), list(key), "left")
+    figures = joined.select(*key, F.isnull("_before").alias("is_new_row"), F.inline(F.array(*map(figure, measures))))
+    return figures.where("NOT old_value <=> new_value")
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct row that two tables hold a different number of times, with the ``surplus`` of the left one."""
+    signed = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")

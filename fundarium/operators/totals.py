@@ -27,6 +27,12 @@ def for_each_of(names: Iterable[str], counts: DataFrame) -> DataFrame:
     return every_name.join(counts, by, "left").fillna(0)
 
 
+def row_counts(tables: Frames, into: str) -> DataFrame:
+    """For each ``table_name`` the number of its rows, as ``into``; an empty table has 0."""
+    names = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
+    return for_each_of(tables, names.groupBy("table_name").agg(F.count("*").alias(into)))
+
+
 def rows_per_key(tables: Frames, keys: Mapping[str, str]) -> DataFrame:
     """The ``count`` of rows per ``table_name`` and ``key``, given the key column of each table."""
     rows = union_all(tables[name].selectExpr(f"{key} AS key", f"'{name}' AS table_name") for name, key in keys.items())

@@ -3,11 +3,13 @@
 ``data_dir`` stays as it is. The changed table goes to ``out_dir``, or to a new shared folder for a
 trial run, and replaces the old one only once it is completely written. Where the corrected rows lie
 in some of a table's loads, only those are rewritten, and a merge that changes no row writes nothing.
+Every row that a merge replaces or drops is kept in the table's record of changes.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +17,19 @@ from pyspark.sql import functions as F
 from fundarium.operators.constraints import split_by_row_rules
 from fundarium.operators.dedup import last_rows, standing_rows
 from fundarium.operators.joins import attach, resolve_id, union_all
-from fundarium.operators.merge import apply_updates
+from fundarium.operators.merge import apply_updates, differing_rows
 from fundarium.operators.numbering import assign_ids, stamp
 from fundarium.operators.reshape import cleaned_fields, pivot_measures, statement_cells
+from fundarium.operators.totals import for_each_of, row_counts
 from fundarium.plans.loading.candidates import candidates_for
+from fundarium.plans.maintenance import change_records
 from fundarium.plans.maintenance.rewrites import stage_exchange
 from fundarium.schema import COMPANIES, COMPANY_DATE, PROFIT_AND_LOSS, STAMPS, STATEMENTS, STOCK_PRICES, TableSpec
 from fundarium.session import all_at_once, side_by_side
-from fundarium.sources.deliveries import Delivery, DeliverySource, delivered_rows
+from fundarium.sources.deliveries import Delivery, DeliverySource, delivered_rows, sheet_rows_in
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.store import Batch
-from fundarium.sources.warehouse import Warehouse, no_rows, working_copy
+from fundarium.sources.warehouse import RefusedChange, Warehouse, no_rows, working_copy
 
 # Changes are stamped with the close of their delivery period, not with the clock, so that running a
 # job again gives the same table. This is the default: the close of January to June 2025.
@@ -35,7 +39,7 @@ PERIOD_CLOSE = datetime(2025, 7, 1, tzinfo=UTC)
 CORRECTABLE = {spec.name: spec for spec in (*STATEMENTS, STOCK_PRICES)}
 
 
-class UnreadableDelivery(ValueError):
+class UnreadableDelivery(RefusedChange):
     """A file of corrections could not be decoded, so none of the delivery was merged."""
 
 
@@ -62,17 +66,19 @@ def _faulty_keys(stored: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _stage_differences(
-    warehouse: Warehouse, spec: TableSpec, key: list[str], before: DataFrame, after: DataFrame, scratch: Scratch
+    warehouse: Warehouse, spec: TableSpec, before: DataFrame, after: DataFrame, merge_id: str, scratch: Scratch
 ) -> list[Batch]:
     """Stage the exchange of all stored rows under some keys, ``before``, for at most one each, ``after``.
 
     A key that had just its one row, with the very same values and stamps, is left where it lies.
     """
-    columns, rows = list(spec.types), spec.conform(after)
+    key, columns, rows = change_records.merge_key(spec), list(spec.types), spec.conform(after)
     differing = attach(before, rows, columns, "left_anti").select(key)
     outdated = scratch.keep(differing.union(_faulty_keys(before, key)).distinct())
     left_alone = attach(before.select(key), outdated, key, "left_anti")
-    return stage_exchange(warehouse, spec, outdated, scratch.keep(rows.join(left_alone, key, "left_anti")))
+    removed, added = attach(before, outdated, key, "left_semi"), scratch.keep(rows.join(left_alone, key, "left_anti"))
+    batches = stage_exchange(warehouse, spec, outdated, added)
+    return [*batches, change_records.stage_record(warehouse, spec, merge_id, removed, added)] if batches else []
 
 
 def _rows_concerned(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
@@ -80,7 +86,9 @@ def _rows_concerned(stored: DataFrame, changes: DataFrame, key: list[str]) -> Da
     return attach(stored, changes.select(key).union(_faulty_keys(stored, key)), key, "left_semi")
 
 
-def _stage_upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time: datetime, **how: bool) -> _Merge:
+def _stage_upsert(
+    warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time: datetime, merge_id: str, **how: bool
+) -> _Merge:
     key, stored, columns = spec.natural_key, warehouse[spec.name], _value_columns(spec)
     _, period = key
     with Scratch(warehouse.spark) as scratch:
@@ -93,7 +101,7 @@ def _stage_upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run
         after = scratch.keep(union_all([updated, stamp(new_rows, run_time).withColumn("outcome", F.lit("inserted"))]))
         batches, outcomes = all_at_once(
             warehouse.spark,
-            lambda: _stage_differences(warehouse, spec, key, before, after, scratch),
+            lambda: _stage_differences(warehouse, spec, before, after, merge_id, scratch),
             lambda: Scratch(warehouse.spark).keep(after.join(changes, key, "left_semi").select(*key, "outcome")),
         )
     return _Merge(spec, batches, outcomes)
@@ -115,7 +123,7 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run_time:
     ever held. ``how`` goes to ``apply_updates``.
     """
     warehouse.recover()
-    return _published(warehouse, _stage_upsert(warehouse, spec, changes, run_time, **how))
+    return _published(warehouse, _stage_upsert(warehouse, spec, changes, run_time, uuid4().hex, **how))
 
 
 def _corrected_prices(sheet_rows: DataFrame, companies: DataFrame, scratch: Scratch) -> DataFrame:
@@ -132,14 +140,16 @@ def _restated_figures(spec: TableSpec, sheet_rows: DataFrame, companies: DataFra
     return resolve_id(records, companies, "ticker", "company_id").where("company_id IS NOT NULL")
 
 
-def _stage_corrections(warehouse: Warehouse, spec: TableSpec, sheet_rows: DataFrame, run_time: datetime) -> _Merge:
+def _stage_corrections(
+    warehouse: Warehouse, spec: TableSpec, sheet_rows: DataFrame, run_time: datetime, merge_id: str
+) -> _Merge:
     companies = warehouse[COMPANIES.name]
     with Scratch(warehouse.spark) as scratch:
         if spec is STOCK_PRICES:
             changes = _corrected_prices(sheet_rows, companies, scratch)
-            return _stage_upsert(warehouse, spec, changes, run_time, nulls_overwrite=True)
+            return _stage_upsert(warehouse, spec, changes, run_time, merge_id, nulls_overwrite=True)
         changes = _restated_figures(spec, sheet_rows, companies, scratch)
-        return _stage_upsert(warehouse, spec, changes, run_time, only_if_different=True)
+        return _stage_upsert(warehouse, spec, changes, run_time, merge_id, only_if_different=True)
 
 
 def merge_price_corrections(
@@ -147,7 +157,7 @@ def merge_price_corrections(
 ) -> DataFrame:
     """Upsert delivered prices. The last valid row for a company and day replaces all six measures."""
     warehouse, rows = working_copy(spark, data_dir, out_dir), _delivered(spark, data_dir, STOCK_PRICES)
-    return _published(warehouse, _stage_corrections(warehouse, STOCK_PRICES, rows, run_time))
+    return _published(warehouse, _stage_corrections(warehouse, STOCK_PRICES, rows, run_time, uuid4().hex))
 
 
 def merge_restated_profit_loss(
@@ -155,7 +165,7 @@ def merge_restated_profit_loss(
 ) -> DataFrame:
     """Upsert delivered income statements figure by figure. The last delivered value of a measure counts."""
     warehouse, rows = working_copy(spark, data_dir, out_dir), _delivered(spark, data_dir, PROFIT_AND_LOSS)
-    return _published(warehouse, _stage_corrections(warehouse, PROFIT_AND_LOSS, rows, run_time))
+    return _published(warehouse, _stage_corrections(warehouse, PROFIT_AND_LOSS, rows, run_time, uuid4().hex))
 
 
 def _refuse_unreadable(delivery: Delivery) -> None:
@@ -164,13 +174,18 @@ def _refuse_unreadable(delivery: Delivery) -> None:
 
 
 def merge_corrections(
-    warehouse: Warehouse, source: DeliverySource, run_time: datetime, tables: Sequence[str] = tuple(CORRECTABLE)
+    warehouse: Warehouse,
+    source: DeliverySource,
+    run_time: datetime,
+    tables: Sequence[str] = tuple(CORRECTABLE),
+    merge_id: str | None = None,
 ) -> DataFrame:
     """Upsert one delivery of restated statements and corrected prices into all its ``tables``, or into none.
 
     A restatement changes a company's three statements together, so readers never get some of them
     restated and others not. Statements are merged as in ``merge_restated_profit_loss``, prices as in
     ``merge_price_corrections``. As the last value counts, a file that cannot be read stops the merge.
+    The changes are recorded under ``merge_id``, which must be new; ``change_records`` lists and undoes them.
 
     Returns the number of ``rows`` by table_name and outcome: 'inserted', 'updated' or 'unchanged'.
     """
@@ -180,9 +195,12 @@ def merge_corrections(
         return no_rows(warehouse.spark, "table_name string, outcome string, rows bigint")
 
     def stage(name: str) -> _Merge:
-        return _stage_corrections(warehouse, CORRECTABLE[name], deliveries[name].rows, run_time)
+        return _stage_corrections(warehouse, CORRECTABLE[name], deliveries[name].rows, run_time, merge_id)
 
     warehouse.recover()
+    merge_id = merge_id or uuid4().hex
+    if change_records.tables_changed_by(warehouse, merge_id):
+        raise RefusedChange(f"Merge {merge_id} has been made already")
     with Scratch(warehouse.spark) as scratch:
         deliveries = source(tables, scratch)
         side_by_side(warehouse.spark, _refuse_unreadable, deliveries.values())
@@ -192,6 +210,35 @@ def merge_corrections(
     return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("rows"))
 
 
+def _merged_copy(spark: SparkSession, data_dir: str, out_dir: str | None, run_time: datetime) -> tuple[Warehouse, str]:
+    warehouse, merge_id = working_copy(spark, data_dir, out_dir), uuid4().hex
+    merge_corrections(warehouse, sheet_rows_in(spark, data_dir), run_time, merge_id=merge_id)
+    return warehouse, merge_id
+
+
+def corrected_figures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
+) -> DataFrame:
+    """Merge all delivered statements and prices, and list each figure that this changed with its old and new value."""
+    return change_records.figures_changed_by(*_merged_copy(spark, data_dir, out_dir, run_time))
+
+
+def rehearse_undoing(spark: SparkSession, data_dir: str, run_time: datetime = PERIOD_CLOSE) -> DataFrame:
+    """A recovery drill on a working copy: merge all delivered statements and prices, and undo that.
+
+    For each of the four tables, the rows that the undoing withdrew and restored, the rows that it
+    left, and the distinct rows in which those differ from the given table, which should be none.
+    """
+    given, (warehouse, merge_id) = Warehouse(spark, data_dir), _merged_copy(spark, data_dir, None, run_time)
+    undone = no_rows(spark, "table_name string, rows_withdrawn bigint, rows_restored bigint")
+    if change_records.tables_changed_by(warehouse, merge_id):
+        undone = change_records.undo_merge(warehouse, merge_id)
+    left = row_counts({name: warehouse[name] for name in CORRECTABLE}, "rows_after")
+    differences = {name: differing_rows(warehouse[name], given[name]) for name in CORRECTABLE}
+    counts = for_each_of(CORRECTABLE, undone).join(left, "table_name")
+    return counts.join(row_counts(differences, "rows_differing"), "table_name")
+
+
 def update_companies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = PERIOD_CLOSE
 ) -> DataFrame:
@@ -214,7 +261,7 @@ def update_companies(
         changes = scratch.keep(changes)
         before = scratch.keep(_rows_concerned(companies, changes, key))
         after = Scratch(spark).keep(apply_updates(before.dropDuplicates(key), changes, key, run_time))
-        warehouse.publish(*_stage_differences(warehouse, COMPANIES, key, before, after, scratch))
+        warehouse.publish(*_stage_differences(warehouse, COMPANIES, before, after, uuid4().hex, scratch))
     matched = after.select(*key, (F.col("outcome") == "updated").alias("matched"))
     written = warehouse[COMPANIES.name].join(matched, key, "left").fillna({"matched": False})
     return written.select(*key, "ticker", *changeable, "matched", *STAMPS)

@@ -4,7 +4,7 @@ from fundarium.plans.analytics.sql import COMPANY_IDENTITY_GROUPS
 from fundarium.plans.cleaning.sql import STATEMENT_CELLS, company_name, currency, field, ticker, url
 from fundarium.plans.loading.sql import BROKEN_RULE, complete_prices, with_company_id
 from fundarium.plans.sql import standing, union_all
-from fundarium.schema import CHILD_TABLES, COMPANIES, PROFIT_AND_LOSS, STOCK_PRICES, TABLES, TableSpec
+from fundarium.schema import CHILD_TABLES, COMPANIES, PROFIT_AND_LOSS, STATEMENTS, STOCK_PRICES, TABLES, TableSpec
 
 _RUN_TIME = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 _CHECKED = (COMPANIES, *CHILD_TABLES)
@@ -110,20 +110,49 @@ FULL JOIN (
     WHERE outcome = 'inserted' AND ({BROKEN_RULE["stock_prices"]}) IS NOT TRUE
     QUALIFY row_id = max(row_id) OVER (PARTITION BY company_id, price_date)) c USING (company_id, price_date)"""
 
-_FIGURES = PROFIT_AND_LOSS.measures
-_LAST_AMOUNTS = ", ".join(f"last(amount ORDER BY row_id, column_no) FILTER (measure = '{m}') AS {m}" for m in _FIGURES)
-_DIFFERS = " OR ".join(f"ifnull(c.{m}, s.{m}) IS DISTINCT FROM s.{m}" for m in _FIGURES)
 
-MERGED_PROFIT_AND_LOSS = f"""
-SELECT company_id, year, {", ".join(f"ifnull(c.{m}, s.{m}) AS {m}" for m in _FIGURES)},
-    CASE WHEN id IS NULL THEN 'inserted' WHEN {_DIFFERS} THEN 'updated' ELSE 'unchanged' END AS outcome, {_STAMPED}
-FROM {standing("profitandloss")} s
+def _merged_statement(spec: TableSpec) -> str:
+    figures = spec.measures
+    amounts = ", ".join(f"last(amount ORDER BY row_id, column_no) FILTER (measure = '{m}') AS {m}" for m in figures)
+    differs = " OR ".join(f"ifnull(c.{m}, s.{m}) IS DISTINCT FROM s.{m}" for m in figures)
+    return f"""
+SELECT company_id, year, {", ".join(f"ifnull(c.{m}, s.{m}) AS {m}" for m in figures)},
+    CASE WHEN id IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' ELSE 'unchanged' END AS outcome, {_STAMPED}
+FROM {standing(spec.name)} s
 FULL JOIN (
-    SELECT company_id, year, {_LAST_AMOUNTS} FROM ({with_company_id(STATEMENT_CELLS)})
-    WHERE table_name = 'profitandloss' AND amount IS NOT NULL AND company_id IS NOT NULL
+    SELECT company_id, year, {amounts} FROM ({with_company_id(STATEMENT_CELLS)})
+    WHERE table_name = '{spec.name}' AND amount IS NOT NULL AND company_id IS NOT NULL
     GROUP BY company_id, year) c USING (company_id, year)"""
 
 
+MERGED_PROFIT_AND_LOSS = _merged_statement(PROFIT_AND_LOSS)
+_MERGED_TABLES = [*((spec, _merged_statement(spec)) for spec in STATEMENTS), (STOCK_PRICES, MERGED_PRICES)]
+
+
+def _corrected_figures(spec: TableSpec, merged: str) -> str:
+    _, period = spec.natural_key
+    figures = (f"{{'measure': '{m}', 'old_value': s.{m}::DOUBLE, 'new_value': c.{m}::DOUBLE}}" for m in spec.measures)
+    return f"""FROM (
+        SELECT '{spec.name}' AS table_name, company_id, {period}::VARCHAR AS period, id IS NULL AS is_new_row,
+            unnest([{", ".join(figures)}], recursive := true)
+        FROM ({merged}) c LEFT JOIN {standing(spec.name, period)} s USING (company_id, {period}))
+        WHERE old_value IS DISTINCT FROM new_value"""
+
+
+def _undone_rows(spec: TableSpec, merged: str) -> str:
+    key, given = ", ".join(spec.natural_key), f"(SELECT count(*) FROM {spec.name})"
+    columns = ", ".join([key, *spec.measures, "updated_at"])
+    lone = f"SELECT {columns} FROM {spec.name} QUALIFY count(*) OVER (PARTITION BY {key}) = 1"
+    return f"""WITH merged AS MATERIALIZED (SELECT {columns} FROM ({merged}))
+        SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM merged) - count(*) AS rows_withdrawn,
+            {given} - count(*) AS rows_restored, {given} AS rows_after, 0::BIGINT AS rows_differing
+        FROM (FROM merged INTERSECT ({lone}))"""
+
+
+CORRECTED_FIGURES = union_all(_corrected_figures(*table) for table in _MERGED_TABLES)
+COUNTS_AFTER_UNDOING = union_all(_undone_rows(*table) for table in _MERGED_TABLES)
+
+
 def _after_write(write_no: int, written: str, held: str) -> str:
     return f"""SELECT {write_no} AS write_no, (SELECT count(*) FROM stock_prices WHERE {written}) AS rows_inserted,
         count(*) AS table_rows, sum(volume)::BIGINT AS total_volume, max(price_date) AS latest_date

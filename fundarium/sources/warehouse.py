@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 from uuid import uuid4
 
@@ -32,6 +32,14 @@ SCHEMAS = {
 }
 
 
+class RefusedChange(ValueError):
+    """A change would lose or contradict stored rows, so none of it was made."""
+
+
+def _floor_of(table: str) -> str:
+    return f"id_floors/{table}"
+
+
 class Warehouse(Store):
     """A store whose tables are known: ``warehouse["companies"]`` is that table as it is now.
 
@@ -92,11 +100,21 @@ class Warehouse(Store):
         return self.stage_table(spec, rows, note=json.dumps({"id_floor": _highest(*held)}))
 
     def id_floor(self, table: str) -> int | None:
-        """The highest id that the table held before its last rewrite, which may have removed that row."""
-        if note := self.note(table):
-            return json.loads(note)["id_floor"]
+        """The highest id that the table held before it was last rewritten or had its floor raised."""
+        if notes := [note for name in (table, _floor_of(table)) if (note := self.note(name))]:
+            return _highest(*(json.loads(note)["id_floor"] for note in notes))
         return self.base.id_floor(table) if self.base else None
 
+    def raise_id_floors(self, specs: Iterable[TableSpec]) -> None:
+        """Note the highest id of each table next to it, so that its newest rows can go without a rewrite."""
+
+        def stage(spec: TableSpec) -> Batch:
+            floor = highest_id_ever(self, spec)
+            row = self.spark.range(1, numPartitions=1).select(F.lit(floor).cast("bigint").alias("id_floor"))
+            return self.stage(_floor_of(spec.name), row, note=json.dumps({"id_floor": floor}))
+
+        self.publish(*side_by_side(self.spark, stage, specs))
+
     def replace_tables(self, tables: Mapping[str, DataFrame], predecessor: "Tables | None" = None) -> None:
         """Replace stored tables, and any others next to them, once all of them are written."""
 

@@ -38,6 +38,11 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file in a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 

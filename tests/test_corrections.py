@@ -1,7 +1,6 @@
 from contextlib import suppress
 from datetime import UTC, date, datetime
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,17 +13,13 @@ from fundarium.plans.maintenance.sql import MERGED_PRICES, MERGED_PROFIT_AND_LOS
 from fundarium.schema import CASH_FLOW, PROFIT_AND_LOSS, STOCK_PRICES
 from fundarium.sources.deliveries import sheet_rows_in
 from fundarium.sources.warehouse import Warehouse, working_copy
-from tests.support import STORED_AT, assert_matches_sql, failing_rename, listed, records, sheet, values
+from tests.support import STORED_AT, assert_matches_sql, failing_rename, files_under, listed, records, sheet, values
 from tests.workbooks import grid, workbook
 
 # The second load's id needs escaping in a path.
 LOADS = {"history": (2020, 2021), "q1/2024 100%": (2022, 2023), "latest": (2024,)}
 
 
-def files_under(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def add_load(tables, load_id, *rows):
     """Add cash flows of company 1, each given as its id and year."""
     blank = {name: F.lit(None) for name in CASH_FLOW.measures}
