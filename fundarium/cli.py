@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,9 @@ from fundarium.operators.totals import TOTAL
 from fundarium.plans.loading.audit import read_audit_log, summarize_audit
 from fundarium.plans.loading.load import Load
 from fundarium.plans.loading.replay import Replay
-from fundarium.plans.maintenance.merges import CORRECTABLE, UnreadableDelivery, merge_corrections
+from fundarium.plans.loading.retraction import retract_load
+from fundarium.plans.maintenance.change_records import figures_changed_by, undo_merge
+from fundarium.plans.maintenance.merges import CORRECTABLE, merge_corrections
 from fundarium.plans.maintenance.rebuild import rebuild_clean_tables
 from fundarium.plans.quality.report import FailureReport, validate
 from fundarium.plans.quality.suite import MINIMUM_ROWS, Thresholds
@@ -30,7 +33,7 @@ from fundarium.sources.deliveries import (
     with_aliases,
 )
 from fundarium.sources.store import Store
-from fundarium.sources.warehouse import Warehouse
+from fundarium.sources.warehouse import RefusedChange, Warehouse
 
 _NUMERIC_THRESHOLDS = [limit for limit in fields(Thresholds) if limit.type in (int, float)]
 _ALL_ROWS = 2**31 - 2
@@ -79,8 +82,21 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     source, tables = _delivery(spark, options)
+    warehouse, merge_id = Warehouse(spark, options.tables), options.merge_id or uuid4().hex
+    print(f"Starting merge {merge_id}. To take it back, run undo with --merge-id {merge_id}")
     run_time = options.as_of or datetime.now(UTC)
-    _show_summary("Merged rows", merge_corrections(Warehouse(spark, options.tables), source, run_time, tables))
+    _show_summary("Merged rows", merge_corrections(warehouse, source, run_time, tables, merge_id))
+    overwritten = figures_changed_by(warehouse, merge_id).where("NOT is_new_row")
+    _show_summary("Changed figures", overwritten.groupBy("table_name", "measure").count())
+
+
+def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show_summary("Undone rows", undo_merge(Warehouse(spark, options.tables), options.merge_id))
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    stores = Warehouse(spark, options.tables), Store(spark, options.audit)
+    _show_summary("Retracted rows", retract_load(*stores, options.load_id))
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,6 +174,12 @@ def _folder_option(name: str, holds: str) -> argparse.ArgumentParser:
     return options
 
 
+def _id_option(of: str) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(f"--{of}-id", required=True, help=f"id that the {of} printed when it started")
+    return options
+
+
 def _insert_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument
@@ -173,6 +195,7 @@ def _merge_options() -> argparse.ArgumentParser:
     add = options.add_argument
     add("--only", nargs="+", choices=CORRECTABLE, default=list(CORRECTABLE), metavar="TABLE", help="tables to correct")
     add("--as-of", type=_moment, metavar="TIME", help="ISO time to stamp changes with, UTC if no zone; default: now")
+    add("--merge-id", help="name to record the changes under; default: a random one")
     return options
 
 
@@ -217,6 +240,8 @@ def _parser() -> argparse.ArgumentParser:
         ("load", _load, "load deliveries into the tables", [tables, audit, loading]),
         ("replay", _replay, "load quarantined rows again", [tables, audit, _insert_options()]),
         ("merge", _merge, "merge restated statements and corrected prices", [tables, _merge_options()]),
+        ("undo", _undo, "put back the rows that a merge changed", [tables, _id_option("merge")]),
+        ("retract", _retract, "take a load's rows back out of the tables", [tables, audit, _id_option("load")]),
         ("validate", _validate, "check the tables and write the failure report", [tables, audit, limits]),
         ("report", _report, "summarize the last load and validation", [audit]),
         ("screens", _screens, "print the ten screens", [tables, printing]),
@@ -229,14 +254,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Failed rows and rules are only reported; missing input or unreadable corrections fail it."""
+    """Run one command. Failed rows and rules are only reported; missing input or a refused change fails it."""
     options = _parser().parse_args(arguments)
     try:
         options.run(build_session(), options)
     except FileNotFoundError as missing:
         print(f"fundarium: {missing.strerror}: {missing.filename}", file=sys.stderr)
         return 1
-    except UnreadableDelivery as unreadable:
-        print(f"fundarium: {unreadable}", file=sys.stderr)
+    except RefusedChange as refused:
+        print(f"fundarium: {refused}", file=sys.stderr)
         return 1
     return 0

@@ -38,7 +38,7 @@ from fundarium.sources.deliveries import Delivery, DeliverySource
 from fundarium.sources.files import MissingSource
 from fundarium.sources.scratch import Scratch
 from fundarium.sources.store import Batch, Store, part_of
-from fundarium.sources.warehouse import Warehouse, no_rows
+from fundarium.sources.warehouse import RefusedChange, Warehouse, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,9 @@ logger = logging.getLogger(__name__)
 # were first for their key.
 History = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
 
+# The table, next to the stored ones, with a part for each load that was taken back.
+RETRACTED_LOADS = "retracted_loads"
+
 _IO_ERRORS = (OSError, PySparkException, Py4JJavaError)
 _FINISHED = "finished"
 
@@ -111,7 +114,9 @@ class Load:
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"No such tables: {', '.join(sorted(unknown))}")
-        finished = [spec for spec in TABLES.values() if self.audit.note(self._record("entries", spec)) == _FINISHED]
+        if self.warehouse.has_load(RETRACTED_LOADS, self.load_id):
+            raise RefusedChange(f"Load {self.load_id} was retracted; load the delivery under a new id")
+        finished = [spec for spec in TABLES.values() if self.has_finished(spec)]
         due = [spec for name, spec in TABLES.items() if name in tables and spec not in finished]
         self._unsettled, self._accounted = set(), []
         try:
@@ -158,6 +163,13 @@ class Load:
         """Quarantine the ledger's failed rows, and write the ``entries`` of the table's files."""
         self.audit.publish(*self._stage_accounts(spec, delivery))
 
+    def has_finished(self, spec: TableSpec) -> bool:
+        """Whether the table's rows are in for good, and accounted for."""
+        return self.audit.note(self._record("entries", spec)) == _FINISHED
+
+    def has_ledger(self, spec: TableSpec) -> bool:
+        return self._record("ledger", spec) in self.audit
+
     def ledger(self, spec: TableSpec, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
         """The rows that this load judged for the table, with their cleaned values and ``reason``."""
         name = self._record("ledger", spec)

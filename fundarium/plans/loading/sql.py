@@ -263,6 +263,9 @@ SELECT table_name, rows_before, rows_before + ifnull(rows_inserted, 0) AS rows_a
     ifnull(rows_inserted, 0) AS new_ids, ifnull(files, 0) AS audit_rows, ifnull(rows_inserted, 0) AS audited_inserts
 FROM ({_SIZES}) LEFT JOIN ({AUDIT_SUMMARY}) USING (table_name)"""
 
+COUNTS_AFTER_RETRACTION = f"""
+SELECT table_name, new_ids AS rows_retracted, rows_before AS rows_after FROM ({RESTART_RECONCILIATION})"""
+
 _JUNE = "TIMESTAMPTZ '2025-06-01 00:00:00+00'"
 _AFTER_THE_FIRST_LOAD = ", ".join(
     f"given_{table} AS (FROM {table}), first_{table} AS MATERIALIZED (FROM grown_{table})" for table in TABLES

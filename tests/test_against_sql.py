@@ -9,7 +9,7 @@ from fundarium.plans.analytics import identity, prices, restatements, sector_ind
 from fundarium.plans.analytics import sql as analytics_sql
 from fundarium.plans.cleaning import cells
 from fundarium.plans.cleaning import sql as cleaning_sql
-from fundarium.plans.loading import diagnostics, replay
+from fundarium.plans.loading import diagnostics, replay, retraction
 from fundarium.plans.loading import jobs as loads
 from fundarium.plans.loading import sql as loading_sql
 from fundarium.plans.maintenance import cascades, consolidation, integrity, merges, rebuild, withdrawals, writes
@@ -53,6 +53,7 @@ JOBS = {
     loads.rehearse_restart: loading_sql.RESTART_RECONCILIATION,
     withdrawals.load_around_a_withdrawal: loading_sql.LOADS_AROUND_A_WITHDRAWAL,
     replay.replay_after_late_companies: loading_sql.REPLAY_OUTCOMES,
+    retraction.rehearse_retraction: loading_sql.COUNTS_AFTER_RETRACTION,
     checks.repeated_primary_keys: quality_sql.REPEATED_PRIMARY_KEYS,
     checks.repeated_company_years: quality_sql.REPEATED_COMPANY_YEARS,
     checks.orphan_rows: quality_sql.ORPHAN_ROWS,
@@ -82,6 +83,8 @@ JOBS = {
     cascades.cascade_rekey: maintenance_sql.REFERENCES_AFTER_REKEY,
     merges.update_companies: maintenance_sql.UPDATED_COMPANIES,
     merges.merge_price_corrections: maintenance_sql.MERGED_PRICES,
+    merges.corrected_figures: maintenance_sql.CORRECTED_FIGURES,
+    merges.rehearse_undoing: maintenance_sql.COUNTS_AFTER_UNDOING,
     merges.merge_restated_profit_loss: maintenance_sql.MERGED_PROFIT_AND_LOSS,
     consolidation.merge_duplicate_companies: maintenance_sql.MERGED_COMPANY_ROWS,
     rebuild.rebuild_clean_tables: maintenance_sql.REBUILD_OUTCOMES,
