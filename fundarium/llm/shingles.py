@@ -13,7 +13,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.llm.columns import Measure, measured
@@ -104,11 +104,15 @@ def _leading_shingles(members: DataFrame, least: Fraction) -> DataFrame:
     """
     held = members.select("member", F.size("payload").alias("size"), F.explode("payload").alias("shingle"))
     shared = attach(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
-    rest = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("count"), "shingle")).cast("long")
-    enough, whole = least.numerator, least.denominator
-    leading = shared.withColumn("rest", rest).where(f"{whole}L * rest >= {enough}L * size")
-    leading = leading.withColumn("largest_partner", F.expr(f"rest * {enough + whole} div {enough} - size"))
-    return leading.join(members.select("member", "group", "root", "load"), "member").drop("count", "rest")
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "shingle")))["shingle"]
+    ranked = shared.repartition("member").groupBy("member", "size").agg(commonest_first.alias("shingles"))
+
+    enough, whole, traits = least.numerator, least.denominator, ["member", "group", "root", "load"]
+    least_rest = f"(({enough}L * size + {whole - 1}) div {whole})"
+    rarest = F.posexplode(F.slice("shingles", F.expr(least_rest).cast("int"), F.col("size"))).alias("place", "shingle")
+    leading = ranked.join(members.select(traits), "member").select(*traits, "size", rarest)
+    largest_partner = F.expr(f"({least_rest} + place) * {enough + whole} div {enough} - size")
+    return leading.withColumn("largest_partner", largest_partner).drop("place")
 
 
 def _by_rarest_shingles(members: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from fundarium.llm.jaccard_join import jaccard_join
 from fundarium.llm.jobs import similar_document_groups
 from fundarium.llm.parity import SizeBands, hamming_distances, sketch_sets
-from fundarium.llm.shingles import Jaccard, flattened
+from fundarium.llm.shingles import Jaccard, _leading_shingles, flattened
 from fundarium.llm.sql import SIMILAR_DOCUMENT_GROUPS
 from tests.llm.similarity import THUE_MORSE_WORDS, noting_tiles, similar_by_brute_force, templated, templated_with_links
 from tests.llm.support import documents, words
@@ -57,6 +59,22 @@ def test_groups_and_link_counts_equal_those_of_brute_force(spark, width, percent
     assert values(found) == expected
 
 
+@pytest.mark.parametrize("least", [Fraction(9, 10), Fraction(1, 2), Fraction(1)])
+def test_leading_shingles_equal_those_of_a_plain_ranking(spark, least):
+    draw = random.Random(2)
+    sets = [draw.sample(range(-40, 40), draw.randrange(1, 30)) + [100 + own] * (own % 2) for own in range(40)] + [[999]]
+    holders = Counter(shingle for shingles in sets for shingle in shingles)
+    expected = [
+        (member, shingle, int(rest * (1 + 1 / least)) - len(shingles))
+        for member, shingles in enumerate(sets)
+        for rest, (_, shingle) in enumerate(sorted((-holders[each], each) for each in shingles), 1)
+        if holders[shingle] > 1 and rest >= least * len(shingles)
+    ]
+    members = spark.createDataFrame(pa.table({"member": range(len(sets)), "payload": sets}))
+    leading = _leading_shingles(members.selectExpr("*", "0 AS group", "member AS root", "0.5D AS load"), least)
+    assert values(leading, "member", "shingle", "largest_partner") == sorted(expected)
+
+
 def test_a_template_and_a_mass_of_near_copies_cost_linear_work(spark):
     base = words(300, seed=0)
     near_copies = [(-number, " ".join([*base, f"x{number}"])) for number in range(1, 4001)]
