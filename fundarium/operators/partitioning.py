@@ -1,8 +1,14 @@
 """Giving costly per-row work enough tasks."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of numbers take about a hundred MB to sort or to group.
+ROWS_PER_TASK = 500_000
+
 
 def spread(scan: DataFrame, always: bool = False) -> DataFrame:
     """Deal the rows of a plain scan out to all cores if its files would leave most of them idle.
@@ -14,6 +20,16 @@ def spread(scan: DataFrame, always: bool = False) -> DataFrame:
     return scan.repartition(max(cores, splits)) if always or 2 * splits <= cores else scan
 
 
+def deal_by(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``key``, into so many tasks that their size does not grow with the table.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that narrow rows take
+    once they are sorted or grouped. It leaves a given number of tasks as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(row_count / ROWS_PER_TASK)), *key)
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Each row as often as its positive column ``times`` says.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundarium.operators.joins import Frames, union_all
+from fundarium.operators.partitioning import deal_by
+from fundarium.sources.scratch import Scratch
 
 TOTAL = "TOTAL"
 
@@ -34,13 +36,25 @@ def row_counts(tables: Frames, into: str) -> DataFrame:
 
 
 def rows_per_key(tables: Frames, keys: Mapping[str, str]) -> DataFrame:
-    """The ``count`` of rows per ``table_name`` and ``key``, given the key column of each table."""
+    """Tally rows by their whole-number keys, given the key column of each table.
+
+    There is one row per ``table_name`` and ``block`` of 64 neighbouring keys, with the ``count`` of its
+    rows and one bit in ``held`` for each key that occurs. Rows without a key have a null block and no bits.
+    """
     rows = union_all(tables[name].selectExpr(f"{key} AS key", f"'{name}' AS table_name") for name, key in keys.items())
-    return rows.groupBy("key", "table_name").count()
+    held = F.expr("bit_or(shiftleft(1L, int(key & 63))) AS held")
+    return rows.groupBy(F.shiftright("key", 6).alias("block"), "table_name").agg(F.count("*").alias("count"), held)
 
 
 def counts_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
-    """From two results of ``rows_per_key``: how many rows each key ``had`` before a change, and ``has`` after it."""
-    had, has = before.withColumnRenamed("count", "had"), after.withColumnRenamed("count", "has")
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("had", "has"))
-    return union_all([had, has]).groupBy("key", "table_name").agg(*sums)
+    """From two results of ``rows_per_key``: how many rows each block ``had`` before a change, and ``has`` after it.
+
+    ``keys`` counts its distinct keys afterwards, and ``new_keys`` those of them that it lacked before.
+    """
+    had = before.withColumnsRenamed({"count": "had", "held": "held_before"})
+    tallies = Scratch(after.sparkSession).keep(union_all([had, after.withColumnRenamed("count", "has")]))
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("had", "has"))
+    old, new = (F.coalesce(F.bit_or(name), F.lit(0)) for name in ("held_before", "held"))
+    blocks = deal_by(tallies, ["block", "table_name"], tallies.count()).groupBy("block", "table_name")
+    gained = new.bitwiseAND(F.bitwise_not(old))
+    return blocks.agg(*sums, F.bit_count(new).alias("keys"), F.bit_count(gained).alias("new_keys"))

@@ -175,7 +175,7 @@ def reconcile(before: Warehouse, after: Warehouse, audit: DataFrame) -> DataFram
     growth = ids.groupBy("table_name").agg(
         F.sum("had").alias("rows_before"),
         F.sum("has").alias("rows_after"),
-        F.count_if(F.col("had") == 0).alias("new_ids"),
+        F.sum("new_keys").alias("new_ids"),
     )
     claims = audit.groupBy("table_name").agg(
         F.count("*").alias("audit_rows"), F.sum("rows_inserted").alias("audited_inserts")

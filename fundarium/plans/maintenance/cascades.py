@@ -48,12 +48,12 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         dormant = scratch.keep(dormant_companies(warehouse["profitandloss"], silent_years))
         remove(warehouse, dormant, warehouse[SECTORS.name])
 
-    per_owner = counts_before_and_after(before, rows_per_key(warehouse, owners))
-    counts = per_owner.groupBy("table_name").agg(
+    per_block = counts_before_and_after(before, rows_per_key(warehouse, owners))
+    counts = per_block.groupBy("table_name").agg(
         F.expr("sum(had) AS rows_before"),
         F.expr("sum(had - has) AS rows_removed"),
         F.expr("sum(has) AS rows_after"),
-        F.expr("count_if(has > 0 AND key IS NOT NULL) AS keys_after"),
+        F.expr("sum(keys) AS keys_after"),
     )
     return for_each_of(TABLES, counts)
 
