@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundarium.functions.dates import year_earlier
 from fundarium.operators.dedup import standing_rows, with_whole_key
+from fundarium.operators.partitioning import deal_by
 from fundarium.operators.series import trailing_year_ranges
 from fundarium.schema import COMPANY_DATE
 from fundarium.sources.scratch import Scratch
@@ -53,7 +54,9 @@ def price_52_week_breakouts(spark: SparkSession, source: Source) -> DataFrame:
     A day is judged only once the company has a full year of history.
     """
     prices = open_tables(spark, source)["stock_prices"]
-    days = standing_rows(prices, "price_date", "high_price", "low_price", "close_price").select(
+    standing = standing_rows(prices, "price_date", "high_price", "low_price", "close_price")
+    # All windows below share this one shuffle, so its tasks are sized for two entries per day.
+    days = deal_by(standing, ["company_id"], 2 * prices.count()).select(
         *COMPANY_DATE,
         "close_price",
         F.when(F.col("high_price") > 0, F.col("high_price")).alias("high"),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fundarium.operators import partitioning
 from fundarium.operators.joins import flag_present, resolve_id
 from fundarium.plans.analytics import prices, sectors
 from fundarium.plans.cleaning import cells, files
@@ -117,6 +118,18 @@ def test_the_trailing_year_needs_one_scan_and_no_join(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
 
 
+def test_more_prices_give_breakouts_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 800)
+    # Made-up prices that rise on each of 400 days, of which the last 35 have a year behind them.
+    rising = (f"double(1 + id % 400) AS {name}_price" for name in ("high", "low", "close"))
+    columns = "id", "id DIV 400 AS company_id", "date_from_unix_date(id % 400) AS price_date", *rising
+    for companies in (times * spark.sparkContext.defaultParallelism for times in (2, 4)):
+        days = spark.range(400 * companies).selectExpr(*columns)
+        breakouts = prices.price_52_week_breakouts(spark, {"stock_prices": days})
+        assert planned(breakouts).count("Exchange") == 2
+        assert (breakouts.rdd.getNumPartitions(), breakouts.count()) == (companies, 35 * companies)
+
+
 def test_a_backtest_scans_each_table_once_and_cuts_its_lists_before_the_shuffle(spark, sample_dir, monkeypatch):
     def noting_the_plan(scratch, rows, by=None):
         plans.append(planned(rows))
