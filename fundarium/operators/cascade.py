@@ -3,6 +3,8 @@
 Each function takes the tables by name and returns those that it changes.
 """
 
+from collections.abc import Hashable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,22 @@ from fundarium.schema import CHILD_TABLES, COMPANIES, SECTORS, TABLES
 from fundarium.sources.warehouse import Tables
 
 
-def delete_companies(tables: Tables, company_ids: DataFrame) -> dict[str, DataFrame]:
-    """Remove companies with all their rows. Ids that no company has are ignored, so orphans stay."""
-    removed = keys_held_by(tables[COMPANIES.name], company_ids.select("company_id").distinct())
-    return {
-        spec.name: attach(tables[spec.name], removed, ["company_id"], "left_anti")
-        for spec in (COMPANIES, *CHILD_TABLES)
-    }
+def known_companies(tables: Tables, company_ids: DataFrame) -> DataFrame:
+    """Those of ``company_ids`` that a stored company has, once each."""
+    return keys_held_by(tables[COMPANIES.name], company_ids.select("company_id").distinct())
+
+
+def delete_companies(
+    tables: Tables, company_ids: DataFrame, parts: Mapping[Hashable, DataFrame] | None = None
+) -> dict[Hashable, DataFrame]:
+    """Remove companies with all their rows. Ids that no company has are ignored, so orphans stay.
+
+    Given the ``parts`` of the tables that hold such rows, under any names, it returns what is left of those.
+    """
+    if parts is None:
+        parts = {spec.name: tables[spec.name] for spec in (COMPANIES, *CHILD_TABLES)}
+    removed = known_companies(tables, company_ids)
+    return {name: attach(rows, removed, ["company_id"], "left_anti") for name, rows in parts.items()}
 
 
 def delete_sectors(sectors: DataFrame, companies: DataFrame, sector_ids: DataFrame) -> tuple[DataFrame, DataFrame]:

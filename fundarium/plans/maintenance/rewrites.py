@@ -18,7 +18,7 @@ from fundarium.sources.store import Batch
 from fundarium.sources.warehouse import Warehouse
 
 
-def _loads_to_rewrite(
+def loads_to_rewrite(
     warehouse: Warehouse, spec: TableSpec, outdated: KeyFilter, new_rows: DataFrame
 ) -> list[str] | None:
     """The loads that hold rows with ``outdated`` keys, or None if only a rewrite of the whole table will do.
@@ -57,7 +57,7 @@ def stage_exchange(warehouse: Warehouse, spec: TableSpec, outdated: DataFrame, n
     new_rows = spec.conform(new_rows)
     with Scratch(warehouse.spark) as scratch:
         keys = KeyFilter(outdated, new_rows.schema, scratch)
-        touched = [] if outdated.isEmpty() else _loads_to_rewrite(warehouse, spec, keys, new_rows)
+        touched = [] if outdated.isEmpty() else loads_to_rewrite(warehouse, spec, keys, new_rows)
         if touched is None:
             return [warehouse.stage_rewrite(spec, keys.others(warehouse[spec.name]).unionByName(new_rows))]
         added = [] if new_rows.isEmpty() else [warehouse.stage_table(spec, new_rows, uuid4().hex)]

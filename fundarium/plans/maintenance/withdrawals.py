@@ -1,7 +1,7 @@
 """Withdrawing companies between two loads, without ever giving a removed row's id to a new one.
 
-Exports, quarantines and set-aside rows go on naming a company after it is gone. Every rewrite of a
-table therefore notes the highest id that it has held, and a load can be told to stay above that.
+Exports, quarantines and set-aside rows go on naming a company after it is gone. A withdrawal
+therefore notes the highest id that each table has held, and a load can be told to stay above that.
 """
 
 from datetime import UTC, datetime
@@ -9,18 +9,25 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundarium.operators.cascade import delete_companies
+from fundarium.operators.cascade import delete_companies, known_companies
 from fundarium.operators.joins import union_all
+from fundarium.operators.key_filter import KeyFilter
 from fundarium.operators.totals import for_each_of
 from fundarium.plans.loading.jobs import new_load
 from fundarium.plans.loading.load import Load
-from fundarium.schema import CHILD_TABLES, COMPANIES
+from fundarium.plans.maintenance.rewrites import loads_to_rewrite
+from fundarium.schema import CHILD_TABLES, COMPANIES, TableSpec
+from fundarium.session import side_by_side
 from fundarium.sources.deliveries import sheet_rows_in
 from fundarium.sources.scratch import Scratch
-from fundarium.sources.warehouse import Tables, Warehouse, working_copy
+from fundarium.sources.store import Batch
+from fundarium.sources.warehouse import Tables, Warehouse, no_rows, working_copy
 
 _NUMBERED = {spec.name: spec for spec in (COMPANIES, *CHILD_TABLES)}
 
+# A table's name with one of its loads, or with None for all of it.
+_Place = tuple[str, str | None]
+
 # By default the companies are withdrawn before the last month of the deliveries of January to June 2025.
 LAST_MONTH = datetime(2025, 6, 1, tzinfo=UTC)
 
@@ -34,15 +41,42 @@ def _per_table(tables: Tables, *figures: Column) -> DataFrame:
     return union_all(ids).groupBy("table_name").agg(*figures)
 
 
+def _places_holding(warehouse: Warehouse, spec: TableSpec, companies: KeyFilter) -> dict[_Place, DataFrame]:
+    """The loads of a table that hold rows of ``companies``, or the whole table if such a row lies outside them."""
+    loads = loads_to_rewrite(warehouse, spec, companies, no_rows(warehouse.spark, spec.ddl))
+    if loads is None:
+        return {(spec.name, None): warehouse[spec.name]}
+    return {(spec.name, part): warehouse.read_parts(spec.name, [part], spec.ddl) for part in loads}
+
+
+def _stage_withdrawal(warehouse: Warehouse, company_ids: DataFrame) -> list[Batch]:
+    """Write, without the companies' rows, every place that holds any."""
+
+    def stage(place: _Place) -> Batch:
+        name, part = place
+        spec, rows = _NUMBERED[name], remaining[place]
+        return warehouse.stage_part(spec, rows, part) if part else warehouse.stage_rewrite(spec, rows)
+
+    spark = warehouse.spark
+    with Scratch(spark) as scratch:
+        known = scratch.keep(known_companies(warehouse, company_ids))
+        companies = KeyFilter(known, known.schema, scratch)
+        found = side_by_side(spark, lambda spec: _places_holding(warehouse, spec, companies), _NUMBERED.values())
+        remaining = delete_companies(warehouse, known, {place: rows for each in found for place, rows in each.items()})
+        return side_by_side(spark, stage, remaining)
+
+
 def withdraw_companies(warehouse: Warehouse, company_ids: DataFrame) -> DataFrame:
     """Remove companies with all their rows, and return the ``rows_removed`` from each of the nine tables.
 
     Their tickers and codes are free again afterwards. Their ids are not, for a load that never reuses any.
+    Where their rows lie in some of a table's loads, only those are rewritten.
     """
     results, size = Scratch(warehouse.spark), F.count("*")
     warehouse.recover()
     before = results.keep(_per_table(warehouse, size.alias("had")))
-    warehouse.replace_tables(delete_companies(warehouse, company_ids))
+    warehouse.raise_id_floors(_NUMBERED.values())
+    warehouse.publish(*_stage_withdrawal(warehouse, company_ids))
     sizes = for_each_of(_NUMBERED, before.join(_per_table(warehouse, size.alias("has")), "table_name", "left"))
     return results.keep(sizes.selectExpr("table_name", "had - has AS rows_removed"))
 

@@ -6,10 +6,10 @@ from fundarium.cli import main
 from fundarium.plans.loading.jobs import new_load
 from fundarium.plans.maintenance.merges import PERIOD_CLOSE, upsert
 from fundarium.plans.maintenance.withdrawals import withdraw_companies
-from fundarium.schema import CASH_FLOW
+from fundarium.schema import CASH_FLOW, COMPANIES, PROS_AND_CONS
 from fundarium.sources.deliveries import sheet_rows_in
 from fundarium.sources.warehouse import Warehouse, working_copy
-from tests.support import listed, records, sheet, values
+from tests.support import failing_rename, files_under, listed, records, sheet, values
 
 NOTE = sheet("prosandcons", "notes.xlsx", ["company_id", "type", "description"], ["1", "PRO", "Good."])
 
@@ -33,6 +33,29 @@ def test_a_withdrawn_company_s_ticker_is_free_again_but_not_its_id(spark, folder
     assert values(Warehouse(spark, data)["companies"], "company_id", "ticker") == [(1, "A"), (3, "B")]
 
 
+def test_a_withdrawal_rewrites_only_the_places_that_hold_the_company_and_all_or_none(spark, folder_with, tmp_path):
+    owners = records("company_id", (1,), (1,), (1,), (2,))
+    given = Warehouse(spark, folder_with(companies=listed("A", "B"), cashflow=owners, prosandcons=owners))
+    # The base's one note named company 2 before that arrived.
+    base = folder_with(companies=listed("A"), cashflow=owners[:1], prosandcons=owners[3:])
+    tables = working_copy(spark, base, tmp_path)
+    for spec in (COMPANIES, CASH_FLOW, PROS_AND_CONS):
+        for load_id, ids in (("earlier", "= 2"), ("later", "> 2")):
+            tables.publish(tables.stage_table(spec, given[spec.name].where(f"{spec.id_column} {ids}"), load_id))
+    untouched, withdrawn = files_under(tmp_path / "cashflow.added.parquet/load=earlier"), spark.range(2, 3)
+
+    with failing_rename(3, for_good=True, ignoring="id_floors"), pytest.raises(OSError, match="refused"):
+        withdraw_companies(tables, withdrawn.toDF("company_id"))
+    assert [tables[name].count() for name in ("companies", "cashflow", "prosandcons")] == [2, 4, 4]
+
+    removed = withdraw_companies(tables, withdrawn.toDF("company_id"))
+    assert values(removed.where("rows_removed > 0")) == [("cashflow", 1), ("companies", 1), ("prosandcons", 2)]
+    assert untouched.items() < files_under(tmp_path).items() and not (tmp_path / "cashflow.parquet").exists()
+    assert values(tables["cashflow"], "id") == [(1,), (2,), (3,)]
+    assert values(tables["prosandcons"], "id") == [(2,), (3,)]
+    assert [tables.id_floor(name) for name in ("companies", "cashflow", "prosandcons")] == [2, 4, 4]
+
+
 @pytest.mark.parametrize(("never_reuse_ids", "issued"), [(False, 4), (True, 10)])
 def test_a_load_stays_above_removed_ids_only_when_asked(spark, folder_with, never_reuse_ids, issued):
     data = folder_with(companies=listed("A"), prosandcons=records("id", (3,), (9,)), sheet_rows=NOTE)
